@@ -1,0 +1,39 @@
+"""Python values as Spark SQL."""
+
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flatworth.schemas import Fields, ddl
+
+Scalar = bool | int | float | str | date | datetime | None
+
+
+def literal(value: Scalar) -> str:
+    """Spell one value without loss. Text is sent as bytes, so nothing in it needs escaping."""
+    match value:
+        case None:
+            return "NULL"
+        case bool() | int():
+            return f"({value})"
+        case float():
+            return f"CAST('{float(value)!r}' AS DOUBLE)"
+        case str():
+            return f"CAST(X'{value.encode().hex()}' AS STRING)"
+        case datetime():
+            return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
+        case date():
+            return f"DATE'{value.isoformat()}'"
+    raise TypeError(f"no SQL literal for {value!r}")
+
+
+def struct_array(fields: Fields, rows: Iterable[Sequence[Scalar]]) -> str:
+    """A constant array of structs."""
+    structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)
+    return f"CAST(array({structs}) AS ARRAY<STRUCT<{ddl(fields)}>>)"
+
+
+def small_table(spark: SparkSession, fields: Fields, rows: Iterable[Sequence[Scalar]]) -> DataFrame:
+    """A handful of rows, such as coefficients. Unlike ``createDataFrame``, it needs no Python workers."""
+    return spark.sql(f"SELECT inline({struct_array(fields, rows)})")

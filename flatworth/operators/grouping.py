@@ -1,0 +1,11 @@
+"""Grouping with SQL text, the counterpart of ``selectExpr``."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def aggregate(rows: DataFrame, keys: Iterable[str], *aggregates: str) -> DataFrame:
+    """``rows.groupBy(keys).agg(aggregates)``, with both given as SQL expressions."""
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))

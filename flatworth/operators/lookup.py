@@ -1,0 +1,42 @@
+"""Joining many rows to a keyed table of any size, however skewed their keys are."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flatworth.functions.hashing import key_hash
+from flatworth.operators.grouping import aggregate
+from flatworth.operators.sizing import Measured, pin
+from flatworth.session import broadcast_bytes
+
+_BYTES_PER_BUSY_KEY = 1024
+
+
+def lookup(rows: DataFrame, table: Measured, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a table with one row per key; ``how`` is left, inner, semi or anti.
+
+    A small table is broadcast. Of a large one, only the entries for the K busiest keys are, so
+    their rows are never shuffled. The other rows take a shuffle join, in which no key can hold
+    more than 1/K of all rows. Null and unmatched keys count as busy like any other.
+    """
+    on = list(on)
+    if table.fits_broadcast:
+        return rows.join(F.broadcast(table.frame), on, how)
+    n_busy = max(1, broadcast_bytes(rows.sparkSession) // _BYTES_PER_BUSY_KEY)
+    busy = pin(count_keys(rows, on).orderBy(F.desc("n"), "_key").limit(n_busy))
+    busy_rows, other_rows = split_by_keys(rows, on, busy)
+    busy_entries = pin(split_by_keys(table.frame, on, busy)[0])
+    return busy_rows.join(busy_entries.for_join(), on, how).unionByName(other_rows.join(table.frame, on, how))
+
+
+def count_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of rows ``n`` for each hashed key ``_key``."""
+    return aggregate(rows, [f"{key_hash(keys)} AS _key"], "count(*) AS n")
+
+
+def split_by_keys(rows: DataFrame, keys: Sequence[str], chosen: Measured) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among ``chosen``, a part of :func:`count_keys`, and the other rows."""
+    hashes = chosen.view(chosen.frame.select("_key")).for_join()
+    is_chosen = F.expr(f"{key_hash(keys)} = _key")
+    return rows.join(hashes, is_chosen, "semi"), rows.join(hashes, is_chosen, "anti")

@@ -1,0 +1,37 @@
+"""Exact quantiles per group. Spark's own ``percentile`` holds a whole group in one task's memory."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from flatworth.functions.literals import literal
+from flatworth.operators.grouping import aggregate
+from flatworth.operators.running import Running, with_running
+from flatworth.operators.sizing import Measured, pin
+
+
+def histogram(rows: DataFrame, keys: Sequence[str], value: str, *extras: str) -> Measured:
+    """How often, as ``n``, each value occurs in each group, with any ``extras`` aggregated alongside."""
+    return pin(aggregate(rows, [*keys, value], "count(*) AS n", *extras))
+
+
+def exact_quantiles(
+    counts: Measured, keys: Sequence[str], value: str, shares: Mapping[str, float], *extras: str
+) -> DataFrame:
+    """Per group of a :func:`histogram` of non-null values: ``n_rows``, the quantiles, and ``extras``.
+
+    ``shares`` maps each result column to its p; the quantile is interpolated linearly at rank
+    p * (n_rows - 1), counted from 0. ``extras`` are further aggregates over the histogram.
+    """
+    ranked = with_running(
+        counts, keys, [value], n_below=Running("sum", "n", "before"), n_all=Running("sum", "n", "all")
+    )
+    quantiles = [f"{_interpolated(value, share)} AS {name}" for name, share in shares.items()]
+    return aggregate(ranked, keys, "sum(n) AS n_rows", *quantiles, *extras)
+
+
+def _interpolated(value: str, share: float) -> str:
+    rank = f"{literal(float(share))} * (n_all - 1)"
+    low = f"CAST(max(IF(n_below <= floor({rank}), {value}, NULL)) AS DOUBLE)"
+    high = f"CAST(max(IF(n_below <= ceil({rank}), {value}, NULL)) AS DOUBLE)"
+    return f"{low} + ({high} - {low}) * (max({rank}) % 1)"

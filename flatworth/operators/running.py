@@ -1,0 +1,89 @@
+"""Running sums, minima and maxima within groups that may be too large for one task.
+
+A window function sorts each group in a single task. Here only groups of ordinary size do that.
+An oversized group is cut into ordered slices that run in parallel, and each slice is then
+corrected by the totals of the others.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Literal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flatworth.operators.grouping import aggregate
+from flatworth.operators.lookup import count_keys, split_by_keys
+from flatworth.operators.sizing import Measured, pin
+from flatworth.session import task_rows
+
+
+@dataclass(frozen=True)
+class Running:
+    """``function`` of ``value`` over the rows strictly before or after a row, or over all of its group."""
+
+    function: Literal["sum", "min", "max"]
+    value: str
+    span: Literal["before", "after", "all"]
+
+    def over(self, value: str, keys: Sequence[str], order: Sequence[str]) -> str:
+        """The window expression. An empty sum is 0; an empty minimum or maximum is null."""
+        window = f"PARTITION BY {', '.join(keys)}"
+        if self.span != "all":
+            # Looking ahead is looking back in reverse: Spark evaluates FOLLOWING frames in quadratic time.
+            direction = "ASC" if self.span == "before" else "DESC"
+            window += f" ORDER BY {', '.join(f'{column} {direction}' for column in order)}"
+            window += " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        result = f"{self.function}({value}) OVER ({window})"
+        return f"coalesce({result}, 0)" if self.function == "sum" else result
+
+    def merge(self, left: str, right: str) -> str:
+        """Combine the results over two separate sets of rows."""
+        return {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}[self.function].format(left, right)
+
+
+POSITION = Running("sum", "1", "before")
+GROUP_SIZE = Running("sum", "1", "all")
+
+
+def with_running(rows: Measured, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """Add running ``columns``. ``order`` lists ascending expressions that tell a group's rows apart."""
+    if rows.fits_task:
+        return _whole_groups(rows.frame, keys, order, columns)
+    limit = task_rows(rows.frame.sparkSession)
+    oversized = pin(count_keys(rows.frame, keys).where(f"n > {limit}"), n_members="sum(n)")
+    if oversized.n_rows == 0:
+        return _whole_groups(rows.frame, keys, order, columns)
+    large, ordinary = split_by_keys(rows.frame, keys, oversized)
+    n_slices = math.ceil(2 * oversized.totals["n_members"] / limit)
+    sliced = _sliced_groups(large, keys, order, columns, n_slices)
+    return _whole_groups(ordinary, keys, order, columns).unionByName(sliced)
+
+
+def _whole_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    return rows.selectExpr("*", *(f"{spec.over(spec.value, keys, order)} AS {name}" for name, spec in columns.items()))
+
+
+def _sliced_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running], n_slices: int
+) -> DataFrame:
+    # Range bounds are sampled, so the slices are pinned before two plans rely on them.
+    ranged = rows.repartitionByRange(n_slices, *keys, *map(F.expr, order))
+    pinned = pin(ranged.selectExpr("*", "spark_partition_id() AS _slice")).frame
+    # Structs compare equal even where their fields are null, so null keys join like any other.
+    sliced = pinned.selectExpr("*", f"struct({', '.join(keys)}) AS _group")
+    piece = ["_group", "_slice"]
+    totals = aggregate(sliced, piece, *(f"{spec.function}({spec.value}) AS _{name}" for name, spec in columns.items()))
+    others = totals.selectExpr(
+        *piece, *(f"{spec.over(f'_{name}', ['_group'], ['_slice'])} AS _{name}" for name, spec in columns.items())
+    )
+    results = [
+        f"_{name} AS {name}"
+        if spec.span == "all"
+        else f"{spec.merge(f'_{name}', spec.over(spec.value, piece, order))} AS {name}"
+        for name, spec in columns.items()
+    ]
+    return sliced.join(others, piece).selectExpr(*rows.columns, *results)

@@ -1,0 +1,89 @@
+"""Frames of known size. Nothing is broadcast, or ordered in one task, on the strength of an estimate."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+
+from flatworth.session import broadcast_bytes, shared_folder, task_rows
+
+_BYTES_PER_VALUE = 16
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A frame that is cheap to read again, with upper bounds on its size."""
+
+    frame: DataFrame
+    n_rows: int
+    text_bytes: int = 0
+    totals: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        n_bytes = self.text_bytes + self.n_rows * len(self.frame.columns) * _BYTES_PER_VALUE
+        return n_bytes <= broadcast_bytes(self.frame.sparkSession)
+
+    @property
+    def fits_task(self) -> bool:
+        return self.n_rows <= task_rows(self.frame.sparkSession)
+
+    def for_join(self) -> DataFrame:
+        """The frame, marked for broadcast if it is small enough."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
+    def view(self, frame: DataFrame) -> Measured:
+        """Pass these bounds on to a filter or projection of this frame."""
+        return Measured(frame, self.n_rows, self.text_bytes)
+
+    def derive(self, frame: DataFrame) -> Measured:
+        """Bound a frame computed from this one that has no more rows and no more text.
+
+        It stays lazy if this frame is small. Otherwise it is pinned, since it is costly to
+        compute again and may well turn out small itself.
+        """
+        return self.view(frame) if self.fits_task and self.fits_broadcast else pin(frame)
+
+
+def tally(frame: DataFrame, **totals: str) -> tuple[DataFrame, Observation]:
+    """Have the next action also compute ``n_rows`` and the given SQL aggregates, at no extra pass.
+
+    Call it after the last shuffle, where Spark counts each partition once despite retries. The action
+    must not be a JDBC or Kafka write; those report nothing.
+    """
+    observation = Observation()
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"n_rows": "count(*)", **totals}.items()]
+    return frame.observe(observation, *aggregates), observation
+
+
+def pin(frame: DataFrame, **totals: str) -> Measured:
+    """Compute the frame once into a reliable checkpoint, measuring it and any ``totals`` on the way."""
+    shared_folder(frame.sparkSession)
+    counted, observation = tally(frame, text_bytes=_text_bytes(frame), **totals)
+    return _measured(counted.checkpoint(), observation.get)
+
+
+def measure(frame: DataFrame, **totals: str) -> Measured:
+    """Measure, without copying it, a frame that is a plain read of stored rows."""
+    totals = {"n_rows": "count(*)", "text_bytes": _text_bytes(frame), **totals}
+    row = frame.selectExpr(*(f"{sql} AS {name}" for name, sql in totals.items())).first()
+    return _measured(frame, row.asDict())
+
+
+def _measured(frame: DataFrame, totals: Mapping[str, Any]) -> Measured:
+    return Measured(frame, totals["n_rows"], totals["text_bytes"] or 0, totals)
+
+
+def _text_bytes(frame: DataFrame) -> str:
+    lengths = ["0L"]
+    for column in frame.schema:
+        if isinstance(column.dataType, StringType):
+            lengths.append(f"coalesce(octet_length({column.name}), 0)")
+        elif isinstance(column.dataType, ArrayType | MapType | StructType):
+            lengths.append(f"coalesce(octet_length(to_json({column.name})), 0)")
+    return f"sum({' + '.join(lengths)})"

@@ -1,0 +1,159 @@
+"""Repairing misspelled city and street names. All work is on distinct names, never on listings."""
+
+import sys
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flatworth.operators.grouping import aggregate
+from flatworth.operators.lookup import lookup
+from flatworth.operators.sizing import Measured, pin
+from flatworth.operators.validation import filled
+from flatworth.schemas import NAMES
+
+# Ship this module's helpers with the tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Common abbreviations of street types, in lower case and without their full stop.
+ABBREVIATIONS = {
+    "av": "avenue",
+    "ave": "avenue",
+    "blvd": "boulevard",
+    "emb": "embankment",
+    "ln": "lane",
+    "rd": "road",
+    "sq": "square",
+    "st": "street",
+    "б-р": "бульвар",
+    "наб": "набережная",
+    "пер": "переулок",
+    "пл": "площадь",
+    "пр-д": "проезд",
+    "пр-т": "проспект",
+    "ул": "улица",
+}
+# Words for "town" that senders add to names, and that never tell two streets apart.
+FILLER_WORDS = ("town", "г")
+
+# Typos are sought in whole names up to this length. Longer ones match only on equal keys.
+_LONGEST_TYPED_NAME = 200
+
+
+def deletion_variants(names: DataFrame, text: str, max_deletions: int) -> DataFrame:
+    """Repeat each row for every ``variant``, a hash of ``text`` with up to ``max_deletions`` characters removed.
+
+    Two texts within that edit distance always share a variant, so an equi-join on it
+    finds every near pair without comparing all pairs.
+    """
+    variants = names.selectExpr("*", f"{text} AS variant", f"length({text}) + 1 AS cut")
+    for _ in range(max_deletions):
+        # Cuts move from right to left, so that each set of them is made once. Position 0 cuts nothing.
+        variants = variants.selectExpr("* EXCEPT (cut)", "explode(sequence(0, greatest(cut - 1, 0))) AS cut")
+        variants = variants.withColumn("variant", F.expr("left(variant, cut - 1) || substr(variant, cut + 1)"))
+    return variants.selectExpr(*names.columns, "xxhash64(variant) AS variant")
+
+
+def match_official_cities(listings: DataFrame, official: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Map each distinct city to the identical official ``name``, or else to the nearest within ``max_distance``.
+
+    Distance is counted in single-character edits, ignoring case and spaces at the ends.
+    Ties go to the first name in code point order.
+    """
+    cities = aggregate(listings.where("city IS NOT NULL"), ["city"], "count(*) AS n_rows")
+    cities = pin(cities.selectExpr("*", "lower(trim(city)) AS typed")).frame
+    listed = official.selectExpr("name AS official_city", "lower(trim(name)) AS listed")
+    targets = pin(deletion_variants(listed, "listed", max_distance), longest="coalesce(max(length(listed)), 0)")
+    within_reach = cities.where(f"length(typed) <= {targets.totals['longest'] + max_distance}")
+    candidates = deletion_variants(within_reach, "typed", max_distance).join(targets.for_join(), "variant")
+    near = candidates.selectExpr("*", "levenshtein(typed, listed) AS distance").where(f"distance <= {max_distance}")
+    best = aggregate(near, ["city"], "min(struct(official_city <> city AS differs, distance, official_city)) AS best")
+    return cities.join(best, "city", "left").select("city", "n_rows", "best.official_city", "best.distance")
+
+
+def unify_streets(listings: DataFrame, known_streets: DataFrame, min_ratio: int = 10) -> DataFrame:
+    """Map each city's spellings of a street to one ``unified_street``; ``rule`` says why.
+
+    * ``same``: the spelling is the unified name.
+    * ``form``: it differs in case, spacing, punctuation, Unicode form or an abbreviation.
+    * ``note``: it goes on after a comma, and what stands before is a more common street.
+    * ``typo``: one edit or swap turns it into a street that is ``min_ratio`` times as common and that
+      this city has or ``known_streets`` lists.
+
+    ``known_streets`` holds a ``name`` and ``weight`` for streets that surely exist. They are never taken
+    for notes or typos, and their most frequent spelling is preferred as the unified name.
+    """
+    addresses = pin(aggregate(listings.where(filled(NAMES)), NAMES, "count(*) AS n_rows"))
+    mentions = addresses.frame.selectExpr("street", "n_rows", "0L AS n_known").unionByName(
+        known_streets.selectExpr("name AS street", "0L AS n_rows", "weight AS n_known")
+    )
+    spellings = aggregate(mentions, ["street"], "sum(n_rows) AS n_rows", "sum(n_known) AS n_known")
+    spellings = _without_notes(pin(_with_key_parts(spellings)))
+    streets = pin(_streets(spellings.frame))
+
+    keyed = lookup(addresses.frame, spellings.view(spellings.frame.select("street", "key", "has_note")), ["street"])
+    keyed = pin(lookup(keyed, streets.view(streets.frame.select("key", "name")), ["key"])).frame
+    suspects = lookup(keyed, pin(_likely_typos(streets.frame, min_ratio)), ["key"])
+    in_city = keyed.selectExpr("city", "key AS meant_key", "true AS city_has_it").distinct()
+    judged = suspects.withColumn("meant_key", F.coalesce("meant_key", "key")).join(in_city, ["city", "meant_key"], "left")
+    is_typo = "meant_name IS NOT NULL AND (meant_is_known OR city_has_it IS NOT NULL)"
+    return judged.selectExpr(
+        *NAMES,
+        "n_rows",
+        f"IF({is_typo}, meant_name, name) AS unified_street",
+        f"CASE WHEN {is_typo} THEN 'typo' WHEN street = name THEN 'same' WHEN has_note THEN 'note' ELSE 'form' END AS rule",
+    )
+
+
+def _fold_words(names: pa.Array) -> pa.Array:
+    """Normalize Unicode form and case, spell out abbreviations, and keep only letters, digits and commas."""
+    text = pc.utf8_lower(pc.utf8_normalize(names, "NFKD"))
+    text = pc.replace_substring_regex(text, r"[^\pL\pM\pN,-]+", " ")
+    for short, full in {**ABBREVIATIONS, **dict.fromkeys(FILLER_WORDS, "")}.items():
+        text = pc.replace_substring_regex(text, f"(^|[ ,]){short}([ ,]|$)", rf"\1{full}\2")
+    return pc.replace_substring_regex(text, r"[^\pL\pN,]+", "")
+
+
+def _with_key_parts(spellings: DataFrame) -> DataFrame:
+    """Add the folded ``parts`` between commas, and the comparison ``key`` that joins them."""
+    folded = spellings.withColumn("parts", F.split(F.arrow_udf(_fold_words, "string")("street"), ","))
+    return folded.selectExpr("*", "coalesce(nullif(array_join(parts, ''), ''), street) AS key")
+
+
+def _without_notes(spellings: Measured) -> Measured:
+    """Shorten each unknown key to its most common leading parts, if those are a more common key."""
+    keys = aggregate(spellings.frame, ["key AS lead"], "sum(n_rows) AS n_lead", "sum(n_known) > 0 AS lead_is_known")
+    leads = spellings.frame.selectExpr("*", "explode(sequence(1, size(parts))) AS n_parts").selectExpr(
+        "*", "IF(n_parts = size(parts), key, array_join(slice(parts, 1, n_parts), '')) AS lead"
+    )
+    preference = "struct(lead_is_known AND lead = key, n_lead, lead_is_known, -n_parts, lead)"
+    chosen = aggregate(
+        lookup(leads, pin(keys), ["lead"], "inner"), ["street", "n_rows", "n_known", "key"], f"max({preference}) AS best"
+    )
+    return pin(chosen.selectExpr("street", "n_rows", "n_known", "best.lead AS key", "best.lead <> key AS has_note"))
+
+
+def _streets(spellings: DataFrame) -> DataFrame:
+    """One row per key, with its number of listings and its most usual spelling as ``name``."""
+    preference = "struct(has_note, -(n_rows + n_known), length(street), street)"
+    return aggregate(
+        spellings, ["key"], "sum(n_rows) AS n", "sum(n_known) > 0 AS is_known", f"min({preference}).street AS name"
+    )
+
+
+def _likely_typos(streets: DataFrame, min_ratio: int) -> DataFrame:
+    """For each unknown key, the most common much commoner key that is one edit or swap away."""
+    streets = streets.where(f"length(key) <= {_LONGEST_TYPED_NAME}")
+    rare = deletion_variants(streets.where("NOT is_known").select("key", "n"), "key", 1)
+    common = streets.where(f"n >= {min_ratio}").selectExpr(
+        "struct(n, key AS meant_key, name AS meant_name, is_known AS meant_is_known) AS meant"
+    )
+    same_letters = "sort_array(split(key, '')) = sort_array(split(meant.meant_key, ''))"
+    same_numbers = "regexp_replace(key, '[^0-9]', '') = regexp_replace(meant.meant_key, '[^0-9]', '')"
+    pairs = rare.join(deletion_variants(common, "meant.meant_key", 1), "variant").where(
+        f"meant.n >= {min_ratio} * n AND {same_numbers} AND (levenshtein(key, meant.meant_key) = 1 OR {same_letters})"
+    )
+    best = aggregate(pairs, ["key"], "max(meant) AS meant")
+    return best.select("key", "meant.meant_key", "meant.meant_name", "meant.meant_is_known")
