@@ -1,0 +1,214 @@
+"""The command line: one subcommand for each job.
+
+A TOPIC is ``kafka://HOST:PORT/NAME`` or a folder. A TABLE is ``db:NAME``, in the database
+that ``FLATWORTH_DB_URL`` names, or a folder of Parquet files.
+"""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flatworth.errors import BadSetting, FlatworthError
+from flatworth.models.store import ModelStore, load_model
+from flatworth.models.training import train_model
+from flatworth.operators.listings import backfill_days
+from flatworth.operators.marts import RollingPriceMart
+from flatworth.operators.training_data import WINDOW_DAYS
+from flatworth.plans import curation, drills, encoding, loading, marts, monitoring, pricing, publishing, serving, training
+from flatworth.schemas import STORED_LISTING, STORED_REPLY, TRACED_REPLY, Fields
+from flatworth.session import build_session
+from flatworth.sources.database import Database, DatabaseTable
+from flatworth.sources.tables import ParquetTable, SnapshotTable, Table, listings_table, quarantine_table
+from flatworth.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, Position, Topic
+from flatworth.streaming.intake import ingest_listings
+from flatworth.streaming.publishing import send_listings, send_requests
+from flatworth.streaming.runner import StreamOptions
+from flatworth.streaming.scoring import score_requests, with_model
+from flatworth.streaming.service import PriceService
+
+log = logging.getLogger(__name__)
+
+PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in (publishing, loading, drills, encoding, training, pricing, serving, monitoring, curation, marts)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__
+    and not name.startswith("_")
+    and "data_dir" in inspect.signature(function).parameters
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, and return the exit code."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("flatworth").setLevel(logging.INFO)
+    try:
+        args.run(spark or build_session(f"flatworth {args.command}"), args)
+    except FlatworthError as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """The topic at ``kafka://HOST:PORT/NAME``, or in a folder."""
+    place, _, name = address.rstrip("/").rpartition("/")
+    if not address.startswith("kafka://"):
+        return FolderTopic(spark, name, address)
+    if not place.startswith("kafka://"):
+        raise BadSetting(f"{address} names no topic; write kafka://HOST:PORT/NAME")
+    return KafkaTopic(spark, name, place.removeprefix("kafka://"))
+
+
+def open_table(spark: SparkSession, address: str, fields: Fields) -> Table:
+    """The table at ``db:NAME``, or in a folder laid out by load day."""
+    if address.startswith("db:"):
+        return DatabaseTable(spark, Database.from_environment(), address.removeprefix("db:"), fields)
+    return ParquetTable(spark, address, fields, ["created_at"])
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send every row of a table to a topic, as listings or as price requests."""
+    send = send_listings if args.kind == "listings" else send_requests
+    send(open_table(spark, args.table, STORED_LISTING).read(), open_topic(spark, args.topic))
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the listings topic into the listings table."""
+    listings, quarantine = open_table(spark, args.table, STORED_LISTING), quarantine_table(spark, args.quarantine)
+    ingest_listings(open_topic(spark, args.topic), listings, quarantine, _options(args), args.date).awaitTermination()
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tune, test and save the price model."""
+    train_model(open_table(spark, args.table, STORED_LISTING).read(), args.model, _run_date(args), args.window_days)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer the requests topic with a saved model."""
+    score_requests(
+        open_topic(spark, args.topic),
+        with_model(load_model(spark, args.model)),
+        open_topic(spark, args.replies_topic),
+        _replies_table(spark, args.replies_table),
+        quarantine_table(spark, args.quarantine),
+        _options(args),
+        args.date,
+    ).awaitTermination()
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load, retrain and answer: once, or with a cadence side by side until one of them fails."""
+    service = PriceService(
+        open_topic(spark, args.listings_topic),
+        open_topic(spark, args.requests_topic),
+        open_topic(spark, args.replies_topic),
+        open_table(spark, args.table, STORED_LISTING),
+        _replies_table(spark, args.replies_table),
+        quarantine_table(spark, args.quarantine),
+        ModelStore(spark, args.models),
+        args.checkpoint,
+        args.date,
+    )
+    if args.cadence:
+        with service.running(args.cadence, args.retrain_every):
+            spark.streams.awaitAnyTermination()
+    else:
+        service.run_once()
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace whole days of a listings folder by the messages that a topic retains for them."""
+    messages, listings = open_topic(spark, args.topic).read(), listings_table(spark, args.table)
+    log.info("wrote %d rows", backfill_days(messages, listings, args.sent_from, args.sent_before))
+
+
+def _refresh_mart(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the rolling price mart up to a run date."""
+    mart = RollingPriceMart(SnapshotTable(spark, args.mart), args.window_days)
+    mart.refresh(open_table(spark, args.table, STORED_LISTING).read(), _run_date(args))
+
+
+def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made plan over a data folder, and show or store its result."""
+    result = PLANS[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _replies_table(spark: SparkSession, address: str) -> Table:
+    return open_table(spark, address, STORED_REPLY if address.startswith("db:") else TRACED_REPLY)
+
+
+def _options(args: argparse.Namespace) -> StreamOptions:
+    return StreamOptions(args.checkpoint, args.cadence, args.start)
+
+
+def _run_date(args: argparse.Namespace) -> date:
+    return args.date or datetime.now(UTC).date()
+
+
+def _position(text: str) -> Position:
+    return text if text in (EARLIEST, LATEST) else int(text)
+
+
+def _required(metavar: str, help_text: str) -> dict:
+    return {"required": True, "metavar": metavar, "help": help_text}
+
+
+_ARGUMENTS = {
+    "kind": {"choices": ["listings", "requests"]},
+    "name": {"choices": sorted(PLANS), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--topic": _required("TOPIC", "the topic to read or write"),
+    "--listings-topic": _required("TOPIC", "where listings arrive"),
+    "--requests-topic": _required("TOPIC", "where price requests arrive"),
+    "--replies-topic": _required("TOPIC", "where replies are published"),
+    "--table": _required("TABLE", "the listings table"),
+    "--replies-table": _required("TABLE", "where replies are stored"),
+    "--quarantine": _required("FOLDER", "where rejected messages are kept"),
+    "--checkpoint": _required("FOLDER", "where this job records its progress"),
+    "--model": _required("FOLDER", "the model folder"),
+    "--models": _required("FOLDER", "the store of model versions"),
+    "--mart": _required("FOLDER", "the stored mart"),
+    "--data": _required("FOLDER", "the folder that holds the tables"),
+    "--output": {"metavar": "FOLDER", "help": "a new folder for the result; by default its first rows are shown"},
+    "--cadence": {"help": "time between batches, such as '1 minute'; by default, stop when nothing is waiting"},
+    "--retrain-every": {"default": "1 hour", "help": "least time between trainings (default: %(default)s)"},
+    "--start": {"type": _position, "default": EARLIEST, "help": "earliest (default), latest, or an offset"},
+    "--date": {"type": date.fromisoformat, "help": "the load or run date; by default today in UTC"},
+    "--window-days": {"type": int, "default": WINDOW_DAYS, "help": "days of listings to use (default: %(default)s)"},
+    "--from": {"dest": "sent_from", "type": datetime.fromisoformat, "help": "first sending time, in UTC"},
+    "--before": {"dest": "sent_before", "type": datetime.fromisoformat, "help": "end of the range, not included"},
+}
+_COMMANDS = {
+    "publish": (_publish, "kind --table --topic"),
+    "ingest": (_ingest, "--topic --table --quarantine --checkpoint --cadence --start --date"),
+    "train": (_train, "--table --model --date --window-days"),
+    "score": (_score, "--topic --model --replies-topic --replies-table --quarantine --checkpoint --cadence --start --date"),
+    "serve": (
+        _serve,
+        "--listings-topic --requests-topic --replies-topic --table --replies-table --quarantine --models"
+        " --checkpoint --cadence --retrain-every --date",
+    ),
+    "backfill": (_backfill, "--topic --table --from --before"),
+    "refresh-mart": (_refresh_mart, "--table --mart --date --window-days"),
+    "plan": (_plan, "name --data --output"),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="flatworth", description=__doc__.replace("``", ""))
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    return parser

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from flatworth.errors import EmptyInput
 from flatworth.models.evaluation import evaluate
-from flatworth.models.linear import LinearModel, Settings, fit_linear, root_mean_squared_error
+from flatworth.models.linear import NOISE, LinearModel, Settings, fit_linear, root_mean_squared_error
 from flatworth.models.moments import Moments, moments, moments_by
 from flatworth.models.store import ModelStore, save_model
 from flatworth.operators.dictionary import Dictionary
@@ -116,7 +116,8 @@ def challenge(store: ModelStore, usable: DataFrame) -> dict[str, Contender]:
     rmse = root_mean_squared_error(data.test, fitted) if data.test.n else None
     notes = {"n_train": data.training.n, "n_test": data.test.n, "rmse": rmse}
     challenger_id = store.add(LinearModel(fitted, data.dictionary, notes))
-    if rmse is not None and rmse < defended.rmse:
+    # The two errors are summed in different ways, so equal models may differ in the last digits.
+    if rmse is not None and rmse < defended.rmse * (1 - NOISE):
         store.promote(challenger_id)
     log.info("test RMSE: model %d has %s, model %d has %s", champion_id, defended.rmse, challenger_id, rmse)
     return {

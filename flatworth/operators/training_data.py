@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from flatworth.errors import EmptyInput
 from flatworth.functions.hashing import percent_bucket
 from flatworth.functions.literals import literal
 from flatworth.operators.validation import filled
@@ -52,7 +53,8 @@ def take_snapshot(listings: DataFrame, folder: str, run_date: date, days: int =
     """
     snapshot = SnapshotTable(listings.sparkSession, f"{folder}/run_date={run_date}")
     kept = listings.where(f"{in_window(run_date, days)} AND {filled(NAMES)}")
-    snapshot.replace(kept.selectExpr(*PRICED_FLAT), allow_empty=False)
+    complaint = f"no listing with a city and a street was loaded since {run_date - timedelta(days)}"
+    snapshot.replace(kept.selectExpr(*PRICED_FLAT), if_empty=EmptyInput(complaint))
     return snapshot.read()
 
 

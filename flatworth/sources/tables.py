@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flatworth.errors import EmptyInput, NotSaved
+from flatworth.errors import NotSaved
 from flatworth.functions.literals import small_table
 from flatworth.operators.sizing import tally
 from flatworth.schemas import QUARANTINED, STORED_LISTING, TRACED_REPLY, Fields, ddl
@@ -75,13 +75,16 @@ class SnapshotTable:
         self.root = SharedPath(spark, path)
         self.partition_by = list(partition_by)
 
-    def replace(self, rows: DataFrame, facts: dict | None = None, allow_empty: bool = True) -> int:
-        """Store ``rows``, which may derive from this table, together with ``facts`` about them."""
+    def replace(self, rows: DataFrame, facts: dict | None = None, if_empty: Exception | None = None) -> int:
+        """Store ``rows``, which may derive from this table, together with ``facts`` about them.
+
+        If there are no rows and ``if_empty`` is given, it is raised and the table keeps what it had.
+        """
 
         def write(folder: SharedPath) -> dict:
             n_rows = write_parquet(rows, folder, self.partition_by)
-            if not n_rows and not allow_empty:
-                raise EmptyInput(f"no rows for {self.root.uri}; it keeps what it had")
+            if if_empty and not n_rows:
+                raise if_empty
             return {**(facts or {}), "n_rows": n_rows, "schema": rows.schema.jsonValue()}
 
         return add_revision(self.root, write).facts["n_rows"]

@@ -1,9 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
+import importlib
+import io
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from flatworth.models.linear import Coefficients, LinearModel
+from flatworth.operators.dictionary import LABEL, Dictionary
 from flatworth.schemas import Fields
 from flatworth.sources.dataset import TABLES
 
@@ -56,6 +61,22 @@ def message(offset: int, payload: dict | str | None, minute: float = 0) -> tuple
     return offset, None, text, MONDAY + timedelta(minutes=minute)
 
 
+def simple_model(spark: SparkSession, price: float) -> LinearModel:
+    """A model that gives every flat the same price."""
+    return LinearModel(Coefficients.of(price, [0] * 4), Dictionary.of(frame(spark, LABEL, [("city", "a", 0)])))
+
+
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        result.explain(mode=mode)
+    return output.getvalue()
+
+
+def sql_of(plan: Callable) -> str | None:
+    """The SQL statement of a plan's result, if it has one."""
+    return getattr(importlib.import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
