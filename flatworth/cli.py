@@ -5,21 +5,25 @@ that ``FLATWORTH_DB_URL`` names, or a folder of Parquet files.
 """
 
 import argparse
-import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 
 from flatworth.errors import BadSetting, FlatworthError
-from flatworth.models.store import ModelStore, load_model
+from flatworth.functions.conditions import filled
+from flatworth.functions.times import utc_today
+from flatworth.models.spark_ml import encodes_names, from_spark_ml, to_spark_ml
+from flatworth.models.store import ModelStore, load_model, save_model
 from flatworth.models.training import train_model
+from flatworth.operators.dictionary import Dictionary
 from flatworth.operators.listings import backfill_days
 from flatworth.operators.marts import RollingPriceMart
-from flatworth.operators.training_data import WINDOW_DAYS
-from flatworth.plans import curation, drills, encoding, loading, marts, monitoring, pricing, publishing, serving, training
-from flatworth.schemas import STORED_LISTING, STORED_REPLY, TRACED_REPLY, Fields
+from flatworth.operators.training_data import WINDOW_DAYS, in_window
+from flatworth.plans.catalog import PLANS
+from flatworth.schemas import NAMES, STORED_LISTING, STORED_REPLY, TRACED_REPLY, Fields
 from flatworth.session import build_session
 from flatworth.sources.database import Database, DatabaseTable
 from flatworth.sources.tables import ParquetTable, SnapshotTable, Table, listings_table, quarantine_table
@@ -32,15 +36,6 @@ from flatworth.streaming.service import PriceService
 
 log = logging.getLogger(__name__)
 
-PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (publishing, loading, drills, encoding, training, pricing, serving, monitoring, curation, marts)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and "data_dir" in inspect.signature(function).parameters
-}
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, and return the exit code."""
@@ -86,7 +81,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune, test and save the price model."""
-    train_model(open_table(spark, args.table, STORED_LISTING).read(), args.model, _run_date(args), args.window_days)
+    train_model(open_table(spark, args.table, STORED_LISTING), args.model, _run_date(args), args.window_days)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,6 +129,23 @@ def _refresh_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     mart.refresh(open_table(spark, args.table, STORED_LISTING).read(), _run_date(args))
 
 
+def _export_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a saved model in Spark ML's own format, to a new folder."""
+    exported = to_spark_ml(spark, load_model(spark, args.model))
+    if not encodes_names(exported):
+        log.warning("no Spark ML indexer can hold this dictionary; the model expects city_index and street_index")
+    exported.save(args.spark_ml)
+
+
+def _import_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save a Spark ML model as a model folder. If it lacks indexers, they are fitted on the table's window."""
+    foreign, dictionary = PipelineModel.load(args.spark_ml), None
+    if args.trained_on and not encodes_names(foreign):
+        listings = open_table(spark, args.trained_on, STORED_LISTING).read()
+        dictionary = Dictionary.fit(listings.where(in_window(_run_date(args), args.window_days) & filled(NAMES)))
+    save_model(from_spark_ml(spark, foreign, dictionary), args.model)
+
+
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over a data folder, and show or store its result."""
     result = PLANS[args.name](spark, args.data)
@@ -152,7 +164,7 @@ def _options(args: argparse.Namespace) -> StreamOptions:
 
 
 def _run_date(args: argparse.Namespace) -> date:
-    return args.date or datetime.now(UTC).date()
+    return args.date or utc_today()
 
 
 def _position(text: str) -> Position:
@@ -176,6 +188,8 @@ _ARGUMENTS = {
     "--checkpoint": _required("FOLDER", "where this job records its progress"),
     "--model": _required("FOLDER", "the model folder"),
     "--models": _required("FOLDER", "the store of model versions"),
+    "--spark-ml": _required("FOLDER", "the folder of a Spark ML PipelineModel"),
+    "--trained-on": {"metavar": "TABLE", "help": "the listings as they were when the model was trained"},
     "--mart": _required("FOLDER", "the stored mart"),
     "--data": _required("FOLDER", "the folder that holds the tables"),
     "--output": {"metavar": "FOLDER", "help": "a new folder for the result; by default its first rows are shown"},
@@ -191,7 +205,10 @@ _COMMANDS = {
     "publish": (_publish, "kind --table --topic"),
     "ingest": (_ingest, "--topic --table --quarantine --checkpoint --cadence --start --date"),
     "train": (_train, "--table --model --date --window-days"),
-    "score": (_score, "--topic --model --replies-topic --replies-table --quarantine --checkpoint --cadence --start --date"),
+    "score": (
+        _score,
+        "--topic --model --replies-topic --replies-table --quarantine --checkpoint --cadence --start --date",
+    ),
     "serve": (
         _serve,
         "--listings-topic --requests-topic --replies-topic --table --replies-table --quarantine --models"
@@ -199,6 +216,8 @@ _COMMANDS = {
     ),
     "backfill": (_backfill, "--topic --table --from --before"),
     "refresh-mart": (_refresh_mart, "--table --mart --date --window-days"),
+    "export-model": (_export_model, "--model --spark-ml"),
+    "import-model": (_import_model, "--spark-ml --model --trained-on --date --window-days"),
     "plan": (_plan, "name --data --output"),
 }
 

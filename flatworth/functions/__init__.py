@@ -1 +1 @@
-"""Scalar building blocks. Each takes and returns Spark SQL text, ready for ``selectExpr`` or ``where``."""
+"""Column expressions that several jobs share. All are built from Spark's own functions."""

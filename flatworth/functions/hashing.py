@@ -2,24 +2,27 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def percent_bucket(columns: Iterable[str]) -> str:
+
+def percent_bucket(columns: Iterable[str]) -> Column:
     """A number from 0 to 99: the first 8 hex digits of the MD5 of the bar-joined values, modulo 100."""
-    digest = f"md5(concat_ws('|', {_as_text(columns)}))"
-    return f"CAST(CAST(conv(substr({digest}, 1, 8), 16, 10) AS BIGINT) % 100 AS INT)"
+    digest = F.md5(F.concat_ws("|", *_as_text(columns)))
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
 
 
-def row_digest(columns: Iterable[str]) -> str:
+def row_digest(columns: Iterable[str]) -> Column:
     """SHA-256 of the values. Each is prefixed with its length, so no two rows spell the same text."""
-    texts = [f"CAST({column} AS STRING)" for column in columns]
-    parts = [f"coalesce(concat(octet_length({text}), ':', {text}), '-')" for text in texts]
-    return f"sha2(concat({', '.join(parts)}), 256)"
+    colon, absent = F.lit(":"), F.lit("-")
+    parts = [F.coalesce(F.concat(F.octet_length(text), colon, text), absent) for text in _as_text(columns)]
+    return F.sha2(F.concat(*parts), 256)
 
 
-def key_hash(columns: Iterable[str]) -> str:
+def key_hash(columns: Iterable[str]) -> Column:
     """A fixed-width stand-in for a key, equal for equal numbers of different integer types."""
-    return f"xxhash64({_as_text(columns)})"
+    return F.xxhash64(*_as_text(columns))
 
 
-def _as_text(columns: Iterable[str]) -> str:
-    return ", ".join(f"CAST({column} AS STRING)" for column in columns)
+def _as_text(columns: Iterable[str]) -> list[Column]:
+    return [F.col(column).cast("string") for column in columns]

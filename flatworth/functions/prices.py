@@ -1,15 +1,24 @@
 """Price arithmetic that neither overflows nor leaves rounding to a database."""
 
-from flatworth.functions.literals import literal
+from collections.abc import Iterable
 
-_LONG_LIMIT = literal(2.0**63)
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_LONG_LIMIT = 2.0**63
 
-def whole_price(price: str) -> str:
+
+def whole_price(price: str) -> Column:
     """Round half to even into a bigint; null if the result needs more than 64 bits."""
-    return f"IF({price} >= -{_LONG_LIMIT} AND {price} < {_LONG_LIMIT}, CAST(rint({price}) AS BIGINT), NULL)"
+    rounded = F.rint(price)
+    return F.when((rounded >= -_LONG_LIMIT) & (rounded < _LONG_LIMIT), rounded.cast("bigint"))
 
 
-def exact_total(price: str) -> str:
+def exact_total(price: str) -> Column:
     """The sum as a decimal, since a bigint sum overflows on a large table."""
-    return f"sum(CAST({price} AS DECIMAL(38, 0)))"
+    return F.sum(F.col(price).cast("decimal(38,0)"))
+
+
+def weighted_sum(start: Column | float, weights: Iterable[Column | float], columns: Iterable[str]) -> Column:
+    """``start`` plus each column times its weight, added up from left to right."""
+    return sum((F.col(column) * weight for weight, column in zip(weights, columns, strict=True)), F.lit(start))

@@ -1,5 +1,8 @@
 """White space in names."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Space, tab, carriage return, line feed and no-break space: the padding that senders put around names.
 PADDING = " \t\r\n\u00a0"
 
@@ -10,16 +13,16 @@ WHITE_SPACE = (
 )
 
 
-def squeeze_padding(text: str) -> str:
+def squeeze_padding(text: str) -> Column:
     """Turn each run of padding into one space, and remove it at both ends."""
-    return f"trim(regexp_replace({text}, '[{PADDING}]+', ' '))"
+    return F.trim(F.regexp_replace(text, f"[{PADDING}]+", " "))
 
 
-def is_padded(text: str) -> str:
+def is_padded(text: str) -> Column:
     """Whether the text starts or ends with padding."""
-    return f"(btrim({text}, '{PADDING}') <> {text})"
+    return F.btrim(text, F.lit(PADDING)) != F.col(text)
 
 
-def strip_white_space(text: str) -> str:
+def strip_white_space(text: Column) -> Column:
     """Remove Unicode white space at both ends. Spark's ``trim`` only knows the plain space."""
-    return f"btrim({text}, '{WHITE_SPACE}')"
+    return F.btrim(text, F.lit(WHITE_SPACE))

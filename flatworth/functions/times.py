@@ -1,44 +1,70 @@
 """Calendar arithmetic on zoneless UTC timestamps.
 
-``date_trunc`` and casts to ``TIMESTAMP`` pass through the session's time zone, which moves values
-that fall into a daylight-saving gap. These expressions give the same answer in every session.
+``date_trunc``, ``lit`` and casts to ``TIMESTAMP`` pass through a time zone, which moves values that
+fall into a daylight-saving gap. These expressions give the same answer in every session.
 """
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-_CALENDAR_START = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
+from datetime import UTC, date, datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def day_of(moment: str) -> str:
-    """The date on which the moment falls."""
-    return f"CAST({moment} AS DATE)"
+_EPOCH = datetime(1970, 1, 1)
 
 
-def clock_hour(moment: str) -> str:
-    """The start of the moment's hour."""
-    return f"(CAST({day_of(moment)} AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({moment})))"
+def utc_today() -> date:
+    """The date that loads are stamped with and that training windows count back from, whatever the local zone."""
+    return datetime.now(UTC).date()
 
 
-def week_start(day: str) -> str:
+def moment(value: datetime) -> Column:
+    """A constant point in time."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
+def duration(seconds: int) -> Column:
+    """A constant length of time."""
+    return F.lit(seconds).cast("interval second")
+
+
+def day_of(time: str) -> Column:
+    """The date on which the time falls."""
+    return F.col(time).cast("date")
+
+
+def clock_hour(time: str) -> Column:
+    """The start of the time's hour."""
+    return day_of(time).cast("timestamp_ntz") + F.hour(time).cast("interval hour")
+
+
+def week_start(day: str) -> Column:
     """The Monday on or before the day."""
-    return f"date_sub({day}, weekday({day}))"
+    return F.date_sub(day, F.weekday(day))
 
 
-def slot_number(moment: str, seconds: int) -> str:
-    """Cut all time into slots of equal length, and number the one that holds the moment."""
-    return f"(({moment} - {_CALENDAR_START}) DIV INTERVAL {seconds} SECONDS)"
+def slot_number(time: str, seconds: int) -> Column:
+    """Cut the calendar into slots of equal length, and number the one that holds the time."""
+    return F.call_function("div", F.col(time) - moment(datetime.min), duration(seconds))
 
 
-def seconds_between(start: str, end: str) -> str:
-    """The time from one moment to another, with fractions."""
-    return f"((({end} - {start}) DIV {_MICROSECOND}) / 1e6D)"
+def seconds_between(start: str, end: str) -> Column:
+    """The seconds from one time to another, with fractions."""
+    return _in_microseconds(F.col(end) - F.col(start)) / 1e6
 
 
-def to_instant(moment: str) -> str:
-    """The moment as a ``TIMESTAMP``, the only type that watermarks accept."""
-    return f"timestamp_micros(({moment} - {_EPOCH}) DIV {_MICROSECOND})"
+def to_instant(time: str) -> Column:
+    """The time as a ``TIMESTAMP``, the only type that watermarks accept."""
+    return F.timestamp_micros(_in_microseconds(F.col(time) - moment(_EPOCH)))
 
 
-def from_instant(instant: str) -> str:
+def from_instant(instant: Column | str) -> Column:
     """The inverse of :func:`to_instant`."""
-    return f"({_EPOCH} + {_MICROSECOND} * unix_micros({instant}))"
+    return moment(_EPOCH) + _microsecond() * F.unix_micros(instant)
+
+
+def _in_microseconds(interval: Column) -> Column:
+    return F.call_function("div", interval, _microsecond())
+
+
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")

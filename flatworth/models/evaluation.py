@@ -2,38 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatworth.frames import named
 from flatworth.models.linear import ModelFamily
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.sizing import pin
+from flatworth.scaling.sizing import pin
 
-_MEAN_SQUARED_ERROR = "avg((price - prediction) * (price - prediction))"
+# The kinds of group in a cube over city and rooms, in the order of Spark's grouping ids.
+_SEGMENTS = ["city_rooms", "city", "rooms", "all"]
 
-METRICS = {
-    "bias": "avg(price - prediction)",
-    "rmse": f"sqrt({_MEAN_SQUARED_ERROR})",
-    "mae": "avg(abs(price - prediction))",
-    "r2": f"IF(min(price) < max(price), 1 - try_divide({_MEAN_SQUARED_ERROR}, var_pop(price)), NULL)",
-}
-_REPORT = ["count(*) AS n_rows", *(f"{sql} AS {name}" for name, sql in METRICS.items())]
+
+def error_measures() -> dict[str, Column]:
+    """The aggregates ``n_rows``, ``bias``, ``rmse``, ``mae`` and ``r2``. R2 is null if prices are all equal."""
+    error = F.col("price") - F.col("prediction")
+    mean_square = F.avg(error * error)
+    return {
+        "n_rows": F.count("*"),
+        "bias": F.avg(error),
+        "rmse": F.sqrt(mean_square),
+        "mae": F.avg(F.abs(error)),
+        "r2": F.when(F.min("price") < F.max("price"), 1 - F.try_divide(mean_square, F.var_pop("price"))),
+    }
 
 
 def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n_rows``, ``bias``, ``rmse``, ``mae`` and ``r2``, overall or per group. R2 is null if prices are all equal."""
-    return aggregate(scored, by, *_REPORT)
+    """The :func:`error_measures`, overall or per group."""
+    return scored.groupBy(*by).agg(*named(error_measures()))
 
 
 def evaluate_segments(scored: DataFrame) -> DataFrame:
     """The same by city and rooms, by city, by rooms and overall; ``segment`` says which."""
-    segment = F.expr("array('city_rooms', 'city', 'rooms', 'all')[CAST(grouping_id() AS INT)] AS segment")
-    report = scored.cube("city", "rooms").agg(segment, *map(F.expr, _REPORT))
-    return report.selectExpr("segment", "* EXCEPT (segment)")
+    measures = error_measures()
+    segment = F.get(F.lit(_SEGMENTS), F.grouping_id().cast("int")).alias("segment")
+    return scored.cube("city", "rooms").agg(segment, *named(measures)).select("segment", "city", "rooms", *measures)
 
 
 def compare_models(models: ModelFamily, listings: DataFrame) -> DataFrame:
     """Evaluate every model on the same listings. ``is_best`` marks the lowest RMSE, ties to the highest id."""
     scope = models.dictionaries.scope
-    report = pin(evaluate(models.score_with_each(listings), [scope]), best=f"max(struct(-rmse, {scope})).{scope}")
+    best = F.max_by(scope, F.struct(-F.col("rmse"), scope))
+    report = pin(evaluate(models.score_with_each(listings), [scope]), best=best)
     return report.frame.withColumn("is_best", F.col(scope).eqNullSafe(report.totals["best"]))

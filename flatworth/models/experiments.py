@@ -1,78 +1,87 @@
 """Honest error estimates for the least-squares model. Each experiment runs all its fits in the same passes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flatworth.functions.literals import Scalar, literal, small_table
+from flatworth.frames import small_table
 from flatworth.models.evaluation import evaluate
-from flatworth.models.linear import ModelFamily, least_squares
+from flatworth.models.least_squares import least_squares
+from flatworth.models.linear import ModelFamily
 from flatworth.models.moments import Moments, moments_by
-from flatworth.operators.dictionary import Dictionary, DictionaryFamily
+from flatworth.operators.dictionary import ENTRY, Dictionary, DictionaryFamily, count_names
 from flatworth.operators.outliers import city_fences, flag_outliers
-from flatworth.operators.training_data import IS_TEST, IS_TRAINING, N_FOLDS, WINDOW_DAYS, with_bucket, with_fold
-from flatworth.schemas import PRICED_FLAT, Fields
+from flatworth.operators.training_data import N_FOLDS, WINDOW_DAYS, hold_out, with_fold
+from flatworth.schemas import Fields
 
 _RESULT = {"n_train": "bigint", "n_test": "bigint", "rmse": "double", "mae": "double", "r2": "double"}
 
 
 class Trial(NamedTuple):
-    """One fit: the SQL conditions that choose its training rows and its test rows."""
+    """One fit: the conditions that choose its training rows and its test rows."""
 
-    trains_on: str
-    tests_on: str
+    trains_on: Column
+    tests_on: Column
 
 
 def cross_validate(usable: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """The error on each non-empty ``fold`` of a model, and dictionaries, fitted on the other folds."""
-    trials = {fold: Trial(f"fold <> {fold}", f"fold = {fold}") for fold in range(n_folds)}
-    return run_trials(with_fold(usable, n_folds), {"fold": "int"}, trials).where("n_test > 0")
+    fold = F.col("fold")
+    trials = {number: Trial(fold != number, fold == number) for number in range(n_folds)}
+    return run_trials(with_fold(usable, n_folds), "fold", {"fold": "int"}, trials).where(F.col("n_test") > 0)
 
 
 def backtest(complete: DataFrame, run_dates: Sequence[date], window_days: int = WINDOW_DAYS) -> DataFrame:
     """The error in the week from each ``run_date`` of a model fitted on the window before it."""
+    created, window, rest_of_week = F.col("created_at"), timedelta(window_days), timedelta(6)
+    trials = {
+        day: Trial(created.between(day - window, day - timedelta(1)), created.between(day, day + rest_of_week))
+        for day in run_dates
+    }
+    needed = complete.where(created.between(min(run_dates) - window, max(run_dates) + rest_of_week))
+    return run_trials(needed, "created_at", {"run_date": "date"}, trials)
 
-    def created(run_date: date, first: int, end: int) -> str:
-        return f"created_at >= {literal(run_date + timedelta(first))} AND created_at < {literal(run_date + timedelta(end))}"
 
-    trials = {day: Trial(created(day, -window_days, 0), created(day, 0, 7)) for day in run_dates}
-    span = created(min(run_dates), -window_days, (max(run_dates) - min(run_dates)).days + 7)
-    return run_trials(complete.where(span), {"run_date": "date"}, trials)
-
-
-def run_trials(listings: DataFrame, label: Fields, trials: Mapping[Scalar, Trial]) -> DataFrame:
+def run_trials(listings: DataFrame, chosen_by: str, label: Fields, trials: Mapping[Hashable, Trial]) -> DataFrame:
     """Fit and test each trial with dictionaries of its own, in three passes however many trials there are.
 
-    The result has the trial's key in the column ``label``. Errors are null if a fit is not unique.
+    The trials' conditions look at the column ``chosen_by`` alone. The result has each trial's key
+    in the column ``label``. Errors are null if a fit is not unique.
     """
+    training_trials = _trial_numbers(trial.trains_on for trial in trials.values())
+    testing_trials = _trial_numbers(trial.tests_on for trial in trials.values())
 
-    def members(conditions: Sequence[str]) -> DataFrame:
-        numbers = ", ".join(f"IF({condition}, {number}L, NULL)" for number, condition in enumerate(conditions))
-        return listings.selectExpr(*PRICED_FLAT, f"explode(array({numbers})) AS trial").where("trial IS NOT NULL")
+    def for_each(numbers: Column, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("trial", F.explode(numbers)).where(F.isnotnull("trial"))
 
-    training = members([trial.trains_on for trial in trials.values()])
-    dictionaries = DictionaryFamily.fit(training, "trial")
-    data = moments_by(dictionaries.look_up(training), "trial")
+    counts = for_each(training_trials, count_names(listings, [chosen_by]))
+    counts = counts.groupBy("trial", *ENTRY).agg(F.sum("n_rows").alias("n_rows"))
+    dictionaries = DictionaryFamily.from_counts(counts, "trial")
+    data = moments_by(dictionaries.look_up(for_each(training_trials, listings)), "trial")
     fits = {number: fitted for number in range(len(trials)) if (fitted := least_squares(data[number]))}
-    scored = ModelFamily(fits, dictionaries).score(members([trial.tests_on for trial in trials.values()]))
+    scored = ModelFamily(fits, dictionaries).score(for_each(testing_trials, listings))
     return _report(scored, label, {key: data[number] for number, key in enumerate(trials)})
 
 
 def compare_fencing(usable: DataFrame) -> DataFrame:
     """Train on ``all`` training rows and on the ``fenced`` ones, without outliers; test both on untouched rows."""
-    encoded = Dictionary.fit(usable).encode(with_bucket(usable))
-    fences = city_fences(with_bucket(usable).where(IS_TRAINING))
-    inside = moments_by(flag_outliers(encoded.where(IS_TRAINING), fences), "verdict = 'ok'")
-    variants = {"all": inside[True] + inside[False], "fenced": inside[True]}
+    dictionary, (training, test) = Dictionary.fit(usable), hold_out(usable)
+    by_verdict = moments_by(flag_outliers(dictionary.encode(training), city_fences(training)), "verdict")
+    variants = {"all": sum(by_verdict.values(), Moments.empty()), "fenced": by_verdict["ok"]}
     fits = map(least_squares, variants.values())
-    predictions = ", ".join(fitted.formula() if fitted else "CAST(NULL AS DOUBLE)" for fitted in fits)
-    scored = encoded.where(IS_TEST).selectExpr("price", f"posexplode(array({predictions})) AS (trial, prediction)")
+    predictions = F.array(*(fitted.prediction() if fitted else F.lit(None).cast("double") for fitted in fits))
+    scored = dictionary.encode(test).select("price", F.posexplode(predictions).alias("trial", "prediction"))
     return _report(scored, {"variant": "string"}, variants)
 
 
-def _report(scored: DataFrame, label: Fields, trained_on: Mapping[Scalar, Moments]) -> DataFrame:
+def _trial_numbers(conditions: Iterable[Column]) -> Column:
+    return F.array(*(F.when(condition, number) for number, condition in enumerate(conditions))).cast("array<bigint>")
+
+
+def _report(scored: DataFrame, label: Fields, trained_on: Mapping[Hashable, Moments]) -> DataFrame:
     """One row per trial. ``scored`` numbers its trials in the order of ``trained_on``."""
     tested = {row.trial: (row.n_rows, row.rmse, row.mae, row.r2) for row in evaluate(scored, ["trial"]).collect()}
     untested = (0, None, None, None)

@@ -1,30 +1,22 @@
-"""Linear price models, and their exact fits from :class:`~flatworth.models.moments.Moments`."""
+"""Linear price models, and pricing flats with one or several of them."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from itertools import product
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.errors import EmptyInput, FitFailed
-from flatworth.functions.literals import literal, small_table
-from flatworth.models.moments import Moments
+from flatworth.frames import small_table, union_all
+from flatworth.functions.prices import weighted_sum
 from flatworth.operators.dictionary import LABEL, Dictionary, DictionaryFamily
-from flatworth.operators.lookup import lookup
-from flatworth.operators.sizing import Measured
+from flatworth.scaling.lookup import lookup
+from flatworth.scaling.sizing import Measured
 from flatworth.schemas import FEATURES
 
-# A share of variance this small is rounding noise: features that leave no more of each other
-# unexplained are collinear, and a fit that leaves no more of the price unexplained is perfect.
-NOISE = 1e-12
-
 
 class Coefficients(NamedTuple):
     """The intercept, then one weight for each of ``schemas.FEATURES`` in that order."""
@@ -37,15 +29,17 @@ class Coefficients(NamedTuple):
 
     @classmethod
     def of(cls, intercept: float, weights: Sequence[float]) -> Coefficients:
+        """Take the numbers from a solver's arrays."""
         return cls(float(intercept), *map(float, weights))
 
     @property
     def weights(self) -> np.ndarray:
+        """All but the intercept."""
         return np.array(self[1:])
 
-    def formula(self, features: Sequence[str] = FEATURES) -> str:
-        """The prediction as SQL, which keeps scoring inside Spark's generated code."""
-        return _formula([literal(value) for value in self], features)
+    def prediction(self, features: Sequence[str] = FEATURES) -> Column:
+        """The price as a plain expression, which keeps scoring inside Spark's generated code."""
+        return weighted_sum(self.intercept, self[1:], features)
 
 
 COEFFICIENTS = dict.fromkeys(Coefficients._fields, "double")
@@ -71,8 +65,8 @@ class LinearModel:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add both indexes and ``prediction``, which is null only if floor or rooms is."""
-        return self.dictionary.encode(rows).selectExpr("*", f"{self.coefficients.formula()} AS prediction")
+        """Add ``prediction``, which is null only if floor or rooms is."""
+        return self.dictionary.encode(rows).select(*rows.columns, self.coefficients.prediction().alias("prediction"))
 
 
 @dataclass(frozen=True)
@@ -86,9 +80,8 @@ class ModelFamily:
     def of(cls, models: Mapping[int, LinearModel]) -> ModelFamily:
         """Gather one or more models under their ``model_id``."""
         labels = {model_id: model.dictionary.labels for model_id, model in models.items()}
-        tagged = (table.frame.selectExpr(f"{model_id}L AS model_id", *LABEL) for model_id, table in labels.items())
         together = Measured(
-            reduce(DataFrame.unionByName, tagged),
+            union_all(table.frame.select(F.lit(key).alias("model_id"), *LABEL) for key, table in labels.items()),
             sum(table.n_rows for table in labels.values()),
             sum(table.text_bytes for table in labels.values()),
         )
@@ -97,102 +90,13 @@ class ModelFamily:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` by the model that each row's scope column names; null if there is no such model."""
-        scope = self.dictionaries.scope
+        scope, (intercept, *weights) = self.dictionaries.scope, map(F.col, COEFFICIENTS)
         models = [(model_id, *coefficients) for model_id, coefficients in self.coefficients.items()]
         table = Measured(small_table(rows.sparkSession, {scope: "bigint", **COEFFICIENTS}, models), len(models))
         weighted = lookup(self.dictionaries.encode(rows), table, [scope])
-        return weighted.selectExpr(*rows.columns, f"{_formula(list(COEFFICIENTS), FEATURES)} AS prediction")
+        return weighted.select(*rows.columns, weighted_sum(intercept, weights, FEATURES).alias("prediction"))
 
     def score_with_each(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every model, with that model's id and ``prediction``."""
-        ids = F.expr(f"CAST(array({', '.join(map(literal, self.coefficients))}) AS ARRAY<BIGINT>)")
-        return self.score(rows.withColumn(self.dictionaries.scope, F.explode(ids)))
-
-
-def least_squares(data: Moments) -> Coefficients | None:
-    """The unpenalized fit with an intercept, or ``None`` if it is not unique."""
-    deviation = data.deviation[:-1]
-    if data.n <= len(deviation) or not deviation.all():
-        return None
-    if np.linalg.eigvalsh(_correlations(data))[0] < NOISE:
-        return None
-    return fit_linear(data, Settings())
-
-
-def standard_errors(data: Moments) -> Coefficients:
-    """The classical standard error of each :func:`least_squares` coefficient."""
-    fitted = least_squares(data)
-    if fitted is None or data.n <= len(fitted):
-        raise FitFailed(f"standard errors need at least six rows and a unique fit; there are {data.n} rows")
-    error_variance = squared_error(data, fitted) / (data.n - len(fitted))
-    deviation, mean = data.deviation[:-1], data.mean[:-1]
-    inverse = np.linalg.inv(_correlations(data)) / np.outer(deviation, deviation) / data.n
-    return Coefficients.of(
-        math.sqrt(error_variance * (1 / data.n + mean @ inverse @ mean)), np.sqrt(error_variance * np.diag(inverse))
-    )
-
-
-def fit_linear(data: Moments, settings: Settings) -> Coefficients:
-    """The minimum of :func:`objective`. A constant feature gets weight 0.
-
-    Once the weights' signs are known, the minimum solves a linear system. With four
-    features it is quickest, and exact, to try every pattern of signs.
-    """
-    if data.n == 0:
-        raise EmptyInput("there are no rows to fit")
-    varying = np.flatnonzero(data.deviation[:-1])
-    scale = data.deviation[varying]
-    products = data.scatter / data.n + (0 if settings.fit_intercept else np.outer(data.mean, data.mean))
-    l1, l2 = _penalties(data, settings)
-    curvature = products[np.ix_(varying, varying)] / np.outer(scale, scale) + l2 * np.eye(len(scale))
-    slope = products[varying, -1] / scale
-
-    def solve(signs: np.ndarray) -> np.ndarray:
-        used, scaled = signs != 0, np.zeros(len(scale))
-        scaled[used] = np.linalg.lstsq(curvature[np.ix_(used, used)], (slope - l1 * signs)[used], rcond=NOISE / 10)[0]
-        return scaled
-
-    patterns = product((0, 1, -1) if l1 else (1,), repeat=len(scale))
-    best = min(
-        (solve(np.array(signs)) for signs in patterns),
-        key=lambda scaled: scaled @ curvature @ scaled / 2 - slope @ scaled + l1 * np.abs(scaled).sum(),
-    )
-    weights = np.zeros(len(data.mean) - 1)
-    weights[varying] = best / scale
-    return Coefficients.of(data.mean[-1] - weights @ data.mean[:-1] if settings.fit_intercept else 0, weights)
-
-
-def objective(data: Moments, settings: Settings, fitted: Coefficients) -> float:
-    """Half the mean squared error, plus the elastic-net penalty on the standardized weights."""
-    l1, l2 = _penalties(data, settings)
-    scaled = fitted.weights * data.deviation[:-1]
-    return float(squared_error(data, fitted) / data.n / 2 + l1 * np.abs(scaled).sum() + l2 * (scaled @ scaled) / 2)
-
-
-def squared_error(data: Moments, fitted: Coefficients) -> float:
-    """The sum of squared errors of any coefficients on the rows behind ``data``."""
-    contrast = np.append(-fitted.weights, 1)
-    total = contrast @ data.scatter @ contrast + data.n * (contrast @ data.mean - fitted.intercept) ** 2
-    return float(total) if total > NOISE / 100 * data.scatter[-1, -1] else 0.0
-
-
-def root_mean_squared_error(data: Moments, fitted: Coefficients) -> float:
-    """RMSE on the rows behind ``data``."""
-    return math.sqrt(squared_error(data, fitted) / data.n)
-
-
-def _formula(coefficients: Sequence[str], features: Sequence[str]) -> str:
-    intercept, *weights = coefficients
-    return " + ".join([intercept, *(f"{weight} * {name}" for weight, name in zip(weights, features, strict=True))])
-
-
-def _correlations(data: Moments) -> np.ndarray:
-    deviation = data.deviation[:-1]
-    return data.scatter[:-1, :-1] / data.n / np.outer(deviation, deviation)
-
-
-def _penalties(data: Moments, settings: Settings) -> tuple[float, float]:
-    """The L1 and L2 strengths. As in Spark ML, the latter is relative to the spread of the prices."""
-    price_scale = data.deviation[-1] or abs(data.mean[-1]) or 1
-    share = settings.elastic_net_param
-    return settings.reg_param * share, settings.reg_param * (1 - share) / price_scale
+        model_ids = F.lit(list(self.coefficients)).cast("array<bigint>")
+        return self.score(rows.withColumn(self.dictionaries.scope, F.explode(model_ids)))

@@ -12,13 +12,18 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from flatworth.operators.grouping import aggregate
+from flatworth.frames import small_table
 from flatworth.schemas import FEATURES
 
 FEATURES_AND_PRICE = (*FEATURES, "price")
 
+# A share of variance this small is rounding noise: features that leave no more of each other
+# unexplained are collinear, and a fit that leaves no more of the price unexplained is perfect.
+NOISE = 1e-12
+
 # Whole numbers that are not all equal have a scatter of at least 0.5; anything far below is rounding noise.
 _LEAST_SCATTER = 0.25
 
@@ -33,13 +38,16 @@ class Moments:
 
     @classmethod
     def empty(cls, width: int = len(FEATURES_AND_PRICE)) -> Moments:
+        """The moments of no rows."""
         return cls(0, np.zeros(width), np.zeros((width, width)))
 
     @classmethod
     def from_json(cls, saved: dict) -> Moments:
+        """The inverse of :meth:`to_json`."""
         return cls(saved["n"], np.array(saved["mean"]), np.array(saved["scatter"]))
 
     def to_json(self) -> dict:
+        """The moments as plain numbers and lists."""
         return {"n": self.n, "mean": self.mean.tolist(), "scatter": self.scatter.tolist()}
 
     def __add__(self, other: Moments) -> Moments:
@@ -56,23 +64,43 @@ class Moments:
         squares = np.diag(self.scatter)
         return np.sqrt(np.where(squares >= _LEAST_SCATTER, squares, 0) / max(self.n, 1))
 
+    def products(self, origin: np.ndarray | float = 0.0) -> np.ndarray:
+        """The sums of products of the constant 1 and the columns, each measured from its ``origin``."""
+        mean = np.append(1, self.mean - origin)
+        return self.n * np.outer(mean, mean) + np.pad(self.scatter, (1, 0))
+
 
 def moments(rows: DataFrame, columns: Sequence[str] = FEATURES_AND_PRICE) -> Moments:
     """The moments of non-null numeric columns."""
-    return _from_row(rows.selectExpr(*_aggregates(columns)).collect()[0], len(columns))
+    return _from_row(rows.agg(*_aggregates(columns)).collect()[0], len(columns))
 
 
 def moments_by(rows: DataFrame, key: str, columns: Sequence[str] = FEATURES_AND_PRICE) -> dict[Hashable, Moments]:
-    """The moments for each value of an expression with few values, such as a fold. Absent values are empty."""
-    groups = aggregate(rows, [f"{key} AS key"], *_aggregates(columns)).collect()
+    """The moments for each value of a column with few values, such as a fold. Absent values are empty."""
+    groups = rows.groupBy(key).agg(*_aggregates(columns)).collect()
     width = len(columns)
-    return defaultdict(lambda: Moments.empty(width), {row.key: _from_row(row, width) for row in groups})
+    return defaultdict(lambda: Moments.empty(width), {row[key]: _from_row(row, width) for row in groups})
+
+
+def product_table(rows: DataFrame, columns: Sequence[str] = FEATURES_AND_PRICE) -> DataFrame:
+    """For each pair among the constant ``one`` and whole-numbered columns: their sum of products and correlation."""
+    data, terms = moments(rows, columns), ["one", *columns]
+    sums, scatter, deviation = np.rint(data.products()), np.pad(data.scatter, (1, 0)), np.append(0, data.deviation)
+
+    def correlation(a: int, b: int) -> float | None:
+        spread = data.n * deviation[a] * deviation[b]
+        return np.clip(scatter[a, b] / spread, -1, 1) if spread else None
+
+    pairs = combinations_with_replacement(range(len(terms)), 2)
+    fields = {"term_a": "string", "term_b": "string", "sum_product": "double", "correlation": "double"}
+    entries = [(terms[a], terms[b], sums[a, b], correlation(a, b)) for a, b in pairs]
+    return small_table(rows.sparkSession, fields, entries)
 
 
-def _aggregates(columns: Sequence[str]) -> list[str]:
-    means = ", ".join(f"avg({column})" for column in columns)
-    covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(columns, 2))
-    return ["count(*) AS n", f"array({means}) AS means", f"array({covariances}) AS covariances"]
+def _aggregates(columns: Sequence[str]) -> list[Column]:
+    means = F.array(*map(F.avg, columns))
+    covariances = F.array(*(F.covar_pop(a, b) for a, b in combinations_with_replacement(columns, 2)))
+    return [F.count("*").alias("n"), means.alias("means"), covariances.alias("covariances")]
 
 
 def _from_row(row: Row, width: int) -> Moments:

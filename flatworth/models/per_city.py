@@ -1,9 +1,20 @@
 """One price model for each city, all fitted by a single aggregation."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flatworth.models.linear import NOISE
-from flatworth.operators.grouping import aggregate
+from flatworth.frames import named
+from flatworth.models.moments import NOISE
+
+# Covariances are named by the initials of their two columns.
+_COVARIANCES = {
+    "ff": ("floor", "floor"),
+    "fr": ("floor", "rooms"),
+    "fp": ("floor", "price"),
+    "rr": ("rooms", "rooms"),
+    "rp": ("rooms", "price"),
+    "pp": ("price", "price"),
+}
 
 
 def fit_city_models(usable: DataFrame, min_rows: int = 30) -> DataFrame:
@@ -12,29 +23,21 @@ def fit_city_models(usable: DataFrame, min_rows: int = 30) -> DataFrame:
     The normal equations are solved in closed form from covariances, so the largest city costs no more
     memory than the smallest. The fit is null where floor or rooms is constant or they are collinear.
     """
-    cities = aggregate(
-        usable,
-        ["city"],
-        "count(*) AS n_rows",
-        "min(floor) < max(floor) AND min(rooms) < max(rooms) AS both_vary",
-        *(f"avg({column}) AS mean_{column}" for column in ("floor", "rooms", "price")),
-        "var_pop(floor) AS ff",
-        "var_pop(rooms) AS rr",
-        "var_pop(price) AS pp",
-        "covar_pop(floor, rooms) AS fr",
-        "covar_pop(floor, price) AS fp",
-        "covar_pop(rooms, price) AS rp",
-    ).where(f"n_rows >= {min_rows}")
-    determinant = f"IF(both_vary AND ff * rr - fr * fr > {NOISE} * ff * rr, ff * rr - fr * fr, NULL)"
-    solved = cities.selectExpr(
-        "*", f"(rr * fp - fr * rp) / {determinant} AS coef_floor", f"(ff * rp - fr * fp) / {determinant} AS coef_rooms"
+    cities = usable.groupBy("city").agg(
+        F.count("*").alias("n_rows"),
+        ((F.min("floor") < F.max("floor")) & (F.min("rooms") < F.max("rooms"))).alias("both_vary"),
+        *(F.avg(column).alias(column) for column in ("floor", "rooms", "price")),
+        *named({name: F.covar_pop(*pair) for name, pair in _COVARIANCES.items()}),
     )
-    unexplained = "(pp - coef_floor * fp - coef_rooms * rp)"
-    return solved.selectExpr(
-        "city",
-        "n_rows",
-        "mean_price - coef_floor * mean_floor - coef_rooms * mean_rooms AS intercept",
-        "coef_floor",
-        "coef_rooms",
-        f"IF({unexplained} <= {NOISE / 100} * pp, 0, sqrt({unexplained})) AS rmse",
+    ff, fr, fp, rr, rp, pp = map(F.col, _COVARIANCES)
+    determinant = ff * rr - fr * fr
+    divisor = F.when(F.col("both_vary") & (determinant > ff * rr * NOISE), determinant)
+    solved = cities.where(F.col("n_rows") >= min_rows).withColumns(
+        {"coef_floor": (rr * fp - fr * rp) / divisor, "coef_rooms": (ff * rp - fr * fp) / divisor}
     )
+
+    per_floor, per_room = F.col("coef_floor"), F.col("coef_rooms")
+    intercept = F.col("price") - per_floor * F.col("floor") - per_room * F.col("rooms")
+    unexplained = pp - per_floor * fp - per_room * rp
+    rmse = F.when(unexplained <= pp * (NOISE / 100), 0.0).otherwise(F.sqrt(unexplained))
+    return solved.select("city", "n_rows", intercept.alias("intercept"), per_floor, per_room, rmse.alias("rmse"))

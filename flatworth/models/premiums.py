@@ -9,22 +9,24 @@ up the premiums of the names that share addresses with a name, and ``shared`` is
 unpenalized terms can take over.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flatworth.errors import EmptyInput, FitFailed
-from flatworth.functions.literals import literal, small_table
-from flatworth.models.linear import NOISE
-from flatworth.models.moments import Moments, moments
-from flatworth.operators.dictionary import ENTRY, NAME_PAIRS, look_up_names
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.sizing import Measured, pin
+from flatworth.frames import small_table
+from flatworth.functions.prices import weighted_sum
+from flatworth.models.moments import NOISE, Moments, moments
+from flatworth.operators.dictionary import ENTRY, by_name, look_up_names
+from flatworth.scaling.sizing import Measured, checkpointed, pin
 from flatworth.schemas import NAMES
 
 PARAMETER = {"feature": "string", "category": "string", "n_rows": "bigint", "coefficient": "double"}
 
 # A name's or address's sums of the unpenalized terms: the constant 1, centred floor and centred rooms.
-_TERMS = ("n", "floor_sum", "rooms_sum")
+_TERMS = ("n", "floor", "rooms")
 _MAX_STEPS = 1000
 
 
@@ -38,77 +40,95 @@ def fit_premiums(usable: DataFrame, penalty: float = 10.0, tolerance: float = 5e
         raise EmptyInput("there are no rows to fit")
     inverse = _inverse_products(data)
     plain = inverse @ np.append(data.n * data.mean[-1], data.scatter[:-1, -1])
-    centred = ["1", f"(floor - {literal(data.mean[0])})", f"(rooms - {literal(data.mean[1])})"]
-    sums = {**dict(zip(_TERMS, centred)), "target": f"price - {_dot(plain, centred)}"}
-    addresses = pin(aggregate(usable, NAMES, *(f"sum({sql}) AS {name}" for name, sql in sums.items()))).frame
-
     plain_error = max(data.scatter[-1, -1] - plain[1:] @ data.scatter[:-1, -1], 0)
-    names = _solve(addresses, inverse, plain_error, penalty, tolerance)
 
-    level, *weights = plain - inverse @ np.array(names.totals["premium_terms"])
-    unpenalized = {"intercept": level - np.array(weights) @ data.mean[:-1], "floor": weights[0], "rooms": weights[1]}
+    mean_floor, mean_rooms, _ = data.mean.tolist()
+    terms = {"n": F.lit(1), "floor": F.col("floor") - mean_floor, "rooms": F.col("rooms") - mean_rooms}
+    errors = usable.withColumns(terms).withColumn("target", weighted_sum(F.col("price"), (-plain).tolist(), _TERMS))
+    addresses = checkpointed(errors.groupBy(*NAMES).agg(*_sums()))
+    names = _Equations(addresses, inverse, penalty).solve(plain_error, tolerance)
+
+    level, per_floor, per_room = plain - inverse @ names.totals["premium_terms"]
+    intercept = level - per_floor * mean_floor - per_room * mean_rooms
+    unpenalized = {"intercept": intercept, "floor": per_floor, "rooms": per_room}
     rows = [(name, "", data.n, value) for name, value in unpenalized.items()]
-    premiums = names.frame.selectExpr(*ENTRY, "n AS n_rows", "premium AS coefficient")
-    return small_table(usable.sparkSession, PARAMETER, rows).unionByName(premiums)
-
-
-def _solve(addresses: DataFrame, inverse: np.ndarray, plain_error: float, penalty: float, tolerance: float) -> Measured:
-    """Preconditioned conjugate gradients in the form of Chronopoulos and Gear, which takes one job per step."""
-    totals = (f"sum({column}) AS {column}" for column in (*_TERMS, "target"))
-    start = ("0D AS premium", "target AS residual", "0D AS direction", "0D AS effect")
-    names = pin(aggregate(addresses.selectExpr("*", NAME_PAIRS), ENTRY, *totals).selectExpr("*", *start))
-    last_progress, last_length = np.inf, 1.0
-    for _ in range(_MAX_STEPS):
-        names = _with_pull(names, addresses, penalty)
-        sums = names.totals
-        # The penalty makes the objective strongly convex, which bounds its distance from the minimum.
-        if sums["residual_squares"] / penalty <= tolerance * max(plain_error - sums["gain"], 1):
-            return names
-
-        # Each feature's premiums sum to 0 at the minimum. Keeping them so removes the two slowest modes.
-        shift = {name: sums[f"{name}_guesses"] / sums[f"n_{name}"] for name in NAMES}
-        shared = inverse @ np.array(sums["guess_terms"])
-        progress = sums["progress"]
-        energy = progress + sums["pull_energy"] - shared @ sums["guess_terms"]
-        energy -= penalty * sum(shift[name] * sums[f"{name}_guesses"] for name in NAMES)
-        momentum = progress / last_progress
-        length = progress / (energy - momentum * progress / last_length)
-        last_progress, last_length = progress, length
-
-        mean_guess = f"IF(feature = 'city', {literal(shift['city'])}, {literal(shift['street'])})"
-        direction = f"(guess - {mean_guess} + {literal(momentum)} * direction)"
-        effect = f"(residual + pull - {_dot(shared, _TERMS)} - {penalty} * {mean_guess} + {literal(momentum)} * effect)"
-        names = names.view(
-            names.frame.selectExpr(
-                *ENTRY,
-                *_TERMS,
-                "target",
-                f"premium + {literal(length)} * {direction} AS premium",
-                f"residual - {literal(length)} * {effect} AS residual",
-                f"{direction} AS direction",
-                f"{effect} AS effect",
-            )
-        )
-    raise FitFailed(f"the premiums did not settle in {_MAX_STEPS} steps")
-
-
-def _with_pull(names: Measured, addresses: DataFrame, penalty: float) -> Measured:
-    """Add ``guess``, the change that would suit each name alone, and the ``pull`` of the others' guesses."""
-    guessed = names.view(names.frame.selectExpr("*", f"residual / (n + {literal(float(penalty))}) AS guess"))
-    pulls = look_up_names(addresses.select(*NAMES, "n"), guessed, "guess", "guess").selectExpr(
-        "stack(2, 'city', city, n * street_guess, 'street', street, n * city_guess) AS (feature, category, pull)"
-    )
-    return pin(
-        guessed.frame.join(aggregate(pulls, ENTRY, "sum(pull) AS pull"), ENTRY),
-        residual_squares="sum(residual * residual)",
-        gain="sum(premium * (target + residual))",
-        progress="sum(guess * residual)",
-        pull_energy="sum(guess * pull)",
-        guess_terms=f"array({', '.join(f'sum(guess * {term})' for term in _TERMS)})",
-        premium_terms=f"array({', '.join(f'sum(premium * {term})' for term in _TERMS)})",
-        **{f"{name}_guesses": f"sum(IF(feature = '{name}', guess, 0))" for name in NAMES},
-        **{f"n_{name}": f"count_if(feature = '{name}')" for name in NAMES},
-    )
+    return small_table(usable.sparkSession, PARAMETER, rows).union(names.frame.select(*ENTRY, "n", "premium"))
+
+
+@dataclass(frozen=True, eq=False)
+class _Equations:
+    """S u = b, where ``inverse`` is that of the unpenalized terms' sums of products."""
+
+    addresses: DataFrame
+    inverse: np.ndarray
+    penalty: float
+
+    def solve(self, plain_error: float, tolerance: float) -> Measured:
+        """Preconditioned conjugate gradients in the form of Chronopoulos and Gear, which takes one pass per step."""
+        start = {"residual": F.col("target"), **dict.fromkeys(["premium", "direction", "effect"], F.lit(0.0))}
+        names = pin(by_name(self.addresses).groupBy(*ENTRY).agg(*_sums()).withColumns(start))
+        inner_products, last_progress, length = _inner_products(), np.inf, 1.0
+        for _ in range(_MAX_STEPS):
+            names = pin(self._with_pull(names), **inner_products)
+            sums = names.totals
+            # The penalty makes the objective strongly convex, which bounds its distance from the minimum.
+            if sums["residual_squares"] / self.penalty <= tolerance * max(plain_error - sums["gain"], 1):
+                return names
+
+            # Each feature's premiums sum to 0 at the minimum. Keeping them so removes the two slowest modes.
+            shifts = {name: sums[f"{name}_guesses"] / sums[f"n_{name}"] for name in NAMES}
+            shared = self.inverse @ sums["guess_terms"]
+            energy = sums["progress"] + sums["pull_energy"] - shared @ sums["guess_terms"]
+            energy -= self.penalty * sum(shifts[name] * sums[f"{name}_guesses"] for name in NAMES)
+            momentum, last_progress = sums["progress"] / last_progress, sums["progress"]
+            length = float(last_progress / (energy - momentum * last_progress / length))
+            names = names.view(self._step(names.frame, shifts, shared, momentum, length))
+        raise FitFailed(f"the premiums did not settle in {_MAX_STEPS} steps")
+
+    def _with_pull(self, names: Measured) -> DataFrame:
+        """Add ``guess``, the change that would suit each name alone, and the ``pull`` of the others' guesses."""
+        guessed = names.frame.withColumn("guess", F.col("residual") / (F.col("n") + self.penalty))
+        pairs = by_name(look_up_names(self.addresses.select(*NAMES, "n"), names.view(guessed), "guess", "guess"))
+        other_guess = _by_feature(city=F.col("street_guess"), street=F.col("city_guess"))
+        return guessed.join(pairs.groupBy(*ENTRY).agg(F.sum(F.col("n") * other_guess).alias("pull")), ENTRY)
+
+    def _step(self, names: DataFrame, shifts: dict, shared: np.ndarray, momentum: float, length: float) -> DataFrame:
+        """Turn the search ``direction`` and its ``effect``, S times it, and move the premiums along it."""
+        shifted = names.withColumn("shift", _by_feature(**shifts))
+        effect_weights = [1.0, -self.penalty, momentum, *(-shared).tolist()]
+        turned = {
+            "direction": weighted_sum(F.col("guess"), [-1.0, momentum], ["shift", "direction"]),
+            "effect": weighted_sum(F.col("residual"), effect_weights, ["pull", "shift", "effect", *_TERMS]),
+        }
+        moved = {
+            "premium": F.col("premium") + F.col("direction") * length,
+            "residual": F.col("residual") - F.col("effect") * length,
+        }
+        return shifted.withColumns(turned).withColumns(moved).drop("guess", "pull", "shift")
+
+
+def _sums() -> list[Column]:
+    return [F.sum(column).alias(column) for column in (*_TERMS, "target")]
+
+
+def _by_feature(city: Column | float, street: Column | float) -> Column:
+    return F.when(F.col("feature") == "city", city).otherwise(street)
+
+
+def _inner_products() -> dict[str, Column]:
+    """All the sums over names that one step needs."""
+    premium, residual, guess = F.col("premium"), F.col("residual"), F.col("guess")
+    is_feature = {name: F.col("feature") == name for name in NAMES}
+    return {
+        "residual_squares": F.sum(residual * residual),
+        "gain": F.sum(premium * (F.col("target") + residual)),
+        "progress": F.sum(guess * residual),
+        "pull_energy": F.sum(guess * F.col("pull")),
+        "guess_terms": F.array(*(F.sum(guess * F.col(term)) for term in _TERMS)),
+        "premium_terms": F.array(*(F.sum(premium * F.col(term)) for term in _TERMS)),
+        **{f"{name}_guesses": F.sum(F.when(is_feature[name], guess)) for name in NAMES},
+        **{f"n_{name}": F.count_if(is_feature[name]) for name in NAMES},
+    }
 
 
 def _inverse_products(data: Moments) -> np.ndarray:
@@ -116,10 +136,6 @@ def _inverse_products(data: Moments) -> np.ndarray:
     spread = data.deviation[:-1]
     units = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
     scaling = np.outer(units, units)
-    inverse = np.pad(np.linalg.pinv(data.scatter[:-1, :-1] * scaling, rcond=NOISE) * scaling, ((1, 0), (1, 0)))
+    inverse = np.pad(np.linalg.pinv(data.scatter[:-1, :-1] * scaling, rcond=NOISE) * scaling, (1, 0))
     inverse[0, 0] = 1 / data.n
     return inverse
-
-
-def _dot(numbers: np.ndarray, columns: list[str] | tuple[str, ...]) -> str:
-    return f"({' + '.join(f'{literal(number)} * {column}' for number, column in zip(numbers, columns, strict=True))})"

@@ -1,41 +1,49 @@
 """Putting a model to work on whole tables: repricing, bargains and price ranges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from flatworth.functions.literals import literal
+from flatworth.functions.conditions import filled
 from flatworth.functions.prices import whole_price
 from flatworth.functions.times import clock_hour
 from flatworth.models.linear import LinearModel
-from flatworth.operators.dictionary import DictionaryFamily
-from flatworth.operators.lookup import lookup
-from flatworth.operators.quantiles import exact_quantiles, histogram
-from flatworth.operators.sizing import pin
-from flatworth.operators.validation import filled
-from flatworth.schemas import FLAT, NAMES, PRICED_FLAT
+from flatworth.operators.dictionary import INDEXES, DictionaryFamily, count_names
+from flatworth.scaling.lookup import lookup
+from flatworth.scaling.quantiles import exact_quantiles
+from flatworth.scaling.sizing import checkpointed, pin
+from flatworth.schemas import FLAT, PRICED_FLAT
 
 # The order in which the retired scorer fed its features to weights meant for ``schemas.FEATURES``.
 LEGACY_FEATURE_ORDER = ("city_index", "street_index", "floor", "rooms")
 
+_LOTS_PER_PLACE = 4
+
 
 def reprice(listings: DataFrame, model: LinearModel) -> DataFrame:
     """Add the ``prediction``, the whole ``recommended_price``, and the asking price's ``price_gap`` to it."""
-    return model.score(listings).selectExpr(
-        *listings.columns,
-        "prediction",
-        f"{whole_price('prediction')} AS recommended_price",
-        "price - prediction AS price_gap",
-    )
+    gap = F.col("price") - F.col("prediction")
+    return model.score(listings).withColumns({"recommended_price": whole_price("prediction"), "price_gap": gap})
 
 
 def most_underpriced(usable: DataFrame, model: LinearModel, per_city: int = 10) -> DataFrame:
     """Each city's distinct listings with the greatest ``discount`` on the prediction.
 
-    Spark applies a filter on ``row_number`` before the shuffle too, so only each task's best are sent on.
+    A first pass deals a city's listings into lots, copies into the same one. The winners of the best ``per_city``
+    lots are that many distinct listings, so nothing below them can rank, and only the rest is shuffled.
     """
-    scored = model.score(usable.where("price > 0")).where("prediction > price")
-    offers = scored.selectExpr(*PRICED_FLAT, "prediction").distinct().selectExpr("*", "prediction - price AS discount")
-    rank = "row_number() OVER (PARTITION BY city ORDER BY discount DESC, price, street, floor, rooms)"
-    return offers.selectExpr("city", f"{rank} AS rank_no", "* EXCEPT (city)").where(f"rank_no <= {per_city}")
+    discount = F.col("discount")
+    scored = model.score(usable.where(F.col("price") > 0).select(*PRICED_FLAT))
+    offers = scored.withColumn("discount", F.col("prediction") - F.col("price")).where(discount > 0)
+
+    lot = F.pmod(F.hash(*PRICED_FLAT), F.lit(_LOTS_PER_PLACE * per_city))
+    winners = offers.groupBy("city", lot).agg(F.max(discount).alias("discount"))
+    bar = F.get(F.sort_array(F.collect_list(discount), asc=False), per_city - 1)
+    bars = pin(winners.groupBy("city").agg(bar.alias("bar")).where(F.isnotnull("bar")))
+    finalists = lookup(offers, bars, ["city"]).where(discount >= F.coalesce("bar", discount)).distinct()
+
+    best_first = Window.partitionBy("city").orderBy(F.desc(discount), "price", "street", "floor", "rooms")
+    ranked = finalists.withColumn("rank_no", F.row_number().over(best_first)).where(F.col("rank_no") <= per_city)
+    return ranked.select("city", "rank_no", "street", "floor", "rooms", "price", "prediction", "discount")
 
 
 def price_ranges(requests: DataFrame, usable: DataFrame, model: LinearModel, min_errors: int = 30) -> DataFrame:
@@ -44,16 +52,25 @@ def price_ranges(requests: DataFrame, usable: DataFrame, model: LinearModel, min
     The range comes from the model's ``n_errors`` errors on listings with as many rooms, or on all
     listings where there are fewer than ``min_errors`` such.
     """
-    errors = model.score(usable).selectExpr("explode(array(rooms, NULL)) AS rooms", "price - prediction AS error")
-    spreads = exact_quantiles(histogram(errors, ["rooms"], "error"), ["rooms"], "error", {"low": 0.05, "high": 0.95})
-    spreads = pin(spreads, **{f"all_{name}": f"max(IF(rooms IS NULL, {name}, NULL))" for name in ("n_rows", "low", "high")})
-    by_rooms = spreads.view(spreads.frame.where(f"n_rows >= {min_errors}"))
-    return lookup(model.score(requests), by_rooms, ["rooms"]).selectExpr(
+    # Each error counts for its number of rooms and, under null rooms, for all listings.
+    errors = model.score(usable).select(
+        F.explode(F.array("rooms", F.lit(None))).alias("rooms"), (F.col("price") - F.col("prediction")).alias("error")
+    )
+    spreads = pin(
+        exact_quantiles(errors, ["rooms"], "error", {"low": 0.05, "high": 0.95}),
+        **{f"overall_{name}": F.max(F.when(F.isnull("rooms"), F.col(name))) for name in ("low", "high", "n_rows")},
+    )
+
+    def own_or_overall(name: str) -> Column:
+        return F.coalesce(name, F.lit(spreads.totals[f"overall_{name}"]))
+
+    by_rooms = spreads.view(spreads.frame.where(F.col("n_rows") >= min_errors))
+    return lookup(model.score(requests), by_rooms, ["rooms"]).select(
         *requests.columns,
         "prediction",
-        f"prediction + coalesce(low, {literal(spreads.totals['all_low'])}) AS price_low",
-        f"prediction + coalesce(high, {literal(spreads.totals['all_high'])}) AS price_high",
-        f"coalesce(n_rows, {spreads.totals['all_n_rows'] or 0}) AS n_errors",
+        (F.col("prediction") + own_or_overall("low")).alias("price_low"),
+        (F.col("prediction") + own_or_overall("high")).alias("price_high"),
+        F.coalesce(own_or_overall("n_rows"), F.lit(0)).alias("n_errors"),
     )
 
 
@@ -62,17 +79,7 @@ def legacy_prices(requests: DataFrame, model: LinearModel) -> DataFrame:
 
     That scorer numbered the names of each hour anew and mixed up the order of the features.
     """
-    hourly = pin(requests.selectExpr("msg_offset", f"{clock_hour('sent_at')} AS batch_hour", *FLAT)).frame
-    priced = model.score(hourly.where(filled(FLAT))).drop(*(f"{name}_index" for name in NAMES))
-    return (
-        DictionaryFamily.fit(hourly, "batch_hour")
-        .look_up(priced)
-        .selectExpr(
-            "msg_offset",
-            "batch_hour",
-            "city_index",
-            "street_index",
-            f"{model.coefficients.formula(LEGACY_FEATURE_ORDER)} AS legacy_prediction",
-            "prediction",
-        )
-    )
+    priced = checkpointed(model.score(requests.select("msg_offset", clock_hour("sent_at").alias("batch_hour"), *FLAT)))
+    hourly = DictionaryFamily.from_counts(count_names(priced, ["batch_hour"]), "batch_hour")
+    legacy = model.coefficients.prediction(LEGACY_FEATURE_ORDER).alias("legacy_prediction")
+    return hourly.look_up(priced.where(filled(FLAT))).select("msg_offset", "batch_hour", *INDEXES, legacy, "prediction")

@@ -5,16 +5,17 @@ near and above the fit therefore give its value, gradient and curvature in one p
 then needs about ten passes, where a gradient method needs several times as many.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flatworth.errors import EmptyInput, FitFailed
-from flatworth.functions.literals import literal
+from flatworth.frames import cached
 from flatworth.models.linear import Coefficients
-from flatworth.models.moments import Moments, moments_by
-from flatworth.operators.sizing import pin
+from flatworth.models.moments import moments_by
 from flatworth.schemas import FEATURES
 
 # Errors beyond this many error scales count linearly.
@@ -22,6 +23,7 @@ THRESHOLD = 1.35
 
 _MAX_PASSES = 300
 _LEAST_SCALE = 1e-9
+_LEAST_DAMPING = 1e-9
 
 
 class RobustFit(NamedTuple):
@@ -52,23 +54,30 @@ class _Point(NamedTuple):
 
 def fit_huber(encoded: DataFrame, tolerance: float = 1e-10) -> RobustFit:
     """Fit the coefficients and the error scale together, on every row of ``encoded``."""
-    rows = pin(
-        encoded.selectExpr(*FEATURES, "price"),
-        centre=f"array({', '.join(f'rint(avg({name}))' for name in FEATURES)})",
-        quartiles="approx_percentile(price, array(0.25, 0.5, 0.75), 100)",
-    )
-    if rows.n_rows == 0:
-        raise EmptyInput("there are no rows to fit")
-    centre = np.array(rows.totals["centre"])
-    low, median, high = rows.totals["quartiles"]
-    point = _probe(rows.frame, centre, np.array([median, *np.zeros(len(centre)), max((high - low) / 2, 1)], float))
-    damping = 1e-3
+    with cached(encoded.select(*FEATURES, "price")) as rows:
+        n_rows, quartiles, *means = rows.agg(
+            F.count("*"), F.approx_percentile("price", [0.25, 0.5, 0.75], 100), *map(F.avg, FEATURES)
+        ).collect()[0]
+        if n_rows == 0:
+            raise EmptyInput("there are no rows to fit")
+        centre, (low, median, high) = np.rint(means), quartiles
+        start = np.array([median, *np.zeros(len(centre)), max((high - low) / 2, 1)], float)
+        best = _minimize(lambda at: _probe(rows, centre, at), start, tolerance)
+    return RobustFit(n_rows, _coefficients(best.at, centre), float(best.at[-1]), best.value)
+
+
+def _minimize(probe: Callable[[np.ndarray], _Point], start: np.ndarray, tolerance: float) -> _Point:
+    """Newton's method, damped more after a step that fails and less after one that succeeds."""
+    point, damping = probe(start), 1e-3
     for _ in range(_MAX_PASSES):
-        promised = -point.gradient @ point.step(1e-9)
-        if promised <= tolerance * point.value or point.at[-1] <= _LEAST_SCALE or damping > 1e9:
-            return RobustFit(rows.n_rows, _coefficients(point.at, centre), float(point.at[-1]), point.value)
-        tried = _probe(rows.frame, centre, point.at + point.step(damping))
-        point, damping = (tried, max(damping / 10, 1e-9)) if tried.value < point.value else (point, damping * 10)
+        promised = -point.gradient @ point.step(_LEAST_DAMPING)
+        if promised <= tolerance * point.value or point.at[-1] <= _LEAST_SCALE or damping > 1 / _LEAST_DAMPING:
+            return point
+        tried = probe(point.at + point.step(damping))
+        if tried.value < point.value:
+            point, damping = tried, max(damping / 10, _LEAST_DAMPING)
+        else:
+            damping *= 10
     raise FitFailed(f"the robust fit did not settle in {_MAX_PASSES} passes")
 
 
@@ -77,10 +86,12 @@ def _coefficients(at: np.ndarray, centre: np.ndarray) -> Coefficients:
 
 
 def _probe(rows: DataFrame, centre: np.ndarray, at: np.ndarray) -> _Point:
+    """One pass over the rows."""
     scale = float(at[-1])
-    errors = rows.selectExpr(*FEATURES, f"price - ({_coefficients(at, centre).formula()}) AS error")
-    sides = moments_by(errors, f"IF(abs(error) <= {literal(THRESHOLD * scale)}, 0, sign(error))", [*FEATURES, "error"])
-    below, near, above = (_products(sides[side], centre) for side in (-1, 0, 1))
+    errors = rows.withColumn("error", F.col("price") - _coefficients(at, centre).prediction())
+    placed = errors.withColumn("side", F.when(F.abs("error") > THRESHOLD * scale, F.signum("error")).otherwise(0))
+    sides = moments_by(placed, "side", [*FEATURES, "error"])
+    below, near, above = (sides[side].products(np.append(centre, 0)) for side in (-1, 0, 1))
     n_far = below[0, 0] + above[0, 0]
     n = near[0, 0] + n_far
     signed, squares = above[0] - below[0], near[-1, -1]
@@ -94,9 +105,3 @@ def _probe(rows: DataFrame, centre: np.ndarray, at: np.ndarray) -> _Point:
     stiffness = np.diag(np.full(len(at), 2 * n / scale))
     stiffness[:-1, :-1] = 2 / scale * (below + near + above)[:-1, :-1]
     return _Point(at, float(value / n), gradient / n, curvature / n, stiffness / n)
-
-
-def _products(side: Moments, centre: np.ndarray) -> np.ndarray:
-    """The sums of products of 1, the centred features and the error."""
-    mean = np.concatenate([[1], side.mean[:-1] - centre, side.mean[-1:]])
-    return side.n * np.outer(mean, mean) + np.pad(side.scatter, ((1, 0), (1, 0)))

@@ -11,34 +11,34 @@ from pyspark.sql import functions as F
 from flatworth.errors import BadSetting, NotSaved
 from flatworth.models.linear import COEFFICIENTS, SETTINGS, Coefficients, LinearModel, ModelFamily
 from flatworth.operators.dictionary import LABEL, Dictionary, DictionaryFamily
-from flatworth.operators.sizing import measure
+from flatworth.scaling.sizing import measure
 from flatworth.schemas import FEATURES, ddl
 from flatworth.sources.paths import SharedPath
-from flatworth.sources.revisions import Revision, add_revision, latest_revision
+from flatworth.sources.revisions import Revision, Revisions
 from flatworth.sources.tables import write_parquet
 
 
 def save_model(model: LinearModel, path: str) -> None:
-    """Save coefficients, feature order and dictionary. An earlier model at ``path`` serves until this one is whole."""
-    labels = model.dictionary.labels.frame.selectExpr(*LABEL)
+    """Save coefficients, feature order and dictionary. An earlier model at ``path`` serves until this is whole."""
+    labels = model.dictionary.labels.frame.select(*LABEL)
 
     def write(folder: SharedPath) -> dict:
         n_labels = write_parquet(labels, folder / "labels")
         return {**_describe(model), "labels": f"{folder.name}/labels", "n_labels": n_labels}
 
-    add_revision(SharedPath(labels.sparkSession, path), write)
+    Revisions(SharedPath(labels.sparkSession, path)).add(write)
 
 
 def save_coefficients(model: LinearModel, path: str) -> None:
     """Replace the coefficients and notes of the model at ``path``, which has the same dictionary."""
     root = SharedPath(model.dictionary.labels.frame.sparkSession, path)
     saved = _saved(root)
-    add_revision(root, lambda folder: {**saved.facts, **_describe(model)})
+    Revisions(root).add(lambda folder: {**saved.facts, **_describe(model)})
 
 
 def load_notes(spark: SparkSession, path: str) -> dict | None:
     """The notes of the model at ``path`` without reading its dictionary; ``None`` if there is no model."""
-    saved = latest_revision(SharedPath(spark, path))
+    saved = Revisions(SharedPath(spark, path)).latest()
     return saved.facts["notes"] if saved else None
 
 
@@ -60,7 +60,7 @@ def _describe(model: LinearModel) -> dict:
 
 
 def _saved(root: SharedPath) -> Revision:
-    saved = latest_revision(root)
+    saved = Revisions(root).latest()
     if saved is None:
         raise NotSaved(f"there is no complete model at {root.uri}")
     return saved
@@ -75,6 +75,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = SharedPath(spark, path)
+        self._catalogs = Revisions(self._root / "catalog")
         self._loaded: dict[int, LinearModel] = {}
 
     def saved_times(self) -> dict[int, datetime]:
@@ -103,7 +104,7 @@ class ModelStore:
             raise BadSetting(f"model {model_id} exists already, and versions never change")
         save_model(replace(model, notes={**model.notes, "model_id": model_id}), self._folder(model_id))
         catalog["saved_at"][str(model_id)] = (saved_at or datetime.now(UTC).replace(tzinfo=None)).isoformat()
-        add_revision(self._root / "catalog", lambda folder: catalog)
+        self._catalogs.add(lambda folder: catalog)
         return model_id
 
     def promote(self, model_id: int) -> None:
@@ -111,10 +112,10 @@ class ModelStore:
         catalog = self._catalog()
         if str(model_id) not in catalog["saved_at"]:
             raise NotSaved(f"there is no model {model_id} in {self._root.uri}")
-        add_revision(self._root / "catalog", lambda folder: {**catalog, "current": model_id})
+        self._catalogs.add(lambda folder: {**catalog, "current": model_id})
 
     def _catalog(self) -> dict:
-        revision = latest_revision(self._root / "catalog")
+        revision = self._catalogs.latest()
         return revision.facts if revision else {"current": None, "saved_at": {}}
 
     def _folder(self, model_id: int) -> str:
@@ -155,7 +156,8 @@ class ModelTables:
 
     def _model(self, row: Row) -> LinearModel:
         notes = {"model_id": row.model_id, "saved_at": row.saved_at.isoformat(), **{key: row[key] for key in SETTINGS}}
-        return LinearModel(_coefficients(row), Dictionary.of(self.labels.where(f"model_id = {row.model_id}")), notes)
+        dictionary = Dictionary.of(self.labels.where(F.col("model_id") == row.model_id))
+        return LinearModel(_coefficients(row), dictionary, notes)
 
 
 def _coefficients(row: Row) -> Coefficients:

@@ -1,24 +1,27 @@
 """The trainer: tune linear candidates, refit the winner, test it, and put it into service."""
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from flatworth.errors import EmptyInput
+from flatworth.functions.conditions import filled
 from flatworth.models.evaluation import evaluate
-from flatworth.models.linear import NOISE, LinearModel, Settings, fit_linear, root_mean_squared_error
-from flatworth.models.moments import Moments, moments, moments_by
+from flatworth.models.least_squares import fit_linear, root_mean_squared_error
+from flatworth.models.linear import LinearModel, Settings
+from flatworth.models.moments import NOISE, Moments, moments, moments_by
 from flatworth.models.store import ModelStore, save_model
 from flatworth.operators.dictionary import Dictionary
-from flatworth.operators.training_data import IS_TEST, SIDE, WINDOW_DAYS, take_snapshot, with_bucket
-from flatworth.operators.validation import filled
+from flatworth.operators.training_data import WINDOW_DAYS, hold_out, with_side
 from flatworth.schemas import PRICED_FLAT
-from flatworth.session import new_workspace
+from flatworth.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -37,22 +40,22 @@ class SplitData:
     test: Moments
 
     @classmethod
-    def of(cls, listings: DataFrame) -> "SplitData":
-        dictionary = Dictionary.fit(listings)
-        sides = moments_by(dictionary.encode(with_bucket(listings)), SIDE)
+    def of(cls, usable: DataFrame) -> SplitData:
+        """Run both passes. Raises ``EmptyInput`` if there are no listings."""
+        dictionary = _fit_dictionary(usable)
+        sides = moments_by(with_side(dictionary.encode(usable)), "side")
         return cls(dictionary, sides["fit"], sides["validation"], sides["test"])
 
     @property
     def training(self) -> Moments:
+        """The moments of all listings that are not held out for the test."""
         return self.fit + self.validation
 
     def validation_errors(self, candidates: Sequence[Settings] = CANDIDATES) -> Mapping[Settings, float]:
         """Fit every candidate and give its RMSE on the validation rows."""
         if self.fit.n == 0 or self.validation.n == 0:
             raise EmptyInput(f"cannot tune with {self.fit.n} listings to fit and {self.validation.n} to validate")
-        return {
-            settings: root_mean_squared_error(self.validation, fit_linear(self.fit, settings)) for settings in candidates
-        }
+        return {each: root_mean_squared_error(self.validation, fit_linear(self.fit, each)) for each in candidates}
 
 
 class TrainingReport(NamedTuple):
@@ -75,22 +78,23 @@ class Contender(NamedTuple):
 
 
 def train_model(
-    listings: DataFrame,
+    listings: Table,
     model_path: str,
     run_date: date,
     window_days: int = WINDOW_DAYS,
     candidates: Sequence[Settings] = CANDIDATES,
 ) -> TrainingReport:
-    """Tune and train on a snapshot of the recent listings, and replace the model at ``model_path``.
+    """Tune and train on the recent listings, and replace the model at ``model_path``.
 
+    All passes see one state of the table, however the loader appends meanwhile.
     Raises ``EmptyInput``, and saves nothing, if there are too few usable listings.
     """
-    usable = _frozen(listings, run_date, window_days)
+    usable = _frozen_window(listings, run_date, window_days)
     data = SplitData.of(usable)
     errors = data.validation_errors(candidates)
     winner = min(errors, key=errors.get)
     model = LinearModel(fit_linear(data.training, winner), data.dictionary)
-    tested = evaluate(model.score(with_bucket(usable).where(IS_TEST))).collect()[0]
+    tested = _test(model, usable)
     report = TrainingReport(data.training.n, tested.n_rows, winner, tested.rmse, tested.mae, tested.r2)
     save_model(replace(model, notes={**report._asdict(), "settings": winner._asdict()}), model_path)
     log.info("saved %s to %s; test RMSE %s, MAE %s, R2 %s", winner, model_path, report.rmse, report.mae, report.r2)
@@ -98,11 +102,11 @@ def train_model(
 
 
 def fit_model(
-    listings: DataFrame, run_date: date, window_days: int = WINDOW_DAYS, settings: Settings = DEFAULT_SETTINGS
+    listings: Table, run_date: date, window_days: int = WINDOW_DAYS, settings: Settings = DEFAULT_SETTINGS
 ) -> LinearModel:
-    """Fit known settings on a snapshot of all recent listings, holding none out."""
-    usable = _frozen(listings, run_date, window_days)
-    dictionary = Dictionary.fit(usable)
+    """Fit known settings on one state of the recent listings, holding none out."""
+    usable = _frozen_window(listings, run_date, window_days)
+    dictionary = _fit_dictionary(usable)
     data = moments(dictionary.encode(usable))
     return LinearModel(fit_linear(data, settings), dictionary, {"n_train": data.n, "settings": settings._asdict()})
 
@@ -110,7 +114,7 @@ def fit_model(
 def challenge(store: ModelStore, usable: DataFrame) -> dict[str, Contender]:
     """Train a challenger, add it to the store, and promote it only if it beats the current model's test RMSE."""
     champion_id = store.current_id()
-    defended = evaluate(store.load(champion_id).score(with_bucket(usable).where(IS_TEST))).collect()[0]
+    defended = _test(store.load(champion_id), usable)
     data = SplitData.of(usable)
     fitted = fit_linear(data.training, Settings())
     rmse = root_mean_squared_error(data.test, fitted) if data.test.n else None
@@ -126,7 +130,17 @@ def challenge(store: ModelStore, usable: DataFrame) -> dict[str, Contender]:
     }
 
 
-def _frozen(listings: DataFrame, run_date: date, window_days: int) -> DataFrame:
-    """The usable listings as they are now, so that all passes agree while the loader goes on."""
-    folder = new_workspace(listings.sparkSession, "training-input")
-    return take_snapshot(listings, folder, run_date, window_days).where(filled(PRICED_FLAT))
+def _frozen_window(listings: Table, run_date: date, window_days: int) -> DataFrame:
+    return listings.freeze(run_date - timedelta(window_days)).where(filled(PRICED_FLAT)).select(*PRICED_FLAT)
+
+
+def _fit_dictionary(usable: DataFrame) -> Dictionary:
+    dictionary = Dictionary.fit(usable)
+    if dictionary.labels.n_rows == 0:
+        raise EmptyInput("no listing in the training window has all of city, street, floor, rooms and price")
+    return dictionary
+
+
+def _test(model: LinearModel, usable: DataFrame) -> Row:
+    _, test = hold_out(usable)
+    return evaluate(model.score(test)).collect()[0]

@@ -12,18 +12,17 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatworth.errors import EmptyInput, NotSaved
-from flatworth.functions.literals import literal
-from flatworth.models.evaluation import METRICS
+from flatworth.models.evaluation import error_measures
 from flatworth.operators.dictionary import ENTRY, count_names, look_up_names
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.sizing import Measured, measure, pin
-from flatworth.operators.training_data import IS_TEST, IS_TRAINING, with_bucket
-from flatworth.schemas import NAMES, PRICED_FLAT
+from flatworth.operators.training_data import hold_out
+from flatworth.scaling.sizing import Measured, checkpointed, measure, pin
+from flatworth.schemas import NAMES
 from flatworth.sources.paths import SharedPath
-from flatworth.sources.revisions import add_revision, latest_revision
+from flatworth.sources.revisions import Revisions
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,7 @@ TREE_FEATURES = ["floor", "rooms", "city_level", "street_level"]
 
 _COLUMNS = {"labelCol": "label", "weightCol": "weight"}
 _MODEL_CLASSES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
-_LEVELS = 100
+_N_LEVELS = 100
 _PRIOR_WEIGHT = 20
 
 
@@ -59,17 +58,16 @@ class TreeModel:
         """Train on complete listings. Prices over three interquartile ranges out are pulled in, not dropped."""
         lowest, q1, median, q3, highest = _five_numbers(training)
         low, high = max(lowest, q1 - 3 * (q3 - q1)), min(highest, q3 + 3 * (q3 - q1))
-        labelled = training.selectExpr("*", f"{_within('price', low, high)} AS label")
-        names = count_names(labelled, (), f"sum(label - {literal(median)}) AS excess")
-        level = f"rint(excess / (n_rows + {_PRIOR_WEIGHT}) / {literal((high - low) / _LEVELS or 1.0)}) AS level"
-        levels = pin(names.selectExpr(*ENTRY, level).where("level <> 0"))
-        cells = aggregate(_with_levels(labelled, levels), TREE_FEATURES, "avg(label) AS label", "count(*) AS weight")
-        return cls(regressor.fit(_with_vector(pin(cells).frame)), levels, low, high)
+        labelled = training.withColumn("label", _within("price", low, high))
+        levels = _price_levels(labelled, median, step=(high - low) / _N_LEVELS or 1.0)
+        cells = _with_levels(labelled, levels).groupBy(*TREE_FEATURES)
+        weighted = checkpointed(cells.agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
+        return cls(regressor.fit(_with_vector(weighted)), levels, low, high)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
         """Load the last complete save."""
-        saved = latest_revision(SharedPath(spark, path))
+        saved = Revisions(SharedPath(spark, path)).latest()
         if saved is None:
             raise NotSaved(f"there is no complete model at {path}")
         trees = _MODEL_CLASSES[saved.facts["kind"]].load((saved.folder / "trees").uri)
@@ -84,32 +82,39 @@ class TreeModel:
             self.levels.frame.write.parquet((folder / "levels").uri)
             return {"kind": type(self.trees).__name__, "features": TREE_FEATURES, "low": self.low, "high": self.high}
 
-        add_revision(SharedPath(self.levels.frame.sparkSession, path), write)
+        Revisions(SharedPath(self.levels.frame.sparkSession, path)).add(write)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to flats that have a floor and rooms. Unseen names count as ordinary places."""
         predicted = self.trees.transform(_with_vector(_with_levels(rows, self.levels)))
-        return predicted.selectExpr(*rows.columns, f"{_within('prediction', self.low, self.high)} AS prediction")
+        return predicted.select(*rows.columns, _within("prediction", self.low, self.high).alias("prediction"))
 
 
 def train_and_test(usable: DataFrame, regressor: RandomForestRegressor | GBTRegressor, model_path: str) -> DataFrame:
     """Train on the training buckets, save the model, log its test errors, and return the priced test rows."""
-    listings = with_bucket(usable)
-    model = TreeModel.fit(listings.where(IS_TRAINING), regressor)
+    training, test = hold_out(usable)
+    model = TreeModel.fit(training, regressor)
     model.save(model_path)
-    tested = pin(model.score(listings.where(IS_TEST).selectExpr(*PRICED_FLAT)), **METRICS)
+    tested = pin(model.score(test), **error_measures())
     log.info("saved %s; test RMSE %s, MAE %s, R2 %s", model_path, *(tested.totals[m] for m in ("rmse", "mae", "r2")))
     return tested.frame
 
 
 def _five_numbers(listings: DataFrame) -> list[float]:
     """The lowest price, the approximate quartiles and the highest price."""
-    prices = listings.selectExpr("approx_percentile(price, array(0, 0.25, 0.5, 0.75, 1), 1000)").collect()[0][0]
+    prices = listings.agg(F.approx_percentile("price", [0.0, 0.25, 0.5, 0.75, 1.0], 1000)).collect()[0][0]
     if prices is None:
         raise EmptyInput("there are no rows to fit")
     return [float(price) for price in prices]
 
 
+def _price_levels(labelled: DataFrame, usual: float, step: float) -> Measured:
+    """By how many steps each name's prices exceed the usual one. Rare names tend to 0, which is not stored."""
+    names = count_names(labelled, excess=F.sum(F.col("label") - usual))
+    level = F.rint(F.col("excess") / (F.col("n_rows") + _PRIOR_WEIGHT) / step)
+    return pin(names.where(level != 0).select(*ENTRY, level.alias("level")))
+
+
 def _with_levels(rows: DataFrame, levels: Measured) -> DataFrame:
     return look_up_names(rows, levels, "level", "level").fillna(0.0, [f"{name}_level" for name in NAMES])
 
@@ -118,5 +123,5 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=TREE_FEATURES, outputCol="features").transform(rows)
 
 
-def _within(value: str, low: float, high: float) -> str:
-    return f"least(greatest(CAST({value} AS DOUBLE), {literal(low)}), {literal(high)})"
+def _within(value: str, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

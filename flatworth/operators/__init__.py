@@ -1,5 +1 @@
-"""Batch operators from DataFrames to DataFrames.
-
-``sizing``, ``lookup``, ``running`` and ``quantiles`` know nothing about flats. They hold the
-decisions about broadcasts and oversized groups, so that the other modules need not.
-"""
+"""Batch operators on listings, requests and replies, from DataFrames to DataFrames."""

@@ -1,19 +1,18 @@
 """JSON payloads to typed columns, and back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flatworth.schemas import Fields, ddl
 
-_STRICT_JSON = (
-    "map('columnNameOfCorruptRecord', '_faulty', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-)
+_STRICT_JSON = {"columnNameOfCorruptRecord": "_faulty", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def encode(rows: DataFrame, fields: Fields, key: str = "NULL") -> DataFrame:
+def encode(rows: DataFrame, fields: Fields, key: str | None = None) -> DataFrame:
     """Pack ``fields``, in order, into a JSON ``payload`` beside a ``msg_key``. Null fields are left out."""
-    return rows.selectExpr(
-        f"CAST({key} AS STRING) AS msg_key",
-        f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'true')) AS payload",
+    return rows.select(
+        (F.col(key) if key else F.lit(None)).cast("string").alias("msg_key"),
+        F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}).alias("payload"),
     )
 
 
@@ -26,16 +25,25 @@ def decode(messages: DataFrame, fields: Fields) -> DataFrame:
     # Spark flags bad syntax and a mistyped member alike. Reading the few flagged payloads again,
     # with every field as text, tells them apart.
     as_text = _parse("_typed._faulty", dict.fromkeys(fields, "string"))
-    readable = f"_typed IS NOT NULL AND (_typed._faulty IS NULL OR {as_text}._faulty IS NULL)"
-    parsed = messages.selectExpr("*", f"{_once(_parse('payload', fields))} AS _typed")
-    judged = parsed.selectExpr("*", f"{_once(readable)} AS readable")
-    return judged.selectExpr("* EXCEPT (_typed)", *(f"IF(readable, _typed.{name}, NULL) AS {name}" for name in fields))
+    readable = F.isnotnull("_typed") & (F.isnull("_typed._faulty") | F.isnull(as_text["_faulty"]))
+    return (
+        messages.withColumn("_typed", _once(_parse("payload", fields)))
+        .withColumn("readable", _once(readable))
+        .withColumn("_typed", F.when(F.col("readable"), F.col("_typed")))
+        .select("*", "_typed.*")
+        .drop("_typed", "_faulty")
+    )
+
+
+def has_member(field: str) -> Column:
+    """Whether a readable payload gives the field a value other than JSON null, of whatever type."""
+    return F.isnotnull(_parse("payload", {field: "string"})[field])
 
 
-def _parse(text: str, fields: Fields) -> str:
-    return f"from_json({text}, '{ddl(fields)}, _faulty string', {_STRICT_JSON})"
+def _parse(text: str, fields: Fields) -> Column:
+    return F.from_json(text, f"{ddl(fields)}, _faulty string", _STRICT_JSON)
 
 
-def _once(expression: str) -> str:
+def _once(expression: Column) -> Column:
     """Keep the optimizer from copying a costly expression into each later filter, as it does with aliases."""
-    return f"explode_outer(array({expression}))"
+    return F.explode_outer(F.array(expression))

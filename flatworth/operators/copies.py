@@ -1,9 +1,9 @@
 """Equal rows in a table without a key: telling them apart, or removing them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from flatworth.functions.hashing import row_digest
-from flatworth.operators.grouping import aggregate
 from flatworth.schemas import PRICED_FLAT
 
 _COPIES_PER_CHUNK = 10_000
@@ -15,17 +15,19 @@ def with_stable_ids(rows: DataFrame) -> DataFrame:
     Equal rows are interchangeable, so they are counted and then written out again instead of
     being sorted. A row with very many copies is written out in chunks by many tasks.
     """
-    columns = rows.columns
-    distinct = aggregate(rows, columns, "count(*) AS n").selectExpr("*", f"{row_digest(columns)} AS digest")
-    first_chunks = distinct.selectExpr("*", "1L AS chunk_start")
+    n_copies, chunk_start, chunk_size = F.col("_n_copies"), F.col("_chunk_start"), F.lit(_COPIES_PER_CHUNK).cast("long")
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n_copies"))
+    distinct = distinct.withColumn("_digest", row_digest(rows.columns))
+    first_chunks = distinct.withColumn("_chunk_start", F.lit(1))
     later_chunks = (
-        distinct.where(f"n > {_COPIES_PER_CHUNK}")
-        .selectExpr("*", f"explode(sequence({_COPIES_PER_CHUNK + 1}L, n, {_COPIES_PER_CHUNK}L)) AS chunk_start")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "digest", "chunk_start")
+        distinct.where(n_copies > chunk_size)
+        .withColumn("_chunk_start", F.explode(F.sequence(chunk_size + 1, n_copies, chunk_size)))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_digest", "_chunk_start")
     )
-    copies = f"explode(sequence(chunk_start, least(n, chunk_start + {_COPIES_PER_CHUNK - 1}))) AS copy_no"
-    numbered = first_chunks.unionByName(later_chunks).selectExpr("*", copies)
-    return numbered.selectExpr(*columns, "copy_no", "concat(digest, '-', CAST(copy_no AS STRING)) AS row_id")
+    copy_numbers = F.sequence(chunk_start, F.least(n_copies, chunk_start + chunk_size - 1))
+    numbered = first_chunks.unionByName(later_chunks).withColumn("copy_no", F.explode(copy_numbers))
+    row_id = F.concat_ws("-", "_digest", F.col("copy_no").cast("string"))
+    return numbered.select(*rows.columns, "copy_no", row_id.alias("row_id"))
 
 
 def collapse_replays(listings: DataFrame) -> DataFrame:
@@ -35,12 +37,15 @@ def collapse_replays(listings: DataFrame) -> DataFrame:
     returns after a day's break starts a new run. Copies are counted per day before the window,
     which therefore sees at most one row for each day of the calendar.
     """
-    daily = aggregate(listings, [*PRICED_FLAT, "created_at"], "count(*) AS n")
-    day_no = f"row_number() OVER (PARTITION BY {', '.join(PRICED_FLAT)} ORDER BY created_at)"
-    return aggregate(
-        daily.selectExpr("*", f"unix_date(created_at) - {day_no} AS run"),
-        [*PRICED_FLAT, "run"],
-        "min(created_at) AS created_at",
-        "max(created_at) AS last_created_at",
-        "sum(n) AS n_copies",
-    ).drop("run")
+    daily = listings.groupBy(*PRICED_FLAT, "created_at").count()
+    day_no = F.row_number().over(Window.partitionBy(*PRICED_FLAT).orderBy("created_at"))
+    return (
+        daily.withColumn("run", F.unix_date("created_at") - day_no)
+        .groupBy(*PRICED_FLAT, "run")
+        .agg(
+            F.min("created_at").alias("created_at"),
+            F.max("created_at").alias("last_created_at"),
+            F.sum("count").alias("n_copies"),
+        )
+        .drop("run")
+    )

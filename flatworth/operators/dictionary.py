@@ -10,20 +10,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flatworth.errors import BadSetting, UnknownName
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.lookup import lookup
-from flatworth.operators.running import POSITION, with_running
-from flatworth.operators.sizing import Measured, measure, pin
+from flatworth.frames import conform, named
+from flatworth.functions.conditions import filled
+from flatworth.scaling.lookup import Lookup, lookup, lookup_all
+from flatworth.scaling.running import Running, with_running
+from flatworth.scaling.sizing import Measured, measure, pin
 from flatworth.schemas import NAMES
 
 LABEL = {"feature": "string", "category": "string", "category_index": "bigint"}
 ENTRY = ["feature", "category"]
-NAME_PAIRS = "stack(2, 'city', city, 'street', street) AS (feature, category)"
-
-_SIZES = {name: f"count_if(feature = '{name}')" for name in NAMES}
+INDEXES = [f"{name}_index" for name in NAMES]
 
 
 @dataclass(frozen=True)
@@ -36,13 +36,13 @@ class Dictionary:
     @classmethod
     def fit(cls, rows: DataFrame) -> Dictionary:
         """Number the names in ``rows`` from 0 by falling frequency, ties in code point order."""
-        counts = pin(count_names(rows), **_SIZES)
-        return cls(counts.derive(rank_names(counts)), {name: counts.totals[name] for name in NAMES})
+        counts = pin(count_names(rows), **_sizes())
+        return cls(counts.derive(_rank(counts)), {name: counts.totals[name] for name in NAMES})
 
     @classmethod
     def of(cls, labels: DataFrame) -> Dictionary:
         """Take stored ``LABEL`` rows as they are."""
-        stored = measure(labels.selectExpr(*ENTRY, "CAST(category_index AS BIGINT) AS category_index"), **_SIZES)
+        stored = measure(conform(labels, LABEL), **_sizes())
         return cls(stored, {name: stored.totals[name] for name in NAMES})
 
     def look_up(self, rows: DataFrame) -> DataFrame:
@@ -51,10 +51,7 @@ class Dictionary:
 
     def fill_unknown(self, looked_up: DataFrame) -> DataFrame:
         """Give the names that :meth:`look_up` did not find one extra index, the dictionary's size."""
-        return looked_up.selectExpr(
-            "* EXCEPT (city_index, street_index)",
-            *(f"coalesce({name}_index, {self.sizes[name]}) AS {name}_index" for name in NAMES),
-        )
+        return looked_up.fillna({f"{name}_index": size for name, size in self.sizes.items()})
 
     def encode(self, rows: DataFrame, unknown: Literal["keep", "skip", "error"] = "keep") -> DataFrame:
         """Add both indexes. A row with a null or unlisted name is kept, skipped or reported as an error."""
@@ -64,11 +61,11 @@ class Dictionary:
             self.require_known(rows)
         elif unknown != "skip":
             raise BadSetting(f"unknown must be 'keep', 'skip' or 'error', not {unknown!r}")
-        return self.look_up(rows).where("city_index IS NOT NULL AND street_index IS NOT NULL")
+        return self.look_up(rows).where(filled(INDEXES))
 
     def require_known(self, rows: DataFrame) -> None:
         """Fail, naming the culprit, if any row has a null or unlisted name."""
-        culprit = self.look_up(rows.select(*NAMES)).where("city_index IS NULL OR street_index IS NULL").first()
+        culprit = self.look_up(rows.select(*NAMES)).where(~filled(INDEXES)).first()
         if culprit is not None:
             feature = "city" if culprit.city_index is None else "street"
             problem = "is null" if culprit[feature] is None else f"{culprit[feature]!r} is not in the dictionary"
@@ -87,10 +84,10 @@ class DictionaryFamily:
     scope: str
 
     @classmethod
-    def fit(cls, rows: DataFrame, scope: str) -> DictionaryFamily:
-        """Fit all dictionaries in one pass, each on the rows of its scope."""
-        counts = pin(count_names(rows, [scope]))
-        return cls(counts.derive(rank_names(counts, [scope])), scope)
+    def from_counts(cls, counts: DataFrame, scope: str) -> DictionaryFamily:
+        """Number the names of each scope, given their :func:`count_names`."""
+        pinned = pin(counts)
+        return cls(pinned.derive(_rank(pinned, [scope])), scope)
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add both indexes from the dictionary of each row's scope, null for an unlisted name."""
@@ -98,31 +95,30 @@ class DictionaryFamily:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`look_up`, but an unlisted name gets the size of its dictionary."""
-        sizes = aggregate(self.labels.frame, [self.scope], *(f"{sql} AS _n_{name}" for name, sql in _SIZES.items()))
-        return lookup(self.look_up(rows), self.labels.derive(sizes), [self.scope]).selectExpr(
-            *rows.columns, *(f"coalesce({name}_index, _n_{name}, 0) AS {name}_index" for name in NAMES)
-        )
+        sizes = self.labels.frame.groupBy(self.scope).agg(F.struct(*named(_sizes())).alias("_sizes"))
+        sized = lookup(self.look_up(rows), self.labels.derive(sizes), [self.scope])
+        indexes = {f"{name}_index": F.coalesce(f"{name}_index", f"_sizes.{name}", F.lit(0)) for name in NAMES}
+        return sized.withColumns(indexes).drop("_sizes")
 
 
-def count_names(rows: DataFrame, scope: Sequence[str] = (), *extras: str) -> DataFrame:
-    """``n_rows``, and any ``extras``, for each ``feature`` and non-null ``category``, in one pass."""
-    names = rows.selectExpr("*", NAME_PAIRS).where("category IS NOT NULL")
-    return aggregate(names, [*scope, *ENTRY], "count(*) AS n_rows", *extras)
+def by_name(rows: DataFrame) -> DataFrame:
+    """Each row once for its city and once for its street, as ``feature`` and ``category``, unless that is null."""
+    others = [column for column in rows.columns if column not in NAMES]
+    return rows.unpivot(others, list(NAMES), *ENTRY).where(F.isnotnull("category"))
 
 
-def rank_names(counts: Measured, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``category_index`` to the result of :func:`count_names`."""
-    return with_running(counts, [*scope, "feature"], ["-n_rows", "category"], category_index=POSITION)
+def count_names(rows: DataFrame, scope: Sequence[str] = (), **extras: Column) -> DataFrame:
+    """``n_rows``, and any ``extras``, for each ``feature`` and non-null ``category``, in one pass."""
+    return by_name(rows).groupBy(*scope, *ENTRY).agg(F.count("*").alias("n_rows"), *named(extras))
 
 
 def look_up_names(rows: DataFrame, table: Measured, value: str, suffix: str, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``city_SUFFIX`` and ``street_SUFFIX``: the ``value`` that a table has for each ``ENTRY``."""
-    joined = rows
+    lookups = []
     for name in NAMES:
-        entries = table.frame.where(f"feature = '{name}'")
-        entries = entries.selectExpr(*scope, f"category AS {name}", f"{value} AS {name}_{suffix}")
-        joined = lookup(joined, table.derive(entries), [*scope, name])
-    return joined.selectExpr(*rows.columns, *(f"{name}_{suffix}" for name in NAMES))
+        entries = table.frame.where(F.col("feature") == name).select(*scope, "category", value)
+        lookups.append(Lookup(table.derive(entries.toDF(*scope, name, f"{name}_{suffix}")), [*scope, name]))
+    return lookup_all(rows, lookups)
 
 
 def extend_labels(labels: DataFrame, rows: DataFrame) -> DataFrame:
@@ -131,15 +127,22 @@ def extend_labels(labels: DataFrame, rows: DataFrame) -> DataFrame:
     New names are numbered on from the feature's highest index, the most frequent first. The result
     also has ``n_messages``, how many of ``rows`` have the name, and ``is_new``.
     """
-    next_free = {name: f"coalesce(max(IF(feature = '{name}', category_index, NULL)) + 1L, 0)" for name in NAMES}
-    merged = pin(labels.selectExpr(*LABEL).join(count_names(rows), ENTRY, "full"), **next_free)
-    known = merged.frame.where("category_index IS NOT NULL").selectExpr(
-        *ENTRY, "CAST(category_index AS BIGINT) AS category_index", "coalesce(n_rows, 0) AS n_messages", "false AS is_new"
-    )
-    first_index = f"IF(feature = 'city', {merged.totals['city']}, {merged.totals['street']})"
-    new = rank_names(merged.view(merged.frame.where("category_index IS NULL").drop("category_index")))
-    return known.unionByName(
-        new.selectExpr(
-            *ENTRY, f"{first_index} + category_index AS category_index", "n_rows AS n_messages", "true AS is_new"
-        )
+    feature, index = F.col("feature"), F.col("category_index")
+    merged = pin(
+        conform(labels, LABEL).join(count_names(rows), ENTRY, "full").withColumn("is_new", F.isnull(index)),
+        **{f"next_{name}": F.coalesce(F.max(F.when(feature == name, index + 1)), F.lit(0)) for name in NAMES},
     )
+    first_free = F.when(feature == "city", merged.totals["next_city"]).otherwise(merged.totals["next_street"])
+    new = _rank(merged.view(merged.frame.where("is_new").drop("category_index")))
+    extended = merged.frame.where(~F.col("is_new")).unionByName(new.withColumn("category_index", first_free + index))
+    return extended.select(*LABEL, F.coalesce("n_rows", F.lit(0)).alias("n_messages"), "is_new")
+
+
+def _rank(counts: Measured, scope: Sequence[str] = ()) -> DataFrame:
+    order = [-F.col("n_rows"), "category"]
+    return with_running(counts, [*scope, "feature"], order, category_index=Running.count("before"))
+
+
+def _sizes() -> dict[str, Column]:
+    feature = F.col("feature")
+    return {name: F.count_if(feature == name) for name in NAMES}

@@ -1,20 +1,18 @@
 """Numeric features of listings: dense vectors, indicator vectors and price levels."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from flatworth.errors import MissingColumn
-from flatworth.functions.literals import literal
+from flatworth.functions.conditions import filled
 from flatworth.functions.prices import exact_total
 from flatworth.operators.dictionary import Dictionary
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.lookup import lookup
-from flatworth.operators.sizing import pin
 from flatworth.operators.training_data import N_FOLDS, with_fold
-from flatworth.operators.validation import filled
-from flatworth.schemas import FEATURES
+from flatworth.scaling.lookup import lookup
+from flatworth.scaling.sizing import pin
+from flatworth.schemas import FEATURES, NAMES
 
 
 def assemble(encoded: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -25,9 +23,8 @@ def assemble(encoded: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     available = [name for name in FEATURES if name in encoded.columns]
     if unknown := [name for name in features if name not in available]:
         raise MissingColumn(f"unknown features {unknown}; choose from {available}")
-    vector = ", ".join(f"CAST({name} AS DOUBLE)" for name in features)
-    assembled = encoded.where(filled(features)).selectExpr("*", f"array({vector}) AS features")
-    return assembled.withMetadata("features", {"feature_names": list(features)})
+    vector = F.array(*features).cast("array<double>").alias("features", metadata={"feature_names": list(features)})
+    return encoded.where(filled(features)).select("*", vector)
 
 
 def one_hot(listings: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -35,21 +32,22 @@ def one_hot(listings: DataFrame, dictionary: Dictionary) -> DataFrame:
 
     The slots are floor, rooms, one per city and one per street. Zeros and unlisted names take no position.
     """
-    n_cities, n_streets = dictionary.sizes["city"], dictionary.sizes["street"]
-    slots = f"""array(
-        struct(0L AS slot, CAST(floor AS DOUBLE) AS weight),
-        struct(1L AS slot, CAST(rooms AS DOUBLE) AS weight),
-        struct(2 + city_index AS slot, 1D AS weight),
-        struct({2 + n_cities} + street_index AS slot, 1D AS weight))"""
-    used = f"filter({slots}, entry -> entry.weight <> 0 AND entry.slot IS NOT NULL) AS used"
+    first_city = 2
+    first_street = first_city + dictionary.sizes["city"]
+    slots = F.array(F.lit(0), F.lit(1), F.col("city_index") + first_city, F.col("street_index") + first_street)
+    weights = F.array("floor", "rooms", F.lit(1.0), F.lit(1.0))
+    used = F.filter(
+        F.arrays_zip(slots.alias("slot"), weights.alias("weight")),
+        lambda entry: (entry["weight"] != 0) & F.isnotnull(entry["slot"]),
+    )
     return (
         dictionary.look_up(listings)
-        .selectExpr("*", used)
-        .selectExpr(
+        .withColumn("_used", used)
+        .select(
             *listings.columns,
-            f"{2 + n_cities + n_streets}L AS n_slots",
-            "used.slot AS positions",
-            "used.weight AS weights",
+            F.lit(first_street + dictionary.sizes["street"]).cast("bigint").alias("n_slots"),
+            F.col("_used.slot").alias("positions"),
+            F.col("_used.weight").alias("weights"),
         )
     )
 
@@ -60,41 +58,25 @@ def out_of_fold_price_levels(listings: DataFrame, prior_weight: int = 10, n_fold
     Levels come from the other folds alone. An address is pulled towards its city, and a city
     towards the overall mean, as if ``prior_weight`` more listings had that price.
     """
+    fold, n, total = F.col("fold"), F.col("n"), F.col("total")
+
+    def mean_without(number: int) -> Column:
+        return F.sum(F.when(fold != number, total)).cast("double") / F.sum(F.when(fold != number, n))
+
+    def level(place: Sequence[str], prior: Column) -> Column:
+        folds = Window.partitionBy(*place)
+        other_total, other_n = F.sum(total).over(folds) - total, F.sum(n).over(folds) - n
+        return (other_total.cast("double") + prior * prior_weight) / (other_n + prior_weight)
+
     folded = with_fold(listings, n_folds)
-    overall = ", ".join(
-        f"CAST(sum(IF(fold <> {fold}, total, NULL)) AS DOUBLE) / sum(IF(fold <> {fold}, n, NULL))"
-        for fold in range(n_folds)
-    )
     addresses = pin(
-        aggregate(folded, ["city", "street", "fold"], "count(*) AS n", f"{exact_total('price')} AS total"),
-        overall=f"array({overall})",
+        folded.groupBy(*NAMES, "fold").agg(F.count("*").alias("n"), exact_total("price").alias("total")),
+        overall=F.array(*map(mean_without, range(n_folds))),
     )
-
-    def level(place: str, prior: str) -> str:
-        other_total = f"CAST(sum(total) OVER (PARTITION BY {place}) - total AS DOUBLE)"
-        other_count = f"sum(n) OVER (PARTITION BY {place}) - n"
-        return f"({other_total} + {prior_weight} * {prior}) / ({other_count} + {prior_weight})"
-
-    overall_level = f"CAST(array({', '.join(map(literal, addresses.totals['overall']))})[fold] AS DOUBLE)"
-    cities = aggregate(addresses.frame, ["city", "fold"], "sum(n) AS n", "sum(total) AS total")
-    city_levels = cities.selectExpr("city", "fold", f"{level('city', overall_level)} AS city_level")
-    levels = lookup(addresses.frame, addresses.derive(city_levels), ["city", "fold"]).selectExpr(
-        "city", "street", "fold", "city_level", f"{level('city, street', 'city_level')} AS address_level"
+    overall_level = F.get(F.lit(list(addresses.totals["overall"])), fold).cast("double")
+    cities = addresses.frame.groupBy("city", "fold").agg(F.sum(n).alias("n"), F.sum(total).alias("total"))
+    city_levels = cities.select("city", "fold", level(["city"], overall_level).alias("city_level"))
+    levels = lookup(addresses.frame, addresses.derive(city_levels), ["city", "fold"]).select(
+        *NAMES, "fold", "city_level", level(NAMES, F.col("city_level")).alias("address_level")
     )
-    joined = lookup(folded, addresses.derive(levels), ["city", "street", "fold"])
-    return joined.selectExpr(*folded.columns, "city_level", "address_level")
-
-
-def product_sums(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each pair among the constant ``one`` and the columns: the sum of products and the correlation."""
-    values = {"one": "1D", **{column: f"CAST({column} AS DOUBLE)" for column in columns}}
-
-    def pair(a: str, b: str) -> str:
-        x, y = values[a], values[b]
-        both_vary = "false" if a == "one" else f"min({a}) < max({a}) AND min({b}) < max({b})"
-        correlation = "1D" if a in ("one", b) else f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
-        return f"""struct('{a}' AS term_a, '{b}' AS term_b, coalesce(sum({x} * {y}), 0) AS sum_product,
-            IF({both_vary}, {correlation}, NULL) AS correlation)"""
-
-    pairs = ", ".join(pair(a, b) for a, b in combinations_with_replacement(values, 2))
-    return rows.selectExpr(f"array({pairs}) AS pairs").selectExpr("inline(pairs)")
+    return lookup(folded, addresses.derive(levels), [*NAMES, "fold"])

@@ -3,55 +3,51 @@
 Senders' ids collide, so a listing is one combination of id, city, street, floor and rooms.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flatworth.functions.literals import literal
+from flatworth.frames import cached
+from flatworth.functions.conditions import filled
 from flatworth.functions.text import squeeze_padding
-from flatworth.functions.times import day_of
+from flatworth.functions.times import day_of, moment
 from flatworth.operators.codec import decode
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.running import GROUP_SIZE, POSITION, Running, with_running
-from flatworth.operators.sizing import pin
-from flatworth.operators.validation import (
-    ACCEPTED,
-    COMPLETE_LISTING,
-    REJECTED,
-    STORABLE_LISTING,
-    Rule,
-    filled,
-    fits_column,
-    screen,
-)
+from flatworth.operators.validation import Rule, accepted, complete, fits_column, rejected, screen, storable
+from flatworth.scaling.running import OrderedGroups, Running
+from flatworth.scaling.sizing import pin
 from flatworth.schemas import LISTING, NAMES, REQUEST
-from flatworth.sources.tables import ParquetTable
+from flatworth.sources.tables import ParquetTable, SnapshotTable
+
+log = logging.getLogger(__name__)
 
 LISTING_KEY = list(REQUEST)
 
-CLEAN_LISTING = [
-    *COMPLETE_LISTING,
-    *(Rule(name, "empty", f"{name} = ''") for name in NAMES),
-    *map(fits_column, NAMES),
-    Rule("price", "not_positive", "price <= 0"),
-]
 
+def build_clean_layer(messages: DataFrame, layer: SnapshotTable, rejects: SnapshotTable) -> None:
+    """Replace ``layer`` by the latest good message of each listing, and ``rejects`` by the bad ones with reasons.
 
-def clean_listings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The latest good message of each listing with tidied names, and the rejected messages with reasons."""
-    tidied = decode(messages, LISTING).selectExpr(
-        "* EXCEPT (city, street)", *(f"{squeeze_padding(name)} AS {name}" for name in NAMES)
-    )
-    screened = pin(
-        screen(tidied, CLEAN_LISTING).selectExpr(
-            "msg_offset", "sent_at", *LISTING, "field", "reason", f"IF({REJECTED}, payload, NULL) AS payload"
+    A good message has all six fields, a positive price, and names that fit the table once their padding is tidied.
+    """
+    rules = [
+        *complete(LISTING),
+        *(Rule(name, "empty", F.col(name) == "") for name in NAMES),
+        *map(fits_column, NAMES),
+        Rule("price", "not_positive", F.col("price") <= 0),
+    ]
+    tidied = decode(messages, LISTING).withColumns({name: squeeze_padding(name) for name in NAMES})
+    with cached(screen(tidied, rules).drop("msg_key", "readable")) as screened:
+        n_rejected = rejects.replace(rejected(screened).select("msg_offset", "field", "reason", "payload"))
+        listings = (
+            accepted(screened)
+            .groupBy(*LISTING_KEY)
+            .agg(F.max(F.struct("sent_at", "msg_offset", "price")).alias("latest"))
+            .select("latest.msg_offset", *LISTING_KEY, "latest.price", day_of("latest.sent_at").alias("created_at"))
         )
-    ).frame
-    latest = aggregate(screened.where(ACCEPTED), LISTING_KEY, "max(struct(sent_at, msg_offset, price)) AS latest")
-    clean = latest.selectExpr(
-        "latest.msg_offset", *LISTING_KEY, "latest.price", f"{day_of('latest.sent_at')} AS created_at"
-    )
-    return clean, screened.where(REJECTED).select("msg_offset", "field", "reason", "payload")
+        # Without the hint, every task would write a small file into every day.
+        n_listings = layer.replace(listings.hint("rebalance", *layer.partition_by))
+    log.info("cleaned layer: %d listings, %d messages rejected", n_listings, n_rejected)
 
 
 def price_periods(messages: DataFrame) -> DataFrame:
@@ -60,26 +56,24 @@ def price_periods(messages: DataFrame) -> DataFrame:
     Messages are ordered by sending time, whenever they arrived. Each change of price starts a period.
     """
     order = ["sent_at", "msg_offset"]
-    posts = pin(decode(messages, LISTING).where(filled(LISTING)).selectExpr(*order, *LISTING))
-    placed = with_running(
-        posts,
-        LISTING_KEY,
-        order,
-        previous=Running("max", "struct(sent_at, msg_offset, price)", "before"),
-        post_no=POSITION,
-        n_posts=GROUP_SIZE,
-    )
-    changes = posts.derive(placed.where("NOT previous.price <=> price").drop("previous"))
-    periods = with_running(
-        changes, LISTING_KEY, order, n_earlier=POSITION, upcoming=Running("min", "struct(post_no, sent_at)", "after")
+    posts = pin(decode(messages, LISTING).where(filled(LISTING)).select(*order, *LISTING))
+    changes = (
+        OrderedGroups.of(posts, LISTING_KEY, order)
+        .with_running(
+            previous=Running("max", F.struct(*order, "price"), "before"),
+            post_no=Running.count("before"),
+            n_posts=Running.count("all"),
+        )
+        .where(~F.equal_null("previous.price", "price"))
+        .with_running(n_earlier=Running.count("before"), next=Running("min", F.struct("post_no", "sent_at"), "after"))
     )
-    return periods.selectExpr(
+    return changes.rows().select(
         "msg_offset",
         *LISTING,
-        "n_earlier + 1 AS version_no",
-        "sent_at AS valid_from",
-        "upcoming.sent_at AS valid_to",
-        "coalesce(upcoming.post_no, n_posts) - post_no AS n_messages",
+        (F.col("n_earlier") + 1).alias("version_no"),
+        F.col("sent_at").alias("valid_from"),
+        F.col("next.sent_at").alias("valid_to"),
+        (F.coalesce("next.post_no", "n_posts") - F.col("post_no")).alias("n_messages"),
     )
 
 
@@ -91,9 +85,14 @@ def backfill_days(
     Every day that has an accepted message in the range is replaced by those messages, so the range
     should cover whole days. Other days are not touched, and repeating the call changes nothing.
     """
-    if sent_from is not None:
-        messages = messages.where(f"sent_at >= {literal(sent_from)}")
-    if sent_before is not None:
-        messages = messages.where(f"sent_at < {literal(sent_before)}")
-    accepted = screen(decode(messages, LISTING), STORABLE_LISTING).where(ACCEPTED)
-    return listings.replace_partitions(accepted.selectExpr("*", f"{day_of('sent_at')} AS created_at"))
+    screened = screen(decode(sent_between(messages, sent_from, sent_before), LISTING), storable())
+    return listings.replace_partitions(accepted(screened).withColumn("created_at", day_of("sent_at")))
+
+
+def sent_between(messages: DataFrame, first: datetime | None, end: datetime | None) -> DataFrame:
+    """The messages sent from ``first`` on and before ``end``; ``None`` leaves that side open."""
+    if first is not None:
+        messages = messages.where(F.col("sent_at") >= moment(first))
+    if end is not None:
+        messages = messages.where(F.col("sent_at") < moment(end))
+    return messages

@@ -2,18 +2,18 @@
 
 import logging
 from datetime import date, timedelta
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from flatworth.functions.literals import literal
+from flatworth.functions.conditions import filled
 from flatworth.functions.prices import exact_total
 from flatworth.functions.times import week_start
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.lookup import lookup
-from flatworth.operators.quantiles import exact_quantiles, histogram
-from flatworth.operators.sizing import pin
 from flatworth.operators.training_data import WINDOW_DAYS
-from flatworth.operators.validation import filled
+from flatworth.scaling.lookup import Lookup, lookup_all
+from flatworth.scaling.quantiles import exact_quantiles
+from flatworth.scaling.sizing import pin
 from flatworth.schemas import NAMES
 from flatworth.sources.tables import SnapshotTable
 
@@ -22,35 +22,34 @@ log = logging.getLogger(__name__)
 # What comparable listings share with a request, from the narrowest comparison to the widest.
 COMPARISONS = {"address": ["city", "street", "rooms"], "city": ["city", "rooms"], "rooms": ["rooms"]}
 
-_HAS_ADDRESS_AND_PRICE = filled([*NAMES, "price"])
-_HISTOGRAM_TOTAL = "sum(CAST(price AS DOUBLE) * n)"
+_MEDIAN = {"median_price": 0.5}
 
 
 def address_prices(listings: DataFrame) -> DataFrame:
     """The count, mean price, exact median price and latest load day of each city and street."""
-    prices = histogram(listings.where(_HAS_ADDRESS_AND_PRICE), NAMES, "price", "max(created_at) AS created_at")
-    summary = exact_quantiles(
-        prices, NAMES, "price", {"median_price": 0.5}, f"{_HISTOGRAM_TOTAL} AS total", "max(created_at) AS latest"
-    )
-    return summary.selectExpr(
-        *NAMES, "n_rows AS n_listings", "total / n_rows AS mean_price", "median_price", "latest AS last_created_at"
+    priced = listings.where(filled([*NAMES, "price"])).withColumn("total", F.col("price").cast("double"))
+    return exact_quantiles(priced, NAMES, "price", _MEDIAN, total=F.sum, created_at=F.max).select(
+        *NAMES,
+        F.col("n_rows").alias("n_listings"),
+        (F.col("total") / F.col("n_rows")).alias("mean_price"),
+        "median_price",
+        F.col("created_at").alias("last_created_at"),
     )
 
 
 def weekly_prices(listings: DataFrame) -> DataFrame:
     """Per city, rooms and week: the median price, its ratio to the week before, and a four-week mean."""
     keys = ["city", "rooms", "week_start"]
-    priced = listings.where(f"{filled(['city', 'rooms'])} AND price > 0")
-    prices = histogram(priced.selectExpr("*", f"{week_start('created_at')} AS week_start"), keys, "price")
-    weeks = exact_quantiles(prices, keys, "price", {"median_price": 0.5}, f"{_HISTOGRAM_TOTAL} AS total")
-    days_back = "(PARTITION BY city, rooms ORDER BY unix_date(week_start) RANGE BETWEEN {} PRECEDING AND {} PRECEDING)"
-    week_before, four_weeks = days_back.format(7, 7), days_back.format(21, 0)
-    return weeks.selectExpr(
+    priced = listings.where(filled(["city", "rooms"]) & (F.col("price") > 0))
+    priced = priced.withColumns({"week_start": week_start("created_at"), "total": F.col("price").cast("double")})
+    by_day = Window.partitionBy("city", "rooms").orderBy(F.unix_date("week_start"))
+    week_before, four_weeks = by_day.rangeBetween(-7, -7), by_day.rangeBetween(-21, 0)
+    return exact_quantiles(priced, keys, "price", _MEDIAN, total=F.sum).select(
         *keys,
-        "n_rows AS n_listings",
+        F.col("n_rows").alias("n_listings"),
         "median_price",
-        f"median_price / max(median_price) OVER {week_before} AS week_ratio",
-        f"sum(total) OVER {four_weeks} / sum(n_rows) OVER {four_weeks} AS mean_price_4w",
+        (F.col("median_price") / F.max("median_price").over(week_before)).alias("week_ratio"),
+        (F.sum("total").over(four_weeks) / F.sum("n_rows").over(four_weeks)).alias("mean_price_4w"),
     )
 
 
@@ -59,29 +58,29 @@ def comparable_prices(requests: DataFrame, listings: DataFrame, min_listings: in
 
     ``basis`` names the comparison, or is ``all`` if none has enough; ``n_comparables`` is its size.
     """
-    columns = COMPARISONS["address"]
-    keys = ["basis", *columns]
-    sets = ", ".join(
-        ", ".join([f"'{basis}'", *(column if column in shared else "NULL" for column in columns)])
-        for basis, shared in {**COMPARISONS, "all": []}.items()
-    )
-    members = listings.selectExpr(f"stack({len(COMPARISONS) + 1}, {sets}) AS ({', '.join(keys)})", "price")
+    columns, basis = COMPARISONS["address"], F.col("basis")
+
+    def membership(name: str, shared: list[str]) -> Column:
+        values = (column if column in shared else F.lit(None).alias(column) for column in columns)
+        return F.struct(F.lit(name).alias("basis"), *values)
+
+    def answer(name: str, size: Column, median: Column) -> Column:
+        return F.struct(F.lit(name).alias("basis"), size.alias("n_comparables"), median.alias("median_price"))
+
+    sets = F.array(*(membership(name, shared) for name, shared in {**COMPARISONS, "all": []}.items()))
+    medians = exact_quantiles(listings.select(F.inline(sets), "price"), ["basis", *columns], "price", _MEDIAN)
     medians = pin(
-        exact_quantiles(histogram(members, keys, "price"), keys, "price", {"median_price": 0.5}).where(
-            f"n_rows >= {min_listings} OR basis = 'all'"
-        ),
-        n_all="coalesce(max(n_rows), 0)",
-        overall="max(IF(basis = 'all', median_price, NULL))",
+        medians.where((F.col("n_rows") >= min_listings) | (basis == "all")),
+        n_all=F.max("n_rows"),
+        overall=F.max(F.when(basis == "all", F.col("median_price"))),
     )
-    compared = requests
-    for basis, shared in COMPARISONS.items():
-        level = medians.frame.where(f"basis = '{basis}'")
-        level = level.selectExpr(*shared, f"struct(basis, n_rows AS n_comparables, median_price) AS by_{basis}")
-        compared = lookup(compared, medians.derive(level), shared)
-    overall = f"""struct('all' AS basis, {medians.totals["n_all"]}L AS n_comparables,
-        CAST({literal(medians.totals["overall"])} AS DOUBLE) AS median_price)"""
-    narrowest = f"coalesce({', '.join(f'by_{basis}' for basis in COMPARISONS)}, {overall}) AS chosen"
-    return compared.selectExpr("*", narrowest).selectExpr(*requests.columns, "chosen.*")
+    lookups = []
+    for name, shared in COMPARISONS.items():
+        found = answer(name, F.col("n_rows"), F.col("median_price")).alias(f"_by_{name}")
+        lookups.append(Lookup(medians.derive(medians.frame.where(basis == name).select(*shared, found)), shared))
+    overall = answer("all", F.lit(medians.totals["n_all"] or 0), F.lit(medians.totals["overall"]))
+    narrowest = F.coalesce(*(f"_by_{name}" for name in COMPARISONS), overall)
+    return lookup_all(requests, lookups).withColumn("_chosen", narrowest).select(*requests.columns, "_chosen.*")
 
 
 class RollingPriceMart:
@@ -101,40 +100,46 @@ class RollingPriceMart:
         A day must be complete by the time it is merged. Going back in time builds the mart anew.
         """
         first = run_date - timedelta(self.days)
-        window = [first.isoformat(), run_date.isoformat()]
-        covered = self.table.facts().get("window")
-        if covered == window:
+        covered = [date.fromisoformat(day) for day in self.table.facts().get("window", [])]
+        if covered == [first, run_date]:
             return
-        if covered and covered[0] <= window[0] < covered[1] <= window[1]:
-            added = _daily_summaries(listings, date.fromisoformat(covered[1]), run_date)
-            kept = self.table.read().selectExpr(*NAMES, f"filter(days, d -> d.created_at >= {literal(first)}) AS kept")
-            merged = kept.join(added, list(NAMES), "full")
-            addresses = merged.selectExpr(*NAMES, "coalesce(concat(kept, days), kept, days) AS days")
+        if covered and covered[0] <= first < covered[1] <= run_date:
+            addresses = self._merged_with(_daily_summaries(listings, covered[1], run_date), first)
         else:
             addresses = _daily_summaries(listings, first, run_date)
-        n_listings = "aggregate(days.n, 0L, (total, n) -> total + n)"
-        mart = addresses.where("size(days) > 0").selectExpr(
+
+        n_listings = F.aggregate("days.n", F.lit(0).cast("bigint"), add)
+        mart = addresses.select(
             *NAMES,
-            f"{n_listings} AS n_listings",
-            f"aggregate(days.total, 0D, (total, part) -> total + part) / {n_listings} AS mean_price",
-            "array_min(days.low) AS min_price",
-            "array_max(days.high) AS max_price",
+            n_listings.alias("n_listings"),
+            (F.aggregate("days.total", F.lit(0.0), add) / n_listings).alias("mean_price"),
+            F.array_min("days.low").alias("min_price"),
+            F.array_max("days.high").alias("max_price"),
             "days",
         )
-        log.info("price mart for %s: %d addresses", run_date, self.table.replace(mart, {"window": window}))
+        n_addresses = self.table.replace(mart, {"window": [first.isoformat(), run_date.isoformat()]})
+        log.info("price mart for %s: %d addresses", run_date, n_addresses)
 
     def read(self) -> DataFrame:
         """The count and the mean, lowest and highest price of each address."""
         return self.table.read().drop("days")
 
+    def _merged_with(self, added: DataFrame, first: date) -> DataFrame:
+        alive = self.table.read().where(F.array_max("days.created_at") >= first)
+        kept = alive.select(*NAMES, F.filter("days", lambda day: day["created_at"] >= first).alias("kept"))
+        days = F.coalesce(F.concat("kept", "days"), "kept", "days")
+        return kept.join(added, list(NAMES), "full").select(*NAMES, days.alias("days"))
+
 
 def _daily_summaries(listings: DataFrame, first: date, end: date) -> DataFrame:
-    daily = aggregate(
-        listings.where(f"created_at >= {literal(first)} AND created_at < {literal(end)} AND {_HAS_ADDRESS_AND_PRICE}"),
-        [*NAMES, "created_at"],
-        "count(*) AS n",
-        f"CAST({exact_total('price')} AS DOUBLE) AS total",
-        "min(price) AS low",
-        "max(price) AS high",
+    daily = (
+        listings.where(F.col("created_at").between(first, end - timedelta(1)) & filled([*NAMES, "price"]))
+        .groupBy(*NAMES, "created_at")
+        .agg(
+            F.count("*").alias("n"),
+            exact_total("price").cast("double").alias("total"),
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
+        )
     )
-    return aggregate(daily, NAMES, "collect_list(struct(created_at, n, total, low, high)) AS days")
+    return daily.groupBy(*NAMES).agg(F.collect_list(F.struct("created_at", "n", "total", "low", "high")).alias("days"))

@@ -1,133 +1,31 @@
-"""Prices that do not fit their city."""
+"""Prices outside their city's interquartile fences."""
 
-import math
-import sys
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.lookup import count_keys, lookup, split_by_keys
-from flatworth.operators.quantiles import exact_quantiles, histogram
-from flatworth.operators.sizing import Measured, pin
-from flatworth.session import task_rows
-
-# Ship this module's helpers with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from flatworth.functions.conditions import filled
+from flatworth.scaling.lookup import lookup
+from flatworth.scaling.quantiles import exact_quantiles
+from flatworth.scaling.sizing import Measured, pin
 
 FENCE_WIDTH = 1.5
-CLIP_DEVIATIONS = 3
-
-_PRICED = "city IS NOT NULL AND price IS NOT NULL"
-_CLIPPED = "n_rows bigint, n_kept bigint, n_rounds int, mean_price double, min_price bigint, max_price bigint"
-_HALF = 2**32
 
 
 def city_fences(listings: DataFrame) -> Measured:
     """Each city's ``low_fence`` and ``high_fence``: its exact quartiles, widened by 1.5 times their distance."""
-    prices = histogram(listings.where(_PRICED), ["city"], "price")
-    quartiles = exact_quantiles(prices, ["city"], "price", {"q1": 0.25, "q3": 0.75})
-    margin = f"{FENCE_WIDTH}D * (q3 - q1)"
-    return prices.derive(quartiles.selectExpr("city", f"q1 - {margin} AS low_fence", f"q3 + {margin} AS high_fence"))
+    priced = listings.where(filled(["city", "price"]))
+    quartiles = exact_quantiles(priced, ["city"], "price", {"q1": 0.25, "q3": 0.75})
+    q1, q3 = F.col("q1"), F.col("q3")
+    margin = (q3 - q1) * FENCE_WIDTH
+    return pin(quartiles.select("city", (q1 - margin).alias("low_fence"), (q3 + margin).alias("high_fence")))
 
 
 def flag_outliers(listings: DataFrame, fences: Measured) -> DataFrame:
     """Add the city's fences and a ``verdict``: low, high, ok, or unknown without a price or fences."""
-    verdict = """CASE WHEN price IS NULL OR low_fence IS NULL THEN 'unknown'
-        WHEN price < low_fence THEN 'low' WHEN price > high_fence THEN 'high' ELSE 'ok' END AS verdict"""
-    return lookup(listings, fences, ["city"]).selectExpr(*listings.columns, "low_fence", "high_fence", verdict)
-
-
-def clip_until_stable(listings: DataFrame) -> DataFrame:
-    """Per city, drop prices over three deviations from the mean again and again, and sum up those that stay.
-
-    A city whose distinct prices fit one task is settled there in one go. Larger cities repeat
-    distributed passes. Both ways use whole numbers, so a price exactly on the limit always stays.
-    """
-    prices = histogram(listings.where(_PRICED), ["city"], "price")
-    if prices.fits_task:
-        return _clip_in_tasks(prices.frame)
-    oversized = pin(count_keys(prices.frame, ["city"]).where(f"n > {task_rows(listings.sparkSession)}"))
-    if oversized.n_rows == 0:
-        return _clip_in_tasks(prices.frame)
-    large, ordinary = split_by_keys(prices.frame, ["city"], oversized)
-    return _clip_in_tasks(ordinary).unionByName(_clip_in_passes(pin(large).frame))
-
-
-def _limits(n: int, total: int, squares: int) -> tuple[int, int]:
-    """The lowest and highest whole price within the allowed deviations from the mean."""
-    reach = math.isqrt(CLIP_DEVIATIONS**2 * (n * squares - total**2))
-    return max(-((reach - total) // n), -(2**63)), min((total + reach) // n, 2**63 - 1)
-
-
-def _clip_city(prices: np.ndarray, counts: np.ndarray) -> dict:
-    """Clip ascending distinct prices. What stays is a range of them, so prefix sums give its moments."""
-    values, weights = prices.astype(object), counts.astype(object)
-    prefix = [np.concatenate([[0], np.cumsum(weights * values**power)]) for power in range(3)]
-    start, end, n_rounds = 0, len(prices), 0
-    while True:
-        n, total, squares = (sums[end] - sums[start] for sums in prefix)
-        low, high = _limits(n, total, squares)
-        kept = max(start, np.searchsorted(prices, low)), min(end, np.searchsorted(prices, high, side="right"))
-        if kept == (start, end):
-            break
-        (start, end), n_rounds = kept, n_rounds + 1
-    return {
-        "n_rows": prefix[0][-1],
-        "n_kept": n,
-        "n_rounds": np.int32(n_rounds),
-        "mean_price": total / n,
-        "min_price": prices[start],
-        "max_price": prices[end - 1],
-    }
-
-
-def _clip_in_tasks(prices: DataFrame) -> DataFrame:
-    @F.arrow_udf(_CLIPPED)
-    def clip(values: pa.Array, counts: pa.Array) -> pa.Array:
-        cities = zip(values.to_numpy(zero_copy_only=False), counts.to_numpy(zero_copy_only=False))
-        return pa.array([_clip_city(*city) for city in cities])
-
-    cities = aggregate(prices, ["city"], "sort_array(collect_list(struct(price, n))) AS prices")
-    return cities.select("city", clip("prices.price", "prices.n").alias("clipped")).select("city", "clipped.*")
-
-
-def _clip_in_passes(prices: DataFrame) -> DataFrame:
-    @F.arrow_udf("low bigint, high bigint")
-    def limits(sums: pa.Array) -> pa.Array:
-        moments = (map(int, city) for city in sums.to_pylist())
-        ranges = (_limits(n, total, hh * _HALF**2 + 2 * hl * _HALF + ll) for n, total, hh, hl, ll in moments)
-        return pa.array([{"low": low, "high": high} for low, high in ranges])
-
-    # A squared bigint can overflow a decimal, so squares are summed from the price's two 32-bit halves.
-    high, low = "shiftright(price, 32)", f"(price & {_HALF - 1})"
-    terms = ["1", "price", f"{high} * {high}", f"{high} * {low}", f"{low} * {low}"]
-    sums = ", ".join(f"sum(CAST(n AS DECIMAL(38, 0)) * {term})" for term in terms)
-
-    def summarize(kept: DataFrame, *history: str) -> Measured:
-        summary = aggregate(
-            kept, ["city"], *history, f"array({sums}) AS sums", "min(price) AS min_price", "max(price) AS max_price"
-        )
-        limited = summary.withColumn("limits", limits("sums")).selectExpr(
-            "*", "min_price < limits.low OR max_price > limits.high AS removes"
-        )
-        return pin(limited, n_removing="count_if(removes)")
-
-    cities = summarize(prices, "sum(n) AS n_rows", "0 AS n_rounds")
-    while cities.totals["n_removing"]:
-        kept = lookup(prices, cities, ["city"], "inner").where(
-            "price >= greatest(min_price, limits.low) AND price <= least(max_price, limits.high)"
-        )
-        cities = summarize(kept, "max(n_rows) AS n_rows", "max(n_rounds + CAST(removes AS INT)) AS n_rounds")
-    return cities.frame.selectExpr(
-        "city",
-        "n_rows",
-        "CAST(sums[0] AS BIGINT) AS n_kept",
-        "n_rounds",
-        "CAST(sums[1] AS DOUBLE) / CAST(sums[0] AS DOUBLE) AS mean_price",
-        "min_price",
-        "max_price",
+    verdict = (
+        F.when(~filled(["price", "low_fence"]), "unknown")
+        .when(F.col("price") < F.col("low_fence"), "low")
+        .when(F.col("price") > F.col("high_fence"), "high")
+        .otherwise("ok")
     )
+    return lookup(listings, fences, ["city"]).withColumn("verdict", verdict)

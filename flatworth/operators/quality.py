@@ -1,17 +1,17 @@
 """Reports on the health of the listings table and of the topics."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flatworth.functions.literals import literal
+from flatworth.frames import small_table, union_all
+from flatworth.functions.conditions import all_of, first_match
 from flatworth.functions.text import is_padded
-from flatworth.functions.times import day_of
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.lookup import lookup
-from flatworth.operators.running import Running, with_running
-from flatworth.operators.sizing import pin
+from flatworth.functions.times import day_of, duration
+from flatworth.scaling.lookup import lookup
+from flatworth.scaling.running import Running, with_running
+from flatworth.scaling.sizing import pin
 from flatworth.schemas import FLAT, MAX_NAME_LENGTH, NAMES, PRICED_FLAT, USUAL_RANGES
 from flatworth.session import task_rows
 
@@ -25,19 +25,18 @@ def column_quality(listings: DataFrame) -> DataFrame:
 
     Values are counted first, so each rule runs once per distinct value rather than once per row.
     """
-    all_null = " AND ".join(f"{column} IS NULL" for column in PRICED_FLAT)
-    cells = listings.selectExpr("created_at", f"{all_null} AS all_null", _cells(PRICED_FLAT))
-    values = aggregate(cells, ["created_at", *_VALUE], "count(*) AS n", "count_if(all_null) AS n_all_null")
-    ranges = " ".join(f"WHEN '{c}' THEN number < {low} OR number > {high}" for c, (low, high) in USUAL_RANGES.items())
-    bad_name = f"text = '' OR length(text) > {MAX_NAME_LENGTH} OR {is_padded('text')}"
-    return aggregate(
-        values,
-        ["created_at", "column_name"],
-        "sum(n) AS n_rows",
-        "sum(IF(text IS NULL AND number IS NULL, n, 0)) AS n_null",
-        f"sum(IF(CASE column_name {ranges} ELSE {bad_name} END, n, 0)) AS n_invalid",
-        "count(text) + count(number) AS n_distinct",
-        "sum(n_all_null) AS n_all_null",
+    cells = listings.select("created_at", all_of(map(F.isnull, PRICED_FLAT)).alias("all_null"), _cells(PRICED_FLAT))
+    values = cells.groupBy("created_at", *_VALUE).agg(F.count("*").alias("n"), F.count_if("all_null").alias("n_void"))
+
+    column, number, n = F.col("column_name"), F.col("number"), F.col("n")
+    is_valid_name = F.length("text").between(1, MAX_NAME_LENGTH) & ~is_padded("text")
+    is_valid = first_match((column == name, number.between(*ends)) for name, ends in USUAL_RANGES.items())
+    return values.groupBy("created_at", "column_name").agg(
+        F.sum(n).alias("n_rows"),
+        F.sum(F.when(F.isnull("text") & F.isnull(number), n).otherwise(0)).alias("n_null"),
+        F.sum(F.when(~is_valid.otherwise(is_valid_name), n).otherwise(0)).alias("n_invalid"),
+        (F.count("text") + F.count(number)).alias("n_distinct"),
+        F.sum("n_void").alias("n_all_null"),
     )
 
 
@@ -47,56 +46,67 @@ def feature_drift(requests: DataFrame, baseline: DataFrame) -> DataFrame:
     Shares sum to 1 on both sides, so half of all differences equals the sum of the positive ones.
     Only values that were requested on a day need looking at, not every value for every day.
     """
-    known = pin(aggregate(baseline.selectExpr(_cells(FLAT)), _VALUE, "count(*) AS n_known"), n_cells="sum(n_known)")
-    n_baseline = (known.totals["n_cells"] or 0) // len(FLAT)
-    cells = requests.selectExpr(f"{day_of('sent_at')} AS sent_date", _cells(FLAT))
-    asked = pin(aggregate(cells, ["sent_date", *_VALUE], "count(*) AS n"))
-    days = aggregate(asked.frame, ["sent_date"], f"sum(n) DIV {len(FLAT)} AS n_day")
-    value = f"struct({', '.join(_VALUE)}) AS value"
-    compared = lookup(asked.frame.selectExpr("*", value), asked.derive(days), ["sent_date"]).join(
-        known.view(known.frame.selectExpr(value, "n_known")).for_join(), "value", "left"
-    )
-    excess = f"greatest(n / n_day - coalesce(n_known, 0) / {n_baseline}, 0)"
-    return aggregate(
-        compared,
-        ["sent_date", "column_name AS feature"],
-        "sum(n) AS n_requests",
-        "sum(IF(n_known IS NULL, n, 0)) AS n_unseen",
-        f"least(sum({excess}), 1) AS distance" if n_baseline else "CAST(NULL AS DOUBLE) AS distance",
+    value, n = F.struct(*_VALUE).alias("value"), F.col("count")
+    known = baseline.select(_cells(FLAT)).groupBy(*_VALUE).count().select(value, n.alias("n_known"))
+    known = pin(known, n_cells=F.sum("n_known"))
+    cells = requests.select(day_of("sent_at").alias("sent_date"), _cells(FLAT))
+    asked = pin(cells.groupBy("sent_date", *_VALUE).count())
+    days = asked.frame.groupBy("sent_date").agg((F.sum(n) / len(FLAT)).alias("n_day"))
+    compared = lookup(asked.frame, asked.derive(days), ["sent_date"]).select("*", value)
+
+    distance = F.lit(None).cast("double")
+    if known.n_rows:
+        known_share = F.coalesce("n_known", F.lit(0)) / (known.totals["n_cells"] // len(FLAT))
+        distance = F.least(F.sum(F.greatest(n / F.col("n_day") - known_share, F.lit(0))), F.lit(1))
+    return (
+        compared.join(known.for_join(), "value", "left")
+        .groupBy("sent_date", F.col("column_name").alias("feature"))
+        .agg(
+            F.sum(n).alias("n_requests"),
+            F.sum(F.when(F.isnull("n_known"), n).otherwise(0)).alias("n_unseen"),
+            distance.alias("distance"),
+        )
     )
 
 
 def late_messages(topics: Mapping[str, DataFrame], allowed_seconds: Sequence[int] = ALLOWED_DELAYS) -> DataFrame:
-    """For each topic and allowed delay, how many messages trail an earlier arrival by more than that.
+    """For each topic and allowed delay, how many messages trail an earlier arrival by more than that."""
+    tagged = (rows.select(F.lit(name).alias("topic"), "msg_offset", "sent_at") for name, rows in topics.items())
+    messages = _with_delay(union_all(tagged))
+    every_topic = small_table(messages.sparkSession, {"topic": "string"}, [(name,) for name in topics])
+    n_late = F.array(*(F.count_if(F.col("delay") > duration(seconds)) for seconds in allowed_seconds))
+    return (
+        union_all([messages, every_topic])
+        .groupBy("topic")
+        .agg(
+            F.count("msg_offset").alias("n_messages"),
+            F.map_from_arrays(F.lit(list(allowed_seconds)), n_late).alias("late"),
+        )
+        .select("*", F.explode("late").alias("allowed_seconds", "n_late"))
+        .select("topic", "allowed_seconds", "n_messages", "n_late")
+    )
+
+
+def _with_delay(messages: DataFrame) -> DataFrame:
+    """Add ``delay``, the time by which a message trails the latest one before it in its topic.
 
-    The latest time so far is a running maximum over a whole topic. It is computed within blocks of
-    offsets, which are bounded as offsets are unique, and carried over from block to block.
+    That is a running maximum over a whole topic. It is computed within blocks of offsets, which are
+    bounded as offsets are unique, and carried over from block to block.
     """
-    tagged = (rows.selectExpr(f"{literal(name)} AS topic", "msg_offset", "sent_at") for name, rows in topics.items())
-    messages = reduce(DataFrame.unionByName, tagged)
-    block = ["topic", "block"]
+    block, latest = ["topic", "block"], Running("max", "sent_at", "before")
     block_bits = task_rows(messages.sparkSession).bit_length() - 1
-    messages = messages.selectExpr("*", f"shiftright(msg_offset, {block_bits}) AS block")
-    latest = Running("max", "sent_at", "before")
-    blocks = pin(aggregate(messages, block, "max(sent_at) AS sent_at"))
+    messages = messages.withColumn("block", F.shiftright("msg_offset", block_bits))
+    blocks = pin(messages.groupBy(*block).agg(latest.total.alias("sent_at")))
     carried = blocks.derive(with_running(blocks, ["topic"], ["block"], carried=latest).drop("sent_at"))
-    delays = lookup(messages, carried, block).selectExpr(
-        "topic", f"greatest(carried, {latest.over('sent_at', block, ['msg_offset'])}) - sent_at AS delay"
-    )
-    report = ", ".join(
-        f"""struct({literal(name)} AS topic, {seconds} AS allowed_seconds,
-            count_if(topic = {literal(name)}) AS n_messages,
-            count_if(topic = {literal(name)} AND delay > INTERVAL {seconds} SECONDS) AS n_late)"""
-        for name in topics
-        for seconds in allowed_seconds
-    )
-    return delays.selectExpr(f"array({report}) AS report").selectExpr("inline(report)")
+    delay = F.greatest("carried", latest.over(block, ["msg_offset"])) - F.col("sent_at")
+    return lookup(messages, carried, block).withColumn("delay", delay)
 
 
-def _cells(columns: Sequence[str]) -> str:
+def _cells(columns: Iterable[str]) -> Column:
     """A generator of one row per column, with names in ``text`` and numbers in ``number``."""
-    cells = (
-        f"'{column}', {column}, NULL" if column in NAMES else f"'{column}', NULL, CAST({column} AS BIGINT)"
+    nothing = F.lit(None)
+    rows = [
+        (F.lit(column), column, nothing) if column in NAMES else (F.lit(column), nothing, F.col(column).cast("bigint"))
         for column in columns
-    )
-    return f"stack({len(columns)}, {', '.join(cells)}) AS ({', '.join(_VALUE)})"
+    ]
+    return F.stack(F.lit(len(rows)), *(cell for row in rows for cell in row)).alias(*_VALUE)

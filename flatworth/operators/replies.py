@@ -4,23 +4,19 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flatworth.frames import union_all
+from flatworth.functions.conditions import filled
 from flatworth.functions.prices import whole_price
 from flatworth.functions.times import day_of
 from flatworth.operators.codec import decode
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.sizing import tally
-from flatworth.operators.validation import filled
+from flatworth.scaling.sizing import tally
 from flatworth.schemas import REPLY, STORED_REPLY
 from flatworth.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
-# How a reply is narrowed to the table's types.
-AS_STORED = ("CAST(id AS STRING) AS id", f"{whole_price('prediction')} AS prediction")
-
-_IDENTIFIABLE = filled(REPLY)
-
 
 class Repair(NamedTuple):
     """What a repair changed."""
@@ -29,11 +25,17 @@ class Repair(NamedTuple):
     n_removed: int
 
 
+def as_stored(replies: DataFrame) -> DataFrame:
+    """Narrow replies to the table's types: the ``id`` as text, and the ``prediction`` in whole units."""
+    return replies.withColumns({"id": F.col("id").cast("string"), "prediction": whole_price("prediction")})
+
+
 def disagreements(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """The pairs of id and whole price that topic and table do not hold equally often."""
-    finding = "CASE WHEN n_table = 0 THEN 'topic_only' WHEN n_topic = 0 THEN 'table_only' ELSE 'count_differs' END"
-    differing = _both_sides(messages, stored).where("n_topic <> n_table")
-    return differing.selectExpr(*REPLY, "n_topic", "n_table", f"{finding} AS finding")
+    n_topic, n_table = F.col("n_topic"), F.col("n_table")
+    finding = F.when(n_table == 0, "topic_only").when(n_topic == 0, "table_only").otherwise("count_differs")
+    differing = _both_sides(messages, stored).where(n_topic != n_table)
+    return differing.select(*REPLY, n_topic, n_table, finding.alias("finding"))
 
 
 def repair_table(messages: DataFrame, table: SnapshotTable) -> Repair:
@@ -41,29 +43,30 @@ def repair_table(messages: DataFrame, table: SnapshotTable) -> Repair:
 
     Rows without an id or a price cannot be told from one another and stay as they are.
     """
-    stored = table.read()
-    merged = _both_sides(messages, stored).selectExpr(*REPLY, "coalesce(stored_on, sent_on) AS created_at", "n_table")
-    unidentifiable = stored.where(f"NOT ({_IDENTIFIABLE})").selectExpr(*STORED_REPLY, "1L AS n_table")
+    stored, n_table = table.read(), F.col("n_table")
+    merged = _both_sides(messages, stored).withColumn("created_at", F.coalesce("stored_on", "sent_on"))
     repaired, totals = tally(
-        merged.unionByName(unidentifiable),
-        n_inserted="count_if(n_table = 0)",
-        n_removed="coalesce(sum(greatest(n_table - 1, 0)), 0)",
+        union_all([merged, stored.where(~filled(REPLY))]),
+        n_inserted=F.count_if(n_table == 0),
+        n_removed=F.sum(F.when(n_table > 1, n_table - 1)),
     )
-    table.replace(repaired.drop("n_table"))
-    repair = Repair(totals.get["n_inserted"], totals.get["n_removed"])
+    table.replace(repaired.select(*STORED_REPLY))
+    repair = Repair(totals.get["n_inserted"], totals.get["n_removed"] or 0)
     log.info("replies table: %d rows inserted, %d removed", *repair)
     return repair
 
 
 def _both_sides(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Count each pair on both sides. Unlike a join, a union and one aggregation is immune to hot ids."""
-    sent = decode(messages, REPLY).selectExpr(*AS_STORED, f"{day_of('sent_at')} AS sent_on")
-    both = sent.unionByName(stored.selectExpr(*REPLY, "created_at AS stored_on"), allowMissingColumns=True)
-    return aggregate(
-        both.where(_IDENTIFIABLE),
-        REPLY,
-        "count(sent_on) AS n_topic",
-        "count_if(sent_on IS NULL) AS n_table",
-        "min(sent_on) AS sent_on",
-        "min(stored_on) AS stored_on",
+    sent = as_stored(decode(messages, REPLY)).select(*REPLY, day_of("sent_at").alias("sent_on"))
+    return (
+        union_all([sent, stored.select(*STORED_REPLY)])
+        .where(filled(REPLY))
+        .groupBy(*REPLY)
+        .agg(
+            F.count("sent_on").alias("n_topic"),
+            F.count_if(F.isnull("sent_on")).alias("n_table"),
+            F.min("sent_on").alias("sent_on"),
+            F.min("created_at").alias("stored_on"),
+        )
     )

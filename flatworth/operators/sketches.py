@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.sizing import pin
+from flatworth.frames import named
+from flatworth.functions.conditions import filled
 from flatworth.operators.training_data import WINDOW_DAYS
-from flatworth.operators.validation import filled
+from flatworth.scaling.sizing import pin
 from flatworth.schemas import NAMES
 
 
@@ -16,21 +16,14 @@ def price_quantiles(
     listings: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), rank_error: float = 0.0005
 ) -> DataFrame:
     """Prices at the given percents, per city and overall, each at most ``rank_error`` off in rank."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    groups = (
+    prices = F.approx_percentile("price", [percent / 100 for percent in percents], round(1 / rank_error))
+    segment = F.when(F.isnull("city"), "all").otherwise("city")
+    return (
         listings.where(filled(["city", "price"]))
         .rollup("city")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"approx_percentile(price, array({shares}), {round(1 / rank_error)}) AS prices"),
-        )
-    )
-    return groups.selectExpr("*", "posexplode(prices) AS (place, approx_price)").selectExpr(
-        "IF(city IS NULL, 'all', 'city') AS segment",
-        "city",
-        f"array({', '.join(map(str, percents))})[place] AS `percent`",
-        "n_rows",
-        "approx_price",
+        .agg(F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(list(percents)), prices).alias("prices"))
+        .select("*", F.explode("prices").alias("percent", "approx_price"))
+        .select(segment.alias("segment"), "city", "percent", "n_rows", "approx_price")
     )
 
 
@@ -40,19 +33,21 @@ def distinct_names_by_window(listings: DataFrame, days: int = WINDOW_DAYS, preci
     Each day is sketched once with HyperLogLog, whose standard error is 0.8% at 14 bits.
     Windows merge the daily sketches, so no listing is read twice.
     """
-    hashes = "stack(3, 'city', xxhash64(city), 'street', xxhash64(street), 'address', xxhash64(city, street))"
-    names = listings.where(filled(NAMES)).selectExpr("created_at", f"{hashes} AS (feature, hashed)")
-    daily = aggregate(
-        names, ["created_at", "feature"], "count(*) AS n", f"hll_sketch_agg(hashed, {precision_bits}) AS sketch"
-    )
-    windows = aggregate(
-        daily.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age"),
-        ["date_add(created_at, age) AS window_end", "feature"],
-        "sum(n) AS n_rows",
-        "hll_sketch_estimate(hll_union_agg(sketch)) AS approx_distinct",
-        "min(age) = 0 AS is_load_day",
+    features = {"city": ["city"], "street": ["street"], "address": NAMES}
+    sketches = {feature: F.hll_sketch_agg(F.xxhash64(*names), precision_bits) for feature, names in features.items()}
+    daily = listings.where(filled(NAMES)).groupBy("created_at").agg(F.count("*").alias("n_rows"), *named(sketches))
+    windows = (
+        daily.withColumn("window_end", F.explode(F.sequence("created_at", F.date_add("created_at", days - 1))))
+        .groupBy("window_end")
+        .agg(
+            F.max("created_at").alias("last_load"),
+            F.sum("n_rows").alias("n_rows"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(feature)).alias(feature) for feature in features),
+        )
     )
-    return windows.where("is_load_day").drop("is_load_day")
+    on_load_days = windows.where(F.col("window_end") == F.col("last_load"))
+    estimates = on_load_days.unpivot(["window_end", "n_rows"], list(features), "feature", "approx_distinct")
+    return estimates.select("window_end", "feature", "n_rows", "approx_distinct")
 
 
 def frequent_items(counts: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
@@ -61,7 +56,7 @@ def frequent_items(counts: DataFrame, keys: Sequence[str], capacity: int) -> Dat
     ``counts`` may include earlier summaries. However often that is repeated, a key's count is
     never too high, and too low by at most 1 / (capacity + 1) of everything counted.
     """
-    ranked = aggregate(counts, keys, "sum(n) AS n").orderBy(F.desc("n"), *keys)
-    top = pin(ranked.limit(capacity + 1), lowest="min(n)")
+    ranked = counts.groupBy(*keys).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), *keys)
+    top = pin(ranked.limit(capacity + 1), lowest=F.min("n"))
     excess = top.totals["lowest"] if top.n_rows > capacity else 0
-    return top.frame.selectExpr(*keys, f"n - {excess} AS n").where("n > 0")
+    return top.frame.withColumn("n", F.col("n") - excess).where(F.col("n") > 0)

@@ -2,28 +2,28 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flatworth.errors import EmptyInput
 from flatworth.functions.text import strip_white_space
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.lookup import lookup
-from flatworth.operators.running import Running, with_running
-from flatworth.operators.sizing import Measured, pin
-from flatworth.schemas import LISTING, USUAL_RANGES
+from flatworth.scaling.lookup import lookup
+from flatworth.scaling.running import Running, with_running
+from flatworth.scaling.sizing import Measured, pin
+from flatworth.schemas import PRICED_FLAT, USUAL_RANGES
 
 log = logging.getLogger(__name__)
 
-_SUCCEEDED = "http_status = 200"
-_FAILED = "NOT http_status <=> 200"
-_NAME_IN_LINE = f"substring_index({strip_white_space('line')}, ',', 1)"
+# The fewest and the most listings that are drawn for one call.
+LISTINGS_PER_CALL = (20, 100)
+
+_HTTP_OK = 200
 _NAMES_PER_PAGE = 10_000
 
 
 def fetched_streets(feed: DataFrame) -> DataFrame:
     """Each ``street`` in a successful response: after the header, every line's text up to its first comma."""
-    lines = feed.where(_SUCCEEDED).selectExpr("fetch_id", "posexplode(split(body, '\n')) AS (line_no, line)")
-    return lines.where("line_no > 0").selectExpr("fetch_id", f"{_NAME_IN_LINE} AS street").where("street <> ''")
+    return feed.where(_succeeded()).select("fetch_id", F.explode(_streets_in_body()).alias("street"))
 
 
 def street_lists(feed: DataFrame, archive: DataFrame) -> DataFrame:
@@ -31,25 +31,23 @@ def street_lists(feed: DataFrame, archive: DataFrame) -> DataFrame:
 
     ``archive`` holds ``name`` and ``weight``.
     """
-    fetched = aggregate(fetched_streets(feed), ["fetch_id", "street"], "count(*) AS weight", "false AS from_archive")
-
-    failed = feed.where(_FAILED).select("fetch_id")
+    counted = fetched_streets(feed).groupBy("fetch_id", "street").agg(F.count("*").alias("weight"))
+    fetched = counted.withColumn("from_archive", F.lit(False))
+    failed = feed.where(~_succeeded()).select("fetch_id")
     log.info("%d calls failed and fall back to the archive", failed.count())
+
     # Every failed call gets the whole archive. It is looked up in pages, so no value grows with it.
-    archived = pin(archive)
+    archived = pin(archive.select(F.col("name").alias("street"), "weight"))
     n_pages = archived.n_rows // _NAMES_PER_PAGE + 1
-    pages = aggregate(
-        archived.frame,
-        [f"pmod(hash(name), {n_pages}) AS page"],
-        "collect_list(struct(name AS street, weight)) AS streets",
-    )
-    wanted = failed.selectExpr("fetch_id", f"explode(sequence(0, {n_pages - 1})) AS page")
-    fallback = lookup(wanted, archived.derive(pages), ["page"])
-    return fetched.unionByName(fallback.selectExpr("fetch_id", "inline(streets)", "true AS from_archive"))
+    page = F.pmod(F.hash("street"), F.lit(n_pages)).alias("page")
+    pages = archived.frame.groupBy(page).agg(F.collect_list(F.struct("street", "weight")).alias("streets"))
+    wanted = failed.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
+    fallback = lookup(wanted, archived.derive(pages), ["page"]).select("fetch_id", F.inline("streets"))
+    return fetched.unionByName(fallback.withColumn("from_archive", F.lit(True)))
 
 
 def sample_listings(
-    feed: DataFrame, archive: DataFrame, cities: DataFrame, per_call: tuple[int, int] = (20, 100), seed: int = 0
+    feed: DataFrame, archive: DataFrame, cities: DataFrame, per_call: tuple[int, int] = LISTINGS_PER_CALL, seed: int = 0
 ) -> DataFrame:
     """Draw listings for each call of the feed, to try the service out or put load on it.
 
@@ -58,33 +56,44 @@ def sample_listings(
     and the row number, so reruns and retried tasks give the same rows. A call without streets gives none.
     """
 
-    def draw(what: str, low: int | str, high: int | str, row: str = "row_no") -> str:
-        return f"({low} + pmod(xxhash64({seed}L, '{what}', fetch_id, {row}), {high} - {low} + 1))"
+    def draw(what: str, low: int, high: int | Column, *row: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(f"{what} {seed}"), "fetch_id", *row), F.lit(high - low + 1)) + low
 
     def draw_name(rows: DataFrame, tickets: Measured, column: str) -> DataFrame:
-        drawn = rows.selectExpr("*", f"{draw(column, 1, max(tickets.n_rows, 1))} AS ticket")
-        return lookup(drawn, tickets, ["ticket"], "inner").drop("ticket").withColumnRenamed("name", column)
+        drawn = rows.withColumn("ticket", draw(column, 1, max(tickets.n_rows, 1), "row_no"))
+        found = lookup(drawn, tickets, ["ticket"]).where(F.isnotnull("name"))
+        return found.drop("ticket").withColumnRenamed("name", column)
 
     city_tickets = _tickets(cities)
     if city_tickets.n_rows == 0:
         raise EmptyInput("the city list has no names")
-    row_numbers = f"explode(sequence(1, {draw('size', *per_call, row='0')})) AS row_no"
-    streets = f"filter(transform(split(body, '\n'), line -> {_NAME_IN_LINE}), (name, i) -> i > 0 AND name <> '')"
+    row_numbers = F.explode(F.sequence(F.lit(1), draw("size", *per_call))).alias("row_no")
+    street_no = draw("street", 0, F.size("streets") - 1, "row_no").cast("int")
     fetched = (
-        feed.where(_SUCCEEDED)
-        .selectExpr("fetch_id", f"explode(array({streets})) AS streets")
-        .where("size(streets) > 0")
-        .selectExpr("*", row_numbers)
-        .selectExpr("fetch_id", "row_no", f"streets[CAST({draw('street', 1, 'size(streets)')} AS INT) - 1] AS street")
+        feed.where(_succeeded())
+        .select("fetch_id", _streets_in_body().alias("streets"))
+        .where(F.size("streets") > 0)
+        .select("*", row_numbers)
+        .select("fetch_id", "row_no", F.get("streets", street_no).alias("street"))
     )
-    fallback = draw_name(feed.where(_FAILED).selectExpr("fetch_id", row_numbers), _tickets(archive), "street")
-    numbers = (f"CAST({draw(name, *limits)} AS {LISTING[name]}) AS {name}" for name, limits in USUAL_RANGES.items())
+    fallback = draw_name(feed.where(~_succeeded()).select("fetch_id", row_numbers), _tickets(archive), "street")
+    numbers = {name: draw(name, *ends, "row_no").cast(PRICED_FLAT[name]) for name, ends in USUAL_RANGES.items()}
     placed = draw_name(fetched.unionByName(fallback), city_tickets, "city")
-    return placed.selectExpr("fetch_id", "row_no", "city", "street", *numbers)
+    return placed.withColumns(numbers).select("fetch_id", "row_no", *PRICED_FLAT)
+
+
+def _succeeded() -> Column:
+    return F.col("http_status").eqNullSafe(_HTTP_OK)
+
+
+def _streets_in_body() -> Column:
+    names = F.transform(F.split("body", "\n"), lambda line: F.substring_index(strip_white_space(line), ",", 1))
+    return F.filter(names, lambda name, line_no: (line_no > 0) & (name != ""))
 
 
 def _tickets(names: DataFrame) -> Measured:
     """Number a weighted list from 1, giving each name as many tickets as its weight."""
-    weighted = pin(names.selectExpr("*", "0 AS list_no"))
+    weighted = pin(names.withColumn("list_no", F.lit(0)))
     placed = with_running(weighted, ["list_no"], ["name"], n_before=Running("sum", "weight", "before"))
-    return pin(placed.selectExpr("name", "explode(sequence(n_before + 1, n_before + weight)) AS ticket"))
+    tickets = F.sequence(F.col("n_before") + 1, F.col("n_before") + F.col("weight"))
+    return pin(placed.select("name", F.explode(tickets).alias("ticket")))

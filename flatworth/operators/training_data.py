@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flatworth.errors import EmptyInput
+from flatworth.functions.conditions import filled
 from flatworth.functions.hashing import percent_bucket
-from flatworth.functions.literals import literal
-from flatworth.operators.validation import filled
 from flatworth.schemas import NAMES, PRICED_FLAT
 from flatworth.sources.tables import SnapshotTable
 
@@ -19,56 +19,64 @@ FIRST_VALIDATION_BUCKET = 64
 FIRST_TEST_BUCKET = 80
 N_FOLDS = 5
 
-BUCKET = percent_bucket(PRICED_FLAT)
-IS_TRAINING = f"bucket < {FIRST_TEST_BUCKET}"
-IS_TEST = f"bucket >= {FIRST_TEST_BUCKET}"
-SIDE = f"CASE WHEN bucket < {FIRST_VALIDATION_BUCKET} THEN 'fit' WHEN {IS_TRAINING} THEN 'validation' ELSE 'test' END"
 
-
-def in_window(run_date: date, days: int = WINDOW_DAYS) -> str:
-    """The condition that a listing was loaded at most ``days`` before the run date, or after it."""
-    return f"created_at >= {literal(run_date - timedelta(days))}"
+def in_window(run_date: date, days: int = WINDOW_DAYS) -> Column:
+    """Whether a listing was loaded at most ``days`` before the run date, or after it."""
+    return F.col("created_at") >= run_date - timedelta(days)
 
 
 def usable_listings(listings: DataFrame, run_date: date, days: int = WINDOW_DAYS) -> DataFrame:
     """The listings in the training window that have all five values."""
-    return listings.where(f"{in_window(run_date, days)} AND {filled(PRICED_FLAT)}")
+    return listings.where(in_window(run_date, days) & filled(PRICED_FLAT))
+
+
+def with_side(listings: DataFrame) -> DataFrame:
+    """Add ``bucket``, from 0 to 99, and the ``side`` that it belongs to: fit, validation or test.
+
+    The bucket is a hash of the listing's values. Copies share it, so none is both learned and tested.
+    """
+    bucket = F.col("bucket")
+    side = F.when(bucket < FIRST_VALIDATION_BUCKET, "fit").when(bucket < FIRST_TEST_BUCKET, "validation")
+    return listings.withColumn("bucket", percent_bucket(PRICED_FLAT)).withColumn("side", side.otherwise("test"))
 
 
-def with_bucket(listings: DataFrame) -> DataFrame:
-    """Add ``bucket``, from 0 to 99. Copies of a listing share it, so none is both learned and tested."""
-    return listings.selectExpr("*", f"{BUCKET} AS bucket")
+def hold_out(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training listings, on the fit and validation sides, and the test listings."""
+    is_training = percent_bucket(PRICED_FLAT) < FIRST_TEST_BUCKET
+    return listings.where(is_training), listings.where(~is_training)
 
 
 def with_fold(listings: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Add the cross-validation ``fold``."""
-    return listings.selectExpr("*", f"{BUCKET} % {n_folds} AS fold")
+    return listings.withColumn("fold", percent_bucket(PRICED_FLAT) % n_folds)
 
 
 def take_snapshot(listings: DataFrame, folder: str, run_date: date, days: int = WINDOW_DAYS) -> DataFrame:
-    """Freeze the window's listings that have a city and a street, so that appends cannot change them.
+    """Store the window's listings that have a city and a street, so that a training can be repeated later.
 
     The snapshot is kept under its run date and replaces an earlier one for that date.
     Raises ``EmptyInput`` if there is no such listing.
     """
     snapshot = SnapshotTable(listings.sparkSession, f"{folder}/run_date={run_date}")
-    kept = listings.where(f"{in_window(run_date, days)} AND {filled(NAMES)}")
+    kept = listings.where(in_window(run_date, days) & filled(NAMES))
     complaint = f"no listing with a city and a street was loaded since {run_date - timedelta(days)}"
-    snapshot.replace(kept.selectExpr(*PRICED_FLAT), if_empty=EmptyInput(complaint))
+    snapshot.replace(kept.select(*PRICED_FLAT), if_empty=EmptyInput(complaint))
     return snapshot.read()
 
 
 def input_funnel(listings: DataFrame, run_dates: Sequence[date], days: int = WINDOW_DAYS) -> DataFrame:
     """For each run date, how many listings are left after each of the trainer's filters. One pass."""
+    is_named, is_usable = filled(NAMES), filled(PRICED_FLAT)
 
-    def funnel(run_date: date) -> str:
+    def funnel(run_date: date) -> Column:
         recent = in_window(run_date, days)
-        return f"""struct(
-            {literal(run_date)} AS run_date,
-            count(*) AS n_table,
-            count_if({recent}) AS n_window,
-            count_if({recent} AND {filled(NAMES)}) AS n_named,
-            count_if({recent} AND {filled(PRICED_FLAT)}) AS n_usable)"""
-
-    funnels = listings.selectExpr(f"array({', '.join(map(funnel, run_dates))}) AS funnels")
-    return funnels.selectExpr("inline(funnels)").selectExpr("*", "n_usable > 0 AS can_train")
+        return F.struct(
+            F.lit(run_date).alias("run_date"),
+            F.count("*").alias("n_table"),
+            F.count_if(recent).alias("n_window"),
+            F.count_if(recent & is_named).alias("n_named"),
+            F.count_if(recent & is_usable).alias("n_usable"),
+        )
+
+    funnels = listings.agg(F.array(*map(funnel, run_dates)).alias("funnels"))
+    return funnels.select(F.inline("funnels")).withColumn("can_train", F.col("n_usable") > 0)

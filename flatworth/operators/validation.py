@@ -3,51 +3,55 @@
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flatworth.functions.literals import literal
-from flatworth.schemas import FLAT, LISTING, MAX_NAME_LENGTH, NAMES, USUAL_RANGES, Fields
-
-ACCEPTED = "reason IS NULL"
-REJECTED = "reason IS NOT NULL"
+from flatworth.functions.conditions import first_match
+from flatworth.operators.codec import has_member
+from flatworth.schemas import MAX_NAME_LENGTH, NAMES, USUAL_RANGES
 
 
 class Rule(NamedTuple):
-    """A message for which the SQL condition ``broken`` holds is rejected for ``reason`` in ``field``."""
+    """A message for which ``broken`` holds is rejected for ``reason`` in ``field``."""
 
     field: str | None
     reason: str
-    broken: str
+    broken: Column
 
 
-UNREADABLE = Rule(None, "unreadable", "NOT readable")
+def readable() -> Rule:
+    """The payload must be a complete JSON object."""
+    return Rule(None, "unreadable", ~F.col("readable"))
 
 
 def required(field: str) -> list[Rule]:
     """The field must have a value. One that was sent, yet decoded as null, had the wrong type."""
-    sent = f"from_json(payload, '{field} string').{field} IS NOT NULL"
-    return [Rule(field, "mistyped", f"{field} IS NULL AND {sent}"), Rule(field, "missing", f"{field} IS NULL")]
+    return [Rule(field, "mistyped", F.isnull(field) & has_member(field)), Rule(field, "missing", F.isnull(field))]
 
 
 def fits_column(name: str) -> Rule:
     """The name must fit the listings table."""
-    return Rule(name, "too_long", f"length({name}) > {MAX_NAME_LENGTH}")
+    return Rule(name, "too_long", F.length(name) > MAX_NAME_LENGTH)
 
 
 def in_usual_range(number: str) -> Rule:
     """The number must be one that an ordinary flat has."""
-    low, high = USUAL_RANGES[number]
-    return Rule(number, "out_of_range", f"{number} < {low} OR {number} > {high}")
+    return Rule(number, "out_of_range", ~F.col(number).between(*USUAL_RANGES[number]))
+
+
+def storable() -> list[Rule]:
+    """The loader's rules: a listing may have any gaps, as long as the table can hold it."""
+    return [readable(), *map(fits_column, NAMES)]
 
 
 def complete(fields: Iterable[str]) -> list[Rule]:
     """The message must be readable and have all of ``fields``."""
-    return [UNREADABLE, *(rule for field in fields for rule in required(field))]
+    return [readable(), *(rule for field in fields for rule in required(field))]
 
 
-def strict(fields: Fields) -> list[Rule]:
+def strict(fields: Iterable[str]) -> list[Rule]:
     """Field by field: present, of the right type, and of the usual length or range."""
-    rules = [UNREADABLE]
+    rules = [readable()]
     for field in fields:
         rules += required(field)
         if field in NAMES:
@@ -57,18 +61,26 @@ def strict(fields: Fields) -> list[Rule]:
     return rules
 
 
-STORABLE_LISTING = [UNREADABLE, *map(fits_column, NAMES)]
-COMPLETE_LISTING = complete(LISTING)
-PRICEABLE_REQUEST = complete(FLAT)
+def screen(decoded: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the ``field`` and ``reason`` of the first broken rule.
 
+    Both are null for an accepted message, and so is its ``payload``, which it no longer needs.
+    """
+    rule_no = F.col("_rule_no")
+    verdict = {
+        "field": F.get(F.lit([rule.field for rule in rules]), rule_no).cast("string"),
+        "reason": F.get(F.lit([rule.reason for rule in rules]), rule_no),
+        "payload": F.when(F.isnotnull(rule_no), F.col("payload")),
+    }
+    judged = decoded.withColumn("_rule_no", first_match((rule.broken, number) for number, rule in enumerate(rules)))
+    return judged.withColumns(verdict).drop("_rule_no")
 
-def screen(decoded: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the ``field`` and ``reason`` of the first broken rule; both are null for an accepted message."""
-    fields = " ".join(f"WHEN {rule.broken} THEN {literal(rule.field)}" for rule in rules)
-    reasons = " ".join(f"WHEN {rule.broken} THEN {literal(rule.reason)}" for rule in rules)
-    return decoded.selectExpr("*", f"CAST(CASE {fields} END AS STRING) AS field", f"CASE {reasons} END AS reason")
+
+def accepted(screened: DataFrame) -> DataFrame:
+    """The screened messages that broke no rule."""
+    return screened.where(F.isnull("reason"))
 
 
-def filled(columns: Iterable[str]) -> str:
-    """The condition that none of the columns is null. Unlike ``dropna``, it is pushed into scans."""
-    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+def rejected(screened: DataFrame) -> DataFrame:
+    """The screened messages that broke a rule."""
+    return screened.where(F.isnotnull("reason"))

@@ -3,15 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flatworth.operators.city_names import match_official_cities
+from flatworth.operators.clipping import clip_until_stable
 from flatworth.operators.copies import collapse_replays, with_stable_ids
-from flatworth.operators.listings import clean_listings, price_periods
-from flatworth.operators.outliers import city_fences, clip_until_stable, flag_outliers
+from flatworth.operators.listings import build_clean_layer, price_periods
+from flatworth.operators.outliers import city_fences, flag_outliers
 from flatworth.operators.quality import column_quality
-from flatworth.operators.sizing import tally
-from flatworth.operators.spelling import match_official_cities, unify_streets
-from flatworth.operators.street_feed import fetched_streets
-from flatworth.plans.inputs import as_table, city_list, street_archive
+from flatworth.operators.street_names import unify_streets
+from flatworth.plans.inputs import as_table, city_list, known_streets
+from flatworth.scaling.sizing import tally
 from flatworth.session import new_workspace
 from flatworth.sources.dataset import read_messages, read_table
 from flatworth.sources.tables import SnapshotTable
@@ -22,10 +24,8 @@ log = logging.getLogger(__name__)
 def clean_listing_layer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build, or replace in ``folder``, the layer of tidy current listings and the list of rejected messages."""
     folder = folder or new_workspace(spark, "clean-layer")
-    clean, rejected = clean_listings(read_messages(spark, data_dir, "listings"))
-    SnapshotTable(spark, f"{folder}/rejected").replace(rejected)
     layer = SnapshotTable(spark, f"{folder}/listings", ["created_at"])
-    layer.replace(clean.hint("rebalance", "created_at"))
+    build_clean_layer(read_messages(spark, data_dir, "listings"), layer, SnapshotTable(spark, f"{folder}/rejected"))
     return layer.read()
 
 
@@ -41,8 +41,9 @@ def stable_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listings without the copies that replayed batches left, and log how many those were."""
-    runs, totals = tally(collapse_replays(read_table(spark, data_dir, "flats")), n_removed="sum(n_copies - 1)")
-    stored = as_table(runs, "listings-without-replays")
+    runs = collapse_replays(read_table(spark, data_dir, "flats"))
+    counted, totals = tally(runs, n_removed=F.sum(F.col("n_copies") - 1))
+    stored = as_table(counted, "listings-without-replays")
     log.info("removed %d replayed rows", totals.get["n_removed"] or 0)
     return stored
 
@@ -55,9 +56,8 @@ def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_name_unification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a mapping from each city's spellings of a street to one name, guided by the name service."""
-    fetched = fetched_streets(read_table(spark, data_dir, "street_feed")).selectExpr("street AS name", "1L AS weight")
-    known = fetched.unionByName(street_archive(spark, data_dir))
-    return as_table(unify_streets(read_table(spark, data_dir, "flats"), known), "street-spellings")
+    mapping = unify_streets(read_table(spark, data_dir, "flats"), known_streets(spark, data_dir))
+    return as_table(mapping, "street-spellings")
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

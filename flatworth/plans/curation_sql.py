@@ -18,7 +18,8 @@ CLEAN_LISTING_LAYER = f"""
 
 LISTING_PRICE_HISTORY = f"""
     WITH posts AS (
-        SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY {_LISTING} ORDER BY sent_at, msg_offset) AS changed
+        SELECT *,
+            price IS DISTINCT FROM lag(price) OVER (PARTITION BY {_LISTING} ORDER BY sent_at, msg_offset) AS changed
         FROM {LISTINGS} WHERE id IS NOT NULL AND {PRICED_FLAT}),
     numbered AS (
         SELECT *, count(*) FILTER (changed) OVER (PARTITION BY {_LISTING} ORDER BY sent_at, msg_offset) AS version_no
@@ -41,7 +42,8 @@ PRICE_OUTLIERS = """
         CASE WHEN city IS NULL OR price IS NULL THEN 'unknown'
             WHEN price < low_fence THEN 'low' WHEN price > high_fence THEN 'high' ELSE 'ok' END AS verdict
     FROM flats
-    LEFT JOIN (SELECT city, quantile_cont(CAST(price AS DOUBLE), [0.25, 0.75]) AS q FROM flats GROUP BY city) USING (city)"""
+    LEFT JOIN (SELECT city, quantile_cont(CAST(price AS DOUBLE), [0.25, 0.75]) AS q FROM flats GROUP BY city)
+        USING (city)"""
 
 _INVALID = {
     "city": f"length(city) NOT BETWEEN 1 AND 100 OR regexp_matches(city, '^{_PADDING}|{_PADDING}$')",

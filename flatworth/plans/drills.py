@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flatworth.functions.literals import literal
+from flatworth.frames import union_all
 from flatworth.operators.codec import decode
+from flatworth.operators.listings import sent_between
 from flatworth.plans.inputs import LOAD_DATE, saved_models
 from flatworth.schemas import PRICED_FLAT, REPLY
 from flatworth.session import new_workspace
@@ -54,15 +56,15 @@ def ingest_listings_restart(spark: SparkSession, data_dir: str, outage_start: da
     quarantine = quarantine_table(spark, f"{work}/quarantine")
     messages = read_messages(spark, data_dir, "listings")
 
-    topic.restore(messages.where(f"sent_at < {literal(outage_start)}"))
+    topic.restore(sent_between(messages, None, outage_start))
     crashing = StreamOptions(f"{work}/checkpoint", on_batch=stop_before_progress_is_recorded)
     await_outage(ingest_listings(topic, listings, quarantine, crashing))
-    topic.restore(messages.where(f"sent_at >= {literal(outage_start)}"))
+    topic.restore(sent_between(messages, outage_start, None))
     for _ in range(2):
         ingest_listings(topic, listings, quarantine, StreamOptions(crashing.checkpoint)).awaitTermination()
 
-    stored = listings.read().selectExpr("msg_offset", "'stored' AS outcome", *PRICED_FLAT)
-    return stored.unionByName(quarantine.read().selectExpr("msg_offset", "reason AS outcome"), allowMissingColumns=True)
+    stored = listings.read().select("msg_offset", F.lit("stored").alias("outcome"), *PRICED_FLAT)
+    return union_all([stored, quarantine.read().select("msg_offset", F.col("reason").alias("outcome"))])
 
 
 def score_requests_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +80,13 @@ def score_requests_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, "replies", f"{work}/topic")
     scorer(topic).awaitTermination()
 
-    sent = decode(topic.read(), REPLY).selectExpr("'topic' AS sink", "CAST(msg_key AS BIGINT) AS msg_offset", *REPLY)
-    stored = table.read().selectExpr("'table'", "request_offset", "CAST(id AS BIGINT)", "CAST(prediction AS DOUBLE)")
-    return sent.union(stored)
+    sent = _held_by("topic", decode(topic.read(), REPLY), "msg_key")
+    return sent.unionByName(_held_by("table", table.read(), "request_offset"))
+
+
+def _held_by(sink: str, replies: DataFrame, request_offset: str) -> DataFrame:
+    return replies.select(
+        F.lit(sink).alias("sink"),
+        F.col(request_offset).cast("bigint").alias("msg_offset"),
+        *(F.col(name).cast(kind) for name, kind in REPLY.items()),
+    )

@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flatworth.functions.conditions import filled
+from flatworth.models.moments import product_table
 from flatworth.operators.codec import decode
 from flatworth.operators.dictionary import Dictionary, count_names, extend_labels
-from flatworth.operators.features import assemble, one_hot, out_of_fold_price_levels, product_sums
-from flatworth.operators.sizing import pin
-from flatworth.operators.training_data import SIDE, in_window, input_funnel, take_snapshot, usable_listings, with_bucket
-from flatworth.operators.validation import filled
-from flatworth.plans.inputs import RUN_DATE, as_table, decoded_requests, recent_listings, saved_models
-from flatworth.schemas import FEATURES, LISTING, PRICED_FLAT
+from flatworth.operators.features import assemble, one_hot, out_of_fold_price_levels
+from flatworth.operators.training_data import in_window, input_funnel, take_snapshot, usable_listings, with_side
+from flatworth.plans.inputs import RUN_DATE, as_table, decoded_requests, encoded_listings, recent_listings, saved_models
+from flatworth.scaling.sizing import pin
+from flatworth.schemas import FEATURES, LISTING, NAMES, PRICED_FLAT
 from flatworth.session import new_workspace
 from flatworth.sources.dataset import read_messages, read_table
 from flatworth.sources.tables import SnapshotTable
@@ -33,8 +35,7 @@ def training_snapshot(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 def train_test_split(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each usable listing with its hash bucket and its side: fit, validation or test."""
-    usable = usable_listings(read_table(spark, data_dir, "flats"), run_date)
-    return with_bucket(usable).selectExpr("*", f"{SIDE} AS side")
+    return with_side(usable_listings(read_table(spark, data_dir, "flats"), run_date))
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +46,13 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_categories_keep(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Encode every listing with the training window's dictionaries; other names share one extra index."""
     flats = read_table(spark, data_dir, "flats")
-    return Dictionary.fit(flats.where(f"{in_window(run_date)} AND {filled(['city', 'street'])}")).encode(flats)
+    return Dictionary.fit(flats.where(in_window(run_date) & filled(NAMES))).encode(flats)
 
 
 def index_categories_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the requests whose city and street the current model knows, and log how many others there are."""
     dictionary = saved_models(spark, data_dir).current().dictionary
-    encoded = pin(dictionary.encode(decoded_requests(spark, data_dir), "skip").selectExpr("msg_offset", "id", *FEATURES))
+    encoded = pin(dictionary.encode(decoded_requests(spark, data_dir), "skip").select("msg_offset", "id", *FEATURES))
     log.info("skipped %d requests", read_table(spark, data_dir, "request_messages").count() - encoded.n_rows)
     return encoded.frame
 
@@ -61,7 +62,7 @@ def unseen_categories(spark: SparkSession, data_dir: str, strict: bool = False)
     dictionary, requests = saved_models(spark, data_dir).current().dictionary, decoded_requests(spark, data_dir)
     if strict:
         dictionary.require_known(requests)
-    names = count_names(requests, (), "min(msg_offset) AS first_offset", "max(sent_at) AS last_sent_at")
+    names = count_names(requests, first_offset=F.min("msg_offset"), last_sent_at=F.max("sent_at"))
     return dictionary.unlisted(names).withColumnRenamed("n_rows", "n_requests")
 
 
@@ -77,10 +78,9 @@ def feature_vectors(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Each usable listing with its feature vector. Logs how many recent listings are left out for nulls."""
-    usable = recent_listings(spark, data_dir, run_date)
-    vectors = assemble(Dictionary.fit(usable).encode(usable), features)
-    funnel = input_funnel(read_table(spark, data_dir, "flats"), [run_date]).collect()[0]
-    log.info("left out %d listings with nulls", funnel.n_window - funnel.n_usable)
+    vectors = assemble(encoded_listings(spark, data_dir, run_date), features)
+    incomplete = read_table(spark, data_dir, "flats").where(in_window(run_date) & ~filled(PRICED_FLAT))
+    log.info("left out %d listings with nulls", incomplete.count())
     return vectors.select(*PRICED_FLAT, "features")
 
 
@@ -97,5 +97,4 @@ def address_price_encoding(spark: SparkSession, data_dir: str, run_date: date =
 
 def feature_moments(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The sums of products, and the correlations, among the features and the price."""
-    usable = recent_listings(spark, data_dir, run_date)
-    return product_sums(Dictionary.fit(usable).encode(usable), [*FEATURES, "price"])
+    return product_table(encoded_listings(spark, data_dir, run_date))

@@ -27,7 +27,8 @@ TRAINING_SNAPSHOT = f"""
     SELECT {VALUES} FROM flats WHERE created_at >= DATE '2025-03-03' AND city IS NOT NULL AND street IS NOT NULL"""
 
 TRAIN_TEST_SPLIT = f"""
-    SELECT *, {BUCKET} AS bucket, CASE WHEN bucket < 64 THEN 'fit' WHEN bucket < 80 THEN 'validation' ELSE 'test' END AS side
+    SELECT *, {BUCKET} AS bucket,
+        CASE WHEN bucket < 64 THEN 'fit' WHEN bucket < 80 THEN 'validation' ELSE 'test' END AS side
     FROM {RECENT}"""
 
 CATEGORY_DICTIONARY = f"SELECT * FROM {dictionary('flats')}"
@@ -59,9 +60,11 @@ FEATURE_VECTORS = f"""
 
 ONE_HOT_FEATURES = f"""
     SELECT {VALUES}, 2 + n_cities + n_streets AS n_slots,
-        list_where([0, 1, 2 + city_index, 2 + n_cities + street_index], [floor <> 0, rooms <> 0, true, true]) AS positions,
+        list_where([0, 1, 2 + city_index, 2 + n_cities + street_index], [floor <> 0, rooms <> 0, true, true])
+            AS positions,
         [CAST(weight AS DOUBLE) FOR weight IN [floor, rooms, 1, 1] IF weight <> 0] AS weights
-    FROM (SELECT *, max(city_index + 1) OVER () AS n_cities, max(street_index + 1) OVER () AS n_streets FROM {ENCODED})"""
+    FROM (
+        SELECT *, max(city_index + 1) OVER () AS n_cities, max(street_index + 1) OVER () AS n_streets FROM {ENCODED})"""
 
 
 def _other_folds(total: str, place: str) -> str:
@@ -80,7 +83,8 @@ ADDRESS_PRICE_ENCODING = f"""
 
 FEATURE_MOMENTS = f"""
     WITH terms AS (
-        SELECT unnest(['one', 'floor', 'rooms', 'city_index', 'street_index', 'price']) AS term, unnest(range(1, 7)) AS i)
+        SELECT unnest(['one', 'floor', 'rooms', 'city_index', 'street_index', 'price']) AS term,
+            unnest(range(1, 7)) AS i)
     SELECT a.term AS term_a, b.term AS term_b, coalesce(sum(v[a.i] * v[b.i]), 0) AS sum_product,
         CASE WHEN min(v[a.i]) < max(v[a.i]) AND min(v[b.i]) < max(v[b.i]) THEN corr(v[a.i], v[b.i]) END AS correlation
     FROM terms a JOIN terms b ON a.i <= b.i

@@ -3,15 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flatworth.functions.conditions import filled
 from flatworth.models.store import ModelTables
 from flatworth.operators.codec import decode
+from flatworth.operators.dictionary import Dictionary
+from flatworth.operators.street_feed import fetched_streets
 from flatworth.operators.training_data import usable_listings
-from flatworth.operators.validation import filled
 from flatworth.schemas import FLAT, PRICED_FLAT, REQUEST
 from flatworth.session import new_workspace
 from flatworth.sources.dataset import read_messages, read_table
-from flatworth.sources.name_lists import read_name_lines
+from flatworth.sources.name_lists import CITY_COLUMN, STREET_COLUMN, read_name_lines
 from flatworth.sources.tables import SnapshotTable
 
 # The Monday after the last stored listing, and the Monday after the week that the topics retain.
@@ -24,7 +27,13 @@ REPLAY_BATCHES = 3
 
 def recent_listings(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     """The five values of the complete listings in the run date's training window."""
-    return usable_listings(read_table(spark, data_dir, "flats"), run_date).selectExpr(*PRICED_FLAT)
+    return usable_listings(read_table(spark, data_dir, "flats"), run_date).select(*PRICED_FLAT)
+
+
+def encoded_listings(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
+    """The :func:`recent_listings` with the indexes of dictionaries fitted on them."""
+    usable = recent_listings(spark, data_dir, run_date)
+    return Dictionary.fit(usable).encode(usable)
 
 
 def decoded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +43,7 @@ def decoded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priceable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that name a whole flat."""
-    return decoded_requests(spark, data_dir).where(filled(FLAT)).selectExpr("msg_offset", "sent_at", *FLAT)
+    return decoded_requests(spark, data_dir).where(filled(FLAT)).select("msg_offset", "sent_at", *FLAT)
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> ModelTables:
@@ -44,12 +53,19 @@ def saved_models(spark: SparkSession, data_dir: str) -> ModelTables:
 
 def city_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official cities, as ``name`` and ``weight``."""
-    return read_name_lines(read_table(spark, data_dir, "city_csv"), "city")
+    return read_name_lines(read_table(spark, data_dir, "city_csv"), CITY_COLUMN)
 
 
 def street_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived streets, as ``name`` and ``weight``."""
-    return read_name_lines(read_table(spark, data_dir, "street_csv"), "street_name")
+    return read_name_lines(read_table(spark, data_dir, "street_csv"), STREET_COLUMN)
+
+
+def known_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mention of a street by the name service or the archive, as ``name`` and ``weight``."""
+    fetched = fetched_streets(read_table(spark, data_dir, "street_feed"))
+    mentions = fetched.select(F.col("street").alias("name"), F.lit(1).alias("weight"))
+    return mentions.unionByName(street_archive(spark, data_dir))
 
 
 def as_table(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:

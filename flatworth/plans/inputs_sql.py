@@ -20,7 +20,8 @@ def decoded(table: str, fields: Fields) -> str:
     return f"""(
         SELECT *, document IS NOT NULL AS readable, {members}
         FROM (
-            SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\\s*[{{]') THEN payload END AS document
+            SELECT *,
+                CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\\s*[{{]') THEN payload END AS document
             FROM {table}))"""
 
 

@@ -25,7 +25,7 @@ def refresh_price_mart(
 ) -> DataFrame:
     """Build the four-week price mart for ``run_date``, then refresh it day by day up to ``load_date``."""
     posted = decode(read_messages(spark, data_dir, "listings"), PRICED_FLAT)
-    posted = posted.selectExpr(*PRICED_FLAT, f"{day_of('sent_at')} AS created_at")
+    posted = posted.select(*PRICED_FLAT, day_of("sent_at").alias("created_at"))
     listings = read_table(spark, data_dir, "flats").unionByName(posted)
     mart = RollingPriceMart(SnapshotTable(spark, new_workspace(spark, "price-mart")))
     for days in range((load_date - run_date).days + 1):

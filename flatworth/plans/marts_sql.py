@@ -5,12 +5,13 @@ from flatworth.plans.inputs_sql import LISTINGS
 _HAS_ADDRESS_AND_PRICE = "city IS NOT NULL AND street IS NOT NULL AND price IS NOT NULL"
 
 STREET_PRICE_MART = f"""
-    SELECT city, street, count(*) AS n_listings, avg(price) AS mean_price, median(CAST(price AS DOUBLE)) AS median_price,
-        max(created_at) AS last_created_at
+    SELECT city, street, count(*) AS n_listings, avg(price) AS mean_price,
+        median(CAST(price AS DOUBLE)) AS median_price, max(created_at) AS last_created_at
     FROM flats WHERE {_HAS_ADDRESS_AND_PRICE} GROUP BY ALL"""
 
 REFRESH_PRICE_MART = f"""
-    SELECT city, street, count(*) AS n_listings, avg(price) AS mean_price, min(price) AS min_price, max(price) AS max_price
+    SELECT city, street, count(*) AS n_listings, avg(price) AS mean_price,
+        min(price) AS min_price, max(price) AS max_price
     FROM (
         SELECT city, street, price, created_at FROM flats
         UNION ALL SELECT city, street, price, CAST(sent_at AS DATE) FROM {LISTINGS})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatworth.functions.literals import small_table
+from flatworth.frames import small_table
 from flatworth.models.linear import COEFFICIENTS
 from flatworth.models.store import load_model, load_notes
 from flatworth.operators.replies import disagreements, repair_table
@@ -43,7 +43,9 @@ def incremental_fit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_incrementally(source, model.dictionary, f"{work}/model", StreamOptions(f"{work}/checkpoint")).awaitTermination()
     notes = load_notes(spark, f"{work}/model") or {"n_rows": 0, "is_unique": False}
     fields = {**COEFFICIENTS, "rmse": "double"}
-    fit = (*load_model(spark, f"{work}/model").coefficients, notes["rmse"]) if notes["is_unique"] else [None] * len(fields)
+    fit = [None] * len(fields)
+    if notes["is_unique"]:
+        fit = [*load_model(spark, f"{work}/model").coefficients, notes["rmse"]]
     return small_table(spark, {"n_rows": "bigint", **fields}, [(notes["n_rows"], *fit)])
 
 

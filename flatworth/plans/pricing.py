@@ -2,11 +2,13 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from flatworth.models.evaluation import compare_models, evaluate_segments
 from flatworth.models.linear import ModelFamily
 from flatworth.models.pricing import legacy_prices, most_underpriced, price_ranges, reprice
+from flatworth.models.spark_ml import encodes_names, to_spark_ml
 from flatworth.models.store import load_model, save_model
 from flatworth.operators.marts import comparable_prices
 from flatworth.operators.quality import feature_drift
@@ -54,6 +56,15 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select("model_id", "msg_offset", "prediction")
 
 
+def spark_ml_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the current model in Spark ML's own format, load it with Spark ML, and let that price every request."""
+    model, path = saved_models(spark, data_dir).current(), new_workspace(spark, "spark-ml-model")
+    to_spark_ml(spark, model).save(path)
+    loaded, requests = PipelineModel.load(path), priceable_requests(spark, data_dir)
+    priced = loaded.transform(requests if encodes_names(loaded) else model.dictionary.encode(requests))
+    return priced.select("msg_offset", "prediction")
+
+
 def price_range_for_requests(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The recommendation for each request, with the range that the model's recent errors suggest."""
     model = saved_models(spark, data_dir).current()

@@ -37,7 +37,10 @@ EVALUATE_BY_SEGMENT = f"""
     FROM {scored(RECENT)} GROUP BY CUBE (city, rooms) HAVING count(*) > 0"""
 
 MODEL_SAVE_LOAD = f"""
-    SELECT model_id, msg_offset, prediction FROM {scored_by_id(f"(SELECT r.*, model_id FROM {PRICEABLE} r, saved_models)")}"""
+    SELECT model_id, msg_offset, prediction
+    FROM {scored_by_id(f"(SELECT r.*, model_id FROM {PRICEABLE} r, saved_models)")}"""
+
+SPARK_ML_MODEL_EXPORT = f"SELECT msg_offset, prediction FROM {scored(PRICEABLE)}"
 
 PRICE_RANGE_FOR_REQUESTS = f"""
     WITH spreads AS (
@@ -56,7 +59,8 @@ COMPARABLE_PRICE = f"""
         coalesce(a.found, c.found, r.found, everything.found).n AS n_comparables,
         coalesce(a.found, c.found, r.found, everything.found).median AS median_price
     FROM {REQUESTS}
-    LEFT JOIN (SELECT 'address' AS basis, city, street, rooms, {_MEDIAN} FROM {RECENT} GROUP BY ALL HAVING count(*) >= 5) a
+    LEFT JOIN (
+        SELECT 'address' AS basis, city, street, rooms, {_MEDIAN} FROM {RECENT} GROUP BY ALL HAVING count(*) >= 5) a
         USING (city, street, rooms)
     LEFT JOIN (SELECT 'city' AS basis, city, rooms, {_MEDIAN} FROM {RECENT} GROUP BY ALL HAVING count(*) >= 5) c
         USING (city, rooms)

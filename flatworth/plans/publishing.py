@@ -1,6 +1,7 @@
 """The sending side: street lists, sample listings, and tables published as messages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatworth.operators.codec import decode
 from flatworth.operators.street_feed import sample_listings, street_lists
@@ -38,5 +39,5 @@ def publish_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_received(topic: FolderTopic, fields: Fields) -> DataFrame:
-    members = "array_join(json_object_keys(payload), ',') AS members"
-    return decode(topic.read(), fields).selectExpr("payload", members, *fields)
+    members = F.array_join(F.json_object_keys("payload"), ",").alias("members")
+    return decode(topic.read(), fields).select("payload", members, *fields)

@@ -5,9 +5,10 @@ from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flatworth.functions.literals import literal
 from flatworth.models.store import ModelStore
+from flatworth.operators.listings import sent_between
 from flatworth.plans.inputs import LOAD_DATE, saved_models
 from flatworth.schemas import STORED_REPLY
 from flatworth.session import new_workspace
@@ -34,7 +35,7 @@ def score_requests_stream(spark: SparkSession, data_dir: str, load_date: date =
         StreamOptions(f"{work}/checkpoint"),
         load_date,
     ).awaitTermination()
-    return replies.read().selectExpr(*STORED_REPLY)
+    return replies.read().select(*STORED_REPLY)
 
 
 def score_with_model_swap_stream(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
@@ -60,7 +61,8 @@ def price_service_end_to_end(spark: SparkSession, data_dir: str, load_date: date
     service = PriceService.in_folder(new_workspace(spark, "service"), *topics, load_date)
     service.listings.append(read_table(spark, data_dir, "flats"))
     n_train = service.models.load(service.run_once()).notes["n_train"]
-    return _traced(service.replies).selectExpr("msg_offset", "id", f"{n_train}L AS n_train", "prediction")
+    replies = _traced(service.replies).withColumn("n_train", F.lit(n_train).cast("bigint"))
+    return replies.select("msg_offset", "id", "n_train", "prediction")
 
 
 def continuous_retrain_and_serve(
@@ -76,17 +78,19 @@ def continuous_retrain_and_serve(
     service = PriceService.in_folder(work, listings, requests, load_date)
     service.listings.append(read_table(spark, data_dir, "flats"))
     with service.running(cadence="250 milliseconds", retrain_every="500 milliseconds") as jobs:
-        for start, end in pairwise([datetime.min, *pauses, datetime.max]):
-            period = f"sent_at >= {literal(start)} AND sent_at < {literal(end)}"
-            requests.restore(read_messages(spark, data_dir, "requests").where(period))
+        for period in pairwise([None, *pauses, None]):
+            requests.restore(sent_between(read_messages(spark, data_dir, "requests"), *period))
             jobs.scorer.processAllAvailable()
-            listings.restore(read_messages(spark, data_dir, "listings").where(period))
+            listings.restore(sent_between(read_messages(spark, data_dir, "listings"), *period))
             jobs.loader.processAllAvailable()
             jobs.trainer.processAllAvailable()
     return _traced(service.replies)
 
 
 def _traced(replies: Table) -> DataFrame:
-    return replies.read().selectExpr(
-        "request_offset AS msg_offset", "CAST(id AS BIGINT) AS id", "model_id", "exact_prediction AS prediction"
+    return replies.read().select(
+        F.col("request_offset").alias("msg_offset"),
+        F.col("id").cast("bigint"),
+        "model_id",
+        F.col("exact_prediction").alias("prediction"),
     )

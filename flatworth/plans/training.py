@@ -5,35 +5,35 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatworth.functions.literals import small_table
+from flatworth.frames import small_table
+from flatworth.functions.conditions import filled
 from flatworth.models.experiments import backtest, compare_fencing, cross_validate
-from flatworth.models.linear import (
-    COEFFICIENTS,
-    SETTINGS,
-    Settings,
-    fit_linear,
-    least_squares,
-    objective,
-    standard_errors,
-)
+from flatworth.models.least_squares import fit_linear, least_squares, objective, standard_errors
+from flatworth.models.linear import COEFFICIENTS, SETTINGS, Settings
 from flatworth.models.moments import moments
 from flatworth.models.per_city import fit_city_models
 from flatworth.models.premiums import fit_premiums
 from flatworth.models.robust import fit_huber
 from flatworth.models.store import ModelStore
-from flatworth.models.training import SplitData, TrainingReport, challenge, train_model
+from flatworth.models.training import SplitData, challenge, train_model
 from flatworth.models.trees import boosted_trees, random_forest, train_and_test
-from flatworth.operators.dictionary import Dictionary
-from flatworth.operators.validation import filled
-from flatworth.plans.inputs import RUN_DATE, as_table, recent_listings, saved_models
+from flatworth.plans.inputs import RUN_DATE, as_table, encoded_listings, recent_listings, saved_models
 from flatworth.schemas import FEATURES, PRICED_FLAT
 from flatworth.session import new_workspace
-from flatworth.sources.dataset import read_table
+from flatworth.sources.dataset import read_table, table_path
+from flatworth.sources.tables import listings_table
+
+_REPORT = {"n_train": "bigint", "n_test": "bigint", **SETTINGS, "rmse": "double", "mae": "double", "r2": "double"}
+_CANDIDATE = {**SETTINGS, "n_fit": "bigint", "n_validation": "bigint", "validation_rmse": "double"}
+_TERM = {"term": "string", "coefficient": "double", "std_error": "double", "n_rows": "bigint"}
+_CONTENDER = {"contender": "string", "model_id": "bigint", "n_test": "bigint", "rmse": "double"}
 
 
 def train_price_model(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Tune twelve linear models, save the winner, and report its settings and test errors."""
-    return _as_row(spark, train_model(read_table(spark, data_dir, "flats"), new_workspace(spark, "model"), run_date))
+    listings = listings_table(spark, table_path(data_dir, "flats"))
+    n_train, n_test, settings, *errors = train_model(listings, new_workspace(spark, "model"), run_date)
+    return small_table(spark, _REPORT, [(n_train, n_test, *settings, *errors)])
 
 
 def grid_search_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -41,17 +41,16 @@ def grid_search_report(spark: SparkSession, data_dir: str, run_date: date = RUN_
     data = SplitData.of(recent_listings(spark, data_dir, run_date))
     errors = data.validation_errors()
     winner = min(errors, key=errors.get)
-    fields = {**SETTINGS, "n_fit": "bigint", "n_validation": "bigint", "validation_rmse": "double", "is_best": "boolean"}
     rows = [(*settings, data.fit.n, data.validation.n, rmse, settings == winner) for settings, rmse in errors.items()]
-    return as_table(small_table(spark, fields, rows), "candidates")
+    return as_table(small_table(spark, {**_CANDIDATE, "is_best": "boolean"}, rows), "candidates")
 
 
 def least_squares_fit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """What each feature adds to the price in the plain linear model, with its standard error."""
-    data = moments(_encoded_listings(spark, data_dir, run_date))
+    data = moments(encoded_listings(spark, data_dir, run_date))
     errors = standard_errors(data)
     rows = [(*term, data.n) for term in zip(("intercept", *FEATURES), least_squares(data), errors)]
-    return small_table(spark, {"term": "string", "coefficient": "double", "std_error": "double", "n_rows": "bigint"}, rows)
+    return small_table(spark, _TERM, rows)
 
 
 def elastic_net_path(
@@ -62,7 +61,7 @@ def elastic_net_path(
     l1_shares: Sequence[float] = (0.0, 0.3, 1.0),
 ) -> DataFrame:
     """The linear model under rising penalties, to see which features survive."""
-    data = moments(_encoded_listings(spark, data_dir, run_date))
+    data = moments(encoded_listings(spark, data_dir, run_date))
 
     def point(penalty: float, l1_share: float) -> tuple:
         settings = Settings(reg_param=penalty, elastic_net_param=l1_share)
@@ -75,7 +74,7 @@ def elastic_net_path(
 
 def robust_price_fit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The linear model under Huber's loss, which uses every listing yet is not dragged by mistyped prices."""
-    fit = fit_huber(_encoded_listings(spark, data_dir, run_date))
+    fit = fit_huber(encoded_listings(spark, data_dir, run_date))
     fields = {"n_rows": "bigint", **COEFFICIENTS, "error_scale": "double", "objective": "double"}
     return small_table(spark, fields, [(fit.n_rows, *fit.coefficients, fit.error_scale, fit.objective)])
 
@@ -92,12 +91,14 @@ def per_city_models(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 def random_forest_prices(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, seed: int = 42) -> DataFrame:
     """Train and save a random forest, and price the held-out listings."""
-    return train_and_test(recent_listings(spark, data_dir, run_date), random_forest(seed), new_workspace(spark, "forest"))
+    usable = recent_listings(spark, data_dir, run_date)
+    return train_and_test(usable, random_forest(seed), new_workspace(spark, "forest"))
 
 
 def boosted_tree_prices(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, seed: int = 42) -> DataFrame:
     """Train and save gradient-boosted trees, and price the held-out listings."""
-    return train_and_test(recent_listings(spark, data_dir, run_date), boosted_trees(seed), new_workspace(spark, "trees"))
+    usable = recent_listings(spark, data_dir, run_date)
+    return train_and_test(usable, boosted_trees(seed), new_workspace(spark, "trees"))
 
 
 def cross_validated_error(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -120,16 +121,5 @@ def promote_better_model(spark: SparkSession, data_dir: str, run_date: date = RU
     """Let a freshly trained model challenge the current one, in a copy of the model store."""
     store = saved_models(spark, data_dir).copy_to(ModelStore(spark, new_workspace(spark, "models")))
     contenders = challenge(store, recent_listings(spark, data_dir, run_date))
-    fields = {"contender": "string", "model_id": "bigint", "n_test": "bigint", "rmse": "double", "is_current": "boolean"}
     rows = [(role, *result, result.model_id == store.current_id()) for role, result in contenders.items()]
-    return small_table(spark, fields, rows)
-
-
-def _encoded_listings(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    usable = recent_listings(spark, data_dir, run_date)
-    return Dictionary.fit(usable).encode(usable)
-
-
-def _as_row(spark: SparkSession, report: TrainingReport) -> DataFrame:
-    fields = {"n_train": "bigint", "n_test": "bigint", **SETTINGS, "rmse": "double", "mae": "double", "r2": "double"}
-    return small_table(spark, fields, [(report.n_train, report.n_test, *report.settings, report.rmse, report.mae, report.r2)])
+    return small_table(spark, {**_CONTENDER, "is_current": "boolean"}, rows)

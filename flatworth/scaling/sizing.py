@@ -6,10 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from flatworth.frames import named
 from flatworth.session import broadcast_bytes, shared_folder, task_rows
 
 _BYTES_PER_VALUE = 16
@@ -17,7 +18,7 @@ _BYTES_PER_VALUE = 16
 
 @dataclass(frozen=True)
 class Measured:
-    """A frame that is cheap to read again, with upper bounds on its size."""
+    """A frame that is cheap to read again, with upper bounds on its size and any ``totals`` taken with them."""
 
     frame: DataFrame
     n_rows: int
@@ -26,11 +27,13 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether every executor may hold a copy."""
         n_bytes = self.text_bytes + self.n_rows * len(self.frame.columns) * _BYTES_PER_VALUE
         return n_bytes <= broadcast_bytes(self.frame.sparkSession)
 
     @property
     def fits_task(self) -> bool:
+        """Whether a single task may order all the rows."""
         return self.n_rows <= task_rows(self.frame.sparkSession)
 
     def for_join(self) -> DataFrame:
@@ -50,28 +53,31 @@ class Measured:
         return self.view(frame) if self.fits_task and self.fits_broadcast else pin(frame)
 
 
-def tally(frame: DataFrame, **totals: str) -> tuple[DataFrame, Observation]:
-    """Have the next action also compute ``n_rows`` and the given SQL aggregates, at no extra pass.
+def tally(frame: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action also compute ``n_rows`` and the given aggregates, at no extra pass.
 
     Call it after the last shuffle, where Spark counts each partition once despite retries. The action
     must not be a JDBC or Kafka write; those report nothing.
     """
     observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {"n_rows": "count(*)", **totals}.items()]
-    return frame.observe(observation, *aggregates), observation
+    return frame.observe(observation, *named({"n_rows": F.count("*"), **totals})), observation
 
 
-def pin(frame: DataFrame, **totals: str) -> Measured:
-    """Compute the frame once into a reliable checkpoint, measuring it and any ``totals`` on the way."""
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute the frame once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def pin(frame: DataFrame, **totals: Column) -> Measured:
+    """Checkpoint the frame, measuring it and any ``totals`` on the way."""
     counted, observation = tally(frame, text_bytes=_text_bytes(frame), **totals)
-    return _measured(counted.checkpoint(), observation.get)
+    return _measured(checkpointed(counted), observation.get)
 
 
-def measure(frame: DataFrame, **totals: str) -> Measured:
+def measure(frame: DataFrame, **totals: Column) -> Measured:
     """Measure, without copying it, a frame that is a plain read of stored rows."""
-    totals = {"n_rows": "count(*)", "text_bytes": _text_bytes(frame), **totals}
-    row = frame.selectExpr(*(f"{sql} AS {name}" for name, sql in totals.items())).first()
+    row = frame.agg(*named({"n_rows": F.count("*"), "text_bytes": _text_bytes(frame), **totals})).first()
     return _measured(frame, row.asDict())
 
 
@@ -79,11 +85,12 @@ def _measured(frame: DataFrame, totals: Mapping[str, Any]) -> Measured:
     return Measured(frame, totals["n_rows"], totals["text_bytes"] or 0, totals)
 
 
-def _text_bytes(frame: DataFrame) -> str:
-    lengths = ["0L"]
+def _text_bytes(frame: DataFrame) -> Column:
+    """The bytes in all values of variable width. Nested values are counted as the JSON that spells them."""
+    texts = []
     for column in frame.schema:
         if isinstance(column.dataType, StringType):
-            lengths.append(f"coalesce(octet_length({column.name}), 0)")
+            texts.append(column.name)
         elif isinstance(column.dataType, ArrayType | MapType | StructType):
-            lengths.append(f"coalesce(octet_length(to_json({column.name})), 0)")
-    return f"sum({' + '.join(lengths)})"
+            texts.append(F.to_json(column.name))
+    return F.sum(F.octet_length(F.concat_ws("", *texts)))

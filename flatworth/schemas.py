@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 
+# Column names, in order, with their Spark types.
 Fields = Mapping[str, str]
 
 NAMES = ("city", "street")
+# The one feature order that training and scoring share.
 FEATURES = ("floor", "rooms", "city_index", "street_index")
 
 FLAT = {"city": "string", "street": "string", "floor": "int", "rooms": "int"}

@@ -9,6 +9,7 @@ from flatworth.errors import BadSetting
 
 BROADCAST_BYTES = "spark.flatworth.broadcastBytes"
 TASK_ROWS = "spark.flatworth.taskRows"
+GRACE_SECONDS = "spark.flatworth.graceSeconds"
 
 
 def build_session(app_name: str) -> SparkSession:
@@ -30,7 +31,12 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may order. Larger groups are split."""
-    return int(spark.conf.get(TASK_ROWS, "1000000"))
+    return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
+def grace_seconds(spark: SparkSession) -> float:
+    """How long the replaced content of a table is kept for the readers that still use it."""
+    return float(spark.conf.get(GRACE_SECONDS, "3600"))
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatworth.schemas import MESSAGE, STORED_LISTING, STORED_REPLY, ddl
 from flatworth.session import new_workspace
 from flatworth.sources.paths import SharedPath
-from flatworth.sources.topics import FolderTopic
+from flatworth.sources.topics import FILES_PER_BATCH, FolderTopic
 
 _CSV_LINES = {"line_no": "bigint", "line_text": "string"}
 
@@ -36,13 +36,17 @@ TABLES = {
 }
 TOPIC_TABLES = {"listings": "listing_messages", "requests": "request_messages", "replies": "reply_messages"}
 
-_MAX_FILES_PER_BATCH = 10_000
 _MIN_FILE_BYTES = 256 << 10
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def read_messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
@@ -58,10 +62,10 @@ def replay_topic(
     The table's own files are streamed in place. Only if they are too few, or must come
     ``in_order``, are they first copied into files of consecutive offsets.
     """
-    folder = SharedPath(spark, f"{data_dir}/{TOPIC_TABLES[topic]}.parquet")
-    if batches == 1 and not in_order:
-        return FolderTopic(spark, topic, folder.uri, _MAX_FILES_PER_BATCH)
+    folder = SharedPath(spark, table_path(data_dir, TOPIC_TABLES[topic]))
     messages = read_messages(spark, data_dir, topic)
+    if batches == 1 and not in_order:
+        return FolderTopic(spark, topic, folder.uri)
     n_files = len(messages.inputFiles())
     if in_order or n_files < batches:
         readers = min(spark.sparkContext.defaultParallelism, folder.size() // (batches * _MIN_FILE_BYTES) + 1)
@@ -69,4 +73,4 @@ def replay_topic(
         folder = SharedPath(spark, new_workspace(spark, f"replay-{topic}"))
         messages.repartitionByRange(n_files, "msg_offset").write.parquet(folder.uri)
         folder.date_in_name_order("part-*")
-    return FolderTopic(spark, topic, folder.uri, min(math.ceil(n_files / batches), _MAX_FILES_PER_BATCH))
+    return FolderTopic(spark, topic, folder.uri, min(math.ceil(n_files / batches), FILES_PER_BATCH))

@@ -1,14 +1,14 @@
 """A keyed table that streams merge their batches into."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatworth.functions.literals import small_table
+from flatworth.frames import conform, small_table
 from flatworth.schemas import Fields, ddl
 from flatworth.session import task_rows
 from flatworth.sources.paths import SharedPath
-from flatworth.sources.revisions import add_revision, latest_revision
+from flatworth.sources.revisions import Revisions
 from flatworth.sources.tables import write_parquet
 
 _MAX_PARTS = 32
@@ -24,41 +24,51 @@ class MergeTable:
 
     def __init__(self, spark: SparkSession, path: str, fields: Fields, combine: Callable[[DataFrame], DataFrame]):
         self.spark = spark
-        self.root = SharedPath(spark, path)
         self.fields = fields
         self.combine = combine
+        self._revisions = Revisions(SharedPath(spark, path))
 
     def merge(self, changes: DataFrame, delivery: str) -> int:
-        """Insert new keys and update known ones, all or nothing, unless ``delivery`` was the last merge."""
+        """Insert new keys and update known ones, all or nothing, and return the number of rows written.
+
+        Repeating the last ``delivery`` changes nothing.
+        """
         state = self._state()
-        if state["delivery"] != delivery:
-            parts = state["parts"]
-            n_kept = self._n_parts_to_keep([n_rows for _, n_rows in parts])
-            rows = changes.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.fields.items()))
-            merged = self.combine(rows.unionByName(self._scan(parts[n_kept:])))
+        if state["delivery"] == delivery:
+            return state["n_written"]
+        folded = self._parts_to_fold(state["parts"])
+        kept = {name: n_rows for name, n_rows in state["parts"].items() if name not in folded}
+        rows = conform(changes, self.fields)
+        merged = self.combine(rows.unionByName(self._scan(folded)) if folded else rows)
 
-            def write(folder: SharedPath) -> dict:
-                return {"delivery": delivery, "parts": [*parts[:n_kept], (folder.name, write_parquet(merged, folder))]}
+        def write(folder: SharedPath) -> dict:
+            n_written = write_parquet(merged, folder)
+            return {"delivery": delivery, "n_written": n_written, "parts": {**kept, folder.name: n_written}}
 
-            state = add_revision(self.root, write).facts
-        return state["parts"][-1][1]
+        state = self._revisions.add(write).facts
+        self._revisions.trim(in_use=state["parts"])
+        return state["n_written"]
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        parts = self._state()["parts"]
-        return self.combine(self._scan(parts)).selectExpr(*self.fields) if len(parts) > 1 else self._scan(parts)
-
-    def _n_parts_to_keep(self, sizes: Sequence[int]) -> int:
-        """How many of the parts, the main one first, a merge leaves as they are."""
-        if not sizes or sizes[0] <= max(task_rows(self.spark), 4 * sum(sizes[1:])):
-            return 0
-        return 1 if len(sizes) >= _MAX_PARTS else len(sizes)
+        parts = list(self._state()["parts"])
+        if not parts:
+            return small_table(self.spark, self.fields)
+        return self.combine(self._scan(parts)).select(*self.fields) if len(parts) > 1 else self._scan(parts)
 
     def _state(self) -> dict:
-        revision = latest_revision(self.root)
-        return revision.facts if revision else {"delivery": None, "parts": []}
+        """The last delivery, and the folders and row counts of the ``parts``: the main one, then the changes."""
+        revision = self._revisions.latest()
+        return revision.facts if revision else {"delivery": None, "parts": {}}
 
-    def _scan(self, parts: Sequence[tuple[str, int]]) -> DataFrame:
+    def _parts_to_fold(self, parts: Mapping[str, int]) -> list[str]:
         if not parts:
-            return small_table(self.spark, self.fields, [])
-        return self.spark.read.schema(ddl(self.fields)).parquet(*((self.root / name).uri for name, _ in parts))
+            return []
+        main, *changes = parts
+        if parts[main] <= max(task_rows(self.spark), 4 * sum(parts[name] for name in changes)):
+            return [main, *changes]
+        return changes if len(parts) >= _MAX_PARTS else []
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        folders = [(self._revisions.root / name).uri for name in parts]
+        return self.spark.read.schema(ddl(self.fields)).parquet(*folders)

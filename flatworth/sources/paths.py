@@ -6,12 +6,17 @@ import json
 import re
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_FILES_PER_THREAD = 16
+_MAX_THREADS = 32
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -25,16 +30,20 @@ class SharedPath:
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self.uri.rstrip("/").rpartition("/")[2]
 
     @property
     def parent(self) -> SharedPath:
+        """The folder that holds this path."""
         return SharedPath(self.spark, self.uri.rstrip("/").rpartition("/")[0])
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def is_on_local_disk(self) -> bool:
+        """Whether the path is on this machine's own file system."""
         return self._files.getUri().getScheme() == "file"
 
     def size(self) -> int:
@@ -42,8 +51,13 @@ class SharedPath:
         return self._files.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete this folder and its content. Only for a folder that the caller has made itself."""
+        self._files.delete(self._path, True)
+
     def last_match(self, pattern: str) -> SharedPath | None:
         """The last path, in name order, that matches a glob under this folder."""
         matches = self._glob(pattern)
@@ -51,22 +65,25 @@ class SharedPath:
 
     def move_matches(self, pattern: str, target: SharedPath) -> None:
         """Move the files that match a glob to the same relative places under ``target``."""
-        depth = pattern.count("/") + 1
-        for status in self._glob(pattern):
-            source = status.getPath()
+        matches, depth = self._glob(pattern), pattern.count("/") + 1
+
+        def move(position: int) -> None:
+            source = matches[position].getPath()
             destination = (target / "/".join(source.toString().split("/")[-depth:]))._path
             if depth > 1:
                 self._files.mkdirs(destination.getParent())
             self._rename(source, destination)
 
+        _for_each_file(len(matches), move)
+
     def date_in_name_order(self, pattern: str) -> None:
         """Give matching files rising modification times, the order in which streams read them."""
         matches = self._glob(pattern)
         first = time.time_ns() // 1_000_000 - len(matches)
-        for position, status in enumerate(matches):
-            self._files.setTimes(status.getPath(), first + position, -1)
+        _for_each_file(len(matches), lambda n: self._files.setTimes(matches[n].getPath(), first + n, -1))
 
     def read_json(self) -> Any:
+        """The content of this small JSON file."""
         stream = self._files.open(self._path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -98,3 +115,13 @@ class SharedPath:
     def _rename(self, source, destination) -> None:
         if not self._files.rename(source, destination):
             raise OSError(f"could not move {source.toString()} to {destination.toString()}")
+
+
+def _for_each_file(n_files: int, action: Callable[[int], None]) -> None:
+    """Each action waits for the file system, so many are run side by side."""
+    if n_files <= _FILES_PER_THREAD:
+        for position in range(n_files):
+            action(position)
+    else:
+        with ThreadPoolExecutor(min(n_files // _FILES_PER_THREAD + 1, _MAX_THREADS)) as pool:
+            list(pool.map(action, range(n_files)))

@@ -1,14 +1,16 @@
-"""All-or-nothing saves.
+"""All-or-nothing saves, which Spark's ``overwrite`` mode does not give: it deletes first and writes afterwards.
 
 Every save goes to a new numbered subfolder and counts only once its marker file, written last,
-exists. Readers take the highest complete one. A failed save therefore harms nothing, a job may
-read the very revision that it is replacing, and nothing is ever deleted.
+exists. Readers take the highest complete one. A failed save therefore harms nothing, and a job may
+read the very revision that it is replacing.
 """
 
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
+from flatworth.session import grace_seconds
 from flatworth.sources.paths import SharedPath
 
 _MARKER = "_commit.json"
@@ -22,17 +24,41 @@ class Revision:
     facts: dict
 
 
-def latest_revision(root: SharedPath) -> Revision | None:
-    """The newest complete save under ``root``, if any."""
-    marker = root.last_match(f"rev-*/{_MARKER}")
-    return Revision(marker.parent, marker.read_json()) if marker else None
+class Revisions:
+    """The saves under one folder, made by one writer at a time."""
 
+    def __init__(self, root: SharedPath):
+        self.root = root
+        self._made_here: set[str] = set()
+        self._unused_since: dict[str, float] = {}
 
-def add_revision(root: SharedPath, write: Callable[[SharedPath], dict]) -> Revision:
-    """Let ``write`` fill a new folder, then commit it with the facts that ``write`` returns."""
-    marker = root.last_match(f"rev-*/{_MARKER}")
-    number = int(marker.parent.name.split("-")[1]) + 1 if marker else 1
-    folder = root / f"rev-{number:010d}-{uuid.uuid4().hex[:8]}"
-    facts = write(folder)
-    (folder / _MARKER).write_json(facts)
-    return Revision(folder, facts)
+    def latest(self) -> Revision | None:
+        """The newest complete save, if any."""
+        marker = self._last_marker()
+        return Revision(marker.parent, marker.read_json()) if marker else None
+
+    def add(self, write: Callable[[SharedPath], dict]) -> Revision:
+        """Let ``write`` fill a new folder, then commit it with the facts that ``write`` returns."""
+        marker = self._last_marker()
+        number = int(marker.parent.name.split("-")[1]) + 1 if marker else 1
+        folder = self.root / f"rev-{number:010d}-{uuid.uuid4().hex[:8]}"
+        facts = write(folder)
+        (folder / _MARKER).write_json(facts)
+        self._made_here.add(folder.name)
+        return Revision(folder, facts)
+
+    def trim(self, in_use: Collection[str]) -> None:
+        """Remove the folders that this very object added and that have not been ``in_use`` for the grace period.
+
+        This keeps a long-running stream from filling the disk. Folders of earlier runs are never touched.
+        """
+        now = time.monotonic()
+        expiry = now - grace_seconds(self.root.spark)
+        for name in self._made_here.difference(in_use):
+            if self._unused_since.setdefault(name, now) <= expiry:
+                (self.root / name).remove()
+                self._made_here.remove(name)
+                del self._unused_since[name]
+
+    def _last_marker(self) -> SharedPath | None:
+        return self.root.last_match(f"rev-*/{_MARKER}")

@@ -1,18 +1,20 @@
-"""Parquet tables that stay right when a job is repeated or dies halfway. Each expects one writer at a time."""
+"""Parquet tables that stay right when a job is repeated or dies halfway."""
 
 import uuid
 from collections.abc import Sequence
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatworth.errors import NotSaved
-from flatworth.functions.literals import small_table
-from flatworth.operators.sizing import tally
+from flatworth.errors import BadSetting, NotSaved
+from flatworth.frames import conform, small_table
+from flatworth.scaling.sizing import tally
 from flatworth.schemas import QUARANTINED, STORED_LISTING, TRACED_REPLY, Fields, ddl
 from flatworth.sources.paths import SharedPath
-from flatworth.sources.revisions import add_revision, latest_revision
+from flatworth.sources.revisions import Revisions
 
 
 class Table(Protocol):
@@ -24,6 +26,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """All rows."""
 
+    def freeze(self, since: date) -> DataFrame:
+        """The rows created on or after a day, as they are now: every later pass over them sees the same."""
+
 
 class ParquetTable:
     """A growing table in plain, optionally partitioned Parquet that any tool can read."""
@@ -40,9 +45,9 @@ class ParquetTable:
         Rows are staged in a hidden folder and then moved in. A repeat finds the staging
         complete and moves only the files that an interrupted attempt left behind.
         """
-        staging = self.root / "_deliveries" / (delivery or uuid.uuid4().hex)
-        staged = latest_revision(staging) or add_revision(
-            staging, lambda folder: {"n_rows": write_parquet(self._typed(rows), folder, self.partition_by)}
+        staging = Revisions(self.root / "_deliveries" / (delivery or uuid.uuid4().hex))
+        staged = staging.latest() or staging.add(
+            lambda folder: {"n_rows": write_parquet(conform(rows, self.fields), folder, self.partition_by)}
         )
         if staged.facts["n_rows"]:
             staged.folder.move_matches("*=*/" * len(self.partition_by) + "part-*", self.root)
@@ -51,29 +56,33 @@ class ParquetTable:
     def replace_partitions(self, rows: DataFrame) -> int:
         """Let ``rows`` stand in for each partition that they touch; the others are not rewritten."""
         if not self.partition_by:
-            raise ValueError(f"{self.root.uri} has no partitions to replace")
-        counted, totals = tally(self._typed(rows))
+            raise BadSetting(f"{self.root.uri} has no partitions to replace")
+        counted, totals = tally(conform(rows, self.fields))
         writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.root.uri, partitionBy=self.partition_by)
         return totals.get["n_rows"]
 
     def read(self) -> DataFrame:
-        """The rows stored so far. Files are listed now, so later appends stay out of the result."""
+        """The rows stored so far."""
         if not self.root.exists():
-            return small_table(self.spark, self.fields, [])
-        return self.spark.read.schema(ddl(self.fields)).parquet(self.root.uri).selectExpr(*self.fields)
+            return small_table(self.spark, self.fields)
+        return self.spark.read.schema(ddl(self.fields)).parquet(self.root.uri).select(*self.fields)
+
+    def freeze(self, since: date) -> DataFrame:
+        """The rows created on or after a day, as they are now.
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.fields.items()))
+        No copy is needed: the frame is tied to the files listed by this call, and appends only add files.
+        """
+        return self.read().where(F.col("created_at") >= since)
 
 
 class SnapshotTable:
-    """A table that is replaced as a whole. Readers see the old content until the new is complete."""
+    """A table that one writer replaces as a whole. Readers see the old content until the new is complete."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.root = SharedPath(spark, path)
         self.partition_by = list(partition_by)
+        self._revisions = Revisions(SharedPath(spark, path))
 
     def replace(self, rows: DataFrame, facts: dict | None = None, if_empty: Exception | None = None) -> int:
         """Store ``rows``, which may derive from this table, together with ``facts`` about them.
@@ -87,20 +96,22 @@ class SnapshotTable:
                 raise if_empty
             return {**(facts or {}), "n_rows": n_rows, "schema": rows.schema.jsonValue()}
 
-        return add_revision(self.root, write).facts["n_rows"]
+        revision = self._revisions.add(write)
+        self._revisions.trim(in_use=[revision.folder.name])
+        return revision.facts["n_rows"]
 
     def facts(self) -> dict:
         """What was recorded with the current content; empty before the first write."""
-        revision = latest_revision(self.root)
+        revision = self._revisions.latest()
         return revision.facts if revision else {}
 
     def read(self) -> DataFrame:
         """The current content."""
-        revision = latest_revision(self.root)
+        revision = self._revisions.latest()
         if revision is None:
-            raise NotSaved(f"no complete table at {self.root.uri}")
+            raise NotSaved(f"no complete table at {self._revisions.root.uri}")
         schema = StructType.fromJson(revision.facts["schema"])
-        return self.spark.read.schema(schema).parquet(revision.folder.uri).selectExpr(*schema.names)
+        return self.spark.read.schema(schema).parquet(revision.folder.uri).select(*schema.names)
 
 
 def listings_table(spark: SparkSession, path: str) -> ParquetTable:

@@ -1,4 +1,4 @@
-"""Message topics: Kafka, or a folder of Parquet files that behaves the same way.
+"""Message topics: Kafka, or a folder of Parquet files in its place.
 
 Both hand out rows of ``schemas.MESSAGE``, so no job knows which of the two it reads.
 """
@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatworth.functions.times import from_instant
 from flatworth.schemas import MESSAGE, ddl
@@ -14,9 +15,13 @@ from flatworth.sources.tables import ParquetTable
 
 EARLIEST = "earliest"
 LATEST = "latest"
+FILES_PER_BATCH = 10_000
 
 Position = str | int
 
+# A Kafka partition's number goes above this many bits of offset, which makes offsets unique in a topic.
+_OFFSET_BITS = 48
+
 
 class Topic(Protocol):
     """A named log of messages."""
@@ -38,40 +43,38 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. A repeated ``delivery`` is not published twice."""
+    """A :class:`Topic` kept as Parquet files, for one sender at a time. A ``delivery`` is published only once."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str, files_per_batch: int = 10_000):
+    def __init__(self, spark: SparkSession, name: str, path: str, files_per_batch: int = FILES_PER_BATCH):
         self.spark = spark
         self.name = name
         self.files_per_batch = files_per_batch
         self._log = ParquetTable(spark, path, MESSAGE)
+        self._last_end = 0
 
     def stream(self, start: Position = EARLIEST) -> DataFrame:
         root = self._log.root
         if not root.exists():
             root.make_folder()
         reader = self.spark.readStream.schema(ddl(MESSAGE))
-        reader = reader.option("maxFilesPerTrigger", self.files_per_batch).option("maxFileAge", "36500d")
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         # The file source refuses the plain path of a single file, but takes a glob of anything.
         messages = reader.parquet(root.uri.rstrip("/").removesuffix(root.name) + "{" + root.name + "}")
-        return messages if start == EARLIEST else messages.where(f"msg_offset >= {int(start)}")
+        return messages if start == EARLIEST else messages.where(F.col("msg_offset") >= int(start))
 
     def end(self) -> int:
-        if not self._log.root.exists():
-            return 0
-        return self.read().selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
+        if self._log.root.exists():
+            # The filter lets Parquet's statistics skip the files that an earlier call has seen.
+            newest = self.read().where(F.col("msg_offset") >= self._last_end).agg(F.max("msg_offset")).first()[0]
+            self._last_end = self._last_end if newest is None else newest + 1
+        return self._last_end
 
     def read(self) -> DataFrame:
         return self._log.read()
 
     def send(self, messages: DataFrame, delivery: str | None = None) -> int:
-        stamped = messages.selectExpr(
-            f"{self.end()} + monotonically_increasing_id() AS msg_offset",
-            "msg_key",
-            "payload",
-            f"{from_instant('current_timestamp()')} AS sent_at",
-        )
-        return self.restore(stamped, delivery)
+        offset, now = F.monotonically_increasing_id() + self.end(), from_instant(F.current_timestamp())
+        return self.restore(messages.withColumns({"msg_offset": offset, "sent_at": now}), delivery)
 
     def restore(self, messages: DataFrame, delivery: str | None = None) -> int:
         """Put archived messages back, with the offsets and times that they had."""
@@ -79,7 +82,7 @@ class FolderTopic:
 
 
 class KafkaTopic:
-    """A Kafka topic; needs Spark's ``spark-sql-kafka`` package.
+    """A :class:`Topic` in Kafka; needs Spark's ``spark-sql-kafka`` package.
 
     Kafka delivers at least once: a repeated ``delivery`` is published again, with the same keys.
     """
@@ -99,31 +102,34 @@ class KafkaTopic:
 
     def stream(self, start: Position = EARLIEST) -> DataFrame:
         records = self.spark.readStream.format("kafka").load(
-            **self.options,
-            subscribe=self.name,
+            **self._reader_options(),
             startingOffsets=start if isinstance(start, str) else EARLIEST,
             maxOffsetsPerTrigger=self.messages_per_batch,
         )
-        return from_kafka_records(records if isinstance(start, str) else records.where(f"`offset` >= {start}"))
+        return from_kafka_records(records if isinstance(start, str) else records.where(F.col("offset") >= start))
 
     def end(self) -> str:
         return LATEST
 
     def read(self) -> DataFrame:
-        return from_kafka_records(self.spark.read.format("kafka").load(**self.options, subscribe=self.name))
+        return from_kafka_records(self.spark.read.format("kafka").load(**self._reader_options()))
 
     def send(self, messages: DataFrame, delivery: str | None = None) -> int:
         if n_messages := messages.count():
-            records = messages.selectExpr("msg_key AS key", "payload AS value")
+            records = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
             records.write.format("kafka").mode("append").save(**self.options, topic=self.name)
         return n_messages
 
+    def _reader_options(self) -> dict:
+        # With minPartitions, all cores share the decoding even if the topic has a single partition.
+        return {"minPartitions": self.spark.sparkContext.defaultParallelism, **self.options, "subscribe": self.name}
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's columns as a message. The partition goes into the offset's top bits to keep it unique."""
-    return records.selectExpr(
-        "shiftleft(CAST(`partition` AS BIGINT), 48) + `offset` AS msg_offset",
-        "CAST(key AS STRING) AS msg_key",
-        "CAST(value AS STRING) AS payload",
-        f"{from_instant('`timestamp`')} AS sent_at",
+    """Kafka's columns as a message."""
+    return records.select(
+        (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("msg_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"),
+        from_instant("timestamp").alias("sent_at"),
     )

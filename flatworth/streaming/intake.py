@@ -2,22 +2,21 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import UTC, date, datetime
-from functools import reduce
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flatworth.functions.literals import literal
-from flatworth.functions.times import clock_hour, day_of
+from flatworth.frames import cached, union_all
+from flatworth.functions.times import clock_hour, day_of, utc_today
 from flatworth.operators.codec import decode
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.validation import ACCEPTED, REJECTED, STORABLE_LISTING, Rule, screen
+from flatworth.operators.validation import Rule, accepted, rejected, screen, storable
 from flatworth.schemas import LISTING, MESSAGE, Fields
 from flatworth.sources.tables import ParquetTable, Table
 from flatworth.sources.topics import Topic
-from flatworth.streaming.runner import Batch, StreamOptions, cached, start_job, subscribe
+from flatworth.streaming.runner import Batch, StreamOptions, start_job, subscribe
 
 RAW_MESSAGE = {"topic": "string", **MESSAGE, "sent_date": "date"}
 LOAD_LOG = {
@@ -39,28 +38,20 @@ class Intake(NamedTuple):
     rules: Sequence[Rule]
 
     def stream(self, options: StreamOptions) -> DataFrame:
-        """The decoded messages with ``field`` and ``reason``. Only rejected ones keep their payload."""
-        return screen(decode(subscribe(self.topic, options), self.fields), self.rules).selectExpr(
-            f"{literal(self.topic.name)} AS topic",
-            "msg_offset",
-            "sent_at",
-            *self.fields,
-            "field",
-            "reason",
-            f"IF({REJECTED}, payload, NULL) AS payload",
-        )
+        """The decoded and screened messages, with the name of their ``topic``."""
+        return screen(decode(_tagged(self.topic, options), self.fields), self.rules).drop("msg_key", "readable")
 
 
 @contextmanager
 def sorted_out(batch: Batch, quarantine: Table) -> Iterator[tuple[DataFrame, int]]:
     """Quarantine a batch's rejected messages; give the accepted ones and the number rejected."""
     with cached(batch.rows) as messages:
-        yield messages.where(ACCEPTED), quarantine.append(messages.where(REJECTED), batch.delivery)
+        yield accepted(messages), quarantine.append(rejected(messages), batch.delivery)
 
 
 def stamped(rows: DataFrame, load_date: date | None) -> DataFrame:
     """Add ``created_at``: the load date, by default today in UTC."""
-    return rows.selectExpr("*", f"{literal(load_date or datetime.now(UTC).date())} AS created_at")
+    return rows.withColumn("created_at", F.lit(load_date or utc_today()))
 
 
 def ingest_listings(
@@ -69,10 +60,10 @@ def ingest_listings(
     """Store each listing message once, as sent, unless it is unreadable or a name does not fit the table."""
 
     def store(batch: Batch) -> dict[str, int]:
-        with sorted_out(batch, quarantine) as (accepted, n_rejected):
-            return {"stored": listings.append(stamped(accepted, load_date), batch.delivery), "rejected": n_rejected}
+        with sorted_out(batch, quarantine) as (good, n_rejected):
+            return {"stored": listings.append(stamped(good, load_date), batch.delivery), "rejected": n_rejected}
 
-    return start_job("ingest listings", Intake(source, LISTING, STORABLE_LISTING).stream(options), options, store)
+    return start_job("ingest listings", Intake(source, LISTING, storable()).stream(options), options, store)
 
 
 def validate_messages(
@@ -81,14 +72,13 @@ def validate_messages(
     """Send each message either, typed, to the ``passed`` table named like its topic, or to the quarantine."""
 
     def route(batch: Batch) -> dict[str, int]:
-        with sorted_out(batch, quarantine) as (accepted, n_rejected):
-            counts = {
-                name: table.append(accepted.where(f"topic = {literal(name)}"), batch.delivery)
-                for name, table in passed.items()
-            }
-        return {**counts, "rejected": n_rejected}
+        with sorted_out(batch, quarantine) as (good, n_rejected):
+            counts = {"rejected": n_rejected}
+            for name, table in passed.items():
+                counts[name] = table.append(good.where(F.col("topic") == name), batch.delivery)
+        return counts
 
-    return start_job("validate messages", _together([intake.stream(options) for intake in intakes]), options, route)
+    return start_job("validate messages", union_all(intake.stream(options) for intake in intakes), options, route)
 
 
 def raw_layer(spark: SparkSession, path: str) -> ParquetTable:
@@ -98,48 +88,40 @@ def raw_layer(spark: SparkSession, path: str) -> ParquetTable:
 
 def archive_messages(topics: Sequence[Topic], archive: Table, options: StreamOptions) -> StreamingQuery:
     """Copy every message, unchanged, into the :func:`raw_layer` under the day it was sent."""
-    streams = [
-        subscribe(topic, options).selectExpr(f"{literal(topic.name)} AS topic", "*", f"{day_of('sent_at')} AS sent_date")
-        for topic in topics
-    ]
 
     def store(batch: Batch) -> dict[str, int]:
         return {"archived": archive.append(batch.rows, batch.delivery)}
 
-    return start_job("archive messages", _together(streams), options, store)
+    messages = union_all(_tagged(topic, options) for topic in topics)
+    return start_job("archive messages", messages.withColumn("sent_date", day_of("sent_at")), options, store)
 
 
 def log_loads(intakes: Sequence[Intake], load_log: Table, options: StreamOptions) -> StreamingQuery:
     """Append ``LOAD_LOG`` rows: the messages read and accepted, by topic, batch and hour of sending."""
 
     def account(batch: Batch) -> dict[str, int]:
-        entries = aggregate(
-            batch.rows,
-            ["topic", f"{clock_hour('sent_at')} AS hour_start"],
-            f"{batch.batch_id}L AS batch_id",
-            "count(*) AS rows_in",
-            f"count_if({ACCEPTED}) AS rows_out",
-            "min(msg_offset) AS first_offset",
-            "max(msg_offset) AS last_offset",
+        entries = batch.rows.groupBy("topic", clock_hour("sent_at").alias("hour_start")).agg(
+            F.count("*").alias("rows_in"),
+            F.count_if(F.isnull("reason")).alias("rows_out"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
         )
-        return {"log entries": load_log.append(entries, batch.delivery)}
+        return {"log entries": load_log.append(entries.withColumn("batch_id", F.lit(batch.batch_id)), batch.delivery)}
 
-    streams = [intake.stream(options).select("topic", "msg_offset", "sent_at", "reason") for intake in intakes]
-    return start_job("log loads", _together(streams), options, account)
+    streams = (intake.stream(options).select("topic", "msg_offset", "sent_at", "reason") for intake in intakes)
+    return start_job("log loads", union_all(streams), options, account)
 
 
 def summarize_loads(load_log: DataFrame, by: str) -> DataFrame:
     """Add the load log up for each topic and ``hour_start``, or each topic and ``batch_id``."""
-    return aggregate(
-        load_log,
-        ["topic", by],
-        "sum(rows_in) AS rows_in",
-        "sum(rows_out) AS rows_out",
-        "sum(rows_in - rows_out) AS rows_rejected",
-        "min(first_offset) AS first_offset",
-        "max(last_offset) AS last_offset",
+    return load_log.groupBy("topic", by).agg(
+        F.sum("rows_in").alias("rows_in"),
+        F.sum("rows_out").alias("rows_out"),
+        (F.sum("rows_in") - F.sum("rows_out")).alias("rows_rejected"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
     )
 
 
-def _together(streams: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
+def _tagged(topic: Topic, options: StreamOptions) -> DataFrame:
+    return subscribe(topic, options).withColumn("topic", F.lit(topic.name))

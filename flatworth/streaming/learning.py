@@ -1,86 +1,66 @@
 """Models and the listings topic: watching a model's error, and fitting one as listings come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flatworth.frames import cached
+from flatworth.functions.conditions import filled
 from flatworth.functions.times import day_of
-from flatworth.models.linear import LinearModel, Settings, fit_linear, least_squares, root_mean_squared_error
+from flatworth.models.least_squares import fit_linear, least_squares, root_mean_squared_error
+from flatworth.models.linear import LinearModel, Settings
 from flatworth.models.moments import Moments, moments
 from flatworth.models.store import load_notes, save_coefficients, save_model
 from flatworth.operators.codec import decode
-from flatworth.operators.dictionary import Dictionary
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.validation import filled
+from flatworth.operators.dictionary import INDEXES, Dictionary
 from flatworth.schemas import PRICED_FLAT
 from flatworth.sources.merge_table import MergeTable
 from flatworth.sources.topics import Topic
-from flatworth.streaming.runner import Batch, StreamOptions, cached, start_job, subscribe
+from flatworth.streaming.runner import Batch, StreamOptions, start_job, subscribe
+
+_ERROR_SUMS = {"n_rows": "bigint", "n_unlisted": "bigint", "error": "double", "absolute": "double", "squared": "double"}
+_PRICE_SPREAD = {"mean_price": "double", "scatter": "double", "min_price": "bigint", "max_price": "bigint"}
 
 
 class DailyModelError:
     """A model's error on new listings, by the day they were sent."""
 
-    _SUMS = {"n_rows": "bigint", "n_unlisted": "bigint", "error": "double", "absolute": "double", "squared": "double"}
-    _FIELDS = {
-        "sent_date": "date",
-        **_SUMS,
-        "mean_price": "double",
-        "scatter": "double",
-        "min_price": "bigint",
-        "max_price": "bigint",
-    }
-
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, self._FIELDS, self._combine)
+        self._table = MergeTable(spark, path, {"sent_date": "date", **_ERROR_SUMS, **_PRICE_SPREAD}, _combine_days)
 
     def follow(self, source: Topic, model: LinearModel, options: StreamOptions) -> StreamingQuery:
         """Score each batch's complete listings, and merge their sums into the table."""
+        error = F.col("price") - model.coefficients.prediction()
+        sums = [
+            F.count("*").alias("n_rows"),
+            F.count_if("unlisted").alias("n_unlisted"),
+            F.sum(error).alias("error"),
+            F.sum(F.abs(error)).alias("absolute"),
+            F.sum(error * error).alias("squared"),
+            F.avg("price").alias("mean_price"),
+            (F.var_pop("price") * F.count("*")).alias("scatter"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+        ]
 
         def update(batch: Batch) -> dict[str, int]:
-            looked_up = model.dictionary.look_up(batch.rows)
-            flagged = looked_up.selectExpr("*", "city_index IS NULL OR street_index IS NULL AS unlisted")
-            errors = model.dictionary.fill_unknown(flagged).selectExpr("*", f"price - ({model.coefficients.formula()}) AS e")
-            days = aggregate(
-                errors,
-                [f"{day_of('sent_at')} AS sent_date"],
-                "count(*) AS n_rows",
-                "count_if(unlisted) AS n_unlisted",
-                "sum(e) AS error",
-                "sum(abs(e)) AS absolute",
-                "sum(e * e) AS squared",
-                "avg(price) AS mean_price",
-                "var_pop(price) * count(*) AS scatter",
-                "min(price) AS min_price",
-                "max(price) AS max_price",
-            )
+            looked_up = model.dictionary.look_up(batch.rows).withColumn("unlisted", ~filled(INDEXES))
+            days = model.dictionary.fill_unknown(looked_up).groupBy("sent_date").agg(*sums)
             return {"days": self._table.merge(days, batch.delivery)}
 
         return start_job("daily model error", _complete_listings(source, options), options, update)
 
     def read(self) -> DataFrame:
         """Each day's bias, RMSE, MAE and R2, and how many listings had a name that the model lacks."""
-        return self._table.read().selectExpr(
+        n_rows = F.col("n_rows")
+        return self._table.read().select(
             "sent_date",
             "n_rows",
             "n_unlisted",
-            "error / n_rows AS bias",
-            "sqrt(squared / n_rows) AS rmse",
-            "absolute / n_rows AS mae",
-            "IF(min_price < max_price, 1 - try_divide(squared, scatter), NULL) AS r2",
-        )
-
-    @classmethod
-    def _combine(cls, parts: DataFrame) -> DataFrame:
-        """A day has one part per unmerged batch. Its scatter is theirs plus that between their means."""
-        day = "OVER (PARTITION BY sent_date)"
-        return aggregate(
-            parts.selectExpr("*", f"sum(n_rows * mean_price) {day} / sum(n_rows) {day} AS day_mean"),
-            ["sent_date"],
-            *(f"sum({name}) AS {name}" for name in cls._SUMS),
-            "max(day_mean) AS mean_price",
-            "sum(scatter + n_rows * pow(mean_price - day_mean, 2)) AS scatter",
-            "min(min_price) AS min_price",
-            "max(max_price) AS max_price",
+            (F.col("error") / n_rows).alias("bias"),
+            F.sqrt(F.col("squared") / n_rows).alias("rmse"),
+            (F.col("absolute") / n_rows).alias("mae"),
+            F.when(F.col("min_price") < F.col("max_price"), 1 - F.try_divide("squared", "scatter")).alias("r2"),
         )
 
 
@@ -115,4 +95,21 @@ def fit_incrementally(source: Topic, dictionary: Dictionary, model_path: str, op
 
 
 def _complete_listings(source: Topic, options: StreamOptions) -> DataFrame:
-    return decode(subscribe(source, options), PRICED_FLAT).where(filled(PRICED_FLAT)).selectExpr("sent_at", *PRICED_FLAT)
+    listings = decode(subscribe(source, options), PRICED_FLAT).where(filled(PRICED_FLAT))
+    return listings.select(day_of("sent_at").alias("sent_date"), *PRICED_FLAT)
+
+
+def _combine_days(parts: DataFrame) -> DataFrame:
+    """A day has one part per unmerged batch. Its scatter is theirs plus that between their means."""
+    day, n_rows, mean = Window.partitionBy("sent_date"), F.col("n_rows"), F.col("mean_price")
+    return (
+        parts.withColumn("day_mean", F.sum(n_rows * mean).over(day) / F.sum(n_rows).over(day))
+        .groupBy("sent_date")
+        .agg(
+            *(F.sum(name).alias(name) for name in _ERROR_SUMS),
+            F.max("day_mean").alias("mean_price"),
+            F.sum(F.col("scatter") + n_rows * (mean - F.col("day_mean")) ** 2).alias("scatter"),
+            F.min("min_price").alias("min_price"),
+            F.max("max_price").alias("max_price"),
+        )
+    )

@@ -1,13 +1,14 @@
 """Tables that follow the listings topic: the current listings, and hourly prices by city."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flatworth.functions.conditions import filled
 from flatworth.functions.times import clock_hour
 from flatworth.operators.codec import decode
-from flatworth.operators.grouping import aggregate
 from flatworth.operators.listings import LISTING_KEY
-from flatworth.operators.validation import COMPLETE_LISTING, filled
+from flatworth.operators.validation import complete
 from flatworth.schemas import LISTING
 from flatworth.sources.merge_table import MergeTable
 from flatworth.sources.tables import Table
@@ -15,80 +16,60 @@ from flatworth.sources.topics import Topic
 from flatworth.streaming.intake import Intake, sorted_out
 from flatworth.streaming.runner import Batch, StreamOptions, start_job, subscribe
 
+_CURRENT_LISTING = {
+    **LISTING,
+    "last_offset": "bigint",
+    "first_sent_at": "timestamp_ntz",
+    "last_sent_at": "timestamp_ntz",
+    "n_messages": "bigint",
+}
+_CITY_HOUR = {
+    "city": "string",
+    "hour_start": "timestamp_ntz",
+    "n_listings": "bigint",
+    "total": "decimal(38,0)",
+    "min_price": "bigint",
+    "max_price": "bigint",
+}
+
 
 class CurrentListings:
     """One row per listing, priced by its most recently sent message, in whatever order messages arrive."""
 
-    _FIELDS = {
-        **LISTING,
-        "last_offset": "bigint",
-        "first_sent_at": "timestamp_ntz",
-        "last_sent_at": "timestamp_ntz",
-        "n_messages": "bigint",
-    }
-
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, self._FIELDS, self._combine)
+        self._table = MergeTable(spark, path, _CURRENT_LISTING, _combine_listings)
 
     def follow(self, source: Topic, quarantine: Table, options: StreamOptions) -> StreamingQuery:
         """Insert new listings and update known ones, batch by batch. Incomplete messages are quarantined."""
+        sent_at, offset = F.col("sent_at"), F.col("msg_offset")
+        history = {"last_offset": offset, "first_sent_at": sent_at, "last_sent_at": sent_at, "n_messages": F.lit(1)}
 
         def upsert(batch: Batch) -> dict[str, int]:
-            with sorted_out(batch, quarantine) as (complete, n_rejected):
-                changes = complete.selectExpr(
-                    *LISTING,
-                    "msg_offset AS last_offset",
-                    "sent_at AS first_sent_at",
-                    "sent_at AS last_sent_at",
-                    "1 AS n_messages",
-                )
-                return {"written": self._table.merge(changes, batch.delivery), "rejected": n_rejected}
-
-        return start_job("upsert listings", Intake(source, LISTING, COMPLETE_LISTING).stream(options), options, upsert)
+            with sorted_out(batch, quarantine) as (good, n_rejected):
+                return {"written": self._table.merge(good.withColumns(history), batch.delivery), "rejected": n_rejected}
+
+        return start_job("upsert listings", Intake(source, LISTING, complete(LISTING)).stream(options), options, upsert)
 
     def read(self) -> DataFrame:
         """The listings as of the last batch."""
         return self._table.read()
 
-    @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
-        latest = "max(struct(last_sent_at, last_offset, price))"
-        return aggregate(
-            rows,
-            LISTING_KEY,
-            f"{latest}.price AS price",
-            f"{latest}.last_offset AS last_offset",
-            "min(first_sent_at) AS first_sent_at",
-            "max(last_sent_at) AS last_sent_at",
-            "sum(n_messages) AS n_messages",
-        )
-
 
 class HourlyCityPrices:
     """The number and prices of listings per city and hour of sending. A late message corrects its hour."""
 
-    _FIELDS = {
-        "city": "string",
-        "hour_start": "timestamp_ntz",
-        "n_listings": "bigint",
-        "total": "decimal(38,0)",
-        "min_price": "bigint",
-        "max_price": "bigint",
-    }
-
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, self._FIELDS, self._combine)
+        self._table = MergeTable(spark, path, _CITY_HOUR, _combine_hours)
 
     def follow(self, source: Topic, options: StreamOptions) -> StreamingQuery:
         """Merge each batch's messages that have a city and a price into the table."""
-        priced = decode(subscribe(source, options), LISTING).where(filled(["city", "price"]))
-        changes = priced.selectExpr(
+        fields = {name: LISTING[name] for name in ("city", "price")}
+        priced = decode(subscribe(source, options), fields).where(filled(fields))
+        changes = priced.select(
             "city",
-            f"{clock_hour('sent_at')} AS hour_start",
-            "1 AS n_listings",
-            "price AS total",
-            "price AS min_price",
-            "price AS max_price",
+            clock_hour("sent_at").alias("hour_start"),
+            F.lit(1).alias("n_listings"),
+            *(F.col("price").alias(name) for name in ("total", "min_price", "max_price")),
         )
 
         def update(batch: Batch) -> dict[str, int]:
@@ -98,16 +79,23 @@ class HourlyCityPrices:
 
     def read(self) -> DataFrame:
         """The hours as of the last batch."""
-        mean_price = "CAST(total AS DOUBLE) / n_listings AS mean_price"
-        return self._table.read().selectExpr("city", "hour_start", "n_listings", mean_price, "min_price", "max_price")
-
-    @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
-        return aggregate(
-            rows,
-            ["city", "hour_start"],
-            "sum(n_listings) AS n_listings",
-            "sum(total) AS total",
-            "min(min_price) AS min_price",
-            "max(max_price) AS max_price",
-        )
+        mean_price = (F.col("total").cast("double") / F.col("n_listings")).alias("mean_price")
+        return self._table.read().select("city", "hour_start", "n_listings", mean_price, "min_price", "max_price")
+
+
+def _combine_listings(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy(*LISTING_KEY).agg(
+        F.max(F.struct("last_sent_at", "last_offset", "price")).alias("latest"),
+        F.min("first_sent_at").alias("first_sent_at"),
+        F.sum("n_messages").alias("n_messages"),
+    )
+    return merged.select(*LISTING_KEY, "latest.*", "first_sent_at", "n_messages")
+
+
+def _combine_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("city", "hour_start").agg(
+        F.sum("n_listings").alias("n_listings"),
+        F.sum("total").alias("total"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )

@@ -9,16 +9,16 @@ import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flatworth.functions.literals import literal
+from flatworth.frames import union_all
+from flatworth.functions.conditions import filled
 from flatworth.functions.times import day_of, seconds_between, slot_number
 from flatworth.operators.codec import decode
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.lookup import lookup
-from flatworth.operators.running import Running, with_running
-from flatworth.operators.sizing import Measured, pin
-from flatworth.operators.validation import filled
+from flatworth.scaling.lookup import lookup
+from flatworth.scaling.running import Running, with_running
+from flatworth.scaling.sizing import Measured, pin
 from flatworth.schemas import REPLY
 from flatworth.sources.merge_table import MergeTable
 from flatworth.sources.tables import ParquetTable
@@ -27,61 +27,63 @@ from flatworth.streaming.runner import Batch, StreamOptions, start_job, subscrib
 
 _EVENT = {"is_reply": "boolean", "msg_offset": "bigint", **REPLY, "sent_at": "timestamp_ntz", "sent_date": "date"}
 _ANSWER = {"reply_offset": "bigint", "prediction": "double", "wait_seconds": "double"}
+_MATCH = {"msg_offset": "bigint", "id": "bigint", **_ANSWER}
 
 
 class RequestMatches:
     """Each request that has an id, with the earliest reply sent within ``patience_seconds`` of it, if any."""
 
     def __init__(self, spark: SparkSession, path: str, patience_seconds: int = 600):
-        self._seen = ParquetTable(spark, f"{path}/messages", _EVENT, ["sent_date"])
-        fields = {"msg_offset": "bigint", "id": "bigint", **_ANSWER}
-        self._matches = MergeTable(spark, f"{path}/matches", fields, _keep_earliest)
+        self._seen = ParquetTable(spark, f"{path}/messages", {"batch_id": "bigint", **_EVENT}, ["sent_date"])
+        self._matches = MergeTable(spark, f"{path}/matches", _MATCH, _keep_earliest)
         self.patience_seconds = patience_seconds
 
     def follow(self, requests: Topic, replies: Topic, options: StreamOptions) -> StreamingQuery:
         """Record each request at once, and improve its match whenever an earlier reply turns up."""
-        asked = decode(subscribe(requests, options), {"id": "bigint"}).where("id IS NOT NULL")
+        asked = decode(subscribe(requests, options), {"id": "bigint"}).where(F.isnotnull("id"))
         answered = decode(subscribe(replies, options), REPLY).where(filled(REPLY))
-        events = asked.selectExpr("*", "false AS is_reply").unionByName(
-            answered.selectExpr("*", "true AS is_reply"), allowMissingColumns=True
-        )
-        dated = events.selectExpr("*", f"{day_of('sent_at')} AS sent_date").selectExpr(*_EVENT)
-        return start_job("match requests", dated, options, self._update)
+        kinds = {"is_reply": F.isnotnull("prediction"), "sent_date": day_of("sent_at")}
+        events = union_all([asked, answered]).withColumns(kinds).select(*_EVENT)
+        return start_job("match requests", events, options, self._update)
 
     def read(self) -> DataFrame:
         """The matches as of the last batch; the reply's columns are null for a request without one."""
         return self._matches.read()
 
     def _update(self, batch: Batch) -> dict[str, int]:
-        new = pin(batch.rows, days="collect_set(sent_date)")
+        new = pin(batch.rows, days=F.collect_set("sent_date"))
         if new.n_rows:
-            self._seen.append(new.frame, batch.delivery)
-            self._matches.merge(self._next_replies(self._neighbours(new)), batch.delivery)
+            events = pin(new.frame.unionByName(self._neighbours(new, batch.batch_id))) if batch.batch_id else new
+            self._seen.append(new.frame.withColumn("batch_id", F.lit(batch.batch_id)), batch.delivery)
+            self._matches.merge(self._next_replies(events), batch.delivery)
         return {"messages": new.n_rows}
 
-    def _neighbours(self, new: Measured) -> Measured:
-        """The messages, old and new, that could pair with a new one: same id, and near in time."""
-        reach = math.ceil(self.patience_seconds / 86400)
+    def _neighbours(self, new: Measured, batch_id: int) -> DataFrame:
+        """The messages of earlier batches that could pair with a new one: same id, and near in time."""
+        reach = math.ceil(timedelta(seconds=self.patience_seconds) / timedelta(days=1))
         days = {day + timedelta(step) for day in new.totals["days"] for step in range(-reach, reach + 1)}
+        earlier = self._seen.read().where(F.col("sent_date").isin(sorted(days)) & (F.col("batch_id") < batch_id))
+
         slot = slot_number("sent_at", self.patience_seconds)
-        stored = self._seen.read().where(f"sent_date IN ({', '.join(map(literal, sorted(days)))})")
-        wanted = new.frame.selectExpr("id", f"explode(array({slot}, {slot} + IF(is_reply, -1, 1))) AS slot")
-        slots = Measured(wanted, 2 * new.n_rows).derive(wanted.distinct())
-        return pin(lookup(stored.selectExpr("*", f"{slot} AS slot"), slots, ["id", "slot"], "semi"))
+        partner_slots = F.array(slot, slot + F.when(F.col("is_reply"), -1).otherwise(1))
+        wanted = new.frame.select("id", (~F.col("is_reply")).alias("is_reply"), F.explode(partner_slots).alias("slot"))
+        slots = pin(wanted.distinct().withColumn("is_wanted", F.lit(True)))
+        return lookup(earlier.withColumn("slot", slot), slots, wanted.columns).where("is_wanted").select(*_EVENT)
 
     def _next_replies(self, events: Measured) -> DataFrame:
-        reply = Running("min", "IF(is_reply, struct(sent_at, msg_offset, prediction), NULL)", "after")
-        paired = with_running(events, ["id"], ["sent_at", "is_reply", "msg_offset"], reply=reply).where("NOT is_reply")
-        in_time = f"reply.sent_at - sent_at <= INTERVAL {self.patience_seconds} SECONDS"
-        return paired.selectExpr(
+        reply = Running("min", F.when(F.col("is_reply"), F.struct("sent_at", "msg_offset", "prediction")), "after")
+        paired = with_running(events, ["id"], ["sent_at", "is_reply", "msg_offset"], reply=reply)
+        wait = seconds_between("sent_at", "reply.sent_at")
+        requests = paired.where(~F.col("is_reply"))
+        return requests.withColumn("reply", F.when(wait <= self.patience_seconds, F.col("reply"))).select(
             "msg_offset",
             "id",
-            f"IF({in_time}, reply.msg_offset, NULL) AS reply_offset",
-            f"IF({in_time}, reply.prediction, NULL) AS prediction",
-            f"IF({in_time}, {seconds_between('sent_at', 'reply.sent_at')}, NULL) AS wait_seconds",
+            F.col("reply.msg_offset").alias("reply_offset"),
+            "reply.prediction",
+            wait.alias("wait_seconds"),
         )
 
 
 def _keep_earliest(matches: DataFrame) -> DataFrame:
-    earliest = "min(IF(reply_offset IS NULL, NULL, struct(wait_seconds, reply_offset, prediction)))"
-    return aggregate(matches, ["msg_offset", "id"], *(f"{earliest}.{name} AS {name}" for name in _ANSWER))
+    answer = F.when(F.isnotnull("reply_offset"), F.struct("wait_seconds", "reply_offset", "prediction"))
+    return matches.groupBy("msg_offset", "id").agg(F.min(answer).alias("best")).select("msg_offset", "id", "best.*")

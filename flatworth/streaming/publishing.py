@@ -4,6 +4,7 @@ import logging
 import secrets
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flatworth.operators.codec import encode
 from flatworth.schemas import LISTING, REQUEST, Fields
@@ -25,7 +26,7 @@ def send_requests(flats: DataFrame, topic: Topic) -> int:
 def _send(flats: DataFrame, topic: Topic, fields: Fields) -> int:
     # Spark's row numbers restart in every run. A random mask keeps them unique within
     # the run and, but for a vanishing chance, apart from those of other runs.
-    numbered = flats.drop("id").selectExpr("*", f"monotonically_increasing_id() ^ {secrets.randbits(63)}L AS id")
+    numbered = flats.withColumn("id", F.monotonically_increasing_id().bitwiseXOR(secrets.randbits(63)))
     n_sent = topic.send(encode(numbered, fields))
     if n_sent:
         log.info("sent %d messages to %s", n_sent, topic.name)

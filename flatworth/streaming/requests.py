@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flatworth.functions.literals import small_table
+from flatworth.frames import cached, small_table
+from flatworth.functions.conditions import filled
 from flatworth.functions.times import from_instant, to_instant
 from flatworth.operators.codec import decode
-from flatworth.operators.grouping import aggregate
-from flatworth.operators.sizing import pin
 from flatworth.operators.sketches import frequent_items
-from flatworth.operators.validation import filled
+from flatworth.scaling.sizing import pin
 from flatworth.schemas import NAMES, REQUEST
 from flatworth.sources.tables import SnapshotTable, Table
 from flatworth.sources.topics import Topic
-from flatworth.streaming.runner import Batch, StreamOptions, cached, start_job, subscribe
+from flatworth.streaming.runner import Batch, StreamOptions, start_job, subscribe
 
 DEMAND_WINDOW = {"city": "string", "window_start": "timestamp_ntz", "n_requests": "bigint"}
 
+_ADDRESS = {name: REQUEST[name] for name in NAMES}
+
 
 def drop_resent_requests(source: Topic, passed: Table, options: StreamOptions) -> StreamingQuery:
     """Append each readable request once, however late it is sent again. Requests without an id all pass.
@@ -27,11 +28,12 @@ def drop_resent_requests(source: Topic, passed: Table, options: StreamOptions) -
     ``dropDuplicates`` would shuffle every copy of a flooded request to one task. An aggregation combines
     copies where they are read; a request is new if the first and the last batch that had it are the same.
     """
-    readable = decode(subscribe(source, options), REQUEST).where("readable")
-    sightings = aggregate(
-        readable.selectExpr("*", "current_timestamp() AS batch_time"),
-        [*REQUEST, "IF(id IS NULL, msg_offset, NULL) AS anonymous"],
-        "min(batch_time) = max(batch_time) AS is_new",
+    sightings = (
+        decode(subscribe(source, options), REQUEST)
+        .where("readable")
+        .withColumns({"batch_time": F.current_timestamp(), "anonymous": F.when(F.isnull("id"), F.col("msg_offset"))})
+        .groupBy(*REQUEST, "anonymous")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
     return start_job("drop resent requests", sightings.where("is_new"), options, _appending_to(passed), "update")
 
@@ -41,16 +43,15 @@ def count_demand(source: Topic, windows: Table, options: StreamOptions, delay: s
 
     An hour is closed, and its state dropped, when the topic has moved ``delay`` past its end.
     """
-    requests = decode(subscribe(source, options), {"city": "string"}).selectExpr(
-        "city", f"{to_instant('sent_at')} AS sent"
-    )
     # Messages without a city are dropped only after counting, because they too move the watermark.
     counts = (
-        requests.withWatermark("sent", delay)
+        decode(subscribe(source, options), {"city": "string"})
+        .select("city", to_instant("sent_at").alias("sent"))
+        .withWatermark("sent", delay)
         .groupBy("city", F.window("sent", "1 hour", "15 minutes"))
-        .agg(F.expr("count(city) AS n_requests"))
-        .where("n_requests > 0")
-        .selectExpr("city", f"{from_instant('window.start')} AS window_start", "n_requests")
+        .agg(F.count("city").alias("n_requests"))
+        .where(F.col("n_requests") > 0)
+        .select("city", from_instant("window.start").alias("window_start"), "n_requests")
     )
     return start_job("count demand", counts, options, _appending_to(windows))
 
@@ -64,27 +65,26 @@ class BusiestAddresses:
 
     def follow(self, source: Topic, options: StreamOptions) -> StreamingQuery:
         """Fold each batch into the summary."""
-
-        def update(batch: Batch) -> dict[str, int]:
-            before = self._summary.facts()
-            if before.get("delivery") == batch.delivery:
-                return {"counted": 0}
-            new = pin(aggregate(batch.rows, NAMES, "count(*) AS n"), n_requests="coalesce(sum(n), 0)")
-            counts = new.frame.unionByName(self._summary.read()) if before else new.frame
-            facts = {"delivery": batch.delivery, "n_total": before.get("n_total", 0) + new.totals["n_requests"]}
-            self._summary.replace(frequent_items(counts, NAMES, self.capacity), facts)
-            return {"counted": new.totals["n_requests"]}
-
-        addresses = decode(subscribe(source, options), dict.fromkeys(NAMES, "string")).where(filled(NAMES))
-        return start_job("busiest addresses", addresses.select(*NAMES), options, update)
+        addresses = decode(subscribe(source, options), _ADDRESS).where(filled(NAMES)).select(*NAMES)
+        return start_job("busiest addresses", addresses, options, self._update)
 
     def read(self, min_share: float = 0.001) -> DataFrame:
-        """The addresses sure to have ``min_share`` of all requests. Counts fall short by under ``n_total / capacity``."""
+        """The addresses sure to have ``min_share`` of all requests. Counts are short by under n_total / capacity."""
         n_total = self._summary.facts().get("n_total", 0)
-        fields = {**dict.fromkeys(NAMES, "string"), "n": "bigint"}
-        counters = self._summary.read() if n_total else small_table(self._summary.spark, fields, [])
-        busiest = counters.where(f"n >= {min_share * n_total}")
-        return busiest.selectExpr(*NAMES, "n AS approx_requests", f"{n_total}L AS n_total")
+        counters = self._summary.read() if n_total else small_table(self._summary.spark, {**_ADDRESS, "n": "bigint"})
+        busiest = counters.where(F.col("n") >= min_share * n_total).withColumnRenamed("n", "approx_requests")
+        return busiest.withColumn("n_total", F.lit(n_total).cast("bigint"))
+
+    def _update(self, batch: Batch) -> dict[str, int]:
+        before = self._summary.facts()
+        if before.get("delivery") == batch.delivery:
+            return {"counted": 0}
+        new = pin(batch.rows.groupBy(*NAMES).agg(F.count("*").alias("n")), n_requests=F.sum("n"))
+        n_requests = new.totals["n_requests"] or 0
+        counts = new.frame.unionByName(self._summary.read()) if before else new.frame
+        facts = {"delivery": batch.delivery, "n_total": before.get("n_total", 0) + n_requests}
+        self._summary.replace(frequent_items(counts, NAMES, self.capacity), facts)
+        return {"counted": n_requests}
 
 
 def _appending_to(table: Table) -> Callable[[Batch], dict[str, int]]:

@@ -17,15 +17,17 @@ from flatworth.sources.topics import EARLIEST, LATEST, Position, Topic
 log = logging.getLogger(__name__)
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_ROCKSDB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 
 # State lives on disk rather than on the heap, and each batch uploads only its changes.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # Hadoop keeps checksums of local files already, and its default way of renaming them starts processes.
 _LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _STARTING = threading.Lock()
@@ -99,16 +101,6 @@ def start_job(
         return writer.start(outputMode=output_mode, checkpointLocation=(checkpoint / "progress").uri)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch once for several writes, and release it however they end."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _remembered(record: SharedPath, choose: Callable[[], Any]) -> Any:
     if record.exists():
         return record.read_json()

@@ -4,59 +4,28 @@ from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatworth.errors import NotSaved
-from flatworth.functions.literals import literal
+from flatworth.frames import cached
+from flatworth.functions.conditions import first_match
+from flatworth.functions.times import moment
 from flatworth.models.linear import LinearModel, ModelFamily
 from flatworth.models.store import ModelStore
 from flatworth.operators.codec import encode
-from flatworth.operators.replies import AS_STORED
-from flatworth.operators.validation import PRICEABLE_REQUEST
-from flatworth.schemas import REPLY, REQUEST
+from flatworth.operators.replies import as_stored
+from flatworth.operators.validation import complete
+from flatworth.schemas import FLAT, REPLY, REQUEST
 from flatworth.sources.tables import Table
 from flatworth.sources.topics import Topic
 from flatworth.streaming.intake import Intake, sorted_out, stamped
-from flatworth.streaming.runner import Batch, StreamOptions, cached, start_job
+from flatworth.streaming.runner import Batch, StreamOptions, start_job
 
 # Adds ``model_id`` and ``prediction`` to a batch's complete requests, the same way if the batch is replayed.
 Pricing = Callable[[Batch, DataFrame], DataFrame]
 
 
-def with_model(model: LinearModel) -> Pricing:
-    """Price every request with one model, loaded before the job starts."""
-    model_id = literal(model.notes.get("model_id"))
-    return lambda batch, requests: model.score(requests).selectExpr("*", f"CAST({model_id} AS BIGINT) AS model_id")
-
-
-def with_current_model(store: ModelStore) -> Pricing:
-    """Price each batch with the version that is in service when the batch is first tried."""
-
-    def current_id() -> int:
-        if (model_id := store.current_id()) is None:
-            raise NotSaved("requests are waiting, but the model store has no current version")
-        return model_id
-
-    return lambda batch, requests: with_model(store.load(batch.remember("model", current_id)))(batch, requests)
-
-
-def with_model_of_sending_time(store: ModelStore) -> Pricing:
-    """Price each request with the newest version saved by the time it was sent; null if there was none."""
-
-    def price(batch: Batch, requests: DataFrame) -> DataFrame:
-        schedule = batch.remember("models", lambda: _versions_in_force(store, requests))
-        if not schedule:
-            return requests.selectExpr("*", "CAST(NULL AS BIGINT) AS model_id", "CAST(NULL AS DOUBLE) AS prediction")
-        choices = " ".join(
-            f"WHEN sent_at >= {literal(datetime.fromisoformat(saved_at))} THEN {model_id}L"
-            for saved_at, model_id in reversed(schedule)
-        )
-        models = ModelFamily.of({model_id: store.load(model_id) for _, model_id in schedule})
-        return models.score(requests.selectExpr("*", f"CASE {choices} END AS model_id"))
-
-    return price
-
-
 def score_requests(
     source: Topic,
     pricing: Pricing,
@@ -75,21 +44,58 @@ def score_requests(
 
     def answer(batch: Batch) -> dict[str, int]:
         with sorted_out(batch, quarantine) as (requests, n_rejected):
-            priced = pricing(batch, requests).selectExpr(*REPLY, "msg_offset AS request_offset", "model_id")
+            priced = pricing(batch, requests).select(*REPLY, F.col("msg_offset").alias("request_offset"), "model_id")
             with cached(priced) as replies:
-                rows = replies.selectExpr(*AS_STORED, "request_offset", "model_id", "prediction AS exact_prediction")
+                rows = as_stored(replies.withColumn("exact_prediction", F.col("prediction")))
                 n_stored = replies_table.append(stamped(rows, load_date), batch.delivery)
                 messages = encode(replies, REPLY, key="request_offset")
                 n_sent = replies_topic.send(messages, batch.delivery) if replies_topic else 0
         return {"stored": n_stored, "sent": n_sent, "rejected": n_rejected}
 
-    return start_job("score requests", Intake(source, REQUEST, PRICEABLE_REQUEST).stream(options), options, answer)
+    return start_job("score requests", Intake(source, REQUEST, complete(FLAT)).stream(options), options, answer)
+
+
+def with_model(model: LinearModel) -> Pricing:
+    """Price every request with one model, loaded before the job starts."""
+    model_id = F.lit(model.notes.get("model_id")).cast("bigint")
+    return lambda batch, requests: model.score(requests).withColumn("model_id", model_id)
+
+
+def with_current_model(store: ModelStore) -> Pricing:
+    """Price each batch with the version that is in service when the batch is first tried."""
+
+    def current_id() -> int:
+        if (model_id := store.current_id()) is None:
+            raise NotSaved("requests are waiting, but the model store has no current version")
+        return model_id
+
+    return lambda batch, requests: with_model(store.load(batch.remember("model", current_id)))(batch, requests)
+
+
+def with_model_of_sending_time(store: ModelStore) -> Pricing:
+    """Price each request with the newest version saved by the time it was sent; null if there was none."""
+
+    def price(batch: Batch, requests: DataFrame) -> DataFrame:
+        versions = batch.remember("models", lambda: _versions_in_force(store, requests))
+        if not versions:
+            nothing = F.lit(None)
+            return requests.withColumns({"model_id": nothing.cast("bigint"), "prediction": nothing.cast("double")})
+        newest = first_match(
+            (F.col("sent_at") >= moment(datetime.fromisoformat(saved_at)), model_id)
+            for saved_at, model_id in reversed(versions)
+        )
+        models = ModelFamily.of({model_id: store.load(model_id) for _, model_id in versions})
+        return models.score(requests.withColumn("model_id", newest.cast("bigint")))
+
+    return price
 
 
 def _versions_in_force(store: ModelStore, requests: DataFrame) -> list[tuple[str, int]]:
     """The saving time and id, oldest first, of each version that was the newest while the requests were sent."""
-    first, last = requests.selectExpr("min(sent_at)", "max(sent_at)").collect()[0]
+    first, last = requests.agg(F.min("sent_at"), F.max("sent_at")).collect()[0]
+    if first is None:
+        return []
     versions = sorted((saved_at, model_id) for model_id, saved_at in store.saved_times().items())
-    at_start = [version for version in versions if first and version[0] <= first][-1:]
-    later = [version for version in versions if first and first < version[0] <= last]
+    at_start = [version for version in versions if version[0] <= first][-1:]
+    later = [version for version in versions if first < version[0] <= last]
     return [(saved_at.isoformat(), model_id) for saved_at, model_id in at_start + later]

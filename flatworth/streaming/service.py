@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
 
-from flatworth.functions.literals import small_table
+from flatworth.frames import small_table
+from flatworth.functions.times import utc_today
 from flatworth.models.store import ModelStore
 from flatworth.models.training import fit_model
 from flatworth.operators.codec import encode
@@ -46,7 +47,9 @@ class PriceService:
     today: date | None = None
 
     @classmethod
-    def in_folder(cls, folder: str, listings_topic: Topic, requests_topic: Topic, today: date | None = None) -> PriceService:
+    def in_folder(
+        cls, folder: str, listings_topic: Topic, requests_topic: Topic, today: date | None = None
+    ) -> PriceService:
         """A service that reads the two topics and keeps everything else under one shared folder."""
         spark = listings_topic.spark
         return cls(
@@ -70,7 +73,7 @@ class PriceService:
 
     def retrain(self) -> int:
         """Fit a model on the recent listings, save it, and take it into service."""
-        model_id = self.models.add(fit_model(self.listings.read(), self.today or datetime.now(UTC).date()))
+        model_id = self.models.add(fit_model(self.listings, self.today or utc_today()))
         self.models.promote(model_id)
         return model_id
 

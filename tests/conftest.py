@@ -3,9 +3,8 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from flatworth.session import BROADCAST_BYTES, TASK_ROWS
 from tests.odd_rows import odd_tables
-from tests.support import data_folder
+from tests.support import TINY_LIMITS, data_folder
 
 
 @pytest.fixture(scope="session")
@@ -13,8 +12,9 @@ def spark(tmp_path_factory):
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     # Short jobs are over before the optimizing compiler pays off.
     java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Dderby.stream.error.file={derby_log}"
+    # Four cores, and as on a cluster a second attempt for each task.
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.sql.shuffle.partitions", "2")
@@ -31,12 +31,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def tiny_limits(spark):
-    """Make a few hundred rows too many to broadcast or to order in one task."""
-    spark.conf.set(BROADCAST_BYTES, "2048")
-    spark.conf.set(TASK_ROWS, "40")
+    """Send small inputs down the paths for large data."""
+    for setting, value in TINY_LIMITS.items():
+        spark.conf.set(setting, value)
     yield
-    spark.conf.unset(BROADCAST_BYTES)
-    spark.conf.unset(TASK_ROWS)
+    for setting in TINY_LIMITS:
+        spark.conf.unset(setting)
 
 
 @pytest.fixture(params=["small", "large"])

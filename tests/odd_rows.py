@@ -19,6 +19,8 @@ STREETS = [
     "🏠" * 100,
 ]
 BROKEN_PAYLOADS = [None, "", " ", "ping", "null", "42", "[]", '[{"id": 1}]', '{"id": 1, "city": "Oxb']
+NOT_INTEGERS = ["3", 2.5, 4.0, True, [1], {"id": 1}, 2**70]
+ODD_MEMBERS = [{"street": 17}, {"city": "y" * 3000}, {"floor": 2**31}, {"CITY": "x", "seller": {"id": 1}}]
 
 
 @cache
@@ -40,7 +42,9 @@ def odd_tables() -> dict[str, list[tuple]]:
             (5, MONDAY, 500, "error\ntry again"),
             (6, MONDAY, None, None),
         ],
-        "city_csv": _lines("code,city,region", "1,Oxbury,a", "2,Oxbury,b", "", "3,,c", '4,"Лесогорск","d, e"', "5,Pellé", "6"),
+        "city_csv": _lines(
+            "code,city,region", "1,Oxbury,a", "2,Oxbury,b", "", "3,,c", '4,"Лесогорск","d, e"', "5,Pellé", "6"
+        ),
         "street_csv": _lines("street_name", "Street 2", "Street 2", "", '"""Old"" Yard, East"', " Street 3"),
         "saved_models": [
             (1, MONDAY + timedelta(hours=9), 0.1, 0.3, True, 1000.5, 20.0, 300.0, -7.5, 0.25),
@@ -88,14 +92,15 @@ def _messages(draw: random.Random, count: int, with_price: bool) -> list[tuple]:
             fields = {"id": 0, "city": "Oxbury", "street": "Street 7", "floor": 3, "rooms": 2}
             fields["price"] = draw.choice([3_000_000, 3_000_000, 3_100_000])
         elif number % 10 == 1:
-            fields[draw.choice(["id", "floor", "rooms", "price"])] = draw.choice(["3", 2.5, 4.0, True, [1], {"id": 1}, 2**70])
+            fields[draw.choice(["id", "floor", "rooms", "price"])] = draw.choice(NOT_INTEGERS)
         elif number % 25 == 2:
-            fields |= draw.choice([{"street": 17}, {"city": "y" * 3000}, {"floor": 2**31}, {"CITY": "x", "seller": {"id": 1}}])
+            fields |= draw.choice(ODD_MEMBERS)
         if not with_price:
             del fields["price"]
         payloads += [json.dumps(fields, ensure_ascii=draw.random() < 0.5) for _ in range(draw.choice([1, 1, 1, 2]))]
     draw.shuffle(payloads)
-    minutes = [index * 7000 // len(payloads) // 4 * 4 - draw.choice([0, 0, 0, 0, 1.0005, 45, 3000]) for index in range(len(payloads))]
+    delays = [draw.choice([0, 0, 0, 0, 1.0005, 45, 3000]) for _ in payloads]
+    minutes = [index * 7000 // len(payloads) // 4 * 4 - delay for index, delay in enumerate(delays)]
     minutes[20] = (datetime(2025, 3, 30, 2, 30) - MONDAY) / timedelta(minutes=1)
     return [message(7 * index - 30, payload, minute) for index, (payload, minute) in enumerate(zip(payloads, minutes))]
 

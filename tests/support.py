@@ -17,11 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatworth.models.linear import Coefficients, LinearModel
 from flatworth.operators.dictionary import LABEL, Dictionary
-from flatworth.schemas import Fields
+from flatworth.schemas import Fields, ddl
+from flatworth.session import BROADCAST_BYTES, TASK_ROWS
 from flatworth.sources.dataset import TABLES
 
 MONDAY = datetime(2025, 3, 31)
 
+# With these settings, a few hundred rows are too many to broadcast or to order in one task.
+TINY_LIMITS = {BROADCAST_BYTES: "2048", TASK_ROWS: "40"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -44,7 +48,7 @@ def arrow_table(fields: Fields, rows: Iterable[Sequence]) -> pa.Table:
 
 
 def frame(spark: SparkSession, fields: Fields, rows: Iterable[Sequence]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(fields, rows))
+    return spark.createDataFrame(arrow_table(fields, rows), ddl(fields))
 
 
 def data_folder(folder: Path, **tables: Iterable[Sequence]) -> str:

@@ -6,11 +6,12 @@ from fractions import Fraction
 
 import pytest
 
+from flatworth.operators.city_names import match_official_cities
+from flatworth.operators.clipping import clip_until_stable
 from flatworth.operators.copies import with_stable_ids
 from flatworth.operators.listings import backfill_days
-from flatworth.operators.outliers import clip_until_stable
 from flatworth.operators.replies import repair_table
-from flatworth.operators.spelling import match_official_cities, unify_streets
+from flatworth.operators.street_names import unify_streets
 from flatworth.plans import curation
 from flatworth.schemas import MESSAGE, STORED_REPLY
 from flatworth.sources.dataset import read_messages
@@ -63,11 +64,13 @@ def test_clipping_is_exact_on_the_limit_and_at_the_ends_of_the_number_range(spar
 
 def test_cities_get_the_nearest_official_name(spark, either_size):
     official = ["Oxbury", "OXBURY", "Oxburn", " Ox", "Лесогорск", "Pellé", "aaab", "New 🏠 Town"]
-    typed = [*official, "oxbury ", "Oxbur", "xObury", "Oxbury\t", "Oxbuuuury", "ЛЕСОГРСК", "Pelle\N{COMBINING ACUTE ACCENT}"]
+    typed = [*official, "oxbury ", "Oxbur", "xObury", "Oxbury\t", "Oxbuuuury", "ЛЕСОГРСК"]
+    typed += ["Pelle\N{COMBINING ACUTE ACCENT}"]
     typed += ["", "zz", "zzz", "baaa", "New Town", "bury", "xxOxbury", "Oxbury" * 500, "Oxbur"]
 
     def nearest(city):
-        ranked = sorted((name != city, edit_distance(city.strip(" ").lower(), name.strip(" ").lower()), name) for name in official)
+        distances = {name: edit_distance(city.strip(" ").lower(), name.strip(" ").lower()) for name in official}
+        ranked = sorted((name != city, distance, name) for name, distance in distances.items())
         return (ranked[0][2], ranked[0][1]) if ranked[0][1] <= 2 else (None, None)
 
     listings = frame(spark, {"city": "string"}, [(city,) for city in [*typed, None]])
@@ -125,6 +128,7 @@ def test_repeating_a_backfill_changes_nothing(spark, odd_data, tmp_path):
 def test_a_repair_reports_its_changes_and_a_second_makes_none(spark, tmp_path):
     day, table = date(2025, 4, 1), SnapshotTable(spark, str(tmp_path))
     table.replace(frame(spark, STORED_REPLY, [("1", 2, day)] * 3 + [(None, 2, day)] * 2))
-    messages = frame(spark, MESSAGE, [message(n, {"id": 1, "prediction": price}) for n, price in enumerate([2.5, 3.5, 4.4])])
+    replies = [message(n, {"id": 1, "prediction": price}) for n, price in enumerate([2.5, 3.5, 4.4])]
+    messages = frame(spark, MESSAGE, replies)
     assert [repair_table(messages, table), repair_table(messages, table)] == [(1, 2), (0, 0)]
     assert_same_rows(table.read(), [("1", 2, day), ("1", 4, date(2025, 3, 31)), (None, 2, day), (None, 2, day)])

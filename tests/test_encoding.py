@@ -67,7 +67,8 @@ def test_a_price_level_never_comes_from_the_listing_or_its_copies(spark):
 
 def test_a_snapshot_ignores_later_appends_until_it_is_taken_again(spark, tmp_path):
     table, run_date = listings_table(spark, f"{tmp_path}/listings"), date(2025, 3, 31)
-    rows = frame(spark, STORED_LISTING, [("a", "", None, 1, 1, date(2025, 3, 3)), ("a", "x", 1, 1, 1, date(2025, 3, 2))])
+    just_inside, just_outside = ("a", "", None, 1, 1, date(2025, 3, 3)), ("a", "x", 1, 1, 1, date(2025, 3, 2))
+    rows = frame(spark, STORED_LISTING, [just_inside, just_outside])
     table.append(rows)
     snapshot = take_snapshot(table.read(), f"{tmp_path}/snapshots", run_date)
     table.append(rows)

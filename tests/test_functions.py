@@ -1,53 +1,76 @@
-"""Scalar expressions."""
+"""Column expressions and frame helpers."""
 
 import sys
 from datetime import date, datetime
 
-from flatworth.functions.literals import literal, small_table
+from pyspark.sql import functions as F
+
+from flatworth.frames import conform, small_table
+from flatworth.functions.conditions import first_match
 from flatworth.functions.prices import whole_price
 from flatworth.functions.text import WHITE_SPACE, is_padded, squeeze_padding
-from flatworth.functions.times import clock_hour, from_instant, seconds_between, slot_number, to_instant, week_start
-from tests.support import rows_of
+from flatworth.functions.times import (
+    clock_hour,
+    from_instant,
+    moment,
+    seconds_between,
+    slot_number,
+    to_instant,
+    week_start,
+)
+from tests.support import frame, rows_of
 
 # This hour does not exist in the test session's time zone.
 SKIPPED = datetime(2025, 3, 30, 2, 30, 15, 123456)
 
 
-def values(spark, *expressions):
-    return rows_of(spark.sql(f"SELECT {', '.join(f'{sql} AS c{n}' for n, sql in enumerate(expressions))}"))[0]
-
-
-def test_literals_keep_their_values(spark):
+def test_a_small_table_keeps_its_values(spark):
+    kinds = ["string", "boolean", "bigint", "double", "double", "string", "string", "date", "timestamp_ntz"]
     given = (None, True, -(2**63), 1e-300, 0.1 + 0.2, "it's \\n ${x} 🏠", "", date(1, 1, 1), SKIPPED)
-    assert values(spark, *map(literal, given)) == given
+    assert rows_of(small_table(spark, {f"c{n}": kind for n, kind in enumerate(kinds)}, [given])) == [given]
 
 
 def test_a_small_table_has_its_types_even_without_rows(spark):
-    fields = {"name": "string", "n": "bigint"}
-    assert small_table(spark, fields, []).dtypes == list(fields.items())
-    assert rows_of(small_table(spark, fields, [(None, 1), ("a", None)])) == [(None, 1), ("a", None)]
+    fields = {"name": "string", "n": "bigint", "sent_at": "timestamp_ntz", "total": "decimal(38,0)"}
+    assert small_table(spark, fields).dtypes == list(fields.items())
+
+
+def test_conforming_picks_orders_and_casts_columns(spark):
+    rows = frame(spark, {"extra": "int", "n": "int", "id": "bigint"}, [(1, 2, 3)])
+    assert rows_of(conform(rows, {"id": "string", "n": "bigint"})) == [("3", 2)]
+
+
+def test_the_first_true_condition_gives_the_value(spark):
+    chosen = first_match([(F.col("id") < 1, "a"), (F.col("id") < 2, "b")])
+    assert rows_of(spark.range(3).select(chosen)) == [("a",), ("b",), (None,)]
 
 
 def test_whole_prices_go_to_the_even_neighbour_and_never_overflow(spark):
     cases = {2.5: 2, 3.5: 4, -2.5: -2, -0.4: 0, -(2.0**63): -(2**63), 2.0**63: None, float("nan"): None}
-    assert values(spark, *(whole_price(literal(price)) for price in cases)) == tuple(cases.values())
+    prices = frame(spark, {"price": "double"}, zip(cases))
+    assert rows_of(prices.select(whole_price("price"))) == list(zip(cases.values()))
 
 
 def test_times_ignore_the_session_zone(spark):
-    moment, earlier = literal(SKIPPED), literal(datetime(2025, 3, 30, 1, 30, 15))
-    assert values(spark, clock_hour(moment), from_instant(to_instant(moment))) == (datetime(2025, 3, 30, 2), SKIPPED)
-    assert values(spark, seconds_between(earlier, moment)) == (3600.123456,)
-    assert values(spark, f"{slot_number(moment, 600)} - {slot_number(earlier, 600)}") == (6,)
+    times = spark.range(1).withColumns({"earlier": moment(datetime(2025, 3, 30, 1, 30, 15)), "later": moment(SKIPPED)})
+    computed = times.select(
+        "later",
+        clock_hour("later"),
+        from_instant(to_instant("later")),
+        seconds_between("earlier", "later"),
+        slot_number("later", 600) - slot_number("earlier", 600),
+    )
+    assert rows_of(computed) == [(SKIPPED, datetime(2025, 3, 30, 2), SKIPPED, 3600.123456, 6)]
 
 
 def test_weeks_start_on_monday(spark):
-    sunday, monday = date(2025, 3, 30), date(2025, 3, 31)
-    assert values(spark, week_start(literal(sunday)), week_start(literal(monday))) == (date(2025, 3, 24), monday)
+    days = frame(spark, {"day": "date"}, [(date(2025, 3, 30),), (date(2025, 3, 31),)])
+    assert rows_of(days.select(week_start("day"))) == [(date(2025, 3, 24),), (date(2025, 3, 31),)]
 
 
 def test_padding(spark):
-    padded = literal("\t a\N{NO-BREAK SPACE}\r\n b ")
-    assert values(spark, squeeze_padding(padded), is_padded(padded), is_padded("'a b'")) == ("a b", True, False)
+    names = frame(spark, {"name": "string"}, [("\t a\N{NO-BREAK SPACE}\r\n b ",), ("a b",)])
+    assert rows_of(names.select(squeeze_padding("name"), is_padded("name"))) == [("a b", True), ("a b", False)]
 
 
 def test_white_space_is_that_of_unicode():

@@ -10,7 +10,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from flatworth.errors import EmptyInput, FitFailed
-from flatworth.models.linear import Coefficients, Settings, fit_linear, least_squares, objective, standard_errors
+from flatworth.models.least_squares import fit_linear, least_squares, objective, standard_errors
+from flatworth.models.linear import Coefficients, Settings
 from flatworth.models.moments import FEATURES_AND_PRICE, Moments, moments
 from flatworth.models.premiums import fit_premiums
 from flatworth.models.robust import THRESHOLD, fit_huber
@@ -66,7 +67,8 @@ def test_moments_keep_their_precision_far_from_zero(spark):
 @pytest.mark.parametrize("chosen", [Settings(0.1, True, 0.3), Settings(1e5, False, 0.3), Settings(1e6, True, 0.0)])
 def test_penalized_fits_equal_those_of_spark_ml(spark, chosen):
     expected, _ = spark_ml_fit(spark, TABLE, regParam=chosen[0], fitIntercept=chosen[1], elasticNetParam=chosen[2])
-    np.testing.assert_allclose(X @ fit_linear(moments(encoded(spark, TABLE)), chosen), X @ expected, atol=1e-6 * Y.std())
+    fitted = fit_linear(moments(encoded(spark, TABLE)), chosen)
+    np.testing.assert_allclose(X @ fitted, X @ expected, atol=1e-6 * Y.std())
 
 
 @pytest.mark.parametrize("table", [TABLE[:4], TABLE * [0, 1, 1, 1, 1], TABLE[:, [0, 0, 2, 3, 4]] * [1, 3, 1, 1, 1]])
@@ -173,7 +175,8 @@ def test_premiums_reach_the_ridge_minimum(spark, flats):
     assert is_premium.sum() == len({flat[0] for flat in flats}) + len({flat[1] for flat in flats})
     assert [row[2] for row in fitted] == np.where(is_premium, matrix.sum(axis=0), len(flats)).tolist()
     penalized, target = np.vstack([matrix, np.diag(is_premium * 10**0.5)]), np.pad(prices(flats), (0, len(fitted)))
-    reached, least = (np.sum((target - penalized @ w) ** 2) for w in ([row[3] for row in fitted], solve(penalized, target)))
+    reached = np.sum((target - penalized @ [row[3] for row in fitted]) ** 2)
+    least = np.sum((target - penalized @ solve(penalized, target)) ** 2)
     assert reached <= least * 1.00005
 
 

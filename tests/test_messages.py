@@ -29,7 +29,8 @@ def test_unreadable_payloads_have_no_fields(spark):
 
 def test_a_mistyped_member_nulls_only_its_own_field(spark):
     payloads = [{**GOOD, "floor": wrong} for wrong in ("3", "", 2.5, 4.0, True, [2, {"rooms": 9}], {"id": 5}, 2**31)]
-    assert set(rows_of(decoded(spark, payloads).select("readable", *LISTING))) == {(True, *{**GOOD, "floor": None}.values())}
+    expected = (True, *{**GOOD, "floor": None}.values())
+    assert set(rows_of(decoded(spark, payloads).select("readable", *LISTING))) == {expected}
 
 
 def test_only_top_level_members_of_the_exact_name_count(spark):

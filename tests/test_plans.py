@@ -1,10 +1,12 @@
 """Every plan that SQL can state gives the same rows as its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from flatworth.cli import PLANS
 from flatworth.errors import EmptyInput
-from tests.support import assert_matches_sql, sample_data, sql_of
+from flatworth.plans.catalog import PLANS
+from tests.support import TINY_LIMITS, assert_matches_sql, sample_data, sql_of
 
 STATED_IN_SQL = [name for name, plan in PLANS.items() if sql_of(plan)]
 NEED_ROWS = ["training_snapshot", "listings_database_round_trip"]
@@ -19,37 +21,50 @@ SIZE_DEPENDENT = [
     "late_message_report",
     "listing_price_history",
     "match_requests_to_replies_stream",
+    "most_underpriced_listings",
     "price_outliers",
     "price_range_for_requests",
     "request_feature_drift",
     "score_requests_batch_refit",
     "score_requests_stream",
+    "spark_ml_model_export",
+    "street_price_mart",
     "upsert_listings_stream",
 ]
+CASES = [
+    *((name, "odd rows") for name in STATED_IN_SQL),
+    *((name, "odd rows as if large") for name in SIZE_DEPENDENT),
+    *((name, "sample data") for name in STATED_IN_SQL),
+    *((name, "empty tables") for name in STATED_IN_SQL if name not in NEED_ROWS),
+]
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, sql_of(PLANS[name]))
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_odd_rows(spark, odd_data, name):
-    check(spark, name, odd_data)
-
-
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_on_the_paths_for_large_data(spark, odd_data, tiny_limits, name):
-    check(spark, name, odd_data)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_data, no_data):
+    """Start all selected comparisons, a few at a time: jobs this small mostly wait for one another's threads."""
+    cramped = spark.newSession()
+    for setting, value in TINY_LIMITS.items():
+        cramped.conf.set(setting, value)
+    inputs = {
+        "odd rows": (spark, odd_data),
+        "odd rows as if large": (cramped, odd_data),
+        "sample data": (spark, sample_data("sf0.001")),
+        "empty tables": (spark, no_data),
+    }
 
+    def compare(name, data):
+        session, data_dir = inputs[data]
+        assert_matches_sql(PLANS[name](session, data_dir), data_dir, sql_of(PLANS[name]))
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_data(spark, name):
-    check(spark, name, sample_data("sf0.001"))
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED_IN_SQL if name not in NEED_ROWS])
-def test_on_empty_tables(spark, no_data, name):
-    check(spark, name, no_data)
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_a_plan_gives_the_rows_of_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", NEED_ROWS)

@@ -5,23 +5,26 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from flatworth.operators.lookup import lookup
-from flatworth.operators.quantiles import exact_quantiles, histogram
-from flatworth.operators.running import GROUP_SIZE, POSITION, Running, with_running
-from flatworth.operators.sizing import measure, pin
 from flatworth.plans.encoding import train_test_split
 from flatworth.plans.pricing import most_underpriced_listings
+from flatworth.scaling.lookup import Lookup, lookup, lookup_all
+from flatworth.scaling.quantiles import exact_quantiles
+from flatworth.scaling.running import Running, with_running
+from flatworth.scaling.sizing import measure, pin
 from flatworth.session import shared_folder
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 KEYED = {"key": "string", "place": "int", "value": "bigint"}
+SHARES = {"lowest": 0, "p05": 0.05, "median": 0.5, "p95": 0.95, "highest": 1}
 
 
 def skewed_rows():
     draw = random.Random(3)
     keys = ["hot"] * 150 + [None] * 60 + [f"k{draw.randrange(90)}" for _ in range(200)]
-    return [(key, place, draw.choice([5, 5, draw.randrange(-999, 999)])) for place, key in enumerate(draw.sample(keys, len(keys)))]
+    shuffled = draw.sample(keys, len(keys))
+    return [(key, place, draw.choice([5, 5, draw.randrange(-999, 999)])) for place, key in enumerate(shuffled)]
 
 
 def groups():
@@ -38,10 +41,16 @@ def no_automatic_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def by_key(spark):
+    entries = [("hot", -1), (None, -2), *((f"k{n}", n) for n in range(20, 200))]
+    return frame(spark, {"key": "string", "found": "int"}, entries)
+
+
 @pytest.mark.parametrize("size_of", [pin, measure])
 def test_sizes_count_bytes_and_not_only_rows(spark, tiny_limits, size_of):
     assert size_of(frame(spark, {"name": "string"}, [("ж",), (None,)])).fits_broadcast
-    long_name = size_of(frame(spark, {"name": "string"}, [("ж" * 1500,)]), longest="max(length(name))")
+    long_name = size_of(frame(spark, {"name": "string"}, [("ж" * 1500,)]), longest=F.max(F.length("name")))
     assert (long_name.n_rows, long_name.text_bytes, long_name.totals["longest"]) == (1, 3000, 1500)
     assert not long_name.fits_broadcast
 
@@ -51,23 +60,38 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file://") in spark.sparkContext.getCheckpointDir()
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_lookup_equals_a_plain_join(spark, either_size, how):
+def test_lookup_equals_a_plain_join(spark, either_size, by_key):
     rows = frame(spark, KEYED, skewed_rows())
-    table = frame(spark, {"key": "string", "found": "int"}, [("hot", -1), *((f"k{n}", n) for n in range(20, 200))])
-    assert_same_rows(lookup(rows, measure(table), ["key"], how), rows.join(table, "key", how).collect())
+    assert_same_rows(lookup(rows, measure(by_key), ["key"]), rows_of(rows.join(by_key, "key", "left")))
+
+
+def test_several_lookups_equal_plain_joins_whichever_keys_are_busy(spark, either_size, by_key):
+    rows = frame(spark, KEYED, skewed_rows())
+    by_value = spark.range(-500, 999).select(F.col("id").alias("value"), (-F.col("id")).alias("negated"))
+    expected = rows.join(by_key, "key", "left").join(by_value, "value", "left").select(*KEYED, "found", "negated")
+    lookups = [Lookup(measure(by_key), ["key"]), Lookup(measure(by_value), ["value"])]
+    assert_same_rows(lookup_all(rows, lookups), rows_of(expected))
+
+
+def test_large_lookups_together_read_their_rows_twice(spark, odd_data, tiny_limits):
+    flats = spark.read.parquet(f"{odd_data}/flats.parquet")
+    tables = {name: spark.range(500).select("id", "id").toDF(name, f"same_{name}") for name in ("floor", "price")}
+    joined = lookup_all(flats, [Lookup(measure(table), [name]) for name, table in tables.items()])
+    assert physical_plan(joined).count("FileScan parquet") == 2
 
 
 def test_lookup_matches_keys_of_different_integer_types(spark, tiny_limits):
-    rows = frame(spark, {"key": "int"}, [(1,)] * 50 + [(2,), (3,), (4,)])
-    assert lookup(rows, measure(spark.range(500).toDF("key")), ["key"], "inner").count() == 53
+    rows = frame(spark, {"key": "int"}, [(1,)] * 50 + [(n,) for n in range(2, 30)])
+    table = measure(spark.range(500).select("id", "id").toDF("key", "found"))
+    assert lookup(rows, table, ["key"]).where("key = found").count() == 78
 
 
-def test_a_large_table_is_broadcast_only_for_the_busiest_keys(spark, tiny_limits, no_automatic_broadcasts):
-    table = measure(frame(spark, {"key": "string"}, [(f"k{n}",) for n in range(200)]))
-    plan = physical_plan(lookup(frame(spark, KEYED, skewed_rows()), table, ["key"]))
+def test_a_large_table_is_broadcast_only_for_the_busiest_keys(spark, tiny_limits, no_automatic_broadcasts, by_key):
+    rows = frame(spark, KEYED, skewed_rows())
+    plan = physical_plan(lookup(rows, measure(by_key), ["key"]))
     assert plan.count("SortMergeJoin") == 1
-    assert "LeftAnti" in plan
+    assert "Filter isnull(_busy_0" in plan
+    assert "SortMergeJoin" not in physical_plan(lookup(rows.where("place < 5"), measure(by_key), ["key"]))
 
 
 def test_running_aggregates(spark, either_size):
@@ -75,8 +99,8 @@ def test_running_aggregates(spark, either_size):
         pin(frame(spark, KEYED, skewed_rows())),
         ["key"],
         ["place"],
-        position=POSITION,
-        size=GROUP_SIZE,
+        position=Running.count("before"),
+        size=Running.count("all"),
         total=Running("sum", "value", "before"),
         peak=Running("max", "value", "before"),
         trough=Running("min", "value", "after"),
@@ -85,27 +109,41 @@ def test_running_aggregates(spark, either_size):
     for key, members in groups().items():
         values = [value for _, value in members]
         for n, (place, value) in enumerate(members):
-            before, after = values[:n], values[n + 1 :]
-            expected.append((key, place, value, n, len(values), sum(before), max(before, default=None), min(after, default=None)))
+            peak, trough = max(values[:n], default=None), min(values[n + 1 :], default=None)
+            expected.append((key, place, value, n, len(values), sum(values[:n]), peak, trough))
     assert_same_rows(result, expected)
 
 
 def test_an_oversized_group_is_spread_over_tasks(spark, tiny_limits):
-    numbered = with_running(pin(spark.range(400).selectExpr("'hot' AS key", "id")), ["key"], ["id"], position=POSITION)
+    one_group = pin(spark.range(400).withColumn("key", F.lit("hot")))
+    numbered = with_running(one_group, ["key"], ["id"], position=Running.count("before"))
     assert "_slice" in physical_plan(numbered)
     assert numbered.where("position = id").count() == 400
 
 
 def test_exact_quantiles(spark, either_size):
-    shares = {"lowest": 0, "p05": 0.05, "median": 0.5, "p95": 0.95, "highest": 1}
-    result = exact_quantiles(histogram(frame(spark, KEYED, skewed_rows()), ["key"], "value"), ["key"], "value", shares)
-    expected = [
-        (key, len(members), *np.quantile([float(value) for _, value in members], list(shares.values())))
-        for key, members in groups().items()
-    ]
+    result = exact_quantiles(frame(spark, KEYED, skewed_rows()), ["key"], "value", SHARES, place=F.max)
+    expected = []
+    for key, members in groups().items():
+        places, values = zip(*members)
+        expected.append((key, len(members), max(places), *np.quantile(np.array(values, float), [*SHARES.values()])))
     assert_same_rows(result, expected)
 
 
+def test_quantiles_of_large_groups_are_exact_however_the_values_lie(spark, tiny_limits):
+    draw = random.Random(5)
+    values = {
+        "all in one cell": [1e9 + n for n in range(150)],
+        "all equal": [7.0] * 100,
+        "a gap at the median": [-1e12] * 50 + [1e12] * 50,
+        "many in each cell": [draw.uniform(5e6, 5.2e6) for _ in range(400)],
+        "around zero": [0.0, -0.0, *(draw.gauss(0, 1e-3) for _ in range(99))],
+    }
+    rows = frame(spark, {"key": "string", "value": "double"}, [(key, v) for key in values for v in values[key]])
+    expected = [(key, len(group), *np.quantile(group, [*SHARES.values()])) for key, group in values.items()]
+    assert_same_rows(exact_quantiles(rows, ["key"], "value", SHARES), expected, rel=1e-13)
+
+
 def test_the_training_window_is_pushed_into_the_scan(spark, odd_data):
     assert "GreaterThanOrEqual(created_at,2025-03-03)" in physical_plan(train_test_split(spark, odd_data), "formatted")
 

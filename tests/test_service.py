@@ -25,14 +25,16 @@ def expected_prices(data, listings_sent="true", requests_sent="true"):
     train += rows_of(run_sql(data, f"SELECT {inputs_sql.VALUES} FROM {inputs_sql.LISTINGS} WHERE {stored}"))
     sql = f"SELECT city, street, floor, rooms, msg_offset FROM {inputs_sql.PRICEABLE} WHERE {requests_sent}"
     asked = rows_of(run_sql(data, sql))
-    return train, dict(zip([row[-1] for row in asked], design(asked, train) @ solve(design(train, train), prices(train))))
+    predictions = design(asked, train) @ solve(design(train, train), prices(train))
+    return train, dict(zip([row[-1] for row in asked], predictions))
 
 
 def test_one_run_learns_from_old_and_new_listings(spark, odd_data):
     train, expected = expected_prices(odd_data)
     replies = serving.price_service_end_to_end(spark, odd_data).collect()
     assert [row.n_train for row in replies] == [len(train)] * len(expected)
-    assert {row.msg_offset: row.prediction for row in replies} == pytest.approx(expected, abs=1e-5 * np.std(prices(train)))
+    priced = {row.msg_offset: row.prediction for row in replies}
+    assert priced == pytest.approx(expected, abs=1e-5 * np.std(prices(train)))
 
 
 def test_a_second_run_adds_no_rows(spark, odd_data, tmp_path):
@@ -40,7 +42,8 @@ def test_a_second_run_adds_no_rows(spark, odd_data, tmp_path):
     service, sizes = PriceService.in_folder(str(tmp_path), *topics, LOAD_DATE), []
     for _ in range(2):
         service.run_once()
-        sizes.append([part.read().count() for part in (service.listings, service.replies, service.replies_topic, service.quarantine)])
+        outputs = service.listings, service.replies, service.replies_topic, service.quarantine
+        sizes.append([output.read().count() for output in outputs])
     assert sizes[0] == sizes[1]
     assert all(sizes[0])
 
@@ -62,8 +65,13 @@ def test_the_commands_work_together(spark, odd_data, tmp_path):
 
     run("publish listings --table {data}/flats.parquet --topic {work}/new")
     run("publish requests --table {data}/flats.parquet --topic {work}/asked")
-    run("ingest --topic {work}/new --table {work}/flats --quarantine {work}/bad --checkpoint {work}/c1 --date 2025-04-07")
-    run("train --table {work}/flats --model {work}/model --date 2025-04-07")
+    run(
+        "ingest --topic {work}/new --table {work}/flats --date 2025-04-07"
+        " --quarantine {work}/bad --checkpoint {work}/c1"
+    )
+    run("train --table {work}/flats --model {work}/trained --date 2025-04-07")
+    run("export-model --model {work}/trained --spark-ml {work}/exported")
+    run("import-model --spark-ml {work}/exported --model {work}/model")
     run(
         "score --topic {work}/asked --model {work}/model --replies-topic {work}/answers --replies-table {work}/replies"
         " --quarantine {work}/bad --checkpoint {work}/c2"

@@ -3,10 +3,11 @@
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from flatworth.errors import BadSetting, EmptyInput, MissingColumn, NotSaved, WriteFailed
-from flatworth.operators.grouping import aggregate
 from flatworth.schemas import MESSAGE, STORED_LISTING
+from flatworth.session import GRACE_SECONDS
 from flatworth.sources.database import Database, DatabaseTable
 from flatworth.sources.dataset import replay_topic
 from flatworth.sources.merge_table import MergeTable
@@ -78,15 +79,47 @@ def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert table.facts()["step"] == 2
 
 
+def counter_table(spark, folder):
+    fields = {"id": "bigint", "n": "bigint"}
+    return MergeTable(spark, str(folder), fields, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+
+
+def ones(spark, size):
+    return spark.range(size).withColumn("n", F.lit(1))
+
+
+@pytest.fixture
+def no_grace(spark):
+    spark.conf.set(GRACE_SECONDS, "0")
+    yield
+    spark.conf.unset(GRACE_SECONDS)
+
+
+def test_a_writer_removes_only_what_it_wrote_itself_and_has_replaced(spark, tmp_path, no_grace):
+    for run in range(2):
+        table = SnapshotTable(spark, str(tmp_path))
+        for size in (1, 2):
+            table.replace(spark.range(run + size))
+    assert sorted(int(folder.name.split("-")[1]) for folder in tmp_path.iterdir()) == [2, 4]
+    assert table.read().count() == 3
+
+
+def test_the_parts_of_a_merge_table_stay_while_it_needs_them(spark, tmp_path, tiny_limits, no_grace):
+    table, n_folders = counter_table(spark, tmp_path), []
+    for size in (100, 30, 2):
+        table.merge(ones(spark, size), f"batch-{size}")
+        n_folders.append(len(list(tmp_path.iterdir())))
+    assert n_folders == [1, 2, 1]
+    assert rows_of(table.read().agg(F.sum("n"))) == [(132,)]
+
+
 def test_a_large_merge_table_is_not_rewritten_for_a_small_batch(spark, tmp_path, tiny_limits, monkeypatch):
     monkeypatch.setattr("flatworth.sources.merge_table._MAX_PARTS", 3)
-    fields = {"id": "bigint", "n": "bigint"}
-    table = MergeTable(spark, str(tmp_path), fields, lambda rows: aggregate(rows, ["id"], "sum(n) AS n"))
-    sizes = [100, 2, 3, 1, 30, 1]
-    written = [table.merge(spark.range(size).selectExpr("id", "1 AS n"), f"batch-{n}") for n, size in enumerate(sizes[:5])]
+    table, sizes = counter_table(spark, tmp_path), [100, 2, 3, 1, 30, 1]
+    written = [table.merge(ones(spark, size), f"batch-{n}") for n, size in enumerate(sizes[:5])]
     assert_same_rows(table.read(), [(key, sum(key < size for size in sizes[:5])) for key in range(100)])
     for _ in range(2):
-        written.append(table.merge(spark.range(1).selectExpr("id", "1 AS n"), "last"))
+        written.append(table.merge(ones(spark, 1), "last"))
     assert written == [100, 2, 3, 3, 30, 100, 100]
     assert_same_rows(table.read(), [(key, sum(key < size for size in sizes)) for key in range(100)])
 
@@ -120,10 +153,9 @@ def test_kafka_records_become_messages_with_unique_offsets(spark):
 def test_name_files_keep_repeats_as_weights(spark, tmp_path):
     (tmp_path / "cities.csv").write_text('code,city\n1,007\n2,007\n\n3,\n4,"A, ""B"""\n5, padded \n6\n')
     (tmp_path / "streets.csv").write_text("street_name\r\nулица Мира\r\nNULL\r\n", encoding="utf-8")
-    assert_same_rows(
-        load_name_lists(spark, f"{tmp_path}/cities.csv", f"{tmp_path}/streets.csv"),
-        [("city", "007", 2), ("city", 'A, "B"', 1), ("city", " padded ", 1), ("street", "улица Мира", 1), ("street", "NULL", 1)],
-    )
+    cities = [("city", "007", 2), ("city", 'A, "B"', 1), ("city", " padded ", 1)]
+    streets = [("street", "улица Мира", 1), ("street", "NULL", 1)]
+    assert_same_rows(load_name_lists(spark, f"{tmp_path}/cities.csv", f"{tmp_path}/streets.csv"), cities + streets)
 
 
 def test_an_absent_name_column_fails_clearly(spark, tmp_path):
@@ -160,6 +192,16 @@ def test_a_database_table_takes_a_delivery_once_and_is_read_in_parallel(spark, d
     assert rows_of(stored.where("city = 'a'").selectExpr("count(*)")) == [(0,)]
 
 
+@pytest.mark.parametrize("kind", ["files", "database"])
+def test_frozen_rows_ignore_later_appends(spark, tmp_path, database_table, kind):
+    table = database_table if kind == "database" else listings_table(spark, str(tmp_path))
+    table.append(frame(spark, STORED_LISTING, LISTINGS))
+    frozen = table.freeze(since=date(2025, 3, 2))
+    table.append(frame(spark, STORED_LISTING, LISTINGS))
+    assert_same_rows(frozen, LISTINGS[1:])
+    assert table.freeze(since=date(2026, 1, 1)).isEmpty()
+
+
 def tamper_with_staging(monkeypatch, statement):
     stage = DatabaseTable._stage
 

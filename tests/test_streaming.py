@@ -9,11 +9,11 @@ import pytest
 
 from flatworth.models.store import ModelStore, load_model
 from flatworth.operators.codec import decode
-from flatworth.operators.validation import PRICEABLE_REQUEST, STORABLE_LISTING, strict
+from flatworth.operators.validation import complete, storable, strict
 from flatworth.plans import inputs_sql, loading_sql, monitoring, monitoring_sql, serving_sql
 from flatworth.plans.drills import UnreachableTopic, await_outage, stop_before_progress_is_recorded
 from flatworth.plans.inputs import LOAD_DATE, saved_models
-from flatworth.schemas import LISTING, MESSAGE, REPLY, REQUEST, STORED_LISTING, STORED_REPLY
+from flatworth.schemas import FLAT, LISTING, MESSAGE, REPLY, REQUEST, STORED_LISTING, STORED_REPLY
 from flatworth.sources.database import Database, DatabaseTable
 from flatworth.sources.dataset import TOPIC_TABLES
 from flatworth.sources.tables import ParquetTable, listings_table, quarantine_table, replies_table
@@ -30,7 +30,7 @@ from tests.by_hand import solve
 from tests.odd_rows import odd_tables
 from tests.support import MONDAY, assert_matches_sql, assert_same_rows, frame, message, rows_of, run_sql, simple_model
 
-FLAT = {"id": 1, "city": "a", "street": "x", "floor": 0, "rooms": 0}
+ASKED = {"id": 1, "city": "a", "street": "x", "floor": 0, "rooms": 0}
 
 
 @pytest.fixture
@@ -93,7 +93,7 @@ def test_the_start_position_counts_only_once(spark, tmp_path, topics, quarantine
 
 def test_a_new_job_is_not_mistaken_for_a_replay(spark, tmp_path, topics, quarantine):
     table = listings_table(spark, f"{tmp_path}/listings")
-    topics["listings"].restore(frame(spark, MESSAGE, [message(1, FLAT)]))
+    topics["listings"].restore(frame(spark, MESSAGE, [message(1, ASKED)]))
     for job in ("first", "second"):
         ingest_listings(topics["listings"], table, quarantine, StreamOptions(f"{tmp_path}/{job}")).awaitTermination()
     assert table.read().count() == 2
@@ -102,11 +102,15 @@ def test_a_new_job_is_not_mistaken_for_a_replay(spark, tmp_path, topics, quarant
 def test_validation_passes_or_quarantines_each_message(spark, odd_data, tmp_path, topics, quarantine, run_with_a_crash):
     shapes = {"listings": LISTING, "requests": REQUEST}
     intakes = [Intake(topics[name], fields, strict(fields)) for name, fields in shapes.items()]
-    passed = {name: ParquetTable(spark, f"{tmp_path}/{name}", {"msg_offset": "bigint", **shapes[name]}) for name in shapes}
+    passed = {
+        name: ParquetTable(spark, f"{tmp_path}/{name}", {"msg_offset": "bigint", **fields})
+        for name, fields in shapes.items()
+    }
     run_with_a_crash(lambda o: intake.validate_messages(intakes, passed, quarantine, o), *shapes)
     assert_matches_sql(quarantine.read(), odd_data, loading_sql.QUARANTINE_MESSAGES_STREAM)
     for name, table in passed.items():
-        both = table.read().select("msg_offset").union(quarantine.read().where(f"topic = '{name}'").select("msg_offset"))
+        quarantined = quarantine.read().where(f"topic = '{name}'")
+        both = table.read().select("msg_offset").union(quarantined.select("msg_offset"))
         assert_same_rows(both, [row[:1] for row in odd_tables()[TOPIC_TABLES[name]]])
 
 
@@ -119,7 +123,7 @@ def test_the_archive(spark, odd_data, tmp_path, topics, run_with_a_crash):
 
 
 def test_the_load_log(spark, odd_data, tmp_path, topics, run_with_a_crash):
-    intakes = [Intake(topics["listings"], LISTING, STORABLE_LISTING), Intake(topics["requests"], REQUEST, PRICEABLE_REQUEST)]
+    intakes = [Intake(topics["listings"], LISTING, storable()), Intake(topics["requests"], REQUEST, complete(FLAT))]
     load_log = ParquetTable(spark, f"{tmp_path}/log", intake.LOAD_LOG)
     run_with_a_crash(lambda o: intake.log_loads(intakes, load_log, o), "listings", "requests")
     assert_matches_sql(intake.summarize_loads(load_log.read(), "hour_start"), odd_data, loading_sql.LOAD_REPORT_STREAM)
@@ -180,7 +184,7 @@ def test_requests_meet_replies_of_other_batches(spark, odd_data, tmp_path, topic
 
 def test_a_late_but_earlier_reply_wins_across_midnight(spark, tmp_path, topics, options):
     matches = RequestMatches(spark, f"{tmp_path}/matches")
-    topics["requests"].restore(frame(spark, MESSAGE, [message(1, FLAT, -1)]))
+    topics["requests"].restore(frame(spark, MESSAGE, [message(1, ASKED, -1)]))
     for offset, minute in ((5, 9), (6, 0.5), (7, 3)):
         topics["replies"].restore(frame(spark, MESSAGE, [message(offset, {"id": 1, "prediction": minute}, minute)]))
         matches.follow(topics["requests"], topics["replies"], options).awaitTermination()
@@ -225,7 +229,7 @@ def test_demand_windows_are_written_once(spark, odd_data, tmp_path, topics, run_
 
 def test_a_message_without_a_city_closes_windows_too(spark, tmp_path, topics, options):
     windows = ParquetTable(spark, f"{tmp_path}/windows", DEMAND_WINDOW)
-    topics["requests"].restore(frame(spark, MESSAGE, [message(1, FLAT), message(2, "ping", 91)]))
+    topics["requests"].restore(frame(spark, MESSAGE, [message(1, ASKED), message(2, "ping", 91)]))
     count_demand(topics["requests"], windows, options).awaitTermination()
     assert_same_rows(windows.read(), [("a", MONDAY - timedelta(minutes=15 * n), 1) for n in range(4)])
 
@@ -233,9 +237,8 @@ def test_a_message_without_a_city_closes_windows_too(spark, tmp_path, topics, op
 def test_topic_and_table_hold_the_same_replies(spark, odd_data, topics, quarantine, run_with_a_crash):
     table = DatabaseTable(spark, Database.in_process(spark), "replies", STORED_REPLY)
     pricing = with_model(saved_models(spark, odd_data).current())
-    run_with_a_crash(
-        lambda o: score_requests(topics["requests"], pricing, topics["replies"], table, quarantine, o, LOAD_DATE), "requests"
-    )
+    outputs = topics["replies"], table, quarantine
+    run_with_a_crash(lambda o: score_requests(topics["requests"], pricing, *outputs, o, LOAD_DATE), "requests")
     assert_matches_sql(table.read(), odd_data, serving_sql.SCORE_REQUESTS_STREAM)
     unrounded = f"SELECT id, prediction FROM {inputs_sql.scored(inputs_sql.PRICEABLE)}"
     assert_matches_sql(decode(topics["replies"].read(), REPLY).select(*REPLY), odd_data, unrounded)
@@ -246,7 +249,7 @@ def test_a_replayed_batch_keeps_its_model_after_a_promotion(spark, tmp_path, top
     store, table = ModelStore(spark, f"{tmp_path}/models"), replies_table(spark, f"{tmp_path}/replies")
     for price, topic in ((100, UnreachableTopic(spark, "replies", f"{tmp_path}/down")), (200, topics["replies"])):
         store.promote(store.add(simple_model(spark, price)))
-        topics["requests"].restore(frame(spark, MESSAGE, [message(price, {**FLAT, "id": price})]))
+        topics["requests"].restore(frame(spark, MESSAGE, [message(price, {**ASKED, "id": price})]))
         await_outage(score_requests(topics["requests"], with_current_model(store), topic, table, quarantine, options))
     assert_same_rows(decode(topics["replies"].read(), REPLY).select(*REPLY), [(100, 100.0), (200, 200.0)])
     assert_same_rows(table.read().select(*REPLY, "model_id"), [("100", 100, 1), ("200", 200, 2)])
@@ -255,11 +258,12 @@ def test_a_replayed_batch_keeps_its_model_after_a_promotion(spark, tmp_path, top
 def test_a_running_scorer_picks_up_a_new_version(spark, tmp_path, topics, quarantine, options):
     store, table = ModelStore(spark, f"{tmp_path}/models"), replies_table(spark, f"{tmp_path}/replies")
     pricing = with_model_of_sending_time(ModelStore(spark, f"{tmp_path}/models"))
-    scorer = score_requests(topics["requests"], pricing, None, table, quarantine, replace(options, cadence="100 milliseconds"))
+    live = replace(options, cadence="100 milliseconds")
+    scorer = score_requests(topics["requests"], pricing, None, table, quarantine, live)
     try:
         for saved, sent in ((10, [9]), (20, [10, 25]), (30, [19, 30])):
             store.add(simple_model(spark, saved), saved_at=MONDAY + timedelta(minutes=saved))
-            topics["requests"].restore(frame(spark, MESSAGE, [message(minute, FLAT, minute) for minute in sent]))
+            topics["requests"].restore(frame(spark, MESSAGE, [message(minute, ASKED, minute) for minute in sent]))
             scorer.processAllAvailable()
     finally:
         scorer.stop()

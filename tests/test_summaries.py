@@ -40,7 +40,8 @@ def test_every_refresh_equals_a_mart_built_from_nothing(spark, odd_data, tmp_pat
 
 def test_approximate_quantiles_are_prices_of_nearly_the_right_rank(spark):
     data, prices = sample_data("sf0.01"), defaultdict(list)
-    for city, price in rows_of(run_sql(data, "SELECT city, price FROM flats WHERE city IS NOT NULL AND price IS NOT NULL")):
+    priced = "SELECT city, price FROM flats WHERE city IS NOT NULL AND price IS NOT NULL"
+    for city, price in rows_of(run_sql(data, priced)):
         prices["city", city].append(price)
         prices["all", None].append(price)
     result = rows_of(marts.approx_price_quantiles(spark, data))
@@ -57,10 +58,12 @@ def test_approximate_dictionary_sizes(spark, odd_data):
         WITH named AS (SELECT * FROM flats WHERE city IS NOT NULL AND street IS NOT NULL)
         SELECT window_end, unnest(['city', 'street', 'address']), count(*),
             unnest([count(DISTINCT city), count(DISTINCT street), count(DISTINCT (city, street))])
-        FROM (SELECT DISTINCT created_at AS window_end FROM named) JOIN named ON window_end - created_at BETWEEN 0 AND 27
+        FROM (SELECT DISTINCT created_at AS window_end FROM named)
+        JOIN named ON window_end - created_at BETWEEN 0 AND 27
         GROUP BY window_end"""
     for data in (odd_data, sample_data("sf0.01")):
-        estimates, truths = sorted(rows_of(marts.approx_dictionary_sizes(spark, data))), sorted(rows_of(run_sql(data, exact)))
+        estimates = sorted(rows_of(marts.approx_dictionary_sizes(spark, data)))
+        truths = sorted(rows_of(run_sql(data, exact)))
         for estimate, truth in zip(estimates, truths, strict=True):
             assert estimate[:3] == truth[:3]
             assert estimate[3] == pytest.approx(truth[3], rel=0.04)

@@ -14,6 +14,7 @@ from flatworth.operators.dictionary import LABEL, Dictionary
 from flatworth.plans import training
 from flatworth.schemas import FLAT, PRICED_FLAT, STORED_LISTING
 from flatworth.sources.dataset import read_table
+from flatworth.sources.tables import listings_table
 from tests.by_hand import complete_flats, design, held_out_errors, in_buckets, prices, solve
 from tests.support import assert_same_rows, frame, rows_of, sample_data, simple_model
 
@@ -39,7 +40,7 @@ def test_all_twelve_candidates_are_validated(spark, odd_data):
 
 
 def test_the_saved_winner_has_the_reported_errors(spark, odd_data, tmp_path):
-    report = train_model(read_table(spark, odd_data, "flats"), str(tmp_path), RUN_DATE)
+    report = train_model(listings_table(spark, f"{odd_data}/flats.parquet"), str(tmp_path), RUN_DATE)
     scored = load_model(spark, str(tmp_path)).score(frame(spark, PRICED_FLAT, TEST))
     assert (report.n_train, report.n_test) == (len(TRAIN), len(TEST))
     assert rows_of(scored.selectExpr("avg(abs(price - prediction))"))[0][0] == pytest.approx(report.mae)
@@ -48,9 +49,11 @@ def test_the_saved_winner_has_the_reported_errors(spark, odd_data, tmp_path):
 
 
 def test_without_usable_rows_nothing_is_saved(spark, tmp_path):
+    listings = listings_table(spark, f"{tmp_path}/listings")
+    listings.append(frame(spark, STORED_LISTING, [("a", "x", None, 1, 1, RUN_DATE)]))
     with pytest.raises(EmptyInput):
-        train_model(frame(spark, STORED_LISTING, [("a", "x", None, 1, 1, RUN_DATE)]), str(tmp_path), RUN_DATE)
-    assert not list(tmp_path.iterdir())
+        train_model(listings, f"{tmp_path}/model", RUN_DATE)
+    assert not (tmp_path / "model").exists()
 
 
 def test_saving_again_replaces_a_model_and_keeps_odd_labels(spark, tmp_path):
@@ -114,10 +117,10 @@ def test_saved_trees_price_any_flat_within_the_training_range(spark, tmp_path, r
 def test_test_prices_play_no_part_in_a_forest(spark, tmp_path):
     intruders = in_buckets([("Oxbury", "Street 7", 3, 2, 10**9 + n) for n in range(500)], 80, 100)
     predictions = [
-        train_and_test(frame(spark, PRICED_FLAT, flats).coalesce(1), random_forest(), str(tmp_path)).where("price < 1e9")
+        train_and_test(frame(spark, PRICED_FLAT, flats).coalesce(1), random_forest(), str(tmp_path))
         for flats in (FLATS, FLATS + intruders)
     ]
-    assert_same_rows(predictions[0], rows_of(predictions[1]))
+    assert_same_rows(predictions[0], rows_of(predictions[1].where("price < 1e9")))
 
 
 @pytest.mark.parametrize("plan", [training.random_forest_prices, training.boosted_tree_prices])
