@@ -16,12 +16,13 @@ from flatworth.errors import BadSetting, FlatworthError
 from flatworth.functions.conditions import filled
 from flatworth.functions.times import utc_today
 from flatworth.models.spark_ml import encodes_names, from_spark_ml, to_spark_ml
-from flatworth.models.store import ModelStore, load_model, save_model
+from flatworth.models.store import ModelStore, load_any_model, load_model, save_model
 from flatworth.models.training import train_model
+from flatworth.models.trees import boosted_trees, random_forest, train_and_test
 from flatworth.operators.dictionary import Dictionary
 from flatworth.operators.listings import backfill_days
 from flatworth.operators.marts import RollingPriceMart
-from flatworth.operators.training_data import WINDOW_DAYS, in_window
+from flatworth.operators.training_data import WINDOW_DAYS, frozen_window, in_window
 from flatworth.plans.catalog import PLANS
 from flatworth.schemas import NAMES, STORED_LISTING, STORED_REPLY, TRACED_REPLY, Fields
 from flatworth.session import build_session
@@ -80,15 +81,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Tune, test and save the price model."""
-    train_model(open_table(spark, args.table, STORED_LISTING), args.model, _run_date(args), args.window_days)
+    """Train, test and save the price model."""
+    listings = open_table(spark, args.table, STORED_LISTING)
+    if args.method == "linear":
+        train_model(listings, args.model, _run_date(args), args.window_days)
+    else:
+        regressor = random_forest(args.seed) if args.method == "forest" else boosted_trees(args.seed)
+        train_and_test(frozen_window(listings, _run_date(args), args.window_days), regressor, args.model)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the requests topic with a saved model."""
     score_requests(
         open_topic(spark, args.topic),
-        with_model(load_model(spark, args.model)),
+        with_model(load_any_model(spark, args.model)),
         open_topic(spark, args.replies_topic),
         _replies_table(spark, args.replies_table),
         quarantine_table(spark, args.quarantine),
@@ -198,13 +204,15 @@ _ARGUMENTS = {
     "--start": {"type": _position, "default": EARLIEST, "help": "earliest (default), latest, or an offset"},
     "--date": {"type": date.fromisoformat, "help": "the load or run date; by default today in UTC"},
     "--window-days": {"type": int, "default": WINDOW_DAYS, "help": "days of listings to use (default: %(default)s)"},
+    "--method": {"choices": ["linear", "forest", "boosted"], "default": "linear", "help": "default: %(default)s"},
+    "--seed": {"type": int, "default": 42, "help": "the random seed of tree models (default: %(default)s)"},
     "--from": {"dest": "sent_from", "type": datetime.fromisoformat, "help": "first sending time, in UTC"},
     "--before": {"dest": "sent_before", "type": datetime.fromisoformat, "help": "end of the range, not included"},
 }
 _COMMANDS = {
     "publish": (_publish, "kind --table --topic"),
     "ingest": (_ingest, "--topic --table --quarantine --checkpoint --cadence --start --date"),
-    "train": (_train, "--table --model --date --window-days"),
+    "train": (_train, "--table --model --method --seed --date --window-days"),
     "score": (
         _score,
         "--topic --model --replies-topic --replies-table --quarantine --checkpoint --cadence --start --date",

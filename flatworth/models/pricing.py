@@ -57,7 +57,7 @@ def price_ranges(requests: DataFrame, usable: DataFrame, model: LinearModel, min
         F.explode(F.array("rooms", F.lit(None))).alias("rooms"), (F.col("price") - F.col("prediction")).alias("error")
     )
     spreads = pin(
-        exact_quantiles(errors, ["rooms"], "error", {"low": 0.05, "high": 0.95}),
+        exact_quantiles(errors, ["rooms"], "error", {"low": 0.05, "high": 0.95}, large_groups=True),
         **{f"overall_{name}": F.max(F.when(F.isnull("rooms"), F.col(name))) for name in ("low", "high", "n_rows")},
     )
 

@@ -1,4 +1,4 @@
-"""Saved linear models: single model folders, a versioned store of them, and models kept as two tables."""
+"""Saved models: single model folders, a versioned store of linear models, and models kept as two tables."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flatworth.errors import BadSetting, NotSaved
 from flatworth.models.linear import COEFFICIENTS, SETTINGS, Coefficients, LinearModel, ModelFamily
+from flatworth.models.trees import TreeModel
 from flatworth.operators.dictionary import LABEL, Dictionary, DictionaryFamily
 from flatworth.scaling.sizing import measure
 from flatworth.schemas import FEATURES, ddl
@@ -55,6 +56,12 @@ def load_model(spark: SparkSession, path: str) -> LinearModel:
     return LinearModel(Coefficients(**facts["coefficients"]), dictionary, facts["notes"])
 
 
+def load_any_model(spark: SparkSession, path: str) -> LinearModel | TreeModel:
+    """Load a model folder, whichever kind of model was last saved there."""
+    is_linear = "coefficients" in _saved(SharedPath(spark, path)).facts
+    return load_model(spark, path) if is_linear else TreeModel.load(spark, path)
+
+
 def _describe(model: LinearModel) -> dict:
     return {"features": FEATURES, "coefficients": model.coefficients._asdict(), "notes": dict(model.notes)}
 

@@ -5,22 +5,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from datetime import date
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from flatworth.errors import EmptyInput
-from flatworth.functions.conditions import filled
 from flatworth.models.evaluation import evaluate
 from flatworth.models.least_squares import fit_linear, root_mean_squared_error
 from flatworth.models.linear import LinearModel, Settings
 from flatworth.models.moments import NOISE, Moments, moments, moments_by
 from flatworth.models.store import ModelStore, save_model
 from flatworth.operators.dictionary import Dictionary
-from flatworth.operators.training_data import WINDOW_DAYS, hold_out, with_side
-from flatworth.schemas import PRICED_FLAT
+from flatworth.operators.training_data import WINDOW_DAYS, frozen_window, hold_out, with_side
 from flatworth.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -89,7 +87,7 @@ def train_model(
     All passes see one state of the table, however the loader appends meanwhile.
     Raises ``EmptyInput``, and saves nothing, if there are too few usable listings.
     """
-    usable = _frozen_window(listings, run_date, window_days)
+    usable = frozen_window(listings, run_date, window_days)
     data = SplitData.of(usable)
     errors = data.validation_errors(candidates)
     winner = min(errors, key=errors.get)
@@ -105,7 +103,7 @@ def fit_model(
     listings: Table, run_date: date, window_days: int = WINDOW_DAYS, settings: Settings = DEFAULT_SETTINGS
 ) -> LinearModel:
     """Fit known settings on one state of the recent listings, holding none out."""
-    usable = _frozen_window(listings, run_date, window_days)
+    usable = frozen_window(listings, run_date, window_days)
     dictionary = _fit_dictionary(usable)
     data = moments(dictionary.encode(usable))
     return LinearModel(fit_linear(data, settings), dictionary, {"n_train": data.n, "settings": settings._asdict()})
@@ -130,10 +128,6 @@ def challenge(store: ModelStore, usable: DataFrame) -> dict[str, Contender]:
     }
 
 
-def _frozen_window(listings: Table, run_date: date, window_days: int) -> DataFrame:
-    return listings.freeze(run_date - timedelta(window_days)).where(filled(PRICED_FLAT)).select(*PRICED_FLAT)
-
-
 def _fit_dictionary(usable: DataFrame) -> Dictionary:
     dictionary = Dictionary.fit(usable)
     if dictionary.labels.n_rows == 0:

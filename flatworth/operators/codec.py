@@ -22,17 +22,10 @@ def decode(messages: DataFrame, fields: Fields) -> DataFrame:
     A payload is readable if it is a complete JSON object; otherwise all its fields are null.
     A member that is absent or of the wrong type makes only its own field null.
     """
-    # Spark flags bad syntax and a mistyped member alike. Reading the few flagged payloads again,
-    # with every field as text, tells them apart.
-    as_text = _parse("_typed._faulty", dict.fromkeys(fields, "string"))
-    readable = F.isnotnull("_typed") & (F.isnull("_typed._faulty") | F.isnull(as_text["_faulty"]))
-    return (
-        messages.withColumn("_typed", _once(_parse("payload", fields)))
-        .withColumn("readable", _once(readable))
-        .withColumn("_typed", F.when(F.col("readable"), F.col("_typed")))
-        .select("*", "_typed.*")
-        .drop("_typed", "_faulty")
-    )
+    # The optimizer would copy a plain expression into each later filter. A generator is evaluated once.
+    record = F.explode_outer(F.filter(F.array(_parse("payload", fields)), lambda parsed: _is_readable(parsed, fields)))
+    decoded = messages.withColumn("_record", record).select("*", F.isnotnull("_record").alias("readable"), "_record.*")
+    return decoded.drop("_record", "_faulty")
 
 
 def has_member(field: str) -> Column:
@@ -40,10 +33,11 @@ def has_member(field: str) -> Column:
     return F.isnotnull(_parse("payload", {field: "string"})[field])
 
 
-def _parse(text: str, fields: Fields) -> Column:
+def _parse(text: Column | str, fields: Fields) -> Column:
     return F.from_json(text, f"{ddl(fields)}, _faulty string", _STRICT_JSON)
 
 
-def _once(expression: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into each later filter, as it does with aliases."""
-    return F.explode_outer(F.array(expression))
+def _is_readable(parsed: Column, fields: Fields) -> Column:
+    """Spark flags bad syntax and mistyped members alike. Reading the few flagged payloads as text tells them apart."""
+    as_text = _parse(parsed["_faulty"], dict.fromkeys(fields, "string"))
+    return F.isnotnull(parsed) & F.isnull(as_text["_faulty"])

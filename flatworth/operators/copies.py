@@ -37,15 +37,17 @@ def collapse_replays(listings: DataFrame) -> DataFrame:
     returns after a day's break starts a new run. Copies are counted per day before the window,
     which therefore sees at most one row for each day of the calendar.
     """
-    daily = listings.groupBy(*PRICED_FLAT, "created_at").count()
-    day_no = F.row_number().over(Window.partitionBy(*PRICED_FLAT).orderBy("created_at"))
+    # The leading hash lets Spark sort by one number instead of comparing names.
+    listing = ["hash", *PRICED_FLAT]
+    daily = listings.groupBy(*PRICED_FLAT, "created_at").count().withColumn("hash", F.xxhash64(*PRICED_FLAT))
+    day_no = F.row_number().over(Window.partitionBy(*listing).orderBy("created_at"))
     return (
         daily.withColumn("run", F.unix_date("created_at") - day_no)
-        .groupBy(*PRICED_FLAT, "run")
+        .groupBy(*listing, "run")
         .agg(
             F.min("created_at").alias("created_at"),
             F.max("created_at").alias("last_created_at"),
             F.sum("count").alias("n_copies"),
         )
-        .drop("run")
+        .drop("hash", "run")
     )

@@ -28,7 +28,7 @@ _MEDIAN = {"median_price": 0.5}
 def address_prices(listings: DataFrame) -> DataFrame:
     """The count, mean price, exact median price and latest load day of each city and street."""
     priced = listings.where(filled([*NAMES, "price"])).withColumn("total", F.col("price").cast("double"))
-    return exact_quantiles(priced, NAMES, "price", _MEDIAN, total=F.sum, created_at=F.max).select(
+    return exact_quantiles(priced, NAMES, "price", _MEDIAN, {"total": F.sum, "created_at": F.max}).select(
         *NAMES,
         F.col("n_rows").alias("n_listings"),
         (F.col("total") / F.col("n_rows")).alias("mean_price"),
@@ -44,7 +44,7 @@ def weekly_prices(listings: DataFrame) -> DataFrame:
     priced = priced.withColumns({"week_start": week_start("created_at"), "total": F.col("price").cast("double")})
     by_day = Window.partitionBy("city", "rooms").orderBy(F.unix_date("week_start"))
     week_before, four_weeks = by_day.rangeBetween(-7, -7), by_day.rangeBetween(-21, 0)
-    return exact_quantiles(priced, keys, "price", _MEDIAN, total=F.sum).select(
+    return exact_quantiles(priced, keys, "price", _MEDIAN, {"total": F.sum}).select(
         *keys,
         F.col("n_rows").alias("n_listings"),
         "median_price",

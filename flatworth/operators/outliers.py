@@ -14,7 +14,7 @@ FENCE_WIDTH = 1.5
 def city_fences(listings: DataFrame) -> Measured:
     """Each city's ``low_fence`` and ``high_fence``: its exact quartiles, widened by 1.5 times their distance."""
     priced = listings.where(filled(["city", "price"]))
-    quartiles = exact_quantiles(priced, ["city"], "price", {"q1": 0.25, "q3": 0.75})
+    quartiles = exact_quantiles(priced, ["city"], "price", {"q1": 0.25, "q3": 0.75}, large_groups=True)
     q1, q3 = F.col("q1"), F.col("q3")
     margin = (q3 - q1) * FENCE_WIDTH
     return pin(quartiles.select("city", (q1 - margin).alias("low_fence"), (q3 + margin).alias("high_fence")))

@@ -99,7 +99,7 @@ def _with_delay(messages: DataFrame) -> DataFrame:
     blocks = pin(messages.groupBy(*block).agg(latest.total.alias("sent_at")))
     carried = blocks.derive(with_running(blocks, ["topic"], ["block"], carried=latest).drop("sent_at"))
     delay = F.greatest("carried", latest.over(block, ["msg_offset"])) - F.col("sent_at")
-    return lookup(messages, carried, block).withColumn("delay", delay)
+    return messages.join(carried.for_join(), block).withColumn("delay", delay)
 
 
 def _cells(columns: Iterable[str]) -> Column:

@@ -14,8 +14,9 @@ from flatworth.schemas import PRICED_FLAT, USUAL_RANGES
 
 log = logging.getLogger(__name__)
 
-# The fewest and the most listings that are drawn for one call.
+# The fewest and the most flats that are drawn for one call.
 LISTINGS_PER_CALL = (20, 100)
+REQUESTS_PER_CALL = (2, 5)
 
 _HTTP_OK = 200
 _NAMES_PER_PAGE = 10_000

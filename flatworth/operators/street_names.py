@@ -1,7 +1,6 @@
 """Grouping the spellings of a street under one name. All work is on distinct names, never on listings."""
 
 import sys
-from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,6 +39,10 @@ ABBREVIATIONS = {
 # Words for "town" that senders add to names, and that never tell two streets apart.
 FILLER_WORDS = ("town", "г")
 
+# Any one slip is rare. A spelling with more listings than a few, plus this share of its neighbour's, is a real street.
+_CHANCE_TYPOS = 3
+_TYPO_SHARE = 0.005
+
 
 def unify_streets(listings: DataFrame, known_streets: DataFrame, min_ratio: int = 10) -> DataFrame:
     """Map each city's spellings of a street to one ``unified_street``; ``rule`` says why.
@@ -47,8 +50,8 @@ def unify_streets(listings: DataFrame, known_streets: DataFrame, min_ratio: int
     * ``same``: the spelling is the unified name.
     * ``form``: it differs in case, spacing, punctuation, Unicode form or an abbreviation.
     * ``note``: it goes on after a comma, and what stands before is a more common street.
-    * ``typo``: one edit or swap turns it into a street that is ``min_ratio`` times as common and that
-      this city has or ``known_streets`` lists.
+    * ``typo``: it is rare, and one edit or swap turns it into a street that is at least ``min_ratio`` times
+      as common and that this city has or ``known_streets`` lists.
 
     ``known_streets`` holds a ``name`` and ``weight`` for streets that surely exist. They are never taken
     for notes or typos, and their most frequent spelling is preferred as the unified name.
@@ -118,22 +121,22 @@ def _streets(spellings: DataFrame, min_ratio: int) -> Measured:
 
 
 def _with_likely_typos(streets: Measured, min_ratio: int) -> DataFrame:
-    """Each ``key`` and ``name`` with the street that may be ``meant``: far more common, one edit or swap away."""
-
-    def same(part: Callable[[str], Column]) -> Column:
-        return part("key") == part("meant.key")
+    """Each ``key`` and ``name`` with the street that may be ``meant``.
 
-    within_reach = F.length("key") <= (streets.totals["longest_common"] or 0) + 1
-    rare = streets.frame.where(~F.col("is_known") & within_reach).select("key", "n")
-    meant = F.struct("n", "key", "name", "is_known").alias("meant")
-    common = streets.frame.where(F.col("n") >= min_ratio).select(meant)
-    same_letters = same(lambda key: F.sort_array(F.split(key, "")))
-    same_numbers = same(lambda key: F.regexp_replace(key, "[^0-9]", ""))
+    That street is far more common, has the same digits, and is one edit or one moved letter away.
+    """
+    within_reach = streets.frame.where(F.length("key") <= (streets.totals["longest_common"] or 0) + 1)
+    traits = {"digits": F.regexp_replace("key", "[^0-9]", ""), "letters": F.xxhash64(F.sort_array(F.split("key", "")))}
+    variants = deletion_variants(within_reach.withColumns(traits), "key", 1)
+    common = variants.where(F.col("n") >= min_ratio).select(
+        "variant", "digits", F.struct("n", "key", "name", "is_known", "letters").alias("meant")
+    )
+    is_swap = F.col("letters") == F.col("meant.letters")
     typos = (
-        deletion_variants(rare, "key", 1)
-        .join(deletion_variants(common, "meant.key", 1), "variant")
-        .where(F.col("meant.n") >= F.col("n") * min_ratio)
-        .where(same_numbers & ((F.levenshtein("key", "meant.key") == 1) | same_letters))
+        variants.where(~F.col("is_known"))
+        .join(common, ["variant", "digits"])
+        .where(F.col("n") <= F.least(F.col("meant.n") / min_ratio, F.col("meant.n") * _TYPO_SHARE + _CHANCE_TYPOS))
+        .where(is_swap | (F.levenshtein("key", "meant.key", 1) == 1))
         .groupBy("key")
         .agg(F.max("meant").alias("meant"))
     )

@@ -10,7 +10,7 @@ from flatworth.errors import EmptyInput
 from flatworth.functions.conditions import filled
 from flatworth.functions.hashing import percent_bucket
 from flatworth.schemas import NAMES, PRICED_FLAT
-from flatworth.sources.tables import SnapshotTable
+from flatworth.sources.tables import SnapshotTable, Table
 
 WINDOW_DAYS = 28
 
@@ -30,6 +30,11 @@ def usable_listings(listings: DataFrame, run_date: date, days: int = WINDOW_DAYS
     return listings.where(in_window(run_date, days) & filled(PRICED_FLAT))
 
 
+def frozen_window(listings: Table, run_date: date, days: int = WINDOW_DAYS) -> DataFrame:
+    """The five values of the :func:`usable_listings` that a table holds now, whatever is appended later."""
+    return listings.freeze(run_date - timedelta(days)).where(filled(PRICED_FLAT)).select(*PRICED_FLAT)
+
+
 def with_side(listings: DataFrame) -> DataFrame:
     """Add ``bucket``, from 0 to 99, and the ``side`` that it belongs to: fit, validation or test.
 

@@ -9,6 +9,7 @@ from flatworth.operators.city_names import match_official_cities
 from flatworth.operators.clipping import clip_until_stable
 from flatworth.operators.copies import collapse_replays, with_stable_ids
 from flatworth.operators.listings import build_clean_layer, price_periods
+from flatworth.operators.name_repair import repair_names
 from flatworth.operators.outliers import city_fences, flag_outliers
 from flatworth.operators.quality import column_quality
 from flatworth.operators.street_names import unify_streets
@@ -60,6 +61,12 @@ def street_name_unification(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_table(mapping, "street-spellings")
 
 
+def listings_with_repaired_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored listing with its city and street spelled the usual way, ready for training."""
+    flats = read_table(spark, data_dir, "flats")
+    return repair_names(flats, city_list(spark, data_dir), known_streets(spark, data_dir))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every price by its city's interquartile fences, and store the listings apart by verdict."""
     flats = read_table(spark, data_dir, "flats")

@@ -1,6 +1,6 @@
 """Exact quantiles per group. Spark's own ``percentile`` holds a whole group in one task's memory.
 
-Groups of ordinary size are sorted. An oversized group is not even shuffled: one pass counts its values
+Groups of ordinary size are sorted. A large group is not even shuffled: one pass counts its values
 in narrow cells, and a second looks at single values only in the cells that hold a wanted rank.
 """
 
@@ -9,56 +9,70 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatworth.frames import union_all
 from flatworth.functions.hashing import key_hash
 from flatworth.scaling.running import Running, with_running
-from flatworth.scaling.sizing import Measured, checkpointed, pin
+from flatworth.scaling.sizing import checkpointed, pin
 from flatworth.scaling.skew import KEY, split_by_keys, split_oversized
+from flatworth.session import task_rows
 
 _RANKS = {"_n_below": Running("sum", "n_rows", "before"), "_n_all": Running("sum", "n_rows", "all")}
 
-# Cells lie on a logarithmic scale, each about 0.4% wide. All doubles together fill under 400,000 of them.
-_CELLS_PER_E = 256
+# Cells lie on a logarithmic scale, each about 1.6% wide. All doubles together fill under 100,000 of them.
+_CELLS_PER_E = 64
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], **extras: Callable[[str], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    extras: Mapping[str, Callable[[str], Column]] | None = None,
+    large_groups: bool = False,
 ) -> DataFrame:
-    """Per group of rows whose ``value`` is not null: ``n_rows``, the quantiles, and any ``extras``.
+    """Per group of rows whose ``value`` is not null: ``n_rows``, any ``extras``, and the quantiles.
 
     ``shares`` maps each result column to its p; the quantile is interpolated linearly at rank
     p * (n_rows - 1), counted from 0. ``extras`` gives ``F.sum``, ``F.min`` or ``F.max`` for further columns.
+    With ``large_groups``, all groups are taken to be large, which saves the passes that tell them apart.
     """
-    weighted = rows.select(*keys, value, F.lit(1).alias("n_rows"), *extras)
-    totals = [combine(name).alias(name) for name, combine in {"n_rows": F.sum, **extras}.items()]
+    combiners = {"n_rows": F.sum, **(extras or {})}
+    weighted = rows.withColumn("n_rows", F.lit(1)).select(*keys, value, *combiners)
+    totals = [combine(name).alias(name) for name, combine in combiners.items()]
     summary = [*totals, *(_interpolated(value, share).alias(name) for name, share in shares.items())]
 
-    ordinary, oversized, _ = split_oversized(weighted, keys)
-    result = _ranked_in_tasks(ordinary, keys, value).groupBy(*keys).agg(*summary)
-    if oversized is None:
-        return result
-    condensed = _condense(oversized, keys, value, shares.values(), totals)
-    return result.unionByName(with_running(condensed, keys, [value], **_RANKS).groupBy(*keys).agg(*summary))
+    ranked, large = [], weighted
+    if not large_groups:
+        ordinary, large, _ = split_oversized(weighted, keys)
+        ranked.append(_ranked_in_tasks(ordinary, keys, value))
+    if large is not None:
+        ranked.append(_ranked_by_cells(large, keys, value, shares.values(), totals))
+    return union_all(part.groupBy(*keys).agg(*summary) for part in ranked)
 
 
-def _condense(
+def _ranked_in_tasks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return rows.withColumns({name: running.over(keys, [value]) for name, running in _RANKS.items()})
+
+
+def _ranked_by_cells(
     rows: DataFrame, keys: Sequence[str], value: str, shares: Iterable[float], totals: Sequence[Column]
-) -> Measured:
-    """Merge equal values, and also all values of a cell that holds no wanted rank, which moves no such rank."""
+) -> DataFrame:
+    """A cell without a wanted rank stands in for all its values, which moves no rank that matters."""
     cell = [*keys, "_cell"]
     placed = rows.withColumn("_cell", F.floor(F.signum(value) * F.log1p(F.abs(F.col(value) * 1.0)) * _CELLS_PER_E))
-    cells = checkpointed(placed.groupBy(*cell).agg(F.min(value).alias(value), *totals))
+    cells = checkpointed(placed.groupBy(*cell).agg(F.min(value).alias(value), F.max(value).alias("_top"), *totals))
 
     first, end = F.col("_n_below"), F.col("_n_below") + F.col("n_rows")
     holds_a_rank = F.exists(F.array(*map(_rank, shares)), lambda rank: (rank > first - 1) & (rank < end))
-    wanted = pin(_ranked_in_tasks(cells, keys, value).where(holds_a_rank).select(key_hash(cell).alias(KEY)))
-
-    in_detail, _ = split_by_keys(placed, cell, wanted)
-    _, in_outline = split_by_keys(cells, cell, wanted)
-    return pin(in_detail.groupBy(*keys, value).agg(*totals).unionByName(in_outline.drop("_cell")))
-
-
-def _ranked_in_tasks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return rows.withColumns({name: running.over(keys, [value]) for name, running in _RANKS.items()})
+    to_open = _ranked_in_tasks(cells, keys, value).where((F.col(value) < F.col("_top")) & holds_a_rank)
+    opened = pin(to_open.select(key_hash(cell).alias(KEY), "n_rows"), fullest=F.max("n_rows"))
+
+    in_detail, _ = split_by_keys(placed, cell, opened)
+    _, in_outline = split_by_keys(cells, cell, opened)
+    merged = in_detail.groupBy(*keys, value).agg(*totals).unionByName(in_outline.drop("_cell", "_top"))
+    if (opened.totals["fullest"] or 0) <= task_rows(rows.sparkSession):
+        return _ranked_in_tasks(merged, keys, value)
+    return with_running(pin(merged), keys, [value], **_RANKS)
 
 
 def _rank(share: float) -> Column:

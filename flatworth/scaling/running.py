@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from flatworth.scaling.sizing import Measured, checkpointed
 from flatworth.scaling.skew import GroupsBySize, split_oversized
-from flatworth.session import task_rows
 
 Order = Sequence[Column | str]
 
+_ROWS_PER_SLICE = 2_000_000
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _MERGES = {"sum": lambda left, right: left + right, "min": F.least, "max": F.greatest}
 
@@ -92,7 +92,8 @@ class OrderedGroups:
         return replace(self, groups=groups)
 
     def _in_slices(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-        n_slices = math.ceil(2 * self.groups.n_oversized_rows / task_rows(rows.sparkSession))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_slices = max(cores, math.ceil(self.groups.n_oversized_rows / _ROWS_PER_SLICE))
         ranged = rows.repartitionByRange(n_slices, *self.keys, *self.order)
         # Range bounds are sampled, so the slices are fixed before two plans rely on them.
         sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))

@@ -11,17 +11,20 @@ BROADCAST_BYTES = "spark.flatworth.broadcastBytes"
 TASK_ROWS = "spark.flatworth.taskRows"
 GRACE_SECONDS = "spark.flatworth.graceSeconds"
 
+# Jobs give the same results without these; they only run slower or leave more behind.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Parquet packs a listing into a few bytes, so even a small file is worth several cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str) -> SparkSession:
     """Start a session for one job. Master, memory and parallelism are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -31,7 +34,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may order. Larger groups are split."""
-    return int(spark.conf.get(TASK_ROWS, "500000"))
+    return int(spark.conf.get(TASK_ROWS, "100000"))
 
 
 def grace_seconds(spark: SparkSession) -> float:

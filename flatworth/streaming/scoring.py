@@ -13,6 +13,7 @@ from flatworth.functions.conditions import first_match
 from flatworth.functions.times import moment
 from flatworth.models.linear import LinearModel, ModelFamily
 from flatworth.models.store import ModelStore
+from flatworth.models.trees import TreeModel
 from flatworth.operators.codec import encode
 from flatworth.operators.replies import as_stored
 from flatworth.operators.validation import complete
@@ -55,9 +56,9 @@ def score_requests(
     return start_job("score requests", Intake(source, REQUEST, complete(FLAT)).stream(options), options, answer)
 
 
-def with_model(model: LinearModel) -> Pricing:
+def with_model(model: LinearModel | TreeModel) -> Pricing:
     """Price every request with one model, loaded before the job starts."""
-    model_id = F.lit(model.notes.get("model_id")).cast("bigint")
+    model_id = F.lit(model.notes.get("model_id") if isinstance(model, LinearModel) else None).cast("bigint")
     return lambda batch, requests: model.score(requests).withColumn("model_id", model_id)
 
 

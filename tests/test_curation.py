@@ -10,6 +10,7 @@ from flatworth.operators.city_names import match_official_cities
 from flatworth.operators.clipping import clip_until_stable
 from flatworth.operators.copies import with_stable_ids
 from flatworth.operators.listings import backfill_days
+from flatworth.operators.name_repair import repair_names
 from flatworth.operators.replies import repair_table
 from flatworth.operators.street_names import unify_streets
 from flatworth.plans import curation
@@ -101,6 +102,19 @@ def test_spellings_of_a_street_are_unified_and_other_streets_are_not(spark, eith
     assert_same_rows(unify_streets(listings, frame(spark, NAME_LIST, [("Birchin Lane", 1)])), expected)
 
 
+def test_a_street_with_many_listings_is_no_typo_of_its_neighbour(spark):
+    listings = frame(spark, ADDRESS, [("a", "Elm Lane")] * 300 + [("a", "Elk Lane")] * 20 + [("a", "Eml Lane")] * 2)
+    unified = unify_streets(listings, frame(spark, NAME_LIST, [])).select("street", "unified_street")
+    assert dict(rows_of(unified)) == {"Elm Lane": "Elm Lane", "Elk Lane": "Elk Lane", "Eml Lane": "Elm Lane"}
+
+
+def test_repairing_names_keeps_every_listing(spark):
+    untouched = [("Oxbury", "Elm Lane")] * 12 + [("Far Away", "Elm Lane"), (None, "Elm Lane"), (None, None)]
+    listings = frame(spark, ADDRESS, [*untouched, (" oxbry", "Elm Lnae"), ("OXBURY", None), ("Far Away", "ELM LN")])
+    repaired = repair_names(listings, frame(spark, NAME_LIST, [("Oxbury", 1)]), frame(spark, NAME_LIST, []))
+    assert_same_rows(repaired, [*untouched, ("Oxbury", "Elm Lane"), ("Oxbury", None), ("Far Away", "Elm Lane")])
+
+
 @pytest.mark.parametrize(("plan", "width"), [(curation.city_spelling_repair, 1), (curation.street_name_unification, 2)])
 def test_a_spelling_map_has_every_name_once(spark, odd_data, plan, width):
     counts = Counter(flat[:width] for flat in odd_tables()["flats"] if None not in flat[:width])

@@ -1,6 +1,7 @@
 """Every plan that SQL can state gives the same rows as its SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -71,3 +72,8 @@ def test_a_plan_gives_the_rows_of_its_sql(comparisons, name, data):
 def test_empty_tables_fail_clearly(spark, no_data, name):
     with pytest.raises(EmptyInput):
         PLANS[name](spark, no_data)
+
+
+def test_every_plan_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert [name for name in PLANS if f"`{name}`" not in guide] == []

@@ -121,8 +121,10 @@ def test_an_oversized_group_is_spread_over_tasks(spark, tiny_limits):
     assert numbered.where("position = id").count() == 400
 
 
-def test_exact_quantiles(spark, either_size):
-    result = exact_quantiles(frame(spark, KEYED, skewed_rows()), ["key"], "value", SHARES, place=F.max)
+@pytest.mark.parametrize("large_groups", [False, True])
+def test_exact_quantiles(spark, either_size, large_groups):
+    rows = frame(spark, KEYED, skewed_rows())
+    result = exact_quantiles(rows, ["key"], "value", SHARES, {"place": F.max}, large_groups)
     expected = []
     for key, members in groups().items():
         places, values = zip(*members)

@@ -7,15 +7,16 @@ import pytest
 
 from flatworth.cli import main, open_table, open_topic
 from flatworth.errors import BadSetting
+from flatworth.models.trees import TreeModel
 from flatworth.plans import inputs_sql, serving
-from flatworth.plans.inputs import LOAD_DATE
+from flatworth.plans.inputs import LOAD_DATE, priceable_requests
 from flatworth.schemas import STORED_LISTING
 from flatworth.sources.dataset import replay_topic
 from flatworth.sources.tables import listings_table, replies_table
 from flatworth.streaming.service import PriceService
 from tests.by_hand import complete_flats, design, prices, solve
 from tests.odd_rows import odd_tables
-from tests.support import rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def expected_prices(data, listings_sent="true", requests_sent="true"):
@@ -87,6 +88,19 @@ def test_the_commands_work_together(spark, odd_data, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/report").count() == 6
 
 
+def test_a_forest_answers_requests_like_any_model(spark, odd_data, tmp_path):
+    model = f"--model {tmp_path}/model"
+    outputs = " ".join(f"--{name} {tmp_path}/{name}" for name in ("replies-topic", "replies-table", "quarantine"))
+    for command in (
+        f"train --method forest --table {odd_data}/flats.parquet --date 2025-03-31 {model}",
+        f"score --topic {odd_data}/request_messages.parquet --checkpoint {tmp_path}/checkpoint {model} {outputs}",
+    ):
+        assert main(command.split(), spark) == 0
+    expected = TreeModel.load(spark, f"{tmp_path}/model").score(priceable_requests(spark, odd_data))
+    replies = replies_table(spark, f"{tmp_path}/replies-table").read().select("request_offset", "exact_prediction")
+    assert_same_rows(replies, rows_of(expected.select("msg_offset", "prediction")))
+
+
 def test_a_refused_job_ends_with_a_message_and_a_failure_code(spark, tmp_path, caplog):
     assert main(["train", "--table", f"{tmp_path}/none", "--model", f"{tmp_path}/model"], spark) == 1
     assert "no listing" in caplog.text

@@ -3,7 +3,9 @@
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flatworth.errors import BadSetting, EmptyInput, MissingColumn, NotSaved, WriteFailed
 from flatworth.schemas import MESSAGE, STORED_LISTING
@@ -14,10 +16,11 @@ from flatworth.sources.merge_table import MergeTable
 from flatworth.sources.name_lists import load_name_lists, read_name_file, read_name_lines
 from flatworth.sources.paths import SharedPath
 from flatworth.sources.tables import SnapshotTable, listings_table
-from flatworth.sources.topics import from_kafka_records
+from flatworth.sources.topics import KafkaTopic, from_kafka_records
 from flatworth.streaming.runner import StreamOptions, start_job
 from tests.support import assert_same_rows, frame, message, rows_of
 
+KAFKA_RECORD = "key binary, value binary, `partition` int, `offset` bigint, `timestamp` timestamp"
 LISTINGS = [
     ("a ", "🏠" * 100, 1, 2, 2**40, date(2025, 3, 1)),
     ("", None, None, 0, -1, date(2025, 3, 2)),
@@ -145,11 +148,29 @@ def test_kafka_records_become_messages_with_unique_offsets(spark):
     sent = datetime(2025, 3, 30, 2, 30)
     records = spark.createDataFrame(
         [(None, "ж".encode(), partition, 5, sent.replace(tzinfo=UTC)) for partition in (0, 1)],
-        "key binary, value binary, `partition` int, `offset` bigint, `timestamp` timestamp",
+        KAFKA_RECORD,
     )
     assert_same_rows(from_kafka_records(records), [(5, None, "ж", sent), (2**48 + 5, None, "ж", sent)])
 
 
+def test_the_kafka_connector_is_given_its_options_and_columns(spark, monkeypatch):
+    calls = []
+
+    def load(reader, **options):
+        calls.append(options)
+        return spark.createDataFrame([], KAFKA_RECORD)
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: calls.append((writer._df.columns, options)))
+    topic = KafkaTopic(spark, "replies", "broker.example:9092", messages_per_batch=500)
+    assert topic.stream(topic.end()).dtypes == list(MESSAGE.items())
+    assert [topic.send(frame(spark, MESSAGE, rows)) for rows in ([], [message(1, "x")])] == [0, 1]
+
+    broker = {"kafka.bootstrap.servers": "broker.example:9092"}
+    reading = {"subscribe": "replies", "startingOffsets": "latest", "maxOffsetsPerTrigger": 500, "minPartitions": 4}
+    assert calls == [{**broker, **reading}, (["key", "value"], {**broker, "topic": "replies"})]
+
+
 def test_name_files_keep_repeats_as_weights(spark, tmp_path):
     (tmp_path / "cities.csv").write_text('code,city\n1,007\n2,007\n\n3,\n4,"A, ""B"""\n5, padded \n6\n')
     (tmp_path / "streets.csv").write_text("street_name\r\nулица Мира\r\nNULL\r\n", encoding="utf-8")

@@ -9,7 +9,7 @@ from flatworth.operators.marts import RollingPriceMart
 from flatworth.operators.sketches import frequent_items
 from flatworth.operators.street_feed import sample_listings
 from flatworth.plans import marts, publishing
-from flatworth.schemas import USUAL_RANGES
+from flatworth.schemas import FLAT, USUAL_RANGES
 from flatworth.sources.dataset import TABLES, read_table
 from flatworth.sources.tables import SnapshotTable
 from tests.support import MONDAY, assert_matches_sql, frame, rows_of, run_sql, sample_data
@@ -88,6 +88,14 @@ def test_sample_listings_come_from_each_calls_own_list(spark, odd_data):
     assert all(low <= row[name] <= high for row in listings for name, (low, high) in USUAL_RANGES.items())
 
 
+def test_sample_requests_are_few_and_have_no_price(spark, odd_data):
+    requests = publishing.draw_sample_requests(spark, odd_data)
+    assert requests.columns == ["fetch_id", "row_no", *FLAT]
+    per_call = Counter(row.fetch_id for row in requests.collect())
+    assert set(per_call) == {1, 2, 5, 6}
+    assert all(2 <= n <= 5 for n in per_call.values())
+
+
 def test_sample_listings_follow_the_weights_and_the_seed(spark):
     feed = frame(spark, TABLES["street_feed"], [(n, MONDAY, 500, None) for n in range(100)])
     names = frame(spark, NAME_LIST, [("rare", 1), ("common", 3)])
