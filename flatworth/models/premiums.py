@@ -19,7 +19,8 @@ from flatworth.errors import EmptyInput, FitFailed
 from flatworth.frames import small_table
 from flatworth.functions.prices import weighted_sum
 from flatworth.models.moments import NOISE, Moments, moments
-from flatworth.operators.dictionary import ENTRY, by_name, look_up_names
+from flatworth.operators.dictionary import ENTRY, by_name, name_lookups
+from flatworth.scaling.lookup import lookup_all
 from flatworth.scaling.sizing import Measured, checkpointed, pin
 from flatworth.schemas import NAMES
 
@@ -88,7 +89,8 @@ class _Equations:
     def _with_pull(self, names: Measured) -> DataFrame:
         """Add ``guess``, the change that would suit each name alone, and the ``pull`` of the others' guesses."""
         guessed = names.frame.withColumn("guess", F.col("residual") / (F.col("n") + self.penalty))
-        pairs = by_name(look_up_names(self.addresses.select(*NAMES, "n"), names.view(guessed), "guess", "guess"))
+        guesses = name_lookups(names.view(guessed.select(*ENTRY, "guess")), "guess", "guess")
+        pairs = by_name(lookup_all(self.addresses.select(*NAMES, "n"), guesses))
         other_guess = _by_feature(city=F.col("street_guess"), street=F.col("city_guess"))
         return guessed.join(pairs.groupBy(*ENTRY).agg(F.sum(F.col("n") * other_guess).alias("pull")), ENTRY)
 

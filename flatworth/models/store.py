@@ -111,7 +111,7 @@ class ModelStore:
             raise BadSetting(f"model {model_id} exists already, and versions never change")
         save_model(replace(model, notes={**model.notes, "model_id": model_id}), self._folder(model_id))
         catalog["saved_at"][str(model_id)] = (saved_at or datetime.now(UTC).replace(tzinfo=None)).isoformat()
-        self._catalogs.add(lambda folder: catalog)
+        self._record(catalog)
         return model_id
 
     def promote(self, model_id: int) -> None:
@@ -119,12 +119,16 @@ class ModelStore:
         catalog = self._catalog()
         if str(model_id) not in catalog["saved_at"]:
             raise NotSaved(f"there is no model {model_id} in {self._root.uri}")
-        self._catalogs.add(lambda folder: {**catalog, "current": model_id})
+        self._record({**catalog, "current": model_id})
 
     def _catalog(self) -> dict:
         revision = self._catalogs.latest()
         return revision.facts if revision else {"current": None, "saved_at": {}}
 
+    def _record(self, catalog: dict) -> None:
+        revision = self._catalogs.add(lambda folder: catalog)
+        self._catalogs.trim(in_use=[revision.folder.name])
+
     def _folder(self, model_id: int) -> str:
         return (self._root / f"model-{model_id}").uri
 

@@ -8,6 +8,7 @@ passes of tree learning then run over a table that stops growing with the listin
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from flatworth.errors import EmptyInput, NotSaved
 from flatworth.models.evaluation import error_measures
-from flatworth.operators.dictionary import ENTRY, count_names, look_up_names
+from flatworth.operators.dictionary import ENTRY, by_name, name_lookups
 from flatworth.operators.training_data import hold_out
+from flatworth.scaling.lookup import lookup, lookup_all
 from flatworth.scaling.sizing import Measured, checkpointed, measure, pin
 from flatworth.schemas import NAMES
 from flatworth.sources.paths import SharedPath
@@ -31,7 +33,7 @@ TREE_FEATURES = ["floor", "rooms", "city_level", "street_level"]
 _COLUMNS = {"labelCol": "label", "weightCol": "weight"}
 _MODEL_CLASSES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 _N_LEVELS = 100
-_PRIOR_WEIGHT = 20
+_PRIOR_WEIGHT = 10
 
 
 def random_forest(seed: int = 42) -> RandomForestRegressor:
@@ -41,7 +43,7 @@ def random_forest(seed: int = 42) -> RandomForestRegressor:
 
 def boosted_trees(seed: int = 42) -> GBTRegressor:
     """A few bold boosting steps; with four features, more of them gain little."""
-    return GBTRegressor(maxIter=6, maxDepth=5, stepSize=0.3, seed=seed, **_COLUMNS)
+    return GBTRegressor(maxIter=8, maxDepth=5, stepSize=0.4, seed=seed, **_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -55,14 +57,18 @@ class TreeModel:
 
     @classmethod
     def fit(cls, training: DataFrame, regressor: RandomForestRegressor | GBTRegressor) -> TreeModel:
-        """Train on complete listings. Prices over three interquartile ranges out are pulled in, not dropped."""
-        lowest, q1, median, q3, highest = _five_numbers(training)
-        low, high = max(lowest, q1 - 3 * (q3 - q1)), min(highest, q3 + 3 * (q3 - q1))
-        labelled = training.withColumn("label", _within("price", low, high))
+        """Train on complete listings. Labels over three interquartile ranges out are pulled in, not dropped.
+
+        The label is asinh(price): a logarithm, on which place and size add up, that also takes zero and less.
+        """
+        lowest, *quartiles, highest = _five_numbers(training)
+        q1, median, q3 = map(math.asinh, quartiles)
+        low, high = q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)
+        labelled = training.withColumn("label", _within(F.asinh("price"), low, high))
         levels = _price_levels(labelled, median, step=(high - low) / _N_LEVELS or 1.0)
         cells = _with_levels(labelled, levels).groupBy(*TREE_FEATURES)
         weighted = checkpointed(cells.agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
-        return cls(regressor.fit(_with_vector(weighted)), levels, low, high)
+        return cls(regressor.fit(_with_vector(weighted)), levels, lowest, highest)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
@@ -87,7 +93,7 @@ class TreeModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to flats that have a floor and rooms. Unseen names count as ordinary places."""
         predicted = self.trees.transform(_with_vector(_with_levels(rows, self.levels)))
-        return predicted.select(*rows.columns, _within("prediction", self.low, self.high).alias("prediction"))
+        return predicted.select(*rows.columns, _within(F.sinh("prediction"), self.low, self.high).alias("prediction"))
 
 
 def train_and_test(usable: DataFrame, regressor: RandomForestRegressor | GBTRegressor, model_path: str) -> DataFrame:
@@ -109,19 +115,27 @@ def _five_numbers(listings: DataFrame) -> list[float]:
 
 
 def _price_levels(labelled: DataFrame, usual: float, step: float) -> Measured:
-    """By how many steps each name's prices exceed the usual one. Rare names tend to 0, which is not stored."""
-    names = count_names(labelled, excess=F.sum(F.col("label") - usual))
-    level = F.rint(F.col("excess") / (F.col("n_rows") + _PRIOR_WEIGHT) / step)
-    return pin(names.where(level != 0).select(*ENTRY, level.alias("level")))
+    """By how many steps a city's labels exceed the usual one, and a street's exceed those of its cities.
+
+    Rare names tend to level 0, which is not stored.
+    """
+    excess = F.sum(F.col("label") - usual).alias("excess")
+    addresses = pin(labelled.groupBy(*NAMES).agg(F.count("*").alias("n"), excess))
+    level = (F.sum("excess") / (F.sum("n") + _PRIOR_WEIGHT)).alias("level")
+    cities = addresses.derive(addresses.frame.groupBy("city").agg(level))
+    explained = F.when(F.col("feature") == "street", F.col("n") * F.col("level")).otherwise(0)
+    names = by_name(lookup(addresses.frame, cities, ["city"])).withColumn("excess", F.col("excess") - explained)
+    in_steps = names.groupBy(*ENTRY).agg(level).withColumn("level", F.rint(F.col("level") / step))
+    return pin(in_steps.where(F.col("level") != 0))
 
 
 def _with_levels(rows: DataFrame, levels: Measured) -> DataFrame:
-    return look_up_names(rows, levels, "level", "level").fillna(0.0, [f"{name}_level" for name in NAMES])
+    return lookup_all(rows, name_lookups(levels, "level", "level")).fillna(0.0, [f"{name}_level" for name in NAMES])
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=TREE_FEATURES, outputCol="features").transform(rows)
 
 
-def _within(value: str, low: float, high: float) -> Column:
+def _within(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +48,7 @@ class Dictionary:
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add ``city_index`` and ``street_index``, null for a name that is null or not listed."""
-        return look_up_names(rows, self.labels, "category_index", "index")
+        return lookup_all(rows, self._lookups)
 
     def fill_unknown(self, looked_up: DataFrame) -> DataFrame:
         """Give the names that :meth:`look_up` did not find one extra index, the dictionary's size."""
@@ -75,6 +76,10 @@ class Dictionary:
         """Of rows with one ``feature`` and ``category`` each, those that this dictionary lacks."""
         return names.join(self.labels.for_join(), ENTRY, "anti")
 
+    @cached_property
+    def _lookups(self) -> list[Lookup]:
+        return name_lookups(self.labels, "category_index", "index")
+
 
 @dataclass(frozen=True)
 class DictionaryFamily:
@@ -91,7 +96,7 @@ class DictionaryFamily:
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add both indexes from the dictionary of each row's scope, null for an unlisted name."""
-        return look_up_names(rows, self.labels, "category_index", "index", [self.scope])
+        return lookup_all(rows, self._lookups)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`look_up`, but an unlisted name gets the size of its dictionary."""
@@ -100,6 +105,10 @@ class DictionaryFamily:
         indexes = {f"{name}_index": F.coalesce(f"{name}_index", f"_sizes.{name}", F.lit(0)) for name in NAMES}
         return sized.withColumns(indexes).drop("_sizes")
 
+    @cached_property
+    def _lookups(self) -> list[Lookup]:
+        return name_lookups(self.labels, "category_index", "index", [self.scope])
+
 
 def by_name(rows: DataFrame) -> DataFrame:
     """Each row once for its city and once for its street, as ``feature`` and ``category``, unless that is null."""
@@ -112,13 +121,13 @@ def count_names(rows: DataFrame, scope: Sequence[str] = (), **extras: Column) ->
     return by_name(rows).groupBy(*scope, *ENTRY).agg(F.count("*").alias("n_rows"), *named(extras))
 
 
-def look_up_names(rows: DataFrame, table: Measured, value: str, suffix: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``city_SUFFIX`` and ``street_SUFFIX``: the ``value`` that a table has for each ``ENTRY``."""
+def name_lookups(table: Measured, value: str, suffix: str, scope: Sequence[str] = ()) -> list[Lookup]:
+    """The lookups that add ``city_SUFFIX`` and ``street_SUFFIX``: the ``value`` that a table has for each ``ENTRY``."""
     lookups = []
     for name in NAMES:
         entries = table.frame.where(F.col("feature") == name).select(*scope, "category", value)
-        lookups.append(Lookup(table.derive(entries.toDF(*scope, name, f"{name}_{suffix}")), [*scope, name]))
-    return lookup_all(rows, lookups)
+        lookups.append(Lookup(table.subset(entries.toDF(*scope, name, f"{name}_{suffix}")), [*scope, name]))
+    return lookups
 
 
 def extend_labels(labels: DataFrame, rows: DataFrame) -> DataFrame:

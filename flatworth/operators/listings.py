@@ -45,8 +45,7 @@ def build_clean_layer(messages: DataFrame, layer: SnapshotTable, rejects: Snapsh
             .agg(F.max(F.struct("sent_at", "msg_offset", "price")).alias("latest"))
             .select("latest.msg_offset", *LISTING_KEY, "latest.price", day_of("latest.sent_at").alias("created_at"))
         )
-        # Without the hint, every task would write a small file into every day.
-        n_listings = layer.replace(listings.hint("rebalance", *layer.partition_by))
+        n_listings = layer.replace(listings)
     log.info("cleaned layer: %d listings, %d messages rejected", n_listings, n_rejected)
 
 

@@ -77,7 +77,7 @@ def comparable_prices(requests: DataFrame, listings: DataFrame, min_listings: in
     lookups = []
     for name, shared in COMPARISONS.items():
         found = answer(name, F.col("n_rows"), F.col("median_price")).alias(f"_by_{name}")
-        lookups.append(Lookup(medians.derive(medians.frame.where(basis == name).select(*shared, found)), shared))
+        lookups.append(Lookup(medians.subset(medians.frame.where(basis == name).select(*shared, found)), shared))
     overall = answer("all", F.lit(medians.totals["n_all"] or 0), F.lit(medians.totals["overall"]))
     narrowest = F.coalesce(*(f"_by_{name}" for name in COMPARISONS), overall)
     return lookup_all(requests, lookups).withColumn("_chosen", narrowest).select(*requests.columns, "_chosen.*")

@@ -13,7 +13,7 @@ from flatworth.schemas import NAMES
 
 
 def price_quantiles(
-    listings: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), rank_error: float = 0.0005
+    listings: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), rank_error: float = 0.001
 ) -> DataFrame:
     """Prices at the given percents, per city and overall, each at most ``rank_error`` off in rank."""
     prices = F.approx_percentile("price", [percent / 100 for percent in percents], round(1 / rank_error))

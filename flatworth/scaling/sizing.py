@@ -44,6 +44,10 @@ class Measured:
         """Pass these bounds on to a filter or projection of this frame."""
         return Measured(frame, self.n_rows, self.text_bytes)
 
+    def subset(self, frame: DataFrame) -> Measured:
+        """Like :meth:`view`, but a part of a frame too large to broadcast is measured, as it may not be."""
+        return self.view(frame) if self.fits_broadcast else measure(frame)
+
     def derive(self, frame: DataFrame) -> Measured:
         """Bound a frame computed from this one that has no more rows and no more text.
 

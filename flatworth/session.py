@@ -11,9 +11,10 @@ BROADCAST_BYTES = "spark.flatworth.broadcastBytes"
 TASK_ROWS = "spark.flatworth.taskRows"
 GRACE_SECONDS = "spark.flatworth.graceSeconds"
 
-# Jobs give the same results without these; they only run slower or leave more behind.
+# What the command line runs with. No result depends on these, so jobs also work in a session of your own.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Parquet packs a listing into a few bytes, so even a small file is worth several cores.
     "spark.sql.files.openCostInBytes": "512k",

@@ -59,8 +59,8 @@ def replay_topic(
 ) -> FolderTopic:
     """Offer retained messages as a topic that a stream reads in about ``batches`` steps, or more if large.
 
-    The table's own files are streamed in place. Only if they are too few, or must come
-    ``in_order``, are they first copied into files of consecutive offsets.
+    The table's own files are streamed in place. They are copied first only if they are too few,
+    or if the messages must come ``in_order`` of their offsets.
     """
     folder = SharedPath(spark, table_path(data_dir, TOPIC_TABLES[topic]))
     messages = read_messages(spark, data_dir, topic)
@@ -71,6 +71,13 @@ def replay_topic(
         readers = min(spark.sparkContext.defaultParallelism, folder.size() // (batches * _MIN_FILE_BYTES) + 1)
         n_files = max(n_files, batches * readers)
         folder = SharedPath(spark, new_workspace(spark, f"replay-{topic}"))
+        _copy_into_files(messages, folder, n_files, in_order)
+    return FolderTopic(spark, topic, folder.uri, min(math.ceil(n_files / batches), FILES_PER_BATCH))
+
+
+def _copy_into_files(messages: DataFrame, folder: SharedPath, n_files: int, in_order: bool) -> None:
+    if in_order:
         messages.repartitionByRange(n_files, "msg_offset").write.parquet(folder.uri)
         folder.date_in_name_order("part-*")
-    return FolderTopic(spark, topic, folder.uri, min(math.ceil(n_files / batches), FILES_PER_BATCH))
+    else:
+        messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / n_files)).parquet(folder.uri)

@@ -6,7 +6,7 @@ import json
 import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
@@ -58,10 +58,10 @@ class SharedPath:
         """Delete this folder and its content. Only for a folder that the caller has made itself."""
         self._files.delete(self._path, True)
 
-    def last_match(self, pattern: str) -> SharedPath | None:
-        """The last path, in name order, that matches a glob under this folder."""
-        matches = self._glob(pattern)
-        return SharedPath(self.spark, matches[-1].getPath().toString()) if matches else None
+    def matches_from_last(self, pattern: str) -> Iterator[SharedPath]:
+        """The paths that match a glob under this folder, in falling name order."""
+        for status in reversed(self._glob(pattern)):
+            yield SharedPath(self.spark, status.getPath().toString())
 
     def move_matches(self, pattern: str, target: SharedPath) -> None:
         """Move the files that match a glob to the same relative places under ``target``."""

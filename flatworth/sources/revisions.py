@@ -61,4 +61,5 @@ class Revisions:
                 del self._unused_since[name]
 
     def _last_marker(self) -> SharedPath | None:
-        return self.root.last_match(f"rev-*/{_MARKER}")
+        markers = (folder / _MARKER for folder in self.root.matches_from_last("rev-*"))
+        return next((marker for marker in markers if marker.exists()), None)

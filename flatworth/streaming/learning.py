@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flatworth.frames import cached
 from flatworth.functions.conditions import filled
 from flatworth.functions.times import day_of
 from flatworth.models.least_squares import fit_linear, least_squares, root_mean_squared_error
@@ -75,8 +74,7 @@ def fit_incrementally(source: Topic, dictionary: Dictionary, model_path: str, op
         notes = load_notes(source.spark, model_path) or {}
         if notes.get("delivery") == batch.delivery:
             return {"learned": 0}
-        with cached(batch.rows) as listings:
-            new = moments(dictionary.encode(listings))
+        new = moments(dictionary.encode(batch.rows))
         if new.n:
             data = Moments.from_json(notes["moments"]) + new if "moments" in notes else new
             fitted = fit_linear(data, Settings())
