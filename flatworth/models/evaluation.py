@@ -40,7 +40,6 @@ def evaluate_segments(scored: DataFrame) -> DataFrame:
 
 def compare_models(models: ModelFamily, listings: DataFrame) -> DataFrame:
     """Evaluate every model on the same listings. ``is_best`` marks the lowest RMSE, ties to the highest id."""
-    scope = models.dictionaries.scope
-    best = F.max_by(scope, F.struct(-F.col("rmse"), scope))
-    report = pin(evaluate(models.score_with_each(listings), [scope]), best=best)
-    return report.frame.withColumn("is_best", F.col(scope).eqNullSafe(report.totals["best"]))
+    best = F.max_by("model_id", F.struct(-F.col("rmse"), "model_id"))
+    report = pin(evaluate(models.score(listings), ["model_id"]), best=best)
+    return report.frame.withColumn("is_best", F.col("model_id").eqNullSafe(report.totals["best"]))

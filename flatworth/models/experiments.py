@@ -12,9 +12,10 @@ from flatworth.models.evaluation import evaluate
 from flatworth.models.least_squares import least_squares
 from flatworth.models.linear import ModelFamily
 from flatworth.models.moments import Moments, moments_by
-from flatworth.operators.dictionary import ENTRY, Dictionary, DictionaryFamily, count_names
+from flatworth.operators.dictionary import ENTRY, Dictionary, DictionaryFamily, count_names, rank_names
 from flatworth.operators.outliers import city_fences, flag_outliers
 from flatworth.operators.training_data import N_FOLDS, WINDOW_DAYS, hold_out, with_fold
+from flatworth.scaling.sizing import pin
 from flatworth.schemas import Fields
 
 _RESULT = {"n_train": "bigint", "n_test": "bigint", "rmse": "double", "mae": "double", "r2": "double"}
@@ -51,18 +52,16 @@ def run_trials(listings: DataFrame, chosen_by: str, label: Fields, trials: Mappi
     The trials' conditions look at the column ``chosen_by`` alone. The result has each trial's key
     in the column ``label``. Errors are null if a fit is not unique.
     """
-    training_trials = _trial_numbers(trial.trains_on for trial in trials.values())
-    testing_trials = _trial_numbers(trial.tests_on for trial in trials.values())
-
-    def for_each(numbers: Column, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("trial", F.explode(numbers)).where(F.isnotnull("trial"))
-
-    counts = for_each(training_trials, count_names(listings, [chosen_by]))
-    counts = counts.groupBy("trial", *ENTRY).agg(F.sum("n_rows").alias("n_rows"))
-    dictionaries = DictionaryFamily.from_counts(counts, "trial")
-    data = moments_by(dictionaries.look_up(for_each(training_trials, listings)), "trial")
-    fits = {number: fitted for number in range(len(trials)) if (fitted := least_squares(data[number]))}
-    scored = ModelFamily(fits, dictionaries).score(for_each(testing_trials, listings))
+    numbers, takes_part = range(len(trials)), F.isnotnull("place")
+    training = _places(trial.trains_on for trial in trials.values())
+    testing = _places(trial.tests_on for trial in trials.values())
+
+    counts = count_names(listings, [chosen_by]).withColumn("place", F.explode(training)).where(takes_part)
+    counts = pin(counts.groupBy("place", *ENTRY).agg(F.sum("n_rows").alias("n_rows")))
+    dictionaries = DictionaryFamily.of(rank_names(counts, ["place"]), "place", numbers)
+    data = moments_by(dictionaries.encode(listings, training).where(takes_part), "place")
+    models = ModelFamily({number: least_squares(data[number]) for number in numbers}, dictionaries)
+    scored = models.score(listings, testing).where(F.isnotnull("model_id"))
     return _report(scored, label, {key: data[number] for number, key in enumerate(trials)})
 
 
@@ -73,17 +72,19 @@ def compare_fencing(usable: DataFrame) -> DataFrame:
     variants = {"all": sum(by_verdict.values(), Moments.empty()), "fenced": by_verdict["ok"]}
     fits = map(least_squares, variants.values())
     predictions = F.array(*(fitted.prediction() if fitted else F.lit(None).cast("double") for fitted in fits))
-    scored = dictionary.encode(test).select("price", F.posexplode(predictions).alias("trial", "prediction"))
+    scored = dictionary.encode(test).select("price", F.posexplode(predictions).alias("model_id", "prediction"))
     return _report(scored, {"variant": "string"}, variants)
 
 
-def _trial_numbers(conditions: Iterable[Column]) -> Column:
-    return F.array(*(F.when(condition, number) for number, condition in enumerate(conditions))).cast("array<bigint>")
+def _places(conditions: Iterable[Column]) -> Column:
+    """An array with the number of each condition that holds, and nulls for the others."""
+    return F.array(*(F.when(condition, number) for number, condition in enumerate(conditions)))
 
 
 def _report(scored: DataFrame, label: Fields, trained_on: Mapping[Hashable, Moments]) -> DataFrame:
-    """One row per trial. ``scored`` numbers its trials in the order of ``trained_on``."""
-    tested = {row.trial: (row.n_rows, row.rmse, row.mae, row.r2) for row in evaluate(scored, ["trial"]).collect()}
+    """One row per trial. The ``model_id`` of ``scored`` numbers the trials in the order of ``trained_on``."""
+    errors = evaluate(scored, ["model_id"]).collect()
+    tested = {row.model_id: (row.n_rows, row.rmse, row.mae, row.r2) for row in errors}
     untested = (0, None, None, None)
     rows = [(key, data.n, *tested.get(number, untested)) for number, (key, data) in enumerate(trained_on.items())]
     return small_table(scored.sparkSession, {**label, **_RESULT}, rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -10,11 +10,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.frames import small_table, union_all
+from flatworth.frames import union_all
 from flatworth.functions.prices import weighted_sum
 from flatworth.operators.dictionary import LABEL, Dictionary, DictionaryFamily
-from flatworth.scaling.lookup import lookup
-from flatworth.scaling.sizing import Measured
 from flatworth.schemas import FEATURES
 
 
@@ -71,32 +69,39 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class ModelFamily:
-    """Several linear models, each with its own dictionary, applied in one pass over the rows."""
+    """Several linear models, applied in one pass over the rows.
 
-    coefficients: Mapping[int, Coefficients]
+    ``coefficients`` lists them by id, in the order of their ``dictionaries``. ``None`` stands for a failed fit.
+    """
+
+    coefficients: Mapping[int, Coefficients | None]
     dictionaries: DictionaryFamily
 
     @classmethod
     def of(cls, models: Mapping[int, LinearModel]) -> ModelFamily:
-        """Gather one or more models under their ``model_id``."""
-        labels = {model_id: model.dictionary.labels for model_id, model in models.items()}
-        together = Measured(
-            union_all(table.frame.select(F.lit(key).alias("model_id"), *LABEL) for key, table in labels.items()),
-            sum(table.n_rows for table in labels.values()),
-            sum(table.text_bytes for table in labels.values()),
+        """Gather one or more models under their ids."""
+        labels = union_all(
+            model.dictionary.labels.frame.select(F.lit(model_id).alias("model_id"), *LABEL)
+            for model_id, model in models.items()
         )
         coefficients = {model_id: model.coefficients for model_id, model in models.items()}
-        return cls(coefficients, DictionaryFamily(together, "model_id"))
+        return cls(coefficients, DictionaryFamily.of(labels, "model_id", models))
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` by the model that each row's scope column names; null if there is no such model."""
-        scope, (intercept, *weights) = self.dictionaries.scope, map(F.col, COEFFICIENTS)
-        models = [(model_id, *coefficients) for model_id, coefficients in self.coefficients.items()]
-        table = Measured(small_table(rows.sparkSession, {scope: "bigint", **COEFFICIENTS}, models), len(models))
-        weighted = lookup(self.dictionaries.encode(rows), table, [scope])
-        return weighted.select(*rows.columns, weighted_sum(intercept, weights, FEATURES).alias("prediction"))
-
-    def score_with_each(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every model, with that model's id and ``prediction``."""
-        model_ids = F.lit(list(self.coefficients)).cast("array<bigint>")
-        return self.score(rows.withColumn(self.dictionaries.scope, F.explode(model_ids)))
+    def score(self, rows: DataFrame, places: Column | None = None) -> DataFrame:
+        """Repeat each row with the ``model_id`` and ``prediction`` of every model, or of those in an array of places.
+
+        A null place gives a row with neither.
+        """
+
+        def by_place(values: Iterable, kind: str) -> Column:
+            return F.get(F.lit(list(values)), "place").cast(kind)
+
+        if places is None:
+            places = F.lit(list(range(len(self.coefficients)))).cast("array<int>")
+        fits = self.coefficients.values()
+        intercept, *weights = (by_place((getattr(fit, name, None) for fit in fits), "double") for name in COEFFICIENTS)
+        return self.dictionaries.encode(rows, places).select(
+            *rows.columns,
+            by_place(self.coefficients, "bigint").alias("model_id"),
+            weighted_sum(intercept, weights, FEATURES).alias("prediction"),
+        )

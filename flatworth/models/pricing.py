@@ -7,8 +7,8 @@ from flatworth.functions.conditions import filled
 from flatworth.functions.prices import whole_price
 from flatworth.functions.times import clock_hour
 from flatworth.models.linear import LinearModel
-from flatworth.operators.dictionary import INDEXES, DictionaryFamily, count_names
-from flatworth.scaling.lookup import lookup
+from flatworth.operators.dictionary import INDEXES, count_names, name_lookups, rank_names
+from flatworth.scaling.lookup import lookup, lookup_all
 from flatworth.scaling.quantiles import exact_quantiles
 from flatworth.scaling.sizing import checkpointed, pin
 from flatworth.schemas import FLAT, PRICED_FLAT
@@ -80,6 +80,8 @@ def legacy_prices(requests: DataFrame, model: LinearModel) -> DataFrame:
     That scorer numbered the names of each hour anew and mixed up the order of the features.
     """
     priced = checkpointed(model.score(requests.select("msg_offset", clock_hour("sent_at").alias("batch_hour"), *FLAT)))
-    hourly = DictionaryFamily.from_counts(count_names(priced, ["batch_hour"]), "batch_hour")
+    counts = pin(count_names(priced, ["batch_hour"]))
+    labels = counts.derive(rank_names(counts, ["batch_hour"]))
+    encoded = lookup_all(priced.where(filled(FLAT)), name_lookups(labels, "category_index", "index", ["batch_hour"]))
     legacy = model.coefficients.prediction(LEGACY_FEATURE_ORDER).alias("legacy_prediction")
-    return hourly.look_up(priced.where(filled(FLAT))).select("msg_offset", "batch_hour", *INDEXES, legacy, "prediction")
+    return encoded.select("msg_offset", "batch_hour", *INDEXES, legacy, "prediction")

@@ -12,7 +12,6 @@ from flatworth.errors import BadSetting, NotSaved
 from flatworth.models.linear import COEFFICIENTS, SETTINGS, Coefficients, LinearModel, ModelFamily
 from flatworth.models.trees import TreeModel
 from flatworth.operators.dictionary import LABEL, Dictionary, DictionaryFamily
-from flatworth.scaling.sizing import measure
 from flatworth.schemas import FEATURES, ddl
 from flatworth.sources.paths import SharedPath
 from flatworth.sources.revisions import Revision, Revisions
@@ -154,7 +153,7 @@ class ModelTables:
     def family(self) -> ModelFamily:
         """Every version, ready to be applied side by side."""
         coefficients = {row.model_id: _coefficients(row) for row in self.models.collect()}
-        return ModelFamily(coefficients, DictionaryFamily(measure(self.labels), "model_id"))
+        return ModelFamily(coefficients, DictionaryFamily.of(self.labels, "model_id", coefficients))
 
     def copy_to(self, store: ModelStore) -> ModelStore:
         """Save every version in a store, with the highest as current."""

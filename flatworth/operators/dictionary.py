@@ -6,7 +6,7 @@ is a join. The numbering equals that of Spark ML's ``StringIndexer``, which hold
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flatworth.errors import BadSetting, UnknownName
 from flatworth.frames import conform, named
 from flatworth.functions.conditions import filled
-from flatworth.scaling.lookup import Lookup, lookup, lookup_all
+from flatworth.scaling.lookup import Lookup, lookup_all
 from flatworth.scaling.running import Running, with_running
 from flatworth.scaling.sizing import Measured, measure, pin
 from flatworth.schemas import NAMES
@@ -38,7 +38,7 @@ class Dictionary:
     def fit(cls, rows: DataFrame) -> Dictionary:
         """Number the names in ``rows`` from 0 by falling frequency, ties in code point order."""
         counts = pin(count_names(rows), **_sizes())
-        return cls(counts.derive(_rank(counts)), {name: counts.totals[name] for name in NAMES})
+        return cls(counts.derive(rank_names(counts)), {name: counts.totals[name] for name in NAMES})
 
     @classmethod
     def of(cls, labels: DataFrame) -> Dictionary:
@@ -83,31 +83,39 @@ class Dictionary:
 
 @dataclass(frozen=True)
 class DictionaryFamily:
-    """Many dictionaries in one table, told apart by the column ``scope``: one per fold, model or batch."""
+    """A few dictionaries side by side, such as one per fold or model, told apart by their place from 0.
 
-    labels: Measured
-    scope: str
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame, scope: str) -> DictionaryFamily:
-        """Number the names of each scope, given their :func:`count_names`."""
-        pinned = pin(counts)
-        return cls(pinned.derive(_rank(pinned, [scope])), scope)
+    ``names`` has each name once, with the array of its ``indexes``, so one lookup serves all dictionaries.
+    """
 
-    def look_up(self, rows: DataFrame) -> DataFrame:
-        """Add both indexes from the dictionary of each row's scope, null for an unlisted name."""
-        return lookup_all(rows, self._lookups)
+    names: Measured
+    sizes: Mapping[str, list[int]]
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Like :meth:`look_up`, but an unlisted name gets the size of its dictionary."""
-        sizes = self.labels.frame.groupBy(self.scope).agg(F.struct(*named(_sizes())).alias("_sizes"))
-        sized = lookup(self.look_up(rows), self.labels.derive(sizes), [self.scope])
-        indexes = {f"{name}_index": F.coalesce(f"{name}_index", f"_sizes.{name}", F.lit(0)) for name in NAMES}
-        return sized.withColumns(indexes).drop("_sizes")
+    @classmethod
+    def of(cls, labels: DataFrame, scope: str, members: Collection[int]) -> DictionaryFamily:
+        """Gather ``LABEL`` rows whose column ``scope`` says to which of the ``members`` they belong."""
+        member, index = F.col(scope), F.col("category_index")
+        indexes = F.array(*(F.max(F.when(member == each, index)) for each in members)).cast("array<bigint>")
+
+        def sizes(name: str) -> Column:
+            of_feature = F.when(F.col("feature") == name, F.col("indexes"))
+            return F.array(*(F.count(F.get(of_feature, place)) for place in range(len(members))))
+
+        names = pin(labels.groupBy(*ENTRY).agg(indexes.alias("indexes")), **{name: sizes(name) for name in NAMES})
+        return cls(names, {name: list(names.totals[name]) for name in NAMES})
+
+    def encode(self, rows: DataFrame, places: Column) -> DataFrame:
+        """Repeat each row for each ``place`` in an array, with both indexes; an unlisted name gets the size."""
+        repeated = lookup_all(rows, self._lookups).withColumn("place", F.explode(places))
+        indexes = {
+            f"{name}_index": F.coalesce(F.get(f"{name}_indexes", "place"), F.get(F.lit(sizes), "place"))
+            for name, sizes in self.sizes.items()
+        }
+        return repeated.select(*rows.columns, "place", *named(indexes))
 
     @cached_property
     def _lookups(self) -> list[Lookup]:
-        return name_lookups(self.labels, "category_index", "index", [self.scope])
+        return name_lookups(self.names, "indexes", "indexes")
 
 
 def by_name(rows: DataFrame) -> DataFrame:
@@ -121,6 +129,12 @@ def count_names(rows: DataFrame, scope: Sequence[str] = (), **extras: Column) ->
     return by_name(rows).groupBy(*scope, *ENTRY).agg(F.count("*").alias("n_rows"), *named(extras))
 
 
+def rank_names(counts: Measured, scope: Sequence[str] = ()) -> DataFrame:
+    """Add ``category_index`` to the result of :func:`count_names`."""
+    order = [-F.col("n_rows"), "category"]
+    return with_running(counts, [*scope, "feature"], order, category_index=Running.count("before"))
+
+
 def name_lookups(table: Measured, value: str, suffix: str, scope: Sequence[str] = ()) -> list[Lookup]:
     """The lookups that add ``city_SUFFIX`` and ``street_SUFFIX``: the ``value`` that a table has for each ``ENTRY``."""
     lookups = []
@@ -142,16 +156,11 @@ def extend_labels(labels: DataFrame, rows: DataFrame) -> DataFrame:
         **{f"next_{name}": F.coalesce(F.max(F.when(feature == name, index + 1)), F.lit(0)) for name in NAMES},
     )
     first_free = F.when(feature == "city", merged.totals["next_city"]).otherwise(merged.totals["next_street"])
-    new = _rank(merged.view(merged.frame.where("is_new").drop("category_index")))
+    new = rank_names(merged.view(merged.frame.where("is_new").drop("category_index")))
     extended = merged.frame.where(~F.col("is_new")).unionByName(new.withColumn("category_index", first_free + index))
     return extended.select(*LABEL, F.coalesce("n_rows", F.lit(0)).alias("n_messages"), "is_new")
 
 
-def _rank(counts: Measured, scope: Sequence[str] = ()) -> DataFrame:
-    order = [-F.col("n_rows"), "category"]
-    return with_running(counts, [*scope, "feature"], order, category_index=Running.count("before"))
-
-
 def _sizes() -> dict[str, Column]:
     feature = F.col("feature")
     return {name: F.count_if(feature == name) for name in NAMES}

@@ -52,7 +52,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for model_id, model in saved_models(spark, data_dir).versions().items():
         save_model(model, f"{work}/{model_id}")
         loaded[model_id] = load_model(spark, f"{work}/{model_id}")
-    priced = ModelFamily.of(loaded).score_with_each(priceable_requests(spark, data_dir))
+    priced = ModelFamily.of(loaded).score(priceable_requests(spark, data_dir))
     return priced.select("model_id", "msg_offset", "prediction")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,17 +77,21 @@ def with_current_model(store: ModelStore) -> Pricing:
 def with_model_of_sending_time(store: ModelStore) -> Pricing:
     """Price each request with the newest version saved by the time it was sent; null if there was none."""
 
+    @lru_cache(maxsize=1)
+    def family(*model_ids: int) -> ModelFamily:
+        return ModelFamily.of({model_id: store.load(model_id) for model_id in model_ids})
+
     def price(batch: Batch, requests: DataFrame) -> DataFrame:
         versions = batch.remember("models", lambda: _versions_in_force(store, requests))
         if not versions:
             nothing = F.lit(None)
             return requests.withColumns({"model_id": nothing.cast("bigint"), "prediction": nothing.cast("double")})
+        saving_times, model_ids = zip(*reversed(versions))
         newest = first_match(
-            (F.col("sent_at") >= moment(datetime.fromisoformat(saved_at)), model_id)
-            for saved_at, model_id in reversed(versions)
+            (F.col("sent_at") >= moment(datetime.fromisoformat(saved_at)), place)
+            for place, saved_at in enumerate(saving_times)
         )
-        models = ModelFamily.of({model_id: store.load(model_id) for _, model_id in versions})
-        return models.score(requests.withColumn("model_id", newest.cast("bigint")))
+        return family(*model_ids).score(requests, F.array(newest))
 
     return price
 
