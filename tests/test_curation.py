@@ -63,6 +63,15 @@ def test_clipping_is_exact_on_the_limit_and_at_the_ends_of_the_number_range(spar
     assert_same_rows(result, [(city, *clip(prices)) for city, prices in cities.items()])
 
 
+def test_every_city_of_the_listings_is_clipped(spark, odd_data):
+    cities = defaultdict(list)
+    for city, _, _, _, price, _ in odd_tables()["flats"]:
+        if city is not None and price is not None:
+            cities[city].append(price)
+    expected = [(city, *clip(prices)) for city, prices in cities.items()]
+    assert_same_rows(curation.clip_outliers_until_stable(spark, odd_data), expected)
+
+
 def test_cities_get_the_nearest_official_name(spark, either_size):
     official = ["Oxbury", "OXBURY", "Oxburn", " Ox", "Лесогорск", "Pellé", "aaab", "New 🏠 Town"]
     typed = [*official, "oxbury ", "Oxbur", "xObury", "Oxbury\t", "Oxbuuuury", "ЛЕСОГРСК"]
@@ -115,6 +124,12 @@ def test_repairing_names_keeps_every_listing(spark):
     assert_same_rows(repaired, [*untouched, ("Oxbury", "Elm Lane"), ("Oxbury", None), ("Far Away", "Elm Lane")])
 
 
+def test_repaired_listings_keep_their_numbers_and_dates(spark, odd_data):
+    repaired = rows_of(curation.listings_with_repaired_names(spark, odd_data))
+    assert_same_rows([row[2:] for row in repaired], [flat[2:] for flat in odd_tables()["flats"]])
+    assert {row[0] for row in repaired} & {"Oxbury", "OXBURY", " Oxbury"} == {"Oxbury"}
+
+
 @pytest.mark.parametrize(("plan", "width"), [(curation.city_spelling_repair, 1), (curation.street_name_unification, 2)])
 def test_a_spelling_map_has_every_name_once(spark, odd_data, plan, width):
     counts = Counter(flat[:width] for flat in odd_tables()["flats"] if None not in flat[:width])

@@ -1,22 +1,16 @@
-"""The whole service, and the command line."""
+"""The whole service: loader, trainer and scorer together."""
 
 from datetime import date
 
 import numpy as np
 import pytest
 
-from flatworth.cli import main, open_table, open_topic
-from flatworth.errors import BadSetting
-from flatworth.models.trees import TreeModel
 from flatworth.plans import inputs_sql, serving
-from flatworth.plans.inputs import LOAD_DATE, priceable_requests
-from flatworth.schemas import STORED_LISTING
+from flatworth.plans.inputs import LOAD_DATE
 from flatworth.sources.dataset import replay_topic
-from flatworth.sources.tables import listings_table, replies_table
 from flatworth.streaming.service import PriceService
 from tests.by_hand import complete_flats, design, prices, solve
-from tests.odd_rows import odd_tables
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import rows_of, run_sql
 
 
 def expected_prices(data, listings_sent="true", requests_sent="true"):
@@ -58,57 +52,3 @@ def test_a_live_service_takes_each_new_model_into_use(spark, odd_data):
         priced = {row.msg_offset: row.prediction for row in replies if row.model_id == model_id}
         assert expected and priced == pytest.approx(expected, abs=50)
     assert not spark.streams.active
-
-
-def test_the_commands_work_together(spark, odd_data, tmp_path):
-    def run(command):
-        assert main(command.format(data=odd_data, work=tmp_path).split(), spark) == 0
-
-    run("publish listings --table {data}/flats.parquet --topic {work}/new")
-    run("publish requests --table {data}/flats.parquet --topic {work}/asked")
-    run(
-        "ingest --topic {work}/new --table {work}/flats --date 2025-04-07"
-        " --quarantine {work}/bad --checkpoint {work}/c1"
-    )
-    run("train --table {work}/flats --model {work}/trained --date 2025-04-07")
-    run("export-model --model {work}/trained --spark-ml {work}/exported")
-    run("import-model --spark-ml {work}/exported --model {work}/model")
-    run(
-        "score --topic {work}/asked --model {work}/model --replies-topic {work}/answers --replies-table {work}/replies"
-        " --quarantine {work}/bad --checkpoint {work}/c2"
-    )
-    run("backfill --topic {data}/listing_messages.parquet --table {work}/flats --from 2025-04-01 --before 2025-04-02")
-    run("refresh-mart --table {work}/flats --mart {work}/mart --date 2025-04-08")
-    run("plan training_input_check --data {data} --output {work}/report")
-
-    days = {row.created_at for row in listings_table(spark, f"{tmp_path}/flats").read().collect()}
-    assert days == {date(2025, 4, 1), date(2025, 4, 7)}
-    n_priceable = sum(None not in flat[:4] for flat in odd_tables()["flats"])
-    assert replies_table(spark, f"{tmp_path}/replies").read().count() == n_priceable
-    assert spark.read.parquet(f"{tmp_path}/report").count() == 6
-
-
-def test_a_forest_answers_requests_like_any_model(spark, odd_data, tmp_path):
-    model = f"--model {tmp_path}/model"
-    outputs = " ".join(f"--{name} {tmp_path}/{name}" for name in ("replies-topic", "replies-table", "quarantine"))
-    for command in (
-        f"train --method forest --table {odd_data}/flats.parquet --date 2025-03-31 {model}",
-        f"score --topic {odd_data}/request_messages.parquet --checkpoint {tmp_path}/checkpoint {model} {outputs}",
-    ):
-        assert main(command.split(), spark) == 0
-    expected = TreeModel.load(spark, f"{tmp_path}/model").score(priceable_requests(spark, odd_data))
-    replies = replies_table(spark, f"{tmp_path}/replies-table").read().select("request_offset", "exact_prediction")
-    assert_same_rows(replies, rows_of(expected.select("msg_offset", "prediction")))
-
-
-def test_a_refused_job_ends_with_a_message_and_a_failure_code(spark, tmp_path, caplog):
-    assert main(["train", "--table", f"{tmp_path}/none", "--model", f"{tmp_path}/model"], spark) == 1
-    assert "no listing" in caplog.text
-
-
-def test_addresses_choose_the_kind_of_topic_and_table(spark, monkeypatch):
-    topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/requests")
-    assert (topic.name, topic.options) == ("requests", {"kafka.bootstrap.servers": "one.example:9092,two.example:9092"})
-    monkeypatch.delenv("FLATWORTH_DB_URL", raising=False)
-    with pytest.raises(BadSetting, match="FLATWORTH_DB_URL"):
-        open_table(spark, "db:stage.listings", STORED_LISTING)

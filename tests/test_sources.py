@@ -213,6 +213,16 @@ def test_a_database_table_takes_a_delivery_once_and_is_read_in_parallel(spark, d
     assert rows_of(stored.where("city = 'a'").selectExpr("count(*)")) == [(0,)]
 
 
+def test_a_busy_day_is_shared_among_readers_and_no_row_is_missed(spark, database_table):
+    busy = [("a", "b", 1, 1, 1000 * n - 5000, date(2025, 3, 2)) for n in range(200)]
+    later = [("a", "b", 1, 1, -(2**63), day) for day in (None, date(2020, 1, 1), date(2030, 1, 1))]
+    database_table.append(frame(spark, STORED_LISTING, LISTINGS + busy))
+    stored = database_table.read()
+    database_table.append(frame(spark, STORED_LISTING, later))
+    assert_same_rows(stored, LISTINGS + busy + later)
+    assert max(n_rows for _, n_rows in rows_of(stored.groupBy(F.spark_partition_id()).count())) < 70
+
+
 @pytest.mark.parametrize("kind", ["files", "database"])
 def test_frozen_rows_ignore_later_appends(spark, tmp_path, database_table, kind):
     table = database_table if kind == "database" else listings_table(spark, str(tmp_path))

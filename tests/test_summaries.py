@@ -38,8 +38,9 @@ def test_every_refresh_equals_a_mart_built_from_nothing(spark, odd_data, tmp_pat
     assert_matches_sql(mart.read(), odd_data, mart_from_nothing(run_date))
 
 
-def test_approximate_quantiles_are_prices_of_nearly_the_right_rank(spark):
-    data, prices = sample_data("sf0.01"), defaultdict(list)
+@pytest.mark.parametrize("scale", [None, "sf0.01"], ids=["odd rows", "sample data"])
+def test_approximate_quantiles_are_prices_of_nearly_the_right_rank(spark, odd_data, scale):
+    data, prices = sample_data(scale) if scale else odd_data, defaultdict(list)
     priced = "SELECT city, price FROM flats WHERE city IS NOT NULL AND price IS NOT NULL"
     for city, price in rows_of(run_sql(data, priced)):
         prices["city", city].append(price)

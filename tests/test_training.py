@@ -48,6 +48,16 @@ def test_the_saved_winner_has_the_reported_errors(spark, odd_data, tmp_path):
     assert report.rmse == pytest.approx(np.sqrt(np.mean(errors**2)), rel=1e-6)
 
 
+def test_the_training_plan_reports_the_best_candidate(spark, odd_data):
+    (report,) = training.train_price_model(spark, odd_data).collect()
+    fit, validation = in_buckets(FLATS, 0, 64), in_buckets(FLATS, 64, 80)
+    best = min((False, True), key=lambda choice: np.sum(nearly_unpenalized_errors(fit, validation, choice) ** 2))
+    errors = nearly_unpenalized_errors(TRAIN, TEST, best)
+    expected = np.sqrt(np.mean(errors**2)), np.abs(errors).mean(), 1 - np.mean(errors**2) / prices(TEST).var()
+    assert (report.n_train, report.n_test, report.fit_intercept) == (len(TRAIN), len(TEST), best)
+    assert (report.rmse, report.mae, report.r2) == pytest.approx(expected, rel=1e-5)
+
+
 def test_without_usable_rows_nothing_is_saved(spark, tmp_path):
     listings = listings_table(spark, f"{tmp_path}/listings")
     listings.append(frame(spark, STORED_LISTING, [("a", "x", None, 1, 1, RUN_DATE)]))
