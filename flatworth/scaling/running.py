@@ -8,7 +8,7 @@ corrected by the totals of the others.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatworth.scaling.sizing import Measured, checkpointed
-from flatworth.scaling.skew import GroupsBySize, split_oversized
+from flatworth.scaling.skew import split_oversized
 
 Order = Sequence[Column | str]
 
 _ROWS_PER_SLICE = 2_000_000
+_PIECE = ["_slice", "_group"]
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _MERGES = {"sum": lambda left, right: left + right, "min": F.least, "max": F.greatest}
 
@@ -59,55 +60,52 @@ def with_running(rows: Measured, keys: Sequence[str], order: Order, **columns: R
 
 @dataclass(frozen=True, eq=False)
 class OrderedGroups:
-    """Rows that were divided by group size once, for several steps of :func:`with_running` in a row."""
+    """Rows that were divided and sliced once, for several steps of :func:`with_running` in a row."""
 
-    groups: GroupsBySize
     keys: Sequence[str]
     order: Order
+    whole: DataFrame
+    sliced: DataFrame | None = None
+    n_slices: int = 0
 
     @classmethod
     def of(cls, rows: Measured, keys: Sequence[str], order: Order) -> OrderedGroups:
-        """Find the oversized groups."""
-        return cls(split_oversized(rows, keys), keys, order)
+        """Find the oversized groups, and slice them."""
+        ordinary, oversized, n_rows = split_oversized(rows, keys)
+        if oversized is None:
+            return cls(keys, order, ordinary)
+        n_slices = max(2 * ordinary.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_SLICE))
+        ranged = oversized.repartitionByRange(n_slices, *keys, *order)
+        # Range bounds are sampled, so the slices are fixed before two plans rely on them.
+        sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
+        # Structs compare equal even where their fields are null, so null keys join like any other.
+        return cls(keys, order, ordinary, sliced.withColumn("_group", F.struct(*keys)), n_slices)
 
     def with_running(self, **columns: Running) -> OrderedGroups:
         """Add running ``columns``."""
         windows = {name: running.over(self.keys, self.order) for name, running in columns.items()}
-        return self._apply(lambda rows: rows.withColumns(windows), lambda rows: self._in_slices(rows, columns))
+        sliced = None if self.sliced is None else self._run_in_slices(columns)
+        return replace(self, whole=self.whole.withColumns(windows), sliced=sliced)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep the rows that meet the condition."""
-        return self._apply(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
     def rows(self) -> DataFrame:
         """The rows of all groups."""
-        ordinary, oversized, _ = self.groups
-        return ordinary if oversized is None else ordinary.unionByName(oversized)
-
-    def _apply(
-        self, to_ordinary: Callable[[DataFrame], DataFrame], to_oversized: Callable[[DataFrame], DataFrame]
-    ) -> OrderedGroups:
-        ordinary, oversized, n_rows = self.groups
-        groups = GroupsBySize(to_ordinary(ordinary), None if oversized is None else to_oversized(oversized), n_rows)
-        return replace(self, groups=groups)
-
-    def _in_slices(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_slices = max(cores, math.ceil(self.groups.n_oversized_rows / _ROWS_PER_SLICE))
-        ranged = rows.repartitionByRange(n_slices, *self.keys, *self.order)
-        # Range bounds are sampled, so the slices are fixed before two plans rely on them.
-        sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
-        # Structs compare equal even where their fields are null, so null keys join like any other.
-        sliced = sliced.withColumn("_group", F.struct(*self.keys))
-        piece = ["_group", "_slice"]
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(*_PIECE))
 
-        totals = sliced.groupBy(*piece).agg(*(running.total.alias(name) for name, running in columns.items()))
+    def _run_in_slices(self, columns: Mapping[str, Running]) -> DataFrame:
+        totals = self.sliced.groupBy(*_PIECE).agg(*(running.total.alias(name) for name, running in columns.items()))
         of_other_slices = totals.withColumns(
             {name: replace(running, value=name).over(["_group"], ["_slice"]) for name, running in columns.items()}
         )
         merged = {
-            name: _MERGES[running.function](F.col(name), running.over(piece, self.order))
+            name: _MERGES[running.function](F.col(name), running.over(_PIECE, self.order))
             for name, running in columns.items()
             if running.span != "all"
         }
-        return sliced.join(of_other_slices, piece).withColumns(merged).select(*rows.columns, *columns)
+        # A group's rows compress so well that adaptive execution, left to choose, puts its slices together again.
+        spread = self.sliced.repartition(self.n_slices, *_PIECE)
+        return spread.join(of_other_slices, _PIECE).withColumns(merged)

@@ -1,7 +1,7 @@
 """The building blocks that must give the same rows whether data is small, large or skewed."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -117,7 +117,8 @@ def test_running_aggregates(spark, either_size):
 def test_an_oversized_group_is_spread_over_tasks(spark, tiny_limits):
     one_group = pin(spark.range(400).withColumn("key", F.lit("hot")))
     numbered = with_running(one_group, ["key"], ["id"], position=Running.count("before"))
-    assert "_slice" in physical_plan(numbered)
+    tasks = Counter(row[-1] for row in rows_of(numbered.withColumn("task", F.spark_partition_id())))
+    assert max(tasks.values()) <= 200
     assert numbered.where("position = id").count() == 400
 
 
