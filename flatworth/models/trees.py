@@ -21,7 +21,7 @@ from flatworth.models.evaluation import error_measures
 from flatworth.operators.dictionary import ENTRY, by_name, name_lookups
 from flatworth.operators.training_data import hold_out
 from flatworth.scaling.lookup import lookup, lookup_all
-from flatworth.scaling.sizing import Measured, checkpointed, measure, pin
+from flatworth.scaling.sizing import Measured, measure, pin
 from flatworth.schemas import NAMES
 from flatworth.sources.paths import SharedPath
 from flatworth.sources.revisions import Revisions
@@ -32,6 +32,11 @@ TREE_FEATURES = ["floor", "rooms", "city_level", "street_level"]
 
 _COLUMNS = {"labelCol": "label", "weightCol": "weight"}
 _MODEL_CLASSES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
+
+# The label is asinh(price): a logarithm, on which place and size add up, that also takes zero and less. Scaled and
+# rounded, it has under 23,000 values, so its sums are exact and its exact quartiles need little memory.
+_LABEL_SCALE = 256
+_CELLS_PER_TASK = 50_000
 _N_LEVELS = 100
 _PRIOR_WEIGHT = 10
 
@@ -59,16 +64,21 @@ class TreeModel:
     def fit(cls, training: DataFrame, regressor: RandomForestRegressor | GBTRegressor) -> TreeModel:
         """Train on complete listings. Labels over three interquartile ranges out are pulled in, not dropped.
 
-        The label is asinh(price): a logarithm, on which place and size add up, that also takes zero and less.
+        The same listings and seed give the same model, however the listings are ordered or laid out in files.
         """
-        lowest, *quartiles, highest = _five_numbers(training)
-        q1, median, q3 = map(math.asinh, quartiles)
-        low, high = q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)
-        labelled = training.withColumn("label", _within(F.asinh("price"), low, high))
-        levels = _price_levels(labelled, median, step=(high - low) / _N_LEVELS or 1.0)
-        cells = _with_levels(labelled, levels).groupBy(*TREE_FEATURES)
-        weighted = checkpointed(cells.agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
-        return cls(regressor.fit(_with_vector(weighted)), levels, lowest, highest)
+        label = F.rint(F.asinh("price") * _LABEL_SCALE)
+        summary = training.agg(F.percentile(label, [0.25, 0.5, 0.75]), F.min("price"), F.max("price"))
+        quartiles, lowest, highest = summary.collect()[0]
+        if quartiles is None:
+            raise EmptyInput("there are no rows to fit")
+        q1, median, q3 = quartiles
+        # Copies of one listing can fill both quartiles, so the fences allow at least a factor of e either way.
+        margin = max(3 * (q3 - q1), _LABEL_SCALE)
+        low, high = q1 - margin, q3 + margin
+        labelled = training.withColumn("label", _within(label, low, high))
+        levels = _price_levels(labelled, median, step=(high - low) / _N_LEVELS)
+        trees = regressor.fit(_with_vector(_weighted_cells(_with_levels(labelled, levels))))
+        return cls(trees, levels, float(lowest), float(highest))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
@@ -93,7 +103,8 @@ class TreeModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to flats that have a floor and rooms. Unseen names count as ordinary places."""
         predicted = self.trees.transform(_with_vector(_with_levels(rows, self.levels)))
-        return predicted.select(*rows.columns, _within(F.sinh("prediction"), self.low, self.high).alias("prediction"))
+        price = _within(F.sinh(F.col("prediction") / _LABEL_SCALE), self.low, self.high)
+        return predicted.select(*rows.columns, price.alias("prediction"))
 
 
 def train_and_test(usable: DataFrame, regressor: RandomForestRegressor | GBTRegressor, model_path: str) -> DataFrame:
@@ -106,14 +117,6 @@ def train_and_test(usable: DataFrame, regressor: RandomForestRegressor | GBTRegr
     return tested.frame
 
 
-def _five_numbers(listings: DataFrame) -> list[float]:
-    """The lowest price, the approximate quartiles and the highest price."""
-    prices = listings.agg(F.approx_percentile("price", [0.0, 0.25, 0.5, 0.75, 1.0], 1000)).collect()[0][0]
-    if prices is None:
-        raise EmptyInput("there are no rows to fit")
-    return [float(price) for price in prices]
-
-
 def _price_levels(labelled: DataFrame, usual: float, step: float) -> Measured:
     """By how many steps a city's labels exceed the usual one, and a street's exceed those of its cities.
 
@@ -133,6 +136,13 @@ def _with_levels(rows: DataFrame, levels: Measured) -> DataFrame:
     return lookup_all(rows, name_lookups(levels, "level", "level")).fillna(0.0, [f"{name}_level" for name in NAMES])
 
 
+def _weighted_cells(rows: DataFrame) -> DataFrame:
+    """Merge rows with equal features, and give the result a fixed order, on which Spark ML's random draws depend."""
+    cells = pin(rows.groupBy(*TREE_FEATURES).agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
+    spread = cells.frame.repartition(math.ceil(cells.n_rows / _CELLS_PER_TASK), *TREE_FEATURES)
+    return spread.sortWithinPartitions(*TREE_FEATURES)
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=TREE_FEATURES, outputCol="features").transform(rows)
 

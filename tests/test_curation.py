@@ -1,4 +1,4 @@
-"""Copies, outliers, spellings, backfills and repairs."""
+"""Copies, outliers, spellings, backfills and repairs. All names and misspellings are made up for these tests."""
 
 from collections import Counter, defaultdict
 from datetime import date, datetime

@@ -124,6 +124,13 @@ def test_saved_trees_price_any_flat_within_the_training_range(spark, tmp_path, r
     assert prices(TRAIN).min() <= strange.prediction <= prices(TRAIN).max()
 
 
+def test_a_forest_depends_on_its_seed_but_not_on_the_layout(spark):
+    listings, asked = frame(spark, PRICED_FLAT, TRAIN), frame(spark, PRICED_FLAT, TEST)
+    runs = [(listings, 1), (listings.repartition(7), 1), (listings, 2)]
+    first, shuffled, reseeded = (rows_of(TreeModel.fit(rows, random_forest(seed)).score(asked)) for rows, seed in runs)
+    assert first == shuffled != reseeded
+
+
 def test_test_prices_play_no_part_in_a_forest(spark, tmp_path):
     intruders = in_buckets([("Oxbury", "Street 7", 3, 2, 10**9 + n) for n in range(500)], 80, 100)
     predictions = [
