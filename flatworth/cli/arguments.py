@@ -6,6 +6,7 @@ from datetime import date, datetime
 from flatworth.cli import commands, monitors
 from flatworth.operators.training_data import WINDOW_DAYS
 from flatworth.plans.catalog import PLANS
+from flatworth.plans.inputs import LOAD_DATE, RUN_DATE
 from flatworth.sources.topics import EARLIEST, LATEST, Position
 
 _DESCRIPTION = """Price recommendations for flats. A TOPIC is kafka://HOST:PORT/NAME or a folder.
@@ -44,6 +45,8 @@ _ARGUMENTS = {
     "--delay": {"default": "30 minutes", "help": "how long an hour waits for late messages (default: %(default)s)"},
     "--start": {"type": _position, "default": EARLIEST, "help": "earliest (default), latest, or an offset"},
     "--date": {"type": date.fromisoformat, "help": "the load or run date; by default today in UTC"},
+    "--run-date": {"type": date.fromisoformat, "help": f"the day that windows count back from (default: {RUN_DATE})"},
+    "--load-date": {"type": date.fromisoformat, "help": f"the day that loads are stamped with (default: {LOAD_DATE})"},
     "--window-days": {"type": int, "default": WINDOW_DAYS, "help": "days of listings to use (default: %(default)s)"},
     "--method": {"choices": ["linear", "forest", "boosted"], "default": "linear", "help": "default: %(default)s"},
     "--seed": {"type": int, "default": 42, "help": "the random seed of tree models (default: %(default)s)"},
@@ -65,7 +68,7 @@ _COMMANDS = {
     commands.refresh_mart: ["--table", "--mart", *_WINDOW],
     commands.export_model: ["--model", "--spark-ml"],
     commands.import_model: ["--spark-ml", "--model", "--trained-on", *_WINDOW],
-    commands.plan: ["name", "--data", "--output"],
+    commands.plan: ["name", "--data", "--output", "--run-date", "--load-date"],
     monitors.archive: ["--topic", "--into", *_STREAM],
     monitors.current_listings: ["--topic", "--into", "--quarantine", *_STREAM],
     monitors.hourly_prices: ["--topic", "--into", *_STREAM],

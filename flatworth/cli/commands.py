@@ -1,5 +1,6 @@
 """The commands that load, train, score and maintain. Their docstrings are their help texts."""
 
+import inspect
 import logging
 from argparse import Namespace
 from datetime import date
@@ -120,7 +121,10 @@ def import_model(spark: SparkSession, args: Namespace) -> None:
 
 def plan(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made plan over a data folder, and show or store its result."""
-    result = PLANS[args.name](spark, args.data)
+    dates = {name: day for name in ("run_date", "load_date") if (day := getattr(args, name))}
+    if unused := [name for name in dates if name not in inspect.signature(PLANS[args.name]).parameters]:
+        raise BadSetting(f"{args.name} takes no {' or '.join(unused)}")
+    result = PLANS[args.name](spark, args.data, **dates)
     if args.output:
         result.write.parquet(args.output)
     else:

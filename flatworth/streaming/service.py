@@ -66,8 +66,7 @@ class PriceService:
 
     def run_once(self) -> int:
         """Load the waiting listings, retrain, and answer the waiting requests. Returns the new model's id."""
-        self._load(StreamOptions(f"{self.checkpoints}/loader")).awaitTermination()
-        model_id = self.retrain()
+        model_id = self._load_and_retrain()
         self._score(StreamOptions(f"{self.checkpoints}/scorer")).awaitTermination()
         return model_id
 
@@ -83,6 +82,7 @@ class PriceService:
 
         The loader posts a notice for every batch that it stores. The trainer is a stream of those
         notices, so it runs at its own pace and only when there is something new to learn.
+        A service without any model first loads the waiting listings and trains on them.
         """
         spark = self.listings_topic.spark
         notices = FolderTopic(spark, "loads", f"{self.checkpoints}/load-notices")
@@ -92,7 +92,7 @@ class PriceService:
                 notices.send(encode(small_table(spark, _LOAD_NOTICE, [(report.batch_id, n_stored)]), _LOAD_NOTICE))
 
         if self.models.current_id() is None:
-            self.retrain()
+            self._load_and_retrain()
         with ExitStack() as started:
             loader = self._load(StreamOptions(f"{self.checkpoints}/loader", cadence, on_batch=announce))
             started.callback(loader.stop)
@@ -103,6 +103,10 @@ class PriceService:
             started.callback(scorer.stop)
             yield RunningJobs(loader, trainer, scorer)
 
+    def _load_and_retrain(self) -> int:
+        self._load(StreamOptions(f"{self.checkpoints}/loader")).awaitTermination()
+        return self.retrain()
+
     def _load(self, options: StreamOptions) -> StreamingQuery:
         return ingest_listings(self.listings_topic, self.listings, self.quarantine, options, self.today)
 

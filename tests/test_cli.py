@@ -57,13 +57,14 @@ def test_the_commands_work_together(spark, tmp_path, run):
     )
     run("backfill --topic {data}/listing_messages.parquet --table {work}/flats --from 2025-04-01 --before 2025-04-02")
     run("refresh-mart --table {work}/flats --mart {work}/mart --date 2025-04-08")
-    run("plan training_input_check --data {data} --output {work}/report")
+    run("plan training_input_check --data {data} --output {work}/report --run-date 2025-06-02")
 
     days = {row.created_at for row in listings_table(spark, f"{tmp_path}/flats").read().collect()}
     assert days == {date(2025, 4, 1), date(2025, 4, 7)}
     n_priceable = sum(None not in flat[:4] for flat in odd_tables()["flats"])
     assert replies_table(spark, f"{tmp_path}/replies").read().count() == n_priceable
-    assert spark.read.parquet(f"{tmp_path}/report").count() == 6
+    report = spark.read.parquet(f"{tmp_path}/report").collect()
+    assert (len(report), min(row.run_date for row in report)) == (6, date(2025, 6, 2))
 
 
 @pytest.mark.parametrize("command", MONITORS)
@@ -97,6 +98,8 @@ def test_a_forest_answers_requests_like_any_model(spark, odd_data, tmp_path, run
 def test_a_refused_job_ends_with_a_message_and_a_failure_code(spark, tmp_path, caplog):
     assert main(["train", "--table", f"{tmp_path}/none", "--model", f"{tmp_path}/model"], spark) == 1
     assert "no listing" in caplog.text
+    assert main(["plan", "quality_report", "--data", str(tmp_path), "--run-date", "2025-01-01"], spark) == 1
+    assert "takes no run_date" in caplog.text
 
 
 def test_addresses_choose_the_kind_of_topic_and_table(spark, monkeypatch):

@@ -43,6 +43,14 @@ def test_a_second_run_adds_no_rows(spark, odd_data, tmp_path):
     assert all(sizes[0])
 
 
+def test_a_live_service_starts_from_an_empty_table(spark, odd_data, tmp_path):
+    topics = (replay_topic(spark, odd_data, name) for name in ("listings", "requests"))
+    service = PriceService.in_folder(str(tmp_path), *topics, LOAD_DATE)
+    with service.running(cadence="100 milliseconds") as jobs:
+        jobs.scorer.processAllAvailable()
+    assert service.replies.read().count() == len(expected_prices(odd_data)[1])
+
+
 def test_a_live_service_takes_each_new_model_into_use(spark, odd_data):
     replies = serving.continuous_retrain_and_serve(spark, odd_data).collect()
     early = f"sent_at < TIMESTAMP '{serving.MID_WEEK}'"
