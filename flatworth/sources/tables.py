@@ -66,14 +66,21 @@ class ParquetTable:
         """The rows stored so far."""
         if not self.root.exists():
             return small_table(self.spark, self.fields)
-        return self.spark.read.schema(ddl(self.fields)).parquet(self.root.uri).select(*self.fields)
+        return self._scan(self.root.uri)
 
-    def freeze(self, since: date) -> DataFrame:
-        """The rows created on or after a day, as they are now.
+    def freeze(self, since: date, day: str = "created_at") -> DataFrame:
+        """The rows whose ``day`` is ``since`` or later, as they are now.
 
         No copy is needed: the frame is tied to the files listed by this call, and appends only add files.
+        If the table is laid out by that day, the files of older days are not even listed.
         """
-        return self.read().where(F.col("created_at") >= since)
+        folders = self.root.matches_from_last(f"{day}=*")
+        recent = [folder.uri for folder in folders if not f"{day}={date.min}" <= folder.name < f"{day}={since}"]
+        rows = self._scan(*recent, basePath=self.root.uri) if recent else self.read()
+        return rows.where(F.col(day) >= since)
+
+    def _scan(self, *paths: str, **options: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self.fields)).options(**options).parquet(*paths).select(*self.fields)
 
 
 class SnapshotTable:

@@ -62,7 +62,8 @@ class RequestMatches:
         """The messages of earlier batches that could pair with a new one: same id, and near in time."""
         reach = math.ceil(timedelta(seconds=self.patience_seconds) / timedelta(days=1))
         days = {day + timedelta(step) for day in new.totals["days"] for step in range(-reach, reach + 1)}
-        earlier = self._seen.read().where(F.col("sent_date").isin(sorted(days)) & (F.col("batch_id") < batch_id))
+        stored = self._seen.freeze(min(days), "sent_date")
+        earlier = stored.where(F.col("sent_date").isin(sorted(days)) & (F.col("batch_id") < batch_id))
 
         slot = slot_number("sent_at", self.patience_seconds)
         partner_slots = F.array(slot, slot + F.when(F.col("is_reply"), -1).otherwise(1))

@@ -68,6 +68,14 @@ def test_replacing_a_day_leaves_the_files_of_other_days(spark, tmp_path):
     assert untouched == set(tmp_path.glob("created_at=2025-03-0?/*"))
 
 
+def test_freezing_recent_days_lists_no_older_file(spark, tmp_path):
+    table = listings_table(spark, str(tmp_path / "with space"))
+    table.append(frame(spark, STORED_LISTING, LISTINGS))
+    recent = table.freeze(since=date(2025, 3, 2))
+    assert_same_rows(recent, LISTINGS[1:])
+    assert not [file for file in recent.inputFiles() if "2025-03-01" in file]
+
+
 def test_a_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     with pytest.raises(NotSaved):
