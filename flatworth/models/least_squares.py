@@ -16,9 +16,7 @@ from flatworth.models.moments import NOISE, Moments
 def least_squares(data: Moments) -> Coefficients | None:
     """The unpenalized fit with an intercept, or ``None`` if it is not unique."""
     deviation = data.deviation[:-1]
-    if data.n <= len(deviation) or not deviation.all():
-        return None
-    if np.linalg.eigvalsh(_correlations(data))[0] < NOISE:
+    if data.n <= len(deviation) or not deviation.all() or data.is_collinear:
         return None
     return fit_linear(data, Settings())
 
@@ -30,7 +28,7 @@ def standard_errors(data: Moments) -> Coefficients:
         raise FitFailed(f"standard errors need at least six rows and a unique fit; there are {data.n} rows")
     error_variance = squared_error(data, fitted) / (data.n - len(fitted))
     deviation, mean = data.deviation[:-1], data.mean[:-1]
-    inverse = np.linalg.inv(_correlations(data)) / np.outer(deviation, deviation) / data.n
+    inverse = np.linalg.inv(data.correlations) / np.outer(deviation, deviation) / data.n
     return Coefficients.of(
         math.sqrt(error_variance * (1 / data.n + mean @ inverse @ mean)), np.sqrt(error_variance * np.diag(inverse))
     )
@@ -85,11 +83,6 @@ def root_mean_squared_error(data: Moments, fitted: Coefficients) -> float:
     return math.sqrt(squared_error(data, fitted) / data.n)
 
 
-def _correlations(data: Moments) -> np.ndarray:
-    deviation = data.deviation[:-1]
-    return data.scatter[:-1, :-1] / data.n / np.outer(deviation, deviation)
-
-
 def _penalties(data: Moments, settings: Settings) -> tuple[float, float]:
     """The L1 and L2 strengths. As in Spark ML, the latter is relative to the spread of the prices."""
     price_scale = data.deviation[-1] or abs(data.mean[-1]) or 1

@@ -6,6 +6,7 @@ errors follow from that matrix alone, so trying more candidates costs no further
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from flatworth.frames import small_table
 from flatworth.schemas import FEATURES
 
+log = logging.getLogger(__name__)
+
 FEATURES_AND_PRICE = (*FEATURES, "price")
 
 # A share of variance this small is rounding noise: features that leave no more of each other
@@ -64,6 +67,23 @@ class Moments:
         squares = np.diag(self.scatter)
         return np.sqrt(np.where(squares >= _LEAST_SCATTER, squares, 0) / max(self.n, 1))
 
+    @property
+    def correlations(self) -> np.ndarray:
+        """The correlations among the features that are not constant."""
+        varying = np.flatnonzero(self.deviation[:-1])
+        scale = self.deviation[varying]
+        return self.scatter[np.ix_(varying, varying)] / self.n / np.outer(scale, scale)
+
+    @property
+    def is_collinear(self) -> bool:
+        """Whether, as far as doubles can tell, one of those features is a linear function of the others."""
+        return bool((np.linalg.eigvalsh(self.correlations) < NOISE).any())
+
+    def warn_if_collinear(self) -> None:
+        """For fits that go on regardless. A few listings with absurd numbers can make any features look collinear."""
+        if self.is_collinear:
+            log.warning("some features are collinear to working precision; the fit cannot tell their effects apart")
+
     def products(self, origin: np.ndarray | float = 0.0) -> np.ndarray:
         """The sums of products of the constant 1 and the columns, each measured from its ``origin``."""
         mean = np.append(1, self.mean - origin)

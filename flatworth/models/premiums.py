@@ -39,6 +39,7 @@ def fit_premiums(usable: DataFrame, penalty: float = 10.0, tolerance: float = 5e
     data = moments(usable, ["floor", "rooms", "price"])
     if data.n == 0:
         raise EmptyInput("there are no rows to fit")
+    data.warn_if_collinear()
     inverse = _inverse_products(data)
     plain = inverse @ np.append(data.n * data.mean[-1], data.scatter[:-1, -1])
     plain_error = max(data.scatter[-1, -1] - plain[1:] @ data.scatter[:-1, -1], 0)

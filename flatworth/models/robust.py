@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flatworth.errors import EmptyInput, FitFailed
 from flatworth.frames import cached
 from flatworth.models.linear import Coefficients
-from flatworth.models.moments import moments_by
+from flatworth.models.moments import moments, moments_by
 from flatworth.schemas import FEATURES
 
 # Errors beyond this many error scales count linearly.
@@ -55,15 +55,15 @@ class _Point(NamedTuple):
 def fit_huber(encoded: DataFrame, tolerance: float = 1e-10) -> RobustFit:
     """Fit the coefficients and the error scale together, on every row of ``encoded``."""
     with cached(encoded.select(*FEATURES, "price")) as rows:
-        n_rows, quartiles, *means = rows.agg(
-            F.count("*"), F.approx_percentile("price", [0.25, 0.5, 0.75], 100), *map(F.avg, FEATURES)
-        ).collect()[0]
-        if n_rows == 0:
+        data = moments(rows)
+        if data.n == 0:
             raise EmptyInput("there are no rows to fit")
-        centre, (low, median, high) = np.rint(means), quartiles
+        data.warn_if_collinear()
+        centre = np.rint(data.mean[:-1])
+        low, median, high = rows.agg(F.approx_percentile("price", [0.25, 0.5, 0.75], 100)).collect()[0][0]
         start = np.array([median, *np.zeros(len(centre)), max((high - low) / 2, 1)], float)
         best = _minimize(lambda at: _probe(rows, centre, at), start, tolerance)
-    return RobustFit(n_rows, _coefficients(best.at, centre), float(best.at[-1]), best.value)
+    return RobustFit(data.n, _coefficients(best.at, centre), float(best.at[-1]), best.value)
 
 
 def _minimize(probe: Callable[[np.ndarray], _Point], start: np.ndarray, tolerance: float) -> _Point:

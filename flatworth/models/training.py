@@ -42,7 +42,9 @@ class SplitData:
         """Run both passes. Raises ``EmptyInput`` if there are no listings."""
         dictionary = _fit_dictionary(usable)
         sides = moments_by(with_side(dictionary.encode(usable)), "side")
-        return cls(dictionary, sides["fit"], sides["validation"], sides["test"])
+        data = cls(dictionary, sides["fit"], sides["validation"], sides["test"])
+        data.training.warn_if_collinear()
+        return data
 
     @property
     def training(self) -> Moments:
@@ -106,6 +108,7 @@ def fit_model(
     usable = frozen_window(listings, run_date, window_days)
     dictionary = _fit_dictionary(usable)
     data = moments(dictionary.encode(usable))
+    data.warn_if_collinear()
     return LinearModel(fit_linear(data, settings), dictionary, {"n_train": data.n, "settings": settings._asdict()})
 
 

@@ -62,6 +62,7 @@ def elastic_net_path(
 ) -> DataFrame:
     """The linear model under rising penalties, to see which features survive."""
     data = moments(encoded_listings(spark, data_dir, run_date))
+    data.warn_if_collinear()
 
     def point(penalty: float, l1_share: float) -> tuple:
         settings = Settings(reg_param=penalty, elastic_net_param=l1_share)

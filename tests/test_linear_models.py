@@ -78,6 +78,15 @@ def test_too_few_rows_and_constant_or_collinear_features_have_no_unique_fit(tabl
         standard_errors(moments_of(table))
 
 
+def test_features_that_doubles_cannot_tell_apart_are_reported(caplog):
+    for sound in (TABLE, TABLE * [0, 1, 1, 1, 1], TABLE[:1]):
+        moments_of(sound).warn_if_collinear()
+    Moments.empty().warn_if_collinear()
+    assert not caplog.text
+    moments_of(np.vstack([TABLE, [2**31 - 1, 2**31 - 1, 0, 0, 1]])).warn_if_collinear()
+    assert "collinear" in caplog.text
+
+
 def test_least_squares_with_standard_errors(spark, odd_data):
     weights = solve(X, Y)
     errors = np.sqrt(np.diag(np.linalg.inv(X.T @ X)) * np.sum((Y - X @ weights) ** 2) / (len(Y) - 5))
