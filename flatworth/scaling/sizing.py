@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from flatworth.frames import named
-from flatworth.session import broadcast_bytes, shared_folder, task_rows
+from flatworth.session import broadcast_bytes, new_workspace, setting, shared_folder, task_rows
 
 _BYTES_PER_VALUE = 16
 
@@ -73,6 +73,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpointed` for bulky rows: they are compressed, and the shuffles that made them are released."""
+    spark = frame.sparkSession
+    folder = new_workspace(spark, label)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def pin(frame: DataFrame, **totals: Column) -> Measured:
     """Checkpoint the frame, measuring it and any ``totals`` on the way."""
     counted, observation = tally(frame, text_bytes=_text_bytes(frame), **totals)

@@ -1,7 +1,11 @@
 """Spark sessions, the library's own settings, and the shared folder for intermediate results."""
 
+import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +52,28 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let this machine's Python workers import the library from where it is. A cluster gets it by ``--py-files``."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[1])
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if is_single_machine(spark) and root not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``, which every executor sees and none takes with it.
 
