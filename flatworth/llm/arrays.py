@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The multipliers of the SplitMix64 finalizer.
 _MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -92,3 +93,15 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 def numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column without nulls as a NumPy array."""
     return column.to_numpy(zero_copy_only=False)
+
+
+def flat(column: pa.Array | pa.ChunkedArray, *fields: str) -> tuple[np.ndarray, ...]:
+    """For all items of a list column: the row of each, then the items themselves or the named fields of them."""
+    items = pc.list_flatten(column)
+    parts = [pc.struct_field(items, field) for field in fields] or [items]
+    return owners(numbers(pc.list_value_length(column))), *map(numbers, parts)
+
+
+def names(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Number the distinct values from 0, in the order in which they first appear."""
+    return numbers(pc.dictionary_encode(values).indices).astype(np.int64)

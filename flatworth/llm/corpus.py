@@ -23,9 +23,10 @@ from flatworth.session import share_library
 
 GROUP_BYTES = "spark.flatworth.corpusGroupBytes"
 
-Columns = Mapping[str, Any]
+Columns = Mapping[str, Any] | pa.Table
 
 _GROUPS_PER_CORE = 8
+_LEAST_GROUP_BYTES = 1 << 18
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -68,15 +69,19 @@ class Groups(NamedTuple):
     count: int
 
 
-def in_groups(docs: DataFrame, min_groups: int | None = None) -> Groups:
-    """Measure the corpus and deal it into groups; by default, into enough of them to keep all cores busy."""
-    spark, rows = docs.sparkSession, identified(docs)
-    n_bytes = rows.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
-    at_least = min_groups or min(_GROUPS_PER_CORE * spark.sparkContext.defaultParallelism, 1 + (n_bytes >> 18))
-    count = max(at_least, math.ceil(n_bytes / group_bytes(spark)))
+def in_groups(docs: DataFrame, for_all_cores: bool = True) -> Groups:
+    """Measure the corpus and deal it into groups. Without ``for_all_cores``, they do not depend on the cluster."""
+    rows = identified(docs)
+    count = group_count(docs.sparkSession, rows.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0, for_all_cores)
     return Groups(rows.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")), count)
 
 
+def group_count(spark: SparkSession, n_bytes: int, for_all_cores: bool = True) -> int:
+    """Into how many groups to deal so many bytes: enough for each to fit a task, and to keep all cores busy."""
+    for_cores = min(_GROUPS_PER_CORE * spark.sparkContext.defaultParallelism, n_bytes // _LEAST_GROUP_BYTES)
+    return max(1, math.ceil(n_bytes / group_bytes(spark)), for_cores if for_all_cores else 0)
+
+
 def group_bytes(spark: SparkSession) -> int:
     """How much text a task holds at once when it works on a group of documents."""
     return int(spark.conf.get(GROUP_BYTES, str(8 << 20)))

@@ -5,13 +5,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatworth.llm.byte_dedup import remove_repeated_bytes
+from flatworth.llm.decontamination import find_contamination, items_from_texts
+from flatworth.llm.near_dedup import near_duplicates
 from flatworth.llm.packing import pack_documents
+from flatworth.llm.phrase_dedup import remove_repeated_phrases
 from flatworth.llm.pseudonyms import pseudonymize
 from flatworth.llm.quality_rules import judge_quality, learn_quality_rules
 from flatworth.llm.tokens import Vocabulary
+from flatworth.llm.toxicity import fit_toxicity, score_toxicity
+from flatworth.llm.training_order import read_index, read_shards, write_shards
+from flatworth.session import new_workspace
 from flatworth.sources.dataset import table_path
 
 PSEUDONYM_SECRET = "spark.flatworth.pseudonymSecret"
+TOXIC_FROM = 0.7
 
 _TRIAL_KEY = "public key for trial runs"
 _log = logging.getLogger(__name__)
@@ -54,3 +62,43 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with pseudonyms in place of its personal data."""
     return pseudonymize(read_corpus_table(spark, data_dir), pseudonym_key(spark))
+
+
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in twenty that the corpus had before, and a digest of the other words."""
+    cleaned = remove_repeated_phrases(read_corpus_table(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in fifty that an earlier document has, and a digest of the other bytes."""
+    cleaned = remove_repeated_bytes(read_corpus_table(spark, data_dir))
+    digests = F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", *digests)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one kept."""
+    return near_duplicates(read_corpus_table(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic. The labels of a third of the ids are held out, to test it on."""
+    docs, held_out = read_corpus_table(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = score_toxicity(docs, fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes an item of the test set, and which."""
+    items = items_from_texts(read_corpus_table(spark, data_dir, "benchmark"))
+    return find_contamination(read_corpus_table(spark, data_dir), items)
+
+
+def training_shards(spark: SparkSession, data_dir: str, key: str = "epoch 0") -> DataFrame:
+    """Write the corpus as shuffled binary shards. Returns their index, with a checksum of each record as read back."""
+    folder = new_workspace(spark, "training-shards")
+    write_shards(read_corpus_table(spark, data_dir), folder, standard_vocabulary(), key)
+    checksums = read_shards(spark, folder).select("slot", F.crc32("ids").alias("ids_crc32"))
+    return read_index(spark, folder).join(checksums, "slot")

@@ -19,7 +19,7 @@ from flatworth.llm.texts import Texts, in_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 2 << 20
+SLICE_BYTES = 2 << 20
 _REMEMBERED_WORDS = 500_000
 
 # The last byte but one of every white-space character outside ASCII.
@@ -60,7 +60,7 @@ class Vocabulary:
         """Apply a function to slices of rows and the ids of their ``text``, without a shuffle."""
 
         def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            return (work(batch, self.encode(batch["text"])) for batch in in_slices(batches, _SLICE_BYTES))
+            return (work(batch, self.encode(batch["text"])) for batch in in_slices(batches, SLICE_BYTES))
 
         return map_batches(rows, encode_all, ddl)
 
