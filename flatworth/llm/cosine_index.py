@@ -13,16 +13,22 @@ _DECIMALS = 9
 
 
 class Vectors(NamedTuple):
-    """The term numbers and positive weights of several sparse vectors, laid end to end."""
+    """The term numbers and positive weights of several sparse vectors, laid end to end.
+
+    ``n_other`` counts the words of each text that are no term. They have weight 1 and match nothing, so they only
+    lengthen its vector: one term in a long text then means less than in a short one.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
+    n_other: np.ndarray | int = 0
 
     def tf_idf(self, idf: np.ndarray) -> Vectors:
         """From term counts to unit vectors of ``(1 + ln count) * idf``."""
         weights, row = (1 + np.log(self.weights)) * idf[self.terms], owners(np.diff(self.offsets))
-        return self._replace(weights=weights / np.sqrt(np.bincount(row, weights**2))[row])
+        squares = np.bincount(row, weights**2, len(self.offsets) - 1) + self.n_other
+        return self._replace(weights=weights / np.sqrt(squares)[row])
 
     def at(self, row: int) -> tuple[np.ndarray, np.ndarray]:
         """The terms and weights of one vector."""

@@ -1,7 +1,7 @@
 """Scoring toxicity by the votes of the most similar labelled documents.
 
 Abuse is a few words in a long text, so over the whole vocabulary the nearest documents are merely those of the same
-language and topic. Similarity is therefore the TF-IDF cosine over the terms that the labels tie to toxicity.
+language and topic. In the TF-IDF cosine here, only the terms that the labels tie to toxicity can match.
 """
 
 from __future__ import annotations
@@ -40,10 +40,9 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def vote(self, neighbours: np.ndarray, cosines: np.ndarray) -> float:
-        """The log odds of toxicity. Neighbours weigh by their squared cosine, and the base rate like one of 1."""
-        weights = cosines**2
-        toxic = weights @ self.labels[neighbours] + self.base_rate
-        return float(np.log(toxic / (weights.sum() + 1 - toxic)))
+        """The log odds of toxicity. Each neighbour's vote weighs its cosine, and the base rate weighs 1."""
+        toxic = cosines @ self.labels[neighbours] + self.base_rate
+        return float(np.log(toxic / (cosines.sum() + 1 - toxic)))
 
     def probability(self, votes: np.ndarray) -> np.ndarray:
         """Calibrated scores between 0 and 1."""
@@ -148,7 +147,8 @@ def _term_counts(terms: pd.Index, texts: pa.Array) -> Vectors:
     words = Words.terms_of(texts)
     term = terms.get_indexer(words.hashes())
     pairs, counts = np.unique((words.rows() << 32 | term)[term >= 0], return_counts=True)
-    return Vectors(pairs & 0xFFFFFFFF, counts, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)))
+    offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    return Vectors(pairs & 0xFFFFFFFF, counts, offsets, words.counts - np.diff(offsets_of(counts)[offsets]))
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pd.Index) -> np.ndarray:
