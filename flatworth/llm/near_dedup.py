@@ -4,6 +4,9 @@
 2. Documents that share a band are candidates. Those whose packed signatures estimate a high enough similarity
    are joined into families.
 3. Only the texts of family members are read again, and links are confirmed on their full shingle sets.
+
+A bucket that is huge, because of boilerplate or a flood of copies, goes into a family as a whole, and huge families
+are taken apart by an exact filter. So the number of comparisons does not grow with the square of such a bucket.
 """
 
 from functools import partial
@@ -19,6 +22,7 @@ from flatworth.llm.components import components
 from flatworth.llm.corpus import Columns, identified, map_texts, precedence
 from flatworth.llm.linking import Linked, spanning_links
 from flatworth.llm.minhash import MinHashScheme
+from flatworth.llm.prefix_filter import possible_links
 from flatworth.scaling.lookup import lookup
 from flatworth.scaling.sizing import Measured, pin, stored
 
@@ -26,6 +30,8 @@ _SIGNED = (
     "doc_id bigint, precedence bigint, n_shingles bigint, set_hash string, bands array<bigint>, signature array<bigint>"
 )
 _ROW_BYTES = 64
+# From about this many members on, counting their shingles costs less than comparing the members in tiles.
+_HUGE = 10_000
 
 
 def near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
@@ -44,7 +50,7 @@ def near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) ->
     originals = traced.where((F.col("doc_id") == F.col("original")) & (F.col("n_shingles") > 0))
     relatives = texts.join(_families(originals, scheme).for_join(), ["doc_id", "precedence"])
     members = stored(relatives.withColumn("n_bytes", F.octet_length("text").cast("bigint") + _ROW_BYTES), "families")
-    confirmed = components(spanning_links(members, partial(_by_full_sets, scheme)))
+    confirmed = components(spanning_links(_split_huge_families(members, scheme), partial(_by_full_sets, scheme)))
 
     labels = confirmed.view(confirmed.frame.toDF("original", "component_id"))
     labelled = lookup(traced.select("doc_id", "n_shingles", "original"), labels, ["original"])
@@ -81,19 +87,37 @@ def _sign(scheme: MinHashScheme, docs: pa.RecordBatch) -> Columns:
 
 def _families(originals: DataFrame, scheme: MinHashScheme) -> Measured:
     """The documents that are likely to have a near duplicate, each with its family as ``crowd``."""
-    banded = originals.select("doc_id", F.explode("bands").alias("crowd"))
-    shared = pin(banded.groupBy("crowd").count().where(F.col("count") > 1))
-    colliding = lookup(banded, shared, ["crowd"]).where(F.col("count").isNotNull())
-    # The text that others were derived from is in all of their large buckets, which makes it the best hub.
-    centrality = F.sum("count").alias("centrality")
-    crowds = colliding.groupBy("doc_id").agg(F.collect_list("crowd").alias("crowds"), centrality)
-    candidates = stored(crowds.join(originals.select("doc_id", "precedence", "signature"), "doc_id"), "candidates")
+    banded, size = originals.select("doc_id", F.explode("bands").alias("crowd")), F.col("size")
+    buckets = banded.groupBy("crowd").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
+    colliding = lookup(banded, pin(buckets.where(size > 1)), ["crowd"]).where(size.isNotNull())
+    by_doc = colliding.groupBy("doc_id").agg(
+        F.collect_list(F.when(size <= _HUGE, F.col("crowd"))).alias("crowds"),
+        F.collect_set(F.when(size > _HUGE, F.col("first"))).alias("taken_as_related"),
+        # The text that others were derived from is in all of their large buckets, which makes it the best hub.
+        F.sum(size).alias("centrality"),
+    )
+    candidates = stored(by_doc.join(originals.select("doc_id", "precedence", "signature"), "doc_id"), "candidates")
 
     n_bytes = F.lit(scheme.n_minima * scheme.bits // 8 + _ROW_BYTES).cast("bigint").alias("n_bytes")
     members = candidates.select(F.explode("crowds").alias("crowd"), "doc_id", "centrality", "signature", n_bytes)
-    stars = components(spanning_links(members, partial(_by_estimate, scheme))).frame
-    with_roots = stars.select(F.explode(F.array("doc_id", "component_id")), "component_id").toDF("doc_id", "crowd")
-    return pin(with_roots.distinct().join(candidates.drop("crowds"), "doc_id"))
+    likely = spanning_links(members, partial(_by_estimate, scheme))
+    families = _crowds(likely.union(candidates.select("doc_id", F.explode("taken_as_related"))))
+    return pin(families.join(candidates.drop("crowds", "taken_as_related"), "doc_id"))
+
+
+def _split_huge_families(members: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    huge = pin(members.groupBy("crowd").count().where(F.col("count") > _HUGE))
+    if not huge.n_rows:
+        return members
+    inside, others = (members.join(huge.for_join(), "crowd", how) for how in ("semi", "anti"))
+    regrouped = inside.drop("crowd").join(_crowds(possible_links(inside, scheme)), "doc_id")
+    return others.unionByName(stored(regrouped, "split-families"))
+
+
+def _crowds(links: DataFrame) -> DataFrame:
+    """Every ``doc_id`` that is linked to another, with its component as ``crowd``."""
+    stars = components(links).frame.select(F.explode(F.array("doc_id", "component_id")), "component_id")
+    return stars.toDF("doc_id", "crowd").distinct()
 
 
 def _by_estimate(scheme: MinHashScheme, rows: pa.Table) -> Linked:
