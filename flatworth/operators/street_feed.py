@@ -1,23 +1,16 @@
-"""Street lists from the stored responses of a name service, and sample listings drawn from them."""
+"""Street lists from the stored responses of a name service."""
 
 import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.errors import EmptyInput
 from flatworth.functions.text import strip_white_space
 from flatworth.scaling.lookup import lookup
-from flatworth.scaling.running import Running, with_running
-from flatworth.scaling.sizing import Measured, pin
-from flatworth.schemas import PRICED_FLAT, USUAL_RANGES
+from flatworth.scaling.sizing import pin
 
 log = logging.getLogger(__name__)
 
-# The fewest and the most flats that are drawn for one call.
-LISTINGS_PER_CALL = (20, 100)
-REQUESTS_PER_CALL = (2, 5)
-
 _HTTP_OK = 200
 _NAMES_PER_PAGE = 10_000
 
@@ -47,42 +40,6 @@ def street_lists(feed: DataFrame, archive: DataFrame) -> DataFrame:
     return fetched.unionByName(fallback.withColumn("from_archive", F.lit(True)))
 
 
-def sample_listings(
-    feed: DataFrame, archive: DataFrame, cities: DataFrame, per_call: tuple[int, int] = LISTINGS_PER_CALL, seed: int = 0
-) -> DataFrame:
-    """Draw listings for each call of the feed, to try the service out or put load on it.
-
-    Streets come from the call's own list as in :func:`street_lists` and cities from ``cities``, both
-    by weight; numbers are uniform over their usual ranges. Every draw is a hash of the seed, the call
-    and the row number, so reruns and retried tasks give the same rows. A call without streets gives none.
-    """
-
-    def draw(what: str, low: int, high: int | Column, *row: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(f"{what} {seed}"), "fetch_id", *row), F.lit(high - low + 1)) + low
-
-    def draw_name(rows: DataFrame, tickets: Measured, column: str) -> DataFrame:
-        drawn = rows.withColumn("ticket", draw(column, 1, max(tickets.n_rows, 1), "row_no"))
-        found = lookup(drawn, tickets, ["ticket"]).where(F.isnotnull("name"))
-        return found.drop("ticket").withColumnRenamed("name", column)
-
-    city_tickets = _tickets(cities)
-    if city_tickets.n_rows == 0:
-        raise EmptyInput("the city list has no names")
-    row_numbers = F.explode(F.sequence(F.lit(1), draw("size", *per_call))).alias("row_no")
-    street_no = draw("street", 0, F.size("streets") - 1, "row_no").cast("int")
-    fetched = (
-        feed.where(_succeeded())
-        .select("fetch_id", _streets_in_body().alias("streets"))
-        .where(F.size("streets") > 0)
-        .select("*", row_numbers)
-        .select("fetch_id", "row_no", F.get("streets", street_no).alias("street"))
-    )
-    fallback = draw_name(feed.where(~_succeeded()).select("fetch_id", row_numbers), _tickets(archive), "street")
-    numbers = {name: draw(name, *ends, "row_no").cast(PRICED_FLAT[name]) for name, ends in USUAL_RANGES.items()}
-    placed = draw_name(fetched.unionByName(fallback), city_tickets, "city")
-    return placed.withColumns(numbers).select("fetch_id", "row_no", *PRICED_FLAT)
-
-
 def _succeeded() -> Column:
     return F.col("http_status").eqNullSafe(_HTTP_OK)
 
@@ -90,11 +47,3 @@ def _succeeded() -> Column:
 def _streets_in_body() -> Column:
     names = F.transform(F.split("body", "\n"), lambda line: F.substring_index(strip_white_space(line), ",", 1))
     return F.filter(names, lambda name, line_no: (line_no > 0) & (name != ""))
-
-
-def _tickets(names: DataFrame) -> Measured:
-    """Number a weighted list from 1, giving each name as many tickets as its weight."""
-    weighted = pin(names.withColumn("list_no", F.lit(0)))
-    placed = with_running(weighted, ["list_no"], ["name"], n_before=Running("sum", "weight", "before"))
-    tickets = F.sequence(F.col("n_before") + 1, F.col("n_before") + F.col("weight"))
-    return pin(placed.select("name", F.explode(tickets).alias("ticket")))

@@ -1,11 +1,11 @@
-"""The sending side: street lists, sample listings, and tables published as messages."""
+"""The sending side: street lists, and tables published as messages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.operators.codec import decode
-from flatworth.operators.street_feed import REQUESTS_PER_CALL, sample_listings, street_lists
-from flatworth.plans.inputs import city_list, street_archive
+from flatworth.operators.street_feed import street_lists
+from flatworth.plans.inputs import street_archive
 from flatworth.schemas import LISTING, REQUEST, Fields
 from flatworth.session import new_workspace
 from flatworth.sources.dataset import read_table
@@ -18,18 +18,6 @@ def street_lists_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return street_lists(read_table(spark, data_dir, "street_feed"), street_archive(spark, data_dir))
 
 
-def draw_sample_listings(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Between 20 and 100 reproducible sample listings for every call to the name service."""
-    feed = read_table(spark, data_dir, "street_feed")
-    return sample_listings(feed, street_archive(spark, data_dir), city_list(spark, data_dir), seed=seed)
-
-
-def draw_sample_requests(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    """Between 2 and 5 reproducible sample flats to ask the price of, for every call to the name service."""
-    feed, archive = read_table(spark, data_dir, "street_feed"), street_archive(spark, data_dir)
-    return sample_listings(feed, archive, city_list(spark, data_dir), REQUESTS_PER_CALL, seed).drop("price")
-
-
 def publish_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every stored listing, and show the messages as a consumer gets them."""
     topic = FolderTopic(spark, "listings", new_workspace(spark, "listings-topic"))

@@ -1,4 +1,4 @@
-"""The rolling mart, sketches and sample listings."""
+"""The rolling mart and the sketches."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -7,14 +7,10 @@ import pytest
 
 from flatworth.operators.marts import RollingPriceMart
 from flatworth.operators.sketches import frequent_items
-from flatworth.operators.street_feed import sample_listings
-from flatworth.plans import marts, publishing
-from flatworth.schemas import FLAT, USUAL_RANGES
-from flatworth.sources.dataset import TABLES, read_table
+from flatworth.plans import marts
+from flatworth.sources.dataset import read_table
 from flatworth.sources.tables import SnapshotTable
-from tests.support import MONDAY, assert_matches_sql, frame, rows_of, run_sql, sample_data
-
-NAME_LIST = {"name": "string", "weight": "bigint"}
+from tests.support import assert_matches_sql, frame, rows_of, run_sql, sample_data
 
 
 def mart_from_nothing(run_date):
@@ -78,31 +74,3 @@ def test_a_summary_stays_small_and_undercounts_within_its_bound(spark):
         summary = rows_of(frequent_items(frame(spark, fields, summary + batch), ["key"], capacity=9))
         assert len(summary) <= 9
         assert all(0 <= n - dict(summary).get(key, 0) <= truth.total() / 10 for key, n in truth.items())
-
-
-def test_sample_listings_come_from_each_calls_own_list(spark, odd_data):
-    listings = publishing.draw_sample_listings(spark, odd_data).collect()
-    lists = {row[:2] for row in rows_of(publishing.street_lists_with_fallback(spark, odd_data))}
-    assert {(row.fetch_id, row.street) for row in listings} == lists
-    assert {row.city for row in listings} == {"Oxbury", "Лесогорск", "Pellé"}
-    assert all(20 <= n <= 100 for n in Counter(row.fetch_id for row in listings).values())
-    assert all(low <= row[name] <= high for row in listings for name, (low, high) in USUAL_RANGES.items())
-
-
-def test_sample_requests_are_few_and_have_no_price(spark, odd_data):
-    requests = publishing.draw_sample_requests(spark, odd_data)
-    assert requests.columns == ["fetch_id", "row_no", *FLAT]
-    per_call = Counter(row.fetch_id for row in requests.collect())
-    assert set(per_call) == {1, 2, 5, 6}
-    assert all(2 <= n <= 5 for n in per_call.values())
-
-
-def test_sample_listings_follow_the_weights_and_the_seed(spark):
-    feed = frame(spark, TABLES["street_feed"], [(n, MONDAY, 500, None) for n in range(100)])
-    names = frame(spark, NAME_LIST, [("rare", 1), ("common", 3)])
-    listings = sample_listings(feed, names, names).collect()
-    assert Counter(row.city for row in listings)["common"] / len(listings) == pytest.approx(0.75, abs=0.03)
-    assert sum(row.city == row.street == "rare" for row in listings) / len(listings) == pytest.approx(1 / 16, abs=0.02)
-    assert {row.floor for row in listings} == set(range(1, 21))
-    assert set(listings) == set(sample_listings(feed.repartition(3), names, names).collect())
-    assert set(listings) != set(sample_listings(feed, names, names, seed=1).collect())
