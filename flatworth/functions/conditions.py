@@ -8,6 +8,13 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flatworth.schemas import quoted
+
+
+def column_named(name: str) -> Column:
+    """The column with exactly this name. ``F.col`` would take a dot in it for a step into a struct."""
+    return F.col(quoted(name))
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether each of one or more conditions holds."""
@@ -16,7 +23,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def filled(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter is pushed into scans."""
-    return all_of(map(F.isnotnull, columns))
+    return all_of(column_named(name).isNotNull() for name in columns)
 
 
 def first_match(cases: Iterable[tuple[Column, Any]]) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flatworth.functions.conditions import column_named
+
 _LONG_LIMIT = 2.0**63
 
 
@@ -21,4 +23,4 @@ def exact_total(price: str) -> Column:
 
 def weighted_sum(start: Column | float, weights: Iterable[Column | float], columns: Iterable[str]) -> Column:
     """``start`` plus each column times its weight, added up from left to right."""
-    return sum((F.col(column) * weight for weight, column in zip(weights, columns, strict=True)), F.lit(start))
+    return sum((column_named(name) * weight for weight, name in zip(weights, columns, strict=True)), F.lit(start))

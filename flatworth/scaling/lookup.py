@@ -15,6 +15,7 @@ from flatworth.functions.conditions import filled
 from flatworth.functions.hashing import key_hash
 from flatworth.scaling.sizing import Measured, pin
 from flatworth.scaling.skew import KEY, split_by_keys
+from flatworth.schemas import quoted
 from flatworth.session import broadcast_bytes
 
 _BYTES_PER_BUSY_KEY = 256
@@ -44,7 +45,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     for table, on in lookups:
         if table.fits_broadcast:
             joined = joined.join(table.for_join(), on, "left")
-    return joined.select(*rows.columns, *(value for each in lookups for value in each.values))
+    return joined.select(*map(quoted, rows.columns), *(value for each in lookups for value in each.values))
 
 
 def _join_large(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:

@@ -6,8 +6,10 @@ from collections.abc import Mapping
 Fields = Mapping[str, str]
 
 NAMES = ("city", "street")
-# The one feature order that training and scoring share.
+# The features of a listings table without further columns. Every model is saved with its own list.
 FEATURES = ("floor", "rooms", "city_index", "street_index")
+# Columns of a listings table that say nothing about the flat.
+BOOKKEEPING = ("key", "created_at")
 
 FLAT = {"city": "string", "street": "string", "floor": "int", "rooms": "int"}
 PRICED_FLAT = {**FLAT, "price": "bigint"}
@@ -28,6 +30,11 @@ MAX_NAME_LENGTH = 100
 USUAL_RANGES = {"floor": (1, 20), "rooms": (1, 5), "price": (1_000_000, 10_000_000)}
 
 
+def quoted(name: str) -> str:
+    """Spell a column name so that it may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(fields: Fields) -> str:
     """Spell ``fields`` as a Spark schema string."""
-    return ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in fields.items())
