@@ -9,7 +9,7 @@ from flatworth.operators.replies import disagreements, repair_table
 from flatworth.plans.inputs import REPLAY_BATCHES, saved_models
 from flatworth.schemas import REQUEST
 from flatworth.session import new_workspace
-from flatworth.sources.dataset import read_messages, read_table, replay_topic
+from flatworth.sources.dataset import read_messages, read_table, release_in_order, replay_topic
 from flatworth.sources.tables import ParquetTable, SnapshotTable
 from flatworth.streaming.learning import DailyModelError, fit_incrementally
 from flatworth.streaming.listings import HourlyCityPrices
@@ -62,8 +62,8 @@ def request_demand_windows_stream(spark: SparkSession, data_dir: str) -> DataFra
     """Requests per city in sliding hours, each closed for good half an hour after its end."""
     work = new_workspace(spark, "demand")
     windows = ParquetTable(spark, f"{work}/windows", DEMAND_WINDOW)
-    source = replay_topic(spark, data_dir, "requests", REPLAY_BATCHES, in_order=True)
-    count_demand(source, windows, StreamOptions(f"{work}/checkpoint")).awaitTermination()
+    for source in release_in_order(spark, data_dir, "requests", REPLAY_BATCHES):
+        count_demand(source, windows, StreamOptions(f"{work}/checkpoint")).awaitTermination()
     return windows.read()
 
 
@@ -80,7 +80,7 @@ def match_requests_to_replies_stream(spark: SparkSession, data_dir: str) -> Data
     """Each request with the first reply within ten minutes and the time it waited, or nulls."""
     work = new_workspace(spark, "matches")
     matches = RequestMatches(spark, work)
-    requests, replies = (replay_topic(spark, data_dir, name) for name in ("requests", "replies"))
+    requests, replies = (replay_topic(spark, data_dir, name, REPLAY_BATCHES) for name in ("requests", "replies"))
     matches.follow(requests, replies, StreamOptions(f"{work}/checkpoint")).awaitTermination()
     return matches.read()
 

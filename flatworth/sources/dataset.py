@@ -1,8 +1,10 @@
 """A data folder: one ``NAME.parquet`` file or folder for each of the service's tables."""
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatworth.schemas import MESSAGE, STORED_LISTING, STORED_REPLY, ddl
 from flatworth.session import new_workspace
@@ -37,6 +39,7 @@ TABLES = {
 TOPIC_TABLES = {"listings": "listing_messages", "requests": "request_messages", "replies": "reply_messages"}
 
 _MIN_FILE_BYTES = 256 << 10
+_RANGE_BYTES = 256 << 30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -54,30 +57,36 @@ def read_messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC_TABLES[topic])
 
 
-def replay_topic(
-    spark: SparkSession, data_dir: str, topic: str, batches: int = 1, in_order: bool = False
-) -> FolderTopic:
-    """Offer retained messages as a topic that a stream reads in about ``batches`` steps, or more if large.
+def replay_topic(spark: SparkSession, data_dir: str, topic: str, batches: int = 1) -> FolderTopic:
+    """Offer retained messages, in no fixed order, as a topic that is read in about ``batches`` steps or more.
 
-    The table's own files are streamed in place. They are copied first only if they are too few,
-    or if the messages must come ``in_order`` of their offsets.
+    The table's own files are streamed in place. They are copied first only if they are too few.
     """
     folder = SharedPath(spark, table_path(data_dir, TOPIC_TABLES[topic]))
-    messages = read_messages(spark, data_dir, topic)
-    if batches == 1 and not in_order:
+    if batches == 1:
         return FolderTopic(spark, topic, folder.uri)
+    messages = read_messages(spark, data_dir, topic)
     n_files = len(messages.inputFiles())
-    if in_order or n_files < batches:
+    if n_files < batches:
         readers = min(spark.sparkContext.defaultParallelism, folder.size() // (batches * _MIN_FILE_BYTES) + 1)
-        n_files = max(n_files, batches * readers)
+        n_files = batches * readers
         folder = SharedPath(spark, new_workspace(spark, f"replay-{topic}"))
-        _copy_into_files(messages, folder, n_files, in_order)
-    return FolderTopic(spark, topic, folder.uri, min(math.ceil(n_files / batches), FILES_PER_BATCH))
+        messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / n_files)).parquet(folder.uri)
+    return FolderTopic(spark, topic, folder.uri, min(n_files // batches, FILES_PER_BATCH))
 
 
-def _copy_into_files(messages: DataFrame, folder: SharedPath, n_files: int, in_order: bool) -> None:
-    if in_order:
-        messages.repartitionByRange(n_files, "msg_offset").write.parquet(folder.uri)
-        folder.date_in_name_order("part-*")
-    else:
-        messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / n_files)).parquet(folder.uri)
+def release_in_order(spark: SparkSession, data_dir: str, topic: str, batches: int) -> Iterator[FolderTopic]:
+    """Put retained messages back on a new topic, in ``batches`` or more ranges of offsets, and yield it after each.
+
+    A stream that catches up between two ranges gets each as one batch. The order rests on nothing else, and a range
+    is a filter on the scan, so no message is shuffled.
+    """
+    messages, offset = read_messages(spark, data_dir, topic), F.col("msg_offset")
+    n_ranges = max(batches, SharedPath(spark, table_path(data_dir, TOPIC_TABLES[topic])).size() // _RANGE_BYTES)
+    shares = [number / n_ranges for number in range(1, n_ranges)]
+    cuts, first, last = messages.agg(F.approx_percentile(offset, shares or [1.0]), F.min(offset), F.max(offset)).first()
+    released = FolderTopic(spark, topic, new_workspace(spark, f"replay-{topic}"), files_per_batch=2**31 - 1)
+    for end in sorted({*cuts, last}) if cuts else []:
+        released.restore(messages.where(offset.between(first, end)))
+        first = end + 1
+        yield released

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-import time
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -76,12 +75,6 @@ class SharedPath:
 
         _for_each_file(len(matches), move)
 
-    def date_in_name_order(self, pattern: str) -> None:
-        """Give matching files rising modification times, the order in which streams read them."""
-        matches = self._glob(pattern)
-        first = time.time_ns() // 1_000_000 - len(matches)
-        _for_each_file(len(matches), lambda n: self._files.setTimes(matches[n].getPath(), first + n, -1))
-
     def read_json(self) -> Any:
         """The content of this small JSON file."""
         stream = self._files.open(self._path)

@@ -1,18 +1,19 @@
 """Parquet tables that stay right when a job is repeated or dies halfway."""
 
-import uuid
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatworth.errors import BadSetting, NotSaved
 from flatworth.frames import conform, small_table
 from flatworth.scaling.sizing import tally
-from flatworth.schemas import QUARANTINED, STORED_LISTING, TRACED_REPLY, Fields, ddl
+from flatworth.schemas import QUARANTINED, STORED_LISTING, TRACED_REPLY, Fields, ddl, quoted
 from flatworth.sources.paths import SharedPath
 from flatworth.sources.revisions import Revisions
 
@@ -38,26 +39,40 @@ class ParquetTable:
         self.root = SharedPath(spark, path)
         self.fields = fields
         self.partition_by = list(partition_by)
+        self._staged_here: dict[str, SharedPath] = {}
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> int:
-        """Add the rows and return their number. Repeating a named ``delivery`` adds nothing.
+        """Add the rows and return their number. Repeating a named ``delivery`` adds nothing."""
+        return self.append_and_total(rows, delivery)["n_rows"]
+
+    def append_and_total(self, rows: DataFrame, delivery: str | None = None, **totals: Column) -> dict:
+        """Like :meth:`append`, but returns ``n_rows`` and, if there are any, the given aggregates over them.
 
-        Rows are staged in a hidden folder and then moved in. A repeat finds the staging
-        complete and moves only the files that an interrupted attempt left behind.
+        A bulk load has no name. It goes straight into the table through Spark's committer, one load at a time.
+        A named batch is staged in a hidden folder and then moved in; its repeat finds the staging complete and moves
+        only the files that an interrupted attempt left behind.
         """
-        staging = Revisions(self.root / "_deliveries" / (delivery or uuid.uuid4().hex))
-        staged = staging.latest() or staging.add(
-            lambda folder: {"n_rows": write_parquet(conform(rows, self.fields), folder, self.partition_by)}
-        )
+        rows = conform(rows, self.fields)
+        if delivery is None:
+            if rows.isEmpty():
+                return {"n_rows": 0}
+            return _write(self._clustered(rows), self.root, self.partition_by, "append", totals)
+
+        staging = Revisions(self.root / "_deliveries" / delivery)
+        if (staged := staging.latest()) is None:
+            is_own_folder = not staging.root.exists()
+            staged = staging.add(lambda folder: _write(rows, folder, self.partition_by, "error", totals))
+            if is_own_folder:
+                self._retire_batch_before(staging.root)
         if staged.facts["n_rows"]:
             staged.folder.move_matches("*=*/" * len(self.partition_by) + "part-*", self.root)
-        return staged.facts["n_rows"]
+        return staged.facts
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Let ``rows`` stand in for each partition that they touch; the others are not rewritten."""
         if not self.partition_by:
             raise BadSetting(f"{self.root.uri} has no partitions to replace")
-        counted, totals = tally(conform(rows, self.fields))
+        counted, totals = tally(self._clustered(conform(rows, self.fields)))
         writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.root.uri, partitionBy=self.partition_by)
         return totals.get["n_rows"]
@@ -79,8 +94,28 @@ class ParquetTable:
         rows = self._scan(*recent, basePath=self.root.uri) if recent else self.read()
         return rows.where(F.col(day) >= since)
 
+    def with_stored_columns(self) -> ParquetTable:
+        """The same table with the columns that its files have, which may be more than the declared ones."""
+        if not self.read().inputFiles():
+            return self
+        stored = self.spark.read.option("mergeSchema", True).parquet(self.root.uri)
+        return ParquetTable(self.spark, self.root.uri, {**dict(stored.dtypes), **self.fields}, self.partition_by)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files. Spark splits a partition that is large."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _retire_batch_before(self, staging: SharedPath) -> None:
+        """A stream names its deliveries JOB-NUMBER, and never repeats one after it has begun the next."""
+        job, _, number = staging.name.rpartition("-")
+        if number.isdigit():
+            if earlier := self._staged_here.get(job):
+                earlier.remove()
+            self._staged_here[job] = staging
+
     def _scan(self, *paths: str, **options: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.fields)).options(**options).parquet(*paths).select(*self.fields)
+        reader = self.spark.read.schema(ddl(self.fields)).options(**options)
+        return reader.parquet(*paths).select(*map(quoted, self.fields))
 
 
 class SnapshotTable:
@@ -138,6 +173,10 @@ def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
 
 def write_parquet(rows: DataFrame, folder: SharedPath, partition_by: Sequence[str] = ()) -> int:
     """Write to a folder that does not exist yet, and count the rows on their way out."""
-    counted, totals = tally(rows)
-    counted.write.parquet(folder.uri, partitionBy=list(partition_by) or None)
-    return totals.get["n_rows"]
+    return _write(rows, folder, partition_by, "error", {})["n_rows"]
+
+
+def _write(rows: DataFrame, folder: SharedPath, by: Sequence[str], mode: str, totals: Mapping[str, Column]) -> dict:
+    counted, observed = tally(rows, **totals)
+    counted.write.parquet(folder.uri, mode, partitionBy=list(by) or None)
+    return observed.get

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.times import from_instant
 from flatworth.schemas import MESSAGE, ddl
+from flatworth.sources.revisions import Revisions
 from flatworth.sources.tables import ParquetTable
 
 EARLIEST = "earliest"
@@ -43,14 +44,18 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A :class:`Topic` kept as Parquet files, for one sender at a time. A ``delivery`` is published only once."""
+    """A :class:`Topic` kept as Parquet files, for one sender at a time. A ``delivery`` is published only once.
+
+    The next offset is noted after each write. The messages are searched for it only if the note is missing: in a
+    folder that others have filled, or after a write that was interrupted.
+    """
 
     def __init__(self, spark: SparkSession, name: str, path: str, files_per_batch: int = FILES_PER_BATCH):
         self.spark = spark
         self.name = name
         self.files_per_batch = files_per_batch
         self._log = ParquetTable(spark, path, MESSAGE)
-        self._last_end = 0
+        self._ends = Revisions(self._log.root / "_end")
 
     def stream(self, start: Position = EARLIEST) -> DataFrame:
         root = self._log.root
@@ -63,22 +68,38 @@ class FolderTopic:
         return messages if start == EARLIEST else messages.where(F.col("msg_offset") >= int(start))
 
     def end(self) -> int:
-        if self._log.root.exists():
-            # The filter lets Parquet's statistics skip the files that an earlier call has seen.
-            newest = self.read().where(F.col("msg_offset") >= self._last_end).agg(F.max("msg_offset")).first()[0]
-            self._last_end = self._last_end if newest is None else newest + 1
-        return self._last_end
+        if (noted := self._noted_end()) is not None:
+            return noted
+        return self.read().agg(F.greatest(F.max("msg_offset") + 1, F.lit(0))).first()[0]
 
     def read(self) -> DataFrame:
         return self._log.read()
 
     def send(self, messages: DataFrame, delivery: str | None = None) -> int:
-        offset, now = F.monotonically_increasing_id() + self.end(), from_instant(F.current_timestamp())
-        return self.restore(messages.withColumns({"msg_offset": offset, "sent_at": now}), delivery)
+        end, now = self.end(), from_instant(F.current_timestamp())
+        numbered = messages.withColumns({"msg_offset": F.monotonically_increasing_id() + end, "sent_at": now})
+        return self._write(numbered, delivery, end)
 
     def restore(self, messages: DataFrame, delivery: str | None = None) -> int:
         """Put archived messages back, with the offsets and times that they had."""
-        return self._log.append(messages, delivery)
+        return self._write(messages, delivery, self._noted_end())
+
+    def _write(self, messages: DataFrame, delivery: str | None, end: int | None) -> int:
+        self._note_end(None)
+        written = self._log.append_and_total(messages, delivery, end=F.max("msg_offset") + 1)
+        if end is not None:
+            self._note_end(max(end, written.get("end") or 0))
+        return written["n_rows"]
+
+    def _noted_end(self) -> int | None:
+        if not self._log.root.exists():
+            return 0
+        note = self._ends.latest()
+        return note and note.facts["end"]
+
+    def _note_end(self, end: int | None) -> None:
+        note = self._ends.add(lambda folder: {"end": end})
+        self._ends.trim(in_use=[note.folder.name])
 
 
 class KafkaTopic:

@@ -1,6 +1,8 @@
 """Tables, topics, name lists and the database."""
 
+import os
 from datetime import UTC, date, datetime
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,12 +13,12 @@ from flatworth.errors import BadSetting, EmptyInput, MissingColumn, NotSaved, Wr
 from flatworth.schemas import MESSAGE, STORED_LISTING
 from flatworth.session import GRACE_SECONDS
 from flatworth.sources.database import Database, DatabaseTable
-from flatworth.sources.dataset import replay_topic
+from flatworth.sources.dataset import release_in_order, replay_topic
 from flatworth.sources.merge_table import MergeTable
 from flatworth.sources.name_lists import load_name_lists, read_name_file, read_name_lines
 from flatworth.sources.paths import SharedPath
 from flatworth.sources.tables import SnapshotTable, listings_table
-from flatworth.sources.topics import KafkaTopic, from_kafka_records
+from flatworth.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from flatworth.streaming.runner import StreamOptions, start_job
 from tests.support import assert_same_rows, frame, message, rows_of
 
@@ -58,6 +60,38 @@ def test_an_interrupted_delivery_is_completed_by_its_repeat(spark, tmp_path, mon
     assert_same_rows(table.read(), LISTINGS)
 
 
+def test_a_bulk_load_is_committed_by_spark_alone_in_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(SharedPath, "_rename")
+    rows = frame(spark, STORED_LISTING, LISTINGS * 50).repartition(8)
+    assert listings_table(spark, str(tmp_path)).append(rows) == 200
+    assert len(list(tmp_path.glob("*/part-*"))) == 3 and not (tmp_path / "_deliveries").exists()
+
+
+def test_the_records_of_a_stream_expire_unless_an_earlier_run_made_them(spark, tmp_path):
+    rows = frame(spark, STORED_LISTING, LISTINGS[:1])
+    for batches in (0, 1), (1, 2, 3, 3):
+        table = listings_table(spark, str(tmp_path))
+        for batch in batches:
+            table.append(rows, f"job-{batch}")
+    assert sorted(folder.name for folder in tmp_path.glob("_deliveries/*")) == ["job-1", "job-3"]
+    assert table.read().count() == 4
+
+
+def test_sending_reads_the_topic_only_after_an_interrupted_write(spark, tmp_path, monkeypatch):
+    messages, path = frame(spark, MESSAGE, [message(70, "x")]), f"{tmp_path}/topic"
+    with monkeypatch.context() as patch:
+        patch.delattr(FolderTopic, "read")
+        FolderTopic(spark, "replies", path).restore(messages)
+        for delivery in None, "job-0", "job-0", "job-1":
+            FolderTopic(spark, "replies", path).send(messages, delivery)
+    topic = FolderTopic(spark, "replies", path)
+    with pytest.raises(Exception, match="disk full"):
+        topic.send(failing(messages))
+    topic.send(messages)
+    offsets = sorted(row.msg_offset for row in topic.read().collect())
+    assert (len(set(offsets)), offsets[0], topic.end()) == (5, 70, offsets[-1] + 1)
+
+
 def test_replacing_a_day_leaves_the_files_of_other_days(spark, tmp_path):
     table = listings_table(spark, str(tmp_path))
     table.append(frame(spark, STORED_LISTING, LISTINGS))
@@ -135,7 +169,7 @@ def test_a_large_merge_table_is_not_rewritten_for_a_small_batch(spark, tmp_path,
     assert_same_rows(table.read(), [(key, sum(key < size for size in sizes)) for key in range(100)])
 
 
-@pytest.mark.parametrize(("n_files", "in_order"), [(1, False), (6, False), (6, True)])
+@pytest.mark.parametrize(("n_files", "in_order"), [(1, False), (6, False), (1, True), (6, True)])
 def test_retained_messages_are_replayed_once_in_several_batches(spark, tmp_path, n_files, in_order):
     messages = frame(spark, MESSAGE, [message(offset, "x") for offset in range(60)])
     messages.repartition(n_files).write.parquet(f"{tmp_path}/listing_messages.parquet")
@@ -145,8 +179,12 @@ def test_retained_messages_are_replayed_once_in_several_batches(spark, tmp_path,
         batches.append(sorted(row.msg_offset for row in batch.rows.collect()))
         return {}
 
-    topic = replay_topic(spark, str(tmp_path), "listings", 3, in_order)
-    start_job("replay", topic.stream(), StreamOptions(f"{tmp_path}/checkpoint"), note).awaitTermination()
+    arguments = spark, str(tmp_path), "listings", 3
+    for topic in release_in_order(*arguments) if in_order else [replay_topic(*arguments)]:
+        # Object stores keep no file times that could be relied on; here the later files get the earlier times.
+        for file in topic.read().inputFiles():
+            os.utime(urlparse(file).path, (0, 1_700_000_000 - len(batches)))
+        start_job("replay", topic.stream(), StreamOptions(f"{tmp_path}/checkpoint"), note).awaitTermination()
     offsets = [offset for batch in batches for offset in batch]
     assert len(batches) == 3
     assert (offsets if in_order else sorted(offsets)) == list(range(60))
@@ -221,6 +259,13 @@ def test_a_database_table_takes_a_delivery_once_and_is_read_in_parallel(spark, d
     assert rows_of(stored.where("city = 'a'").selectExpr("count(*)")) == [(0,)]
 
 
+def test_a_database_table_is_indexed_by_day(spark, database_table):
+    database_table.append(frame(spark, STORED_LISTING, LISTINGS))
+    with database_table.database.transaction(spark) as statement:
+        indexes = statement.getConnection().getMetaData().getIndexInfo(None, "STAGE", "LISTINGS", False, True)
+        assert indexes.next() and indexes.getString("COLUMN_NAME") == "created_at"
+
+
 def test_a_busy_day_is_shared_among_readers_and_no_row_is_missed(spark, database_table):
     busy = [("a", "b", 1, 1, 1000 * n - 5000, date(2025, 3, 2)) for n in range(200)]
     later = [("a", "b", 1, 1, -(2**63), day) for day in (None, date(2020, 1, 1), date(2030, 1, 1))]
