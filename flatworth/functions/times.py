@@ -17,6 +17,11 @@ def utc_today() -> date:
     return datetime.now(UTC).date()
 
 
+def nearest_date(unix_day: int) -> date:
+    """The date so many days after 1970-01-01, or the first or last date that Python has."""
+    return date.fromordinal(min(max(unix_day + _EPOCH.toordinal(), 1), date.max.toordinal()))
+
+
 def moment(value: datetime) -> Column:
     """A constant point in time."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flatworth.frames import union_all
 from flatworth.functions.conditions import filled
-from flatworth.functions.times import day_of, seconds_between, slot_number
+from flatworth.functions.times import day_of, nearest_date, seconds_between, slot_number
 from flatworth.operators.codec import decode
 from flatworth.scaling.lookup import lookup
 from flatworth.scaling.running import Running, with_running
@@ -51,7 +51,9 @@ class RequestMatches:
         return self._matches.read()
 
     def _update(self, batch: Batch) -> dict[str, int]:
-        new = pin(batch.rows, days=F.collect_set("sent_date"))
+        reach = math.ceil(timedelta(seconds=self.patience_seconds) / timedelta(days=1))
+        days = F.collect_set(F.unix_date("sent_date"))
+        new = pin(batch.rows, near_days=F.flatten(F.transform(days, lambda day: F.sequence(day - reach, day + reach))))
         if new.n_rows:
             events = pin(new.frame.unionByName(self._neighbours(new, batch.batch_id))) if batch.batch_id else new
             self._seen.append(new.frame.withColumn("batch_id", F.lit(batch.batch_id)), batch.delivery)
@@ -60,10 +62,9 @@ class RequestMatches:
 
     def _neighbours(self, new: Measured, batch_id: int) -> DataFrame:
         """The messages of earlier batches that could pair with a new one: same id, and near in time."""
-        reach = math.ceil(timedelta(seconds=self.patience_seconds) / timedelta(days=1))
-        days = {day + timedelta(step) for day in new.totals["days"] for step in range(-reach, reach + 1)}
-        stored = self._seen.freeze(min(days), "sent_date")
-        earlier = stored.where(F.col("sent_date").isin(sorted(days)) & (F.col("batch_id") < batch_id))
+        days = sorted(set(new.totals["near_days"]))
+        stored = self._seen.freeze(nearest_date(days[0]), "sent_date")
+        earlier = stored.where(F.unix_date("sent_date").isin(days) & (F.col("batch_id") < batch_id))
 
         slot = slot_number("sent_at", self.patience_seconds)
         partner_slots = F.array(slot, slot + F.when(F.col("is_reply"), -1).otherwise(1))

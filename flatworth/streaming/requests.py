@@ -28,14 +28,16 @@ def drop_resent_requests(source: Topic, passed: Table, options: StreamOptions) -
     ``dropDuplicates`` would shuffle every copy of a flooded request to one task. An aggregation combines
     copies where they are read; a request is new if the first and the last batch that had it are the same.
     """
+    readable = decode(subscribe(source, options), REQUEST).where("readable").select(*REQUEST)
     sightings = (
-        decode(subscribe(source, options), REQUEST)
-        .where("readable")
-        .withColumns({"batch_time": F.current_timestamp(), "anonymous": F.when(F.isnull("id"), F.col("msg_offset"))})
-        .groupBy(*REQUEST, "anonymous")
+        readable.where(F.isnotnull("id"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*REQUEST)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return start_job("drop resent requests", sightings.where("is_new"), options, _appending_to(passed), "update")
+    # Requests without an id go around the aggregation, so they take up no state.
+    new = sightings.where("is_new").drop("is_new").unionByName(readable.where(F.isnull("id")))
+    return start_job("drop resent requests", new, options, _appending_to(passed), "update")
 
 
 def count_demand(source: Topic, windows: Table, options: StreamOptions, delay: str = "30 minutes") -> StreamingQuery:
