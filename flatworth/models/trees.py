@@ -1,8 +1,7 @@
 """Random forests and boosted trees from Spark ML.
 
 A name enters a tree as its price level, so any number of names fits the trees' fixed number of bins.
-Levels take few values, which lets listings be merged into weighted cells before training: the many
-passes of tree learning then run over a table that stops growing with the listings.
+Every training listing is learned with its price as it stands; the logarithm damps mistyped ones.
 """
 
 from __future__ import annotations
@@ -19,10 +18,10 @@ from pyspark.sql import functions as F
 from flatworth.errors import EmptyInput, NotSaved
 from flatworth.models.evaluation import error_measures
 from flatworth.operators.dictionary import ENTRY, by_name, name_lookups
-from flatworth.operators.training_data import hold_out
+from flatworth.operators.training_data import with_side
 from flatworth.scaling.lookup import lookup, lookup_all
-from flatworth.scaling.sizing import Measured, measure, pin
-from flatworth.schemas import NAMES
+from flatworth.scaling.sizing import Measured, checkpointed, measure, pin
+from flatworth.schemas import NAMES, PRICED_FLAT
 from flatworth.sources.paths import SharedPath
 from flatworth.sources.revisions import Revisions
 
@@ -30,25 +29,28 @@ log = logging.getLogger(__name__)
 
 TREE_FEATURES = ["floor", "rooms", "city_level", "street_level"]
 
-_COLUMNS = {"labelCol": "label", "weightCol": "weight"}
 _MODEL_CLASSES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
 
 # The label is asinh(price): a logarithm, on which place and size add up, that also takes zero and less. Scaled and
-# rounded, it has under 23,000 values, so its sums are exact and its exact quartiles need little memory.
+# rounded, its sums are exact, so they do not depend on the order of the rows.
 _LABEL_SCALE = 256
-_CELLS_PER_TASK = 50_000
-_N_LEVELS = 100
+# Neighbouring price levels differ by about 3%.
+_LEVEL_STEP = 8
 _PRIOR_WEIGHT = 10
 
+# Training rows are dealt to a few tasks even when they are not many, and to more once those are full.
+_FEW_TASKS, _LEAST_TASK_ROWS, _MOST_TASK_ROWS = 8, 20_000, 2_000_000
+_COPIES_TOGETHER = 1000
+
 
 def random_forest(seed: int = 42) -> RandomForestRegressor:
-    """Twenty trees of depth five."""
-    return RandomForestRegressor(numTrees=20, maxDepth=5, featureSubsetStrategy="3", seed=seed, **_COLUMNS)
+    """Twenty trees of depth five, each on its own bootstrap sample of the listings."""
+    return RandomForestRegressor(numTrees=20, maxDepth=5, featureSubsetStrategy="3", seed=seed)
 
 
 def boosted_trees(seed: int = 42) -> GBTRegressor:
-    """A few bold boosting steps; with four features, more of them gain little."""
-    return GBTRegressor(maxIter=8, maxDepth=5, stepSize=0.4, seed=seed, **_COLUMNS)
+    """Boosting that stops once a further tree lowers the error on the validation side by less than 1%."""
+    return GBTRegressor(maxIter=50, stepSize=0.3, seed=seed, weightCol="n_rows", validationIndicatorCol="validates")
 
 
 @dataclass(frozen=True)
@@ -62,23 +64,22 @@ class TreeModel:
 
     @classmethod
     def fit(cls, training: DataFrame, regressor: RandomForestRegressor | GBTRegressor) -> TreeModel:
-        """Train on complete listings. Labels over three interquartile ranges out are pulled in, not dropped.
+        """Train on complete listings. Boosting holds out those on the validation side, to know when to stop.
 
         The same listings and seed give the same model, however the listings are ordered or laid out in files.
         """
-        label = F.rint(F.asinh("price") * _LABEL_SCALE)
-        summary = training.agg(F.percentile(label, [0.25, 0.5, 0.75]), F.min("price"), F.max("price"))
-        quartiles, lowest, highest = summary.collect()[0]
-        if quartiles is None:
+        is_boosting = isinstance(regressor, GBTRegressor)
+        sided = training if "side" in training.columns else with_side(training)
+        validates = (F.col("side") == "validation") & is_boosting
+        labelled = sided.withColumns({"label": F.rint(F.asinh("price") * _LABEL_SCALE), "validates": validates})
+        usual = F.rint(F.avg(F.when(~validates, F.col("label"))))
+        usual, lowest, highest = labelled.agg(usual, F.min("price"), F.max("price")).collect()[0]
+        if usual is None:
             raise EmptyInput("there are no rows to fit")
-        q1, median, q3 = quartiles
-        # Copies of one listing can fill both quartiles, so the fences allow at least a factor of e either way.
-        margin = max(3 * (q3 - q1), _LABEL_SCALE)
-        low, high = q1 - margin, q3 + margin
-        labelled = training.withColumn("label", _within(label, low, high))
-        levels = _price_levels(labelled, median, step=(high - low) / _N_LEVELS)
-        trees = regressor.fit(_with_vector(_weighted_cells(_with_levels(labelled, levels))))
-        return cls(trees, levels, float(lowest), float(highest))
+        levels = _price_levels(labelled.where(~validates), usual)
+        encoded = _with_levels(labelled, levels)
+        examples = _merged_by_features(encoded) if is_boosting else _one_row_each(encoded)
+        return cls(regressor.fit(_with_vector(examples)), levels, float(lowest), float(highest))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
@@ -109,15 +110,15 @@ class TreeModel:
 
 def train_and_test(usable: DataFrame, regressor: RandomForestRegressor | GBTRegressor, model_path: str) -> DataFrame:
     """Train on the training buckets, save the model, log its test errors, and return the priced test rows."""
-    training, test = hold_out(usable)
-    model = TreeModel.fit(training, regressor)
+    sided, is_test = checkpointed(with_side(usable.select(*PRICED_FLAT))), F.col("side") == "test"
+    model = TreeModel.fit(sided.where(~is_test), regressor)
     model.save(model_path)
-    tested = pin(model.score(test), **error_measures())
+    tested = pin(model.score(sided.where(is_test).select(*PRICED_FLAT)), **error_measures())
     log.info("saved %s; test RMSE %s, MAE %s, R2 %s", model_path, *(tested.totals[m] for m in ("rmse", "mae", "r2")))
     return tested.frame
 
 
-def _price_levels(labelled: DataFrame, usual: float, step: float) -> Measured:
+def _price_levels(labelled: DataFrame, usual: float) -> Measured:
     """By how many steps a city's labels exceed the usual one, and a street's exceed those of its cities.
 
     Rare names tend to level 0, which is not stored.
@@ -128,7 +129,7 @@ def _price_levels(labelled: DataFrame, usual: float, step: float) -> Measured:
     cities = addresses.derive(addresses.frame.groupBy("city").agg(level))
     explained = F.when(F.col("feature") == "street", F.col("n") * F.col("level")).otherwise(0)
     names = by_name(lookup(addresses.frame, cities, ["city"])).withColumn("excess", F.col("excess") - explained)
-    in_steps = names.groupBy(*ENTRY).agg(level).withColumn("level", F.rint(F.col("level") / step))
+    in_steps = names.groupBy(*ENTRY).agg(level).withColumn("level", F.rint(F.col("level") / _LEVEL_STEP))
     return pin(in_steps.where(F.col("level") != 0))
 
 
@@ -136,11 +137,25 @@ def _with_levels(rows: DataFrame, levels: Measured) -> DataFrame:
     return lookup_all(rows, name_lookups(levels, "level", "level")).fillna(0.0, [f"{name}_level" for name in NAMES])
 
 
-def _weighted_cells(rows: DataFrame) -> DataFrame:
-    """Merge rows with equal features, and give the result a fixed order, on which Spark ML's random draws depend."""
-    cells = pin(rows.groupBy(*TREE_FEATURES).agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
-    spread = cells.frame.repartition(math.ceil(cells.n_rows / _CELLS_PER_TASK), *TREE_FEATURES)
-    return spread.sortWithinPartitions(*TREE_FEATURES)
+def _merged_by_features(rows: DataFrame) -> DataFrame:
+    """One weighted row for all listings with equal features. Without sampling, squared errors give the same trees."""
+    cells = rows.groupBy(*TREE_FEATURES, "validates").agg(F.avg("label").alias("label"), F.count("*").alias("n_rows"))
+    pinned = pin(cells)
+    return _in_fixed_order(pinned.frame, pinned.n_rows)
+
+
+def _one_row_each(rows: DataFrame) -> DataFrame:
+    """Every listing as a row of its own. Equal rows travel as counts, in bundles that spread over the tasks."""
+    counted = pin(rows.groupBy(*TREE_FEATURES, "label").count(), n_listings=F.sum("count"))
+    bundles = counted.frame.withColumn("count", F.explode(F.sequence("count", F.lit(1), F.lit(-_COPIES_TOGETHER))))
+    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(_COPIES_TOGETHER))))
+    return _in_fixed_order(bundles, counted.totals["n_listings"]).withColumn("count", copies).drop("count")
+
+
+def _in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Spark ML's random draws depend on the partitions and their order, so both are made a function of the rows."""
+    n_tasks = max(min(_FEW_TASKS, math.ceil(n_rows / _LEAST_TASK_ROWS)), math.ceil(n_rows / _MOST_TASK_ROWS))
+    return rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
