@@ -19,11 +19,12 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, name, place.removeprefix("kafka://"))
 
 
-def open_listings(spark: SparkSession, address: str) -> Table:
-    """The listings table at ``db:NAME``, or in a folder."""
+def open_listings(spark: SparkSession, address: str, with_further_columns: bool = False) -> Table:
+    """The listings table at ``db:NAME``, or in a folder, whose files may have further columns to train on."""
     if address.startswith("db:"):
         return DatabaseTable(spark, Database.from_environment(), address.removeprefix("db:"), STORED_LISTING)
-    return listings_table(spark, address)
+    table = listings_table(spark, address)
+    return table.with_stored_columns() if with_further_columns else table
 
 
 def open_replies(spark: SparkSession, address: str) -> Table:

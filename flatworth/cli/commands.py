@@ -12,7 +12,7 @@ from flatworth.cli.addresses import open_listings, open_replies, open_topic
 from flatworth.errors import BadSetting
 from flatworth.functions.conditions import filled
 from flatworth.functions.times import utc_today
-from flatworth.models.spark_ml import encodes_names, from_spark_ml, to_spark_ml
+from flatworth.models.spark_ml import ExportedModel, encodes_names, from_spark_ml, to_spark_ml
 from flatworth.models.store import ModelStore, load_any_model, load_model, save_model
 from flatworth.models.training import train_model
 from flatworth.models.trees import boosted_trees, random_forest, train_and_test
@@ -47,7 +47,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train, test and save the price model."""
-    listings = open_listings(spark, args.table)
+    listings = open_listings(spark, args.table, with_further_columns=True)
     if args.method == "linear":
         train_model(listings, args.model, _run_date(args), args.window_days)
     else:
@@ -103,17 +103,18 @@ def refresh_mart(spark: SparkSession, args: Namespace) -> None:
 
 
 def export_model(spark: SparkSession, args: Namespace) -> None:
-    """Write a saved model in Spark ML's own format, to a new folder."""
-    exported = to_spark_ml(spark, load_model(spark, args.model))
-    if not encodes_names(exported):
-        log.warning("no Spark ML indexer can hold this dictionary; the model expects city_index and street_index")
+    """Write a saved model for Spark ML to a new folder, with its labels as a table or as indexers."""
+    model = load_model(spark, args.model)
+    exported = to_spark_ml(spark, model) if args.with_indexers else ExportedModel.of(spark, model)
     exported.save(args.spark_ml)
 
 
 def import_model(spark: SparkSession, args: Namespace) -> None:
-    """Save a Spark ML model as a model folder. If it lacks indexers, they are fitted on the table's window."""
+    """Save a Spark ML model as a model folder. If it lacks labels, they are fitted on the table's window."""
     foreign, dictionary = PipelineModel.load(args.spark_ml), None
-    if args.trained_on and not encodes_names(foreign):
+    if ExportedModel.is_at(spark, args.spark_ml):
+        dictionary = ExportedModel.load(spark, args.spark_ml).dictionary
+    elif args.trained_on and not encodes_names(foreign):
         listings = open_listings(spark, args.trained_on).read()
         dictionary = Dictionary.fit(listings.where(in_window(_run_date(args), args.window_days) & filled(NAMES)))
     save_model(from_spark_ml(spark, foreign, dictionary), args.model)

@@ -4,63 +4,45 @@ The objective and the results are those of Spark ML's ``LinearRegression``, whic
 """
 
 import math
-from itertools import product
+from fractions import Fraction
 
 import numpy as np
 
 from flatworth.errors import EmptyInput, FitFailed
+from flatworth.models.exact import eliminate, fractions, minimize
 from flatworth.models.linear import Coefficients, Settings
-from flatworth.models.moments import NOISE, Moments
+from flatworth.models.moments import Moments
+
+# Among the many minima that collinear features allow, a ridge this faint picks the one with the smallest weights.
+_TIE_BREAK = Fraction(1, 2**200)
 
 
 def least_squares(data: Moments) -> Coefficients | None:
     """The unpenalized fit with an intercept, or ``None`` if it is not unique."""
-    deviation = data.deviation[:-1]
-    if data.n <= len(deviation) or not deviation.all() or data.is_collinear:
-        return None
-    return fit_linear(data, Settings())
+    return fit_linear(data, Settings()) if np.diag(data.whitening).all() else None
 
 
 def standard_errors(data: Moments) -> Coefficients:
     """The classical standard error of each :func:`least_squares` coefficient."""
-    fitted = least_squares(data)
-    if fitted is None or data.n <= len(fitted):
-        raise FitFailed(f"standard errors need at least six rows and a unique fit; there are {data.n} rows")
-    error_variance = squared_error(data, fitted) / (data.n - len(fitted))
-    deviation, mean = data.deviation[:-1], data.mean[:-1]
-    inverse = np.linalg.inv(data.correlations) / np.outer(deviation, deviation) / data.n
-    return Coefficients.of(
-        math.sqrt(error_variance * (1 / data.n + mean @ inverse @ mean)), np.sqrt(error_variance * np.diag(inverse))
-    )
+    steps, (*pivots, unexplained) = eliminate(data.sums)
+    if not all(pivots) or data.n <= len(pivots):
+        raise FitFailed(f"standard errors need a unique fit and over {len(pivots)} rows; there are {data.n} rows")
+    inverse_diagonal = (steps[:-1, :-1].T ** 2 / pivots).sum(axis=1)
+    return Coefficients(*map(math.sqrt, inverse_diagonal * unexplained / (data.n - len(pivots))))
 
 
 def fit_linear(data: Moments, settings: Settings) -> Coefficients:
-    """The minimum of :func:`objective`. A constant feature gets weight 0.
-
-    Once the weights' signs are known, the minimum solves a linear system. With four
-    features it is quickest, and exact, to try every pattern of signs.
-    """
+    """The minimum of :func:`objective`, for any number of features. A constant feature gets weight 0."""
     if data.n == 0:
         raise EmptyInput("there are no rows to fit")
     varying = np.flatnonzero(data.deviation[:-1])
-    scale = data.deviation[varying]
-    products = data.scatter / data.n + (0 if settings.fit_intercept else np.outer(data.mean, data.mean))
+    products = data.scatter if settings.fit_intercept else data.sums[1:, 1:]
     l1, l2 = _penalties(data, settings)
-    curvature = products[np.ix_(varying, varying)] / np.outer(scale, scale) + l2 * np.eye(len(scale))
-    slope = products[varying, -1] / scale
-
-    def solve(signs: np.ndarray) -> np.ndarray:
-        used, scaled = signs != 0, np.zeros(len(scale))
-        scaled[used] = np.linalg.lstsq(curvature[np.ix_(used, used)], (slope - l1 * signs)[used], rcond=NOISE / 10)[0]
-        return scaled
-
-    patterns = product((0, 1, -1) if l1 else (1,), repeat=len(scale))
-    best = min(
-        (solve(np.array(signs)) for signs in patterns),
-        key=lambda scaled: scaled @ curvature @ scaled / 2 - slope @ scaled + l1 * np.abs(scaled).sum(),
-    )
-    weights = np.zeros(len(data.mean) - 1)
-    weights[varying] = best / scale
+    ridge = np.diag(data.scatter)[varying] * (Fraction(l2) or _TIE_BREAK * bool(data.is_collinear))
+    curvature = products[np.ix_(varying, varying)] + np.diag(ridge)
+
+    weights = data.mean[:-1] * 0
+    weights[varying] = minimize(curvature, products[varying, -1], fractions(l1 * data.deviation[varying]) * data.n)
     return Coefficients.of(data.mean[-1] - weights @ data.mean[:-1] if settings.fit_intercept else 0, weights)
 
 
@@ -73,9 +55,8 @@ def objective(data: Moments, settings: Settings, fitted: Coefficients) -> float:
 
 def squared_error(data: Moments, fitted: Coefficients) -> float:
     """The sum of squared errors of any coefficients on the rows behind ``data``."""
-    contrast = np.append(-fitted.weights, 1)
-    total = contrast @ data.scatter @ contrast + data.n * (contrast @ data.mean - fitted.intercept) ** 2
-    return float(total) if total > NOISE / 100 * data.scatter[-1, -1] else 0.0
+    contrast = fractions([*fitted, -1.0])
+    return float(contrast @ data.sums @ contrast)
 
 
 def root_mean_squared_error(data: Moments, fitted: Coefficients) -> float:
@@ -85,6 +66,6 @@ def root_mean_squared_error(data: Moments, fitted: Coefficients) -> float:
 
 def _penalties(data: Moments, settings: Settings) -> tuple[float, float]:
     """The L1 and L2 strengths. As in Spark ML, the latter is relative to the spread of the prices."""
-    price_scale = data.deviation[-1] or abs(data.mean[-1]) or 1
+    price_scale = float(data.deviation[-1] or abs(data.mean[-1]) or 1)
     share = settings.elastic_net_param
     return settings.reg_param * share, settings.reg_param * (1 - share) / price_scale

@@ -10,25 +10,28 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatworth.errors import MissingColumn
 from flatworth.frames import union_all
 from flatworth.functions.prices import weighted_sum
-from flatworth.operators.dictionary import LABEL, Dictionary, DictionaryFamily
-from flatworth.schemas import FEATURES
+from flatworth.operators.dictionary import INDEXES, LABEL, Dictionary, DictionaryFamily
+from flatworth.schemas import FEATURES, NAMES, quoted
 
 
-class Coefficients(NamedTuple):
-    """The intercept, then one weight for each of ``schemas.FEATURES`` in that order."""
+class Coefficients(tuple[float, ...]):
+    """The intercept, then one weight for each feature."""
 
-    intercept: float
-    coef_floor: float
-    coef_rooms: float
-    coef_city: float
-    coef_street: float
+    def __new__(cls, *numbers: float) -> Coefficients:
+        return super().__new__(cls, map(float, numbers))
 
     @classmethod
     def of(cls, intercept: float, weights: Sequence[float]) -> Coefficients:
         """Take the numbers from a solver's arrays."""
-        return cls(float(intercept), *map(float, weights))
+        return cls(intercept, *weights)
+
+    @property
+    def intercept(self) -> float:
+        """The price where all features are 0."""
+        return self[0]
 
     @property
     def weights(self) -> np.ndarray:
@@ -40,7 +43,8 @@ class Coefficients(NamedTuple):
         return weighted_sum(self.intercept, self[1:], features)
 
 
-COEFFICIENTS = dict.fromkeys(Coefficients._fields, "double")
+# The columns in which tables hold the coefficients for ``schemas.FEATURES``.
+COEFFICIENTS = dict.fromkeys(["intercept", "coef_floor", "coef_rooms", "coef_city", "coef_street"], "double")
 
 
 class Settings(NamedTuple):
@@ -56,15 +60,24 @@ SETTINGS = {"reg_param": "double", "fit_intercept": "boolean", "elastic_net_para
 
 @dataclass(frozen=True)
 class LinearModel:
-    """All that scoring needs: coefficients, and the dictionary with which they were fitted."""
+    """All that scoring needs: coefficients, the names of their features, and the dictionary they were fitted with."""
 
     coefficients: Coefficients
     dictionary: Dictionary
     notes: Mapping[str, Any] = field(default_factory=dict)
+    features: tuple[str, ...] = FEATURES
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, which is null only if floor or rooms is."""
-        return self.dictionary.encode(rows).select(*rows.columns, self.coefficients.prediction().alias("prediction"))
+        """Add ``prediction``, which is null only if a numeric feature is. Features are matched by name."""
+        if absent := [name for name in (*NAMES, *self.features) if name not in (*rows.columns, *INDEXES)]:
+            raise MissingColumn(f"the model needs the columns {absent}")
+        prediction = self.coefficients.prediction(self.features).alias("prediction")
+        return self.dictionary.encode(rows).select(*map(quoted, rows.columns), prediction)
+
+    def coefficients_for(self, features: Sequence[str]) -> Coefficients:
+        """The same model over a list of features that includes its own."""
+        weights = dict(zip(self.features, self.coefficients.weights))
+        return Coefficients.of(self.coefficients.intercept, [weights.get(name, 0) for name in features])
 
 
 @dataclass(frozen=True)
@@ -76,6 +89,7 @@ class ModelFamily:
 
     coefficients: Mapping[int, Coefficients | None]
     dictionaries: DictionaryFamily
+    features: tuple[str, ...] = FEATURES
 
     @classmethod
     def of(cls, models: Mapping[int, LinearModel]) -> ModelFamily:
@@ -84,8 +98,9 @@ class ModelFamily:
             model.dictionary.labels.frame.select(F.lit(model_id).alias("model_id"), *LABEL)
             for model_id, model in models.items()
         )
-        coefficients = {model_id: model.coefficients for model_id, model in models.items()}
-        return cls(coefficients, DictionaryFamily.of(labels, "model_id", models))
+        features = tuple(dict.fromkeys(name for model in models.values() for name in model.features))
+        coefficients = {model_id: model.coefficients_for(features) for model_id, model in models.items()}
+        return cls(coefficients, DictionaryFamily.of(labels, "model_id", models), features)
 
     def score(self, rows: DataFrame, places: Column | None = None) -> DataFrame:
         """Repeat each row with the ``model_id`` and ``prediction`` of every model, or of those in an array of places.
@@ -98,10 +113,10 @@ class ModelFamily:
 
         if places is None:
             places = F.lit(list(range(len(self.coefficients)))).cast("array<int>")
-        fits = self.coefficients.values()
-        intercept, *weights = (by_place((getattr(fit, name, None) for fit in fits), "double") for name in COEFFICIENTS)
+        fits, terms = self.coefficients.values(), range(len(self.features) + 1)
+        intercept, *weights = (by_place((fit and fit[term] for fit in fits), "double") for term in terms)
         return self.dictionaries.encode(rows, places).select(
             *rows.columns,
             by_place(self.coefficients, "bigint").alias("model_id"),
-            weighted_sum(intercept, weights, FEATURES).alias("prediction"),
+            weighted_sum(intercept, weights, self.features).alias("prediction"),
         )

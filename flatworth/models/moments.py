@@ -1,111 +1,137 @@
-"""The means and co-moments that linear fits need.
+"""The sums of products that linear fits need, without any rounding.
 
-One aggregation reduces any number of listings to a 5 x 5 matrix. Squared-error fits and their
-errors follow from that matrix alone, so trying more candidates costs no further pass over the data.
+One pass reduces any number of listings to a small matrix. Squared-error fits and their errors follow from that
+matrix alone, so trying more candidates costs no further pass. Because the sums are exact, they do not depend on the
+order of the rows, and one listing with absurd numbers cannot drown what the others say.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Hashable, Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import cached_property
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.frames import small_table
+from flatworth.functions.conditions import column_named
+from flatworth.models.exact import eliminate, fractions
 from flatworth.schemas import FEATURES
+from flatworth.session import share_library
 
 log = logging.getLogger(__name__)
 
 FEATURES_AND_PRICE = (*FEATURES, "price")
 
-# A share of variance this small is rounding noise: features that leave no more of each other
-# unexplained are collinear, and a fit that leaves no more of the price unexplained is perfect.
-NOISE = 1e-12
-
-# Whole numbers that are not all equal have a scatter of at least 0.5; anything far below is rounding noise.
-_LEAST_SCATTER = 0.25
+# Numbers are multiplied digit by digit. So many products of such digits add up within 64 bits.
+_DIGIT_BITS = 22
+_ROWS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """Row count, column means, and ``scatter``, the sums of products of deviations. The label comes last."""
+    """The ``sums`` of products among the constant 1, the features and, last, the label, as fractions."""
 
-    n: int
-    mean: np.ndarray
-    scatter: np.ndarray
+    sums: np.ndarray
 
     @classmethod
     def empty(cls, width: int = len(FEATURES_AND_PRICE)) -> Moments:
         """The moments of no rows."""
-        return cls(0, np.zeros(width), np.zeros((width, width)))
+        return cls(fractions(np.zeros((width + 1, width + 1))))
 
     @classmethod
-    def from_json(cls, saved: dict) -> Moments:
+    def from_json(cls, saved: list) -> Moments:
         """The inverse of :meth:`to_json`."""
-        return cls(saved["n"], np.array(saved["mean"]), np.array(saved["scatter"]))
+        return cls(fractions(saved))
 
-    def to_json(self) -> dict:
-        """The moments as plain numbers and lists."""
-        return {"n": self.n, "mean": self.mean.tolist(), "scatter": self.scatter.tolist()}
+    def to_json(self) -> list:
+        """The sums as lists of text, which keeps all their digits."""
+        return self.sums.astype(str).tolist()
 
     def __add__(self, other: Moments) -> Moments:
         """The moments of both sets of rows together."""
-        if self.n == 0 or other.n == 0:
-            return self if self.n else other
-        n, shift = self.n + other.n, other.mean - self.mean
-        between = np.outer(shift, shift) * (self.n * other.n / n)
-        return Moments(n, self.mean + shift * (other.n / n), self.scatter + other.scatter + between)
+        return Moments(self.sums + other.sums)
 
     @property
+    def n(self) -> int:
+        """The number of rows."""
+        return int(self.sums[0, 0])
+
+    @cached_property
+    def mean(self) -> np.ndarray:
+        """The exact mean of each column."""
+        return self.sums[0, 1:] / max(self.n, 1)
+
+    @cached_property
+    def scatter(self) -> np.ndarray:
+        """The exact sums of products of deviations from the means."""
+        return self.sums[1:, 1:] - np.outer(self.sums[0, 1:], self.mean)
+
+    @cached_property
     def deviation(self) -> np.ndarray:
-        """Population standard deviations of whole-numbered columns; exactly 0 for a constant one."""
-        squares = np.diag(self.scatter)
-        return np.sqrt(np.where(squares >= _LEAST_SCATTER, squares, 0) / max(self.n, 1))
+        """Population standard deviations, as doubles."""
+        return np.sqrt(np.diag(self.scatter).astype(float) / max(self.n, 1))
 
-    @property
-    def correlations(self) -> np.ndarray:
-        """The correlations among the features that are not constant."""
-        varying = np.flatnonzero(self.deviation[:-1])
-        scale = self.deviation[varying]
-        return self.scatter[np.ix_(varying, varying)] / self.n / np.outer(scale, scale)
+    @cached_property
+    def whitening(self) -> np.ndarray:
+        """The matrix that turns centred features into uncorrelated ones of variance 1.
+
+        Its row is 0 for a feature that is constant, or a linear function of those before it.
+        """
+        steps, pivots = eliminate(self.scatter[:-1, :-1])
+        return steps.astype(float) * [[math.sqrt(self.n / pivot) if pivot else 0] for pivot in pivots]
+
+    def whitened(self, features: Sequence[str]) -> list[Column]:
+        """The columns that :attr:`whitening` makes of the features. Doubles suffice for sums of their products."""
+        centred = [column_named(name) - float(mean) for name, mean in zip(features, self.mean)]
+        rows = self.whitening.tolist()
+        return [sum((column * weight for column, weight in zip(centred, row) if weight), F.lit(0.0)) for row in rows]
 
     @property
     def is_collinear(self) -> bool:
-        """Whether, as far as doubles can tell, one of those features is a linear function of the others."""
-        return bool((np.linalg.eigvalsh(self.correlations) < NOISE).any())
+        """Whether a feature that is not constant is a linear function of the others."""
+        return np.count_nonzero(np.diag(self.whitening)) < np.count_nonzero(self.deviation[:-1])
 
     def warn_if_collinear(self) -> None:
-        """For fits that go on regardless. A few listings with absurd numbers can make any features look collinear."""
+        """For fits that go on regardless, and reach one of their many minima."""
         if self.is_collinear:
-            log.warning("some features are collinear to working precision; the fit cannot tell their effects apart")
-
-    def products(self, origin: np.ndarray | float = 0.0) -> np.ndarray:
-        """The sums of products of the constant 1 and the columns, each measured from its ``origin``."""
-        mean = np.append(1, self.mean - origin)
-        return self.n * np.outer(mean, mean) + np.pad(self.scatter, (1, 0))
+            log.warning("some features are collinear; the fit cannot tell their effects apart")
 
 
 def moments(rows: DataFrame, columns: Sequence[str] = FEATURES_AND_PRICE) -> Moments:
-    """The moments of non-null numeric columns."""
-    return _from_row(rows.agg(*_aggregates(columns)).collect()[0], len(columns))
+    """The moments of numeric columns whose values are finite and not null."""
+    return moments_by(rows, F.lit(0), columns)[0]
 
 
-def moments_by(rows: DataFrame, key: str, columns: Sequence[str] = FEATURES_AND_PRICE) -> dict[Hashable, Moments]:
+def moments_by(
+    rows: DataFrame, key: Column | str, columns: Sequence[str] = FEATURES_AND_PRICE
+) -> dict[Hashable, Moments]:
     """The moments for each value of a column with few values, such as a fold. Absent values are empty."""
-    groups = rows.groupBy(key).agg(*_aggregates(columns)).collect()
-    width = len(columns)
-    return defaultdict(lambda: Moments.empty(width), {row[key]: _from_row(row, width) for row in groups})
+    share_library(rows.sparkSession)
+    kinds = dict(rows.dtypes)
+    numbers = (column_named(name).cast("bigint" if kinds[name].endswith("int") else "double") for name in columns)
+    keyed = rows.select(key, *numbers).toDF("key", *(f"column_{place}" for place in range(len(columns))))
+    parts = keyed.mapInArrow(_sum_products, f"key {keyed.dtypes[0][1]}, a int, b int, shift int, total decimal(38,0)")
+
+    halves = defaultdict(lambda: Moments.empty(len(columns)).sums)
+    for value, a, b, shift, total in parts.groupBy("key", "a", "b", "shift").sum("total").collect():
+        halves[value][a, b] += int(total) * Fraction(2) ** shift
+    found = {value: Moments(upper + np.triu(upper, 1).T) for value, upper in halves.items()}
+    return defaultdict(lambda: Moments.empty(len(columns)), found)
 
 
 def product_table(rows: DataFrame, columns: Sequence[str] = FEATURES_AND_PRICE) -> DataFrame:
-    """For each pair among the constant ``one`` and whole-numbered columns: their sum of products and correlation."""
+    """For each pair among the constant ``one`` and the columns: their sum of products and correlation."""
     data, terms = moments(rows, columns), ["one", *columns]
-    sums, scatter, deviation = np.rint(data.products()), np.pad(data.scatter, (1, 0)), np.append(0, data.deviation)
+    scatter, deviation = np.pad(data.scatter.astype(float), (1, 0)), np.append(0, data.deviation)
 
     def correlation(a: int, b: int) -> float | None:
         spread = data.n * deviation[a] * deviation[b]
@@ -113,19 +139,40 @@ def product_table(rows: DataFrame, columns: Sequence[str] = FEATURES_AND_PRICE)
 
     pairs = combinations_with_replacement(range(len(terms)), 2)
     fields = {"term_a": "string", "term_b": "string", "sum_product": "double", "correlation": "double"}
-    entries = [(terms[a], terms[b], sums[a, b], correlation(a, b)) for a, b in pairs]
+    entries = [(terms[a], terms[b], float(data.sums[a, b]), correlation(a, b)) for a, b in pairs]
     return small_table(rows.sparkSession, fields, entries)
 
 
-def _aggregates(columns: Sequence[str]) -> list[Column]:
-    means = F.array(*map(F.avg, columns))
-    covariances = F.array(*(F.covar_pop(a, b) for a, b in combinations_with_replacement(columns, 2)))
-    return [F.count("*").alias("n"), means.alias("means"), covariances.alias("covariances")]
-
-
-def _from_row(row: Row, width: int) -> Moments:
-    if row.n == 0:
-        return Moments.empty(width)
-    upper = np.zeros((width, width))
-    upper[np.triu_indices(width)] = row.covariances
-    return Moments(row.n, np.array(row.means), row.n * (upper + np.triu(upper, 1).T))
+def _sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's share of the sums: for columns ``a <= b``, the ``total`` that counts with weight ``2 ** shift``."""
+    totals, key_type = Counter(), None
+    for batch in (whole.slice(at, _ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), _ROWS_AT_ONCE)):
+        keys, key_type = batch["key"].dictionary_encode(null_encoding="encode"), batch["key"].type
+        columns = [np.ones(len(batch), np.int64), *(column.to_numpy() for column in batch.columns[1:])]
+        digits = {(place, shift): digit for place, values in enumerate(columns) for shift, digit in _digits(values)}
+        matrix = np.array(list(digits.values()))
+        for number, key in enumerate(keys.dictionary.to_pylist()):
+            part = matrix.compress(keys.indices.to_numpy() == number, axis=1)
+            for (a, a_shift), products in zip(digits, (part @ part.T).tolist()):
+                for (b, b_shift), product in zip(digits, products):
+                    totals[key, a, b, a_shift + b_shift] += product * (a <= b)
+    if entries := [(*cell, total) for cell, total in totals.items() if total]:
+        fields = {"key": key_type, **dict.fromkeys(["a", "b", "shift"], pa.int32()), "total": pa.decimal128(38)}
+        yield pa.record_batch(list(zip(*entries)), pa.schema(fields))
+
+
+def _digits(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Small whole numbers that, each times ``2 ** shift``, add up to exactly the values."""
+    if not np.isfinite(values).all():
+        raise ValueError("a feature is infinite or not a number")
+    shift = 0
+    while values.any():
+        if values.dtype.kind == "i":
+            digit = np.fmod(values, 1 << _DIGIT_BITS)
+            yield shift, digit
+            values, shift = (values - digit) >> _DIGIT_BITS, shift + _DIGIT_BITS
+        else:
+            shift = (math.frexp(np.abs(values).max())[1] - 1) // _DIGIT_BITS * _DIGIT_BITS
+            digit = np.trunc(np.ldexp(values, -shift))
+            yield shift, digit.astype(np.int64)
+            values = values - np.ldexp(digit, shift)

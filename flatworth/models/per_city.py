@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.frames import named
-from flatworth.models.moments import NOISE
+
+# A share of variance this small is rounding noise.
+_NOISE = 1e-12
 
 # Covariances are named by the initials of their two columns.
 _COVARIANCES = {
@@ -31,7 +33,7 @@ def fit_city_models(usable: DataFrame, min_rows: int = 30) -> DataFrame:
     )
     ff, fr, fp, rr, rp, pp = map(F.col, _COVARIANCES)
     determinant = ff * rr - fr * fr
-    divisor = F.when(F.col("both_vary") & (determinant > ff * rr * NOISE), determinant)
+    divisor = F.when(F.col("both_vary") & (determinant > ff * rr * _NOISE), determinant)
     solved = cities.where(F.col("n_rows") >= min_rows).withColumns(
         {"coef_floor": (rr * fp - fr * rp) / divisor, "coef_rooms": (ff * rp - fr * fp) / divisor}
     )
@@ -39,5 +41,5 @@ def fit_city_models(usable: DataFrame, min_rows: int = 30) -> DataFrame:
     per_floor, per_room = F.col("coef_floor"), F.col("coef_rooms")
     intercept = F.col("price") - per_floor * F.col("floor") - per_room * F.col("rooms")
     unexplained = pp - per_floor * fp - per_room * rp
-    rmse = F.when(unexplained <= pp * (NOISE / 100), 0.0).otherwise(F.sqrt(unexplained))
+    rmse = F.when(unexplained <= pp * (_NOISE / 100), 0.0).otherwise(F.sqrt(unexplained))
     return solved.select("city", "n_rows", intercept.alias("intercept"), per_floor, per_room, rmse.alias("rmse"))

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from flatworth.errors import EmptyInput, FitFailed
 from flatworth.frames import small_table
 from flatworth.functions.prices import weighted_sum
-from flatworth.models.moments import NOISE, Moments, moments
+from flatworth.models.least_squares import fit_linear, squared_error
+from flatworth.models.linear import Settings
+from flatworth.models.moments import moments
 from flatworth.operators.dictionary import ENTRY, by_name, name_lookups
 from flatworth.scaling.lookup import lookup_all
 from flatworth.scaling.sizing import Measured, checkpointed, pin
@@ -26,7 +28,8 @@ from flatworth.schemas import NAMES
 
 PARAMETER = {"feature": "string", "category": "string", "n_rows": "bigint", "coefficient": "double"}
 
-# A name's or address's sums of the unpenalized terms: the constant 1, centred floor and centred rooms.
+_NUMBERS = ("floor", "rooms")
+# A name's or address's sums of the unpenalized terms: the constant 1, and floor and rooms made uncorrelated.
 _TERMS = ("n", "floor", "rooms")
 _MAX_STEPS = 1000
 
@@ -36,22 +39,22 @@ def fit_premiums(usable: DataFrame, penalty: float = 10.0, tolerance: float = 5e
 
     The fit stops once its objective is provably within ``tolerance`` of the minimum, as a share of it.
     """
-    data = moments(usable, ["floor", "rooms", "price"])
+    data = moments(usable, [*_NUMBERS, "price"])
     if data.n == 0:
         raise EmptyInput("there are no rows to fit")
     data.warn_if_collinear()
-    inverse = _inverse_products(data)
-    plain = inverse @ np.append(data.n * data.mean[-1], data.scatter[:-1, -1])
-    plain_error = max(data.scatter[-1, -1] - plain[1:] @ data.scatter[:-1, -1], 0)
-
-    mean_floor, mean_rooms, _ = data.mean.tolist()
-    terms = {"n": F.lit(1), "floor": F.col("floor") - mean_floor, "rooms": F.col("rooms") - mean_rooms}
-    errors = usable.withColumns(terms).withColumn("target", weighted_sum(F.col("price"), (-plain).tolist(), _TERMS))
+    # The terms are uncorrelated and have a mean square of 1, so each is fitted on its own.
+    inverse = np.eye(len(_TERMS)) / data.n
+    plain = fit_linear(data, Settings())
+    terms = dict(zip(_TERMS, [F.lit(1), *data.whitened(_NUMBERS)]))
+    errors = usable.withColumn("target", F.col("price") - plain.prediction(_NUMBERS)).withColumns(terms)
     addresses = checkpointed(errors.groupBy(*NAMES).agg(*_sums()))
-    names = _Equations(addresses, inverse, penalty).solve(plain_error, tolerance)
+    names = _Equations(addresses, inverse, penalty).solve(squared_error(data, plain), tolerance)
 
-    level, per_floor, per_room = plain - inverse @ names.totals["premium_terms"]
-    intercept = level - per_floor * mean_floor - per_room * mean_rooms
+    taken_over = inverse @ names.totals["premium_terms"]
+    change = taken_over[1:] @ data.whitening
+    intercept = plain.intercept - taken_over[0] + change @ data.mean[:-1]
+    per_floor, per_room = plain.weights - change
     unpenalized = {"intercept": intercept, "floor": per_floor, "rooms": per_room}
     rows = [(name, "", data.n, value) for name, value in unpenalized.items()]
     return small_table(usable.sparkSession, PARAMETER, rows).union(names.frame.select(*ENTRY, "n", "premium"))
@@ -132,13 +135,3 @@ def _inner_products() -> dict[str, Column]:
         **{f"{name}_guesses": F.sum(F.when(is_feature[name], guess)) for name in NAMES},
         **{f"n_{name}": F.count_if(is_feature[name]) for name in NAMES},
     }
-
-
-def _inverse_products(data: Moments) -> np.ndarray:
-    """The pseudo-inverse of the unpenalized terms' sums of products. Constant and collinear terms drop out."""
-    spread = data.deviation[:-1]
-    units = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
-    scaling = np.outer(units, units)
-    inverse = np.pad(np.linalg.pinv(data.scatter[:-1, :-1] * scaling, rcond=NOISE) * scaling, (1, 0))
-    inverse[0, 0] = 1 / data.n
-    return inverse

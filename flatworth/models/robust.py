@@ -2,10 +2,12 @@
 
 The loss is quadratic for errors near the fit and linear beyond. The moments of the listings below,
 near and above the fit therefore give its value, gradient and curvature in one pass. Newton's method
-then needs about ten passes, where a gradient method needs several times as many.
+then needs about ten passes, where a gradient method needs several times as many. It works on
+features that the exact moments have made uncorrelated, so extreme values cost it no precision.
 """
 
 from collections.abc import Callable
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -14,16 +16,20 @@ from pyspark.sql import functions as F
 
 from flatworth.errors import EmptyInput, FitFailed
 from flatworth.frames import cached
+from flatworth.functions.prices import weighted_sum
 from flatworth.models.linear import Coefficients
-from flatworth.models.moments import moments, moments_by
+from flatworth.models.moments import moments
 from flatworth.schemas import FEATURES
 
 # Errors beyond this many error scales count linearly.
 THRESHOLD = 1.35
 
+_TERMS = [f"term_{number}" for number in range(len(FEATURES) + 1)]
 _MAX_PASSES = 300
-_LEAST_SCALE = 1e-9
 _LEAST_DAMPING = 1e-9
+# A gain below this share of the objective may be lost in rounding, and an objective this small is a perfect fit.
+_ROUNDING = 1e-8
+_NO_ERROR = 1e-6
 
 
 class RobustFit(NamedTuple):
@@ -53,26 +59,34 @@ class _Point(NamedTuple):
 
 
 def fit_huber(encoded: DataFrame, tolerance: float = 1e-10) -> RobustFit:
-    """Fit the coefficients and the error scale together, on every row of ``encoded``."""
+    """Fit the coefficients and the error scale together, on every row. Raises ``FitFailed`` short of the minimum."""
     with cached(encoded.select(*FEATURES, "price")) as rows:
         data = moments(rows)
         if data.n == 0:
             raise EmptyInput("there are no rows to fit")
         data.warn_if_collinear()
-        centre = np.rint(data.mean[:-1])
+        terms = rows.select(F.lit(1.0), *data.whitened(FEATURES), "price").toDF(*_TERMS, "price")
         low, median, high = rows.agg(F.approx_percentile("price", [0.25, 0.5, 0.75], 100)).collect()[0][0]
-        start = np.array([median, *np.zeros(len(centre)), max((high - low) / 2, 1)], float)
-        best = _minimize(lambda at: _probe(rows, centre, at), start, tolerance)
-    return RobustFit(data.n, _coefficients(best.at, centre), float(best.at[-1]), best.value)
+        start = np.array([median, *np.zeros(len(FEATURES)), max((high - low) / 2, 1)], float)
+        best = _minimize(lambda at: _probe(terms, at), start, tolerance)
+    weights = best.at[1:-1] @ data.whitening
+    coefficients = Coefficients.of(best.at[0] - weights @ data.mean[:-1], weights)
+    return RobustFit(data.n, coefficients, float(best.at[-1]), best.value)
 
 
 def _minimize(probe: Callable[[np.ndarray], _Point], start: np.ndarray, tolerance: float) -> _Point:
-    """Newton's method, damped more after a step that fails and less after one that succeeds."""
+    """Newton's method, damped more after a step that fails and less after one that succeeds.
+
+    It ends only where a full step promises next to nothing, or where the errors are all but zero.
+    """
     point, damping = probe(start), 1e-3
     for _ in range(_MAX_PASSES):
         promised = -point.gradient @ point.step(_LEAST_DAMPING)
-        if promised <= tolerance * point.value or point.at[-1] <= _LEAST_SCALE or damping > 1 / _LEAST_DAMPING:
+        is_stuck = damping > 1 / _LEAST_DAMPING
+        if promised <= (_ROUNDING if is_stuck else tolerance) * point.value or point.value <= _NO_ERROR:
             return point
+        if is_stuck:
+            raise FitFailed(f"the robust fit is stuck at {point.value}, about {promised} above its minimum")
         tried = probe(point.at + point.step(damping))
         if tried.value < point.value:
             point, damping = tried, max(damping / 10, _LEAST_DAMPING)
@@ -81,17 +95,16 @@ def _minimize(probe: Callable[[np.ndarray], _Point], start: np.ndarray, toleranc
     raise FitFailed(f"the robust fit did not settle in {_MAX_PASSES} passes")
 
 
-def _coefficients(at: np.ndarray, centre: np.ndarray) -> Coefficients:
-    return Coefficients.of(at[0] - at[1:-1] @ centre, at[1:-1])
-
-
-def _probe(rows: DataFrame, centre: np.ndarray, at: np.ndarray) -> _Point:
+def _probe(terms: DataFrame, at: np.ndarray) -> _Point:
     """One pass over the rows."""
     scale = float(at[-1])
-    errors = rows.withColumn("error", F.col("price") - _coefficients(at, centre).prediction())
-    placed = errors.withColumn("side", F.when(F.abs("error") > THRESHOLD * scale, F.signum("error")).otherwise(0))
-    sides = moments_by(placed, "side", [*FEATURES, "error"])
-    below, near, above = (sides[side].products(np.append(centre, 0)) for side in (-1, 0, 1))
+    errors = terms.withColumn("error", weighted_sum(F.col("price"), (-at[:-1]).tolist(), _TERMS))
+    side = F.when(F.abs("error") > THRESHOLD * scale, F.signum("error")).otherwise(0).cast("int")
+    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement([*_TERMS, "error"], 2))
+    sums, upper = np.zeros((3, len(at), len(at))), np.triu_indices(len(at))
+    for number, values in errors.groupBy(side + 1).agg(F.expr(f"array({products})")).collect():
+        sums[number][upper] = sums[number].T[upper] = values
+    below, near, above = sums
     n_far = below[0, 0] + above[0, 0]
     n = near[0, 0] + n_far
     signed, squares = above[0] - below[0], near[-1, -1]

@@ -1,31 +1,77 @@
-"""Exchanging linear models with programs that know only Spark ML's ``PipelineModel``."""
+"""Exchanging linear models with programs that use Spark ML's ``PipelineModel``."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from flatworth.errors import BadSetting
+from flatworth.errors import BadSetting, NotSaved
 from flatworth.frames import small_table
 from flatworth.models.linear import Coefficients, LinearModel
 from flatworth.operators.dictionary import LABEL, Dictionary
 from flatworth.schemas import FEATURES, NAMES
+from flatworth.sources.paths import SharedPath
+
+
+@dataclass(frozen=True)
+class ExportedModel:
+    """A Spark ML assembler and regression, and the table of labels that turns names into their indexes.
+
+    Its folder is that of the ``PipelineModel`` with one more subfolder, ``labels``, in Parquet. That form is
+    complete for any number of names, and Spark ML can read the folder as it is.
+    """
+
+    pipeline: PipelineModel
+    dictionary: Dictionary
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: LinearModel) -> ExportedModel:
+        """Convert a model without changing a price."""
+        features = list(model.features)
+        assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
+        # Spark ML cannot be handed coefficients, but it finds them again from a few points that lie on their plane.
+        corners = np.vstack([np.zeros(len(features)), 1024 * np.eye(len(features))])
+        points = np.column_stack([corners, model.coefficients.intercept + corners @ model.coefficients.weights])
+        plane = small_table(spark, dict.fromkeys([*features, "price"], "double"), points.tolist())
+        regression = LinearRegression(labelCol="price", solver="normal").fit(assembler.transform(plane))
+        return cls(PipelineModel([assembler, regression]), model.dictionary)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ExportedModel:
+        """Load a complete export."""
+        if not cls.is_at(spark, path):
+            raise NotSaved(f"there is no complete exported model at {path}")
+        return cls(PipelineModel.load(path), Dictionary.of(spark.read.parquet(f"{path}/labels")))
+
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether an export to the folder has finished."""
+        return (SharedPath(spark, path) / "export.json").exists()
+
+    def save(self, path: str) -> None:
+        """Write to a new folder."""
+        labels = self.dictionary.labels.frame
+        self.pipeline.save(path)
+        labels.select(*LABEL).write.parquet(f"{path}/labels")
+        (SharedPath(labels.sparkSession, path) / "export.json").write_json({"unlisted_index": self.dictionary.sizes})
+
+    def transform(self, flats: DataFrame) -> DataFrame:
+        """Look up the names, and let Spark ML add the ``prediction``."""
+        return self.pipeline.transform(self.dictionary.encode(flats))
 
 
 def to_spark_ml(spark: SparkSession, model: LinearModel) -> PipelineModel:
-    """The same model as two indexers, an assembler and a regression.
+    """The model as a pure pipeline: two indexers, an assembler and a regression.
 
-    Spark ML holds an indexer's labels in memory and numbers them without gaps. If the dictionary
-    does not allow that, the indexers are left out, and flats must be encoded with the dictionary first.
+    An indexer holds its labels in memory and numbers them without gaps. Raises ``BadSetting`` for a dictionary that
+    does not allow that; :class:`ExportedModel` takes any.
     """
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="skip")
-    # Spark ML cannot be handed coefficients, but it finds them again from five points that lie on their plane.
-    corners = np.vstack([np.zeros(len(FEATURES)), 1024 * np.eye(len(FEATURES))])
-    points = np.column_stack([corners, model.coefficients.intercept + corners @ model.coefficients.weights])
-    plane = small_table(spark, dict.fromkeys([*FEATURES, "price"], "double"), points.tolist())
-    regression = LinearRegression(labelCol="price", solver="normal").fit(assembler.transform(plane))
-    return PipelineModel([*_indexers(model.dictionary), assembler, regression])
+    return PipelineModel([*_indexers(model.dictionary), *ExportedModel.of(spark, model).pipeline.stages])
 
 
 def encodes_names(model: PipelineModel) -> bool:
@@ -34,38 +80,36 @@ def encodes_names(model: PipelineModel) -> bool:
 
 
 def from_spark_ml(spark: SparkSession, model: PipelineModel, dictionary: Dictionary | None = None) -> LinearModel:
-    """Take over a Spark ML model that ends in a linear regression on the four features.
+    """Take over a Spark ML model that ends in a linear regression.
 
     A model saved without its indexers needs the ``dictionary`` that it was trained with. One saved
-    without its assembler is taken to have the features in the order of ``schemas.FEATURES``.
+    without its assembler is taken to have the features of ``schemas.FEATURES``, in that order.
     """
     *preparation, regression = model.stages
-    if not isinstance(regression, LinearRegressionModel) or regression.numFeatures != len(FEATURES):
-        raise BadSetting(f"the model must end in a linear regression on {list(FEATURES)}")
-    order, labels = list(FEATURES), []
+    features, labels = FEATURES, []
     for stage in preparation:
-        if isinstance(stage, VectorAssembler) and sorted(stage.getInputCols()) == sorted(FEATURES):
-            order = stage.getInputCols()
+        if isinstance(stage, VectorAssembler):
+            features = tuple(stage.getInputCols())
         elif isinstance(stage, StringIndexerModel):
-            features = stage.getInputCols() if stage.isSet("inputCols") else [stage.getInputCol()]
-            for feature, names in zip(features, stage.labelsArray):
+            indexed = stage.getInputCols() if stage.isSet("inputCols") else [stage.getInputCol()]
+            for feature, names in zip(indexed, stage.labelsArray):
                 labels += [(feature, name, index) for index, name in enumerate(names)]
         else:
             raise BadSetting(f"the stage {stage.uid} has no counterpart in a linear price model")
+    if not isinstance(regression, LinearRegressionModel) or regression.numFeatures != len(features):
+        raise BadSetting(f"the model must end in a linear regression on {list(features)}")
     if dictionary is None:
         if {feature for feature, _, _ in labels} != set(NAMES):
             raise BadSetting("the model was saved without its indexers; give the dictionary that it was trained with")
         dictionary = Dictionary.of(small_table(spark, LABEL, labels))
-    weights = dict(zip(order, regression.coefficients))
-    return LinearModel(Coefficients.of(regression.intercept, [weights[name] for name in FEATURES]), dictionary)
+    return LinearModel(Coefficients.of(regression.intercept, regression.coefficients), dictionary, features=features)
 
 
 def _indexers(dictionary: Dictionary) -> list[StringIndexerModel]:
-    """An indexer for each feature, or none at all if the names are too many, absent, or numbered with gaps."""
-    if not dictionary.labels.fits_broadcast or not all(dictionary.sizes.values()):
-        return []
+    if not dictionary.labels.fits_broadcast:
+        raise BadSetting(f"{dictionary.labels.n_rows} names are too many for Spark ML's indexers")
     names = {(row.feature, row.category_index): row.category for row in dictionary.labels.frame.collect()}
     lists = {name: [names.get((name, index)) for index in range(size)] for name, size in dictionary.sizes.items()}
-    if any(None in labels for labels in lists.values()):
-        return []
+    if any(not labels or None in labels for labels in lists.values()):
+        raise BadSetting("Spark ML's indexers need cities and streets that are numbered from 0 without gaps")
     return [StringIndexerModel.from_labels(labels, name, f"{name}_index", "keep") for name, labels in lists.items()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from flatworth.errors import BadSetting, NotSaved
 from flatworth.models.linear import COEFFICIENTS, SETTINGS, Coefficients, LinearModel, ModelFamily
 from flatworth.models.trees import TreeModel
 from flatworth.operators.dictionary import LABEL, Dictionary, DictionaryFamily
-from flatworth.schemas import FEATURES, ddl
+from flatworth.schemas import ddl
 from flatworth.sources.paths import SharedPath
 from flatworth.sources.revisions import Revision, Revisions
 from flatworth.sources.tables import write_parquet
 
+_VERSIONS_KEPT_LOADED = 4
+
 
 def save_model(model: LinearModel, path: str) -> None:
     """Save coefficients, feature order and dictionary. An earlier model at ``path`` serves until this is whole."""
@@ -46,13 +49,12 @@ def load_model(spark: SparkSession, path: str) -> LinearModel:
     """Load the last complete save. Raises ``NotSaved`` for a missing, half-written or damaged model."""
     root = SharedPath(spark, path)
     facts = _saved(root).facts
-    if facts["features"] != list(FEATURES):
-        raise BadSetting(f"the model at {path} expects the features {facts['features']}, not {list(FEATURES)}")
     labels = root / facts["labels"]
     dictionary = Dictionary.of(spark.read.schema(ddl(LABEL)).parquet(labels.uri)) if labels.exists() else None
     if dictionary is None or dictionary.labels.n_rows != facts["n_labels"]:
         raise NotSaved(f"the model at {path} lacks some of its {facts['n_labels']} labels")
-    return LinearModel(Coefficients(**facts["coefficients"]), dictionary, facts["notes"])
+    coefficients = Coefficients(*facts["coefficients"].values())
+    return LinearModel(coefficients, dictionary, facts["notes"], tuple(facts["features"]))
 
 
 def load_any_model(spark: SparkSession, path: str) -> LinearModel | TreeModel:
@@ -62,7 +64,8 @@ def load_any_model(spark: SparkSession, path: str) -> LinearModel | TreeModel:
 
 
 def _describe(model: LinearModel) -> dict:
-    return {"features": FEATURES, "coefficients": model.coefficients._asdict(), "notes": dict(model.notes)}
+    coefficients = dict(zip(["intercept", *(f"coef_{name}" for name in model.features)], model.coefficients))
+    return {"features": model.features, "coefficients": coefficients, "notes": dict(model.notes)}
 
 
 def _saved(root: SharedPath) -> Revision:
@@ -82,7 +85,7 @@ class ModelStore:
         self.spark = spark
         self._root = SharedPath(spark, path)
         self._catalogs = Revisions(self._root / "catalog")
-        self._loaded: dict[int, LinearModel] = {}
+        self._load = lru_cache(_VERSIONS_KEPT_LOADED)(lambda model_id: load_model(spark, self._folder(model_id)))
 
     def saved_times(self) -> dict[int, datetime]:
         """When each version was saved, by id."""
@@ -93,16 +96,29 @@ class ModelStore:
         return self._catalog()["current"]
 
     def load(self, model_id: int | None = None) -> LinearModel:
-        """One version, by default the current. Each is read only once."""
+        """One version, by default the current. The few that were used last are not read again."""
         model_id = self.current_id() if model_id is None else model_id
         if model_id is None:
             raise NotSaved(f"the model store at {self._root.uri} has no current version")
-        if model_id not in self._loaded:
-            self._loaded[model_id] = load_model(self.spark, self._folder(model_id))
-        return self._loaded[model_id]
-
-    def add(self, model: LinearModel, model_id: int | None = None, saved_at: datetime | None = None) -> int:
-        """Save a version, by default under the next id, without taking it into service."""
+        return self._load(model_id)
+
+    def notes(self, model_id: int) -> dict | None:
+        """What was recorded with a version, such as its settings and test errors."""
+        return load_notes(self.spark, self._folder(model_id))
+
+    def id_of_run(self, run: str) -> int | None:
+        """The version that a named training run has added, if it finished."""
+        return self._catalog().get("runs", {}).get(run)
+
+    def add(
+        self,
+        model: LinearModel,
+        model_id: int | None = None,
+        saved_at: datetime | None = None,
+        run: str | None = None,
+        promote: bool = False,
+    ) -> int:
+        """Save a version, by default under the next id. One write records it, its ``run`` and any promotion."""
         catalog = self._catalog()
         if model_id is None:
             model_id = max(map(int, catalog["saved_at"]), default=0) + 1
@@ -110,7 +126,9 @@ class ModelStore:
             raise BadSetting(f"model {model_id} exists already, and versions never change")
         save_model(replace(model, notes={**model.notes, "model_id": model_id}), self._folder(model_id))
         catalog["saved_at"][str(model_id)] = (saved_at or datetime.now(UTC).replace(tzinfo=None)).isoformat()
-        self._record(catalog)
+        if run is not None:
+            catalog.setdefault("runs", {})[run] = model_id
+        self._record({**catalog, "current": model_id} if promote else catalog)
         return model_id
 
     def promote(self, model_id: int) -> None:

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, Row
 from flatworth.errors import EmptyInput
 from flatworth.models.evaluation import evaluate
 from flatworth.models.least_squares import fit_linear, root_mean_squared_error
-from flatworth.models.linear import LinearModel, Settings
-from flatworth.models.moments import NOISE, Moments, moments, moments_by
+from flatworth.models.linear import SETTINGS, LinearModel, Settings
+from flatworth.models.moments import Moments, moments, moments_by
 from flatworth.models.store import ModelStore, save_model
 from flatworth.operators.dictionary import Dictionary
+from flatworth.operators.features import find_features
 from flatworth.operators.training_data import WINDOW_DAYS, frozen_window, hold_out, with_side
+from flatworth.schemas import NAMES
 from flatworth.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -27,12 +29,16 @@ log = logging.getLogger(__name__)
 CANDIDATES = [Settings(*point) for point in product((0.1, 0.01), (False, True), (0.0, 0.3, 1.0))]
 DEFAULT_SETTINGS = Settings(reg_param=0.1, fit_intercept=True, elastic_net_param=0.3)
 
+# The errors of equal models may differ by this share, since doubles are summed in no fixed order.
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class SplitData:
     """Usable listings, reduced in two passes to their dictionary and the moments of each side of the split."""
 
     dictionary: Dictionary
+    features: tuple[str, ...]
     fit: Moments
     validation: Moments
     test: Moments
@@ -40,9 +46,9 @@ class SplitData:
     @classmethod
     def of(cls, usable: DataFrame) -> SplitData:
         """Run both passes. Raises ``EmptyInput`` if there are no listings."""
-        dictionary = _fit_dictionary(usable)
-        sides = moments_by(with_side(dictionary.encode(usable)), "side")
-        data = cls(dictionary, sides["fit"], sides["validation"], sides["test"])
+        features, dictionary = find_features(usable), _fit_dictionary(usable)
+        sides = moments_by(with_side(dictionary.encode(usable), "_bucket", "_side"), "_side", [*features, "price"])
+        data = cls(dictionary, features, sides["fit"], sides["validation"], sides["test"])
         data.training.warn_if_collinear()
         return data
 
@@ -69,6 +75,9 @@ class TrainingReport(NamedTuple):
     r2: float | None
 
 
+REPORT = {"n_train": "bigint", "n_test": "bigint", **SETTINGS, "rmse": "double", "mae": "double", "r2": "double"}
+
+
 class Contender(NamedTuple):
     """One model's result on the test rows."""
 
@@ -86,30 +95,41 @@ def train_model(
 ) -> TrainingReport:
     """Tune and train on the recent listings, and replace the model at ``model_path``.
 
-    All passes see one state of the table, however the loader appends meanwhile.
+    Every further numeric column of the table is a feature. All passes see one state of it, whatever is appended.
     Raises ``EmptyInput``, and saves nothing, if there are too few usable listings.
     """
-    usable = frozen_window(listings, run_date, window_days)
-    data = SplitData.of(usable)
-    errors = data.validation_errors(candidates)
-    winner = min(errors, key=errors.get)
-    model = LinearModel(fit_linear(data.training, winner), data.dictionary)
-    tested = _test(model, usable)
-    report = TrainingReport(data.training.n, tested.n_rows, winner, tested.rmse, tested.mae, tested.r2)
-    save_model(replace(model, notes={**report._asdict(), "settings": winner._asdict()}), model_path)
-    log.info("saved %s to %s; test RMSE %s, MAE %s, R2 %s", winner, model_path, report.rmse, report.mae, report.r2)
+    model, report = _tune_and_test(frozen_window(listings, run_date, window_days), candidates)
+    save_model(model, model_path)
     return report
 
 
+def retrain_behind_gate(store: ModelStore, listings: Table, run_date: date, run: str) -> int:
+    """Tune and test a new version, save it with its errors, and promote it unless the serving one tests better.
+
+    Both are measured on the same held-out listings, each with its own dictionary. Returns the new version's id.
+    A ``run`` of this name that has finished is not repeated, and a failure leaves the serving version in place.
+    """
+    if (finished := store.id_of_run(run)) is not None:
+        return finished
+    usable = frozen_window(listings, run_date)
+    model, report = _tune_and_test(usable, CANDIDATES)
+    serving_rmse = None if store.current_id() is None else _test(store.load(), usable).rmse
+    promoted = serving_rmse is None or report.rmse <= serving_rmse * (1 + _ROUNDING)
+    notes = {**model.notes, "run_date": run_date.isoformat(), "serving_rmse": serving_rmse, "promoted": promoted}
+    log.info("the serving version has test RMSE %s; promoted the new one: %s", serving_rmse, promoted)
+    return store.add(replace(model, notes=notes), run=run, promote=promoted)
+
+
 def fit_model(
     listings: Table, run_date: date, window_days: int = WINDOW_DAYS, settings: Settings = DEFAULT_SETTINGS
 ) -> LinearModel:
     """Fit known settings on one state of the recent listings, holding none out."""
     usable = frozen_window(listings, run_date, window_days)
-    dictionary = _fit_dictionary(usable)
-    data = moments(dictionary.encode(usable))
+    features, dictionary = find_features(usable), _fit_dictionary(usable)
+    data = moments(dictionary.encode(usable), [*features, "price"])
     data.warn_if_collinear()
-    return LinearModel(fit_linear(data, settings), dictionary, {"n_train": data.n, "settings": settings._asdict()})
+    notes = {"n_train": data.n, "settings": settings._asdict()}
+    return LinearModel(fit_linear(data, settings), dictionary, notes, features)
 
 
 def challenge(store: ModelStore, usable: DataFrame) -> dict[str, Contender]:
@@ -120,9 +140,8 @@ def challenge(store: ModelStore, usable: DataFrame) -> dict[str, Contender]:
     fitted = fit_linear(data.training, Settings())
     rmse = root_mean_squared_error(data.test, fitted) if data.test.n else None
     notes = {"n_train": data.training.n, "n_test": data.test.n, "rmse": rmse}
-    challenger_id = store.add(LinearModel(fitted, data.dictionary, notes))
-    # The two errors are summed in different ways, so equal models may differ in the last digits.
-    if rmse is not None and rmse < defended.rmse * (1 - NOISE):
+    challenger_id = store.add(LinearModel(fitted, data.dictionary, notes, data.features))
+    if rmse is not None and rmse < defended.rmse * (1 - _ROUNDING):
         store.promote(challenger_id)
     log.info("test RMSE: model %d has %s, model %d has %s", champion_id, defended.rmse, challenger_id, rmse)
     return {
@@ -131,8 +150,19 @@ def challenge(store: ModelStore, usable: DataFrame) -> dict[str, Contender]:
     }
 
 
+def _tune_and_test(usable: DataFrame, candidates: Sequence[Settings]) -> tuple[LinearModel, TrainingReport]:
+    data, winner = SplitData.of(usable), candidates[0]
+    if len(candidates) > 1:
+        winner = min(candidates, key=data.validation_errors(candidates).get)
+    model = LinearModel(fit_linear(data.training, winner), data.dictionary, features=data.features)
+    tested = _test(model, usable)
+    report = TrainingReport(data.training.n, tested.n_rows, winner, tested.rmse, tested.mae, tested.r2)
+    log.info("fitted %s on %s; test RMSE %s, MAE %s, R2 %s", winner, data.features, report.rmse, report.mae, report.r2)
+    return replace(model, notes={**report._asdict(), "settings": winner._asdict()}), report
+
+
 def _fit_dictionary(usable: DataFrame) -> Dictionary:
-    dictionary = Dictionary.fit(usable)
+    dictionary = Dictionary.fit(usable.select(*NAMES))
     if dictionary.labels.n_rows == 0:
         raise EmptyInput("no listing in the training window has all of city, street, floor, rooms and price")
     return dictionary

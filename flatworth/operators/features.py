@@ -4,15 +4,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from flatworth.errors import MissingColumn
+from flatworth.errors import BadSetting, MissingColumn
 from flatworth.functions.conditions import filled
 from flatworth.functions.prices import exact_total
-from flatworth.operators.dictionary import Dictionary
+from flatworth.operators.dictionary import INDEXES, Dictionary
 from flatworth.operators.training_data import N_FOLDS, with_fold
 from flatworth.scaling.lookup import lookup
 from flatworth.scaling.sizing import pin
-from flatworth.schemas import FEATURES, NAMES
+from flatworth.schemas import BOOKKEEPING, FEATURES, NAMES, quoted
+
+_NO_FEATURES = (*NAMES, "price", *BOOKKEEPING)
+
+
+def find_features(listings: DataFrame) -> tuple[str, ...]:
+    """Every column but the names, the price and the bookkeeping, in order, and then the two indexes."""
+    further = [field for field in listings.schema if field.name not in (*_NO_FEATURES, *INDEXES)]
+    if others := [field.name for field in further if not isinstance(field.dataType, NumericType)]:
+        raise BadSetting(f"the columns {others} are not numeric, so they cannot be features")
+    return *(field.name for field in further), *INDEXES
 
 
 def assemble(encoded: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -20,11 +31,12 @@ def assemble(encoded: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
 
     A row with a null feature is left out rather than failing the job.
     """
-    available = [name for name in FEATURES if name in encoded.columns]
+    available = [name for name in encoded.columns if name not in _NO_FEATURES]
     if unknown := [name for name in features if name not in available]:
         raise MissingColumn(f"unknown features {unknown}; choose from {available}")
-    vector = F.array(*features).cast("array<double>").alias("features", metadata={"feature_names": list(features)})
-    return encoded.where(filled(features)).select("*", vector)
+    vector = F.array(*map(quoted, features)).cast("array<double>")
+    described = vector.alias("features", metadata={"feature_names": list(features)})
+    return encoded.where(filled(features)).select("*", described)
 
 
 def one_hot(listings: DataFrame, dictionary: Dictionary) -> DataFrame:

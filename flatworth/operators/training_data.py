@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flatworth.errors import EmptyInput
 from flatworth.functions.conditions import filled
 from flatworth.functions.hashing import percent_bucket
-from flatworth.schemas import NAMES, PRICED_FLAT
+from flatworth.schemas import BOOKKEEPING, NAMES, PRICED_FLAT
 from flatworth.sources.tables import SnapshotTable, Table
 
 WINDOW_DAYS = 28
@@ -31,18 +31,19 @@ def usable_listings(listings: DataFrame, run_date: date, days: int = WINDOW_DAYS
 
 
 def frozen_window(listings: Table, run_date: date, days: int = WINDOW_DAYS) -> DataFrame:
-    """The five values of the :func:`usable_listings` that a table holds now, whatever is appended later."""
-    return listings.freeze(run_date - timedelta(days)).where(filled(PRICED_FLAT)).select(*PRICED_FLAT)
+    """The window's listings that have all their values, as a table holds them now, whatever is appended later."""
+    rows = listings.freeze(run_date - timedelta(days)).drop(*BOOKKEEPING)
+    return rows.where(filled(rows.columns))
 
 
-def with_side(listings: DataFrame) -> DataFrame:
+def with_side(listings: DataFrame, bucket: str = "bucket", side: str = "side") -> DataFrame:
     """Add ``bucket``, from 0 to 99, and the ``side`` that it belongs to: fit, validation or test.
 
     The bucket is a hash of the listing's values. Copies share it, so none is both learned and tested.
     """
-    bucket = F.col("bucket")
-    side = F.when(bucket < FIRST_VALIDATION_BUCKET, "fit").when(bucket < FIRST_TEST_BUCKET, "validation")
-    return listings.withColumn("bucket", percent_bucket(PRICED_FLAT)).withColumn("side", side.otherwise("test"))
+    number = F.col(bucket)
+    name = F.when(number < FIRST_VALIDATION_BUCKET, "fit").when(number < FIRST_TEST_BUCKET, "validation")
+    return listings.withColumn(bucket, percent_bucket(PRICED_FLAT)).withColumn(side, name.otherwise("test"))
 
 
 def hold_out(listings: DataFrame) -> tuple[DataFrame, DataFrame]:

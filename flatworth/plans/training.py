@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatworth.frames import small_table
 from flatworth.functions.conditions import filled
@@ -14,16 +15,17 @@ from flatworth.models.moments import moments
 from flatworth.models.per_city import fit_city_models
 from flatworth.models.premiums import fit_premiums
 from flatworth.models.robust import fit_huber
-from flatworth.models.store import ModelStore
-from flatworth.models.training import SplitData, challenge, train_model
+from flatworth.models.store import ModelStore, load_model
+from flatworth.models.training import DEFAULT_SETTINGS, REPORT, SplitData, challenge, train_model
 from flatworth.models.trees import boosted_trees, random_forest, train_and_test
+from flatworth.operators.features import assemble
+from flatworth.operators.training_data import hold_out, usable_listings
 from flatworth.plans.inputs import RUN_DATE, as_table, encoded_listings, recent_listings, saved_models
-from flatworth.schemas import FEATURES, PRICED_FLAT
+from flatworth.schemas import FEATURES, PRICED_FLAT, STORED_LISTING
 from flatworth.session import new_workspace
 from flatworth.sources.dataset import read_table, table_path
-from flatworth.sources.tables import listings_table
+from flatworth.sources.tables import ParquetTable, listings_table
 
-_REPORT = {"n_train": "bigint", "n_test": "bigint", **SETTINGS, "rmse": "double", "mae": "double", "r2": "double"}
 _CANDIDATE = {**SETTINGS, "n_fit": "bigint", "n_validation": "bigint", "validation_rmse": "double"}
 _TERM = {"term": "string", "coefficient": "double", "std_error": "double", "n_rows": "bigint"}
 _CONTENDER = {"contender": "string", "model_id": "bigint", "n_test": "bigint", "rmse": "double"}
@@ -33,7 +35,23 @@ def train_price_model(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     """Tune twelve linear models, save the winner, and report its settings and test errors."""
     listings = listings_table(spark, table_path(data_dir, "flats"))
     n_train, n_test, settings, *errors = train_model(listings, new_workspace(spark, "model"), run_date)
-    return small_table(spark, _REPORT, [(n_train, n_test, *settings, *errors)])
+    return small_table(spark, REPORT, [(n_train, n_test, *settings, *errors)])
+
+
+def train_with_extra_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Give listings their age and marks for low floors and small flats, train on all that, and price the test rows."""
+    marked = {"floor": range(1, 11), "rooms": range(1, 4)}
+    marks = {f"{name}_{n}": (F.col(name) == n).cast("int") for name, numbers in marked.items() for n in numbers}
+    usable = usable_listings(read_table(spark, data_dir, "flats"), run_date)
+    wider = usable.withColumns({"age_days": F.date_diff(F.lit(run_date), "created_at"), **marks})
+
+    work = new_workspace(spark, "wider-model")
+    table = ParquetTable(spark, f"{work}/listings", dict(wider.dtypes))
+    table.append(wider)
+    train_model(table, f"{work}/model", run_date, candidates=[DEFAULT_SETTINGS])
+    model, (_, test) = load_model(spark, f"{work}/model"), hold_out(table.read())
+    prediction = model.coefficients.prediction(model.features).alias("prediction")
+    return assemble(model.dictionary.encode(test), model.features).select(*STORED_LISTING, "features", prediction)
 
 
 def grid_search_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -10,26 +10,30 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from flatworth.errors import EmptyInput, FitFailed
+from flatworth.models.exact import fractions
 from flatworth.models.least_squares import fit_linear, least_squares, objective, standard_errors
 from flatworth.models.linear import Coefficients, Settings
 from flatworth.models.moments import FEATURES_AND_PRICE, Moments, moments
 from flatworth.models.premiums import fit_premiums
 from flatworth.models.robust import THRESHOLD, fit_huber
+from flatworth.models.training import train_model
 from flatworth.plans import training
 from flatworth.schemas import FEATURES, PRICED_FLAT
+from flatworth.sources.tables import listings_table
 from tests.by_hand import bucket, complete_flats, design, held_out_errors, in_buckets, prices, solve
 from tests.support import assert_same_rows, data_folder, frame, rows_of
 
 FLATS = complete_flats()
 X, Y = design(FLATS, FLATS), prices(FLATS)
 TABLE = np.column_stack([X[:, 1:], Y])
+ABSURD = [("Oxbury", "Street 7", 2**31 - 1, 2**31 - 1, millions * 1_000_000) for millions in (2, 3, 5, 8)]
 
 tables = st.lists(st.lists(st.integers(-50, 50), min_size=5, max_size=5), min_size=1, max_size=12).map(np.array)
 
 
 def moments_of(table):
-    centred = table - table.mean(axis=0)
-    return Moments(len(table), table.mean(axis=0), centred.T @ centred)
+    with_ones = np.pad(table.astype(int), [(0, 0), (1, 0)], constant_values=1).astype(object)
+    return Moments(fractions(with_ones.T @ with_ones))
 
 
 def encoded(spark, table):
@@ -46,8 +50,8 @@ def spark_ml_fit(spark, table, **parameters):
 def test_moments_of_parts_add_up(first, second):
     merged, whole = moments_of(first) + moments_of(second) + Moments.empty(), moments_of(np.vstack([first, second]))
     assert merged.n == whole.n
-    np.testing.assert_allclose(merged.mean, whole.mean, atol=1e-9)
-    np.testing.assert_allclose(merged.scatter, whole.scatter, atol=1e-7)
+    assert (merged.mean == whole.mean).all() and (merged.scatter == whole.scatter).all()
+    assert (Moments.from_json(merged.to_json()).sums == whole.sums).all()
 
 
 @settings(deadline=None, derandomize=True)
@@ -61,7 +65,14 @@ def test_no_nudge_improves_a_penalized_fit(table, penalty, fit_intercept, l1_sha
 
 
 def test_moments_keep_their_precision_far_from_zero(spark):
-    np.testing.assert_allclose(moments(encoded(spark, TABLE + 10**9)).scatter, moments_of(TABLE).scatter, rtol=1e-5)
+    assert (moments(encoded(spark, TABLE + 10**9)).scatter == moments_of(TABLE).scatter).all()
+
+
+def test_moments_are_exact_for_any_whole_number_and_any_double(spark):
+    rows = [(2**63 - 1, 0.1), (-(2**63), -1e300), (-(2**63), 5e-324), (7, 62.5)]
+    values = fractions(np.array([(1, *row) for row in rows], dtype=object))
+    data = moments(frame(spark, {"whole": "bigint", "area": "double"}, rows), ["whole", "area"])
+    assert (data.sums == values.T @ values).all()
 
 
 @pytest.mark.parametrize("chosen", [Settings(0.1, True, 0.3), Settings(1e5, False, 0.3), Settings(1e6, True, 0.0)])
@@ -78,12 +89,12 @@ def test_too_few_rows_and_constant_or_collinear_features_have_no_unique_fit(tabl
         standard_errors(moments_of(table))
 
 
-def test_features_that_doubles_cannot_tell_apart_are_reported(caplog):
-    for sound in (TABLE, TABLE * [0, 1, 1, 1, 1], TABLE[:1]):
+def test_only_truly_collinear_features_are_reported(caplog):
+    for sound in (TABLE, TABLE * [0, 1, 1, 1, 1], TABLE[:1], np.vstack([TABLE, [2**31 - 1, 2**31 - 1, 0, 0, 1]])):
         moments_of(sound).warn_if_collinear()
     Moments.empty().warn_if_collinear()
     assert not caplog.text
-    moments_of(np.vstack([TABLE, [2**31 - 1, 2**31 - 1, 0, 0, 1]])).warn_if_collinear()
+    moments_of(TABLE[:, [0, 0, 2, 3, 4]]).warn_if_collinear()
     assert "collinear" in caplog.text
 
 
@@ -109,6 +120,27 @@ def test_the_elastic_net_path_meets_the_conditions_for_a_minimum(spark, odd_data
         np.testing.assert_allclose(pull[scaled != 0], penalty * share * np.sign(scaled[scaled != 0]), atol=1e-6)
 
 
+def test_penalized_fits_meet_the_conditions_in_any_order_of_the_rows():
+    draw, spread, fits = np.random.default_rng(0), X[:, 1:].std(axis=0), set()
+    for _ in range(100):
+        parts = np.array_split(draw.permutation(TABLE), draw.integers(1, 5))
+        fits.add(fit_linear(sum(map(moments_of, parts), Moments.empty()), Settings(0.1, True, 0.3)))
+    (fitted,) = fits
+    scaled = fitted.weights * spread
+    pull = X[:, 1:].T @ (Y - X @ fitted) / len(Y) / spread - 0.07 / Y.std() * scaled
+    np.testing.assert_allclose(pull, 0.03 * np.sign(scaled), atol=1e-6)
+
+
+def test_a_lasso_on_many_correlated_features_meets_the_conditions():
+    draw = np.random.default_rng(1)
+    features = draw.integers(0, 9, (200, 16)) + draw.integers(0, 30, (200, 1))
+    target = features[:, :5] @ [40, -35, 20, 9, -3] + draw.integers(0, 99, 200)
+    fitted = fit_linear(moments_of(np.column_stack([features, target])), Settings(1.0, True, 1.0))
+    pull = features.T @ (target - fitted.intercept - features @ fitted.weights) / 200 / features.std(axis=0)
+    assert 3 < np.count_nonzero(fitted.weights) < 16 and np.abs(pull).max() <= 1 + 1e-9
+    np.testing.assert_allclose(pull[fitted.weights != 0], np.sign(fitted.weights[fitted.weights != 0]))
+
+
 def test_cross_validation(spark, odd_data, either_size):
     expected = []
     for fold in range(5):
@@ -159,6 +191,43 @@ def test_the_robust_fit_is_as_good_as_that_of_spark_ml(spark, odd_data):
     assert reported <= huber_objective(TABLE, rival, model.scale) * (1 + 1e-9)
 
 
+def reweighted_huber_minimum(table):
+    """Another way to the same minimum: weighted least squares and the best scale, in turn."""
+    matrix, target = np.pad(table[:, :-1], [(0, 0), (1, 0)], constant_values=1), table[:, -1]
+    fitted, scale = solve(matrix, target), target.std()
+    for _ in range(500):
+        errors = np.abs(target - matrix @ fitted)
+        scale = np.sqrt(np.mean(np.minimum(errors, THRESHOLD * scale) ** 2))
+        roots = np.sqrt(1 / np.maximum(errors / (THRESHOLD * scale), 1))
+        fitted = solve(matrix * roots[:, None], target * roots)
+    return huber_objective(table, fitted, scale)
+
+
+@pytest.mark.parametrize("n_absurd", [1, 4])
+def test_listings_with_absurd_numbers_spoil_no_fit(spark, tmp_path, n_absurd):
+    flats = FLATS + ABSURD[:n_absurd]
+    data = data_folder(tmp_path, flats=[(*flat, date(2025, 3, 30)) for flat in flats])
+    matrix, target = design(flats, flats), prices(flats)
+    plain = [row[1] for row in rows_of(training.least_squares_fit(spark, data))]
+    np.testing.assert_allclose(plain, solve(matrix, target), rtol=1e-5)
+
+    table = np.column_stack([matrix[:, 1:], target])
+    _, *coefficients, scale, reported = rows_of(training.robust_price_fit(spark, data))[0]
+    assert reported == pytest.approx(huber_objective(table, coefficients, scale), rel=1e-8)
+    assert reported <= reweighted_huber_minimum(table) * (1 + 1e-8)
+
+    listings = listings_table(spark, f"{data}/flats.parquet")
+    trained = train_model(listings, f"{tmp_path}/model", date(2025, 3, 31), candidates=[Settings()])
+    expected = held_out_errors(in_buckets(flats, 0, 80), in_buckets(flats, 80, 100), flats)
+    assert (trained.n_train, trained.n_test, *trained[3:]) == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_robust_fit_that_cannot_reach_its_minimum_fails(spark, monkeypatch):
+    monkeypatch.setattr("flatworth.models.robust._MAX_PASSES", 2)
+    with pytest.raises(FitFailed):
+        fit_huber(encoded(spark, TABLE))
+
+
 def test_the_robust_fit_finds_an_exact_rule_behind_a_few_mistakes(spark):
     table = TABLE[:60] * [1, 1, 0, 1, 0]
     table[:, -1] = 1000 + table[:, :-1] @ [10, 200, 0, 3]
@@ -168,8 +237,12 @@ def test_the_robust_fit_finds_an_exact_rule_behind_a_few_mistakes(spark):
 
 @pytest.mark.parametrize(
     "flats",
-    [FLATS + [("Alone", "Only Lane", 1, 1, 30_000_000)] * 400, [("a", "x", 1, 1, 5), ("b", "x", 1, 1, 900)]],
-    ids=["hot address", "constant features"],
+    [
+        FLATS + [("Alone", "Only Lane", 1, 1, 30_000_000)] * 400,
+        [("a", "x", 1, 1, 5), ("b", "x", 1, 1, 900)],
+        FLATS + ABSURD,
+    ],
+    ids=["hot address", "constant features", "absurd numbers"],
 )
 def test_premiums_reach_the_ridge_minimum(spark, flats):
     fitted = rows_of(fit_premiums(frame(spark, PRICED_FLAT, flats)))

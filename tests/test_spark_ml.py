@@ -5,9 +5,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from flatworth.errors import BadSetting
+from flatworth.errors import BadSetting, NotSaved
 from flatworth.models.linear import Coefficients, LinearModel
-from flatworth.models.spark_ml import encodes_names, from_spark_ml, to_spark_ml
+from flatworth.models.spark_ml import ExportedModel, from_spark_ml, to_spark_ml
 from flatworth.operators.dictionary import LABEL, Dictionary
 from flatworth.schemas import FEATURES, FLAT, NAMES, PRICED_FLAT
 from tests.by_hand import complete_flats
@@ -44,9 +44,20 @@ def test_a_bare_regression_needs_its_dictionary(spark):
         from_spark_ml(spark, PipelineModel(whole.stages[:-1]))
 
 
-def test_a_dictionary_with_gaps_stays_outside_the_exported_model(spark):
+@pytest.mark.parametrize("gap", [1, 3], ids=["dense", "with gaps"])
+def test_an_export_is_complete_however_many_names_it_has(spark, tmp_path, tiny_limits, gap):
+    labels = [("city", "Oxbury", 0), *(("street", f"Street {n}", n * gap) for n in range(99))]
+    model = LinearModel(Coefficients(1e6, -2.5, 3e5, 40, 0.125), Dictionary.of(frame(spark, LABEL, labels)))
+    with pytest.raises(NotSaved):
+        ExportedModel.load(spark, f"{tmp_path}/export")
+    ExportedModel.of(spark, model).save(f"{tmp_path}/export")
+    asked = frame(spark, FLAT, ASKED)
+    assert_same_rows(model.score(asked), prices_by(ExportedModel.load(spark, f"{tmp_path}/export"), asked))
+    with pytest.raises(BadSetting, match="too many"):
+        to_spark_ml(spark, model)
+
+
+def test_indexers_refuse_a_dictionary_with_gaps(spark):
     dictionary = Dictionary.of(frame(spark, LABEL, [("city", "Oxbury", 5), ("street", "", 0)]))
-    model, asked = LinearModel(Coefficients(1e6, -2.5, 3e5, 40, 0.125), dictionary), frame(spark, FLAT, ASKED)
-    exported = to_spark_ml(spark, model)
-    assert not encodes_names(exported)
-    assert_same_rows(model.score(asked), prices_by(exported, dictionary.encode(asked)))
+    with pytest.raises(BadSetting, match="without gaps"):
+        to_spark_ml(spark, LinearModel(Coefficients(1, 2, 3, 4, 5), dictionary))

@@ -5,17 +5,18 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from flatworth.errors import BadSetting, EmptyInput, NotSaved
+from flatworth.errors import BadSetting, EmptyInput, MissingColumn, NotSaved
 from flatworth.models.linear import Coefficients, LinearModel
 from flatworth.models.store import ModelStore, load_model, save_model
-from flatworth.models.training import CANDIDATES, challenge, train_model
+from flatworth.models.training import CANDIDATES, challenge, retrain_behind_gate, train_model
 from flatworth.models.trees import TreeModel, boosted_trees, random_forest, train_and_test
 from flatworth.operators.dictionary import LABEL, Dictionary
 from flatworth.plans import training
 from flatworth.schemas import FLAT, PRICED_FLAT, STORED_LISTING
 from flatworth.sources.dataset import read_table
-from flatworth.sources.tables import listings_table
+from flatworth.sources.tables import ParquetTable, listings_table
 from tests.by_hand import complete_flats, design, held_out_errors, in_buckets, prices, solve
+from tests.odd_rows import odd_tables
 from tests.support import assert_same_rows, frame, rows_of, sample_data, simple_model
 
 FLATS = complete_flats()
@@ -58,6 +59,34 @@ def test_the_training_plan_reports_the_best_candidate(spark, odd_data):
     assert (report.rmse, report.mae, report.r2) == pytest.approx(expected, rel=1e-5)
 
 
+def test_further_numeric_columns_become_features_under_any_name(spark, tmp_path):
+    fields = {"key": "string", **STORED_LISTING, "area m.2": "double", "side": "int"}
+    extras = [(20.25 + n % 50, n % 3) for n in range(len(FLATS))]
+    rows = [("k", *flat[:4], int(400 * area) - side, RUN_DATE, area, side) for flat, (area, side) in zip(FLATS, extras)]
+    ParquetTable(spark, f"{tmp_path}/listings", fields, ["created_at"]).append(frame(spark, fields, rows))
+    train_model(listings_table(spark, f"{tmp_path}/listings").with_stored_columns(), f"{tmp_path}/model", RUN_DATE)
+    model = load_model(spark, f"{tmp_path}/model")
+    assert model.features == ("floor", "rooms", "area m.2", "side", "city_index", "street_index")
+    asked = frame(spark, {"side": "int", "area m.2": "double", **FLAT}, [(1, 100.0, "unseen", "", 1, 1)])
+    assert model.score(asked).first().prediction == pytest.approx(39_999, abs=30)
+    with pytest.raises(MissingColumn, match="side"):
+        model.score(asked.drop("side"))
+    with_text = ParquetTable(spark, f"{tmp_path}/listings", {**fields, "note": "string"})
+    with pytest.raises(BadSetting, match="note"):
+        train_model(with_text, f"{tmp_path}/model", RUN_DATE)
+
+
+def test_the_wider_plan_prices_like_plain_least_squares(spark, odd_data):
+    rows = [row for row in odd_tables()["flats"] if None not in row and row[5] >= date(2025, 3, 3)]
+    plain, age = design(rows, rows), [(RUN_DATE - row[5]).days for row in rows]
+    marks = plain[:, [1]] == np.arange(1, 11), plain[:, [2]] == np.arange(1, 4)
+    wide = np.column_stack([plain[:, :3], age, *marks, plain[:, 3:]])
+    tested = np.array([row[:5] in TEST for row in rows])
+    predictions = wide @ solve(wide[~tested], prices(rows)[~tested])
+    expected = [(*rows[n], wide[n, 1:].tolist(), float(predictions[n])) for n in np.flatnonzero(tested)]
+    assert_same_rows(training.train_with_extra_features(spark, odd_data), expected, rel=1e-4)
+
+
 def test_without_usable_rows_nothing_is_saved(spark, tmp_path):
     listings = listings_table(spark, f"{tmp_path}/listings")
     listings.append(frame(spark, STORED_LISTING, [("a", "x", None, 1, 1, RUN_DATE)]))
@@ -99,6 +128,25 @@ def test_a_version_serves_only_once_promoted_and_never_changes(spark, tmp_path):
         store.promote(9)
 
 
+def test_a_store_lets_go_of_versions_that_are_no_longer_used(spark, tmp_path):
+    store, model = ModelStore(spark, str(tmp_path)), simple_model(spark, 1)
+    loaded = [store.load(store.add(model)) for _ in range(5)]
+    assert store.load(5) is loaded[-1] and store.load(1) is not loaded[0]
+
+
+def test_only_a_version_that_is_no_worse_passes_the_gate(spark, odd_data, tmp_path):
+    store, listings = ModelStore(spark, str(tmp_path)), listings_table(spark, f"{odd_data}/flats.parquet")
+    best_on_test = Coefficients(*solve(design(TEST, FLATS), prices(TEST)))
+    store.add(LinearModel(best_on_test, Dictionary.fit(frame(spark, PRICED_FLAT, FLATS))), promote=True)
+    assert [retrain_behind_gate(store, listings, RUN_DATE, "monday") for _ in range(2)] == [2, 2]
+    with pytest.raises(EmptyInput):
+        retrain_behind_gate(store, listings, date(2030, 1, 1), "years later")
+    assert (store.current_id(), store.notes(2)["promoted"], list(store.saved_times())) == (1, False, [1, 2])
+    assert store.notes(2)["serving_rmse"] == pytest.approx(held_out_errors(TEST, TEST, FLATS)[2])
+    store.promote(2)
+    assert retrain_behind_gate(store, listings, RUN_DATE, "tuesday") == store.current_id() == 3
+
+
 def test_the_model_with_the_lower_test_error_is_current(spark, odd_data):
     champion, challenger = training.promote_better_model(spark, odd_data).collect()
     assert (champion.model_id, challenger.model_id, champion.n_test, challenger.n_test) == (7, 8, len(TEST), len(TEST))
@@ -124,6 +172,25 @@ def test_saved_trees_price_any_flat_within_the_training_range(spark, tmp_path, r
     assert prices(TRAIN).min() <= strange.prediction <= prices(TRAIN).max()
 
 
+@pytest.mark.parametrize("regressor", [random_forest, boosted_trees])
+def test_trees_learn_a_city_that_is_far_dearer_than_all_others(spark, regressor):
+    usual = {"Dearby": 100_000_000, **{f"Town {number}": 3_000_000 for number in range(9)}}
+    flats = [(city, f"Street {n % 7}", n % 9, n % 4, usual[city] + 1000 * n) for city in usual for n in range(99)]
+    model = TreeModel.fit(frame(spark, PRICED_FLAT, flats), regressor())
+    priced = model.score(frame(spark, FLAT, [(city, "Street 1", 2, 2) for city in usual]))
+    assert {row.city: row.prediction for row in priced.collect()} == pytest.approx(usual, rel=0.2)
+
+
+def test_a_forest_draws_from_single_listings_and_boosting_stops_on_the_validation_side(spark, monkeypatch):
+    flats, given = TRAIN + TRAIN[:1] * 2500, []
+    for regressor in random_forest(), boosted_trees():
+        monkeypatch.setattr(regressor, "fit", given.append)
+        TreeModel.fit(frame(spark, PRICED_FLAT, flats), regressor)
+    assert given[0].count() == len(flats)
+    sides = given[1].groupBy(boosted_trees().getValidationIndicatorCol()).sum("n_rows")
+    assert_same_rows(sides, [(False, len(in_buckets(flats, 0, 64))), (True, len(in_buckets(flats, 64, 80)))])
+
+
 def test_a_forest_depends_on_its_seed_but_not_on_the_layout(spark):
     listings, asked = frame(spark, PRICED_FLAT, TRAIN), frame(spark, PRICED_FLAT, TEST)
     runs = [(listings, 1), (listings.repartition(7), 1), (listings, 2)]
