@@ -1,13 +1,16 @@
 """Answering the request stream, alone or as part of the whole service."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatworth.frames import small_table
 from flatworth.models.store import ModelStore
+from flatworth.models.training import REPORT
 from flatworth.operators.listings import sent_between
 from flatworth.plans.inputs import LOAD_DATE, saved_models
 from flatworth.schemas import STORED_REPLY
@@ -21,6 +24,8 @@ from flatworth.streaming.service import PriceService
 
 MID_WEEK = datetime(2025, 4, 3, 12)
 
+_VERSION = {"run_date": "date", **REPORT, "serving_rmse": "double", "promoted": "boolean"}
+
 
 def score_requests_stream(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
     """Answer the request stream with the current model, on a topic and in a table, and show the table."""
@@ -71,7 +76,7 @@ def continuous_retrain_and_serve(
     """Replay the retained messages into a live service, and show which model answered each request.
 
     Loader, trainer and scorer run side by side and are never restarted. The replay waits for them at each
-    of ``pauses``, so every request meets a model that has learned all listings up to the pause before it.
+    of ``pauses``, so every request meets the version that stood the test at the pause before it.
     """
     work = new_workspace(spark, "live-service")
     listings, requests = (FolderTopic(spark, name, f"{work}/{name}-topic") for name in ("listings", "requests"))
@@ -87,6 +92,24 @@ def continuous_retrain_and_serve(
     return _traced(service.replies)
 
 
+def gated_retraining_stream(
+    spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE, days: int = 7
+) -> DataFrame:
+    """Replay the daily runs up to ``load_date``: each version's settings and test errors, and if it was promoted."""
+    work = new_workspace(spark, "daily-retraining")
+    listings, requests = (FolderTopic(spark, name, f"{work}/{name}-topic") for name in ("listings", "requests"))
+    service = PriceService.in_folder(work, listings, requests)
+    service.listings.append(read_table(spark, data_dir, "flats"))
+    midnights = [datetime.combine(load_date - timedelta(ago), time()) for ago in reversed(range(days))]
+    rows = []
+    for since, until in pairwise([None, *midnights]):
+        listings.restore(sent_between(read_messages(spark, data_dir, "listings"), since, until))
+        notes = service.models.notes(replace(service, today=until.date()).load_and_retrain())
+        saved = {**notes, **notes["settings"], "run_date": date.fromisoformat(notes["run_date"])}
+        rows.append([saved[name] for name in _VERSION])
+    return small_table(spark, _VERSION, rows)
+
+
 def _traced(replies: Table) -> DataFrame:
     return replies.read().select(
         F.col("request_offset").alias("msg_offset"),

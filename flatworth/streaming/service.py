@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -10,17 +11,20 @@ from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
 
+from flatworth.errors import EmptyInput, FitFailed
 from flatworth.frames import small_table
 from flatworth.functions.times import utc_today
 from flatworth.models.store import ModelStore
-from flatworth.models.training import fit_model
+from flatworth.models.training import fit_model, retrain_behind_gate
 from flatworth.operators.codec import encode
 from flatworth.sources.tables import Table, listings_table, quarantine_table, replies_table
 from flatworth.sources.topics import FolderTopic, Topic
 from flatworth.streaming.intake import ingest_listings
-from flatworth.streaming.runner import BatchReport, StreamOptions, start_job, subscribe
+from flatworth.streaming.runner import Batch, BatchReport, StreamOptions, start_job, subscribe
 from flatworth.streaming.scoring import score_requests, with_current_model
 
+log = logging.getLogger(__name__)
+
 _LOAD_NOTICE = {"batch_id": "bigint", "n_stored": "bigint"}
 
 
@@ -65,20 +69,24 @@ class PriceService:
         )
 
     def run_once(self) -> int:
-        """Load the waiting listings, retrain, and answer the waiting requests. Returns the new model's id."""
-        model_id = self._load_and_retrain()
+        """Load the waiting listings, fit the default settings, and answer the waiting requests with that model."""
+        self._load_waiting()
+        model_id = self.models.add(fit_model(self.listings, self._run_date()), promote=True)
         self._score(StreamOptions(f"{self.checkpoints}/scorer")).awaitTermination()
         return model_id
 
-    def retrain(self) -> int:
-        """Fit a model on the recent listings, save it, and take it into service."""
-        model_id = self.models.add(fit_model(self.listings, self.today or utc_today()))
-        self.models.promote(model_id)
-        return model_id
+    def load_and_retrain(self) -> int:
+        """The daily run: load the waiting listings and :meth:`retrain`, unless today's training has finished."""
+        self._load_waiting()
+        return self.retrain(f"daily {self._run_date()}")
+
+    def retrain(self, run: str) -> int:
+        """Tune and test a new version, and take it into service unless it is worse. Returns its id."""
+        return retrain_behind_gate(self.models, self.listings, self._run_date(), run)
 
     @contextmanager
     def running(self, cadence: str = "10 seconds", retrain_every: str = "1 hour") -> Iterator[RunningJobs]:
-        """Run all three jobs until the block ends. The scorer takes up each new model with its next batch.
+        """Run all three jobs until the block ends. The scorer takes up each promoted model with its next batch.
 
         The loader posts a notice for every batch that it stores. The trainer is a stream of those
         notices, so it runs at its own pace and only when there is something new to learn.
@@ -91,21 +99,30 @@ class PriceService:
             if n_stored := report.counts["stored"]:
                 notices.send(encode(small_table(spark, _LOAD_NOTICE, [(report.batch_id, n_stored)]), _LOAD_NOTICE))
 
+        def retrain(batch: Batch) -> dict[str, int]:
+            try:
+                return {"model": self.retrain(batch.delivery)}
+            except (EmptyInput, FitFailed) as error:
+                log.warning("version %s stays in service, as training failed: %s", self.models.current_id(), error)
+                return {"failed": 1}
+
         if self.models.current_id() is None:
-            self._load_and_retrain()
+            self.load_and_retrain()
         with ExitStack() as started:
             loader = self._load(StreamOptions(f"{self.checkpoints}/loader", cadence, on_batch=announce))
             started.callback(loader.stop)
             schedule = StreamOptions(f"{self.checkpoints}/trainer", retrain_every)
-            trainer = start_job("retrain", subscribe(notices, schedule), schedule, lambda _: {"model": self.retrain()})
+            trainer = start_job("retrain", subscribe(notices, schedule), schedule, retrain)
             started.callback(trainer.stop)
             scorer = self._score(StreamOptions(f"{self.checkpoints}/scorer", cadence))
             started.callback(scorer.stop)
             yield RunningJobs(loader, trainer, scorer)
 
-    def _load_and_retrain(self) -> int:
+    def _run_date(self) -> date:
+        return self.today or utc_today()
+
+    def _load_waiting(self) -> None:
         self._load(StreamOptions(f"{self.checkpoints}/loader")).awaitTermination()
-        return self.retrain()
 
     def _load(self, options: StreamOptions) -> StreamingQuery:
         return ingest_listings(self.listings_topic, self.listings, self.quarantine, options, self.today)

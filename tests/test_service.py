@@ -1,22 +1,24 @@
 """The whole service: loader, trainer and scorer together."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
 from flatworth.plans import inputs_sql, serving
 from flatworth.plans.inputs import LOAD_DATE
-from flatworth.sources.dataset import replay_topic
+from flatworth.schemas import MESSAGE
+from flatworth.sources.dataset import read_messages, replay_topic
+from flatworth.sources.topics import FolderTopic
 from flatworth.streaming.service import PriceService
-from tests.by_hand import complete_flats, design, prices, solve
-from tests.support import rows_of, run_sql
+from tests.by_hand import complete_flats, design, in_buckets, prices, solve
+from tests.support import assert_same_rows, frame, message, rows_of, run_sql, simple_model
 
 
-def expected_prices(data, listings_sent="true", requests_sent="true"):
+def expected_prices(data, listings_sent="true", requests_sent="true", since=date(2025, 3, 10)):
     """The training rows, and by offset the least-squares prices, for the messages that meet two conditions."""
     stored = f"{inputs_sql.PRICED_FLAT} AND {inputs_sql.NAMES_FIT} AND {listings_sent}"
-    train = complete_flats(date(2025, 3, 10))
+    train = complete_flats(since)
     train += rows_of(run_sql(data, f"SELECT {inputs_sql.VALUES} FROM {inputs_sql.LISTINGS} WHERE {stored}"))
     sql = f"SELECT city, street, floor, rooms, msg_offset FROM {inputs_sql.PRICEABLE} WHERE {requests_sent}"
     asked = rows_of(run_sql(data, sql))
@@ -51,12 +53,69 @@ def test_a_live_service_starts_from_an_empty_table(spark, odd_data, tmp_path):
     assert service.replies.read().count() == len(expected_prices(odd_data)[1])
 
 
-def test_a_live_service_takes_each_new_model_into_use(spark, odd_data):
-    replies = serving.continuous_retrain_and_serve(spark, odd_data).collect()
+class TunedByHand:
+    """The better of the nearly unpenalized fits with and without intercept, refitted on the training buckets."""
+
+    def __init__(self, flats):
+        self.flats = flats
+        self.fit_intercept = min((False, True), key=lambda choice: self._fit(choice, 64).rmse(flats, 64, 80))
+        self._fit(self.fit_intercept, 80)
+
+    def _fit(self, fit_intercept, end):
+        rows = in_buckets(self.flats, 0, end)
+        self.weights = solve(design(rows, self.flats) * [fit_intercept, 1, 1, 1, 1], prices(rows))
+        return self
+
+    def predict(self, flats):
+        return design(flats, self.flats) @ self.weights
+
+    def rmse(self, flats, first=80, end=100):
+        rows = in_buckets(flats, first, end)
+        return np.sqrt(np.mean((prices(rows) - self.predict(rows)) ** 2))
+
+
+def test_a_live_service_answers_with_the_last_version_that_passed_its_test(spark, odd_data):
     early = f"sent_at < TIMESTAMP '{serving.MID_WEEK}'"
-    by_model = {1: expected_prices(odd_data, "false", early)[1], 2: expected_prices(odd_data, early, f"NOT {early}")[1]}
-    assert len(replies) == sum(map(len, by_model.values()))
-    for model_id, expected in by_model.items():
-        priced = {row.msg_offset: row.prediction for row in replies if row.model_id == model_id}
-        assert expected and priced == pytest.approx(expected, abs=50)
+    first, second = (TunedByHand(expected_prices(odd_data, sent)[0]) for sent in ("false", early))
+    later = (2, second) if second.rmse(second.flats) <= first.rmse(second.flats) else (1, first)
+    sql = f"SELECT city, street, floor, rooms, msg_offset, id, {early} FROM {inputs_sql.PRICEABLE}"
+    expected = []
+    for *flat, offset, request_id, is_early in rows_of(run_sql(odd_data, sql)):
+        model_id, model = (1, first) if is_early else later
+        expected.append((offset, request_id, model_id, float(model.predict([flat])[0])))
+    assert_same_rows(serving.continuous_retrain_and_serve(spark, odd_data), expected, rel=1e-5)
     assert not spark.streams.active
+
+
+def test_each_scheduled_retraining_saves_its_errors_and_can_replace_the_serving_version(spark, odd_data, tmp_path):
+    listings, requests = (FolderTopic(spark, name, f"{tmp_path}/{name}-topic") for name in ("listings", "requests"))
+    service = PriceService.in_folder(str(tmp_path), listings, requests, LOAD_DATE)
+    service.models.add(simple_model(spark, -1e9), promote=True)
+    with service.running("100 milliseconds", "100 milliseconds") as jobs:
+        too_few = frame(spark, MESSAGE, [message(-99, {"city": "a"})])
+        for messages, serving_id in (too_few, 1), (read_messages(spark, odd_data, "listings"), 2):
+            listings.restore(messages)
+            jobs.loader.processAllAvailable()
+            jobs.trainer.processAllAvailable()
+            assert service.models.current_id() == serving_id
+        requests.restore(read_messages(spark, odd_data, "requests"))
+        jobs.scorer.processAllAvailable()
+    assert rows_of(service.replies.read().select("model_id").distinct()) == [(2,)]
+    flats = rows_of(service.listings.read().dropna().drop("created_at"))
+    test = in_buckets(flats, 80, 100)
+    errors, notes = prices(test) - TunedByHand(flats).predict(test), service.models.notes(2)
+    expected = np.sqrt(np.mean(errors**2)), np.abs(errors).mean(), 1 - np.mean(errors**2) / prices(test).var()
+    assert (notes["rmse"], notes["mae"], notes["r2"]) == pytest.approx(expected, rel=1e-4)
+
+
+def test_daily_retraining_never_promotes_a_worse_version(spark, odd_data):
+    versions, in_service = serving.gated_retraining_stream(spark, odd_data, date(2025, 4, 3), days=3).collect(), None
+    assert [version.run_date.day for version in versions] == [1, 2, 3]
+    for version in versions:
+        since = version.run_date - timedelta(28)
+        flats, _ = expected_prices(odd_data, f"sent_at < DATE '{version.run_date}'", since=since)
+        model, rival = TunedByHand(flats), in_service and in_service.rmse(flats)
+        assert (version.n_train, version.n_test) == (len(in_buckets(flats, 0, 80)), len(in_buckets(flats, 80, 100)))
+        assert (version.rmse, version.serving_rmse) == pytest.approx((model.rmse(flats), rival), rel=1e-5)
+        assert version.promoted == (rival is None or model.rmse(flats) <= rival)
+        in_service = model if version.promoted else in_service
