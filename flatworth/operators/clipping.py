@@ -1,7 +1,8 @@
 """Each city's plausible prices, found by dropping the extreme ones until none is left.
 
-A city whose distinct prices fit one task is settled there in one go. Larger cities repeat
-distributed passes. Both ways use whole numbers, so a price exactly on the limit always stays.
+Cities that clearly lose nothing, as nearly all misspelled ones, are settled by one aggregation. Of the others,
+a city whose distinct prices fit one task is settled there in one go, and larger cities repeat distributed passes
+until each is settled. Both ways use whole numbers, so a price exactly on the limit always stays.
 """
 
 import math
@@ -13,11 +14,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.frames import named
+from flatworth.frames import named, union_all
 from flatworth.functions.conditions import filled
 from flatworth.scaling.lookup import lookup
 from flatworth.scaling.sizing import Measured, checkpointed, pin
-from flatworth.scaling.skew import split_oversized
+from flatworth.session import task_rows
 
 # Ship this module's helpers with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,9 +32,39 @@ _HALF_BITS = 32
 def clip_until_stable(listings: DataFrame) -> DataFrame:
     """Per city, drop prices over three deviations from the mean again and again, and sum up those that stay."""
     prices = pin(listings.where(filled(["city", "price"])).groupBy("city", "price").agg(F.count("*").alias("n")))
-    ordinary, oversized, _ = split_oversized(prices, ["city"])
-    clipped = _clip_in_tasks(ordinary)
-    return clipped if oversized is None else clipped.unionByName(_clip_in_passes(checkpointed(oversized)))
+    untouched = _summarize(prices.frame, n_rows=F.sum("n"), n_rounds=F.lit(0))
+    cities = pin(untouched.withColumn("stable", _is_clearly_stable()))
+    in_doubt = cities.subset(cities.frame.where(~F.col("stable")).select("city", "n_prices"))
+    doubtful = lookup(prices.frame, in_doubt, ["city"])
+    fits_task = F.col("n_prices") <= task_rows(listings.sparkSession)
+    parts = [_report(cities.frame.where("stable")), _clip_in_tasks(doubtful.where(fits_task))]
+    if not prices.fits_task:
+        parts.append(_clip_in_passes(checkpointed(doubtful.where(~fits_task).drop("n_prices"))))
+    return union_all(parts)
+
+
+def _summarize(prices: DataFrame, **history: Column) -> DataFrame:
+    summary = {"n_prices": F.count("*"), "min_price": F.min("price"), "max_price": F.max("price")}
+    return prices.groupBy("city").agg(*named({"sums": _power_sums(), **summary, **history}))
+
+
+def _is_clearly_stable() -> Column:
+    """Whether a summarized city loses no price, by a margin that rounding cannot bridge.
+
+    None of n values lies more than the root of n - 1 deviations from their mean, which settles all rare cities.
+    """
+    n, total, upper, mixed, lower = (F.col("sums")[place].cast("double") for place in range(5))
+    mean, mean_square = total / n, (upper * 4.0**_HALF_BITS + 2 * mixed * 2.0**_HALF_BITS + lower) / n
+    farthest = F.greatest(F.col("max_price") - mean, mean - F.col("min_price"))
+    margin = 1e-12 * (upper * 4.0**_HALF_BITS + lower) / n
+    within = farthest**2 + margin < CLIP_DEVIATIONS**2 * (mean_square - mean**2)
+    return (F.col("n_prices") == 1) | (n <= CLIP_DEVIATIONS**2 + 1) | within
+
+
+def _report(cities: DataFrame) -> DataFrame:
+    n_kept, total = F.col("sums")[0].cast("bigint"), F.col("sums")[1].cast("double")
+    settled = cities.withColumns({"n_kept": n_kept, "mean_price": total / n_kept})
+    return settled.select("city", "n_rows", "n_kept", "n_rounds", "mean_price", "min_price", "max_price")
 
 
 def _limits(n: int, total: int, squares: int) -> tuple[int, int]:
@@ -84,23 +115,21 @@ def _clip_in_passes(prices: DataFrame) -> DataFrame:
             limits.append({"low": low, "high": high})
         return pa.array(limits)
 
-    summary = named({"sums": _power_sums(), "min_price": F.min("price"), "max_price": F.max("price")})
-    limits = find_limits("sums")
     removes = (F.col("min_price") < F.col("limits.low")) | (F.col("max_price") > F.col("limits.high"))
     stays = F.col("price").between(F.greatest("min_price", "limits.low"), F.least("max_price", "limits.high"))
 
     def summarize(kept: DataFrame, **history: Column) -> Measured:
-        cities = kept.groupBy("city").agg(*summary, *named(history))
-        return pin(cities.withColumn("limits", limits).withColumn("removes", removes), goes_on=F.bool_or("removes"))
-
-    cities = summarize(prices, n_rows=F.sum("n"), n_rounds=F.lit(0))
-    n_rounds = F.max(F.col("n_rounds") + F.col("removes").cast("int"))
-    while cities.totals["goes_on"]:
-        cities = summarize(lookup(prices, cities, ["city"]).where(stays), n_rows=F.max("n_rows"), n_rounds=n_rounds)
-
-    n_kept, total = F.col("sums")[0].cast("bigint"), F.col("sums")[1].cast("double")
-    settled = cities.frame.withColumns({"n_kept": n_kept, "mean_price": total / n_kept})
-    return settled.select("city", "n_rows", "n_kept", "n_rounds", "mean_price", "min_price", "max_price")
+        cities = _summarize(kept, **history).withColumn("limits", find_limits("sums")).withColumn("removes", removes)
+        return pin(cities, n_open=F.count_if("removes"))
+
+    cities, settled = summarize(prices, n_rows=F.sum("n"), n_rounds=F.lit(0)), []
+    while cities.totals["n_open"]:
+        kept = lookup(prices, cities, ["city"]).where(F.col("removes") & stays)
+        if cities.totals["n_open"] < cities.n_rows:
+            settled.append(cities.frame.where(~F.col("removes")))
+            prices = checkpointed(kept.select(*prices.columns))
+        cities = summarize(kept, n_rows=F.max("n_rows"), n_rounds=F.max("n_rounds") + 1)
+    return _report(union_all([*settled, cities.frame]))
 
 
 def _power_sums() -> Column:

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from flatworth.operators import clipping
 from flatworth.operators.city_names import match_official_cities
 from flatworth.operators.clipping import clip_until_stable
 from flatworth.operators.copies import with_stable_ids
@@ -63,6 +64,16 @@ def test_clipping_is_exact_on_the_limit_and_at_the_ends_of_the_number_range(spar
     assert_same_rows(result, [(city, *clip(prices)) for city, prices in cities.items()])
 
 
+def test_only_cities_that_may_lose_a_price_are_clipped_one_by_one(spark, monkeypatch):
+    cities = {"even": range(1000, 1050), "misspelled": [1, 10**12], "with a mistake": [*range(1000, 1050), 10**9]}
+    rows, handed_on = [(city, price) for city, prices in cities.items() for price in prices], []
+    clip_in_tasks = clipping._clip_in_tasks
+    monkeypatch.setattr(clipping, "_clip_in_tasks", lambda prices: handed_on.append(prices) or clip_in_tasks(prices))
+    result = clip_until_stable(frame(spark, {"city": "string", "price": "bigint"}, rows))
+    assert_same_rows(result, [(city, *clip(list(prices))) for city, prices in cities.items()])
+    assert rows_of(handed_on[0].select("city").distinct()) == [("with a mistake",)]
+
+
 def test_every_city_of_the_listings_is_clipped(spark, odd_data):
     cities = defaultdict(list)
     for city, _, _, _, price, _ in odd_tables()["flats"]:
