@@ -35,6 +35,7 @@ _ARGUMENTS = {
     "--model": _required("FOLDER", "the model folder"),
     "--models": _required("FOLDER", "the store of model versions"),
     "--spark-ml": _required("FOLDER", "the folder of a Spark ML PipelineModel"),
+    "--with-indexers": {"action": "store_true", "help": "keep labels in indexers; fails if they are too many"},
     "--trained-on": {"metavar": "TABLE", "help": "the listings as they were when the model was trained"},
     "--mart": _required("FOLDER", "the stored mart"),
     "--into": _required("FOLDER", "the table that this job keeps"),
@@ -66,11 +67,12 @@ _COMMANDS = {
     commands.serve: [*_SERVICE, "--checkpoint", "--cadence", "--retrain-every", "--date"],
     commands.backfill: ["--topic", "--table", "--from", "--before"],
     commands.refresh_mart: ["--table", "--mart", *_WINDOW],
-    commands.export_model: ["--model", "--spark-ml"],
+    commands.export_model: ["--model", "--spark-ml", "--with-indexers"],
     commands.import_model: ["--spark-ml", "--model", "--trained-on", *_WINDOW],
     commands.plan: ["name", "--data", "--output", "--run-date", "--load-date"],
     monitors.archive: ["--topic", "--into", *_STREAM],
     monitors.current_listings: ["--topic", "--into", "--quarantine", *_STREAM],
+    monitors.layers: ["--table", "--topic", "--into", *_STREAM],
     monitors.hourly_prices: ["--topic", "--into", *_STREAM],
     monitors.model_error: ["--topic", "--model", "--into", *_STREAM],
     monitors.unique_requests: ["--topic", "--into", *_STREAM],

@@ -4,12 +4,13 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from flatworth.cli.addresses import open_topic
+from flatworth.cli.addresses import open_listings, open_topic
 from flatworth.cli.commands import stream_options
 from flatworth.models.store import load_model
 from flatworth.schemas import REQUEST
 from flatworth.sources.tables import ParquetTable, quarantine_table
 from flatworth.streaming.intake import archive_messages, raw_layer
+from flatworth.streaming.layers import LayeredListings
 from flatworth.streaming.learning import DailyModelError
 from flatworth.streaming.listings import CurrentListings, HourlyCityPrices
 from flatworth.streaming.matching import RequestMatches
@@ -28,6 +29,12 @@ def current_listings(spark: SparkSession, args: Namespace) -> None:
     CurrentListings(spark, args.into).follow(topic, quarantine, stream_options(args)).awaitTermination()
 
 
+def layers(spark: SparkSession, args: Namespace) -> None:
+    """Keep the raw, cleaned and mart layers of the stored listings and the listings topic."""
+    flats, topic = open_listings(spark, args.table).read(), open_topic(spark, args.topic)
+    LayeredListings(spark, args.into).follow(flats, topic, stream_options(args)).awaitTermination()
+
+
 def hourly_prices(spark: SparkSession, args: Namespace) -> None:
     """Keep the number and prices of new listings for each city and hour."""
     HourlyCityPrices(spark, args.into).follow(open_topic(spark, args.topic), stream_options(args)).awaitTermination()

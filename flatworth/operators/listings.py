@@ -4,6 +4,7 @@ Senders' ids collide, so a listing is one combination of id, city, street, floor
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -30,14 +31,8 @@ def build_clean_layer(messages: DataFrame, layer: SnapshotTable, rejects: Snapsh
 
     A good message has all six fields, a positive price, and names that fit the table once their padding is tidied.
     """
-    rules = [
-        *complete(LISTING),
-        *(Rule(name, "empty", F.col(name) == "") for name in NAMES),
-        *map(fits_column, NAMES),
-        Rule("price", "not_positive", F.col("price") <= 0),
-    ]
-    tidied = decode(messages, LISTING).withColumns({name: squeeze_padding(name) for name in NAMES})
-    with cached(screen(tidied, rules).drop("msg_key", "readable")) as screened:
+    judged = tidy_and_screen(decode(messages, LISTING), complete(LISTING))
+    with cached(judged.drop("msg_key", "readable")) as screened:
         n_rejected = rejects.replace(rejected(screened).select("msg_offset", "field", "reason", "payload"))
         listings = (
             accepted(screened)
@@ -49,6 +44,17 @@ def build_clean_layer(messages: DataFrame, layer: SnapshotTable, rejects: Snapsh
     log.info("cleaned layer: %d listings, %d messages rejected", n_listings, n_rejected)
 
 
+def tidy_and_screen(listings: DataFrame, first_rules: Sequence[Rule]) -> DataFrame:
+    """Tidy the padding of names, then screen by ``first_rules``, for names that fit, and for a positive price."""
+    rules = [
+        *first_rules,
+        *(Rule(name, "empty", F.col(name) == "") for name in NAMES),
+        *map(fits_column, NAMES),
+        Rule("price", "not_positive", F.col("price") <= 0),
+    ]
+    return screen(listings.withColumns({name: squeeze_padding(name) for name in NAMES}), rules)
+
+
 def price_periods(messages: DataFrame) -> DataFrame:
     """Each listing's prices as numbered periods from ``valid_from`` to ``valid_to``; the last is open.
 

@@ -1,6 +1,7 @@
 """The results of :mod:`flatworth.plans.loading` in DuckDB SQL."""
 
-from flatworth.plans.inputs_sql import LISTINGS, NAMES_FIT, PRICED_FLAT, REQUESTS, VALUES, WHOLE_FLAT
+from flatworth.plans.inputs_sql import LISTINGS, NAMES_FIT, PRICED_FLAT, REPLIES, REQUESTS, VALUES, WHOLE_FLAT
+from flatworth.schemas import LISTING, REPLY, REQUEST
 
 _ALL_MESSAGES = """(
     SELECT 'listings' AS topic, * FROM listing_messages
@@ -78,3 +79,18 @@ BACKFILL_LISTING_DAYS = f"""
     GROUP BY created_at"""
 
 LISTINGS_DATABASE_ROUND_TRIP = f"SELECT * FROM flats WHERE {NAMES_FIT}"
+
+PAYLOAD_SCHEMA_REPORT = f"""
+    WITH objects AS (
+        SELECT *, count(*) OVER (PARTITION BY topic) AS n_readable FROM (
+            SELECT 'listings' AS topic, {list(LISTING)} AS declared, msg_offset, document FROM {LISTINGS}
+            UNION ALL SELECT 'requests', {list(REQUEST)}, msg_offset, document FROM {REQUESTS}
+            UNION ALL SELECT 'replies', {list(REPLY)}, msg_offset, document FROM {REPLIES})
+        WHERE document IS NOT NULL)
+    SELECT topic, key AS member,
+        CASE WHEN type NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN replace(lower(type), 'varchar', 'string')
+            WHEN type <> 'DOUBLE' AND TRY_CAST(value AS BIGINT) IS NOT NULL THEN 'integer'
+            ELSE 'number' END AS json_type,
+        count(*) AS n_messages, count(*) / max(n_readable) AS share, min(msg_offset) AS first_offset,
+        list_contains(declared, key) AS is_declared
+    FROM objects, json_each(document) GROUP BY ALL"""

@@ -3,16 +3,21 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flatworth.frames import union_all
 from flatworth.functions.times import day_of
 from flatworth.operators.codec import decode
 from flatworth.operators.marts import RollingPriceMart, address_prices, weekly_prices
+from flatworth.operators.point_in_time import levels_when_sent
 from flatworth.operators.sketches import distinct_names_by_window, price_quantiles
-from flatworth.plans.inputs import LOAD_DATE, RUN_DATE, as_table
+from flatworth.plans.inputs import LOAD_DATE, REPLAY_BATCHES, RUN_DATE, as_table, decoded_requests
 from flatworth.schemas import PRICED_FLAT
 from flatworth.session import new_workspace
-from flatworth.sources.dataset import read_messages, read_table
+from flatworth.sources.dataset import read_messages, read_table, replay_topic
 from flatworth.sources.tables import SnapshotTable
+from flatworth.streaming.layers import LayeredListings
+from flatworth.streaming.runner import StreamOptions
 
 
 def street_price_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +38,22 @@ def refresh_price_mart(
     return mart.read()
 
 
+def raw_to_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the stored listings and the listings topic through the raw and cleaned layers, and show the price mart."""
+    work = new_workspace(spark, "layers")
+    layers, source = LayeredListings(spark, work), replay_topic(spark, data_dir, "listings", REPLAY_BATCHES)
+    layers.follow(read_table(spark, data_dir, "flats"), source, StreamOptions(f"{work}/checkpoint")).awaitTermination()
+    return layers.mart()
+
+
+def point_in_time_market_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four-week price levels of each request's city and address, as they were known when it was sent."""
+    end_of_day = F.date_add("created_at", 1).cast("timestamp_ntz")
+    stored = read_table(spark, data_dir, "flats").withColumn("known_at", end_of_day)
+    posted = decode(read_messages(spark, data_dir, "listings"), PRICED_FLAT).withColumn("known_at", F.col("sent_at"))
+    return as_table(levels_when_sent(decoded_requests(spark, data_dir), union_all([stored, posted])), "market-features")
+
+
 def city_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's weekly median price by number of rooms, and how it moves."""
     return weekly_prices(read_table(spark, data_dir, "flats"))

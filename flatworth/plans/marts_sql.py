@@ -1,6 +1,6 @@
 """The exact results of :mod:`flatworth.plans.marts` in DuckDB SQL."""
 
-from flatworth.plans.inputs_sql import LISTINGS
+from flatworth.plans.inputs_sql import LISTINGS, PRICED_FLAT, REQUESTS, VALUES
 
 _HAS_ADDRESS_AND_PRICE = "city IS NOT NULL AND street IS NOT NULL AND price IS NOT NULL"
 
@@ -29,3 +29,33 @@ CITY_PRICE_TREND = """
     FROM weeks w
     JOIN weeks past ON past.city = w.city AND past.rooms = w.rooms AND w.week_start - past.week_start BETWEEN 0 AND 21
     GROUP BY w.city, w.rooms, w.week_start, w.n_listings, w.median_price"""
+
+RAW_TO_MART_STREAM = f"""
+    WITH tidied AS (
+        SELECT * EXCLUDE (city, street), trim(regexp_replace(COLUMNS('^city|street$'), '[ \\t\\r\\n\\xA0]+', ' ', 'g'))
+        FROM (
+            SELECT false AS streamed, 0 AS id, {VALUES} FROM flats
+            UNION ALL BY NAME SELECT true AS streamed, id, {VALUES}, sent_at, msg_offset FROM {LISTINGS})),
+    listings AS (
+        SELECT * FROM tidied
+        WHERE id IS NOT NULL AND {PRICED_FLAT} AND price > 0
+            AND length(city) BETWEEN 1 AND 100 AND length(street) BETWEEN 1 AND 100
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY id, city, street, floor, rooms, CASE WHEN NOT streamed THEN price END
+            ORDER BY sent_at DESC, msg_offset DESC))
+    SELECT city, street, count(*) AS n_listings, count(*) FILTER (streamed) AS n_streamed, avg(price) AS mean_price,
+        median(CAST(price AS DOUBLE)) AS median_price
+    FROM listings GROUP BY ALL"""
+
+POINT_IN_TIME_MARKET_FEATURES = f"""
+    SELECT r.msg_offset, count(l.price) AS n_city, avg(l.price) AS city_mean_price,
+        count(l.price) FILTER (l.street = r.street) AS n_address,
+        avg(l.price) FILTER (l.street = r.street) AS address_mean_price
+    FROM (SELECT * FROM {REQUESTS} WHERE city IS NOT NULL AND street IS NOT NULL) r
+    LEFT JOIN (
+        SELECT * FROM (
+            SELECT city, street, price, CAST(created_at + 1 AS TIMESTAMP) AS known_at FROM flats
+            UNION ALL SELECT city, street, price, sent_at FROM {LISTINGS})
+        WHERE {_HAS_ADDRESS_AND_PRICE}) l
+    ON l.city = r.city AND l.known_at < r.sent_at AND l.known_at >= r.sent_at - INTERVAL 672 HOURS
+    GROUP BY r.msg_offset"""

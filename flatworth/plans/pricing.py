@@ -1,15 +1,17 @@
 """Applying and judging the saved models in batch."""
 
+import logging
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatworth.models.evaluation import compare_models, evaluate_segments
 from flatworth.models.linear import ModelFamily
 from flatworth.models.pricing import legacy_prices, most_underpriced, price_ranges, reprice
-from flatworth.models.spark_ml import encodes_names, to_spark_ml
+from flatworth.models.spark_ml import ExportedModel
 from flatworth.models.store import load_model, save_model
+from flatworth.operators.imputation import NUMBERS, fill_numbers, typical_numbers
 from flatworth.operators.marts import comparable_prices
 from flatworth.operators.quality import feature_drift
 from flatworth.plans.inputs import (
@@ -20,9 +22,13 @@ from flatworth.plans.inputs import (
     recent_listings,
     saved_models,
 )
+from flatworth.scaling.sizing import pin
+from flatworth.schemas import FLAT
 from flatworth.session import new_workspace
 from flatworth.sources.dataset import read_table
 
+log = logging.getLogger(__name__)
+
 
 def score_listings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprice every stored listing with the current model, and store the result."""
@@ -57,11 +63,10 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spark_ml_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the current model in Spark ML's own format, load it with Spark ML, and let that price every request."""
-    model, path = saved_models(spark, data_dir).current(), new_workspace(spark, "spark-ml-model")
-    to_spark_ml(spark, model).save(path)
-    loaded, requests = PipelineModel.load(path), priceable_requests(spark, data_dir)
-    priced = loaded.transform(requests if encodes_names(loaded) else model.dictionary.encode(requests))
+    """Export the current model for Spark ML with its labels, and price every request from that folder alone."""
+    path = new_workspace(spark, "spark-ml-model")
+    ExportedModel.of(spark, saved_models(spark, data_dir).current()).save(path)
+    priced = ExportedModel.load(spark, path).transform(priceable_requests(spark, data_dir))
     return priced.select("msg_offset", "prediction")
 
 
@@ -72,6 +77,17 @@ def price_range_for_requests(spark: SparkSession, data_dir: str, run_date: date
     return ranges.select("msg_offset", "prediction", "price_low", "price_high", "n_errors")
 
 
+def impute_missing_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Save the typical floor and rooms of each place, fill them into incomplete requests, and price all requests."""
+    typical = as_table(typical_numbers(recent_listings(spark, data_dir, run_date)), "typical-numbers")
+    readable = decoded_requests(spark, data_dir).where("readable").select("msg_offset", *FLAT)
+    requests = pin(readable, **{number: F.count_if(F.isnull(number)) for number in NUMBERS})
+    n_filled = [0, 0] if typical.isEmpty() else [requests.totals[number] for number in NUMBERS]
+    log.info("filled in %d floors and %d room counts", *n_filled)
+    priced = saved_models(spark, data_dir).current().score(fill_numbers(requests.frame, typical))
+    return priced.select("msg_offset", *NUMBERS, "basis", "prediction")
+
+
 def comparable_price(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Price each readable request without a model, by the median of comparable recent listings."""
     requests = decoded_requests(spark, data_dir).where("readable")

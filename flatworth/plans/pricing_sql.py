@@ -98,3 +98,18 @@ REQUEST_FEATURE_DRIFT = f"""
     FROM asked
     FULL JOIN (SELECT * FROM baseline, (SELECT DISTINCT sent_date FROM asked)) USING (sent_date, feature, value)
     GROUP BY ALL"""
+
+_TYPICAL = "quantile_disc(floor, 0.5) AS floor, quantile_disc(rooms, 0.5) AS rooms"
+_FILLED_IN = f"""(
+    SELECT r.msg_offset, r.city, r.street,
+        coalesce(r.floor, a.floor, c.floor, o.floor) AS floor, coalesce(r.rooms, a.rooms, c.rooms, o.rooms) AS rooms,
+        CASE WHEN r.floor IS NOT NULL AND r.rooms IS NOT NULL THEN NULL
+            WHEN a.city IS NOT NULL THEN 'address' WHEN c.city IS NOT NULL THEN 'city' ELSE 'all' END AS basis
+    FROM {REQUESTS} r
+    LEFT JOIN (SELECT city, street, {_TYPICAL} FROM {RECENT} GROUP BY ALL HAVING count(*) >= 30) a
+        ON a.city = r.city AND a.street = r.street
+    LEFT JOIN (SELECT city, {_TYPICAL} FROM {RECENT} GROUP BY ALL HAVING count(*) >= 30) c ON c.city = r.city
+    CROSS JOIN (SELECT {_TYPICAL} FROM {RECENT}) o
+    WHERE r.readable)"""
+
+IMPUTE_MISSING_FEATURES = f"SELECT msg_offset, floor, rooms, basis, prediction FROM {scored(_FILLED_IN)}"

@@ -39,6 +39,8 @@ _ARROW_TYPES = {
 
 def sample_data(scale: str) -> str:
     """The folder of generated tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise LookupError("this test needs sample data; set TEST_DATA_DIR to the folder that holds sf0.001")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

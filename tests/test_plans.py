@@ -18,11 +18,13 @@ SIZE_DEPENDENT = [
     "comparable_price",
     "evaluate_saved_models",
     "extend_saved_dictionary",
+    "impute_missing_features",
     "index_categories_keep",
     "late_message_report",
     "listing_price_history",
     "match_requests_to_replies_stream",
     "most_underpriced_listings",
+    "point_in_time_market_features",
     "price_outliers",
     "price_range_for_requests",
     "request_feature_drift",
@@ -49,12 +51,11 @@ def comparisons(request, spark, odd_data, no_data):
     inputs = {
         "odd rows": (spark, odd_data),
         "odd rows as if large": (cramped, odd_data),
-        "sample data": (spark, sample_data("sf0.001")),
         "empty tables": (spark, no_data),
     }
 
     def compare(name, data):
-        session, data_dir = inputs[data]
+        session, data_dir = (spark, sample_data("sf0.001")) if data == "sample data" else inputs[data]
         assert_matches_sql(PLANS[name](session, data_dir), data_dir, sql_of(PLANS[name]))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -10,16 +10,17 @@ import pytest
 from flatworth.models.store import ModelStore, load_model
 from flatworth.operators.codec import decode
 from flatworth.operators.validation import complete, storable, strict
-from flatworth.plans import inputs_sql, loading_sql, monitoring, monitoring_sql, serving_sql
-from flatworth.plans.drills import UnreachableTopic, await_outage, stop_before_progress_is_recorded
+from flatworth.plans import inputs_sql, loading_sql, marts_sql, monitoring, monitoring_sql, serving_sql
+from flatworth.plans.drills import PlannedOutage, UnreachableTopic, await_outage, stop_before_progress_is_recorded
 from flatworth.plans.inputs import LOAD_DATE, saved_models
 from flatworth.schemas import FLAT, LISTING, MESSAGE, REPLY, REQUEST, STORED_LISTING, STORED_REPLY
 from flatworth.sources.database import Database, DatabaseTable
-from flatworth.sources.dataset import TOPIC_TABLES
+from flatworth.sources.dataset import TOPIC_TABLES, read_table, replay_topic
 from flatworth.sources.tables import ParquetTable, listings_table, quarantine_table, replies_table
 from flatworth.sources.topics import FolderTopic
 from flatworth.streaming import intake
 from flatworth.streaming.intake import Intake, ingest_listings
+from flatworth.streaming.layers import LayeredListings
 from flatworth.streaming.learning import DailyModelError, fit_incrementally
 from flatworth.streaming.listings import CurrentListings, HourlyCityPrices
 from flatworth.streaming.matching import RequestMatches
@@ -140,6 +141,25 @@ def test_current_listings(spark, odd_data, tmp_path, topics, quarantine, run_wit
     assert n_merged + quarantine.read().count() == len(odd_tables()["listing_messages"])
 
 
+def test_layers_agree_again_after_a_stop_between_two_of_them(spark, odd_data, tmp_path, options, monkeypatch):
+    flats, source = read_table(spark, odd_data, "flats"), replay_topic(spark, odd_data, "listings")
+    stopping, restarted = (LayeredListings(spark, str(tmp_path)) for _ in range(2))
+    merge = stopping._mart.merge
+
+    def merge_only_the_flats(rows, delivery):
+        if delivery != "flats":
+            raise PlannedOutage("stopped before the mart")
+        merge(rows, delivery)
+
+    monkeypatch.setattr(stopping._mart, "merge", merge_only_the_flats)
+    await_outage(stopping.follow(flats, source, options))
+    restarted.follow(flats, source, options).awaitTermination()
+    assert_matches_sql(restarted.mart(), odd_data, marts_sql.RAW_TO_MART_STREAM)
+    assert_same_rows(restarted.raw_messages.read(), odd_tables()["listing_messages"])
+    reasons = set(rows_of(restarted.rejected().select("source", "reason")))
+    assert {("flats", "missing"), ("flats", "empty"), ("messages", "unreadable")} <= reasons
+
+
 def test_hourly_prices(spark, odd_data, tmp_path, topics, tiny_limits, run_with_a_crash):
     hours = HourlyCityPrices(spark, f"{tmp_path}/hours")
     run_with_a_crash(lambda o: hours.follow(topics["listings"], o), "listings")
@@ -191,6 +211,24 @@ def test_a_late_but_earlier_reply_wins_across_midnight(spark, tmp_path, topics,
     assert rows_of(matches.read()) == [(1, 1, 6, 0.5, 90.0)]
 
 
+def test_messages_of_the_first_and_last_year_are_matched_in_later_batches(spark, tmp_path, topics, options):
+    matches = RequestMatches(spark, f"{tmp_path}/matches")
+    for name, payload in ("requests", '{"id": 1}'), ("replies", '{"id": 1, "prediction": 5}'):
+        extremes = [(1, None, payload, datetime.min), (2, None, payload, datetime.max)]
+        topics[name].restore(frame(spark, MESSAGE, extremes))
+        matches.follow(topics["requests"], topics["replies"], options).awaitTermination()
+    assert_same_rows(matches.read(), [(1, 1, 1, 5.0, 0.0), (2, 1, 2, 5.0, 0.0)])
+
+
+def test_requests_without_an_id_take_up_no_state(spark, tmp_path, topics, options):
+    passed = ParquetTable(spark, f"{tmp_path}/passed", REQUEST)
+    payloads = [ASKED, ASKED, {"city": "a"}, {"city": "a"}]
+    topics["requests"].restore(frame(spark, MESSAGE, [message(*numbered) for numbered in enumerate(payloads)]))
+    query = drop_resent_requests(topics["requests"], passed, options)
+    query.awaitTermination()
+    assert (passed.read().count(), query.lastProgress["stateOperators"][0]["numRowsTotal"]) == (3, 1)
+
+
 def test_busiest_addresses(spark, odd_data, tmp_path, topics, run_with_a_crash):
     sql = f"SELECT city, street FROM {inputs_sql.REQUESTS} WHERE city IS NOT NULL AND street IS NOT NULL"
     truth = Counter(rows_of(run_sql(odd_data, sql)))
