@@ -5,6 +5,9 @@ import itertools
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
+from functools import cache
+
+from tokenizers import Tokenizer
 
 Corpus = Mapping[int, str | None]
 
@@ -102,3 +105,12 @@ def base_statistics(text: str | None) -> tuple:
 
 def sha256(kept: str | bytes) -> str:
     return hashlib.sha256(kept.encode() if isinstance(kept, str) else kept).hexdigest()
+
+
+def token_ids(path: str, text: str | None) -> list[int]:
+    return [*_tokenizer(path).encode(text or "", add_special_tokens=False).ids, 0]
+
+
+@cache
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
