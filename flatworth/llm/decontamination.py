@@ -32,15 +32,15 @@ class Criteria:
     """When a document quotes an item.
 
     An overlap is the share of a part's words that lie in a run of ``gram_words`` which the document also has, near a
-    retrieved passage. Both parts must reach ``min_overlap``, or the question alone ``min_question_alone``. Items
-    with fewer than ``min_item_words`` would match ordinary phrases, and are ignored.
+    retrieved passage. Both parts must reach ``min_overlap``, or one of them ``min_overlap_alone``. Fewer than
+    ``min_item_words`` would match ordinary phrases, so such items are ignored and such parts do not count alone.
     """
 
     passage_words: int = 128
     min_bm25: float = 0.4
     gram_words: int = 3
     min_overlap: float = 0.5
-    min_question_alone: float = 0.8
+    min_overlap_alone: float = 0.8
     min_item_words: int = 8
 
 
@@ -140,9 +140,9 @@ class ItemMatcher:
         first, middle, end = self._parts[2 * item : 2 * item + 3]
         question = self._overlap(self._terms[first:middle], nearby)
         answer = self._overlap(self._terms[middle:end], nearby)
-        criteria = self._criteria
-        by_question = question >= criteria.min_question_alone and middle - first >= criteria.min_item_words
-        return (question, answer) if by_question or min(question, answer) >= criteria.min_overlap else None
+        criteria, parts = self._criteria, [(question, middle - first), (answer, end - middle)]
+        alone = any(share >= criteria.min_overlap_alone and size >= criteria.min_item_words for share, size in parts)
+        return (question, answer) if alone or min(question, answer) >= criteria.min_overlap else None
 
     def _overlap(self, part: np.ndarray, nearby: list[np.ndarray]) -> float:
         if not len(part):

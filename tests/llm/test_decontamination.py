@@ -41,6 +41,7 @@ def test_quotes_are_found_wherever_they_stand_and_lookalikes_are_not(spark, eith
     question, answer, essay = prose(901, 30), prose(902, 10), prose(903, 300)
     items = [(1, question, answer), (1, question, answer), (2, question, answer), (3, essay, None)]
     items += [(None, None, prose(904, 9)), (4, "Two", "words"), (5, None, None), (6, "", " ")]
+    items += [(7, "Why is that?", prose(905, 20))]
     edited = " ".join("changed" if place == 12 else word for place, word in enumerate(question.split()))
     quoting = {
         **{f"{prose(size, size)} {question}? {answer}. {prose(1, 70)}": [1, 2] for size in range(0, 200, 13)},
@@ -49,6 +50,8 @@ def test_quotes_are_found_wherever_they_stand_and_lookalikes_are_not(spark, eith
         f"{question} {prose(2, 10)}": [1, 2],
         f"{prose(3, 20_000)} {essay}": [3],
         prose(904, 9): [None],
+        prose(905, 20): [7],
+        "Why is that?": [],
         " ".join(sorted(f"{question} {answer}".split())): [],
         f"{prose(4, 30)} {answer}": [],
         " ".join(essay.split()[:70]): [],
