@@ -116,6 +116,7 @@ def test_daily_retraining_never_promotes_a_worse_version(spark, odd_data):
         flats, _ = expected_prices(odd_data, f"sent_at < DATE '{version.run_date}'", since=since)
         model, rival = TunedByHand(flats), in_service and in_service.rmse(flats)
         assert (version.n_train, version.n_test) == (len(in_buckets(flats, 0, 80)), len(in_buckets(flats, 80, 100)))
-        assert (version.rmse, version.serving_rmse) == pytest.approx((model.rmse(flats), rival), rel=1e-5)
+        assert version.rmse == pytest.approx(model.rmse(flats), rel=1e-5)
+        assert version.serving_rmse == (rival and pytest.approx(rival, rel=1e-5))
         assert version.promoted == (rival is None or model.rmse(flats) <= rival)
         in_service = model if version.promoted else in_service
