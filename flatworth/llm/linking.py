@@ -11,13 +11,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.llm.arrays import numbers, owners, run_offsets
 from flatworth.llm.corpus import Columns, group_bytes, group_count, map_groups
 from flatworth.scaling.lookup import lookup
-from flatworth.scaling.sizing import Measured, pin
+from flatworth.scaling.sizing import Measured, pin, tally
 from flatworth.session import task_rows
 
 # Given the rows of a task, a judge returns a test of which pairs of row numbers are linked.
@@ -35,44 +35,53 @@ def spanning_links(members: DataFrame, judge: Judge) -> DataFrame:
     the columns that ``judge`` needs.
     """
     spark = members.sparkSession
-    block_rows = min(_BLOCK_ROWS, max(2, task_rows(spark) // 8))
-    block_bytes = group_bytes(spark) / (2 * _BLOCKS_PER_TILE_SIDE)
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum(F.least(F.col("n_bytes") / block_bytes, F.lit(1)))))
-    hub = F.max_by("doc_id", F.struct("centrality", "doc_id"))
-    crowds = members.groupBy("crowd").agg(n_blocks.alias("n_blocks"), hub.alias("hub"), F.count("*").alias("size"))
-    placed = lookup(members, pin(crowds.where(F.col("n_blocks") > 1)), ["crowd"])
+    share_of_block = F.least(F.col("n_bytes") * (2 * _BLOCKS_PER_TILE_SIDE / group_bytes(spark)), F.lit(1))
+    crowds = members.groupBy("crowd").agg(
+        F.ceil(F.greatest(F.count("*") / _block_rows(spark), F.sum(share_of_block))).alias("n_blocks"),
+        F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("hub"),
+        F.count("*").alias("size"),
+        F.sum("n_bytes").alias("crowd_bytes"),
+    )
+    counted, totals = tally(crowds, n_bytes=F.sum("crowd_bytes"))
+    large = pin(counted.where(F.col("n_blocks") > 1))
 
     own_block = F.array(F.pmod(F.xxhash64("doc_id"), F.coalesce("n_blocks", F.lit(1))))
     blocks = F.when(F.col("doc_id") == F.col("hub"), _below(F.col("n_blocks"))).otherwise(own_block)
-    in_blocks = _link(placed.withColumn("tiles", blocks), judge)
+    in_blocks = _link(lookup(members, large, ["crowd"]), blocks, totals.get["n_bytes"] or 0, judge)
     links = in_blocks.frame
     if in_blocks.totals["n_strays"]:
         strays = in_blocks.subset(links.where("stray").select("crowd", "doc_id", "stray"))
-        links = links.unionByName(_link(_in_tiles(placed, strays), judge).frame)
+        links = links.unionByName(_link_strays(members, large, strays, judge).frame)
     return links.select("doc_id", "least")
 
 
+def _block_rows(spark: SparkSession) -> int:
+    return min(_BLOCK_ROWS, max(2, task_rows(spark) // 8))
+
+
 def _below(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
 
-def _in_tiles(placed: DataFrame, strays: Measured) -> DataFrame:
+def _link_strays(members: DataFrame, crowds: Measured, strays: Measured, judge: Judge) -> Measured:
     """Lay out a grid for each crowd with strays: every stray fills a row of tiles, and every member a column."""
-    counts = strays.derive(strays.frame.groupBy("crowd").agg(F.count("*").alias("n_strays")))
-    concerned = lookup(placed, counts, ["crowd"]).where(F.col("n_strays").isNotNull())
-    n_columns = F.ceil(F.col("n_blocks") / _BLOCKS_PER_TILE_SIDE)
-    n_rows = F.ceil(n_columns * F.col("n_strays") / F.col("size"))
+    n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
+    with_strays = crowds.frame.join(strays.frame.groupBy("crowd").count(), "crowd")
+    shaped = with_strays.withColumn("n_columns", F.ceil(F.col("n_blocks") / _BLOCKS_PER_TILE_SIDE))
+    shaped = shaped.withColumn("n_rows", F.ceil(n_columns * F.col("count") / F.col("size")))
+    grids = pin(shaped, n_bytes=F.sum(2 * n_rows * F.col("crowd_bytes")))
+
     row, column = F.pmod(F.xxhash64("doc_id", "crowd"), n_rows), F.pmod(F.xxhash64("doc_id"), n_columns)
     down = F.transform(_below(n_rows), lambda any_row: any_row * n_columns + column)
     tiles = F.when(F.col("stray"), F.array_union(down, F.sequence(row * n_columns, (row + 1) * n_columns - 1)))
-    return concerned.join(strays.for_join(), ["crowd", "doc_id"], "left").withColumn("tiles", tiles.otherwise(down))
+    concerned = members.join(grids.for_join(), "crowd").join(strays.for_join(), ["crowd", "doc_id"], "left")
+    return _link(concerned, tiles.otherwise(down), grids.totals["n_bytes"], judge)
 
 
-def _link(members: DataFrame, judge: Judge) -> Measured:
-    """Grow the trees of all tiles, many small tiles to a task."""
-    n_bytes = members.agg(F.sum(F.col("n_bytes") * F.size("tiles"))).first()[0] or 0
+def _link(members: DataFrame, tiles: Column, n_bytes: int, judge: Judge) -> Measured:
+    """Send each member to its ``tiles`` and grow their trees, many small tiles to a task."""
     shard = F.pmod(F.xxhash64("crowd", "tile"), F.lit(group_count(members.sparkSession, 2 * n_bytes)))
-    tiled = members.withColumn("tile", F.explode("tiles")).drop("tiles").withColumn("shard", shard)
+    tiled = members.withColumn("tile", F.explode(tiles)).withColumn("shard", shard)
     ddl = "crowd bigint, doc_id bigint, least bigint, stray boolean"
     return pin(map_groups(tiled, "shard", partial(_link_tiles, judge), ddl), n_strays=F.count_if("stray"))
 
