@@ -23,7 +23,7 @@ from flatworth.models.linear import Settings
 from flatworth.models.moments import moments
 from flatworth.operators.dictionary import ENTRY, by_name, name_lookups
 from flatworth.scaling.lookup import lookup_all
-from flatworth.scaling.sizing import Measured, checkpointed, pin
+from flatworth.scaling.sizing import Measured, checkpointed, pin, stored
 from flatworth.schemas import NAMES
 
 PARAMETER = {"feature": "string", "category": "string", "n_rows": "bigint", "coefficient": "double"}
@@ -32,6 +32,7 @@ _NUMBERS = ("floor", "rooms")
 # A name's or address's sums of the unpenalized terms: the constant 1, and floor and rooms made uncorrelated.
 _TERMS = ("n", "floor", "rooms")
 _MAX_STEPS = 1000
+_STEPS_BETWEEN_FILES = 6
 
 
 def fit_premiums(usable: DataFrame, penalty: float = 10.0, tolerance: float = 5e-5) -> DataFrame:
@@ -73,7 +74,7 @@ class _Equations:
         start = {"residual": F.col("target"), **dict.fromkeys(["premium", "direction", "effect"], F.lit(0.0))}
         names = pin(by_name(self.addresses).groupBy(*ENTRY).agg(*_sums()).withColumns(start))
         inner_products, last_progress, length = _inner_products(), np.inf, 1.0
-        for _ in range(_MAX_STEPS):
+        for step in range(1, _MAX_STEPS + 1):
             names = pin(self._with_pull(names), **inner_products)
             sums = names.totals
             # The penalty makes the objective strongly convex, which bounds its distance from the minimum.
@@ -87,7 +88,8 @@ class _Equations:
             energy -= self.penalty * sum(shifts[name] * sums[f"{name}_guesses"] for name in NAMES)
             momentum, last_progress = sums["progress"] / last_progress, sums["progress"]
             length = float(last_progress / (energy - momentum * last_progress / length))
-            names = names.view(self._step(names.frame, shifts, shared, momentum, length))
+            moved = self._step(names.frame, shifts, shared, momentum, length)
+            names = names.view(moved if step % _STEPS_BETWEEN_FILES else stored(moved, "premiums"))
         raise FitFailed(f"the premiums did not settle in {_MAX_STEPS} steps")
 
     def _with_pull(self, names: Measured) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flatworth.frames import named, union_all
 from flatworth.functions.conditions import filled
 from flatworth.scaling.lookup import lookup
-from flatworth.scaling.sizing import Measured, checkpointed, pin
+from flatworth.scaling.sizing import Measured, checkpointed, pin, stored
 from flatworth.session import task_rows
 
 # Ship this module's helpers with the tasks, so that executors need not have the package installed.
@@ -127,7 +127,7 @@ def _clip_in_passes(prices: DataFrame) -> DataFrame:
         kept = lookup(prices, cities, ["city"]).where(F.col("removes") & stays)
         if cities.totals["n_open"] < cities.n_rows:
             settled.append(cities.frame.where(~F.col("removes")))
-            prices = checkpointed(kept.select(*prices.columns))
+            prices = stored(kept.select(*prices.columns), "unsettled-prices")
         cities = summarize(kept, n_rows=F.max("n_rows"), n_rounds=F.max("n_rounds") + 1)
     return _report(union_all([*settled, cities.frame]))
 

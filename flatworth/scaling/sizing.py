@@ -74,7 +74,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Like :func:`checkpointed` for bulky rows: they are compressed, and the shuffles that made them are released."""
+    """Like :func:`checkpointed` for bulky rows: they are compressed, and the shuffles that made them are released.
+
+    Loops need this too. A checkpoint keeps Spark's size estimate, which every join multiplies, until after some
+    dozen steps the estimate has so many digits that planning stalls. Files have a real size.
+    """
     spark = frame.sparkSession
     folder = new_workspace(spark, label)
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):

@@ -92,7 +92,7 @@ class ParquetTable:
         folders = self.root.matches_from_last(f"{day}=*")
         recent = [folder.uri for folder in folders if not f"{day}={date.min}" <= folder.name < f"{day}={since}"]
         rows = self._scan(*recent, basePath=self.root.uri) if recent else self.read()
-        return rows.where(F.col(day) >= since)
+        return rows.where(F.col(day) >= F.lit(since.isoformat()).cast("date"))
 
     def with_stored_columns(self) -> ParquetTable:
         """The same table with the columns that its files have, which may be more than the declared ones."""
