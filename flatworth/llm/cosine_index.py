@@ -22,7 +22,7 @@ class Vectors(NamedTuple):
     terms: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
-    n_other: np.ndarray | int = 0
+    n_other: np.ndarray
 
     def tf_idf(self, idf: np.ndarray) -> Vectors:
         """From term counts to unit vectors of ``(1 + ln count) * idf``."""

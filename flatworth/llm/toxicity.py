@@ -22,6 +22,7 @@ from flatworth.llm.cosine_index import CosineIndex, Vectors
 from flatworth.llm.texts import Words, in_slices
 from flatworth.scaling.sizing import pin, stored
 
+_COUNTED = "doc_id bigint, label int, counts array<struct<term: int, n: int>>, n_other bigint"
 _EVIDENCE = "array<struct<example_id: bigint, label: int, similarity: double>>"
 
 
@@ -74,14 +75,15 @@ def fit_toxicity(
     def count_terms(batch: pa.RecordBatch) -> Columns:
         found = _term_counts(terms, batch["text"])
         counts = lists(found.offsets, structs(term=found.terms, n=found.weights))
-        return {"doc_id": batch["doc_id"], "label": batch["label"], "counts": counts}
+        return {"doc_id": batch["doc_id"], "label": batch["label"], "counts": counts, "n_other": found.n_other}
 
-    counted = pin(map_texts(examples, count_terms, "doc_id bigint, label int, counts array<struct<term: int, n: int>>"))
+    counted = pin(map_texts(examples, count_terms, _COUNTED))
     if not counted.fits_broadcast:
         raise BadSetting("the examples are too many to send to every executor; lower max_examples or max_terms")
     table = counted.frame.toArrow().sort_by("doc_id")
     row, term, count = flat(table["counts"], "term", "n")
-    vectors = Vectors(term, count, offsets_of(np.bincount(row, minlength=len(table)))).tf_idf(idf)
+    offsets = offsets_of(np.bincount(row, minlength=len(table)))
+    vectors = Vectors(term, count, offsets, numbers(table["n_other"])).tf_idf(idf)
     ids, marks = numbers(table["doc_id"]), numbers(table["label"])
     model = ToxicityModel(terms, idf, CosineIndex(vectors, len(terms)), ids, marks, base_rate, n_neighbours)
     return _calibrated(model, vectors)

@@ -17,11 +17,11 @@ INSULTS = ["grumpfle", "snarkwit", "Blörg", "dunderpate"]
 
 def test_the_index_finds_exactly_the_nearest_vectors_and_skips_blocks(monkeypatch):
     counts = np.random.default_rng(0).poisson(0.06, (2000, 40))
-    idf = np.linspace(1, 3, 40)
+    idf, n_other = np.linspace(1, 3, 40), np.arange(2000) % 3
     rows, terms = np.nonzero(counts)
-    vectors = Vectors(terms, counts[rows, terms], offsets_of(np.count_nonzero(counts, axis=1))).tf_idf(idf)
+    vectors = Vectors(terms, counts[rows, terms], offsets_of(np.count_nonzero(counts, axis=1)), n_other).tf_idf(idf)
     dense = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
-    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
+    dense /= np.maximum(np.sqrt(np.square(dense).sum(axis=1) + n_other), 1e-9)[:, None]
 
     index, scored, n_related = CosineIndex(vectors, 40, block_size=16), [], 0
     score = index._score
