@@ -15,13 +15,16 @@ from flatworth.llm.quality_rules import judge_quality, learn_quality_rules
 from flatworth.llm.tokens import Vocabulary
 from flatworth.llm.toxicity import fit_toxicity, score_toxicity
 from flatworth.llm.training_order import read_index, read_shards, write_shards
+from flatworth.scaling.sizing import stored
 from flatworth.session import new_workspace
 from flatworth.sources.dataset import table_path
+from flatworth.sources.paths import SharedPath
 
 PSEUDONYM_SECRET = "spark.flatworth.pseudonymSecret"
 TOXIC_FROM = 0.7
 
 _TRIAL_KEY = "public key for trial runs"
+_WORTH_DEALING_OUT = range(4 << 20, 256 << 20)
 _log = logging.getLogger(__name__)
 
 
@@ -30,6 +33,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def documents_for_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A small single file is usually one row group, and so one task; it is dealt out first."""
+    docs = read_corpus_table(spark, data_dir)
+    n_bytes = SharedPath(spark, table_path(data_dir, "documents")).size() if len(docs.inputFiles()) == 1 else 0
+    if n_bytes not in _WORTH_DEALING_OUT:
+        return docs
+    return stored(docs.repartition(spark.sparkContext.defaultParallelism), "documents")
+
+
 def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """``doc_id``, and the ``quality`` or ``toxic`` mark as ``label``."""
     return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(kind).alias("label"))
@@ -50,13 +62,13 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether the base rules and the rules learned from the labels keep it."""
-    docs = read_corpus_table(spark, data_dir)
+    docs = documents_for_all_cores(spark, data_dir)
     return judge_quality(docs, learn_quality_rules(docs, read_labels(spark, data_dir, "quality")))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return pack_documents(read_corpus_table(spark, data_dir), standard_vocabulary())
+    return pack_documents(documents_for_all_cores(spark, data_dir), standard_vocabulary())
 
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +96,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic. The labels of a third of the ids are held out, to test it on."""
-    docs, held_out = read_corpus_table(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs, held_out = documents_for_all_cores(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scores = score_toxicity(docs, fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out)))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")
@@ -93,7 +105,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes an item of the test set, and which."""
     items = items_from_texts(read_corpus_table(spark, data_dir, "benchmark"))
-    return find_contamination(read_corpus_table(spark, data_dir), items)
+    return find_contamination(documents_for_all_cores(spark, data_dir), items)
 
 
 def training_shards(spark: SparkSession, data_dir: str, key: str = "epoch 0") -> DataFrame:
