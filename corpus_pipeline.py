@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from flatworth.llm.decontamination import items_from_texts, keep_clean_documents
 from flatworth.llm.near_dedup import keep_one_of_each
 from flatworth.llm.packing import pack_documents
-from flatworth.llm.plans import pseudonym_key, read_corpus_table, read_labels, standard_vocabulary
+from flatworth.llm.plans import (
+    documents_for_all_cores,
+    pseudonym_key,
+    read_corpus_table,
+    read_labels,
+    standard_vocabulary,
+)
 from flatworth.llm.pseudonyms import with_pseudonyms
 from flatworth.llm.quality_rules import keep_good_documents, learn_quality_rules
 from flatworth.scaling.sizing import stored
@@ -57,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Null and empty texts go in the first stage, and rows with null or repeated ids in the second. Texts of any length
     are read whole, further columns are carried along, and an empty table passes through every stage.
     """
-    docs = read_corpus_table(spark, sf_dir)
+    docs = documents_for_all_cores(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
