@@ -8,25 +8,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.scaling.lookup import Lookup, lookup_all
-from flatworth.scaling.sizing import Measured, pin
+from flatworth.scaling.sizing import Measured, pin, stored, tally
+from flatworth.session import task_rows
 
 
 def components(links: DataFrame) -> Measured:
     """From pairs of ids: each ``doc_id`` that can reach a smaller one, with the least such as ``component_id``."""
-    stars = _downwards(links.toDF("one", "other"))
-    while (unsettled := pin(_unsettled(stars.frame))).n_rows:
+    stars, spark = _stored(_downwards(links.toDF("one", "other"))), links.sparkSession
+    # Links are far fewer than documents. Their many small jobs get tasks to match, not those of the whole corpus.
+    n_tasks = max(spark.sparkContext.defaultParallelism, stars.n_rows // task_rows(spark))
+    while (unsettled := pin(_unsettled(stars.frame.coalesce(n_tasks)).coalesce(n_tasks))).n_rows:
         lowest = [Lookup(unsettled.view(unsettled.frame.toDF(end, f"below_{end}")), [end]) for end in ("high", "low")]
-        ends = lookup_all(stars.frame, lowest)
+        ends = lookup_all(stars.frame.coalesce(n_tasks), lowest)
         parent, target = F.coalesce("below_high", "low"), F.coalesce("below_low", "low")
         # A node's link to its parent jumps to the grandparent. Any other link joins the parents of its two ends.
         source = F.when(F.col("low") == parent, F.col("high")).otherwise(parent)
-        stars = _downwards(ends.select(source.alias("one"), target.alias("other")))
+        stars = _stored(_downwards(ends.select(source.alias("one"), target.alias("other"))).coalesce(n_tasks))
     return stars.view(stars.frame.toDF("doc_id", "component_id"))
 
 
-def _downwards(links: DataFrame) -> Measured:
+def _downwards(links: DataFrame) -> DataFrame:
     ends = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
-    return pin(links.where(F.col("one") != F.col("other")).select(*ends).distinct())
+    return links.where(F.col("one") != F.col("other")).select(*ends).distinct()
+
+
+def _stored(links: DataFrame) -> Measured:
+    counted, totals = tally(links)
+    return Measured(stored(counted, "links"), totals.get["n_rows"])
 
 
 def _unsettled(links: DataFrame) -> DataFrame:

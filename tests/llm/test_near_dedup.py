@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from contextlib import nullcontext
 
 import numpy as np
@@ -18,7 +19,7 @@ from flatworth.llm.prefix_filter import possible_links
 from flatworth.session import TASK_ROWS, setting
 from tests.llm import by_hand
 from tests.llm.support import ODD_CORPUS, ODD_ROWS, PASSAGE, documents, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 
 def related_texts() -> dict[int, str]:
@@ -82,10 +83,12 @@ def test_a_crowd_of_copies_takes_one_comparison_each():
     assert len(compared) == 499
 
 
-def test_components_of_a_long_chain_a_star_and_random_links(spark):
+def test_components_of_a_shuffled_chain_a_star_and_random_links(spark):
     draw = random.Random(1)
     links = [*itertools.pairwise(draw.sample(range(60), 60)), *((199, leaf) for leaf in range(100, 200))]
     links += [(draw.randrange(200, 300), draw.randrange(200, 300)) for _ in range(60)]
     least = by_hand.least_reachable(range(300), links)
     found = components(frame(spark, {"a": "bigint", "b": "bigint"}, links)).frame
     assert_same_rows(found, [pair for pair in least.items() if pair[0] != pair[1]])
+    # An estimate that grew with every step would stall the planning of a longer chain.
+    assert set(re.findall(r"sizeInBytes=[\d.]+ ?(\w+)", physical_plan(found, "cost"))) <= {"B", "KiB"}
