@@ -4,7 +4,7 @@ Documents are laid end to end within their groups and cut into sequences. A keye
 global slot, with no sort and no table. Each shard is a range of slots, and its records have a fixed stride, so a
 slot's file and byte offset follow from arithmetic and a trainer resumes from a single number.
 
-    FOLDER/shards/part-NNNNN-*   per slot: the ids, little-endian and padded with the end id, then one id's zero bytes
+    FOLDER/shards/part-NNNNN-*   per slot: its ids, padded with the end id, then its 64-bit number; all little-endian
     FOLDER/index/                per slot: where the record is, its number of real tokens, and its documents
     FOLDER/layout.json           the sizes; written last, so it marks a complete set
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from flatworth.errors import BadSetting, NotSaved
 from flatworth.llm.arrays import lists, numbers, offsets_of, owners, ranges
-from flatworth.llm.corpus import Columns, in_groups, map_batches, map_groups, one_row_each
+from flatworth.llm.corpus import Columns, in_groups, map_groups, one_row_each
 from flatworth.llm.feistel import shuffled
 from flatworth.llm.texts import Texts, in_slices
 from flatworth.llm.tokens import SLICE_BYTES, Vocabulary
@@ -35,6 +35,7 @@ from flatworth.sources.paths import SharedPath
 
 _SEQUENCE = "group int, number bigint, n_tokens int, doc_ids array<bigint>, doc_offsets array<bigint>, record binary"
 _SHARD_NUMBER = r"^part-(\d+)-"
+_SLOT_BYTES = 8
 _RECORDS_AT_ONCE = 512
 
 
@@ -58,11 +59,12 @@ class ShardLayout:
     @property
     def stride(self) -> int:
         """The bytes from one record to the next."""
-        return (self.sequence_tokens + 1) * self.id_bytes
+        return self.sequence_tokens * self.id_bytes + _SLOT_BYTES
 
-    def decode(self, records: bytes | pa.Buffer) -> np.ndarray:
+    def decode(self, records: bytes) -> np.ndarray:
         """Whole records as a matrix of ids, one row for each."""
-        return np.frombuffer(records, f"<u{self.id_bytes}").reshape(-1, self.sequence_tokens + 1)[:, :-1]
+        rows = np.frombuffer(records, f"<u{self.id_bytes}").reshape(-1, self.stride // self.id_bytes)
+        return rows[:, : self.sequence_tokens]
 
 
 def write_shards(
@@ -100,10 +102,7 @@ def write_shards(
         .withColumn("shard", F.expr(f"slot div {shard_sequences}").cast("int"))
         .withColumn("byte_offset", F.col("slot") % shard_sequences * layout.stride)
     )
-    in_order = placed.repartitionById(max(1, math.ceil(layout.n_sequences / shard_sequences)), "shard")
-    # Spark's text writer copies bytes as they are, and its committer discards the files of lost and repeated tasks.
-    records = in_order.sortWithinPartitions("slot").select(F.col("record").cast("string"))
-    records.write.option("maxRecordsPerFile", 0).text(f"{folder}/shards", compression="none", lineSep="\0" * id_bytes)
+    _write_records(placed, max(1, math.ceil(layout.n_sequences / shard_sequences)), f"{folder}/shards")
     index = placed.select("slot", "shard", "byte_offset", "sequence_no", "n_tokens", "doc_ids", "doc_offsets")
     index.write.parquet(f"{folder}/index")
     (SharedPath(spark, folder) / "layout.json").write_json(asdict(layout))
@@ -118,22 +117,11 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/index")
 
 
-def read_shards(spark: SparkSession, folder: str, from_slot: int = 0) -> DataFrame:
-    """Each ``slot`` from ``from_slot`` on, with its ``ids`` as they are stored. Earlier shards are not opened."""
-    layout = ShardLayout.load(spark, folder)
-
-    def split(files: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in files:
-            for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
-                matrix = layout.decode(content.as_buffer())
-                for first in range(0, len(matrix), _RECORDS_AT_ONCE):
-                    rows = matrix[first : first + _RECORDS_AT_ONCE]
-                    yield {"slot": shard * layout.shard_sequences + first + np.arange(len(rows)), "ids": _binary(rows)}
-
-    number = F.regexp_extract("_metadata.file_name", _SHARD_NUMBER, 1).cast("bigint")
-    files = spark.read.format("binaryFile").load(f"{folder}/shards").select(number.alias("shard"), "content")
-    needed = files.where(F.col("shard") >= from_slot // layout.shard_sequences)
-    return map_batches(needed, split, "slot bigint, ids binary").where(F.col("slot") >= from_slot)
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``slot`` with its ``ids`` as they are stored. Records are read one by one, however large a shard is."""
+    records = spark.sparkContext.binaryRecords(f"{folder}/shards", ShardLayout.load(spark, folder).stride)
+    split = records.map(lambda record: (int.from_bytes(record[-_SLOT_BYTES:], "little"), record[:-_SLOT_BYTES]))
+    return spark.createDataFrame(split, "slot bigint, ids binary", verifySchema=False)
 
 
 def stream_sequences(folder: str, layout: ShardLayout, from_slot: int = 0) -> Iterator[np.ndarray]:
@@ -156,7 +144,7 @@ def _cut_sequences(vocabulary: Vocabulary, length: int, id_bytes: int, group: pa
         parts.append(tokens.ids.astype(id_type))
         doc_lengths.append(np.diff(tokens.offsets))
     offsets = offsets_of(np.concatenate(doc_lengths))
-    padding = np.full(-offsets[-1] % length, vocabulary.end_id, id_type)
+    ids = np.concatenate([*parts, np.full(-offsets[-1] % length, vocabulary.end_id, id_type)])
 
     starts = np.arange(0, offsets[-1], length)
     ends = np.minimum(starts + length, offsets[-1])
@@ -169,10 +157,16 @@ def _cut_sequences(vocabulary: Vocabulary, length: int, id_bytes: int, group: pa
         "n_tokens": ends - starts,
         "doc_ids": lists(offsets_of(n_docs), numbers(docs["doc_id"])[doc]),
         "doc_offsets": lists(offsets_of(n_docs), offsets[doc] - starts[owners(n_docs)]),
-        "record": _binary(np.concatenate([*parts, padding]).reshape(-1, length)),
+        "record": Texts(ids.view(np.uint8), np.append(starts, len(ids)) * id_bytes).to_arrow(),
     }
 
 
-def _binary(matrix: np.ndarray) -> pa.Array:
-    data = matrix.flatten().view(np.uint8)
-    return Texts(data, np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize).to_arrow()
+def _write_records(placed: DataFrame, n_shards: int, folder: str) -> None:
+    """Spark's text writer copies bytes as they are, and its committer discards the files of lost and repeated tasks.
+
+    It insists on a line end. That is a zero byte here, which doubles as the highest byte of the slot.
+    """
+    slot_bytes = (F.unhex(F.hex(F.shiftright("slot", 8 * place).bitwiseAND(255))) for place in range(_SLOT_BYTES - 1))
+    in_order = placed.repartitionById(n_shards, "shard").sortWithinPartitions("slot")
+    lines = in_order.select(F.concat("record", *slot_bytes).cast("string"))
+    lines.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep="\0")

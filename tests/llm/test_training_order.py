@@ -57,7 +57,7 @@ def test_reading_resumes_at_any_slot(spark, folder):
     everything = [ids.tobytes() for ids in layout.decode(b"".join(shard_bytes(folder)))]
     for slot in 0, 199, 200, 437, layout.n_sequences, layout.n_sequences + 9:
         assert [ids.tobytes() for ids in stream_sequences(folder, layout, slot)] == everything[slot:]
-    assert sorted(map(tuple, read_shards(spark, folder, 437).collect())) == list(enumerate(everything))[437:]
+    assert sorted(map(tuple, read_shards(spark, folder).collect())) == list(enumerate(everything))
 
 
 def test_the_bytes_do_not_depend_on_the_order_of_the_input(spark, folder, tmp_path):
