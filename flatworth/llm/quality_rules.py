@@ -33,13 +33,17 @@ _RATIOS = {
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DecisionList:
     """Learn rules from ``labels`` (``doc_id``, and ``label`` 1 for good, 0 for bad), using at most ``max_examples``.
 
-    Null, contradicting and unmatched labels are ignored, and a repeated row counts once. Without any example,
-    the list keeps everything.
+    The base rules come first in the list, so what they reject is no example for the others. Null, contradicting and
+    unmatched labels are ignored, and a repeated row counts once. Without any example, the list keeps everything.
     """
+
+    def unless_rejected(statistics: Column) -> Column:
+        return F.when(~_fails_base_rules(statistics), F.array(*_features(statistics).values()))
+
     examples = texts_of(docs).join(F.broadcast(labelled_sample(labels, max_examples)), "doc_id")
-    ratios = bind(text_statistics(F.col("text")), lambda statistics: F.array(*_features(statistics).values()))
+    ratios = bind(text_statistics(F.col("text")), unless_rejected)
     measured = examples.select("doc_id", "label", ratios.alias("ratios"), precedence().alias("precedence"))
-    once = measured.groupBy("doc_id", "label").agg(F.max_by("ratios", "precedence").alias("ratios"))
+    once = measured.groupBy("doc_id", "label").agg(F.max_by("ratios", "precedence").alias("ratios")).dropna()
     # Copies of a text fall on the same side, so pruning never sees what a rule was grown on.
     rows = once.select("ratios", "label", (F.pmod(F.xxhash64("ratios"), F.lit(3)) == 0).alias("for_pruning")).collect()
 
@@ -65,14 +69,18 @@ def keep_good_documents(docs: DataFrame, rules: DecisionList) -> DataFrame:
     return docs.where(_judgement(text_or_empty(), rules)["kept"])
 
 
+def _fails_base_rules(statistics: Column) -> Column:
+    n_words = statistics["n_words"]
+    return (n_words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+
+
 def _features(statistics: Column) -> dict[str, Column]:
     return {name: statistics[part] / F.greatest(statistics[whole], F.lit(1)) for name, (part, whole) in _RATIOS.items()}
 
 
 def _judgement(text: Column, rules: DecisionList) -> Column:
     def judge(statistics: Column) -> Column:
-        n_words, decision = statistics["n_words"], rules.decide(_features(statistics))
-        base_failed = (n_words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+        base_failed, decision = _fails_base_rules(statistics), rules.decide(_features(statistics))
         verdicts = {"base_failed": base_failed, "kept": ~base_failed & decision["verdict"], "rule": decision["rule"]}
         return F.struct(*named({name: statistics[name] for name in _REPORTED} | verdicts))
 
