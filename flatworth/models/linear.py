@@ -23,6 +23,9 @@ class Coefficients(tuple[float, ...]):
     def __new__(cls, *numbers: float) -> Coefficients:
         return super().__new__(cls, map(float, numbers))
 
+    def __getnewargs__(self) -> tuple[float, ...]:
+        return tuple(self)
+
     @classmethod
     def of(cls, intercept: float, weights: Sequence[float]) -> Coefficients:
         """Take the numbers from a solver's arrays."""

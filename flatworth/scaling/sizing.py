@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from flatworth.frames import named
-from flatworth.session import broadcast_bytes, new_workspace, setting, shared_folder, task_rows
+from flatworth.session import broadcast_bytes, new_workspace, releasing_shuffles, shared_folder, task_rows
 
 _BYTES_PER_VALUE = 16
 
@@ -81,7 +81,7 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_workspace(spark, label)
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with releasing_shuffles(spark):
         frame.write.parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
 
