@@ -22,7 +22,8 @@ ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 2 << 20
 _REMEMBERED_WORDS = 500_000
 
-# The last byte but one of every white-space character outside ASCII.
+# The first byte, and the last byte but one, of every white-space character outside ASCII.
+_START_OF_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _BEFORE_END_OF_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 
@@ -81,11 +82,25 @@ def _encoder(path: str) -> Callable[[pa.Array], TokenIds]:
     return encode_whole
 
 
-class _WordwiseEncoder:
-    """Gives the tokenizer's own ids, but asks it only once for each distinct word.
+def _token_edges(data: np.ndarray) -> np.ndarray:
+    """Places that no byte-level token spans.
 
-    No byte-level token spans a space that follows anything but white space, so texts may be cut there.
+    They are before a space or line feed that starts white space, after a lone line feed, and between a small
+    letter and a comma or full stop.
     """
+    is_edge = np.zeros(len(data) + 1, dtype=bool)
+    gaps = np.flatnonzero((data[2:-1] == ord(" ")) | (data[2:-1] == ord("\n"))) + 2
+    gaps = gaps[(data[gaps - 1] > ord(" ")) & ~_BEFORE_END_OF_WIDE_SPACE[data[gaps - 2]]]
+    lines = gaps[data[gaps] == ord("\n")] + 1
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    is_edge[gaps] = True
+    is_edge[lines[(data[lines] > ord(" ")) & ~_START_OF_WIDE_SPACE[data[lines]]]] = True
+    is_edge[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
+    return is_edge
+
+
+class _WordwiseEncoder:
+    """Gives a byte-level tokenizer's own ids, but asks it only once for each distinct word."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
@@ -103,15 +118,13 @@ class _WordwiseEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and all(tokenizer.token_to_id(symbol) is not None for symbol in ByteLevel.alphabet())
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            and not any(token.lstrip or token.rstrip or set(" \n,.") & set(token.content) for token in added)
             and all(token.content.isascii() for token in added)
         )
 
     def encode(self, column: pa.Array) -> TokenIds:
         data, offsets = Texts.of(column)
-        spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-        is_edge = np.zeros(len(data) + 1, dtype=bool)
-        is_edge[spaces] = (data[spaces - 1] > ord(" ")) & ~_BEFORE_END_OF_WIDE_SPACE[data[spaces - 2]]
+        is_edge = _token_edges(data)
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
 

@@ -15,7 +15,7 @@ from flatworth.llm.tokens import Vocabulary
 from tests.llm.by_hand import token_ids
 from tests.llm.support import ODD_CORPUS, ODD_ROWS, documents, prose
 
-PIECES = [*" \n\t\x1c\x00\x85\u00a0\u1680\u2003\u205f\u3000aZ7é🏠.'", "  ", "'s", " the", "<|endoftext|>"]
+PIECES = [*" \n\t\x1c\x00\x85\u00a0\u1680\u2003\u205f\u3000aZ7é🏠.,'", "  ", "so\n", "'s", " the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
