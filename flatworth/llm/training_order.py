@@ -4,9 +4,10 @@ Documents are laid end to end within their groups and cut into sequences. A keye
 global slot, with no sort and no table. Each shard is a range of slots, and its records have a fixed stride, so a
 slot's file and byte offset follow from arithmetic and a trainer resumes from a single number.
 
-    FOLDER/shards/part-NNNNN-*   per slot: its ids, padded with the end id, then its 64-bit number; all little-endian
-    FOLDER/index/                per slot: where the record is, its number of real tokens, and its documents
-    FOLDER/layout.json           the sizes; written last, so it marks a complete set
+    FOLDER/shards/FIRST/part-N-*   shard FIRST + N. Per slot: its ids, padded with the end id, and its 64-bit
+                                   number, all little-endian
+    FOLDER/index/                  per slot: where the record is, its number of real tokens, and its documents
+    FOLDER/layout.json             the sizes; written last, so it marks a complete set
 """
 
 from __future__ import annotations
@@ -31,10 +32,13 @@ from flatworth.llm.texts import Texts, in_slices
 from flatworth.llm.tokens import SLICE_BYTES, Vocabulary
 from flatworth.scaling.running import Running, with_running
 from flatworth.scaling.sizing import pin, stored
+from flatworth.session import releasing_shuffles
 from flatworth.sources.paths import SharedPath
 
 _SEQUENCE = "group int, number bigint, n_tokens int, doc_ids array<bigint>, doc_offsets array<bigint>, record binary"
-_SHARD_NUMBER = r"^part-(\d+)-"
+_SHARD_NUMBER = re.compile(r"/(\d+)/part-(\d+)-[^/]*$")
+# Shards are written in waves, so that only this fraction of the ids lies in shuffle files at any time.
+_WAVES = 3
 _SLOT_BYTES = 8
 _RECORDS_AT_ONCE = 512
 
@@ -102,7 +106,10 @@ def write_shards(
         .withColumn("shard", F.expr(f"slot div {shard_sequences}").cast("int"))
         .withColumn("byte_offset", F.col("slot") % shard_sequences * layout.stride)
     )
-    _write_records(placed, max(1, math.ceil(layout.n_sequences / shard_sequences)), f"{folder}/shards")
+    shards = range(max(1, math.ceil(layout.n_sequences / shard_sequences)))
+    step = math.ceil(len(shards) / _WAVES)
+    for first in shards[::step]:
+        _write_records(placed, shards[first : first + step], f"{folder}/shards/{first:08}")
     index = placed.select("slot", "shard", "byte_offset", "sequence_no", "n_tokens", "doc_ids", "doc_offsets")
     index.write.parquet(f"{folder}/index")
     (SharedPath(spark, folder) / "layout.json").write_json(asdict(layout))
@@ -119,7 +126,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``slot`` with its ``ids`` as they are stored. Records are read one by one, however large a shard is."""
-    records = spark.sparkContext.binaryRecords(f"{folder}/shards", ShardLayout.load(spark, folder).stride)
+    records = spark.sparkContext.binaryRecords(f"{folder}/shards/*", ShardLayout.load(spark, folder).stride)
     split = records.map(lambda record: (int.from_bytes(record[-_SLOT_BYTES:], "little"), record[:-_SLOT_BYTES]))
     return spark.createDataFrame(split, "slot bigint, ids binary", verifySchema=False)
 
@@ -127,8 +134,8 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sequences(folder: str, layout: ShardLayout, from_slot: int = 0) -> Iterator[np.ndarray]:
     """For a trainer, without Spark: the ids of each slot from ``from_slot`` on, after a single seek."""
     files, path = fs.FileSystem.from_uri(f"{folder}/shards")
-    listed = files.get_file_info(fs.FileSelector(path))
-    paths = {int(match[1]): each.path for each in listed if (match := re.match(_SHARD_NUMBER, each.base_name))}
+    matches = (_SHARD_NUMBER.search(each.path) for each in files.get_file_info(fs.FileSelector(path, recursive=True)))
+    paths = {int(match[1]) + int(match[2]): match.string for match in matches if match}
     for shard in range(from_slot // layout.shard_sequences, len(paths)):
         with files.open_input_file(paths[shard]) as file:
             file.seek(min(max(from_slot - shard * layout.shard_sequences, 0) * layout.stride, file.size()))
@@ -161,12 +168,14 @@ def _cut_sequences(vocabulary: Vocabulary, length: int, id_bytes: int, group: pa
     }
 
 
-def _write_records(placed: DataFrame, n_shards: int, folder: str) -> None:
+def _write_records(placed: DataFrame, shards: range, folder: str) -> None:
     """Spark's text writer copies bytes as they are, and its committer discards the files of lost and repeated tasks.
 
     It insists on a line end. That is a zero byte here, which doubles as the highest byte of the slot.
     """
     slot_bytes = (F.unhex(F.hex(F.shiftright("slot", 8 * place).bitwiseAND(255))) for place in range(_SLOT_BYTES - 1))
-    in_order = placed.repartitionById(n_shards, "shard").sortWithinPartitions("slot")
+    wave = placed.where(F.col("shard").between(shards[0], shards[-1]))
+    in_order = wave.repartitionById(len(shards), F.col("shard") - shards[0]).sortWithinPartitions("slot")
     lines = in_order.select(F.concat("record", *slot_bytes).cast("string"))
-    lines.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep="\0")
+    with releasing_shuffles(placed.sparkSession):
+        lines.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep="\0")

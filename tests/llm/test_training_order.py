@@ -19,7 +19,7 @@ def write(docs, folder, key="first"):
 
 
 def shard_bytes(folder):
-    return [file.read_bytes() for file in sorted(Path(folder).glob("shards/part-*"))]
+    return [file.read_bytes() for file in sorted(Path(folder).glob("shards/*/part-*"))]
 
 
 @pytest.fixture(scope="module")
