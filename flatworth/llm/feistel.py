@@ -1,18 +1,20 @@
 """Keyed permutations of ``range(size)`` that need no table, so every task can compute them on its own.
 
-A Feistel network permutes the numbers of an even bit width. Cycle-walking applies it again until the result is
+A Feistel network permutes the numbers below a square. Cycle-walking applies it again until the result is
 below ``size``, which restricts the permutation to that range (Black and Rogaway, 2002).
 """
 
 import hashlib
+import math
+import struct
 from dataclasses import dataclass, field
 
-import numpy as np
-
-from flatworth.llm.arrays import mix
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _SECRET_ROUNDS = 10
 _SHUFFLE_ROUNDS = 8
+_LONGEST_WALK = 64
 
 
 @dataclass(frozen=True)
@@ -49,19 +51,28 @@ class SecretPermutation:
                 return number
 
 
-def shuffled(positions: np.ndarray, size: int, key: str) -> np.ndarray:
-    """The images of many positions under a fast permutation. It mixes well, but is not meant to keep a secret."""
-    half = _half_width(size)
-    mask = (1 << half) - 1
-    round_keys = np.frombuffer(hashlib.shake_256(key.encode()).digest(8 * _SHUFFLE_ROUNDS), "<u8")
-    images, walking = positions.astype(np.uint64), np.arange(len(positions))
-    while len(walking):
-        left, right = images[walking] >> half, images[walking] & mask
-        for round_key in round_keys:
-            left, right = right, left ^ (mix(right + round_key) & mask)
-        images[walking] = right << half | left
-        walking = walking[images[walking] >= size]
-    return images.astype(np.int64)
+def shuffled(position: Column, size: int, key: str) -> Column:
+    """A position's image, as a built-in expression. It mixes well, but is not meant to keep a secret.
+
+    The network works on the least square that holds ``size``, so walks are short. Up to a size of 1,024, too few
+    numbers lie outside for a walk to outlast its steps. Above, the chance is under 2 ** -250, and the job would fail.
+    """
+    side = math.isqrt(max(size, 1) - 1) + 1
+    round_keys = struct.unpack(f"<{_SHUFFLE_ROUNDS}q", hashlib.shake_256(key.encode()).digest(8 * _SHUFFLE_ROUNDS))
+
+    def mix_halves(number: Column, round_key: Column) -> Column:
+        left, right = F.call_function("div", number, F.lit(side)), number % side
+        return right * side + (left + F.pmod(F.xxhash64(round_key, right), F.lit(side))) % side
+
+    def network(number: Column) -> Column:
+        return F.aggregate(F.array(*(F.lit(each).cast("bigint") for each in round_keys)), number, mix_halves)
+
+    return F.aggregate(
+        F.array_repeat(F.lit(0), _LONGEST_WALK),
+        network(position.cast("bigint")),
+        lambda image, _: F.when(image < size, image).otherwise(network(image)),
+        lambda image: F.when(image < size, image).otherwise(F.raise_error(f"a position found no image below {size}")),
+    )
 
 
 def _half_width(size: int) -> int:

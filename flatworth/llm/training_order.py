@@ -96,13 +96,10 @@ def write_shards(
     firsts = sizes.derive(with_running(sizes, ["corpus"], ["group"], first=Running("sum", "count", "before")))
     layout = ShardLayout(sizes.totals["total"] or 0, sequence_tokens, shard_sequences, id_bytes)
 
-    def slots(positions: pa.Array) -> pa.Array:
-        return pa.array(shuffled(numbers(positions), layout.n_sequences, key))
-
     placed = (
         sequences.join(firsts.for_join(), "group")
         .withColumn("sequence_no", F.col("first") + F.col("number"))
-        .withColumn("slot", F.arrow_udf(slots, "bigint")("sequence_no"))
+        .withColumn("slot", shuffled(F.col("sequence_no"), layout.n_sequences, key))
         .withColumn("shard", F.expr(f"slot div {shard_sequences}").cast("int"))
         .withColumn("byte_offset", F.col("slot") % shard_sequences * layout.stride)
     )
@@ -126,9 +123,12 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``slot`` with its ``ids`` as they are stored. Records are read one by one, however large a shard is."""
-    records = spark.sparkContext.binaryRecords(f"{folder}/shards/*", ShardLayout.load(spark, folder).stride)
-    split = records.map(lambda record: (int.from_bytes(record[-_SLOT_BYTES:], "little"), record[:-_SLOT_BYTES]))
-    return spark.createDataFrame(split, "slot bigint, ids binary", verifySchema=False)
+    slot_bytes = F.concat(*(F.substring("record", -place, 1) for place in range(1, _SLOT_BYTES + 1)))
+    stride = ShardLayout.load(spark, folder).stride
+    return _fixed_length_records(spark, f"{folder}/shards/*", stride).select(
+        F.conv(F.hex(slot_bytes), 16, 10).cast("bigint").alias("slot"),
+        F.substring("record", 1, stride - _SLOT_BYTES).alias("ids"),
+    )
 
 
 def stream_sequences(folder: str, layout: ShardLayout, from_slot: int = 0) -> Iterator[np.ndarray]:
@@ -143,6 +143,13 @@ def stream_sequences(folder: str, layout: ShardLayout, from_slot: int = 0) -> It
                 yield from layout.decode(records)
 
 
+def _fixed_length_records(spark: SparkSession, pattern: str, stride: int) -> DataFrame:
+    """Spark has no DataFrame source for these, and its Python reader would pass every record through a worker."""
+    records = spark._jsc.binaryRecords(pattern, stride).rdd()
+    as_binary = getattr(spark._jvm, "org.apache.spark.sql.Encoders").BINARY()
+    return DataFrame(spark._jsparkSession.createDataset(records, as_binary).toDF(), spark).toDF("record")
+
+
 def _cut_sequences(vocabulary: Vocabulary, length: int, id_bytes: int, group: pa.Table) -> Columns:
     docs, id_type = one_row_each(group), np.dtype(f"<u{id_bytes}")
     parts, doc_lengths = [], []

@@ -1,9 +1,13 @@
 """Shuffled binary shards, read back to the very documents that they were made from."""
 
+import hashlib
+import math
 from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from flatworth.errors import NotSaved
 from flatworth.llm.feistel import shuffled
@@ -22,6 +26,22 @@ def shard_bytes(folder):
     return [file.read_bytes() for file in sorted(Path(folder).glob("shards/*/part-*"))]
 
 
+def slots(spark, n_positions, size, key):
+    return [slot for (slot,) in spark.range(n_positions).select(shuffled(F.col("id"), size, key)).collect()]
+
+
+def slot_by_hand(number, size, key):
+    side, round_keys = math.ceil(math.sqrt(size)), hashlib.shake_256(key.encode()).digest(64)
+    while True:
+        left, right = divmod(number, side)
+        for start in range(0, 64, 8):
+            seed = xxhash.xxh64_intdigest(round_keys[start : start + 8], 42)
+            noise = xxhash.xxh64(right.to_bytes(8, "little"), seed)
+            left, right = right, (left + int.from_bytes(noise.digest(), signed=True)) % side
+        if (number := left * side + right) < size:
+            return number
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("shards")
@@ -29,20 +49,21 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-@pytest.mark.parametrize("size", [0, 1, 2, 5, 16, 17, 5000])
-def test_every_position_gets_a_slot_of_its_own(size):
-    assert sorted(shuffled(np.arange(size), size, "key")) == list(range(size))
+@pytest.mark.parametrize("size", [0, 1, 2, 5, 16, 17, 962, 1025, 5000])
+def test_every_position_gets_a_slot_of_its_own(spark, size):
+    assert sorted(slots(spark, size, size, "key")) == list(range(size))
 
 
-def test_slots_tell_nothing_about_neighbours_or_other_keys():
+def test_slots_tell_nothing_about_neighbours_or_other_keys(spark):
     positions = np.arange(20_000)
-    first, second = (shuffled(positions, 3 * 10**12, key) for key in ("first", "second"))
+    first, second = (slots(spark, len(positions), 3 * 10**12, key) for key in ("first", "second"))
+    assert first[:100] == [slot_by_hand(position, 3 * 10**12, "first") for position in range(100)]
     assert np.abs(np.corrcoef([first, np.roll(first, 1), second, positions]) - np.eye(4)).max() < 0.03
 
 
 def test_every_document_can_be_read_back(spark, folder):
     layout, index = ShardLayout.load(spark, folder), read_index(spark, folder).orderBy("sequence_no").collect()
-    assert [row.slot for row in index] == shuffled(np.arange(layout.n_sequences), layout.n_sequences, "first").tolist()
+    assert [row.slot for row in index] == [slot_by_hand(n, len(index), "first") for n in range(layout.n_sequences)]
     shards, restored = shard_bytes(folder), {}
     assert {len(shard) for shard in shards[:-1]} == {200 * layout.stride}
     for row in index:
