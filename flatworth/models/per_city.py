@@ -1,12 +1,24 @@
 """One price model for each city, all fitted by a single aggregation."""
 
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.frames import named
+from flatworth.models.exact import eliminate, solve
+from flatworth.scaling.sizing import pin
+from flatworth.session import share_library
 
-# A share of variance this small is rounding noise.
-_NOISE = 1e-12
+# A difference of doubles that is a smaller share of its terms has lost too many of its digits.
+_TRUSTED_SHARE = 1e-6
+_FIT = ["intercept", "coef_floor", "coef_rooms", "rmse"]
+_HALF_BITS = 32
 
 # Covariances are named by the initials of their two columns.
 _COVARIANCES = {
@@ -24,22 +36,60 @@ def fit_city_models(usable: DataFrame, min_rows: int = 30) -> DataFrame:
 
     The normal equations are solved in closed form from covariances, so the largest city costs no more
     memory than the smallest. The fit is null where floor or rooms is constant or they are collinear.
+    Only cities where rounding could decide the result, as beside an absurd listing, are read again and fitted exactly.
     """
-    cities = usable.groupBy("city").agg(
+    covariances = usable.groupBy("city").agg(
         F.count("*").alias("n_rows"),
         ((F.min("floor") < F.max("floor")) & (F.min("rooms") < F.max("rooms"))).alias("both_vary"),
         *(F.avg(column).alias(column) for column in ("floor", "rooms", "price")),
         *named({name: F.covar_pop(*pair) for name, pair in _COVARIANCES.items()}),
     )
+    cities = pin(_fit_in_doubles(covariances.where(F.col("n_rows") >= min_rows)), n_doubtful=F.count_if("doubtful"))
+    settled = cities.frame.where(~F.col("doubtful")).drop("doubtful")
+    if not cities.totals["n_doubtful"]:
+        return settled
+    doubtful = cities.subset(cities.frame.where("doubtful").select(F.col("city").alias("doubtful")))
+    listings = usable.select("city", "floor", "rooms", "price")
+    concerned = listings.join(doubtful.for_join(), F.col("city").eqNullSafe(F.col("doubtful")), "semi")
+    return settled.unionByName(_fit_exactly(concerned))
+
+
+def _fit_in_doubles(cities: DataFrame) -> DataFrame:
     ff, fr, fp, rr, rp, pp = map(F.col, _COVARIANCES)
     determinant = ff * rr - fr * fr
-    divisor = F.when(F.col("both_vary") & (determinant > ff * rr * _NOISE), determinant)
-    solved = cities.where(F.col("n_rows") >= min_rows).withColumns(
-        {"coef_floor": (rr * fp - fr * rp) / divisor, "coef_rooms": (ff * rp - fr * fp) / divisor}
-    )
-
-    per_floor, per_room = F.col("coef_floor"), F.col("coef_rooms")
+    divisor = F.when(F.col("both_vary") & (determinant > ff * rr * _TRUSTED_SHARE), determinant)
+    per_floor, per_room = (rr * fp - fr * rp) / divisor, (ff * rp - fr * fp) / divisor
     intercept = F.col("price") - per_floor * F.col("floor") - per_room * F.col("rooms")
     unexplained = pp - per_floor * fp - per_room * rp
-    rmse = F.when(unexplained <= pp * (_NOISE / 100), 0.0).otherwise(F.sqrt(unexplained))
-    return solved.select("city", "n_rows", intercept.alias("intercept"), per_floor, per_room, rmse.alias("rmse"))
+    doubtful = F.col("both_vary") & F.coalesce(unexplained <= pp * _TRUSTED_SHARE, F.lit(True))
+    fit = named(dict(zip(_FIT, [intercept, per_floor, per_room, F.sqrt(unexplained)])))
+    return cities.select("city", "n_rows", *fit, doubtful.alias("doubtful"))
+
+
+def _fit_exactly(listings: DataFrame) -> DataFrame:
+    """Prices enter the sums of products as two halves, so that no sum outgrows a decimal."""
+    share_library(listings.sparkSession)
+    halves = F.shiftright("price", _HALF_BITS), F.col("price").bitwiseAND((1 << _HALF_BITS) - 1)
+    terms = [term.cast("decimal(14,0)") for term in (F.lit(1), F.col("floor"), F.col("rooms"), *halves)]
+    sums = F.array(*(F.sum(a * b) for a, b in combinations_with_replacement(terms, 2)))
+    cities = listings.groupBy("city").agg(F.count("*").alias("n_rows"), sums.alias("sums"))
+    return cities.mapInArrow(_solve_cities, f"city string, n_rows bigint, {' double, '.join(_FIT)} double")
+
+
+def _solve_cities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        fits = pa.array(map(_solve_city, batch["sums"].to_pylist()), pa.struct(dict.fromkeys(_FIT, pa.float64())))
+        yield pa.record_batch([batch["city"], batch["n_rows"], *fits.flatten()], ["city", "n_rows", *_FIT])
+
+
+def _solve_city(sums: list) -> tuple[float, ...] | None:
+    upper = np.zeros((5, 5), dtype=object)
+    upper[np.triu_indices(5)] = [Fraction(total) for total in sums]
+    joining_halves = np.eye(4, 5, dtype=object)
+    joining_halves[3, 3:] = 1 << _HALF_BITS, 1
+    products = joining_halves @ (upper + np.triu(upper, 1).T) @ joining_halves.T
+    among_features, with_price = products[:3, :3], products[:3, 3]
+    if not all(eliminate(among_features)[1]):
+        return None
+    weights = solve(among_features, with_price)
+    return *map(float, weights), math.sqrt((products[3, 3] - weights @ with_price) / products[0, 0])
