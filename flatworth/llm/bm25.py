@@ -8,14 +8,24 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from flatworth.llm.arrays import names, offsets_of, owners, ranges, run_offsets, sorted_set
+from flatworth.llm.arrays import names, offsets_of, owners, ranges, run_offsets, slices, sorted_set
 
 _K1, _B = 1.2, 0.75
 _ROUNDING = 1e-9
+_BLOCKS_AT_ONCE = 1 << 20
+
+
+class Collection(NamedTuple):
+    """The statistics of all entries. With them, an index of only some entries scores like one of all."""
+
+    n_entries: int
+    mean_length: float
+    n_entries_by_term: pd.Series
 
 
 @dataclass(slots=True)
@@ -29,7 +39,14 @@ class _Cursor:
 class Bm25Index:
     """Postings sorted by term and entry, with the greatest weight of each list and of each block in it."""
 
-    def __init__(self, term_hashes: np.ndarray, lengths: np.ndarray, threshold: float, block_size: int = 2) -> None:
+    def __init__(
+        self,
+        term_hashes: np.ndarray,
+        lengths: np.ndarray,
+        threshold: float,
+        block_size: int = 2,
+        whole: Collection | None = None,
+    ) -> None:
         """Index entries of the given ``lengths``, at least one of at least one term, laid end to end."""
         self._threshold, self._block_size = threshold - _ROUNDING, block_size
         vocabulary, term = np.unique(term_hashes, return_inverse=True)
@@ -37,8 +54,10 @@ class Bm25Index:
         term, entry = np.divmod(postings, len(lengths))
 
         n_entries_with = np.bincount(term)
-        rarity = np.log1p((len(lengths) - n_entries_with + 0.5) / (n_entries_with + 0.5))
-        weight = rarity[term] * frequency / (frequency + _K1 * (1 - _B + _B * lengths[entry] / lengths.mean()))
+        whole = whole or Collection(len(lengths), lengths.mean(), pd.Series(n_entries_with, vocabulary))
+        n_with = whole.n_entries_by_term.loc[vocabulary].to_numpy()
+        rarity = np.log1p((whole.n_entries - n_with + 0.5) / (n_with + 0.5))
+        weight = rarity[term] * frequency / (frequency + _K1 * (1 - _B + _B * lengths[entry] / whole.mean_length))
         weight /= np.bincount(entry, weight)[entry]
 
         by_block = run_offsets(term, entry // block_size)
@@ -118,6 +137,14 @@ class _BlockBounds:
         first, end = np.searchsorted(places, starts), np.searchsorted(places, ends)
         asked = sorted_set(owners(end - first) << 32 | terms[places][ranges(first, end - first)])
         query, term = asked >> 32, asked & 0xFFFFFFFF
+        if not len(query):
+            return query
+        by_query = run_offsets(query)
+        n_blocks_before = offsets_of(self._n_blocks[term])[by_query]
+        parts = (slice(by_query[first], by_query[end]) for first, end in slices(n_blocks_before, _BLOCKS_AT_ONCE))
+        return np.concatenate([self._reaching(threshold, query[part], term[part]) for part in parts])
+
+    def _reaching(self, threshold: float, query: np.ndarray, term: np.ndarray) -> np.ndarray:
         found = ranges(self._offsets[term], self._n_blocks[term])
         query, block = np.repeat(query, self._n_blocks[term]), self._blocks[found]
         pair = names(query << 32 | block)

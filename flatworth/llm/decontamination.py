@@ -2,29 +2,37 @@
 
 Every document is cut into half-overlapping passages, and each passage is a query to a BM25 index of the items. All
 items above the threshold are then verified by their word sequences, the question and the answer separately. Case and
-punctuation do not matter. The index goes to the documents, so these are never shuffled.
+punctuation do not matter. The index goes to the documents, so searching shuffles none of them. A test set too large
+for one broadcast is searched in several passes, and no machine holds more than one of its indexes at a time. Term
+statistics always cover the whole test set, so the scores do not depend on the number of passes.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.llm.arrays import owners, ranges, window_hashes
-from flatworth.llm.bm25 import Bm25Index
-from flatworth.llm.corpus import text_or_empty
+from flatworth.frames import union_all
+from flatworth.llm.arrays import lists, numbers, offsets_of, owners, ranges, window_hashes
+from flatworth.llm.bm25 import Bm25Index, Collection
+from flatworth.llm.corpus import Columns, map_batches, text_or_empty
 from flatworth.llm.texts import Words, in_slices
-from flatworth.scaling.sizing import pin
+from flatworth.scaling.lookup import lookup
+from flatworth.scaling.sizing import pin, stored, tally
 from flatworth.session import broadcast_bytes, share_library
 
 _SCORES = ["bm25", "question_overlap", "answer_overlap"]
 _MATCHES = f"array<struct<item_id: bigint, {', '.join(f'{score}: double' for score in _SCORES)}>>"
 _ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), **dict.fromkeys(_SCORES, pa.float64())}))
 _INDEX_BYTES_PER_TEXT_BYTE = 6
+_INDEX_BYTES_PER_ITEM = 64
 
 
 @dataclass(frozen=True)
@@ -61,58 +69,99 @@ def find_contamination(docs: DataFrame, items: DataFrame, criteria: Criteria = C
     listed. Rows with null or repeated ids are judged like any other, and further columns are ignored. Without items
     nothing is contaminated, and no rows give no rows.
     """
-    matched = docs.select("doc_id", _matches(items, criteria).alias("matches"))
-    return matched.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+    matched = _with_matches(docs.select("doc_id", "text"), items, criteria)
+    return matched.select("row.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
 def keep_clean_documents(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
-    return docs.where(F.size(_matches(items, criteria)) == 0)
+    return _with_matches(docs, items, criteria).where(F.size("matches") == 0).select("row.*")
 
 
-def _matches(items: DataFrame, criteria: Criteria) -> Column:
-    """The items are measured, and dealt into as many indexes as it takes for each to fit one broadcast."""
-    spark = items.sparkSession
+def _with_matches(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+    """Each input ``row`` as a struct, with its ``matches`` in the order of their item ids."""
+    spark, row = docs.sparkSession, F.struct("*").alias("row")
     share_library(spark)
     parts = [F.make_valid_utf8(F.col(part).cast("string")).alias(part) for part in ("question", "answer")]
     distinct = pin(items.select(F.col("item_id").cast("bigint"), *parts).distinct())
-    n_shards = max(1, math.ceil(distinct.text_bytes * _INDEX_BYTES_PER_TEXT_BYTE / broadcast_bytes(spark)))
-    shard_number = F.pmod(F.xxhash64("question", "answer"), F.lit(n_shards))
-    shards = [
-        spark.sparkContext.broadcast(ItemMatcher(distinct.frame.where(shard_number == number).toArrow(), criteria))
-        for number in range(n_shards)
-    ]
-
+    index_bytes = distinct.text_bytes * _INDEX_BYTES_PER_TEXT_BYTE + distinct.n_rows * _INDEX_BYTES_PER_ITEM
+    n_shards = math.ceil(index_bytes / broadcast_bytes(spark))
+    if n_shards <= 1:
+        index = spark.sparkContext.broadcast(ItemMatcher(distinct.frame.toArrow(), criteria))
+        return docs.select(row, F.sort_array(_matches(index)).alias("matches"))
+
+    # Ids may be null or repeated, so the passes note their finds under a digest of the text.
+    digest, finds = F.sha2(text_or_empty(), 256).alias("digest"), []
+    for matcher in _matchers(distinct.frame, n_shards, criteria):
+        index = spark.sparkContext.broadcast(matcher)
+        finds.append(stored(docs.select(digest, F.explode(_matches(index)).alias("match")).distinct(), "matches"))
+        index.destroy()
+    merged = union_all(finds).groupBy("digest").agg(F.sort_array(F.collect_list("match")).alias("matches"))
+    noted = lookup(docs.select(row, digest), pin(merged), ["digest"])
+    return noted.select("row", F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches"))
+
+
+def _matchers(items: DataFrame, n_shards: int, criteria: Criteria) -> Iterator["ItemMatcher"]:
+    """Deal the items into shards and build their matchers one by one, each with the overall counts of its terms."""
+
+    def list_pieces(batch: pa.RecordBatch) -> Columns:
+        pieces = _Pieces(pa.table(batch), criteria)
+        terms = lists(offsets_of(pieces.lengths), pieces.indexed.view(np.int64))
+        return {"shard": batch["shard"].take(pieces.item_of), "terms": terms}
+
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)))
+    pieces = map_batches(dealt, lambda batches: map(list_pieces, batches), "shard bigint, terms array<bigint>")
+    counted, totals = tally(pieces, mean_length=F.avg(F.size("terms")))
+    terms = stored(counted, "item-pieces").select("shard", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = terms.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("shard").alias("shards"))
+    counts = stored(counts, "item-terms")
+    for (shard,) in dealt.select("shard").distinct().collect():
+        own = counts.where(F.array_contains("shards", shard)).select("term", "n").toArrow()
+        by_term = pd.Series(numbers(own["n"]), numbers(own["term"]).view(np.uint64))
+        whole = Collection(totals.get["n_rows"], totals.get["mean_length"], by_term)
+        yield ItemMatcher(dealt.where(F.col("shard") == shard).toArrow(), criteria, whole)
+
+
+def _matches(index: Broadcast) -> Column:
     def match(texts: pa.Array) -> pa.Array:
         found = []
         for batch in in_slices([pa.record_batch({"text": texts})]):
             words = Words.terms_of(batch["text"])
-            terms = words.hashes()
-            found += [sum(each, []) for each in zip(*(shard.value.match(terms, words.offsets) for shard in shards))]
+            found += index.value.match(words.hashes(), words.offsets)
         return pa.array(found, _ARROW_MATCHES)
 
     return F.arrow_udf(match, _MATCHES)(text_or_empty())
 
 
-class ItemMatcher:
-    """The index and the words of some items.
+class _Pieces:
+    """The terms of some items, and the pieces that they are indexed in.
 
-    An item is indexed in pieces of at most half a passage, so wherever a piece is quoted, one passage holds all of it.
+    A piece is at most half a passage long, so wherever it is quoted, one passage holds all of it.
     """
 
     def __init__(self, items: pa.Table, criteria: Criteria) -> None:
-        items = items.sort_by([(column, "ascending") for column in items.column_names])
         both = pa.concat_arrays([items["question"].combine_chunks(), items["answer"].combine_chunks()])
         words = Words.terms_of(both.take(np.arange(len(both)).reshape(2, -1).T.ravel()))
+        self.terms, self.parts = words.hashes(), words.offsets
+
+        item_lengths = np.diff(self.parts[::2])
+        n_pieces = -(-item_lengths // (criteria.passage_words // 2)) * (item_lengths >= criteria.min_item_words)
+        self.item_of, piece = owners(n_pieces), ranges(0, n_pieces)
+        first, end = (item_lengths[self.item_of] * edge // n_pieces[self.item_of] for edge in (piece, piece + 1))
+        self.indexed, self.lengths = self.terms[ranges(self.parts[2 * self.item_of] + first, end - first)], end - first
+
+
+class ItemMatcher:
+    """The index and the words of some items, which may be a part of a ``whole`` test set."""
+
+    def __init__(self, items: pa.Table, criteria: Criteria, whole: Collection | None = None) -> None:
+        items = items.sort_by([(column, "ascending") for column in items.column_names])
+        pieces = _Pieces(items, criteria)
         self._criteria, self._stride = criteria, criteria.passage_words // 2
-        self._item_ids, self._terms, self._parts = items["item_id"].to_pylist(), words.hashes(), words.offsets
-
-        lengths = np.diff(self._parts[::2])
-        n_pieces = -(-lengths // self._stride) * (lengths >= criteria.min_item_words)
-        self._item_of, piece = owners(n_pieces), ranges(0, n_pieces)
-        first, end = (lengths[self._item_of] * edge // n_pieces[self._item_of] for edge in (piece, piece + 1))
-        indexed = self._terms[ranges(self._parts[2 * self._item_of] + first, end - first)]
-        self._index = Bm25Index(indexed, end - first, criteria.min_bm25) if len(indexed) else None
+        self._item_ids, self._terms, self._parts = items["item_id"].to_pylist(), pieces.terms, pieces.parts
+        self._item_of, self._index = pieces.item_of, None
+        if len(pieces.indexed):
+            self._index = Bm25Index(pieces.indexed, pieces.lengths, criteria.min_bm25, whole=whole)
 
     def match(self, terms: np.ndarray, offsets: np.ndarray) -> list[list[tuple]]:
         """For each text, given as term hashes: the id, best BM25 score and two overlaps of each item it quotes."""

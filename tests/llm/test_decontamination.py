@@ -4,12 +4,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flatworth.llm.arrays import offsets_of
 from flatworth.llm.bm25 import Bm25Index
-from flatworth.llm.decontamination import find_contamination, items_from_texts
+from flatworth.llm.decontamination import find_contamination, items_from_texts, keep_clean_documents
+from flatworth.session import BROADCAST_BYTES, setting
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 ITEM = {"item_id": "bigint", "question": "string", "answer": "string"}
 
@@ -27,7 +29,9 @@ def relative_bm25(entries, queries):
 
 
 @pytest.mark.parametrize(("threshold", "block_size"), [(0.1, 1), (0.4, 2), (0.4, 16), (0.9, 5)])
-def test_every_entry_above_the_threshold_is_retrieved(threshold, block_size):
+@pytest.mark.parametrize("blocks_at_once", [50, 1 << 20])
+def test_every_entry_above_the_threshold_is_retrieved(threshold, block_size, blocks_at_once, monkeypatch):
+    monkeypatch.setattr("flatworth.llm.bm25._BLOCKS_AT_ONCE", blocks_at_once)
     draw = np.random.default_rng(block_size)
     entries = [(draw.zipf(1.3, draw.integers(1, 15)) % 300).tolist() for _ in range(150)]
     queries = [(draw.zipf(1.2, draw.integers(0, 40)) % 400).tolist() for _ in range(100)] + entries[:9]
@@ -63,6 +67,27 @@ def test_quotes_are_found_wherever_they_stand_and_lookalikes_are_not(spark, eith
     assert_same_rows(found.selectExpr("doc_id", "contaminated", "matches.item_id"), expected)
 
 
+@pytest.mark.parametrize("limit", [4000, 1 << 20])
+def test_a_large_test_set_is_searched_in_passes_that_keep_the_same_rows(spark, limit):
+    items = frame(spark, ITEM, [(seed, prose(seed, 20), prose(-seed, 10)) for seed in range(900, 912)])
+    quoting = [(None if seed % 2 else 6, f"{prose(seed, 20)} {prose(-seed, 10)}") for seed in range(900, 912)]
+    docs = documents(spark, [*ODD_ROWS, *quoting * 3]).withColumn("digest", F.lit("other"))
+    with setting(spark, BROADCAST_BYTES, str(limit)):
+        kept = keep_clean_documents(docs, items)
+    assert kept.columns == docs.columns and ("EvalPython" in physical_plan(kept)) == (limit > 4000)
+    assert_same_rows(kept.select("doc_id", "text"), ODD_ROWS)
+
+
+def test_scores_do_not_depend_on_the_number_of_passes(spark):
+    rows = [(seed, f"{prose(seed % 3, 6)} {prose(seed, 15 + seed % 9)}", prose(-seed, 10)) for seed in range(900, 912)]
+    docs = documents(spark, [(seed, f"{question.split(' ', 4)[4]} {answer}") for seed, question, answer in rows])
+    items = frame(spark, ITEM, rows)
+    at_once = find_contamination(docs, items).select("doc_id", F.inline("matches")).collect()
+    assert len(at_once) == len(rows) and all(match.bm25 < 0.99 for match in at_once)
+    with setting(spark, BROADCAST_BYTES, "6000"):
+        assert_same_rows(find_contamination(docs, items).select("doc_id", F.inline("matches")), at_once)
+
+
 def test_an_item_is_divided_at_its_question_mark_or_between_its_middle_words(spark):
     texts = {"Who? Or why? Me.": ("Who? Or why?", " Me."), "one twenty three": ("one twenty", " three"), None: ("", "")}
     items = items_from_texts(frame(spark, {"item_id": "bigint", "text": "string"}, enumerate(texts)))
