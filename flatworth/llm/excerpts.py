@@ -26,8 +26,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatworth.llm.arrays import flat, lists, numbers, offsets_of, ranges, run_offsets
+from flatworth.llm.arrays import lists, numbers, offsets_of, ranges, run_offsets
 from flatworth.llm.corpus import Columns, Groups, map_groups, map_groups_with, one_row_each
+from flatworth.llm.parcels import Entries, Parcels, block_size
 from flatworth.llm.windows import AnchorRuns, Windows
 from flatworth.scaling.sizing import stored, tally
 from flatworth.session import task_rows
@@ -37,8 +38,8 @@ _MAX_RARE = 64
 # A long document offers a home for every so many units of its text.
 _HOME_UNITS = 1 << 14
 
-_REPORTS = "bucket int, group int, prints array<int>, counts array<int>, offers array<smallint>"
-_HOMES = "group int, bucket int, prints array<int>, homes array<bigint>"
+_REPORT = {"prints": "int", "counts": "int", "offers": "smallint"}
+_REPLY = {"prints": "int", "homes": "bigint"}
 _PLACES = "first_doc bigint, first_start int, n_places bigint, doc_ids array<bigint>, starts array<int>"
 
 
@@ -79,10 +80,13 @@ class Excerpts:
 def recurring_excerpts(groups: Groups, windows: Windows) -> Excerpts:
     """Excerpts that hold every occurrence of each window that the corpus has more than once, and a few others."""
     limit = task_rows(groups.rows.sparkSession)
-    reports = map_groups(groups.rows, "group", partial(_report_anchors, windows, groups.count), _REPORTS)
-    homes = map_groups(reports, "bucket", partial(_assign_homes, min(_MAX_RARE, limit // 10), limit // 4), _HOMES)
+    block = block_size(groups.count, max_direct=limit)
+    reports, replies = Parcels("group", "bucket", _REPORT, block), Parcels("bucket", "group", _REPLY, block)
+    reported = map_groups(groups.rows, "group", partial(_report_anchors, windows, groups.count, reports), reports.ddl)
+    assign = partial(_assign_homes, min(_MAX_RARE, limit // 10), limit // 4, reports, replies)
+    homes = replies.delivered(map_groups(reports.delivered(reported), "bucket", assign, replies.ddl))
     ddl = f"group int, home bigint, body binary, {_PLACES}"
-    cut = map_groups_with(groups, homes, partial(_cut_excerpts, windows, groups.count), ddl)
+    cut = map_groups_with(groups, homes, partial(_cut_excerpts, windows, groups.count, replies), ddl)
 
     digest = F.xxhash64("body")
     home = F.when(F.col("home") == _BY_WINDOW, digest).otherwise(F.col("home"))
@@ -95,7 +99,7 @@ def _keys(runs: AnchorRuns, n_buckets: int) -> np.ndarray:
     return ((runs.anchors >> 32) % n_buckets << 32 | runs.anchors & 0x7FFFFFFF).astype(np.int64)
 
 
-def _report_anchors(windows: Windows, n_buckets: int, group: pa.Table) -> Columns:
+def _report_anchors(windows: Windows, n_buckets: int, reports: Parcels, group: pa.Table) -> Columns:
     units = windows.units(one_row_each(group)["text"])
     runs = windows.anchor_runs(units)
     rows = units.rows_at(runs.starts)
@@ -106,39 +110,29 @@ def _report_anchors(windows: Windows, n_buckets: int, group: pa.Table) -> Column
     order = np.argsort(keys)
     by_key = run_offsets(keys[order])
     distinct = keys[order[by_key[:-1]]]
-    by_bucket = run_offsets(distinct >> 32)
-    return {
-        "bucket": distinct[by_bucket[:-1]] >> 32,
-        "group": pa.repeat(group["group"][0], len(by_bucket) - 1),
-        "prints": lists(by_bucket, distinct.astype(np.int32)),
-        "counts": lists(by_bucket, np.diff(by_key)),
-        "offers": lists(by_bucket, np.minimum.reduceat(offers[order], by_key[:-1]) & 0x7FFF),
-    }
+    offered = np.minimum.reduceat(offers[order], by_key[:-1]) & 0x7FFF
+    sender, prints = group["group"][0].as_py(), distinct.astype(np.int32)
+    return reports.pack(sender, distinct >> 32, prints=prints, counts=np.diff(by_key), offers=offered)
 
 
-def _assign_homes(max_rare: int, max_common: int, reports: pa.Table) -> Columns:
-    report, prints = flat(reports["prints"])
-    order = np.argsort(prints)
-    prints, group = prints[order], numbers(reports["group"])[report[order]].astype(np.int64)
+def _assign_homes(max_rare: int, max_common: int, reports: Parcels, replies: Parcels, bucket: pa.Table) -> Columns:
+    reported = reports.unpack(bucket)
+    order = np.argsort(reported["prints"])
+    prints, group = reported["prints"][order], reported["group"][order]
     by_print = run_offsets(prints)
-    total = np.add.reduceat(flat(reports["counts"])[1][order], by_print[:-1], dtype=np.int64)
-    first_offer = np.minimum.reduceat(group << 15 | flat(reports["offers"])[1][order], by_print[:-1])
+    total = np.add.reduceat(reported["counts"][order], by_print[:-1], dtype=np.int64)
+    first_offer = np.minimum.reduceat(group << 15 | reported["offers"][order], by_print[:-1])
     home = np.select([total <= max_rare, total <= max_common], [first_offer, _OWN_HOME], _BY_WINDOW)
 
     recurring = np.flatnonzero(np.repeat(total > 1, np.diff(by_print)))
     recurring = recurring[np.argsort(group[recurring])]
-    by_group = run_offsets(group[recurring])
-    return {
-        "group": group[recurring[by_group[:-1]]],
-        "bucket": pa.repeat(reports["bucket"][0], len(by_group) - 1),
-        "prints": lists(by_group, prints[recurring]),
-        "homes": lists(by_group, np.repeat(home, np.diff(by_print))[recurring]),
-    }
+    homes = np.repeat(home, np.diff(by_print))[recurring]
+    return replies.pack(bucket["bucket"][0].as_py(), group[recurring], prints=prints[recurring], homes=homes)
 
 
-def _cut_excerpts(windows: Windows, n_buckets: int, docs: pa.Table, assigned: pa.Table) -> Columns:
+def _cut_excerpts(windows: Windows, n_buckets: int, replies: Parcels, docs: pa.Table, assigned: pa.Table) -> Columns:
     units = windows.units(docs["text"])
-    starts, ends, homes = _homed_stretches(windows.anchor_runs(units), n_buckets, assigned)
+    starts, ends, homes = _homed_stretches(windows.anchor_runs(units), n_buckets, replies.unpack(assigned))
     bodies = units.cut(starts, ends + windows.width - 1).to_arrow().dictionary_encode()
     order = np.argsort(numbers(bodies.indices), stable=True)
     by_body = run_offsets(numbers(bodies.indices)[order])
@@ -157,14 +151,13 @@ def _cut_excerpts(windows: Windows, n_buckets: int, docs: pa.Table, assigned: pa
     }
 
 
-def _homed_stretches(runs: AnchorRuns, n_buckets: int, assigned: pa.Table) -> tuple[np.ndarray, ...]:
+def _homed_stretches(runs: AnchorRuns, n_buckets: int, assigned: Entries) -> tuple[np.ndarray, ...]:
     """The first window, the end of the windows and the home of each excerpt, in text order."""
-    reply, prints = flat(assigned["prints"])
-    recurring = pa.array(numbers(assigned["bucket"]).astype(np.int64)[reply] << 32 | prints)
+    recurring = pa.array(assigned["bucket"] << 32 | assigned["prints"])
     keys = _keys(runs, n_buckets)
     entry = numbers(pc.index_in(keys, recurring).fill_null(-1))
     chosen = np.flatnonzero(entry >= 0)
-    starts, ends, homes = runs.starts[chosen], runs.ends[chosen], flat(assigned["homes"])[1][entry[chosen]]
+    starts, ends, homes = runs.starts[chosen], runs.ends[chosen], assigned["homes"][entry[chosen]]
     homes = np.where(homes == _OWN_HOME, _BY_WINDOW - 1 - keys[chosen], homes)
 
     n_parts = np.where(homes == _BY_WINDOW, ends - starts, 1)
