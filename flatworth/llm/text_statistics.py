@@ -10,6 +10,7 @@ from flatworth.llm.texts import WORD_PATTERN
 
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 3
+_START_BITS = 31
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -25,22 +26,40 @@ def text_statistics(text: Column) -> Column:
     in any three-word window that the text holds twice or more.
     """
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, characters: Column) -> Column:
         values = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": _n_characters(text, _SYMBOLS),
+            "word_chars": characters["all"],
+            "n_symbols": characters["symbols"],
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(F.size(words) > _REPEAT_WINDOW, _n_repeat_words(words)).otherwise(0),
             "n_lines": F.size(lines),
-            "n_letters": _n_characters(text, r"\p{L}"),
-            "n_capitals": _n_characters(text, r"\p{Lu}"),
+            "n_letters": characters["all"] - characters["non_letters"],
+            "n_capitals": characters["capitals"],
         }
         return F.struct(*named({name: value.cast("bigint") for name, value in values.items()}))
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
-    return bind(all_words, lambda words: bind(all_lines, lambda lines: counts(words, lines)))
+    def of_words(words: Column) -> Column:
+        all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
+        by_kind = bind(F.concat_ws("", words), _characters_by_kind)
+        return bind(all_lines, lambda lines: bind(by_kind, lambda characters: counts(words, lines, characters)))
+
+    return bind(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), of_words)
+
+
+def _characters_by_kind(joined_words: Column) -> Column:
+    """Without white space, letters come in long runs, so the patterns match seldom."""
+
+    def counts(non_letters: Column) -> Column:
+        values = {
+            "all": F.length(joined_words),
+            "non_letters": F.length(non_letters),
+            "symbols": _n_characters(non_letters, _SYMBOLS),
+            "capitals": _n_characters(joined_words, r"\p{Lu}"),
+        }
+        return F.struct(*named(values))
+
+    return bind(F.regexp_replace(joined_words, r"\p{L}++", ""), counts)
 
 
 def _n_characters(text: Column, character_class: str) -> Column:
@@ -48,19 +67,32 @@ def _n_characters(text: Column, character_class: str) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side, so the cost stays near linear for texts of any length."""
+    """Windows are first compared by a hash, and only those that share theirs are spelled out and compared exactly."""
 
-    def window_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(F.get(words, start + step) for step in range(_REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(_REPEAT_WINDOW)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            return window["phrase"].isin(F.get(ordered, rank - 1)["phrase"], F.get(ordered, rank + 1)["phrase"])
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS) + start
 
-        return F.filter(ordered, has_twin)["start"]
+    def spelled(tag: Column) -> Column:
+        start = tag.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), window_at)
-    starts = bind(F.sort_array(windows), repeated_starts)
+    tags = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), hashed)
+    suspects = _with_a_twin(tags, lambda tag: F.shiftright(tag, _START_BITS))
+    starts = _with_a_twin(F.transform(suspects, spelled), lambda suspect: suspect["phrase"])["start"]
     positions = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1)))
     return F.size(F.array_distinct(positions))
+
+
+def _with_a_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their leading ``key``. Sorting puts them side by side, so the cost stays near linear."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(values), among)
