@@ -4,6 +4,7 @@ Every format numbers its valid values. Its function has the number of a value re
 and spells the result like the original. It returns None for a value that only looks valid.
 """
 
+import ipaddress
 import math
 import re
 import string
@@ -23,6 +24,40 @@ _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that a US social security number may have.
 _SSN_PARTS = [[area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000)]
+# The lengths of IBANs, and the countries that use each.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# Thai and Lao, kana, Han and Hangul, whose letters adjoin a value without a space.
+UNSPACED_SCRIPTS = r"\u0e00-\u0eff\u3000-\u30ff\u3400-\u9fff\uac00-\ud7ff"
+_UNSPACED_LETTER = rf"(?:(?=\w)[{UNSPACED_SCRIPTS}])"
+_IN_WORD = rf"[^\W{UNSPACED_SCRIPTS}]"
+
+_MAILBOX = rf"(?=[\w.%+-]{{1,64}}+@)(?:{_IN_WORD}(?:{_IN_WORD}|[.%+-])*+|{_UNSPACED_LETTER}++)"
+_DOMAIN = rf"(?:[\w-]{{1,63}}\.){{1,8}}(?:[^\W\d_{UNSPACED_SCRIPTS}]{{2,24}}|{_UNSPACED_LETTER}{{2,24}})"
+# Only its length tells where a spaced IBAN ends when a number or a word in capitals follows.
+_IBAN_OF_KNOWN_LENGTH = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 
 class Format(NamedTuple):
@@ -122,6 +157,16 @@ def _ipv4(value: str, permute: Permute) -> str | None:
     return octets and ".".join(map(str, octets))
 
 
+def _ipv6(value: str, permute: Permute) -> str | None:
+    """The first group stays, so a public address remains one."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    alphabets = {symbol: alphabet for alphabet in (string.digits, "abcdef", "ABCDEF", ":") for symbol in alphabet}
+    return value[:4] + "".join(_permute_choices(value[4:], [alphabets[symbol] for symbol in value[4:]], permute))
+
+
 def _date(layout: str, value: str, permute: Permute, first_day: int = 1) -> str | None:
     parts = dict(zip(re.findall(r"{(\w+)", layout), re.findall(r"\w+", value)))
     month = _MONTHS.index(parts["name"]) + 1 if "name" in parts else int(parts["month"])
@@ -136,24 +181,33 @@ def _date(layout: str, value: str, permute: Permute, first_day: int = 1) -> str
             return layout.format(year=moved.year, month=moved.month, name=_MONTHS[moved.month - 1], day=moved.day)
 
 
+def _numeric_date(layout: str, value: str, permute: Permute, first_day: int = 1) -> str | None:
+    """Day and month get leading zeros unless the original does without one."""
+    is_unpadded = re.search(r"\b[0-9]\b", value)
+    return _date(layout.replace(":02", "") if is_unpadded else layout, value, permute, first_day)
+
+
 def _slashed_date(value: str, permute: Permute) -> str | None:
     """The month comes first where it can. A date that starts with a day above 12 gets a pseudonym that does too."""
-    if int(value[:2]) > 12:
-        return _date("{day:02}/{month:02}/{year}", value, permute, first_day=13)
-    return _date("{month:02}/{day:02}/{year}", value, permute)
+    if int(value.partition("/")[0]) > 12:
+        return _numeric_date("{day:02}/{month:02}/{year}", value, permute, first_day=13)
+    return _numeric_date("{month:02}/{day:02}/{year}", value, permute)
 
 
-# Where several patterns fit at one place, the first is taken.
+# Where several patterns fit at one place, the first that gives a valid value is taken.
 FORMATS = [
-    Format("email", r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}", _email),
+    Format("email", f"{_MAILBOX}@{_DOMAIN}", _email),
     Format("secret", r"[0-9a-f]{32,128}|[0-9A-F]{32,128}", _secret),
+    Format("iban", rf"(?=[A-Z]{{2}}[0-9])(?:{_IBAN_OF_KNOWN_LENGTH})", _iban),
     Format("iban", r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
     Format("card", r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", _card),
     Format("ipv4", r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])", _ipv4),
+    Format("ipv6", r"[23][0-9a-fA-F]{3}(?:::?[0-9a-fA-F]{1,4}){2,7}(?:::)?", _ipv6),
     Format("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
     Format("date", r"[0-9]{4}-[0-9]{2}-[0-9]{2}", partial(_date, "{year}-{month:02}-{day:02}")),
-    Format("date", r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", partial(_date, "{day:02}.{month:02}.{year}")),
-    Format("date", r"[0-9]{2}/[0-9]{2}/[0-9]{4}", _slashed_date),
+    Format("date", r"[0-9]{4}/[0-9]{2}/[0-9]{2}", partial(_date, "{year}/{month:02}/{day:02}")),
+    Format("date", r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}", partial(_numeric_date, "{day:02}.{month:02}.{year}")),
+    Format("date", r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", _slashed_date),
     Format("date", rf"{_MONTH} [1-9][0-9]?, [0-9]{{4}}", partial(_date, "{name} {day}, {year}")),
     Format("date", rf"[1-9][0-9]? {_MONTH} [0-9]{{4}}", partial(_date, "{day} {name} {year}")),
     Format("phone", r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}", _phone),

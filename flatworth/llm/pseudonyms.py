@@ -5,6 +5,7 @@ a lookup table or a shuffle. Different values never share one, and no value with
 """
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 from flatworth.errors import BadSetting
 from flatworth.llm.arrays import numbers, structs
 from flatworth.llm.feistel import SecretPermutation
-from flatworth.llm.private_formats import FORMATS
+from flatworth.llm.private_formats import FORMATS, UNSPACED_SCRIPTS
 from flatworth.session import share_library
 
 # A value stands apart from other letters and digits, except that a time may follow a date.
-_VALUE = re.compile(rf"(?<![^\W_])(?:{'|'.join(f'({each.pattern})' for each in FORMATS)})(?:(?![^\W_])|(?=T[0-9]))")
+_START = rf"(?<![^\W_{UNSPACED_SCRIPTS}])"
+_END = rf"(?:(?![^\W_{UNSPACED_SCRIPTS}])|(?=T[0-9]))"
+_ANY_VALUE = re.compile(f"{_START}(?:{'|'.join(each.pattern for each in FORMATS)}){_END}")
+_READINGS = [(kind, re.compile(f"(?:{pattern}){_END}"), replace) for kind, pattern, replace in FORMATS]
 _IN_EVERY_VALUE = "[0-9@]"
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -30,9 +34,9 @@ _REWRITTEN = "struct<text: string, spans: array<struct<kind: string, start: int,
 def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFrame:
     """Per input row: ``doc_id``, the new ``text``, ``n_replaced``, and the ``spans`` of the pseudonyms in it.
 
-    Mail addresses, phone, card, bank account and social security numbers, IPv4 addresses, hexadecimal secrets and
+    Mail addresses, phone, card, bank account and social security numbers, IP addresses, hexadecimal secrets and
     dates from 1900 to 2099 are replaced by valid values of their kind. Spans count code points from 0. With
-    ``restore`` and the same key, pseudonyms turn back into the originals.
+    ``restore`` and the same key, pseudonyms turn back into the originals, though a date may gain leading zeros.
 
     Null and empty texts stay as they are and texts of any length are read whole. Rows with null or repeated ids
     are rewritten like any other, further columns are ignored, and no rows give no rows.
@@ -64,19 +68,26 @@ def _rewritten(docs: DataFrame, key: bytes, restore: bool) -> Column:
 
 
 def _rewrite_text(text: str, key: bytes, steps: int) -> tuple[str, list[tuple[str, int, int]]]:
-    spans, growth = [], 0
+    parts, spans, done, growth = [], [], 0, 0
+    for kind, value, pseudonym in _valid_values(text, key, steps):
+        parts += text[done : value.start()], pseudonym
+        spans.append((kind, value.start() + growth, value.start() + growth + len(pseudonym)))
+        done, growth = value.end(), growth + len(pseudonym) - len(value.group())
+    return "".join([*parts, text[done:]]), spans
+
+
+def _valid_values(text: str, key: bytes, steps: int) -> Iterator[tuple[str, re.Match, str]]:
+    """The kind, place and pseudonym of each value. The search goes on inside a look-alike, which may hold a value."""
 
     def permute(kind: str, number: int, size: int) -> int:
         return SecretPermutation(key, kind, size).along_cycle(number, steps)
 
-    def substitute(match: re.Match) -> str:
-        nonlocal growth
-        kind, _, replace = FORMATS[match.lastindex - 1]
-        pseudonym = replace(match.group(), partial(permute, kind))
-        if pseudonym is None:
-            return match.group()
-        spans.append((kind, match.start() + growth, match.start() + growth + len(pseudonym)))
-        growth += len(pseudonym) - len(match.group())
-        return pseudonym
-
-    return _VALUE.sub(substitute, text), spans
+    position = 0
+    while candidate := _ANY_VALUE.search(text, position):
+        position = candidate.start() + 1
+        for kind, pattern, replace in _READINGS:
+            value = pattern.match(text, candidate.start())
+            if pseudonym := value and replace(value.group(), partial(permute, kind)):
+                yield kind, value, pseudonym
+                position = value.end()
+                break

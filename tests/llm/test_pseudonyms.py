@@ -18,11 +18,14 @@ KINDS = {
     "Jörg.example+7@mail.example.com": "email",
     "0123456789abcdef0123456789abcdef01234567": "secret",
     "GB82 WEST 1234 5698 7654 32": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "4111 1111 1111 1111": "card",
     "4111111111111111": "card",
     "4111111111111112": "card",
     "192.0.2.41": "ipv4",
+    "2001:db8::8a2e:370:7334": "ipv6",
     "123-45-6789": "ssn",
+    "2024/02/29": "date",
     "2024-02-29": "date",
     "29.02.2024": "date",
     "02/29/2024": "date",
@@ -58,11 +61,38 @@ def test_values_become_other_valid_values_and_equal_ones_stay_linked(spark):
     assert [luhn_remainder(new[f"411111111111111{last}"]) for last in (1, 2)] == [0, 1]
     assert iban_remainder(new["GB82 WEST 1234 5698 7654 32"].replace(" ", "")) == 1
     assert ipaddress.ip_address(new["192.0.2.41"]).version == 4
+    assert ipaddress.ip_address(new["2001:db8::8a2e:370:7334"]).version == 6
     assert datetime.strptime(new["February 29, 2024"], "%B %d, %Y").date() == date.fromisoformat(new["2024-02-29"])
     assert re.sub(r"\D", "", new["+1 (202) 555-0142"]) == "1" + new["202-555-0142"].replace("-", "")
     assert new["4111111111111111"] not in pseudonymize(docs, b"another made-up key").first().text
 
 
+@pytest.mark.parametrize(
+    ("value", "surroundings"),
+    [
+        ("BE68 5390 0754 7034", ["{} BANK", "{} 100 EUR", "{} 2024"]),
+        ("4111 1111 1111 1111", ["ID12 {}", "卡号{}已"]),
+        ("202-555-0142", ["电话{}。", "{}로"]),
+        ("made.up@example.com", ["メールは{}です"]),
+        ("张三@example.com", ["<{}>"]),
+    ],
+)
+def test_what_stands_beside_a_value_neither_hides_it_nor_changes_its_pseudonym(spark, value, surroundings):
+    rows = list(enumerate([value, *(around.format(value) for around in surroundings)]))
+    hidden = pseudonymize(documents(spark, rows), KEY)
+    pseudonym, *texts = (row.text for row in sorted(hidden.collect()))
+    assert pseudonym != value and texts == [around.format(pseudonym) for around in surroundings]
+    assert_same_rows(pseudonymize(hidden, KEY, restore=True).select("doc_id", "text"), rows)
+
+
+def test_a_date_without_leading_zeros_stays_linked_to_its_other_spellings(spark):
+    rows = [(day, f"1985-07-{day:02} 7/{day}/1985 {day}.7.1985") for day in range(1, 32)]
+    for row in pseudonymize(documents(spark, rows), KEY).collect():
+        moved = date.fromisoformat(row.text[:10])
+        assert row.text == f"{moved} {moved.month}/{moved.day}/{moved.year} {moved.day}.{moved.month}.{moved.year}"
+        assert row.n_replaced == 3
+
+
 def test_the_key_restores_every_text(spark):
     rows = [(number, f"at {value}, or {value}!") for number, value in enumerate(KINDS)] + [(99, "2024-02-29T10:00")]
     hidden = pseudonymize(documents(spark, rows), KEY)
@@ -71,7 +101,7 @@ def test_the_key_restores_every_text(spark):
 
 
 def test_texts_without_valid_values_stay_as_they_are(spark):
-    rows = [*ODD_ROWS, (50, LOOKALIKES)]
+    rows = [*ODD_ROWS, (50, LOOKALIKES), (51, "2024:02:29 12:30:45, dead::beef, 10.0.1904, 3/4")]
     assert_same_rows(pseudonymize(documents(spark, rows), KEY), [(*row, 0, []) for row in rows])
     assert pseudonymize(documents(spark, []), KEY).isEmpty()
     with pytest.raises(BadSetting):
