@@ -1,8 +1,9 @@
 """Groups of repeated byte strings, and the removal of what an earlier document already holds.
 
 Text that may recur is brought together in small shards. Each builds an enhanced suffix array and scans it for
-maximal repeats, with all their occurrences. A repeat is maximal within the excerpts of its shard: one that goes on
-beyond an excerpt is continued by an overlapping group elsewhere, so together the groups cover every repeated byte.
+maximal repeats, with all their occurrences. A repeat that goes on beyond an excerpt is continued by an overlapping
+group elsewhere. Together the groups cover every repeated byte, which is all that removal needs; for a listing, they
+are first grown to their whole length.
 """
 
 from functools import partial
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from flatworth.llm.arrays import covered, flat, lists, merge_spans, numbers, offsets_of, owners, ranges, structs
 from flatworth.llm.corpus import Columns, group_bytes, in_groups, map_groups_with
 from flatworth.llm.excerpts import recurring_excerpts
+from flatworth.llm.repeat_groups import whole_repeats
 from flatworth.llm.suffix_array import EnhancedSuffixArray
 from flatworth.llm.texts import Texts
 from flatworth.llm.windows import Windows
+from flatworth.scaling.sizing import stored
 
-_OCCURRENCE = "repeat_id bigint, offset int, length int, n_occurrences bigint, first_doc_id bigint"
+_OCCURRENCE = "repeat_id bigint, offset int, length int"
 _CUT = "start int, end int, spares_first_doc boolean"
 _RESULT = "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, spans array<struct<start: int, end: int>>"
 
@@ -35,21 +38,25 @@ class _Occurrences(NamedTuple):
     excerpt: np.ndarray
     position: np.ndarray
     length: np.ndarray
-    n_occurrences: np.ndarray
     first_doc: np.ndarray
 
 
 def maximal_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
-    """One row for each occurrence of each repeat of ``min_bytes`` or more, within a document or across documents.
+    """Maximal repeats of ``min_bytes`` or more, within a document or across documents, with a row for each occurrence.
+
+    Each would lose an occurrence if it were a byte longer on either side, and together they cover every repeated byte.
+    A repeat may go unlisted only if each stretch of ``min_bytes`` in it also occurs somewhere else.
 
     ``repeat_id``, ``length``, ``n_occurrences`` and ``first_doc_id`` describe the repeat; ``doc_id`` and ``start``
     the occurrence. Odd input is read as by :func:`remove_repeated_bytes`.
     """
-    excerpts = recurring_excerpts(in_groups(docs), Windows(min_bytes, "bytes"))
+    groups = in_groups(docs)
+    excerpts = recurring_excerpts(groups, Windows(min_bytes, "bytes"))
     found = excerpts.examine(partial(_list_occurrences, min_bytes), _OCCURRENCE, _shard_bytes(docs))
     places = found.select("findings", F.inline(F.arrays_zip("doc_ids", "starts"))).select("*", F.inline("findings"))
     where = F.col("doc_ids").alias("doc_id"), (F.col("starts") + F.col("offset")).alias("start")
-    return places.select("repeat_id", "length", "n_occurrences", "first_doc_id", *where)
+    texts = groups.rows.groupBy("doc_id").agg(F.max_by("text", "precedence").cast("binary").alias("data"))
+    return whole_repeats(stored(places.select("repeat_id", "length", *where), "repeats"), stored(texts, "texts"))
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -84,9 +91,8 @@ def _occurrences(min_bytes: int, excerpts: pa.Table, bodies: Texts) -> _Occurren
     excerpt, position = np.append(excerpt, alone), np.append(position, bodies.offsets[alone])
 
     repeat, heads = owners(sizes), offsets_of(sizes)[:-1]
-    total = np.add.reduceat(n_places[excerpt], heads)
     first_doc = np.minimum.reduceat(numbers(excerpts["first_doc"])[excerpt], heads)
-    return _Occurrences(repeat, excerpt, position, length[repeat], total[repeat], first_doc[repeat])
+    return _Occurrences(repeat, excerpt, position, length[repeat], first_doc[repeat])
 
 
 def _list_occurrences(min_bytes: int, excerpts: pa.Table) -> pa.ListArray:
@@ -96,8 +102,6 @@ def _list_occurrences(min_bytes: int, excerpts: pa.Table) -> pa.ListArray:
         repeat_id=(excerpts["shard"][0].as_py() << 32) + found.repeat,
         offset=found.position - bodies.offsets[found.excerpt],
         length=found.length,
-        n_occurrences=found.n_occurrences,
-        first_doc_id=found.first_doc,
     )
     return _by_row(entries, found.excerpt, len(excerpts))
 

@@ -1,6 +1,7 @@
 """Phrase and byte deduplication, and the suffix array and anchors behind them, against brute force."""
 
 import random
+import re
 from collections import defaultdict
 from contextlib import nullcontext
 from itertools import pairwise
@@ -22,7 +23,7 @@ from flatworth.llm.texts import Texts, Words
 from flatworth.llm.windows import Windows
 from tests.llm import by_hand
 from tests.llm.support import ODD_CORPUS, ODD_ROWS, PASSAGE, as_if_large, documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 few_letters = st.lists(st.text("ab\0", min_size=1, max_size=25).map(str.encode), min_size=1, max_size=5)
 
@@ -117,6 +118,44 @@ def test_a_repeat_group_lists_all_occurrences_not_just_neighbours(spark):
     )
 
 
+def test_every_repeat_group_is_whole_and_together_they_hold_every_repeated_window(corpus):
+    texts, docs = corpus
+    data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
+    windows, groups = defaultdict(set), defaultdict(list)
+    for doc_id, text in data.items():
+        for start in range(len(text) - 49):
+            windows[text[start : start + 50]].add((doc_id, start))
+    for repeat_id, length, count, first_doc_id, doc_id, start in rows_of(maximal_repeats(docs)):
+        groups[repeat_id, data[doc_id][start : start + length], count, first_doc_id].append((doc_id, start))
+
+    assert len(groups) == len({key[0] for key in groups}) == len({key[1] for key in groups})
+    for (_, string, count, first_doc_id), places in groups.items():
+        expected = sorted(place for place in windows[string[:50]] if data[place[0]].startswith(string, place[1]))
+        assert (sorted(places), count, first_doc_id) == (expected, len(expected), expected[0][0])
+        for shift in (-1, len(string)):
+            assert len({data[doc_id][at + shift : at + shift + 1] or doc_id for doc_id, at in places}) > 1
+    listed = {string[start : start + 50] for _, string, _, _ in groups for start in range(len(string) - 49)}
+    assert listed == {window for window, places in windows.items() if len(places) > 1}
+
+
+def test_a_long_copy_and_the_common_passage_inside_it_are_one_group_each(spark):
+    passage = f"<{prose(1, 400)}>"
+    copied = f"{prose(2, 6000)}{passage}{prose(3, 6000)}"
+    texts = {1: f"A{copied}A", 2: f"BB{copied}B", **dict.fromkeys(range(10, 110), passage)}
+    expected = [
+        (len(string), count, 1, doc_id, found.start())
+        for string, count in ((copied.encode(), 2), (passage.encode(), 102))
+        for doc_id, text in texts.items()
+        for found in re.finditer(re.escape(string), text.encode())
+    ]
+    assert_same_rows(maximal_repeats(documents(spark, texts.items())).drop("repeat_id"), expected)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, PASSAGE)]], ids=["no rows", "no repeats"])
+def test_a_corpus_without_repeats_has_no_groups(spark, rows):
+    assert maximal_repeats(documents(spark, rows)).isEmpty()
+
+
 def test_no_home_grows_with_a_phrase_that_all_documents_share(spark):
     docs = documents(spark, [(n, f"{prose(n, 9)} {PASSAGE[:45]} {prose(n + 999, 9)}") for n in range(400)])
     with as_if_large(spark):
