@@ -7,6 +7,7 @@ from flatworth.cli import commands, monitors
 from flatworth.operators.training_data import WINDOW_DAYS
 from flatworth.plans.catalog import PLANS
 from flatworth.plans.inputs import LOAD_DATE, RUN_DATE
+from flatworth.sources.compaction import TARGET_BYTES
 from flatworth.sources.topics import EARLIEST, LATEST, Position
 
 _DESCRIPTION = """Price recommendations for flats. A TOPIC is kafka://HOST:PORT/NAME or a folder.
@@ -51,6 +52,7 @@ _ARGUMENTS = {
     "--window-days": {"type": int, "default": WINDOW_DAYS, "help": "days of listings to use (default: %(default)s)"},
     "--method": {"choices": ["linear", "forest", "boosted"], "default": "linear", "help": "default: %(default)s"},
     "--seed": {"type": int, "default": 42, "help": "the random seed of tree models (default: %(default)s)"},
+    "--target-bytes": {"type": int, "default": TARGET_BYTES, "help": "the file size to aim at (default: %(default)s)"},
     "--from": {"dest": "sent_from", "type": datetime.fromisoformat, "help": "first sending time, in UTC"},
     "--before": {"dest": "sent_before", "type": datetime.fromisoformat, "help": "end of the range, not included"},
 }
@@ -66,6 +68,7 @@ _COMMANDS = {
     commands.score: ["--topic", "--model", *_REPLIES, *_STREAM, "--date"],
     commands.serve: [*_SERVICE, "--checkpoint", "--cadence", "--retrain-every", "--date"],
     commands.backfill: ["--topic", "--table", "--from", "--before"],
+    commands.compact: ["--table", "--target-bytes"],
     commands.refresh_mart: ["--table", "--mart", *_WINDOW],
     commands.export_model: ["--model", "--spark-ml", "--with-indexers"],
     commands.import_model: ["--spark-ml", "--model", "--trained-on", *_WINDOW],

@@ -22,6 +22,7 @@ from flatworth.operators.marts import RollingPriceMart
 from flatworth.operators.training_data import frozen_window, in_window
 from flatworth.plans.catalog import PLANS
 from flatworth.schemas import NAMES
+from flatworth.sources import compaction
 from flatworth.sources.tables import SnapshotTable, listings_table, quarantine_table
 from flatworth.streaming.intake import ingest_listings
 from flatworth.streaming.publishing import send_listings, send_requests
@@ -96,6 +97,13 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     log.info("wrote %d rows", backfill_days(messages, listings, args.sent_from, args.sent_before))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a listings folder, which the loader may go on appending to."""
+    if args.table.startswith("db:"):
+        raise BadSetting("only a listings folder can be compacted, not a database table")
+    compaction.compact(listings_table(spark, args.table), args.target_bytes)
+
+
 def refresh_mart(spark: SparkSession, args: Namespace) -> None:
     """Bring the rolling price mart up to a run date."""
     mart = RollingPriceMart(SnapshotTable(spark, args.mart), args.window_days)

@@ -78,6 +78,14 @@ BACKFILL_LISTING_DAYS = f"""
     FROM (SELECT * FROM loads QUALIFY load_no = max(load_no) OVER (PARTITION BY created_at))
     GROUP BY created_at"""
 
+DAY_TOTALS_AFTER_LOADING = f"""
+    SELECT created_at, count(*) AS n_rows, count(price) AS n_priced,
+        CAST(coalesce(sum(price), 0) AS DECIMAL(38, 0)) AS price_total
+    FROM (
+        SELECT created_at, price FROM flats
+        UNION ALL SELECT CAST(sent_at AS DATE), price FROM {LISTINGS} WHERE readable AND {NAMES_FIT})
+    GROUP BY created_at"""
+
 LISTINGS_DATABASE_ROUND_TRIP = f"SELECT * FROM flats WHERE {NAMES_FIT}"
 
 PAYLOAD_SCHEMA_REPORT = f"""

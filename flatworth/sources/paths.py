@@ -62,6 +62,10 @@ class SharedPath:
         for status in reversed(self._glob(pattern)):
             yield SharedPath(self.spark, status.getPath().toString())
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The name and bytes of each file that matches a glob in this folder."""
+        return {status.getPath().getName(): status.getLen() for status in self._glob(pattern)}
+
     def move_matches(self, pattern: str, target: SharedPath) -> None:
         """Move the files that match a glob to the same relative places under ``target``."""
         matches, depth = self._glob(pattern), pattern.count("/") + 1

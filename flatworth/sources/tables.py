@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatworth.errors import BadSetting, NotSaved
-from flatworth.frames import conform, small_table
+from flatworth.frames import conform, small_table, union_all
 from flatworth.scaling.sizing import tally
 from flatworth.schemas import QUARANTINED, STORED_LISTING, TRACED_REPLY, Fields, ddl, quoted
+from flatworth.sources.day_files import MERGED, DayFiles
 from flatworth.sources.paths import SharedPath
 from flatworth.sources.revisions import Revisions
 
@@ -81,24 +82,45 @@ class ParquetTable:
         """The rows stored so far."""
         if not self.root.exists():
             return small_table(self.spark, self.fields)
-        return self._scan(self.root.uri)
+        if self._has_merged_files():
+            return self.read_days(self.days())
+        return self._scan([self.root])
+
+    def days(self) -> list[DayFiles]:
+        """The files that now hold each day of a table that is laid out by day."""
+        return [DayFiles.of(folder) for folder in self.root.matches_from_last("*=*")]
+
+    def read_days(self, days: Sequence[DayFiles], *further: Column) -> DataFrame:
+        """The rows of these days as they were listed, with any ``further`` columns from their files' ``_metadata``."""
+        by_base = {
+            self.root: [day.folder / name for day in days for name in day.added],
+            self.root / MERGED: [day.merged for day in days if day.merged],
+        }
+        scans = [self._scan(paths, *further, basePath=base.uri) for base, paths in by_base.items() if paths]
+        return union_all(scans) if scans else small_table(self.spark, self.fields)
 
     def freeze(self, since: date, day: str = "created_at") -> DataFrame:
         """The rows whose ``day`` is ``since`` or later, as they are now.
 
-        No copy is needed: the frame is tied to the files listed by this call, and appends only add files.
+        No copy is needed: the frame is tied to the files listed now, and appends and compactions only add files.
         If the table is laid out by that day, the files of older days are not even listed.
         """
         folders = self.root.matches_from_last(f"{day}=*")
-        recent = [folder.uri for folder in folders if not f"{day}={date.min}" <= folder.name < f"{day}={since}"]
-        rows = self._scan(*recent, basePath=self.root.uri) if recent else self.read()
+        recent = [folder for folder in folders if not f"{day}={date.min}" <= folder.name < f"{day}={since}"]
+        if not recent:
+            rows = self.read()
+        elif self._has_merged_files():
+            rows = self.read_days([DayFiles.of(folder) for folder in recent])
+        else:
+            rows = self._scan(recent, basePath=self.root.uri)
         return rows.where(F.col(day) >= F.lit(since.isoformat()).cast("date"))
 
     def with_stored_columns(self) -> ParquetTable:
         """The same table with the columns that its files have, which may be more than the declared ones."""
         if not self.read().inputFiles():
             return self
-        stored = self.spark.read.option("mergeSchema", True).parquet(self.root.uri)
+        folders = [folder.uri for folder in (self.root, self.root / MERGED) if folder.exists()]
+        stored = self.spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=self._has_merged_files())
         return ParquetTable(self.spark, self.root.uri, {**dict(stored.dtypes), **self.fields}, self.partition_by)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
@@ -113,9 +135,12 @@ class ParquetTable:
                 earlier.remove()
             self._staged_here[job] = staging
 
-    def _scan(self, *paths: str, **options: str) -> DataFrame:
+    def _has_merged_files(self) -> bool:
+        return bool(self.partition_by) and (self.root / MERGED).exists()
+
+    def _scan(self, paths: Sequence[SharedPath], *further: Column, **options: str) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.fields)).options(**options)
-        return reader.parquet(*paths).select(*map(quoted, self.fields))
+        return reader.parquet(*(path.uri for path in paths)).select(*map(quoted, self.fields), *further)
 
 
 class SnapshotTable:

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,13 +49,13 @@ def sorted_out(batch: Batch, quarantine: Table) -> Iterator[tuple[DataFrame, int
         yield accepted(messages), quarantine.append(rejected(messages), batch.delivery)
 
 
-def stamped(rows: DataFrame, load_date: date | None) -> DataFrame:
-    """Add ``created_at``: the load date, by default today in UTC."""
-    return rows.withColumn("created_at", F.lit(load_date or utc_today()))
+def stamped(rows: DataFrame, load_date: date | Column | None) -> DataFrame:
+    """Add ``created_at``: a fixed load date or one taken from each row, by default today in UTC."""
+    return rows.withColumn("created_at", F.lit(utc_today() if load_date is None else load_date))
 
 
 def ingest_listings(
-    source: Topic, listings: Table, quarantine: Table, options: StreamOptions, load_date: date | None = None
+    source: Topic, listings: Table, quarantine: Table, options: StreamOptions, load_date: date | Column | None = None
 ) -> StreamingQuery:
     """Store each listing message once, as sent, unless it is unreadable or a name does not fit the table."""
 

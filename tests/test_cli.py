@@ -56,6 +56,7 @@ def test_the_commands_work_together(spark, tmp_path, run):
         " --quarantine {work}/bad --checkpoint {work}/c2"
     )
     run("backfill --topic {data}/listing_messages.parquet --table {work}/flats --from 2025-04-01 --before 2025-04-02")
+    run("compact --table {work}/flats")
     run("refresh-mart --table {work}/flats --mart {work}/mart --date 2025-04-08")
     run("plan training_input_check --data {data} --output {work}/report --run-date 2025-06-02")
 
