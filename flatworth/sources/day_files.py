@@ -28,12 +28,10 @@ class DayFiles:
     @classmethod
     def of(cls, folder: SharedPath) -> DayFiles:
         """List a day's folder."""
-        note, files = Revisions(folder / MERGED).latest(), folder.sizes(DATA_FILES)
-        if note is None:
-            return cls(folder, None, frozenset(), files)
-        replaced = frozenset(files.keys() & note.facts["replaced"])
-        added = {name: n_bytes for name, n_bytes in files.items() if name not in replaced}
-        return cls(folder, folder.parent / MERGED / note.facts["run"] / folder.name, replaced, added)
+        note = Revisions(folder / MERGED).latest()
+        merged = note and folder.parent / MERGED / note.facts["run"] / folder.name
+        replaced = frozenset(note.facts["replaced"] if note else ())
+        return cls(folder, merged, replaced, folder.sizes(DATA_FILES, skip=replaced))
 
     def sizes(self) -> list[int]:
         """The bytes of each file that a reader of this day opens."""

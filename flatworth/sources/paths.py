@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
@@ -62,9 +62,14 @@ class SharedPath:
         for status in reversed(self._glob(pattern)):
             yield SharedPath(self.spark, status.getPath().toString())
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The name and bytes of each file that matches a glob in this folder."""
-        return {status.getPath().getName(): status.getLen() for status in self._glob(pattern)}
+    def sizes(self, pattern: str, skip: Container[str] = ()) -> dict[str, int]:
+        """The name and bytes of each file that matches a glob in this folder. Those to ``skip`` cost no JVM call."""
+        if not (matches := self._glob(pattern)):
+            return {}
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return {name: matches[position].getLen() for position, name in enumerate(names) if name not in skip}
 
     def move_matches(self, pattern: str, target: SharedPath) -> None:
         """Move the files that match a glob to the same relative places under ``target``."""
