@@ -105,6 +105,14 @@ def test_bytes_of_earlier_documents_are_removed(corpus):
     assert_same_rows(cleaned, by_hand.without_repeated_bytes(texts, 50))
 
 
+def test_long_periodic_texts_are_cleaned_without_listing_their_nested_repeats(spark):
+    texts = dict(enumerate(["-" * 100_000, "buy now " * 20_000, "ab" * 12_000, f"{prose(1, 300)} " * 30] * 2))
+    docs = documents(spark, texts.items())
+    cleaned = remove_repeated_bytes(docs).withColumn("spans", F.size("spans"))
+    assert_same_rows(cleaned, by_hand.without_repeated_bytes(texts, 50))
+    assert_same_rows(remove_repeated_phrases(docs).drop("occurrences"), by_hand.without_repeated_phrases(texts, 20))
+
+
 def test_a_repeat_group_lists_all_occurrences_not_just_neighbours(spark):
     inner, outer = prose(1, 12), f"{prose(1, 12)}+{prose(2, 3)}"
     texts = {1: f"A{outer}A", 2: f"B{inner}B", 3: f"C{outer}CD{inner}D", 4: prose(4, 20), 5: prose(4, 20)}
