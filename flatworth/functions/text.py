@@ -1,5 +1,8 @@
 """White space in names."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +18,14 @@ WHITE_SPACE = (
 
 def squeeze_padding(text: str) -> Column:
     """Turn each run of padding into one space, and remove it at both ends."""
-    return F.trim(F.regexp_replace(text, f"[{PADDING}]+", " "))
+    # Most names hold only single spaces, and plain searches tell so far faster than a regular expression.
+    is_untidy = reduce(or_, (F.col(text).contains(run) for run in ["  ", *PADDING.replace(" ", "")]))
+    return F.trim(F.when(is_untidy, F.regexp_replace(text, f"[{PADDING}]+", " ")).otherwise(F.col(text)))
+
+
+def is_blank(text: str) -> Column:
+    """Whether the text holds nothing but padding."""
+    return F.ltrim(text, F.lit(PADDING)) == ""
 
 
 def is_padded(text: str) -> Column:

@@ -7,18 +7,18 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.frames import cached
 from flatworth.functions.conditions import filled
-from flatworth.functions.text import squeeze_padding
+from flatworth.functions.text import is_blank, squeeze_padding
 from flatworth.functions.times import day_of, moment
 from flatworth.operators.codec import decode
-from flatworth.operators.validation import Rule, accepted, complete, fits_column, rejected, screen, storable
+from flatworth.operators.validation import Rule, accepted, complete, rejected, screen, storable
 from flatworth.scaling.running import OrderedGroups, Running
 from flatworth.scaling.sizing import pin
-from flatworth.schemas import LISTING, NAMES, REQUEST
+from flatworth.schemas import LISTING, MAX_NAME_LENGTH, NAMES, REQUEST
 from flatworth.sources.tables import ParquetTable, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -45,14 +45,21 @@ def build_clean_layer(messages: DataFrame, layer: SnapshotTable, rejects: Snapsh
 
 
 def tidy_and_screen(listings: DataFrame, first_rules: Sequence[Rule]) -> DataFrame:
-    """Tidy the padding of names, then screen by ``first_rules``, for names that fit, and for a positive price."""
+    """Screen by ``first_rules``, for names that fit once tidied, and for a positive price; then tidy the names.
+
+    Spark copies the rules into every later filter, so they tidy a name only if it may be too long.
+    """
+
+    def too_long(name: str) -> Column:
+        return (F.octet_length(name) > MAX_NAME_LENGTH) & (F.length(squeeze_padding(name)) > MAX_NAME_LENGTH)
+
     rules = [
         *first_rules,
-        *(Rule(name, "empty", F.col(name) == "") for name in NAMES),
-        *map(fits_column, NAMES),
+        *(Rule(name, "empty", is_blank(name)) for name in NAMES),
+        *(Rule(name, "too_long", too_long(name)) for name in NAMES),
         Rule("price", "not_positive", F.col("price") <= 0),
     ]
-    return screen(listings.withColumns({name: squeeze_padding(name) for name in NAMES}), rules)
+    return screen(listings, rules).withColumns({name: squeeze_padding(name) for name in NAMES})
 
 
 def price_periods(messages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -14,6 +15,7 @@ from flatworth.frames import named
 from flatworth.session import broadcast_bytes, new_workspace, releasing_shuffles, shared_folder, task_rows
 
 _BYTES_PER_VALUE = 16
+_GROUPS_PER_TASK = 5
 
 
 @dataclass(frozen=True)
@@ -86,6 +88,15 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def spread(frame: DataFrame, n_rows: int, key: str) -> DataFrame:
+    """Deal ``n_rows`` by a key to all cores, and to more tasks once each holds a few times the largest group."""
+    spark = frame.sparkSession
+    if n_rows <= task_rows(spark):
+        return frame
+    n_full_tasks = math.ceil(n_rows / (_GROUPS_PER_TASK * task_rows(spark)))
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, n_full_tasks), key)
+
+
 def pin(frame: DataFrame, **totals: Column) -> Measured:
     """Checkpoint the frame, measuring it and any ``totals`` on the way."""
     counted, observation = tally(frame, text_bytes=_text_bytes(frame), **totals)

@@ -43,23 +43,40 @@ class MergeTable:
 
         def write(folder: SharedPath) -> dict:
             n_written = write_parquet(merged, folder)
-            return {"delivery": delivery, "n_written": n_written, "parts": {**kept, folder.name: n_written}}
+            return {**state, "delivery": delivery, "n_written": n_written, "parts": {**kept, folder.name: n_written}}
 
-        state = self._revisions.add(write).facts
-        self._revisions.trim(in_use=state["parts"])
-        return state["n_written"]
+        return self._commit(write)
+
+    def add_final(self, rows: DataFrame, delivery: str) -> int:
+        """Like :meth:`merge` for rows whose keys occur once and in no other delivery. They are never folded."""
+        state = self._state()
+        if state["delivery"] == delivery:
+            return state["n_written"]
+
+        def write(folder: SharedPath) -> dict:
+            n_written = write_parquet(conform(rows, self.fields), folder)
+            return {**state, "delivery": delivery, "n_written": n_written, "final": [*state["final"], folder.name]}
+
+        return self._commit(write)
 
     def read(self) -> DataFrame:
         """The table as of the last complete merge."""
-        parts = list(self._state()["parts"])
-        if not parts:
-            return small_table(self.spark, self.fields)
-        return self.combine(self._scan(parts)).select(*self.fields) if len(parts) > 1 else self._scan(parts)
+        state = self._state()
+        parts, final = list(state["parts"]), state["final"]
+        if len(parts) <= 1:
+            return self._scan(parts + final) if parts or final else small_table(self.spark, self.fields)
+        folded = self.combine(self._scan(parts)).select(*self.fields)
+        return folded.unionByName(self._scan(final)) if final else folded
+
+    def _commit(self, write: Callable[[SharedPath], dict]) -> int:
+        state = self._revisions.add(write).facts
+        self._revisions.trim(in_use=[*state["parts"], *state["final"]])
+        return state["n_written"]
 
     def _state(self) -> dict:
-        """The last delivery, and the folders and row counts of the ``parts``: the main one, then the changes."""
+        """The last delivery, the ``final`` folders, and the ``parts`` with their row counts, the main one first."""
         revision = self._revisions.latest()
-        return revision.facts if revision else {"delivery": None, "parts": {}}
+        return {"delivery": None, "parts": {}, "final": [], **(revision.facts if revision else {})}
 
     def _parts_to_fold(self, parts: Mapping[str, int]) -> list[str]:
         if not parts:

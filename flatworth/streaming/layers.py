@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatworth.frames import cached, union_all
+from flatworth.functions.hashing import key_hash
 from flatworth.operators.codec import decode
 from flatworth.operators.listings import LISTING_KEY, tidy_and_screen
 from flatworth.operators.validation import Rule, accepted, complete, rejected
+from flatworth.scaling.lookup import lookup
 from flatworth.scaling.quantiles import exact_quantiles
-from flatworth.scaling.sizing import checkpointed, pin
+from flatworth.scaling.running import Running, with_running
+from flatworth.scaling.sizing import Measured, checkpointed, pin, spread
+from flatworth.scaling.skew import KEY, split_by_keys
 from flatworth.schemas import LISTING, MESSAGE, NAMES, PRICED_FLAT
 from flatworth.sources.merge_table import MergeTable
 from flatworth.sources.tables import ParquetTable, SnapshotTable
@@ -33,6 +37,7 @@ class LayeredListings:
         self.cleaned = MergeTable(spark, f"{path}/cleaned", _CLEANED, _current_listings)
         self._rejected_flats = SnapshotTable(spark, f"{path}/rejected/flats")
         self._rejected_messages = ParquetTable(spark, f"{path}/rejected/messages", _REJECTED)
+        self._ranked_flats = SnapshotTable(spark, f"{path}/ranked/flats")
         mart = {**dict.fromkeys(NAMES, "string"), "batch_id": "bigint", **_PRICES}
         self._mart = MergeTable(spark, f"{path}/mart", mart, _newest_prices)
 
@@ -57,36 +62,71 @@ class LayeredListings:
         screened = tidy_and_screen(self.raw_flats.read().withColumn("payload", F.lit(None)), rules).drop("payload")
         screened = screened.withColumn("source", F.lit("flats"))
         unsent = dict.fromkeys(["id", "sent_at", "msg_offset"], F.lit(None))
-        self.cleaned.merge(accepted(screened).withColumns(unsent), "flats")
-        self._mart.merge(_address_prices(self.cleaned.read(), batch_id=-1), "flats")
+        listings = accepted(screened).select("source", *PRICED_FLAT).distinct()
+        self.cleaned.add_final(listings.withColumns(unsent), "flats")
+        middle = self._stored_prices().where(F.col("off_centre") <= 1)
+        self._mart.merge(_address_prices(middle, self._listings_from("messages"), batch_id=-1), "flats")
         self._rejected_flats.replace(rejected(screened))
 
     def _load_batch(self, batch: Batch) -> dict[str, int]:
         n_messages = self.raw_messages.append(batch.rows, batch.delivery)
-        screened = tidy_and_screen(decode(batch.rows, LISTING), complete(LISTING))
+        screened = tidy_and_screen(decode(spread(batch.rows, n_messages, "msg_offset"), LISTING), complete(LISTING))
         with cached(screened.withColumn("source", F.lit("messages"))) as messages:
             n_rejected = self._rejected_messages.append(rejected(messages), batch.delivery)
             self.cleaned.merge(accepted(messages), batch.delivery)
-            touched = pin(accepted(messages).select(*NAMES).distinct())
+            touched = pin(accepted(messages).select(key_hash(NAMES).alias(KEY)).distinct())
         # A median cannot be corrected in place, so the addresses of this batch are summed up anew.
-        listings = checkpointed(self.cleaned.read().join(touched.for_join(), list(NAMES), "semi"))
-        self._mart.merge(_address_prices(listings, batch.batch_id), batch.delivery)
+        streamed, _ = split_by_keys(self._listings_from("messages"), NAMES, touched)
+        streamed = checkpointed(streamed)
+        reach = pin(streamed.groupBy(key_hash(NAMES).alias("address_hash")).agg((F.count("*") + 1).alias("reach")))
+        stored = lookup(self._stored_prices(), reach, ["address_hash"])
+        middle = checkpointed(stored.where(F.col("off_centre") <= F.col("reach")))
+        self._mart.merge(_address_prices(middle, streamed, batch.batch_id), batch.delivery)
         return {"messages": n_messages, "rejected": n_rejected, "addresses": touched.n_rows}
 
+    def _listings_from(self, source: str) -> DataFrame:
+        return self.cleaned.read().where(F.col("source") == source).select(*NAMES, "price")
+
+    def _stored_prices(self) -> DataFrame:
+        """The cleaned flats never change, so their prices are ranked only once."""
+        if not self._ranked_flats.facts():
+            self._ranked_flats.replace(_ranked_prices(self._listings_from("flats")))
+        return self._ranked_flats.read()
+
 
 def _current_listings(rows: DataFrame) -> DataFrame:
     """A stored flat has no id, so its price is part of what identifies it."""
-    listings = rows.groupBy("source", *LISTING_KEY, F.when(F.col("source") == "flats", F.col("price")))
+    listings = rows.groupBy(*LISTING_KEY, "source", F.when(F.col("source") == "flats", F.col("price")))
     latest = listings.agg(F.max(F.struct("sent_at", "msg_offset", "price")).alias("latest"))
     return latest.select("source", *LISTING_KEY, "latest.*")
 
 
-def _address_prices(listings: DataFrame, batch_id: int) -> DataFrame:
-    addends = {"total": F.col("price").cast("double"), "n_streamed": (F.col("source") == "messages").cast("bigint")}
-    sums = dict.fromkeys(addends, F.sum)
-    prices = exact_quantiles(listings.withColumns(addends), NAMES, "price", {"median_price": 0.5}, sums)
-    derived = {"batch_id": F.lit(batch_id), "mean_price": F.col("total") / F.col("n_rows")}
-    return prices.withColumns(derived).withColumnRenamed("n_rows", "n_listings")
+def _ranked_prices(flats: DataFrame) -> DataFrame:
+    """Each price with its address's totals, and ``off_centre``: how many more lie on one side of it than the other."""
+    # The leading hash lets Spark sort by one number instead of comparing names.
+    ranked = with_running(
+        Measured(flats.withColumn("address_hash", key_hash(NAMES)), flats.count()),
+        ["address_hash", *NAMES],
+        ["price"],
+        n_below=Running.count("before"),
+        n_stored=Running.count("all"),
+        stored_total=Running("sum", F.col("price").cast("double"), "all"),
+    )
+    return ranked.withColumn("off_centre", F.abs(2 * F.col("n_below") + 1 - F.col("n_stored"))).drop("n_below")
+
+
+def _address_prices(middle: DataFrame, streamed: DataFrame, batch_id: int) -> DataFrame:
+    """The mart's rows, from all ``streamed`` listings of some addresses and the ``middle`` of their stored prices.
+
+    With n streamed listings, a stored price over n + 1 ``off_centre`` stays on its side of the median. There are
+    equally many such prices on both sides, so the median is the same without them.
+    """
+    addends = {"streamed_total": F.col("price").cast("double"), "n_streamed": F.lit(1)}
+    totals = {"n_stored": F.max, "stored_total": F.max, **dict.fromkeys(addends, F.sum)}
+    listings = union_all([middle, streamed.withColumns(addends)]).fillna(0, list(totals))
+    prices = exact_quantiles(listings, NAMES, "price", {"median_price": 0.5}, totals)
+    n_listings, total = F.col("n_stored") + F.col("n_streamed"), F.col("stored_total") + F.col("streamed_total")
+    return prices.withColumns({"batch_id": F.lit(batch_id), "n_listings": n_listings, "mean_price": total / n_listings})
 
 
 def _newest_prices(rows: DataFrame) -> DataFrame:

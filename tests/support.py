@@ -78,6 +78,22 @@ def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     return output.getvalue()
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's own figures for each stage that runs during the action."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> dict:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        found = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        listed = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava(found)
+        return {stage.stageId(): stage for stage in listed}
+
+    earlier = stages()
+    action()
+    return [stage for stage_id, stage in stages().items() if stage_id not in earlier]
+
+
 def sql_of(plan: Callable) -> str | None:
     """The SQL statement of a plan's result, if it has one."""
     return getattr(importlib.import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)

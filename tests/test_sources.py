@@ -158,6 +158,13 @@ def test_the_parts_of_a_merge_table_stay_while_it_needs_them(spark, tmp_path, ti
     assert rows_of(table.read().agg(F.sum("n"))) == [(132,)]
 
 
+def test_the_final_rows_of_a_merge_table_are_kept_but_never_rewritten(spark, tmp_path, no_grace):
+    table = counter_table(spark, tmp_path)
+    assert [table.add_final(ones(spark, 9).where("id > 1"), "final") for _ in range(2)] == [7, 7]
+    assert [table.merge(ones(spark, 2), f"batch-{n}") for n in range(2)] == [2, 2]
+    assert_same_rows(table.read(), [(key, 1 if key > 1 else 2) for key in range(9)])
+
+
 def test_a_large_merge_table_is_not_rewritten_for_a_small_batch(spark, tmp_path, tiny_limits, monkeypatch):
     monkeypatch.setattr("flatworth.sources.merge_table._MAX_PARTS", 3)
     table, sizes = counter_table(spark, tmp_path), [100, 2, 3, 1, 30, 1]

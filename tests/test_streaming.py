@@ -29,7 +29,17 @@ from flatworth.streaming.runner import StreamOptions
 from flatworth.streaming.scoring import score_requests, with_current_model, with_model, with_model_of_sending_time
 from tests.by_hand import solve
 from tests.odd_rows import odd_tables
-from tests.support import MONDAY, assert_matches_sql, assert_same_rows, frame, message, rows_of, run_sql, simple_model
+from tests.support import (
+    MONDAY,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    message,
+    rows_of,
+    run_sql,
+    simple_model,
+    stages_of,
+)
 
 ASKED = {"id": 1, "city": "a", "street": "x", "floor": 0, "rooms": 0}
 
@@ -160,6 +170,34 @@ def test_layers_agree_again_after_a_stop_between_two_of_them(spark, odd_data, tm
     assert {("flats", "missing"), ("flats", "empty"), ("messages", "unreadable")} <= reasons
 
 
+def test_a_batch_does_not_shuffle_the_stored_listings_of_its_addresses(spark, tmp_path, topics, options):
+    stored = [("a", "x", 0, 0, price, LOAD_DATE) for price in range(1, 2001)]
+    flats, layers = frame(spark, STORED_LISTING, stored), LayeredListings(spark, f"{tmp_path}/layers")
+    layers.follow(flats, topics["listings"], options).awaitTermination()
+    assert_same_rows(layers.mart(), [("a", "x", 2000, 0, 1000.5, 1000.5)])
+    topics["listings"].restore(frame(spark, MESSAGE, [message(0, {**ASKED, "price": 2001})]))
+    stages = stages_of(spark, lambda: layers.follow(flats, topics["listings"], options).awaitTermination())
+    assert_same_rows(layers.mart(), [("a", "x", 2001, 1, 1001.0, 1001.0)])
+    assert_same_rows(layers.cleaned.read().groupBy("source").count(), [("flats", 2000), ("messages", 1)])
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
+def test_reposts_move_a_median_either_way_through_the_stored_prices(spark, tmp_path, topics, options, tiny_limits):
+    sizes = {f"{n} and {m}": (n, m) for n in (0, 1, 2, 9, 10, 61) for m in (0, 1, 2, 7, 44) if n + m}
+    stored = {street: [100 + (k * 2 // 3) ** 2 for k in range(n)] for street, (n, _) in sizes.items()}
+    rows = [("a", street, k, 0, price, LOAD_DATE) for street in sizes for k, price in enumerate(stored[street])]
+    flats, layers = frame(spark, STORED_LISTING, rows * 2), LayeredListings(spark, f"{tmp_path}/layers")
+    for minute, lowest in enumerate([1, 9000]):
+        posted = {street: range(lowest, lowest + m) for street, (_, m) in sizes.items()}
+        posts = [{**ASKED, "id": p - lowest, "street": street, "price": p} for street in sizes for p in posted[street]]
+        sent = [message(1000 * minute + n, post, minute) for n, post in enumerate(posts)]
+        topics["listings"].restore(frame(spark, MESSAGE, sent))
+        layers.follow(flats, topics["listings"], options).awaitTermination()
+        prices = {street: [*stored[street], *posted[street]] for street in sizes}
+        expected = [("a", s, len(p), len(posted[s]), np.mean(p), np.median(p)) for s, p in prices.items()]
+        assert_same_rows(layers.mart(), expected)
+
+
 def test_hourly_prices(spark, odd_data, tmp_path, topics, tiny_limits, run_with_a_crash):
     hours = HourlyCityPrices(spark, f"{tmp_path}/hours")
     run_with_a_crash(lambda o: hours.follow(topics["listings"], o), "listings")
