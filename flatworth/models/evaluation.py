@@ -13,9 +13,9 @@ from flatworth.scaling.sizing import pin
 _SEGMENTS = ["city_rooms", "city", "rooms", "all"]
 
 
-def error_measures() -> dict[str, Column]:
+def error_measures(prediction: str = "prediction") -> dict[str, Column]:
     """The aggregates ``n_rows``, ``bias``, ``rmse``, ``mae`` and ``r2``. R2 is null if prices are all equal."""
-    error = F.col("price") - F.col("prediction")
+    error = F.col("price") - F.col(prediction)
     mean_square = F.avg(error * error)
     return {
         "n_rows": F.count("*"),
@@ -26,9 +26,9 @@ def error_measures() -> dict[str, Column]:
     }
 
 
-def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The :func:`error_measures`, overall or per group."""
-    return scored.groupBy(*by).agg(*named(error_measures()))
+def evaluate(scored: DataFrame, by: Sequence[str] = (), **extras: Column) -> DataFrame:
+    """The :func:`error_measures` and any ``extras``, overall or per group."""
+    return scored.groupBy(*by).agg(*named({**error_measures(), **extras}))
 
 
 def evaluate_segments(scored: DataFrame) -> DataFrame:

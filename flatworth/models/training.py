@@ -10,9 +10,10 @@ from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from flatworth.errors import EmptyInput
-from flatworth.models.evaluation import evaluate
+from flatworth.models.evaluation import error_measures, evaluate
 from flatworth.models.least_squares import fit_linear, root_mean_squared_error
 from flatworth.models.linear import SETTINGS, LinearModel, Settings
 from flatworth.models.moments import Moments, moments, moments_by
@@ -98,7 +99,7 @@ def train_model(
     Every further numeric column of the table is a feature. All passes see one state of it, whatever is appended.
     Raises ``EmptyInput``, and saves nothing, if there are too few usable listings.
     """
-    model, report = _tune_and_test(frozen_window(listings, run_date, window_days), candidates)
+    model, report, _ = _tune_and_test(frozen_window(listings, run_date, window_days), candidates)
     save_model(model, model_path)
     return report
 
@@ -111,9 +112,8 @@ def retrain_behind_gate(store: ModelStore, listings: Table, run_date: date, run:
     """
     if (finished := store.id_of_run(run)) is not None:
         return finished
-    usable = frozen_window(listings, run_date)
-    model, report = _tune_and_test(usable, CANDIDATES)
-    serving_rmse = None if store.current_id() is None else _test(store.load(), usable).rmse
+    serving = None if store.current_id() is None else store.load()
+    model, report, serving_rmse = _tune_and_test(frozen_window(listings, run_date), CANDIDATES, serving)
     promoted = serving_rmse is None or report.rmse <= serving_rmse * (1 + _ROUNDING)
     notes = {**model.notes, "run_date": run_date.isoformat(), "serving_rmse": serving_rmse, "promoted": promoted}
     log.info("the serving version has test RMSE %s; promoted the new one: %s", serving_rmse, promoted)
@@ -150,15 +150,18 @@ def challenge(store: ModelStore, usable: DataFrame) -> dict[str, Contender]:
     }
 
 
-def _tune_and_test(usable: DataFrame, candidates: Sequence[Settings]) -> tuple[LinearModel, TrainingReport]:
+def _tune_and_test(
+    usable: DataFrame, candidates: Sequence[Settings], rival: LinearModel | None = None
+) -> tuple[LinearModel, TrainingReport, float | None]:
+    """The refitted winner, its report, and the test RMSE of any ``rival``."""
     data, winner = SplitData.of(usable), candidates[0]
     if len(candidates) > 1:
         winner = min(candidates, key=data.validation_errors(candidates).get)
     model = LinearModel(fit_linear(data.training, winner), data.dictionary, features=data.features)
-    tested = _test(model, usable)
+    tested = _test(model, usable, rival)
     report = TrainingReport(data.training.n, tested.n_rows, winner, tested.rmse, tested.mae, tested.r2)
     log.info("fitted %s on %s; test RMSE %s, MAE %s, R2 %s", winner, data.features, report.rmse, report.mae, report.r2)
-    return replace(model, notes={**report._asdict(), "settings": winner._asdict()}), report
+    return replace(model, notes={**report._asdict(), "settings": winner._asdict()}), report, tested.rival_rmse
 
 
 def _fit_dictionary(usable: DataFrame) -> Dictionary:
@@ -168,6 +171,11 @@ def _fit_dictionary(usable: DataFrame) -> Dictionary:
     return dictionary
 
 
-def _test(model: LinearModel, usable: DataFrame) -> Row:
+def _test(model: LinearModel, usable: DataFrame, rival: LinearModel | None = None) -> Row:
+    """The model's errors on the test side and, from the same pass, the ``rival_rmse``."""
     _, test = hold_out(usable)
-    return evaluate(model.score(test)).collect()[0]
+    rival_rmse = F.lit(None)
+    if rival is not None:
+        test = rival.score(test).withColumnRenamed("prediction", "_rival")
+        rival_rmse = error_measures("_rival")["rmse"]
+    return evaluate(model.score(test), rival_rmse=rival_rmse).collect()[0]

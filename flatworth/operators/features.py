@@ -13,9 +13,9 @@ from flatworth.operators.dictionary import INDEXES, Dictionary
 from flatworth.operators.training_data import N_FOLDS, with_fold
 from flatworth.scaling.lookup import lookup
 from flatworth.scaling.sizing import pin
-from flatworth.schemas import BOOKKEEPING, FEATURES, NAMES, quoted
+from flatworth.schemas import BOOKKEEPING, FEATURES, NAMES, STORED_BUCKET, quoted
 
-_NO_FEATURES = (*NAMES, "price", *BOOKKEEPING)
+_NO_FEATURES = (*NAMES, "price", *BOOKKEEPING, STORED_BUCKET)
 
 
 def find_features(listings: DataFrame) -> tuple[str, ...]:

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.errors import EmptyInput
+from flatworth.frames import conform
 from flatworth.functions.conditions import filled
 from flatworth.functions.hashing import percent_bucket
-from flatworth.schemas import BOOKKEEPING, NAMES, PRICED_FLAT
-from flatworth.sources.tables import SnapshotTable, Table
+from flatworth.schemas import BOOKKEEPING, NAMES, PRICED_FLAT, STORED_BUCKET, STORED_LISTING
+from flatworth.sources.tables import ParquetTable, SnapshotTable, Table
 
 WINDOW_DAYS = 28
 
@@ -20,6 +21,26 @@ FIRST_TEST_BUCKET = 80
 N_FOLDS = 5
 
 
+class BucketedListings:
+    """A listings table to train on again and again: each listing is hashed once, and its bucket stored beside it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = ParquetTable(spark, path, {**STORED_LISTING, STORED_BUCKET: "int"}, ["created_at"])
+
+    def append(self, rows: DataFrame, delivery: str | None = None) -> int:
+        """Add the rows and return their number. Repeating a named ``delivery`` adds nothing."""
+        bucketed = conform(rows, STORED_LISTING).withColumn(STORED_BUCKET, percent_bucket(PRICED_FLAT))
+        return self._table.append(bucketed, delivery)
+
+    def read(self) -> DataFrame:
+        """All listings, without their buckets."""
+        return self._table.read().drop(STORED_BUCKET)
+
+    def freeze(self, since: date) -> DataFrame:
+        """The listings since a day as they are now, with buckets that are null in files from other writers."""
+        return self._table.freeze(since)
+
+
 def in_window(run_date: date, days: int = WINDOW_DAYS) -> Column:
     """Whether a listing was loaded at most ``days`` before the run date, or after it."""
     return F.col("created_at") >= run_date - timedelta(days)
@@ -33,7 +54,7 @@ def usable_listings(listings: DataFrame, run_date: date, days: int = WINDOW_DAYS
 def frozen_window(listings: Table, run_date: date, days: int = WINDOW_DAYS) -> DataFrame:
     """The window's listings that have all their values, as a table holds them now, whatever is appended later."""
     rows = listings.freeze(run_date - timedelta(days)).drop(*BOOKKEEPING)
-    return rows.where(filled(rows.columns))
+    return rows.where(filled(name for name in rows.columns if name != STORED_BUCKET))
 
 
 def with_side(listings: DataFrame, bucket: str = "bucket", side: str = "side") -> DataFrame:
@@ -43,12 +64,12 @@ def with_side(listings: DataFrame, bucket: str = "bucket", side: str = "side") -
     """
     number = F.col(bucket)
     name = F.when(number < FIRST_VALIDATION_BUCKET, "fit").when(number < FIRST_TEST_BUCKET, "validation")
-    return listings.withColumn(bucket, percent_bucket(PRICED_FLAT)).withColumn(side, name.otherwise("test"))
+    return listings.withColumn(bucket, _bucket_of(listings)).withColumn(side, name.otherwise("test"))
 
 
 def hold_out(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training listings, on the fit and validation sides, and the test listings."""
-    is_training = percent_bucket(PRICED_FLAT) < FIRST_TEST_BUCKET
+    is_training = _bucket_of(listings) < FIRST_TEST_BUCKET
     return listings.where(is_training), listings.where(~is_training)
 
 
@@ -86,3 +107,8 @@ def input_funnel(listings: DataFrame, run_dates: Sequence[date], days: int = WIN
 
     funnels = listings.agg(F.array(*map(funnel, run_dates)).alias("funnels"))
     return funnels.select(F.inline("funnels")).withColumn("can_train", F.col("n_usable") > 0)
+
+
+def _bucket_of(listings: DataFrame) -> Column:
+    hashed = percent_bucket(PRICED_FLAT)
+    return F.coalesce(STORED_BUCKET, hashed) if STORED_BUCKET in listings.columns else hashed

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from flatworth.errors import BadSetting, NotSaved
 from flatworth.frames import conform, small_table, union_all
 from flatworth.scaling.sizing import tally
-from flatworth.schemas import QUARANTINED, STORED_LISTING, TRACED_REPLY, Fields, ddl, quoted
+from flatworth.schemas import QUARANTINED, STORED_BUCKET, STORED_LISTING, TRACED_REPLY, Fields, ddl, quoted
 from flatworth.sources.day_files import MERGED, DayFiles
 from flatworth.sources.paths import SharedPath
 from flatworth.sources.revisions import Revisions
@@ -33,13 +33,17 @@ class Table(Protocol):
 
 
 class ParquetTable:
-    """A growing table in plain, optionally partitioned Parquet that any tool can read."""
+    """A growing table in plain, optionally partitioned Parquet that any tool can read.
 
-    def __init__(self, spark: SparkSession, path: str, fields: Fields, partition_by: Sequence[str] = ()):
+    Any ``options`` go to Spark's writer with each append.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fields: Fields, partition_by: Sequence[str] = (), **options):
         self.spark = spark
         self.root = SharedPath(spark, path)
         self.fields = fields
         self.partition_by = list(partition_by)
+        self.options = options
         self._staged_here: dict[str, SharedPath] = {}
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> int:
@@ -57,12 +61,12 @@ class ParquetTable:
         if delivery is None:
             if rows.isEmpty():
                 return {"n_rows": 0}
-            return _write(self._clustered(rows), self.root, self.partition_by, "append", totals)
+            return _write(self._clustered(rows), self.root, self.partition_by, "append", totals, **self.options)
 
         staging = Revisions(self.root / "_deliveries" / delivery)
         if (staged := staging.latest()) is None:
             is_own_folder = not staging.root.exists()
-            staged = staging.add(lambda folder: _write(rows, folder, self.partition_by, "error", totals))
+            staged = staging.add(lambda into: _write(rows, into, self.partition_by, "error", totals, **self.options))
             if is_own_folder:
                 self._retire_batch_before(staging.root)
         if staged.facts["n_rows"]:
@@ -121,7 +125,8 @@ class ParquetTable:
             return self
         folders = [folder.uri for folder in (self.root, self.root / MERGED) if folder.exists()]
         stored = self.spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=self._has_merged_files())
-        return ParquetTable(self.spark, self.root.uri, {**dict(stored.dtypes), **self.fields}, self.partition_by)
+        fields = {**dict(stored.drop(STORED_BUCKET).dtypes), **self.fields}
+        return ParquetTable(self.spark, self.root.uri, fields, self.partition_by, **self.options)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files. Spark splits a partition that is large."""
@@ -201,7 +206,9 @@ def write_parquet(rows: DataFrame, folder: SharedPath, partition_by: Sequence[st
     return _write(rows, folder, partition_by, "error", {})["n_rows"]
 
 
-def _write(rows: DataFrame, folder: SharedPath, by: Sequence[str], mode: str, totals: Mapping[str, Column]) -> dict:
+def _write(
+    rows: DataFrame, folder: SharedPath, by: Sequence[str], mode: str, totals: Mapping[str, Column], **options
+) -> dict:
     counted, observed = tally(rows, **totals)
-    counted.write.parquet(folder.uri, mode, partitionBy=list(by) or None)
+    counted.write.options(**options).parquet(folder.uri, mode, partitionBy=list(by) or None)
     return observed.get

@@ -23,6 +23,9 @@ Position = str | int
 # A Kafka partition's number goes above this many bits of offset, which makes offsets unique in a topic.
 _OFFSET_BITS = 48
 
+# One task reads a whole row group. Small ones let all cores decode messages that were written to a single file.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2 << 20}
+
 
 class Topic(Protocol):
     """A named log of messages."""
@@ -54,7 +57,7 @@ class FolderTopic:
         self.spark = spark
         self.name = name
         self.files_per_batch = files_per_batch
-        self._log = ParquetTable(spark, path, MESSAGE)
+        self._log = ParquetTable(spark, path, MESSAGE, **_SMALL_ROW_GROUPS)
         self._ends = Revisions(self._log.root / "_end")
 
     def stream(self, start: Position = EARLIEST) -> DataFrame:

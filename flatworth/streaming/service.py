@@ -17,7 +17,8 @@ from flatworth.functions.times import utc_today
 from flatworth.models.store import ModelStore
 from flatworth.models.training import fit_model, retrain_behind_gate
 from flatworth.operators.codec import encode
-from flatworth.sources.tables import Table, listings_table, quarantine_table, replies_table
+from flatworth.operators.training_data import BucketedListings
+from flatworth.sources.tables import Table, quarantine_table, replies_table
 from flatworth.sources.topics import FolderTopic, Topic
 from flatworth.streaming.intake import ingest_listings
 from flatworth.streaming.runner import Batch, BatchReport, StreamOptions, start_job, subscribe
@@ -60,7 +61,7 @@ class PriceService:
             listings_topic,
             requests_topic,
             FolderTopic(spark, "replies", f"{folder}/replies-topic"),
-            listings_table(spark, f"{folder}/listings"),
+            BucketedListings(spark, f"{folder}/listings"),
             replies_table(spark, f"{folder}/replies"),
             quarantine_table(spark, f"{folder}/quarantine"),
             ModelStore(spark, f"{folder}/models"),

@@ -7,12 +7,13 @@ import pytest
 
 from flatworth.plans import inputs_sql, serving
 from flatworth.plans.inputs import LOAD_DATE
-from flatworth.schemas import MESSAGE
+from flatworth.schemas import MESSAGE, STORED_LISTING
 from flatworth.sources.dataset import read_messages, replay_topic
+from flatworth.sources.tables import listings_table
 from flatworth.sources.topics import FolderTopic
 from flatworth.streaming.service import PriceService
 from tests.by_hand import complete_flats, design, in_buckets, prices, solve
-from tests.support import assert_same_rows, frame, message, rows_of, run_sql, simple_model
+from tests.support import assert_same_rows, frame, message, rows_of, run_sql, simple_model, stages_of
 
 
 def expected_prices(data, listings_sent="true", requests_sent="true", since=date(2025, 3, 10)):
@@ -108,6 +109,31 @@ def test_each_scheduled_retraining_saves_its_errors_and_can_replace_the_serving_
     assert (notes["rmse"], notes["mae"], notes["r2"]) == pytest.approx(expected, rel=1e-4)
 
 
+def test_retraining_uses_stored_buckets_and_hashes_the_listings_of_other_writers(spark, tmp_path):
+    topics = (FolderTopic(spark, name, f"{tmp_path}/{name}-topic") for name in ("listings", "requests"))
+    service, flats = PriceService.in_folder(str(tmp_path), *topics, LOAD_DATE), complete_flats()
+    stored, plain = [(*flat, LOAD_DATE) for flat in flats], listings_table(spark, f"{tmp_path}/listings")
+    service.listings.append(frame(spark, STORED_LISTING, stored[::2]))
+    plain.append(frame(spark, STORED_LISTING, stored[1::2]))
+    held_out = service.listings.freeze(LOAD_DATE).where("_split_bucket >= 80")
+    assert held_out.count() == len(in_buckets(flats[::2], 80, 100))
+    assert service.listings.read().columns == plain.with_stored_columns().read().columns == list(STORED_LISTING)
+
+    service.models.add(simple_model(spark, 0), promote=True)
+    stages = stages_of(spark, lambda: service.retrain("monday"))
+    notes, test = service.models.notes(2), in_buckets(flats, 80, 100)
+    assert (notes["n_test"], notes["rmse"]) == (len(test), pytest.approx(TunedByHand(flats).rmse(flats), rel=1e-5))
+    assert notes["serving_rmse"] == pytest.approx(np.sqrt(np.mean(prices(test) ** 2)))
+    assert sum(stage.inputRecords() == len(flats) for stage in stages) == 3
+
+
+def test_many_tasks_can_load_the_messages_that_one_task_wrote(spark, tmp_path):
+    columns = "id AS msg_offset", "NULL AS msg_key", "sha2(string(id), 512) AS payload", "localtimestamp() AS sent_at"
+    topic = FolderTopic(spark, "listings", f"{tmp_path}/topic")
+    topic.restore(spark.range(120_000, numPartitions=1).selectExpr(*columns))
+    assert topic.read().selectExpr("spark_partition_id()").distinct().count() >= 3
+
+
 def test_daily_retraining_never_promotes_a_worse_version(spark, odd_data):
     versions, in_service = serving.gated_retraining_stream(spark, odd_data, date(2025, 4, 3), days=3).collect(), None
     assert [version.run_date.day for version in versions] == [1, 2, 3]
