@@ -3,29 +3,34 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatworth.frames import union_all
 from flatworth.functions.hashing import row_digest
+from flatworth.scaling.sizing import Measured, spread
+from flatworth.scaling.skew import split_oversized
 from flatworth.schemas import PRICED_FLAT
+from flatworth.session import task_rows
 
 _COPIES_PER_CHUNK = 10_000
+# A slot holds a quarter of the largest group on average, so only copies can overfill it.
+_SLOTS_PER_GROUP = 4
 
 
 def with_stable_ids(rows: DataFrame) -> DataFrame:
     """Add ``copy_no``, which numbers equal rows from 1, and a unique ``row_id`` that every run gives again.
 
-    Equal rows are interchangeable, so they are counted and then written out again instead of
-    being sorted. A row with very many copies is written out in chunks by many tasks.
+    Most rows are dealt to tasks of bounded size and numbered there. Those with too many copies for one task are
+    found by counting slots of hashes, so that no task needs an entry for every distinct row that it reads.
     """
-    n_copies, chunk_start, chunk_size = F.col("_n_copies"), F.col("_chunk_start"), F.lit(_COPIES_PER_CHUNK).cast("long")
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n_copies"))
-    distinct = distinct.withColumn("_digest", row_digest(rows.columns))
-    first_chunks = distinct.withColumn("_chunk_start", F.lit(1))
-    later_chunks = (
-        distinct.where(n_copies > chunk_size)
-        .withColumn("_chunk_start", F.explode(F.sequence(chunk_size + 1, n_copies, chunk_size)))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_digest", "_chunk_start")
-    )
-    copy_numbers = F.sequence(chunk_start, F.least(n_copies, chunk_start + chunk_size - 1))
-    numbered = first_chunks.unionByName(later_chunks).withColumn("copy_no", F.explode(copy_numbers))
+    n_rows = rows.count()
+    n_slots = _SLOTS_PER_GROUP * (n_rows // task_rows(rows.sparkSession) + 1)
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns)).withColumn("_slot", F.pmod("_hash", F.lit(n_slots)))
+    ordinary, crowded, n_crowded = split_oversized(Measured(hashed, n_rows), ["_slot"])
+    # The leading hash lets Spark sort by one number instead of comparing names.
+    copy_no = F.row_number().over(Window.partitionBy("_hash", *rows.columns).orderBy("_hash")).cast("long")
+    numbered = spread(ordinary, n_rows - n_crowded, "_hash").withColumn("copy_no", copy_no)
+    numbered = numbered.withColumn("_digest", row_digest(rows.columns))
+    if crowded is not None:
+        numbered = union_all([numbered, _numbered_in_chunks(crowded.select(*rows.columns))])
     row_id = F.concat_ws("-", "_digest", F.col("copy_no").cast("string"))
     return numbered.select(*rows.columns, "copy_no", row_id.alias("row_id"))
 
@@ -51,3 +56,18 @@ def collapse_replays(listings: DataFrame) -> DataFrame:
         )
         .drop("hash", "run")
     )
+
+
+def _numbered_in_chunks(rows: DataFrame) -> DataFrame:
+    """Equal rows are interchangeable, so they are counted and then written out again, in chunks, by many tasks."""
+    n_copies, chunk_start, chunk_size = F.col("_n_copies"), F.col("_chunk_start"), F.lit(_COPIES_PER_CHUNK).cast("long")
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n_copies"))
+    distinct = distinct.withColumn("_digest", row_digest(rows.columns))
+    first_chunks = distinct.withColumn("_chunk_start", F.lit(1))
+    later_chunks = (
+        distinct.where(n_copies > chunk_size)
+        .withColumn("_chunk_start", F.explode(F.sequence(chunk_size + 1, n_copies, chunk_size)))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_digest", "_chunk_start")
+    )
+    copy_numbers = F.sequence(chunk_start, F.least(n_copies, chunk_start + chunk_size - 1))
+    return first_chunks.unionByName(later_chunks).withColumn("copy_no", F.explode(copy_numbers))

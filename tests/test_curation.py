@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from fractions import Fraction
+from hashlib import sha256
 
 import pytest
 
@@ -40,6 +41,21 @@ def test_copies_are_numbered_without_gaps_across_chunks(spark, odd_data, monkeyp
     assert_same_rows(curation.stable_row_ids(spark, odd_data).drop("row_id"), expected)
 
 
+def test_ids_are_the_same_where_copies_are_too_many_for_one_task(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr("flatworth.operators.copies._COPIES_PER_CHUNK", 4)
+    counts = {("a", "x"): 103, **{("b", str(n)): n % 3 + 1 for n in range(200)}}
+    digests = {(city, street): sha256(f"1:{city}{len(street)}:{street}".encode()) for city, street in counts}
+    expected = [(*row, n + 1, f"{digests[row].hexdigest()}-{n + 1}") for row in counts for n in range(counts[row])]
+    assert_same_rows(with_stable_ids(frame(spark, ADDRESS, Counter(counts).elements())), expected)
+
+
+@pytest.mark.parametrize("n_rows", [2000, 6000])
+def test_a_larger_table_gets_its_ids_from_more_tasks_not_larger_ones(spark, tiny_limits, n_rows):
+    identified = with_stable_ids(spark.range(n_rows, numPartitions=1))
+    tasks = Counter(task for _, task in rows_of(identified.selectExpr("row_id", "spark_partition_id()")))
+    assert tasks.total() == n_rows and max(tasks.values()) < 300
+
+
 def clip(prices):
     kept, n_passes = prices, 0
     while True:
